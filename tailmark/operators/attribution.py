@@ -62,7 +62,7 @@ def _attribute(scenarios: Scenarios, levels: Sequence[float]) -> DataFrame:
             yield np.arange(n), figures
 
     keep = [name for name in scenarios.positions.rows.columns if name not in scenarios.keys]
-    return scenarios.map_portfolios(kernel, keep, _FIGURES)
+    return scenarios.map_portfolios(kernel, _FIGURES, keep)
 
 
 def attribute(scenarios: Scenarios, levels: Sequence[float] = (DEFAULT_LEVEL,)) -> DataFrame:

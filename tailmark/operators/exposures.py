@@ -5,31 +5,36 @@ A ticker's window partition is therefore never larger than the calendar.
 """
 
 import math
+from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailmark.conventions import MARKET_INDEX, STYLE_FACTORS, TRADING_DAYS
-from tailmark.functions.numbers import finite, or_zero, ratio
+from tailmark.functions.numbers import finite, or_zero
 from tailmark.operators.prices import price_history
+from tailmark.runtime import spread
 
-# Index variation below this share of its running sum of squares is rounding noise, not movement.
-_CONSTANT_TOLERANCE = 1e-12
+# Variation below this share of the running sum of squares is rounding noise, not movement.
+_NOISE = 1e-14
 
 
-def _by_ticker() -> WindowSpec:
-    return Window.partitionBy("ticker").orderBy("date_index")
+def return_grid(bars: DataFrame, lookback: int = TRADING_DAYS, skip: int = 21) -> DataFrame:
+    """A row per ticker and date with two log price changes, null unless both of their prices are positive.
 
+    ``ret`` is the change since the previous date. The momentum ``mom12m`` is the change over the
+    ``lookback`` dates that end ``skip`` dates ago.
+    """
 
-def _log_change(later: int, earlier: int) -> Column:
-    """The log of the price ``later`` rows back over the price ``earlier`` rows back."""
-    return F.ln(ratio(F.lag("price", later).over(_by_ticker()), F.lag("price", earlier).over(_by_ticker())))
-
+    def log_change(later: int, earlier: int) -> str:
+        start, end = (f"get(price, date_index - {offset})" for offset in (earlier, later))
+        return f"IF({start} > 0, ln({end} / {start}), NULL)"
 
-def return_grid(bars: DataFrame) -> DataFrame:
-    """A row per ticker and date with its positive ``price`` and log return ``ret``. Nothing is carried forward."""
-    grid = price_history(bars).checkpointed("price").rehashed().by_date("price")
-    return grid.withColumn("price", F.expr("IF(price > 0, price, NULL)")).withColumn("ret", _log_change(0, 1))
+    history = price_history(bars).checkpointed("price")
+    dates = F.posexplode(history.calendar.as_array()).alias("date_index", "trade_date")
+    changes = [f"{log_change(0, 1)} AS ret", f"{log_change(skip, skip + lookback)} AS mom12m"]
+    return spread(history.rows, "ticker").select("*", dates).selectExpr("ticker", "date_index", "trade_date", *changes)
 
 
 def with_market_return(grid: DataFrame, index: str = MARKET_INDEX) -> DataFrame:
@@ -55,49 +60,63 @@ def with_size(rows: DataFrame, market_caps: DataFrame) -> DataFrame:
     return rows.join(sizes, "ticker", "left").withColumn("size_exposure", or_zero("size_exposure"))
 
 
-def with_momentum(grid: DataFrame, lookback: int = TRADING_DAYS, skip: int = 21) -> DataFrame:
-    """Add ``mom12m``, the log price change over ``lookback`` dates that end ``skip`` dates ago."""
-    return grid.withColumn("mom12m", _log_change(skip, skip + lookback))
+class Rolling(NamedTuple):
+    """A statistic of the ``window`` rows of a ticker that end ``delay`` rows before each row.
+
+    ``terms`` names the SQL expressions to sum. ``columns`` states the results in SQL, in which a term's
+    name is its sum over the window and ``all_NAME`` is its sum over all rows so far.
+    """
 
+    window: int
+    delay: int
+    terms: Mapping[str, str]
+    columns: Mapping[str, str]
 
-def with_volatility(rows: DataFrame, window: int = 60) -> DataFrame:
-    """Add ``vol60``, the yearly deviation of the last ``window`` returns, today's included, if all exist."""
-    frame = _by_ticker().rowsBetween(1 - window, 0)
-    yearly = F.stddev_samp("ret").over(frame) * math.sqrt(TRADING_DAYS)
-    return rows.withColumn("vol60", F.when(F.count("ret").over(frame) == window, yearly))
 
+def volatility(window: int = 60) -> Rolling:
+    """``vol60``: the yearly deviation of the last ``window`` returns, today's included, if all exist."""
+    variation = f"(rr - r * r / {window})"
+    yearly = f"IF({variation} > {_NOISE} * all_rr, sqrt({TRADING_DAYS} * {variation} / {window - 1}), 0)"
+    terms = {"n_returns": "int(ret IS NOT NULL)", "r": "ret", "rr": "ret * ret"}
+    return Rolling(window, 0, terms, {"vol60": f"IF(n_returns = {window}, {yearly}, NULL)"})
 
-def with_beta(rows: DataFrame, window: int = TRADING_DAYS, min_fraction: float = 1.0) -> DataFrame:
-    """Add ``beta``, the slope of ``ret`` on ``market_ret`` over the ``window`` rows before today.
 
-    ``n_obs`` counts the rows with both returns. Both columns are null until a window of dates has passed
-    and whenever it is less than ``min_fraction`` complete. The window's sums are differences of running
-    sums, so the cost does not grow with its length.
+def beta(min_fraction: float = 1.0, window: int = TRADING_DAYS) -> Rolling:
+    """``beta``: the slope of ``ret`` on ``market_ret`` over the rows before today, and ``n_obs`` rows with both.
+
+    Both are null until a window of dates has passed and whenever it is less than ``min_fraction`` complete.
+    The slope is also null if the market's return is constant.
+    """
+    x, y = "IF(ret IS NULL, NULL, market_ret)", "IF(market_ret IS NULL, NULL, ret)"
+    terms = {"n_pairs": f"int({x} IS NOT NULL)", "x": x, "y": y, "xx": f"{x} * market_ret", "xy": "market_ret * ret"}
+    enough = f"date_index > {window} AND n_pairs >= {max(math.ceil(min_fraction * window), 1)}"
+    variation = "(xx - x * x / n_pairs)"
+    slope = f"IF({variation} > {_NOISE} * all_xx, (xy - x * y / n_pairs) / {variation}, NULL)"
+    return Rolling(window, 1, terms, {"beta": f"IF({enough}, {slope}, NULL)", "n_obs": f"IF({enough}, int(n_pairs), NULL)"})
+
+
+def with_rolling(rows: DataFrame, *statistics: Rolling) -> DataFrame:
+    """Add rolling statistics to grid rows.
+
+    Spark adds up a sliding frame anew for every row. Differences of running sums cost the same for any window.
     """
-    terms = {"n": "1", "x": "market_ret", "y": "ret", "xx": "market_ret * market_ret", "xy": "market_ret * ret"}
     in_order = "PARTITION BY ticker ORDER BY date_index"
-    paired = "ret IS NOT NULL AND market_ret IS NOT NULL"
-    running = rows.selectExpr(
-        "*",
-        *[
-            f"sum(IF({paired}, {term}, 0)) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _all_{name}"
-            for name, term in terms.items()
-        ],
-    )
-    sums = running.selectExpr(
-        "*", *[f"_all_{name} - coalesce(lag(_all_{name}, {window}) OVER ({in_order}), 0) AS _{name}" for name in terms]
-    )
-    enough = f"date_index > {window} AND _n >= {max(math.ceil(min_fraction * window), 1)}"
-    spread = "(_xx - _x * _x / _n)"
-    slope = f"IF({spread} > {_CONSTANT_TOLERANCE} * _all_xx, (_xy - _x * _y / _n) / {spread}, NULL)"
-    return sums.selectExpr(*rows.columns, f"IF({enough}, {slope}, NULL) AS beta", f"IF({enough}, int(_n), NULL) AS n_obs")
+
+    def earlier(name: str, offset: int) -> str:
+        return f"coalesce(lag(all_{name}, {offset}) OVER ({in_order}), 0)" if offset else f"all_{name}"
+
+    running, sums, results = [], [], []
+    for window, delay, terms, columns in statistics:
+        running += [f"sum({term}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS all_{name}" for name, term in terms.items()]
+        sums += [f"{earlier(name, delay)} - {earlier(name, delay + window)} AS {name}" for name in terms]
+        results += [f"{result} AS {name}" for name, result in columns.items()]
+    return rows.selectExpr("*", *running).selectExpr("*", *sums).selectExpr(*rows.columns, *results)
 
 
 def own_history_exposures(bars: DataFrame, market_caps: DataFrame, min_fraction: float = 0.8) -> DataFrame:
     """All four exposures for every stock and date, each stock on its own history and null where it is short."""
-    stocks = with_market_return(with_volatility(with_momentum(return_grid(bars))))
-    exposed = with_size(with_beta(stocks, min_fraction=min_fraction), market_caps)
-    return exposed.select("trade_date", "ticker", *STYLE_FACTORS)
+    stocks = with_rolling(with_market_return(return_grid(bars)), volatility(), beta(min_fraction))
+    return with_size(stocks, market_caps).select("trade_date", "ticker", *STYLE_FACTORS)
 
 
 def regression_panel(bars: DataFrame, market_caps: DataFrame) -> DataFrame:
@@ -106,6 +125,5 @@ def regression_panel(bars: DataFrame, market_caps: DataFrame) -> DataFrame:
     Size comes from an undated snapshot and volatility includes the day's own return. The panel therefore
     explains returns and must not be used to forecast them.
     """
-    stocks = on_complete_dates(with_momentum(return_grid(bars)))
-    exposed = with_size(with_beta(with_volatility(stocks)), market_caps)
-    return exposed.select("trade_date", "ticker", "ret", *STYLE_FACTORS).dropna()
+    stocks = with_rolling(on_complete_dates(return_grid(bars)), volatility(), beta())
+    return with_size(stocks, market_caps).select("trade_date", "ticker", "ret", *STYLE_FACTORS).dropna()

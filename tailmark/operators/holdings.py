@@ -6,12 +6,12 @@ of its latest quarter. A *position* is the last line of a ticker in a file.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailmark.functions.numbers import finite, or_zero, ratio
 from tailmark.functions.text import share_count
-from tailmark.operators.skew import lookup
+from tailmark.operators.skew import JoinSide, lookup
 
 FILE = ("cik", "qtr")
 
@@ -19,23 +19,18 @@ FILE = ("cik", "qtr")
 _SLICE = "pmod(shiftright(holding_id, 12), 4096)"
 
 
-def file_lines(holdings: DataFrame, current_only: bool = False) -> DataFrame:
-    """Holdings lines with their file's ``total_value`` and whether it ``is_raw``.
+def file_lines(holdings: DataFrame, current_only: bool = False, **sums: str) -> DataFrame:
+    """Holdings lines with their file's ``total_value``, and its sum of each further named SQL expression.
 
-    The figures are gathered and joined back by slice, so no task receives a whole large file.
+    The sums are gathered and joined back by slice, so no task receives a whole large file.
     """
+    sums = {"total_value": "market_value", **sums}
     lines = holdings.withColumns({"market_value": finite("market_value"), "_slice": F.expr(_SLICE)})
-    raw = "shrs_or_prn_amt IS NOT NULL" if "shrs_or_prn_amt" in holdings.columns else "false"
-    slices = lines.groupBy(*FILE, "_slice").agg(F.expr("sum(market_value) AS value"), F.expr(f"bool_or({raw}) AS raw"))
+    slices = lines.groupBy(*FILE, "_slice").agg(*[F.expr(f"sum({term}) AS {name}") for name, term in sums.items()])
     if current_only:
-        slices = slices.withColumn("latest", F.max("qtr").over(Window.partitionBy("cik"))).where("qtr = latest")
-    figures = slices.selectExpr(
-        *FILE,
-        "_slice",
-        "sum(value) OVER (PARTITION BY cik, qtr) AS total_value",
-        "bool_or(raw) OVER (PARTITION BY cik, qtr) AS is_raw",
-    )
-    return lines.join(figures, [*FILE, "_slice"]).drop("_slice")
+        slices = slices.selectExpr("*", "max(qtr) OVER (PARTITION BY cik) AS latest").where("qtr = latest")
+    files = slices.selectExpr(*FILE, "_slice", *(f"sum({name}) OVER (PARTITION BY cik, qtr) AS {name}" for name in sums))
+    return lines.join(JoinSide.of(files).table, [*FILE, "_slice"]).drop("_slice")
 
 
 def portfolio_values(holdings: DataFrame) -> DataFrame:
@@ -52,10 +47,10 @@ def clean(holdings: DataFrame, current_only: bool = False) -> DataFrame:
     """
 
     def by_kind(raw: Column, legacy: str) -> Column:
-        return F.when(F.col("is_raw"), raw).otherwise(finite(legacy))
+        return F.when(F.expr("n_dict_texts > 0"), raw).otherwise(finite(legacy))
 
-    lines = file_lines(holdings, current_only).withColumn("parsed", share_count("shrs_or_prn_amt"))
-    return lines.select(
+    lines = file_lines(holdings, current_only, n_dict_texts="int(shrs_or_prn_amt IS NOT NULL)")
+    return lines.withColumn("parsed", share_count("shrs_or_prn_amt")).select(
         "holding_id",
         "qtr",
         "cik",

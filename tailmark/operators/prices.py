@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailmark.conventions import MARKET_INDEX
-from tailmark.functions.numbers import as_column, constant_array, finite, or_zero, ratio
-from tailmark.runtime import checkpoint, distinct_values, spread
+from tailmark.functions.numbers import as_column, constant_array, finite
+from tailmark.runtime import checkpoint, distinct_values
 
 # Four centuries of trading days. This bounds every per-date table that is collected or broadcast.
 MAX_DATES = 100_000
@@ -34,11 +34,11 @@ class Calendar:
 
     def date_at(self, index: Column | str) -> Column:
         """The date at a zero-based place in the calendar."""
-        return F.get(self._array(), as_column(index))
+        return F.get(self.as_array(), as_column(index))
 
     def with_index(self, rows: DataFrame) -> DataFrame:
         """Add ``date_index``, the place of each row's ``trade_date``."""
-        places = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(self._array()))
+        places = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(self.as_array()))
         return rows.join(F.broadcast(places.toDF("date_index", "trade_date")), "trade_date")
 
     def by_date(self, rows: DataFrame, keys: Sequence[str], *arrays: str) -> DataFrame:
@@ -46,7 +46,7 @@ class Calendar:
         cells = rows.select(*keys, F.posexplode(F.arrays_zip(*arrays)).alias("date_index", "cell"))
         return cells.select(*keys, "date_index", self.date_at("date_index").alias("trade_date"), "cell.*")
 
-    def _array(self) -> Column:
+    def as_array(self) -> Column:
         return constant_array(self.dates, "string").cast("array<date>")
 
 
@@ -73,10 +73,6 @@ class History:
     def checkpointed(self, *arrays: str) -> "History":
         return History(self.calendar, checkpoint(self.rows.select("ticker", *arrays)))
 
-    def rehashed(self) -> "History":
-        """Partitioned by ticker while still compact, so that windows over its dates need no shuffle."""
-        return History(self.calendar, spread(self.rows, "ticker"))
-
 
 def latest_closes(bars: DataFrame) -> DataFrame:
     """The bar that counts for each ticker and date: the one with the highest id, even if it has no close."""
@@ -107,8 +103,7 @@ def price_history(bars: DataFrame, carry_forward: bool = False) -> History:
 def return_history(bars: DataFrame) -> History:
     """Each ticker's carried-forward ``price`` and simple return ``ret``, which is 0 where undefined."""
     prices = price_history(bars, carry_forward=True)
-    history = F.col("price")
-    ret = F.transform(history, lambda price, i: or_zero(ratio(price, F.get(history, i - 1)) - 1))
+    ret = F.expr("transform(price, (today, i) -> IF(get(price, i - 1) <> 0, today / price[i - 1] - 1, 0))")
     return History(prices.calendar, prices.rows.withColumn("ret", ret))
 
 

@@ -32,7 +32,7 @@ class RegimeAnalysis:
         model_type(detector)
         rows = checkpoint(rows)
         fitted = detect(rows, factors, detector, n_regimes, **settings)
-        observations = to_long(rows.join(fitted.labels, KEY), ["series_id", "probabilities"], factors)
+        observations = to_long(rows.join(fitted.labels.hint("merge"), KEY), ["series_id", "probabilities"], factors)
         return cls._described(fitted, observations, n_regimes)
 
     @classmethod

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tailmark.functions.arrays import as_lists, as_matrix
 from tailmark.functions.numbers import deviation
 from tailmark.operators.prices import History
+from tailmark.operators.skew import JoinSide
 from tailmark.operators.tiles import add_parts
 
 # Each market feature is the mean of a daily cross-sectional figure over this many dates.
@@ -32,17 +33,22 @@ def fit_scaling(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     )
 
 
+def with_scaling(rows: DataFrame, scaling: DataFrame) -> DataFrame:
+    """Rows beside their series' scaling. Series that it lacks are left out."""
+    figures = scaling.select("series_id", "center", "sample_scale", "population_scale")
+    return rows.join(JoinSide.of(figures).table, "series_id")
+
+
 def z_scores(columns: Collection[str], sample: bool = True) -> Column:
-    """The columns standardized by a joined scaling, as an array. A constant column gives 0."""
+    """The columns of rows ``with_scaling`` as z-scores, in an array. A constant column gives 0."""
     scale = "sample_scale" if sample else "population_scale"
     terms = (f"coalesce(try_divide({name} - center[{i}], {scale}[{i}]), 0)" for i, name in enumerate(columns))
     return F.expr(f"array({', '.join(terms)})")
 
 
 def standardize(rows: DataFrame, columns: Collection[str], scaling: DataFrame, sample: bool = True) -> DataFrame:
-    """Rows as series_id, trade_date and ``z``. Series that the scaling lacks are left out."""
-    scaled = rows.join(scaling.select("series_id", "center", "sample_scale", "population_scale"), "series_id")
-    return scaled.select("series_id", "trade_date", z_scores(columns, sample).alias("z"))
+    """Rows as series_id, trade_date and ``z``."""
+    return with_scaling(rows, scaling).select("series_id", "trade_date", z_scores(columns, sample).alias("z"))
 
 
 def market_features(stocks: History) -> DataFrame:

@@ -77,6 +77,13 @@ def nearest_centre(rows: DataFrame, point: Column, centres: Sequence[Sequence[fl
     )
 
 
+def clusters(z: np.ndarray, n_regimes: int, seed: int) -> np.ndarray:
+    """Rough labels from one short run, for other detectors to start from."""
+    start = _far_apart(z, n_regimes, np.random.default_rng(seed))
+    [fit] = _lloyd(lambda centres: _tally(z, centres), start[None], tolerance=0.1)
+    return squared_distances(z, fit.centres).argmin(axis=1)
+
+
 def squared_distances(z: np.ndarray, centres: np.ndarray) -> np.ndarray:
     offsets = z - centres[:, None, :]
     return np.einsum("knd,knd->nk", offsets, offsets)

@@ -10,9 +10,18 @@ from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
-
-from tailmark.operators.regimes.kmeans import Centres
-from tailmark.operators.regimes.mixture import TOLERANCE, by_rank, gaussians, log_densities, softened, weighted_moments
+from numpy.lib.stride_tricks import sliding_window_view
+
+from tailmark.operators.regimes.kmeans import clusters
+from tailmark.operators.regimes.mixture import (
+    TOLERANCE,
+    TRIAL_TOLERANCE,
+    by_rank,
+    gaussians,
+    log_densities,
+    softened,
+    weighted_moments,
+)
 
 RIDGE = 1e-3
 MAX_STEPS = 100
@@ -20,7 +29,7 @@ MAX_STEPS = 100
 # No start or transition is taken to be impossible, so that every series has a likelihood.
 _LEAST_CHANCE = 1e-100
 
-# Dates over which turbulence is averaged for the start that looks for lasting regimes.
+# Starting labels come from averages over this many dates, so that they describe lasting regimes.
 _SPELL = 11
 
 
@@ -42,15 +51,16 @@ class HiddenMarkov:
 
     @classmethod
     def fit(cls, z: np.ndarray, n_regimes: int, seed: int, max_steps: int = MAX_STEPS) -> "HiddenMarkov":
-        """Fit one series from two starts, spells of like turbulence and clusters, and keep the better."""
-        turbulence = np.convolve(np.pad((z * z).sum(axis=1), _SPELL // 2, "edge"), np.ones(_SPELL), "valid")
-        clusters, _ = Centres.fit(z, n_regimes, seed, n_starts=2).predict(z)
-        fits = []
-        for labels in (by_rank(turbulence, n_regimes), clusters):
+        """Fit one series from two starts, spells of like turbulence and of like behaviour, and go on with the better."""
+        padded = np.pad(np.hstack([z, np.abs(z)]), ((_SPELL // 2, _SPELL // 2), (0, 0)), "edge")
+        spells = sliding_window_view(padded, _SPELL, axis=0).mean(axis=-1)
+        turbulence = spells[:, z.shape[1] :].sum(axis=1)
+        trials = []
+        for labels in (by_rank(turbulence, n_regimes), clusters(spells, n_regimes, seed)):
             memberships = softened(labels, n_regimes)
             start = cls._estimate(z, memberships, memberships[:, :-1] @ memberships[:, 1:].T)
-            fits.append(start._improve(z, max_steps))
-        return max(fits, key=lambda fit: round(fit.log_likelihood, 6))
+            trials.append(start._improve(z, max_steps, TRIAL_TOLERANCE))
+        return max(trials, key=lambda fit: round(fit.log_likelihood, 6))._improve(z, max_steps, TOLERANCE)
 
     @classmethod
     def _estimate(cls, z: np.ndarray, memberships: np.ndarray, moves: np.ndarray) -> "HiddenMarkov":
@@ -58,12 +68,12 @@ class HiddenMarkov:
         moves = moves + _LEAST_CHANCE
         return cls(memberships[:, 0], moves / moves.sum(axis=1, keepdims=True), means, covariances)
 
-    def _improve(self, z: np.ndarray, max_steps: int) -> "HiddenMarkov":
+    def _improve(self, z: np.ndarray, max_steps: int, tolerance: float) -> "HiddenMarkov":
         """Take Baum-Welch steps, and return the model from before the first that gains too little."""
-        fit = trial = self
-        for step in range(1, max_steps + 1):
+        fit = trial = replace(self, log_likelihood=-math.inf)
+        for step in range(max(self.n_iter, 1), max_steps + 1):
             memberships, moves, log_likelihood = trial.smooth(z)
-            if log_likelihood - fit.log_likelihood < TOLERANCE * len(z):
+            if log_likelihood - fit.log_likelihood < tolerance * len(z):
                 break
             fit = replace(trial, log_likelihood=log_likelihood, n_iter=step)
             trial = self._estimate(z, memberships, moves)

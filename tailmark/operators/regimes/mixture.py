@@ -3,11 +3,12 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
 
-from tailmark.operators.regimes.kmeans import Centres
+from tailmark.operators.regimes.kmeans import clusters
 from tailmark.operators.regimes.pooled import PooledRows
 
 RIDGE = 1e-6
@@ -16,6 +17,9 @@ MAX_STEPS = 1000
 # A fit stops when another step would gain less log-likelihood per row than this.
 TOLERANCE = 1e-4
 
+# Starts are compared after a short run to this tolerance (Biernacki, Celeux and Govaert, 2003).
+TRIAL_TOLERANCE = 1e-2
+
 
 def log_densities(z: np.ndarray, means: np.ndarray, covariances: np.ndarray) -> np.ndarray:
     """The log density of each row under each Gaussian, as regimes by rows."""
@@ -66,12 +70,12 @@ class Mixture:
 
     @classmethod
     def fit(cls, z: np.ndarray, n_regimes: int, seed: int, tolerance: float = TOLERANCE) -> "Mixture":
-        """Fit one series from two starts, regimes that differ in place and in size, and keep the better."""
-        by_place, _ = Centres.fit(z, n_regimes, seed, n_starts=2).predict(z)
-        labellings = (by_place, by_rank((z * z).sum(axis=1), n_regimes))
+        """Fit one series from two starts, regimes that differ in place and in size, and go on with the better."""
+        labellings = (clusters(z, n_regimes, seed), by_rank((z * z).sum(axis=1), n_regimes))
         starts = [cls(*gaussians(weighted_moments(z, softened(labels, n_regimes)), RIDGE)) for labels in labellings]
-        fits = _expect_and_maximize(lambda models: _expectations(z, models), starts, len(z), tolerance)
-        return max(fits, key=lambda fit: round(fit.log_likelihood, 6))
+        trials = _expect_and_maximize(partial(_expectations, z), starts, len(z), TRIAL_TOLERANCE)
+        best = max(trials, key=lambda fit: round(fit.log_likelihood, 6))
+        return _expect_and_maximize(partial(_expectations, z), [best], len(z), tolerance)[0]
 
     @classmethod
     def fit_pooled(cls, rows: PooledRows, regime_counts: Sequence[int], seed: int) -> list["Mixture"]:
@@ -131,8 +135,8 @@ def _expect_and_maximize(
         ends = np.cumsum([1 + len(model.weights) * side * side for model in trials.values()])
         for (index, model), found in zip(list(trials.items()), np.split(expect(list(trials.values())), ends)):
             moments, so_far = found[1:].reshape(-1, side, side), fits[index].log_likelihood
-            needed = tolerance if so_far > _single_gaussian_likelihood(moments) else 1e-12
-            if found[0] - so_far < needed * n_rows:
+            gain = (found[0] - so_far) / n_rows
+            if gain < 1e-12 or gain < tolerance and so_far > _single_gaussian_likelihood(moments):
                 del trials[index]
             else:
                 fits[index] = replace(model, log_likelihood=float(found[0]), n_rows=n_rows)

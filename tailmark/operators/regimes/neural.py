@@ -64,7 +64,8 @@ class Network:
         gradient: list[np.ndarray] = []
         for (weights, _), values in zip(self._layers()[::-1], inputs[::-1]):
             gradient = [(values.T @ error).ravel(), error.sum(axis=0), *gradient]
-            error = (error @ weights.T) * (values > 0)
+            error = error @ weights.T
+            error *= values > 0
         return np.concatenate([[-(p * log_p).sum()], *gradient])
 
     def _layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -77,7 +78,9 @@ class Network:
         *hidden, (weights, biases) = self._layers()
         inputs = [z]
         for hidden_weights, hidden_biases in hidden:
-            inputs.append(np.maximum(inputs[-1] @ hidden_weights + hidden_biases, 0))
+            values = inputs[-1] @ hidden_weights
+            values += hidden_biases
+            inputs.append(np.maximum(values, 0.0, out=values))
         scores = inputs[-1] @ weights + biases
         relative = np.exp(scores - scores.max(axis=1, keepdims=True))
         return inputs, relative / relative.sum(axis=1, keepdims=True)

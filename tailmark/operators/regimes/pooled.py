@@ -1,5 +1,6 @@
 """Data-parallel passes over the rows of all series, for models that the series share."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,9 @@ from tailmark.runtime import checkpoint, spread
 # Starting values are chosen on a sample of about this many rows. Fits then run on all rows.
 SEED_ROWS = 4096
 
+# Blocks are small enough for a statistic's working arrays to stay in the processor's cache.
+BLOCK_ROWS = 1000
+
 # Partial sums from more tasks than this are added up by Spark before they are fetched.
 MAX_FETCHED_PARTS = 64
 
@@ -52,7 +56,8 @@ class PooledRows:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        yield pa.record_batch({"n_rows": [len(batch)], "cells": [as_matrix(batch["z"]).tobytes()]})
+        blocks = np.array_split(as_matrix(batch["z"]), math.ceil(len(batch) / BLOCK_ROWS))
+        yield pa.record_batch({"n_rows": list(map(len, blocks)), "cells": [block.tobytes() for block in blocks]})
 
 
 @contextmanager

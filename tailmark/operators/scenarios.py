@@ -8,12 +8,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailmark.operators.prices import Calendar, History, price_history, return_history
+from tailmark.operators.prices import Calendar, price_history, return_history
 from tailmark.operators.skew import number_rows
 from tailmark.operators.tiles import Group, GroupedRows, Kernel, Tiles, Vectors, add_parts
 from tailmark.runtime import checkpoint, concurrently
 
 
+def return_vectors(bars: DataFrame) -> tuple[Calendar, Vectors]:
+    history = return_history(bars)
+    return history.calendar, Vectors.of(history.rows, ["ticker"], "ret")
+
+
+def _price_vectors(bars: DataFrame) -> tuple[Calendar, Vectors]:
+    history = price_history(bars)
+    return history.calendar, Vectors.of(history.rows, ["ticker"], "price")
+
+
 def contributions(portfolio: Group) -> np.ndarray:
     """Weight times return, with a row per position and a column per date."""
     returns = portfolio.vectors("ret")
@@ -43,7 +53,8 @@ class Scenarios:
     """
 
     positions: GroupedRows
-    returns: History
+    calendar: Calendar
+    returns: Vectors
 
     @classmethod
     def build(cls, positions: DataFrame, bars: DataFrame, keys: Sequence[str] = ("cik",)) -> "Scenarios":
@@ -51,25 +62,15 @@ class Scenarios:
 
         A ticker without bars keeps its weight and adds nothing. Without any date there are no results.
         """
-        grouped, returns = concurrently(
-            positions.sparkSession,
-            lambda: GroupedRows.of(positions, keys),
-            lambda: return_history(bars).checkpointed("ret"),
+        grouped, (calendar, returns) = concurrently(
+            positions.sparkSession, lambda: GroupedRows.of(positions, keys), lambda: return_vectors(bars)
         )
-        return cls(grouped if returns.calendar else GroupedRows.of(grouped.rows.limit(0), keys), returns)
+        return cls(grouped if calendar else GroupedRows.of(grouped.rows.limit(0), keys), calendar, returns)
 
     @property
     def keys(self) -> list[str]:
         return list(self.positions.keys)
 
-    @property
-    def calendar(self) -> Calendar:
-        return self.returns.calendar
-
-    @property
-    def return_vectors(self) -> Vectors:
-        return Vectors(self.returns.rows, ["ticker"], "ret")
-
     @cached_property
     def tiles(self) -> tuple[Tiles, Tiles | None]:
         return self.positions.tile(len(self.calendar))
@@ -80,7 +81,7 @@ class Scenarios:
         return checkpoint(add_parts(self._sum(self.tiles[1]), self.keys, ["pnl"]))
 
     def _sum(self, tiles: Tiles) -> DataFrame:
-        return tiles.map(_pnl_kernel, [self.return_vectors], [], "pnl array<double>")
+        return tiles.map(_pnl_kernel, [self.returns], "pnl array<double>")
 
     def pnl(self) -> DataFrame:
         """One row per portfolio, with its return on every date in the array ``pnl``."""
@@ -92,17 +93,16 @@ class Scenarios:
 
     def contributions_by_date(self) -> DataFrame:
         """Each position's ``contribution``, its weight times its return, on every date."""
-        parts = self.map_portfolios(_contribution_kernel, ["ticker"], "contribution array<double>")
+        parts = self.map_portfolios(_contribution_kernel, "contribution array<double>", ["ticker"])
         return self.calendar.by_date(parts.where("ticker IS NOT NULL"), [*self.keys, "ticker"], "contribution")
 
-    def map_portfolios(self, kernel: Kernel, keep: Sequence[str], adds: str) -> DataFrame:
+    def map_portfolios(self, kernel: Kernel, adds: str, keep: Sequence[str]) -> DataFrame:
         """Run a kernel on each portfolio, or on each part of a split one beside the whole's P&L."""
         whole, split = self.tiles
-        result = whole.map(kernel, [self.return_vectors], keep, adds)
+        result = whole.map(kernel, [self.returns], adds, keep)
         if split is None:
             return result
-        tables = [self.return_vectors, Vectors(self.split_pnl, self.keys, "pnl")]
-        return result.union(split.map(kernel, tables, keep, adds))
+        return result.union(split.map(kernel, [self.returns, Vectors.of(self.split_pnl, self.keys, "pnl")], adds, keep))
 
     def per_portfolio(self, *aggregates: str) -> DataFrame:
         """SQL aggregates over each portfolio's positions."""
@@ -125,18 +125,18 @@ def value_history(positions: DataFrame, bars: DataFrame, keys: Sequence[str] = (
 
     Gaps are not filled. A ticker without any bar has price 0 and does not count as missing.
     """
-    grouped, prices = concurrently(
+    grouped, (calendar, prices) = concurrently(
         positions.sparkSession,
         lambda: GroupedRows.of(positions.select(*keys, "ticker", "shares"), keys),
-        lambda: price_history(bars).checkpointed("price"),
+        lambda: _price_vectors(bars),
     )
     arrays = ["portfolio_value", "n_missing"]
 
     def valued(tiles: Tiles) -> DataFrame:
         adds = ", ".join(f"{name} array<double>" for name in arrays)
-        return tiles.map(_value_kernel, [Vectors(prices.rows, ["ticker"], "price")], [], adds)
+        return tiles.map(_value_kernel, [prices], adds, reads=["shares"])
 
-    whole, split = grouped.tile(len(prices.calendar))
+    whole, split = grouped.tile(len(calendar))
     values = valued(whole).union(add_parts(valued(split), keys, arrays)) if split else valued(whole)
-    daily = prices.calendar.by_date(values, keys, *arrays)
+    daily = calendar.by_date(values, keys, *arrays)
     return daily.selectExpr(*keys, "trade_date", "portfolio_value", "CAST(n_missing AS bigint)")

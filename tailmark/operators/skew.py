@@ -1,12 +1,16 @@
 """Joins and rankings that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tailmark.functions.text import quoted
 from tailmark.runtime import checkpoint, task_count
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 # At most this many keys are salted. Any other key has under a thousandth of the rows.
 HOT_KEYS = 1000
 ROWS_PER_SALT = 5000
@@ -15,14 +19,41 @@ ROWS_PER_SALT = 5000
 WINDOW_ROWS = 100_000
 
 
+class JoinSide(NamedTuple):
+    """A table that is ready to be joined, and whether it will be broadcast."""
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "JoinSide":
+        """Trust Spark's size estimate if it is small. Estimates run high, so measure the table if it is not."""
+        limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+        if limit < 0:
+            return cls(table, False)
+        estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return cls(F.broadcast(table), True) if estimate <= limit else cls.measured(table)
+
+    @classmethod
+    def measured(cls, table: DataFrame) -> "JoinSide":
+        """Checkpoint a table of numbers, text and number arrays, and broadcast it only if its real size allows."""
+        table = checkpoint(table)
+        lengths = {"string": "octet_length({})", "binary": "octet_length({})", "array<double>": "8L * array_size({})"}
+        cells = [f"8L + coalesce({lengths.get(kind, '0').format(quoted(name))}, 0)" for name, kind in table.dtypes]
+        [(n_bytes,)] = table.selectExpr(f"coalesce(sum({' + '.join(cells)}), 0)").collect()
+        is_small = n_bytes <= MAX_BROADCAST_BYTES and table.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0
+        return cls(table.hint("broadcast" if is_small else "merge"), is_small)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
     """Join rows with hot keys to a table that has few rows per key.
 
-    Spark broadcasts the table if its size allows. Otherwise each hot key's rows are spread over
-    tasks by ``spread_by``, a column that varies among them, and only those keys' table rows are copied.
+    A small table is broadcast. Otherwise each hot key's rows are spread over tasks by ``spread_by``, a
+    column that varies among them, and only those keys' table rows are copied.
     """
     keys = list(on)
-    if _fits_broadcast(table):
+    table, is_small = JoinSide.of(table)
+    if is_small:
         return rows.join(table, keys, how)
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * task_count(rows.sparkSession)))
     hot = rows.groupBy(*keys).count().where(f"count > {ROWS_PER_SALT}")
@@ -39,11 +70,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str,
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``place`` from 1.
 

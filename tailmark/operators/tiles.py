@@ -20,11 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tailmark.functions.arrays import as_lists, as_matrix
-from tailmark.operators.skew import lookup
+from tailmark.operators.skew import JoinSide, lookup
 from tailmark.runtime import checkpoint, task_count
 
-# Rows times dates in a tile: at worst 128 MB of doubles, when no two rows share a vector.
-TILE_CELLS = 2**24
+# Rows times dates in a tile: at worst 256 MB of doubles, when no two rows share a vector.
+TILE_CELLS = 2**25
 MIN_TILE_ROWS = 128
 
 # The slot of a row without a vector: the row of zeros that ends each of a tile's matrices.
@@ -39,6 +39,11 @@ class Vectors:
     keys: Sequence[str]
     column: str
 
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str], column: str) -> "Vectors":
+        """Compute the vectors once. Spark's size estimates ignore array lengths, so they are also measured."""
+        return cls(JoinSide.measured(table.select(*keys, column)).table, keys, column)
+
 
 @dataclass(frozen=True)
 class Group:
@@ -72,40 +77,49 @@ Kernel = Callable[[Group], Iterable[tuple[Sequence[int], Mapping[str, Sequence]]
 
 @dataclass(frozen=True)
 class Tiles:
-    """Grouped rows, each assigned to a ``_tile``."""
+    """Grouped rows, each assigned to a ``_tile`` from 0 up to ``n_tiles``."""
 
     rows: DataFrame
     keys: tuple[str, ...]
+    n_tiles: int
     n_dates: int
 
-    def map(self, kernel: Kernel, tables: Sequence[Vectors], keep: Sequence[str], adds: str) -> DataFrame:
-        """Run a kernel on each group of each tile.
+    def map(
+        self,
+        kernel: Kernel,
+        tables: Sequence[Vectors],
+        adds: str,
+        keep: Sequence[str] = (),
+        reads: Sequence[str] = ("weight",),
+    ) -> DataFrame:
+        """Run a kernel, which ``reads`` some double columns, on each group of each tile.
 
         The result has the group's keys, the rows' ``keep`` columns and the columns that the schema
         ``adds`` declares, in which NaN becomes null.
         """
-        carried = [*self.keys, *keep]
-        added = StructType.fromDDL(adds)
-        labels = {f"_{vectors.column}": _label(vectors.keys) for vectors in tables}
-        rows = self.rows.withColumns({"_group": _label(self.keys), **labels})
-        supplies = reduce(DataFrame.union, map(self._supply, tables))
-        task = _TileTask(kernel, [vectors.column for vectors in tables], carried, to_arrow_schema(added), self.n_dates)
+        carried, added = [*self.keys, *keep], StructType.fromDDL(adds)
+        joint_keys = [keys for keys in (self.keys, *(vectors.keys for vectors in tables)) if len(keys) > 1]
+        rows = self.rows.select(*dict.fromkeys(["_tile", "ticker", *carried, *reads]))
+        rows = rows.repartitionById(self.n_tiles, "_tile")
+        supplies = reduce(DataFrame.union, [_supply(rows, vectors) for vectors in tables])
+        labelled = rows.withColumns({_label_name(keys): _label(keys) for keys in joint_keys})
+
+        labels = {vectors.column: _label_name(vectors.keys) for vectors in tables}
+        task = _TileTask(kernel, _label_name(self.keys), labels, reads, carried, to_arrow_schema(added), self.n_dates)
         schema = StructType([rows.schema[name] for name in carried] + added.fields).toNullable()
-        cogrouped = rows.groupBy("_tile").cogroup(supplies.groupBy("tile"))
+        cogrouped = labelled.groupBy("_tile").cogroup(supplies.groupBy("tile"))
         return cogrouped.applyInArrow(lambda tile_rows, supplied: task.run(tile_rows, supplied), schema)
 
-    def _supply(self, vectors: Vectors) -> DataFrame:
-        """One copy of a vector per tile that uses it.
 
-        Size estimates ignore array lengths, so the join is kept from broadcasting the vectors.
-        """
-        wanted = self.rows.select("_tile", *vectors.keys).distinct()
-        return wanted.join(vectors.table.hint("merge"), list(vectors.keys)).select(
-            F.expr("_tile AS tile"),
-            F.expr(f"'{vectors.column}' AS kind"),
-            _label(vectors.keys).alias("label"),
-            F.expr(f"{vectors.column} AS vector"),
-        )
+def _supply(rows: DataFrame, vectors: Vectors) -> DataFrame:
+    """One copy of a vector per tile that uses it. Broadcast vectors reach their tiles without a shuffle."""
+    wanted = rows.select("_tile", *vectors.keys).distinct()
+    return wanted.join(vectors.table, list(vectors.keys)).select(
+        F.expr("_tile AS tile"),
+        F.expr(f"'{vectors.column}' AS kind"),
+        _label(vectors.keys).alias("label"),
+        F.expr(f"{vectors.column} AS vector"),
+    )
 
 
 @dataclass(frozen=True)
@@ -130,8 +144,8 @@ class GroupedRows:
         n_tiles = max(math.ceil(self.n_rows / capacity), 1)
 
         def placed(rows: DataFrame, part: str) -> Tiles:
-            tile = F.expr(f"pmod(CAST(hash({', '.join(self.keys)}) AS bigint) + {part}, {n_tiles})")
-            return Tiles(rows.withColumn("_tile", tile).drop("_parts"), self.keys, n_dates)
+            tile = F.expr(f"int(pmod(bigint(hash({', '.join(self.keys)})) + {part}, {n_tiles}))")
+            return Tiles(rows.withColumn("_tile", tile), self.keys, n_tiles, n_dates)
 
         if self.largest_group <= capacity or not may_split:
             return placed(self.rows, "0"), None
@@ -151,7 +165,12 @@ def add_parts(parts: DataFrame, keys: Sequence[str], arrays: Sequence[str]) -> D
 
 
 def _label(keys: Sequence[str]) -> Column:
-    return F.col(keys[0]).cast("string") if len(keys) == 1 else F.to_json(F.struct(*keys))
+    """Keys as one text, by which a task matches rows with vectors."""
+    return F.concat_ws("\0", *keys)
+
+
+def _label_name(keys: Sequence[str]) -> str:
+    return "__".join(keys)
 
 
 @dataclass(frozen=True)
@@ -159,13 +178,15 @@ class _TileTask:
     """The work of one tile: line rows up with their vectors, call the kernel and assemble its answers."""
 
     kernel: Kernel
-    kinds: Sequence[str]
+    group_label: str
+    vector_labels: Mapping[str, str]
+    reads: Sequence[str]
     carried: Sequence[str]
     added: pa.Schema
     n_dates: int
 
     def run(self, rows: pa.Table, supplied: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("_group", "ascending"), ("ticker", "ascending")])
+        rows = rows.combine_chunks().sort_by([(self.group_label, "ascending"), ("ticker", "ascending")])
         places, answers = [np.empty(0, np.int64)], []
         for group in self._groups(rows, supplied):
             for chosen, columns in self.kernel(group):
@@ -179,12 +200,12 @@ class _TileTask:
         return result
 
     def _groups(self, rows: pa.Table, supplied: pa.Table) -> Iterable[Group]:
-        numbers = {field.name: rows[field.name].to_numpy() for field in rows.schema if field.type == pa.float64()}
+        numbers = {name: rows[name].to_numpy() for name in self.reads}
         matrices, slots = {}, {}
-        for kind in self.kinds:
+        for kind, label in self.vector_labels.items():
             table = supplied.filter(pc.equal(supplied["kind"], kind))
             matrices[kind] = np.vstack([as_matrix(table["vector"], self.n_dates), np.zeros(self.n_dates)])
-            found = pc.index_in(rows[f"_{kind}"], table["label"].combine_chunks())
+            found = pc.index_in(rows[label].cast(pa.string()), table["label"].combine_chunks())
             slots[kind] = found.fill_null(_NO_VECTOR).to_numpy()
-        ends = pc.run_end_encode(rows["_group"].combine_chunks()).run_ends.to_pylist()
+        ends = pc.run_end_encode(rows[self.group_label].combine_chunks()).run_ends.to_pylist()
         return (Group(slice(start, end), numbers, matrices, slots) for start, end in zip([0, *ends], ends))

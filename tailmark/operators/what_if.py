@@ -1,5 +1,6 @@
 """How a portfolio's value at risk would change if it were traded."""
 
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -12,7 +13,7 @@ from tailmark.operators.scenarios import Scenarios, contributions, portfolio_pnl
 from tailmark.operators.skew import lookup
 from tailmark.operators.tiles import Group, GroupedRows, Kernel, Tiles, Vectors
 from tailmark.operators.var import DEFAULT_LEVEL, tail_size
-from tailmark.runtime import checkpoint
+from tailmark.runtime import checkpoint, concurrently
 
 # A removal must raise VaR by at least this much to be worth a trade.
 MIN_GAIN = 1e-12
@@ -51,9 +52,16 @@ def single_trade_effects(
 
     amounts = trades.select("trade_id", "cik", "ticker", or_zero(finite(F.expr("shares * price"))).alias("amount"))
     totals = in_dollars.per_portfolio("coalesce(max(total_value), 0) AS total_value")
-    by_filer = GroupedRows.of(lookup(amounts, totals, ["cik"], spread_by="trade_id", how="inner"), ["cik"])
-    tables = [in_dollars.return_vectors, Vectors(in_dollars.pnl(), ["cik"], "pnl")]
-    effects = [tiles.map(kernel, tables, ["trade_id", "ticker"], _BEFORE_AND_AFTER) for tiles in by_filer.tile(n_dates) if tiles]
+    by_filer, pnl = concurrently(
+        trades.sparkSession,
+        lambda: GroupedRows.of(lookup(amounts, totals, ["cik"], spread_by="trade_id", how="inner"), ["cik"]),
+        lambda: Vectors.of(in_dollars.pnl(), ["cik"], "pnl"),
+    )
+    effects = [
+        tiles.map(kernel, [in_dollars.returns, pnl], _BEFORE_AND_AFTER, ["trade_id", "ticker"], ["amount", "total_value"])
+        for tiles in by_filer.tile(n_dates)
+        if tiles
+    ]
     return reduce(DataFrame.union, effects).selectExpr("*", _CHANGE)
 
 
@@ -74,10 +82,14 @@ def sale_effects(scenarios: Scenarios, sales: DataFrame, case: str, level: float
             yield [0], {"n_sold": [held.sum()], "baseline_var": [_var(pnl, n_tail)], "scenario_var": [_var(after, n_tail)]}
 
     weights = scenarios.positions.rows.select(*keys, "ticker", "weight")
-    listed = lookup(sales.select(case, *keys, "ticker").distinct(), weights, [*keys, "ticker"], spread_by=case)
-    tiles, _ = GroupedRows.of(listed, [case, *keys]).tile(n_dates, may_split=False)
-    tables = [scenarios.return_vectors, Vectors(scenarios.pnl(), keys, "pnl")]
-    return tiles.map(kernel, tables, [], f"n_sold int, {_BEFORE_AND_AFTER}").selectExpr("*", _CHANGE)
+    listed = sales.select(case, *keys, "ticker").distinct()
+    lists, pnl = concurrently(
+        sales.sparkSession,
+        lambda: GroupedRows.of(lookup(listed, weights, [*keys, "ticker"], spread_by=case), [case, *keys]),
+        lambda: Vectors.of(scenarios.pnl(), keys, "pnl"),
+    )
+    tiles, _ = lists.tile(n_dates, may_split=False)
+    return tiles.map(kernel, [scenarios.returns, pnl], f"n_sold int, {_BEFORE_AND_AFTER}").selectExpr("*", _CHANGE)
 
 
 def reduction_steps(
@@ -104,7 +116,7 @@ def reduction_steps(
             pnl, var = portfolio_pnl(portfolio, parts), var_after
 
     whole, split = scenarios.tiles
-    steps = [whole.map(kernel, [scenarios.return_vectors], ["ticker"], "step_no int, var_after double, reached boolean")]
+    steps = [whole.map(kernel, [scenarios.returns], "step_no int, var_after double, reached boolean", ["ticker"])]
     if split:
         steps += _steps_of_split_portfolios(scenarios, split, reduction, max_trades, n_tail)
     return reduce(DataFrame.unionByName, steps).select(*scenarios.keys, "step_no", "ticker", "var_after", "reached")
@@ -119,7 +131,10 @@ def _best_removal(pnl: np.ndarray, parts: np.ndarray, n_tail: int) -> tuple[int,
 
 def _nominate(n_tail: int) -> Kernel:
     def kernel(part: Group):
-        parts, pnl = contributions(part), part.shared_vector("pnl")
+        pnl = part.shared_vector("pnl")
+        if pnl is None:
+            return
+        parts = contributions(part)
         best, var_after = _best_removal(pnl, parts, n_tail)
         if var_after - _var(pnl, n_tail) >= MIN_GAIN:
             yield [best], {"var_after": [var_after], "pnl": [pnl - parts[best]]}
@@ -140,9 +155,9 @@ def _steps_of_split_portfolios(
         if steps:
             sold = reduce(DataFrame.union, steps).select(*keys, "ticker")
             unsold = unsold.join(sold, [*keys, "ticker"], "left_anti")
-        tables = [scenarios.return_vectors, Vectors(pending, keys, "pnl")]
-        nominations = Tiles(unsold, tiles.keys, tiles.n_dates).map(
-            _nominate(n_tail), tables, ["ticker"], "var_after double, pnl array<double>"
+        tables = [scenarios.returns, Vectors.of(pending, keys, "pnl")]
+        nominations = replace(tiles, rows=unsold).map(
+            _nominate(n_tail), tables, "var_after double, pnl array<double>", ["ticker"]
         )
         best = nominations.groupBy(*keys).agg(F.expr("min_by(struct(ticker, var_after, pnl), (-var_after, ticker)) AS best"))
         taken = best.join(pending.drop("pnl"), keys)

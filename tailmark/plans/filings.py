@@ -7,10 +7,11 @@ from tailmark.functions.dates import compact_text, iso_text, parse_date
 from tailmark.functions.numbers import finite, or_zero
 from tailmark.operators import filings
 from tailmark.runtime import checkpoint, concurrently, output_folder
-from tailmark.sources.filer_store import FilerStore
-from tailmark.sources.files import TWIN_FORMATS, write_table, write_twins
+from tailmark.sources.filer_store import FilerBuckets, FilerStore, FolderPerFiler
+from tailmark.sources.files import write_table
 from tailmark.sources.providers import read_filings
 from tailmark.sources.tables import read_table
+from tailmark.sources.task_files import write_twins
 
 FIRST_FILING_DATE = "2025-07-01"
 LAST_FILING_DATE = "2025-11-30"
@@ -31,7 +32,7 @@ def ingest_filings(
     """
     output = output_folder(spark, output)
     reports = checkpoint(filings.holdings_reports(read_filings(spark, landing), start_date, end_date))
-    store = FilerStore(spark, f"{output}/holdings", filings.entries, keep, TWIN_FORMATS)
+    store = FilerStore(FolderPerFiler(spark, f"{output}/holdings"), filings.entries, keep)
     filers = reports.select(F.col("qtr").alias("quarter"), "filing_id", *filings.SUMMARY_COLUMNS).distinct()
     concurrently(
         spark,
@@ -65,12 +66,15 @@ def filing_company_list(
     return listed
 
 
-def merge_filings_into_holdings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_filings_into_holdings(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_buckets: int = FilerBuckets.n_buckets
+) -> DataFrame:
     """Let new and amended filings replace a filer's whole quarter in the stored holdings; one row per stored file.
 
     The first run copies the holdings table into the store. Merging the same filings again changes nothing.
     """
-    store = FilerStore(spark, f"{output_folder(spark, output)}/holdings", filings.as_stored_lines)
+    buckets = FilerBuckets(spark, f"{output_folder(spark, output)}/holdings", n_buckets)
+    store = FilerStore(buckets, filings.as_stored_lines)
     store.seed(read_table(spark, data_dir, "holdings"))
     store.upsert(filings.holdings_reports(read_table(spark, data_dir, "filings")))
     files = store.read().groupBy("qtr", "cik")

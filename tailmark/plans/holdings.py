@@ -12,8 +12,8 @@ from tailmark.operators.scenarios import value_history
 from tailmark.operators.skew import lookup
 from tailmark.runtime import checkpoint, concurrently, output_folder
 from tailmark.sources.entities import Filters
-from tailmark.sources.filer_store import write_by_filer
-from tailmark.sources.files import TWIN_FORMATS, read_stored, write_table
+from tailmark.sources.filer_store import FolderPerFiler
+from tailmark.sources.files import read_stored, write_table
 from tailmark.sources.position_store import PositionStore
 from tailmark.sources.position_tree import load_position_tree
 from tailmark.sources.tables import read_table, read_tables
@@ -35,7 +35,7 @@ def clean_holdings(spark: SparkSession, data_dir: str, output: str | None = None
         lambda: checkpoint(holdings.clean(lines)),
         lambda: write_table(holdings.unparsed_lines(lines), f"{output}/unparsed_lines"),
     )
-    write_by_filer(cleaned, f"{output}/cleaned", TWIN_FORMATS)
+    FolderPerFiler(spark, f"{output}/cleaned").replace(cleaned)
     return cleaned
 
 

@@ -72,7 +72,7 @@ def regime_factor_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market's factor returns as z-scores, by the sample and by the population deviation."""
     rows = complete_rows(read_table(spark, data_dir, "factor_returns"))
-    scaled = rows.join(features.fit_scaling(rows, FIVE_FACTORS), "series_id")
+    scaled = features.with_scaling(rows, features.fit_scaling(rows, FIVE_FACTORS))
     by_sample = features.z_scores(FIVE_FACTORS).alias("z_sample")
     by_population = features.z_scores(FIVE_FACTORS, sample=False).alias("z_population")
     return by_factor(scaled, KEY, list(FIVE_FACTORS.values()), by_sample, by_population)

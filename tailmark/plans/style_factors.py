@@ -33,17 +33,17 @@ def complete_date_log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-month momentum, skipping the latest month, for every stock and date that has both prices."""
-    return _of_stocks(exposures.with_momentum(_grid(spark, data_dir)), "mom12m")
+    return _of_stocks(_grid(spark, data_dir), "mom12m")
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly volatility over the last 60 dates, each stock on its own history."""
-    return _of_stocks(exposures.with_volatility(_grid(spark, data_dir)), "vol60")
+    return _of_stocks(exposures.with_rolling(_grid(spark, data_dir), exposures.volatility()), "vol60")
 
 
 def rolling_beta(spark: SparkSession, data_dir: str, min_fraction: float = 0.8) -> DataFrame:
     """Each stock's market beta over the preceding year, wherever enough of that year has returns."""
-    betas = exposures.with_beta(exposures.with_market_return(_grid(spark, data_dir)), min_fraction=min_fraction)
+    betas = exposures.with_rolling(exposures.with_market_return(_grid(spark, data_dir)), exposures.beta(min_fraction))
     return betas.where("n_obs IS NOT NULL").select("ticker", "trade_date", "beta", "n_obs")
 
 

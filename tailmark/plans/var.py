@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tailmark.conventions import MARKET_INDEX
 from tailmark.operators import factor_returns, var
 from tailmark.operators.holdings import FILE, current_positions, quarterly_positions
+from tailmark.operators.prices import return_history
 from tailmark.operators.regimes.detection import by_size_of_move
 from tailmark.operators.scenarios import Scenarios
-from tailmark.runtime import output_folder
+from tailmark.runtime import checkpoint, concurrently, output_folder
 from tailmark.sources import var_records
 from tailmark.sources.files import write_table
 from tailmark.sources.tables import read_table, read_tables
@@ -63,8 +64,12 @@ def var_by_regime(
     spark: SparkSession, data_dir: str, level: float = var.DEFAULT_LEVEL, bounds: Sequence[float] = MARKET_MOVE_BOUNDS
 ) -> DataFrame:
     """Each portfolio's value at risk on calm, ordinary and turbulent dates, told apart by the index's move."""
-    scenarios = current_scenarios(spark, data_dir)
-    labels = by_size_of_move(scenarios.returns.returns_of(MARKET_INDEX), "ret", bounds)
+    holdings, bars = read_tables(spark, data_dir, "holdings", "daily_bars")
+    scenarios, labels = concurrently(
+        spark,
+        lambda: Scenarios.build(current_positions(holdings), bars),
+        lambda: checkpoint(by_size_of_move(return_history(bars).returns_of(MARKET_INDEX), "ret", bounds)),
+    )
     return var.var_within_regimes(scenarios, labels, level)
 
 

@@ -13,8 +13,6 @@ from tailmark.functions.text import quoted
 from tailmark.runtime import concurrently, task_count
 from tailmark.sources import folders
 
-TWIN_FORMATS = ("csv", "parquet")
-
 _OPTIONS = {
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
     "parquet": {"compression": "snappy"},
@@ -68,12 +66,6 @@ def _require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a table; refusing to replace it.")
 
 
-def write_twins(frame: DataFrame, root: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()) -> None:
-    """Write a table under ``root/csv`` and ``root/parquet``. Checkpoint a costly frame first."""
-    writes = [partial(write_table, frame, f"{root}/{fmt}", fmt, partition_by, order_by) for fmt in TWIN_FORMATS]
-    concurrently(frame.sparkSession, *writes)
-
-
 def write_tables(root: str, **tables: DataFrame) -> None:
     """Write several Parquet tables side by side, each under its name."""
     spark = next(iter(tables.values())).sparkSession

@@ -11,7 +11,8 @@ from tailmark.conventions import STYLE_FACTORS
 from tailmark.functions.numbers import constant_array
 from tailmark.operators.prices import MAX_DATES
 from tailmark.runtime import concurrently, distinct_values
-from tailmark.sources.files import read_stored, write_table, write_twins
+from tailmark.sources.files import read_stored, write_table
+from tailmark.sources.task_files import write_twins
 
 _PANEL = "trade_date date, ticker string, " + ", ".join(f"{name} double" for name in ["ret", *STYLE_FACTORS])
 

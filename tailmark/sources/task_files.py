@@ -18,11 +18,14 @@ import pyarrow.compute as pc
 from pyarrow import csv, fs, parquet
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tailmark.runtime import checkpoint, concurrently
 from tailmark.sources import folders
 from tailmark.sources.files import write_table
 
+TWIN_FORMATS = ("csv", "parquet")
+
 _WRITERS = {"csv": csv.CSVWriter, "parquet": partial(parquet.ParquetWriter, compression="snappy", store_schema=False)}
 
 
@@ -57,22 +60,28 @@ class ArrowFolder:
         self.filesystem.move(draft, f"{parent}/{name}")
 
 
-def write_folders(frame: DataFrame, roots: Mapping[str, str], keys: Sequence[str]) -> None:
-    """Write a ``key=value`` folder for each value of the text ``keys``, under a root per format.
+def write_folders(frame: DataFrame, roots: Mapping[str, str], keys: Sequence[str], order_by: Sequence[str] = ()) -> None:
+    """Write a ``key=value`` folder for each value of the non-null ``keys``, under a root per format.
 
     The result equals that of ``write_table``. Tasks create the new folders; Spark's writer replaces those
     that hold files of an earlier run, and writes everything where Arrow cannot reach the roots.
     """
     spark = frame.sparkSession
+    frame = frame.withColumns({key: F.expr(f"string({key})") for key in keys})
     targets = {fmt: ArrowFolder.at(spark, root) for fmt, root in roots.items()}
     if all(targets.values()):
         create = partial(_create_folders, targets=targets, keys=list(keys), run=uuid.uuid4().hex)
-        gathered = frame.hint("rebalance", *keys).sortWithinPartitions(*keys)
+        gathered = frame.hint("rebalance", *keys).sortWithinPartitions(*keys, *order_by)
         taken = checkpoint(gathered.mapInArrow(create, frame.select(*keys).schema))
-        if taken.isEmpty():
+        if not taken.count():
             return
         frame = frame.join(taken, list(keys), "left_semi")
-    concurrently(spark, *[partial(write_table, frame, root, fmt, keys) for fmt, root in roots.items()])
+    concurrently(spark, *[partial(write_table, frame, root, fmt, keys, order_by) for fmt, root in roots.items()])
+
+
+def write_twins(frame: DataFrame, root: str, keys: Sequence[str], order_by: Sequence[str] = ()) -> None:
+    """Write folders by keys under both ``root/csv`` and ``root/parquet``."""
+    write_folders(frame, {fmt: f"{root}/{fmt}" for fmt in TWIN_FORMATS}, keys, order_by)
 
 
 def _create_folders(

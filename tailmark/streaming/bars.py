@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tailmark.functions.numbers import ratio
 from tailmark.operators.holdings import current_positions
-from tailmark.operators.prices import return_history
-from tailmark.operators.scenarios import Scenarios
+from tailmark.operators.scenarios import Scenarios, return_vectors
 from tailmark.operators.tiles import GroupedRows
 from tailmark.operators.var import DEFAULT_LEVEL, value_at_risk
 from tailmark.sources.close_store import CloseStore, record_bars
@@ -67,9 +66,9 @@ def stream_var_refresh(
 
     def apply_batch(bars: DataFrame) -> None:
         prices.upsert(bars)
-        returns = return_history(prices.read())
-        if dates := returns.calendar.dates:
-            risk = value_at_risk(Scenarios(positions, returns.checkpointed("ret")), [level])
+        calendar, returns = return_vectors(prices.read())
+        if dates := calendar.dates:
+            risk = value_at_risk(Scenarios(positions, calendar, returns), [level])
             history = [F.lit(dates[-1]).alias("as_of"), F.lit(len(dates)).alias("n_dates")]
             write_table(risk.select("cik", *history, "var", "es"), f"{output}/risk")
 

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailmark.operators import filings
 from tailmark.runtime import concurrently
-from tailmark.sources.filer_store import FilerStore
+from tailmark.sources.filer_store import FilerBuckets, FilerStore
 from tailmark.sources.files import append_unseen
 from tailmark.streaming.feed import Pace, follow
 
 
-def stream_filing_positions(spark: SparkSession, landing: str, output: str, pace: Pace = Pace()) -> DataFrame:
+def stream_filing_positions(
+    spark: SparkSession, landing: str, output: str, n_buckets: int = FilerBuckets.n_buckets, pace: Pace = Pace()
+) -> DataFrame:
     """Let each filer's latest filing of a quarter replace its positions, however late any filing arrives.
 
     Returns the stored positions. Filings without a filer id are added to ``output/skipped_filings``.
     """
-    store = FilerStore(spark, f"{output}/positions", filings.weighted_positions)
+    store = FilerStore(FilerBuckets(spark, f"{output}/positions", n_buckets), filings.weighted_positions)
 
     def apply_batch(batch: DataFrame) -> None:
         reports = filings.holdings_reports(batch)
