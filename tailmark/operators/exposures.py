@@ -92,7 +92,9 @@ def beta(min_fraction: float = 1.0, window: int = TRADING_DAYS) -> Rolling:
     enough = f"date_index > {window} AND n_pairs >= {max(math.ceil(min_fraction * window), 1)}"
     variation = "(xx - x * x / n_pairs)"
     slope = f"IF({variation} > {_NOISE} * all_xx, (xy - x * y / n_pairs) / {variation}, NULL)"
-    return Rolling(window, 1, terms, {"beta": f"IF({enough}, {slope}, NULL)", "n_obs": f"IF({enough}, int(n_pairs), NULL)"})
+    return Rolling(
+        window, 1, terms, {"beta": f"IF({enough}, {slope}, NULL)", "n_obs": f"IF({enough}, int(n_pairs), NULL)"}
+    )
 
 
 def with_rolling(rows: DataFrame, *statistics: Rolling) -> DataFrame:
@@ -107,7 +109,9 @@ def with_rolling(rows: DataFrame, *statistics: Rolling) -> DataFrame:
 
     running, sums, results = [], [], []
     for window, delay, terms, columns in statistics:
-        running += [f"sum({term}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS all_{name}" for name, term in terms.items()]
+        running += [
+            f"sum({term}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS all_{name}" for name, term in terms.items()
+        ]
         sums += [f"{earlier(name, delay)} - {earlier(name, delay + window)} AS {name}" for name in terms]
         results += [f"{result} AS {name}" for name, result in columns.items()]
     return rows.selectExpr("*", *running).selectExpr("*", *sums).selectExpr(*rows.columns, *results)

@@ -34,7 +34,11 @@ def home_market(factor_returns: DataFrame) -> DataFrame:
     return as_fractions(complete_rows(home, columns), columns)
 
 
-def to_long(rows: DataFrame, keep: Sequence[str], factors: Mapping[str, str] = FIVE_FACTORS, value: str = "ret") -> DataFrame:
+def to_long(
+    rows: DataFrame, keep: Sequence[str], factors: Mapping[str, str] = FIVE_FACTORS, value: str = "ret"
+) -> DataFrame:
     """One row per factor column, with the factor's name in ``factor``."""
     values = F.array(*map(quoted, factors)).alias(value)
-    return rows.select(*keep, F.inline(F.arrays_zip(constant_array(factors.values(), "string").alias("factor"), values)))
+    return rows.select(
+        *keep, F.inline(F.arrays_zip(constant_array(factors.values(), "string").alias("factor"), values))
+    )

@@ -113,7 +113,9 @@ def newest_first(
     reports: DataFrame, start_offset: int = 0, batch_size: int = BATCH_SIZE, max_batches: int | None = None
 ) -> DataFrame:
     """Page through the distinct reports, newest first, from an offset and for at most ``max_batches``."""
-    rows = reports.selectExpr("filing_id", "cik", "form_type", "filed_at", "coalesce(array_size(holdings), 0) AS n_holdings")
+    rows = reports.selectExpr(
+        "filing_id", "cik", "form_type", "filed_at", "coalesce(array_size(holdings), 0) AS n_holdings"
+    )
     rows, order = rows.distinct(), [F.desc("filed_at"), F.asc_nulls_last("cik"), "filing_id"]
     end = None if max_batches is None else start_offset + batch_size * max_batches
     if end is not None and end <= WINDOW_ROWS:

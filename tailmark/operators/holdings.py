@@ -29,7 +29,9 @@ def file_lines(holdings: DataFrame, current_only: bool = False, **sums: str) ->
     slices = lines.groupBy(*FILE, "_slice").agg(*[F.expr(f"sum({term}) AS {name}") for name, term in sums.items()])
     if current_only:
         slices = slices.selectExpr("*", "max(qtr) OVER (PARTITION BY cik) AS latest").where("qtr = latest")
-    files = slices.selectExpr(*FILE, "_slice", *(f"sum({name}) OVER (PARTITION BY cik, qtr) AS {name}" for name in sums))
+    files = slices.selectExpr(
+        *FILE, "_slice", *(f"sum({name}) OVER (PARTITION BY cik, qtr) AS {name}" for name in sums)
+    )
     return lines.join(JoinSide.of(files).table, [*FILE, "_slice"]).drop("_slice")
 
 

@@ -62,11 +62,19 @@ SHAPES = {
     },
     "rebalance": {
         "rebalancing_trades": [
-            {"ticker": "ticker", "current_size": 0, "recommended_size": 0, "change_percentage": "text", "rationale": "text"}
+            {
+                "ticker": "ticker",
+                "current_size": 0,
+                "recommended_size": 0,
+                "change_percentage": "text",
+                "rationale": "text",
+            }
         ]
     },
     "hedges": {
-        "hedges": [{"instrument": "text", "target_positions": ["ticker"], "estimated_cost": "text", "rationale": "text"}]
+        "hedges": [
+            {"instrument": "text", "target_positions": ["ticker"], "estimated_cost": "text", "rationale": "text"}
+        ]
     },
     "question": {"answer": "text"},
     "comparison": {"verdict": "improvement|deterioration|unchanged", "explanation": "text"},
@@ -95,11 +103,15 @@ TRADE_OBJECTIVES = ("reduce_var", "reduce_tail_risk", "reduce_concentration", "d
 def _facts(rows: DataFrame, names: Sequence[str]) -> Column:
     """Named columns as a struct. Doubles keep six digits, so that a rerun writes the same prompt."""
     doubles = {name for name, kind in rows.dtypes if kind == "double"}
-    fields = (f"try_cast(format_string('%.5e', {name}) AS double) AS {name}" if name in doubles else name for name in names)
+    fields = (
+        f"try_cast(format_string('%.5e', {name}) AS double) AS {name}" if name in doubles else name for name in names
+    )
     return F.expr(f"struct({', '.join(fields)})")
 
 
-def gather(rows: DataFrame, keys: Sequence[str], name: str, fields: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:
+def gather(
+    rows: DataFrame, keys: Sequence[str], name: str, fields: Sequence[str], shared: Sequence[str] = ()
+) -> DataFrame:
     """Fold a shortlist into one row per key: a list ordered by its first field, beside the ``shared`` columns."""
     listed = F.sort_array(F.collect_list(_facts(rows, fields))).alias(name)
     return rows.groupBy(*keys).agg(*[F.max(column).alias(column) for column in shared], listed)

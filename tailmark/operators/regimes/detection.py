@@ -65,7 +65,10 @@ def fit_each_series(
         model = kind.fit(as_matrix(series["z"]), n_regimes, seed, **settings)
         labels = _labelled(series, model).drop_columns("series_id").to_struct_array().combine_chunks()
         parameters = [[value] for value in _plain_values(model, names)]
-        return pa.table([series["series_id"][:1], *parameters, pa.ListArray.from_arrays([0, len(labels)], labels)], schema=arrow_schema)
+        return pa.table(
+            [series["series_id"][:1], *parameters, pa.ListArray.from_arrays([0, len(labels)], labels)],
+            schema=arrow_schema,
+        )
 
     fitted = checkpoint(spread(features, "series_id").groupBy("series_id").applyInArrow(fit, schema))
     return FittedRegimes(fitted.drop("labels"), fitted.select("series_id", F.inline("labels")))

@@ -14,6 +14,9 @@ from tailmark.operators.regimes.pooled import PooledRows
 N_STARTS = 10
 MAX_STEPS = 300
 
+# Choices compare figures to this many decimals, so that the order of a sum cannot change a rerun's result.
+DECIMALS = 9
+
 # A pooled fit stops when no centre moves further than this, in standard deviations.
 POOLED_TOLERANCE = 0.01
 
@@ -34,7 +37,7 @@ class Centres:
     @classmethod
     def fit(cls, z: np.ndarray, n_regimes: int, seed: int, n_starts: int = N_STARTS) -> "Centres":
         """Fit one series."""
-        return min(_local_fits(z, n_regimes, seed, n_starts), key=lambda fit: fit.inertia.sum())
+        return _tightest(_local_fits(z, n_regimes, seed, n_starts))
 
     @classmethod
     def fit_pooled(cls, rows: PooledRows, n_regimes: int, seed: int, n_starts: int = N_STARTS) -> "Centres":
@@ -44,8 +47,7 @@ class Centres:
             return rows.total(lambda z: _tally(z, starts).ravel()).reshape(*starts.shape[:2], -1)
 
         seeded = _local_fits(rows.seed_sample(seed), n_regimes, seed, n_starts)
-        fits = _lloyd(tally, np.array([fit.centres for fit in seeded]), POOLED_TOLERANCE)
-        return min(fits, key=lambda fit: round(fit.inertia.sum() / rows.n_rows, 9))
+        return _tightest(_lloyd(tally, np.array([fit.centres for fit in seeded]), POOLED_TOLERANCE))
 
     def predict(self, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         distances = np.sqrt(squared_distances(z, self.centres))
@@ -79,6 +81,7 @@ def nearest_centre(rows: DataFrame, point: Column, centres: Sequence[Sequence[fl
 
 def clusters(z: np.ndarray, n_regimes: int, seed: int) -> np.ndarray:
     """Rough labels from one short run, for other detectors to start from."""
+    z = z.round(DECIMALS)
     start = _far_apart(z, n_regimes, np.random.default_rng(seed))
     [fit] = _lloyd(lambda centres: _tally(z, centres), start[None], tolerance=0.1)
     return squared_distances(z, fit.centres).argmin(axis=1)
@@ -89,6 +92,10 @@ def squared_distances(z: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.einsum("knd,knd->nk", offsets, offsets)
 
 
+def _tightest(fits: Sequence[Centres]) -> Centres:
+    return min(fits, key=lambda fit: round(fit.inertia.sum() / fit.n_rows.sum(), DECIMALS))
+
+
 def _local_fits(z: np.ndarray, n_regimes: int, seed: int, n_starts: int) -> list[Centres]:
     random = np.random.default_rng(seed)
     starts = [_along_widest_axis(z, n_regimes), *(_far_apart(z, n_regimes, random) for _ in range(n_starts - 1))]

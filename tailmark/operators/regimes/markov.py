@@ -12,12 +12,13 @@ from typing import ClassVar
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tailmark.operators.regimes.kmeans import clusters
+from tailmark.operators.regimes.kmeans import DECIMALS, clusters
 from tailmark.operators.regimes.mixture import (
     TOLERANCE,
     TRIAL_TOLERANCE,
     by_rank,
     gaussians,
+    has_converged,
     log_densities,
     softened,
     weighted_moments,
@@ -51,32 +52,35 @@ class HiddenMarkov:
 
     @classmethod
     def fit(cls, z: np.ndarray, n_regimes: int, seed: int, max_steps: int = MAX_STEPS) -> "HiddenMarkov":
-        """Fit one series from two starts, spells of like turbulence and of like behaviour, and go on with the better."""
+        """Fit one series from the better of two starts: spells of like turbulence, or of like behaviour."""
         padded = np.pad(np.hstack([z, np.abs(z)]), ((_SPELL // 2, _SPELL // 2), (0, 0)), "edge")
         spells = sliding_window_view(padded, _SPELL, axis=0).mean(axis=-1)
         turbulence = spells[:, z.shape[1] :].sum(axis=1)
         trials = []
         for labels in (by_rank(turbulence, n_regimes), clusters(spells, n_regimes, seed)):
             memberships = softened(labels, n_regimes)
-            start = cls._estimate(z, memberships, memberships[:, :-1] @ memberships[:, 1:].T)
+            moves = memberships[:, :-1] @ memberships[:, 1:].T
+            start = cls._estimate(memberships[:, 0], moves, weighted_moments(z, memberships))
             trials.append(start._improve(z, max_steps, TRIAL_TOLERANCE))
-        return max(trials, key=lambda fit: round(fit.log_likelihood, 6))._improve(z, max_steps, TOLERANCE)
+        best = max(trials, key=lambda fit: round(fit.log_likelihood / len(z), DECIMALS))
+        return best._improve(z, max_steps, TOLERANCE)
 
     @classmethod
-    def _estimate(cls, z: np.ndarray, memberships: np.ndarray, moves: np.ndarray) -> "HiddenMarkov":
-        _, means, covariances = gaussians(weighted_moments(z, memberships), RIDGE)
+    def _estimate(cls, start: np.ndarray, moves: np.ndarray, moments: np.ndarray) -> "HiddenMarkov":
+        _, means, covariances = gaussians(moments, RIDGE)
         moves = moves + _LEAST_CHANCE
-        return cls(memberships[:, 0], moves / moves.sum(axis=1, keepdims=True), means, covariances)
+        return cls(start, moves / moves.sum(axis=1, keepdims=True), means, covariances)
 
     def _improve(self, z: np.ndarray, max_steps: int, tolerance: float) -> "HiddenMarkov":
         """Take Baum-Welch steps, and return the model from before the first that gains too little."""
         fit = trial = replace(self, log_likelihood=-math.inf)
         for step in range(max(self.n_iter, 1), max_steps + 1):
             memberships, moves, log_likelihood = trial.smooth(z)
-            if log_likelihood - fit.log_likelihood < tolerance * len(z):
+            moments = weighted_moments(z, memberships)
+            if has_converged(fit.log_likelihood, log_likelihood, moments, RIDGE, tolerance):
                 break
             fit = replace(trial, log_likelihood=log_likelihood, n_iter=step)
-            trial = self._estimate(z, memberships, moves)
+            trial = self._estimate(memberships[:, 0], moves, moments)
         return fit
 
     def smooth(self, z: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:

@@ -8,7 +8,7 @@ from typing import ClassVar
 
 import numpy as np
 
-from tailmark.operators.regimes.kmeans import clusters
+from tailmark.operators.regimes.kmeans import DECIMALS, clusters
 from tailmark.operators.regimes.pooled import PooledRows
 
 RIDGE = 1e-6
@@ -43,6 +43,20 @@ def gaussians(moments: np.ndarray, ridge: float) -> tuple[np.ndarray, np.ndarray
     return mass / mass.sum(), means, (spread + spread.mT) / 2 + ridge * np.eye(means.shape[1])
 
 
+def has_converged(before: float, after: float, moments: np.ndarray, ridge: float, tolerance: float) -> bool:
+    """Whether a step between two log-likelihoods gained less than ``tolerance`` per row.
+
+    A model that does not yet beat a single Gaussian is on a plateau, and goes on while it gains at all.
+    """
+    together = moments.sum(axis=0, keepdims=True)
+    n_rows = together[0, 0, 0]
+    if after - before >= tolerance * n_rows:
+        return False
+    variances = np.linalg.eigvalsh(gaussians(together, ridge)[2][0])
+    single = -0.5 * n_rows * (np.log(2 * math.pi * variances) + 1 - ridge / variances).sum()
+    return before > single or after - before < 1e-12 * n_rows
+
+
 def softened(labels: np.ndarray, n_regimes: int) -> np.ndarray:
     """Starting memberships that favour the labels but leave no regime empty or on a single row."""
     return 0.9 * np.eye(n_regimes)[:, labels] + 0.1 / n_regimes
@@ -50,7 +64,7 @@ def softened(labels: np.ndarray, n_regimes: int) -> np.ndarray:
 
 def by_rank(scores: np.ndarray, n_regimes: int) -> np.ndarray:
     """Labels that cut the rows into equal parts by ascending score."""
-    return np.argsort(np.argsort(scores, kind="stable")) * n_regimes // len(scores)
+    return np.argsort(np.argsort(scores.round(DECIMALS), kind="stable")) * n_regimes // len(scores)
 
 
 @dataclass(frozen=True)
@@ -74,7 +88,7 @@ class Mixture:
         labellings = (clusters(z, n_regimes, seed), by_rank((z * z).sum(axis=1), n_regimes))
         starts = [cls(*gaussians(weighted_moments(z, softened(labels, n_regimes)), RIDGE)) for labels in labellings]
         trials = _expect_and_maximize(partial(_expectations, z), starts, len(z), TRIAL_TOLERANCE)
-        best = max(trials, key=lambda fit: round(fit.log_likelihood, 6))
+        best = max(trials, key=lambda fit: round(fit.log_likelihood / len(z), DECIMALS))
         return _expect_and_maximize(partial(_expectations, z), [best], len(z), tolerance)[0]
 
     @classmethod
@@ -124,29 +138,19 @@ def _expectations(z: np.ndarray, models: Sequence[Mixture]) -> np.ndarray:
 def _expect_and_maximize(
     expect: Callable[[list[Mixture]], np.ndarray], starts: Sequence[Mixture], n_rows: int, tolerance: float
 ) -> list[Mixture]:
-    """Step each start until a step gains too little, and return the model from before that step.
-
-    A model that does not yet beat a single Gaussian is on a plateau, and goes on while it gains at all.
-    """
+    """Step each start until a step gains too little, and return the model from before that step."""
     fits = [replace(start, log_likelihood=-math.inf) for start in starts]
     trials = dict(enumerate(starts))
     side = starts[0].means.shape[1] + 1
     for _ in range(MAX_STEPS):
         ends = np.cumsum([1 + len(model.weights) * side * side for model in trials.values()])
         for (index, model), found in zip(list(trials.items()), np.split(expect(list(trials.values())), ends)):
-            moments, so_far = found[1:].reshape(-1, side, side), fits[index].log_likelihood
-            gain = (found[0] - so_far) / n_rows
-            if gain < 1e-12 or gain < tolerance and so_far > _single_gaussian_likelihood(moments):
+            log_likelihood, moments = float(found[0]), found[1:].reshape(-1, side, side)
+            if has_converged(fits[index].log_likelihood, log_likelihood, moments, RIDGE, tolerance):
                 del trials[index]
             else:
-                fits[index] = replace(model, log_likelihood=float(found[0]), n_rows=n_rows)
+                fits[index] = replace(model, log_likelihood=log_likelihood, n_rows=n_rows)
                 trials[index] = Mixture(*gaussians(moments, RIDGE))
         if not trials:
             break
     return fits
-
-
-def _single_gaussian_likelihood(moments: np.ndarray) -> float:
-    together = moments.sum(axis=0, keepdims=True)
-    variances = np.linalg.eigvalsh(gaussians(together, RIDGE)[2][0])
-    return -0.5 * together[0, 0, 0] * (np.log(2 * math.pi * variances) + 1 - RIDGE / variances).sum()

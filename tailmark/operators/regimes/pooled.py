@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailmark.functions.arrays import as_lists, as_matrix
-from tailmark.runtime import checkpoint, spread
+from tailmark.runtime import checkpoint, task_count
 
 # Starting values are chosen on a sample of about this many rows. Fits then run on all rows.
 SEED_ROWS = 4096
 
 # Blocks are small enough for a statistic's working arrays to stay in the processor's cache.
 BLOCK_ROWS = 1000
+TASK_ROWS = 2_000_000
 
 # Partial sums from more tasks than this are added up by Spark before they are fetched.
 MAX_FETCHED_PARTS = 64
@@ -63,13 +64,14 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @contextmanager
 def pooled(features: DataFrame) -> Iterator[PooledRows]:
     """Checkpoint feature rows and keep their blocks cached while a model is fitted."""
-    rows = checkpoint(spread(features, "series_id", "trade_date"))
-    blocks = rows.select("z").mapInArrow(_pack, "n_rows long, cells binary").persist()
+    rows = checkpoint(features)
+    n_rows = rows.count()
+    if not n_rows:
+        raise ValueError("There are no complete rows to fit a model on.")
+    n_tasks = max(task_count(rows.sparkSession), math.ceil(n_rows / TASK_ROWS))
+    dealt = rows.repartition(n_tasks, "series_id", "trade_date").select("z")
+    blocks = dealt.mapInArrow(_pack, "n_rows long, cells binary").persist()
     try:
-        sizes = blocks.selectExpr("n_rows", "spark_partition_id() AS task")
-        [(n_rows, n_tasks)] = sizes.selectExpr("sum(n_rows)", "max(task) + 1").collect()
-        if not n_rows:
-            raise ValueError("There are no complete rows to fit a model on.")
         yield PooledRows(rows, blocks, n_rows, n_tasks)
     finally:
         blocks.unpersist()

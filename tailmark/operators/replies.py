@@ -37,7 +37,9 @@ def _answers(replies: DataFrame, kind: str, *keep: str) -> DataFrame:
 def risk_findings(replies: DataFrame) -> DataFrame:
     """The first risk drivers and all urgent recommendations of each risk analysis."""
     drivers = F.slice(list_field("answer", "$.riskDrivers"), 1, HEADLINE_COUNT)
-    lists = F.stack(F.lit(2), F.lit("driver"), drivers, F.lit("recommendation"), list_field("answer", "$.recommendations"))
+    lists = F.stack(
+        F.lit(2), F.lit("driver"), drivers, F.lit("recommendation"), list_field("answer", "$.recommendations")
+    )
     items = (
         _answers(replies, "risk_analysis")
         .select("reply_id", "cik", lists.alias("finding", "items"))
@@ -50,7 +52,9 @@ def risk_findings(replies: DataFrame) -> DataFrame:
         F.expr("slot + 1 AS place"),
         "cik",
         F.when(is_advice, text_field("item", "$.action")).otherwise(text_field("item", "$.asset")).alias("subject"),
-        F.when(is_advice, text_field("item", "$.priority")).otherwise(text_field("item", "$.concern")).alias("severity"),
+        F.when(
+            is_advice, text_field("item", "$.priority")
+        ).otherwise(text_field("item", "$.concern")).alias("severity"),
         F.when(~is_advice, number_field("item", "$.contribution")).alias("contribution"),
         F.when(~is_advice, number_field("item", "$.percentOfTotalRisk")).alias("pct_of_total_risk"),
         F.when(is_advice, text_field("item", "$.expectedImpact")).alias("expected_impact"),

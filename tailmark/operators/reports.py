@@ -77,7 +77,9 @@ def daily_report(
         layout = "  %d. %-8s marginal VaR %.6e, gain on removal %.6e"
         return F.format_string(layout, entry.place, entry.ticker, entry.marginal_var, entry.removal_var)
 
-    top = shortlist(attribute(scenarios, [level]), n_drivers, keys).groupBy(*keys).agg(ranked("corrected"), ranked("literal"))
+    top = shortlist(attribute(scenarios, [level]), n_drivers, keys).groupBy(*keys).agg(
+        ranked("corrected"), ranked("literal")
+    )
     counts = scenarios.per_portfolio("count(ticker) AS n_positions")
     report = _filled(
         _DAILY_REPORT,
@@ -111,7 +113,9 @@ def analysis_report(answer: str) -> Column:
         return _filled("- %s, %s%% of risk: %s", text_field(item, "$.asset"), share, text_field(item, "$.explanation"))
 
     def advice_line(item: Column) -> Column:
-        return _filled("- [%s] %s: %s", *[text_field(item, f"$.{name}") for name in ("priority", "action", "rationale")])
+        return _filled(
+            "- [%s] %s: %s", *[text_field(item, f"$.{name}") for name in ("priority", "action", "rationale")]
+        )
 
     report = _filled(
         _ANALYSIS_REPORT,
@@ -119,7 +123,9 @@ def analysis_report(answer: str) -> Column:
         text_field(answer, "$.executiveSummary"),
         *[fixed(name, 2) for name in ("portfolio_value", "currency_var", "var_pct_of_value")],
         text_field(answer, "$.interpretation.portfolioRiskLevel"),
-        _listed(list_field(answer, "$.interpretation.keyInsights"), lambda item: _filled("- %s", text_field(item, "$"))),
+        _listed(
+            list_field(answer, "$.interpretation.keyInsights"), lambda item: _filled("- %s", text_field(item, "$"))
+        ),
         _listed(list_field(answer, "$.riskDrivers"), risk_line),
         _listed(list_field(answer, "$.recommendations"), advice_line),
     )
@@ -142,7 +148,9 @@ def regime_report(occurrence: DataFrame, answers: DataFrame) -> DataFrame:
         text_field("answer", of_regime("investment_implications", "positioning")),
         _names("answer", of_regime("investment_implications", "best_factors")),
     )
-    factors = [F.max(_names("answer", f"$.factor_analysis.{n}")).alias(n) for n in ("diversifiers", "regime_dependent_factors")]
+    factors = [
+        F.max(_names("answer", f"$.factor_analysis.{n}")).alias(n) for n in ("diversifiers", "regime_dependent_factors")
+    ]
     regimes = F.sort_array(F.collect_list(F.struct("regime", shown(label).alias("label"), section.alias("text"))))
     markets = occurrence.join(answers, "series_id").groupBy("series_id", "status", "error")
     markets = markets.agg(regimes.alias("regimes"), *factors)

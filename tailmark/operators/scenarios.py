@@ -110,7 +110,8 @@ class Scenarios:
 
     def number_positions(self, rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
         """Number per-position rows within their portfolio as ``place``, from 1."""
-        return number_rows(rows, [*self.keys, *within], order, self.positions.largest_group)
+        _, split = self.tiles
+        return number_rows(rows, [*self.keys, *within], order, None if split else self.positions.largest_group)
 
 
 def _value_kernel(portfolio: Group):

@@ -58,7 +58,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str,
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * task_count(rows.sparkSession)))
     hot = rows.groupBy(*keys).count().where(f"count > {ROWS_PER_SALT}")
     hot = hot.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
-    hot = F.broadcast(hot.select(F.struct(*keys).alias("_hot_key"), salts.alias("_salts")))
+    hot = F.broadcast(checkpoint(hot.select(F.struct(*keys).alias("_hot_key"), salts.alias("_salts"))))
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         """Comparing structs lets a null key be hot as well."""
@@ -86,13 +86,14 @@ def number_rows(
 
     Unless ``largest_group`` shows that all groups are small, the rows are sorted into ranges. Each
     range numbers its own rows and then adds the count of the group's rows in earlier ranges.
+    Equal rows get an id so that they can span ranges, and it is checkpointed so that a retry sees the same.
     """
     if largest_group is not None and largest_group <= WINDOW_ROWS:
         return rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+    told_apart = checkpoint(rows.withColumn("_copy", F.monotonically_increasing_id()))
     ordering = [*keys, *order, "_copy"]
     ranged = checkpoint(
-        rows.withColumn("_copy", F.monotonically_increasing_id())
-        .repartitionByRange(*ordering)
+        told_apart.repartitionByRange(*ordering)
         .sortWithinPartitions(*ordering)
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
         .drop("_copy")

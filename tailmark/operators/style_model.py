@@ -57,7 +57,9 @@ class StyleModel:
         """
         latest = self.panel.where(F.col("trade_date") == self.panel.select(F.max("trade_date")).scalar())
         stocks = latest.join(self.specific_volatility(), "ticker", "left")
-        extras = ["count(trade_date) AS n_covered", "coalesce(sum(pow(weight * specific_vol, 2)), 0) AS specific_variance"]
+        extras = [
+            "count(trade_date) AS n_covered", "coalesce(sum(pow(weight * specific_vol, 2)), 0) AS specific_variance"
+        ]
         exposures = portfolio_exposures(positions, stocks, STYLE_FACTORS, extras=extras)
         risk = FactorCovariance.of(self.covariance(), STYLE_FACTORS).with_variance(exposures)
         total_std = "sqrt(greatest(factor_variance + specific_variance, 0)) AS total_std"

@@ -58,7 +58,9 @@ def single_trade_effects(
         lambda: Vectors.of(in_dollars.pnl(), ["cik"], "pnl"),
     )
     effects = [
-        tiles.map(kernel, [in_dollars.returns, pnl], _BEFORE_AND_AFTER, ["trade_id", "ticker"], ["amount", "total_value"])
+        tiles.map(
+            kernel, [in_dollars.returns, pnl], _BEFORE_AND_AFTER, ["trade_id", "ticker"], ["amount", "total_value"]
+        )
         for tiles in by_filer.tile(n_dates)
         if tiles
     ]
@@ -79,7 +81,9 @@ def sale_effects(scenarios: Scenarios, sales: DataFrame, case: str, level: float
         if pnl is not None:
             held = ~np.isnan(weights)
             after = pnl - contributions(sale)[held].sum(axis=0)
-            yield [0], {"n_sold": [held.sum()], "baseline_var": [_var(pnl, n_tail)], "scenario_var": [_var(after, n_tail)]}
+            yield [0], {
+                "n_sold": [held.sum()], "baseline_var": [_var(pnl, n_tail)], "scenario_var": [_var(after, n_tail)]
+            }
 
     weights = scenarios.positions.rows.select(*keys, "ticker", "weight")
     listed = sales.select(case, *keys, "ticker").distinct()
@@ -159,7 +163,9 @@ def _steps_of_split_portfolios(
         nominations = replace(tiles, rows=unsold).map(
             _nominate(n_tail), tables, "var_after double, pnl array<double>", ["ticker"]
         )
-        best = nominations.groupBy(*keys).agg(F.expr("min_by(struct(ticker, var_after, pnl), (-var_after, ticker)) AS best"))
+        best = nominations.groupBy(*keys).agg(
+            F.expr("min_by(struct(ticker, var_after, pnl), (-var_after, ticker)) AS best")
+        )
         taken = best.join(pending.drop("pnl"), keys)
         taken = checkpoint(taken.selectExpr(*keys, "best.*", "target", "best.var_after >= target AS reached"))
         steps.append(taken.selectExpr(*keys, "ticker", f"{len(steps) + 1} AS step_no", "var_after", "reached"))

@@ -62,7 +62,8 @@ WITH {_rankings("(FROM attributed WHERE tail_contribution < 0)")} SELECT {_RANKE
 DAILY_RISK_FIGURES = f"""
 WITH {_rankings()}
 SELECT cik, 100 * risk.var AS var_pct, 100 * risk.es AS es_pct, count(DISTINCT ticker) AS n_positions, risk.n_tail,
-       coalesce(string_agg(ticker, ',' ORDER BY place) FILTER (ranking = 'corrected' AND place <= 5), '') AS top_drivers,
+       coalesce(string_agg(ticker, ',' ORDER BY place) FILTER (ranking = 'corrected' AND place <= 5), '')
+         AS top_drivers,
        coalesce(string_agg(ticker, ',' ORDER BY place) FILTER (ranking = 'literal' AND place <= 5), '')
          AS top_drivers_literal
 FROM risk LEFT JOIN ranked USING (cik) GROUP BY cik, risk.var, risk.es, risk.n_tail"""

@@ -175,7 +175,9 @@ def stress_proposals(
     positions = current_positions(read_table(spark, data_dir, "holdings")).where("ticker IS NOT NULL")
     largest = top_rows(positions, ["cik"], [F.abs("market_value").desc(), "ticker"], N_LARGEST_POSITIONS)
     facts = prompts.gather(largest, ["cik"], "positions", ["place", "ticker", "market_value"], ["total_value"])
-    requests = prompts.requests(facts, ["cik", "total_value"], "stress", n_scenarios=n_scenarios, themes=", ".join(themes))
+    requests = prompts.requests(
+        facts, ["cik", "total_value"], "stress", n_scenarios=n_scenarios, themes=", ".join(themes)
+    )
     scenarios = replies.with_scenarios(_answers(requests, model, output_folder(spark, output), policy))
     described = [text_field("item", f"$.{name}").alias(name) for name in ("description", "probability")]
     return scenarios.select(
@@ -196,7 +198,9 @@ def regime_interpretation(
     output = output_folder(spark, output)
     analysis, regime = factor_regimes(spark, data_dir, detector, n_regimes), ["series_id", "regime"]
     metrics, occurrence = formatted(analysis.metrics), checkpoint(analysis.occurrence)
-    described = occurrence.join(prompts.gather(metrics, regime, "factors", metrics.drop(*regime).columns), regime, "left")
+    described = occurrence.join(
+        prompts.gather(metrics, regime, "factors", metrics.drop(*regime).columns), regime, "left"
+    )
     facts = prompts.gather(described, ["series_id"], "regimes", described.drop("series_id").columns)
     answers = _answers(prompts.requests(facts, ["series_id"], "regime"), model, output, policy)
     return stored(reports.regime_report(occurrence, answers), f"{output}/regime_reports")

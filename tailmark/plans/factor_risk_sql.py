@@ -4,7 +4,7 @@ from tailmark.conventions import FIVE_FACTORS
 from tailmark.plans.shared_sql import (
     COMPLETE_ROWS,
     FACTOR_VALUES,
-    LOG_RETURNS,
+    LOG_CHANGES,
     POSITIONS,
     RISK,
     each,
@@ -50,7 +50,7 @@ SELECT series_id, i.factor AS factor_i, j.factor AS factor_j, 252 * covar_samp(i
 FROM factor_values i JOIN factor_values j USING (series_id, trade_date) GROUP BY ALL"""
 
 ESTIMATE_FACTOR_LOADINGS = f"""
-WITH {LOG_RETURNS}, {COMPLETE_ROWS},
+WITH {LOG_CHANGES}, {COMPLETE_ROWS},
 observations AS (
   SELECT ticker, exp(ret) - 1 - rf / 100 AS excess, {each("{0} / 100 AS {0}")}
   FROM stock_returns JOIN complete_rows USING (trade_date)

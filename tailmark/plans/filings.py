@@ -103,5 +103,9 @@ def latest_filings(
 
 def normalize_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's report period as a date and in both text forms, or nulls if it is not a valid date."""
-    dated = read_table(spark, data_dir, "filings").select("filing_id", parse_date("period_of_report").alias("report_date"))
-    return dated.distinct().withColumns({"iso_text": iso_text("report_date"), "compact_text": compact_text("report_date")})
+    dated = read_table(spark, data_dir, "filings").select(
+        "filing_id", parse_date("period_of_report").alias("report_date")
+    )
+    return dated.distinct().withColumns(
+        {"iso_text": iso_text("report_date"), "compact_text": compact_text("report_date")}
+    )

@@ -6,7 +6,8 @@ _IN_RANGE = "filed_at >= TIMESTAMP '2025-07-01' AND filed_at < TIMESTAMP '2025-1
 
 FILING_COMPANY_LIST = f"""
 WITH {REPORTS}
-SELECT qtr, row_number() OVER (PARTITION BY qtr ORDER BY filed_at DESC, filing_id) - 1 AS seq_no, seq_no // 50 AS batch_no,
+SELECT qtr, row_number() OVER (PARTITION BY qtr ORDER BY filed_at DESC, filing_id) - 1 AS seq_no,
+       seq_no // 50 AS batch_no,
        filing_id, cik, company_name, company_name_long, ticker, link_to_txt, link_to_html, link_to_filing_details
 FROM reports WHERE {_IN_RANGE}"""
 

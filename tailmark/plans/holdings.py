@@ -114,7 +114,9 @@ def literal_trade_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.select("cik", "ticker", "weight", "literal_weight")
 
 
-def write_named_portfolios(spark: SparkSession, data_dir: str, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+def write_named_portfolios(
+    spark: SparkSession, data_dir: str, output: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Export each named portfolio's assets and values to a folder that bears its name, and return what was written.
 
     A name too long for a folder is shortened with a hash. The files hold the full name in any case.

@@ -25,9 +25,12 @@ FROM lines WHERE ticker IS NOT NULL GROUP BY qtr, cik, ticker"""
 
 ASSEMBLE_ENVIRONMENT = f"""
 WITH {UNPADDED_POSITIONS}, {PRICES}, {_INSTRUMENTS},
-names AS (SELECT ltrim(cik, '0') AS cik, min(company_name) AS portfolio_name FROM portfolios WHERE cik IS NOT NULL GROUP BY 1),
+names AS (
+  SELECT ltrim(cik, '0') AS cik, min(company_name) AS portfolio_name
+  FROM portfolios WHERE cik IS NOT NULL GROUP BY 1),
 priced AS (
-  SELECT ticker, count(close_price) AS n, last(close_price ORDER BY trade_date) FILTER (close_price IS NOT NULL) AS latest
+  SELECT ticker, count(close_price) AS n,
+         last(close_price ORDER BY trade_date) FILTER (close_price IS NOT NULL) AS latest
   FROM closes GROUP BY ticker),
 linked AS (
   SELECT cik, ticker, weight, security_name, coalesce(n, (SELECT count(*) FROM calendar)) AS n_prices,
@@ -54,7 +57,8 @@ LEFT JOIN grid USING (ticker, trade_date) GROUP BY cik, trade_date"""
 APPLY_TRADES = f"""
 WITH {TRADED}
 SELECT cik, ticker, shares, price,
-       if(max(n_trades) OVER filer > 0, shares * price / nullif(sum(shares * price) OVER filer, 0), opening_weight) AS weight,
+       if(max(n_trades) OVER filer > 0, shares * price / nullif(sum(shares * price) OVER filer, 0), opening_weight)
+         AS weight,
        n_trades
 FROM traded WINDOW filer AS (PARTITION BY cik)"""
 
@@ -67,5 +71,7 @@ FROM ({APPLY_TRADES}) JOIN opening USING (cik) LEFT JOIN last_prices USING (cik)
 
 WRITE_NAMED_PORTFOLIOS = f"""
 WITH {UNPADDED_POSITIONS},
-names AS (SELECT ltrim(cik, '0') AS cik, min(company_name) AS port_name FROM portfolios WHERE company_name <> '' GROUP BY 1)
+names AS (
+  SELECT ltrim(cik, '0') AS cik, min(company_name) AS port_name
+  FROM portfolios WHERE company_name <> '' GROUP BY 1)
 SELECT cik, ticker AS asset, port_name, market_value AS asset_value FROM positions JOIN names USING (cik)"""

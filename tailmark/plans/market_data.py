@@ -17,7 +17,9 @@ from tailmark.sources.files import read_stored, write_table
 from tailmark.sources.tables import read_table
 
 
-def symbol_universe(spark: SparkSession, main_directory: str, other_directory: str, output: str | None = None) -> DataFrame:
+def symbol_universe(
+    spark: SparkSession, main_directory: str, other_directory: str, output: str | None = None
+) -> DataFrame:
     """Combine two symbol directories into the instrument list, dropping no line, and return the written list."""
     output = output_folder(spark, output)
     paths = {"main": main_directory, "other": other_directory}
@@ -43,7 +45,9 @@ def load_entities(
         rows = load_entity(spark, entity, fmt, path, filters).toDF("entity_key", "entity_name")
         return rows.select(F.lit(entity).alias("entity"), "*")
 
-    return listed("instrument", instruments_format, instruments).union(listed("portfolio", portfolios_format, portfolios))
+    return listed("instrument", instruments_format, instruments).union(
+        listed("portfolio", portfolios_format, portfolios)
+    )
 
 
 def import_close_series(

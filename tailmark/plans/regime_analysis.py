@@ -64,7 +64,9 @@ def stock_mixture_regimes(
     return analysis.metrics.drop("series_id").withColumnRenamed("factor", "ticker").join(F.broadcast(dates), "regime")
 
 
-def market_feature_regimes(spark: SparkSession, data_dir: str, output: str | None = None, n_regimes: int = 4) -> DataFrame:
+def market_feature_regimes(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_regimes: int = 4
+) -> DataFrame:
     """Detect regimes with a Gaussian mixture over the market's dispersion, trend and range, and label each date."""
     rows = market_features(_stocks(spark, data_dir)).dropna().selectExpr("0L AS series_id", "*")
     features = {name: name for name in MARKET_FEATURES}

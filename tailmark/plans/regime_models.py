@@ -62,7 +62,9 @@ def _kept_models(spark: SparkSession, data_dir: str, output: str | None, detecto
 
 def _gaussians_by_factor(models: DataFrame, *others: str) -> DataFrame:
     """One row per market, regime and factor with its ``z_mean`` and its row of the covariance matrix."""
-    regimes = models.selectExpr("*", "posexplode(means) AS (regime, z_mean)").withColumn("cov", F.expr("covariances[regime]"))
+    regimes = models.selectExpr("*", "posexplode(means) AS (regime, z_mean)").withColumn(
+        "cov", F.expr("covariances[regime]")
+    )
     cells = by_factor(regimes, ["series_id", "regime", *others], list(FIVE_FACTORS.values()), "z_mean", "cov")
     return cells.withColumns({f"cov_{name}": F.get("cov", i) for i, name in enumerate(FIVE_FACTORS)})
 
@@ -99,7 +101,9 @@ def out_of_sample_regimes(
     return detection.with_probability_columns(labels, n_regimes)
 
 
-def gmm_model_selection(spark: SparkSession, data_dir: str, output: str | None = None, max_regimes: int = 5) -> DataFrame:
+def gmm_model_selection(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_regimes: int = 5
+) -> DataFrame:
     """Compare mixtures of 1 to ``max_regimes`` regimes, shared by all markets, on AIC and BIC, and write them."""
     features, scaling = _features(spark, data_dir)
     with pooled(features) as rows:

@@ -7,7 +7,8 @@ from tailmark.plans.shared_sql import COMPLETE_ROWS, each
 def _new_rows(deviation: str) -> str:
     return f"""{COMPLETE_ROWS},
 scaling AS (
-  SELECT series_id, {each(f"avg({{0}}) AS mean_{{0}}, if(min({{0}}) < max({{0}}), {deviation}({{0}}), NULL) AS scale_{{0}}")}
+  SELECT series_id,
+         {each(f"avg({{0}}) AS mean_{{0}}, if(min({{0}}) < max({{0}}), {deviation}({{0}}), NULL) AS scale_{{0}}")}
   FROM complete_rows WHERE trade_date < DATE '2025-01-01' GROUP BY series_id),
 new_rows AS (
   SELECT series_id, trade_date, [{each("coalesce(({0} - mean_{0}) / scale_{0}, 0)")}] AS z
@@ -18,7 +19,8 @@ _SHARES = ", ".join(f"odds[{regime + 1}] / list_sum(odds) AS p{regime}" for regi
 
 KMEANS_PREDICT = f"""
 WITH {_new_rows("stddev_pop")}
-SELECT series_id, trade_date, (list_position(gaps, list_min(gaps)) - 1)::INT AS regime, list_min(gaps) AS distance, {_SHARES}
+SELECT series_id, trade_date, (list_position(gaps, list_min(gaps)) - 1)::INT AS regime, list_min(gaps) AS distance,
+       {_SHARES}
 FROM (SELECT *, list_transform(gaps, lambda gap: 1 / (gap + 1e-10)) AS odds
       FROM (SELECT *, [{each("list_distance(z, {0}::DOUBLE[])", map(list, DEFAULT_CENTRES))}] AS gaps FROM new_rows))"""
 
@@ -31,6 +33,7 @@ def _log_odds(weight: float, mean: float, variance: float) -> str:
 
 GMM_PREDICT = f"""
 WITH {_new_rows("stddev_samp")},
-scored AS (SELECT *, [{_log_odds(0.6, 0.1, 0.5)}, {_log_odds(0.3, 0, 1)}, {_log_odds(0.1, -0.3, 4)}] AS scores FROM new_rows)
+scored AS (
+  SELECT *, [{_log_odds(0.6, 0.1, 0.5)}, {_log_odds(0.3, 0, 1)}, {_log_odds(0.1, -0.3, 4)}] AS scores FROM new_rows)
 SELECT series_id, trade_date, (list_position(scores, list_max(scores)) - 1)::INT AS regime, {_SHARES}
 FROM (SELECT *, list_transform(scores, lambda score: exp(score - list_max(scores))) AS odds FROM scored)"""

@@ -5,7 +5,6 @@ compared across markets and runs. The same operators describe the regimes of any
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tailmark.conventions import FIVE_FACTORS
 from tailmark.operators.covariance import covariance_matrix

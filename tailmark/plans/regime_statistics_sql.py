@@ -7,7 +7,8 @@ _OBSERVATION = "SELECT series_id, trade_date, label, move, '{name}' AS factor, {
 
 _OBSERVATIONS = f"""{COMPLETE_ROWS},
 labelled AS (
-  SELECT *, abs(mkt_rf) AS move, CASE WHEN move <= 0.5 THEN 0 WHEN move <= 1.5 THEN 1 ELSE 2 END AS label FROM complete_rows),
+  SELECT *, abs(mkt_rf) AS move, CASE WHEN move <= 0.5 THEN 0 WHEN move <= 1.5 THEN 1 ELSE 2 END AS label
+  FROM complete_rows),
 observations AS ({per_factor(_OBSERVATION)}),
 members AS (
   SELECT *, (label = regime)::DOUBLE AS hard,

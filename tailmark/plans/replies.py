@@ -11,7 +11,9 @@ from tailmark.sources.tables import read_table, read_tables
 def extract_reply_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find and check the JSON in every stored reply. Failed replies are written out with their text and error."""
     stored = read_table(spark, data_dir, "model_replies").select("reply_id", "reply_kind", "reply_text").distinct()
-    checked = replies.with_json(stored).selectExpr("* EXCEPT (reply_text)", "IF(status = 'ok', NULL, reply_text) AS raw_text")
+    checked = replies.with_json(stored).selectExpr(
+        "* EXCEPT (reply_text)", "IF(status = 'ok', NULL, reply_text) AS raw_text"
+    )
     checked = checkpoint(checked)
     write_table(checked.where("status <> 'ok'").drop("json_text"), f"{output_folder(spark, output)}/failed_replies")
     return checked.drop("raw_text")

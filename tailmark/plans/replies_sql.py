@@ -40,7 +40,8 @@ checked AS (
 
 ADVICE = f"""{_CHECKED},
 advice AS (
-  SELECT reply_id, place, cik, {each(f"{_text('item', '{0}')} AS {{0}}", ["ticker", "trade", "action_type", "priority"])}
+  SELECT reply_id, place, cik,
+         {each(f"{_text('item', '{0}')} AS {{0}}", ["ticker", "trade", "action_type", "priority"])}
   FROM {_items("trades", "trades")})"""
 
 # Every column but the wording of the error.
@@ -48,7 +49,8 @@ REPLY_JSON = f"WITH {_CHECKED} SELECT reply_id, reply_kind, status, json_text FR
 
 REPLY_RISK_FINDINGS = f"""
 WITH {_CHECKED}
-SELECT reply_id, 'driver' AS finding, place, cik, {_text("item", "asset")} AS subject, {_text("item", "concern")} AS severity,
+SELECT reply_id, 'driver' AS finding, place, cik, {_text("item", "asset")} AS subject,
+       {_text("item", "concern")} AS severity,
        {_number("item", "contribution")} AS contribution, {_number("item", "percentOfTotalRisk")} AS pct_of_total_risk,
        NULL::VARCHAR AS expected_impact
 FROM {_items("risk_analysis", "riskDrivers")} WHERE place <= 3
@@ -59,7 +61,8 @@ FROM {_items("risk_analysis", "recommendations")} WHERE priority IN ('Critical',
 
 REPLY_TRADES = f"""
 WITH {ADVICE}, {POSITIONS}
-SELECT advice.*, place <= 3 AS is_headline, weight IS NOT NULL AS is_held FROM advice LEFT JOIN positions USING (cik, ticker)"""
+SELECT advice.*, place <= 3 AS is_headline, weight IS NOT NULL AS is_held
+FROM advice LEFT JOIN positions USING (cik, ticker)"""
 
 REPLY_STRESS_LOSSES = f"""
 WITH {_CHECKED}, {POSITIONS},

@@ -28,14 +28,18 @@ def least_squares(source: str, key: str, target: str, regressors: Sequence[str])
     steps = [f"step_0 AS (SELECT *, {each(f'{{0}} - avg({{0}}) {over} AS {{0}}_0', names)} FROM {source})"]
     for i, axis in enumerate(regressors):
         along = f"coalesce(sum({axis}_{i} * {{0}}_{i}) {over} / nullif(sum({axis}_{i} ** 2) {over}, 0), 0)"
-        columns = each(f"{along} AS {{0}}_on_{axis}, {{0}}_{i} - {{0}}_on_{axis} * {axis}_{i} AS {{0}}_{i + 1}", names[i + 1 :])
+        columns = each(
+            f"{along} AS {{0}}_on_{axis}, {{0}}_{i} - {{0}}_on_{axis} * {axis}_{i} AS {{0}}_{i + 1}", names[i + 1 :]
+        )
         steps.append(f"step_{i + 1} AS (SELECT *, {columns} FROM step_{i})")
     slopes = [
         f"{target}_on_{name}{each(f' - {{0}}_on_{name} * slope_{{0}}', regressors[i + 1 :], '')} AS slope_{name}"
         for i, name in reversed(list(enumerate(regressors)))
     ]
     last = len(regressors)
-    return ",\n".join([*steps, f"fitted AS (SELECT *, {', '.join(slopes)}, {target}_{last} AS residual FROM step_{last})"])
+    return ",\n".join(
+        [*steps, f"fitted AS (SELECT *, {', '.join(slopes)}, {target}_{last} AS residual FROM step_{last})"]
+    )
 
 
 LINES = f"""
@@ -53,12 +57,15 @@ all_positions AS (
 positions AS (FROM all_positions WHERE is_current),
 filers AS (SELECT cik, any_value(total_value) AS total_value FROM lines WHERE is_current GROUP BY cik)"""
 
-UNPADDED_POSITIONS = POSITIONS.replace("FROM holdings", "FROM (SELECT * REPLACE (ltrim(cik, '0') AS cik) FROM holdings)")
+UNPADDED_POSITIONS = POSITIONS.replace(
+    "FROM holdings", "FROM (SELECT * REPLACE (ltrim(cik, '0') AS cik) FROM holdings)"
+)
 
 CLEANED = rf"""{LINES},
 parsed AS (
   SELECT *, count(shrs_or_prn_amt) OVER (PARTITION BY cik, qtr) > 0 AS is_raw,
-         try_cast(regexp_extract(shrs_or_prn_amt, '[''"]sshPrnamt[''"]\s*:\s*(-?\d+(\.\d+)?)\s*[,}}]', 1) AS DOUBLE) AS n
+         try_cast(regexp_extract(
+           shrs_or_prn_amt, '[''"]sshPrnamt[''"]\s*:\s*(-?\d+(\.\d+)?)\s*[,}}]', 1) AS DOUBLE) AS n
   FROM lines),
 cleaned AS (
   SELECT holding_id, qtr, cik, ticker,
@@ -104,7 +111,7 @@ returns AS (
                last_value(close_price IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY trade_date) AS price
         FROM grid))"""
 
-LOG_RETURNS = f"""{PRICES},
+LOG_CHANGES = f"""{PRICES},
 log_returns AS (
   SELECT *, ln(price / lag(price) OVER w) AS ret, ln(lag(price, 21) OVER w / lag(price, 273) OVER w) AS mom12m
   FROM (SELECT ticker, trade_date, date_index, if(close_price > 0, close_price, NULL) AS price FROM grid)
@@ -153,7 +160,8 @@ attributed AS (
 
 ATTRIBUTED = f"{RISK}, {LEAVE_ONE_OUT}"
 
-_FACTOR_VALUES = f"SELECT series_id, trade_date, '{{name}}' AS factor, {finite('{column}')} / 100 AS ret FROM factor_returns"
+_FACTOR_VALUES = f"""
+SELECT series_id, trade_date, '{{name}}' AS factor, {finite("{column}")} / 100 AS ret FROM factor_returns"""
 
 FACTOR_VALUES = f"factor_values AS (SELECT DISTINCT * FROM ({per_factor(_FACTOR_VALUES)}))"
 

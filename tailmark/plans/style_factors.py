@@ -26,6 +26,11 @@ def _of_stocks(grid: DataFrame, column: str) -> DataFrame:
     return grid.where(F.col("ticker") != MARKET_INDEX).select("ticker", "trade_date", column).dropna()
 
 
+def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stock's log returns on its own history, which one late listing cannot shorten for the others."""
+    return _of_stocks(_grid(spark, data_dir), "ret")
+
+
 def complete_date_log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stocks' log returns beside the market's, on the dates on which no ticker is missing."""
     return exposures.on_complete_dates(_grid(spark, data_dir)).select("trade_date", "ticker", "ret", "market_ret")
@@ -117,6 +122,8 @@ def style_portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     model, positions = concurrently(
         spark,
         lambda: StyleModel.fit(_panel(spark, data_dir)),
-        lambda: checkpoint(current_positions(read_table(spark, data_dir, "holdings")).select("cik", "ticker", "weight")),
+        lambda: checkpoint(
+            current_positions(read_table(spark, data_dir, "holdings")).select("cik", "ticker", "weight")
+        ),
     )
     return model.portfolio_risk(positions)

@@ -1,22 +1,26 @@
 """The results of the style factor jobs in SQL."""
 
 from tailmark.conventions import STYLE_FACTORS
-from tailmark.plans.shared_sql import LOG_RETURNS, POSITIONS, least_squares, per_factor
+from tailmark.plans.shared_sql import LOG_CHANGES, POSITIONS, least_squares, per_factor
 
-_COMPLETE = f"""{LOG_RETURNS},
+_COMPLETE = f"""{LOG_CHANGES},
 complete AS (
-  FROM stock_returns WHERE market_ret IS NOT NULL AND trade_date NOT IN (SELECT trade_date FROM log_returns WHERE ret IS NULL))"""
+  FROM stock_returns
+  WHERE market_ret IS NOT NULL AND trade_date NOT IN (SELECT trade_date FROM log_returns WHERE ret IS NULL))"""
 
 
 def _exposed(source: str, min_obs: int) -> str:
     return f"""{_COMPLETE},
-sizes AS (SELECT ticker, ln(max(mkt_cap)) AS size FROM market_caps WHERE isfinite(mkt_cap) AND mkt_cap > 0 GROUP BY ticker),
+sizes AS (
+  SELECT ticker, ln(max(mkt_cap)) AS size
+  FROM market_caps WHERE isfinite(mkt_cap) AND mkt_cap > 0 GROUP BY ticker),
 exposed AS (
   SELECT trade_date, ticker, ret, coalesce(size, 0) AS size_exposure, mom12m,
          if(count(ret) OVER recent = 60, sqrt(252) * stddev_samp(ret) OVER recent, NULL) AS vol60,
-         (count(ret + market_ret) OVER year_before)::INT AS n_obs, date_index >= 253 AND n_obs >= {min_obs} AS has_window,
-         if(has_window AND regr_sxx(ret, market_ret) OVER year_before > 1e-24, regr_slope(ret, market_ret) OVER year_before, NULL)
-           AS beta
+         (count(ret + market_ret) OVER year_before)::INT AS n_obs,
+         date_index >= 253 AND n_obs >= {min_obs} AS has_window,
+         if(has_window AND regr_sxx(ret, market_ret) OVER year_before > 1e-24,
+            regr_slope(ret, market_ret) OVER year_before, NULL) AS beta
   FROM {source} LEFT JOIN sizes USING (ticker)
   WINDOW recent AS (PARTITION BY ticker ORDER BY trade_date ROWS 59 PRECEDING),
          year_before AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 252 PRECEDING AND 1 PRECEDING))"""
@@ -26,7 +30,8 @@ _OWN_HISTORY = _exposed("stock_returns", 202)
 
 PANEL = f"""{_exposed("complete", 252)},
 panel AS (
-  SELECT trade_date, ticker, ret, size_exposure, mom12m, vol60, beta FROM exposed WHERE mom12m + vol60 + beta IS NOT NULL)"""
+  SELECT trade_date, ticker, ret, size_exposure, mom12m, vol60, beta
+  FROM exposed WHERE mom12m + vol60 + beta IS NOT NULL)"""
 
 _SLOPES = "SELECT trade_date, '{name}' AS factor, max(slope_{column}) AS factor_return, count(*) AS n_assets"
 _FITTABLE = "(FROM panel QUALIFY count(*) OVER (PARTITION BY trade_date) >= 5)"
@@ -37,11 +42,15 @@ slopes AS ({per_factor(f"{_SLOPES} FROM fitted GROUP BY trade_date", STYLE_FACTO
 pairs AS (
   SELECT i.factor AS factor_i, j.factor AS factor_j, 252 * covar_samp(i.factor_return, j.factor_return) AS covariance
   FROM slopes i JOIN slopes j USING (trade_date) GROUP BY ALL),
-specific AS (SELECT ticker, sqrt(252) * stddev_samp(residual) AS specific_vol, count(*) AS n_dates FROM fitted GROUP BY ticker)"""
+specific AS (
+  SELECT ticker, sqrt(252) * stddev_samp(residual) AS specific_vol, count(*) AS n_dates
+  FROM fitted GROUP BY ticker)"""
+
+LOG_RETURNS = f"WITH {LOG_CHANGES} SELECT ticker, trade_date, ret FROM stock_returns WHERE ret IS NOT NULL"
 
 COMPLETE_DATE_LOG_RETURNS = f"WITH {_COMPLETE} SELECT trade_date, ticker, ret, market_ret FROM complete"
 
-MOMENTUM = f"WITH {LOG_RETURNS} SELECT ticker, trade_date, mom12m FROM stock_returns WHERE mom12m IS NOT NULL"
+MOMENTUM = f"WITH {LOG_CHANGES} SELECT ticker, trade_date, mom12m FROM stock_returns WHERE mom12m IS NOT NULL"
 
 REALIZED_VOLATILITY = f"WITH {_OWN_HISTORY} SELECT ticker, trade_date, vol60 FROM exposed WHERE vol60 IS NOT NULL"
 
@@ -77,6 +86,7 @@ common AS (
   SELECT cik, sum(i.exposure * covariance * j.exposure) AS shared FROM exposures i JOIN exposures j USING (cik)
   JOIN pairs ON i.factor = factor_i AND j.factor = factor_j GROUP BY cik),
 own AS (SELECT cik, count(*) AS n, sum((weight * specific_vol) ** 2) AS alone FROM covered GROUP BY cik)
-SELECT cik, coalesce(n, 0) AS n_covered, coalesce(shared, 0) AS factor_variance, coalesce(alone, 0) AS specific_variance,
+SELECT cik, coalesce(n, 0) AS n_covered, coalesce(shared, 0) AS factor_variance,
+       coalesce(alone, 0) AS specific_variance,
        sqrt(factor_variance + specific_variance) AS total_std
 FROM filers LEFT JOIN common USING (cik) LEFT JOIN own USING (cik)"""

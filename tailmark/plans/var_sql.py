@@ -53,7 +53,8 @@ WITH {FACTOR_VALUES}
 SELECT series_id, factor, count(*) OVER (PARTITION BY series_id, factor) AS n_dates, 0 - ret AS var_loss,
        trade_date AS var_date
 FROM factor_values WHERE ret IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY series_id, factor ORDER BY ret, trade_date) = {tail_size("n_dates", "0.99")} + 1"""
+QUALIFY row_number() OVER (PARTITION BY series_id, factor ORDER BY ret, trade_date)
+        = {tail_size("n_dates", "0.99")} + 1"""
 
 _SLOT_BY_TICKER = "(row_number() OVER (PARTITION BY cik ORDER BY ticker) - 1)::INT"
 

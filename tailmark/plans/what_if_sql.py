@@ -35,7 +35,8 @@ cases AS (SELECT DISTINCT reply_id, cik FROM advice JOIN filers USING (cik)),
 sold AS (SELECT DISTINCT reply_id, ticker FROM advice JOIN positions USING (cik, ticker) WHERE trade = 'sell'),
 kept AS (FROM cases JOIN positions USING (cik) ANTI JOIN sold USING (reply_id, ticker)),
 {value_at_risk("reply_id", "cases", "kept", "after_")}
-SELECT reply_id, cik, (SELECT count(*) FROM sold WHERE sold.reply_id = cases.reply_id)::INT AS n_sold, {_BEFORE_AND_AFTER}
+SELECT reply_id, cik, (SELECT count(*) FROM sold WHERE sold.reply_id = cases.reply_id)::INT AS n_sold,
+       {_BEFORE_AND_AFTER}
 FROM cases JOIN risk USING (cik) JOIN after_risk USING (reply_id)"""
 
 

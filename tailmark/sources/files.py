@@ -118,7 +118,9 @@ def read_headed(spark: SparkSession, path: str, fmt: str, declared: str = "", **
     types = {field.name: field.dataType for field in StructType.fromDDL(declared)} if declared else {}
     frame = reader(spark, fmt, **options).load(path)
     if fmt != "csv":
-        return frame.withColumns({name: F.col(quoted(name)).cast(types[name]) for name in frame.columns if name in types})
+        return frame.withColumns(
+            {name: F.col(quoted(name)).cast(types[name]) for name in frame.columns if name in types}
+        )
     schema = StructType([StructField(name, types.get(name, StringType())) for name in frame.columns])
     has_unnamed = any(name == f"_c{place}" for place, name in enumerate(frame.columns))
     return reader(spark, fmt, enforceSchema=has_unnamed, **options).schema(schema).load(path)

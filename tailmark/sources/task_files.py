@@ -60,7 +60,9 @@ class ArrowFolder:
         self.filesystem.move(draft, f"{parent}/{name}")
 
 
-def write_folders(frame: DataFrame, roots: Mapping[str, str], keys: Sequence[str], order_by: Sequence[str] = ()) -> None:
+def write_folders(
+    frame: DataFrame, roots: Mapping[str, str], keys: Sequence[str], order_by: Sequence[str] = ()
+) -> None:
     """Write a ``key=value`` folder for each value of the non-null ``keys``, under a root per format.
 
     The result equals that of ``write_table``. Tasks create the new folders; Spark's writer replaces those

@@ -25,7 +25,9 @@ _RECORD = (
 def var_records(scenarios: Scenarios, levels: Sequence[float]) -> DataFrame:
     """The records of all portfolios. Tail indexes run from the worst date, and the position lists by ticker."""
     keys = [*scenarios.keys, "ci"]
-    summary = value_at_risk(scenarios, levels).selectExpr(*keys, "var", "es", "var_index", "tail.date_index AS tail_indexes")
+    summary = value_at_risk(scenarios, levels).selectExpr(
+        *keys, "var", "es", "var_index", "tail.date_index AS tail_indexes"
+    )
     numbered = scenarios.number_positions(attribute(scenarios, levels), ["ticker"], within=["ci"])
     pages = numbered.groupBy(*keys, F.expr(f"(place - 1) DIV {RECORD_POSITIONS} * {RECORD_POSITIONS} AS first_slot"))
     pages = pages.agg(F.expr("sort_array(collect_list(struct(place, ticker, marginal_var, incremental_var))) AS page"))

@@ -30,7 +30,9 @@ def stream_trade_totals(spark: SparkSession, landing: str, output: str, pace: Pa
 
     def apply_batch(batch: DataFrame) -> None:
         concurrently(
-            spark, lambda: restate(batch), lambda: append_unseen(invalid_trades(batch), f"{output}/rejected", "trade_id")
+            spark, lambda: restate(batch), lambda: append_unseen(
+                invalid_trades(batch), f"{output}/rejected", "trade_id"
+            )
         )
 
     follow(spark, "trades", landing, output, apply_batch, pace)

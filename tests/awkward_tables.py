@@ -46,7 +46,9 @@ def _holdings(draw: random.Random) -> list:
     def line(qtr: str, cik: str, ticker: str | None, value: float | None) -> tuple:
         count = draw.choice([0, -40, 12.5, *(draw.randrange(1, 9000) for _ in range(12))])
         if cik == "903":
-            return qtr, cik, ticker, None, value, None, *(_or_odd(draw, x, 0.2) for x in (count, draw.uniform(5, 90), 0.1))
+            return qtr, cik, ticker, None, value, None, *(
+                _or_odd(draw, x, 0.2) for x in (count, draw.uniform(5, 90), 0.1)
+            )
         texts = [f"{{'sshPrnamt': {count}, 'sshPrnamtType': None}}"] * 12 + [
             f'{{"sshPrnamtType":"SH","sshPrnamt" :  {count} }}',
             "{'sshPrnamt': None, 'inner': {'sshPrnamt': 7}}",
@@ -104,7 +106,9 @@ def _filings(draw: random.Random) -> list:
         names = [draw.choice([None, *ODD_TEXT]) for _ in range(3)]
         form = draw.choice(["13F-HR"] * 8 + ["13F-HR/A", "13F-NT", "13f-hr", "10-K"])
         filed_at = datetime.datetime.fromisoformat(draw.choice(moments))
-        rows.append((draw.choice([*FILERS, None, "new"]), *names, form, filed_at, draw.choice(periods), *names, holdings))
+        rows.append(
+            (draw.choice([*FILERS, None, "new"]), *names, form, filed_at, draw.choice(periods), *names, holdings)
+        )
     return _with_copies(draw, _numbered(rows))
 
 
@@ -124,7 +128,9 @@ def _trades(draw: random.Random) -> list:
     rows = [("17", "S01", 5.0, 20.0, _at(DATES[-9], 15), _at(DATES[-9], 16))]
     for _ in range(150):
         traded_at = _at(draw.choice(DATES[-20::4]), draw.choice([0, 15, 23.9]))
-        cik, ticker = draw.choice([*FILERS[:9], "new", "zero total", "no values"]), draw.choice([*STOCKS[::3], "GONE", None])
+        cik, ticker = draw.choice([*FILERS[:9], "new", "zero total", "no values"]), draw.choice(
+            [*STOCKS[::3], "GONE", None]
+        )
         shares, price = _or_odd(draw, float(draw.randrange(-5, 6) * 100)), _or_odd(draw, draw.uniform(5, 90))
         rows.append((cik, ticker, shares, price, traded_at, traded_at + datetime.timedelta(draw.choice([0, 4]))))
     rows.append(("one short", "S04", -2.0, 10.0, _at(DATES[-1], 15), _at(DATES[-1], 16)))
@@ -147,7 +153,9 @@ def _model_replies(draw: random.Random) -> list:
         return {"name": word(*ODD_TEXT, "{brace}"), "projectedValue": figure(), "affectedAssets": assets}
 
     answers = {
-        "trades": lambda: {"trades": some(lambda: {"ticker": word(*STOCKS), "trade": word("sell", "sell", "SELL", "buy")})},
+        "trades": lambda: {
+            "trades": some(lambda: {"ticker": word(*STOCKS), "trade": word("sell", "sell", "SELL", "buy")})
+        },
         "stress": lambda: {"scenarios": some(scenario), "Scenarios": []},
         "risk_analysis": lambda: {
             "riskDrivers": some(lambda: {"asset": word(*STOCKS), "contribution": figure(), "concern": word("High")}),
@@ -155,7 +163,9 @@ def _model_replies(draw: random.Random) -> list:
         },
     }
     wrappings = ["%s", "```json\n%s\n```", "See: %s.", "```\r\n%s\t", "``` ``` ```json%s```"] * 4
-    wrappings += ["%s {x}", "```JSON\n%s```", "```json\n[%s]```", "```json %s}```", "%.20s", "%.0s", "}%.0s{", "```json```%s"]
+    wrappings += [
+        "%s {x}", "```JSON\n%s```", "```json\n[%s]```", "```json %s}```", "%.20s", "%.0s", "}%.0s{", "```json```%s"
+    ]
     rows = []
     for kind in [*answers] * 40:
         text = draw.choice(wrappings) % json.dumps(answers[kind](), ensure_ascii=draw.random() < 0.5)
@@ -167,20 +177,34 @@ def _model_replies(draw: random.Random) -> list:
 def _small_tables(draw: random.Random) -> dict[str, list]:
     def listing(symbol: str | None) -> tuple:
         columns = draw.choice([("main", symbol, "X"), ("other", "X", symbol), ("third", symbol, None)])
-        return *columns, draw.choice([None, *ODD_TEXT]), None, *(draw.choice(["N"] * 4 + ["Y", "n", None]) for _ in "ab")
+        return *columns, draw.choice([None, *ODD_TEXT]), None, *(
+            draw.choice(["N"] * 4 + ["Y", "n", None]) for _ in "ab"
+        )
 
     def shock(scenario: str) -> tuple:
-        return scenario, "Low", draw.choice([*STOCKS, None]), _or_odd(draw, draw.choice([0.0, -100.0, draw.uniform(-40, 20)]), 0.15)
+        return scenario, "Low", draw.choice([*STOCKS, None]), _or_odd(
+            draw, draw.choice([0.0, -100.0, draw.uniform(-40, 20)]), 0.15
+        )
 
     names = [None, *ODD_TEXT, "Long " * 70, "Shared & Co", "Shared & Co", "__HIVE_DEFAULT_PARTITION__", "007"]
     covariance = np.cov([[draw.gauss(0, 0.1) for _ in range(9)] for _ in FIVE_FACTORS]).tolist()
     return {
         "portfolios": [(cik, draw.choice(names)) for cik in [*FILERS[:-1] * 2, None, "00017", "no tickers", "idle"]],
-        "listings": _numbered([listing(symbol) for symbol in [*STOCKS[2:] * 2, *ODD_TEXT, None]] + [("main", *[None] * 6)]),
-        "market_caps": [(t, _or_odd(draw, draw.choice([0.0, *[draw.uniform(1e8, 1e11)] * 5]), 0.2)) for t in STOCKS[1:] * 2],
-        "factor_loadings": [(t, *(_or_odd(draw, draw.gauss(0.3, 0.6)) for _ in range(7))) for t in STOCKS[1:] + UNPRICED],
-        "factor_cov": [*((name, *row) for name, row in zip(FIVE_FACTORS.values(), covariance)), ("MOM", *covariance[0])],
-        "shocks": _numbered([shock(name) for name in ["Crash", "crash", "Détente, 2"] * 20] + [("Quiet", None, None, 5.0)]),
+        "listings": _numbered(
+            [listing(symbol) for symbol in [*STOCKS[2:] * 2, *ODD_TEXT, None]] + [("main", *[None] * 6)]
+        ),
+        "market_caps": [
+            (t, _or_odd(draw, draw.choice([0.0, *[draw.uniform(1e8, 1e11)] * 5]), 0.2)) for t in STOCKS[1:] * 2
+        ],
+        "factor_loadings": [
+            (t, *(_or_odd(draw, draw.gauss(0.3, 0.6)) for _ in range(7))) for t in STOCKS[1:] + UNPRICED
+        ],
+        "factor_cov": [
+            *((name, *row) for name, row in zip(FIVE_FACTORS.values(), covariance)), ("MOM", *covariance[0])
+        ],
+        "shocks": _numbered(
+            [shock(name) for name in ["Crash", "crash", "Détente, 2"] * 20] + [("Quiet", None, None, 5.0)]
+        ),
     }
 
 

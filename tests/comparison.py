@@ -18,10 +18,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-12) -> None:
     """The same columns, types and rows in any order. Doubles may differ by the tolerance or by a billionth."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (table.sort_by([(field.name, "ascending") for field in exact_first]) for table in (actual, expected))
+    actual, expected = (
+        table.sort_by([(field.name, "ascending") for field in exact_first]) for table in (actual, expected)
+    )
     for field in exact_first:
         found, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):

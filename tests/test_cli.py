@@ -15,7 +15,9 @@ def test_a_job_runs_with_its_options(spark, awkward, tmp_path):
 
 
 def test_options_can_be_text_json_or_python_objects():
-    stream = cli.parser().parse_args(["stream_trade_totals", "--landing", "s3a:a", "--output", "7", "--pace", '{"interval":"1 minute"}'])
+    stream = cli.parser().parse_args(
+        ["stream_trade_totals", "--landing", "s3a:a", "--output", "7", "--pace", '{"interval":"1 minute"}']
+    )
     assert (stream.landing, stream.output, stream.pace) == ("s3a:a", "7", Pace("1 minute"))
     model = "tailmark.plans.regime_models:DEFAULT_MARKOV"
     assert cli.parser().parse_args(["hmm_decode", "--data-dir", "d", "--model", model]).model is DEFAULT_MARKOV

@@ -58,19 +58,26 @@ def test_http_model_posts_chat_messages(monkeypatch):
 
 def test_repeated_keys_escapes_and_absurd_values(spark):
     texts = [
-        '{"riskDrivers": [], "riskDrivers": [{"asset": "A", "asset": "\\u00e9\\n", "contribution": 1, "contribution": 2}]}',
+        '{"riskDrivers": [], '
+        '"riskDrivers": [{"asset": "A", "asset": "\\u00e9\\n", "contribution": 1, "contribution": 2}]}',
         '{"riskDrivers": [{"asset": "B", "contribution": 1e999, "percentOfTotalRisk": ' + "9" * 5000 + "}]}",
         '{"riskDrivers": ' + "[" * 100_000 + "}",
     ]
     schema = "reply_id bigint, cik string, reply_kind string, reply_text string"
-    findings = replies.risk_findings(frame(spark, schema, [(i, "1", "risk_analysis", text) for i, text in enumerate(texts)]))
+    findings = replies.risk_findings(
+        frame(spark, schema, [(i, "1", "risk_analysis", text) for i, text in enumerate(texts)])
+    )
     assert keyed(findings, "reply_id", "subject", "contribution") == {0: ("é\n", 2.0), 1: ("B", None)}
 
 
 def test_risk_commentary_sends_the_figures_and_keeps_failures(spark, awkward, tmp_path):
-    result = keyed(commentary.risk_commentary(spark, awkward, echoing_model(), str(tmp_path)), "cik", "status", "report")
+    result = keyed(
+        commentary.risk_commentary(spark, awkward, echoing_model(), str(tmp_path)), "cik", "status", "report"
+    )
     assert result.pop("17") == ("no_json", None)
-    assert all(status == "ok" and "## Risk drivers\n- ticker, 0.0% of risk" in report for status, report in result.values())
+    assert all(
+        status == "ok" and "## Risk drivers\n- ticker, 0.0% of risk" in report for status, report in result.values()
+    )
     for (prompt,) in spark.read.parquet(f"{tmp_path}/replies").select("prompt").collect():
         facts = json.loads(prompt.splitlines()[1].removeprefix(prompts.FACTS_LABEL))
         sizes = [abs(position["incremental_var"]) for position in facts["positions"]]
@@ -80,15 +87,22 @@ def test_risk_commentary_sends_the_figures_and_keeps_failures(spark, awkward, tm
 
 def test_trade_advice_has_a_row_per_proposal(spark, awkward):
     advice = commentary.trade_advice(spark, awkward, echoing_model())
-    answered, unanswered = (keyed(advice.where(f"cik = '{cik}'"), "reply_kind", "place", "subject") for cik in ("42", "17"))
+    answered, unanswered = (
+        keyed(advice.where(f"cik = '{cik}'"), "reply_kind", "place", "subject") for cik in ("42", "17")
+    )
     assert answered == {"trades": (1, "ticker"), "rebalance": (1, "ticker"), "hedges": (1, "text")}
     assert unanswered == dict.fromkeys(answered, (0, None))
 
 
 def test_regime_reports_show_the_named_and_the_unnamed_regimes(spark, awkward):
-    reports = commentary.regime_interpretation(spark, awkward, echoing_model(), detector="kmeans", n_regimes=2).collect()
+    reports = commentary.regime_interpretation(
+        spark, awkward, echoing_model(), detector="kmeans", n_regimes=2
+    ).collect()
     assert len(reports) == 4
-    assert all(row.labels == "text, n/a" and "Regime 0: text (" in row.report and "Diversifiers: factor" in row.report for row in reports)
+    assert all(
+        row.labels == "text, n/a" and "Regime 0: text (" in row.report and "Diversifiers: factor" in row.report
+        for row in reports
+    )
 
 
 def test_questions_comparisons_and_stress_proposals(spark, awkward):

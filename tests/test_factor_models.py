@@ -16,7 +16,9 @@ PAIRS = "factor_i string, factor_j string, covariance double"
 
 
 def test_factor_shares_match_the_covariance_by_name(spark):
-    pairs = frame(spark, PAIRS, [("Y", "Y", 0.09), ("Y", "X", 0.01), ("X", "Y", 0.01), ("X", "X", 0.04), ("Z", "X", 9.0)])
+    pairs = frame(
+        spark, PAIRS, [("Y", "Y", 0.09), ("Y", "X", 0.01), ("X", "Y", 0.01), ("X", "X", 0.04), ("Z", "X", 9.0)]
+    )
     covariance = FactorCovariance.of(pairs, {"x": "X", "y": "Y"})
     exposed = frame(spark, "cik string, exposure array<double>", [("1", [0.8, 0.2])])
     assert covariance.with_variance(exposed).first().factor_std == approx(0.18)
@@ -34,7 +36,9 @@ def test_a_trade_reweights_each_position_at_its_own_price(spark):
     held = frame(spark, f"{schema}, weight double", [("1", "A", 10, 100, 0.5), ("1", "B", 20, 50, 0.5)])
     buy = ("1", "A", 5, 110, 1, datetime.datetime(2025, 1, 1))
     bought = frame(spark, f"{schema}, trade_id bigint, traded_at timestamp_ntz", [buy, buy])
-    weights = keyed(trades.with_literal_weight(trades.apply(held, bought), held, bought), "ticker", "weight", "literal_weight")
+    weights = keyed(
+        trades.with_literal_weight(trades.apply(held, bought), held, bought), "ticker", "weight", "literal_weight"
+    )
     assert weights == {"A": approx((0.622642, 0.825), abs=1e-6), "B": approx((0.377358, 1.1), abs=1e-6)}
 
 
@@ -46,7 +50,9 @@ def test_least_squares_on_regular_and_degenerate_groups(spark):
     groups["collinear"] = groups["plain"][:, [1, 1, 2, 3]] * [3, 1, 1, 1]
     rows = [(name, *row) for name, table in groups.items() for row in table] + [("plain", 1.0, None, 1.0, 1.0)]
     table = frame(spark, "name string, a double, b double, c double, y double", rows).repartition(3)
-    fits = keyed(least_squares(table, ["name"], "y", ["a", "b", "c"], 4), "name", "intercept", "slopes", "squared_errors")
+    fits = keyed(
+        least_squares(table, ["name"], "y", ["a", "b", "c"], 4), "name", "intercept", "slopes", "squared_errors"
+    )
 
     assert fits.keys() == groups.keys() - {"short"}
     assert fits["shifted"][1] == approx(fits["plain"][1])
@@ -62,7 +68,9 @@ def test_where_each_exposure_starts_and_what_steady_growth_gives(spark):
     grid = exposures.return_grid(bars(spark, M=market, twice=market**2, steady=1.01 ** np.arange(280)))
     statistics = exposures.volatility(), exposures.beta()
     exposed = exposures.with_rolling(exposures.with_market_return(grid, "M"), *statistics).toPandas()
-    twice, steady = (exposed[exposed.ticker == name].set_index("date_index").sort_index() for name in ("twice", "steady"))
+    twice, steady = (
+        exposed[exposed.ticker == name].set_index("date_index").sort_index() for name in ("twice", "steady")
+    )
     assert [twice[name].first_valid_index() for name in ("vol60", "beta", "mom12m")] == [60, 253, 273]
     assert twice.beta.dropna().to_numpy() == approx(2)
     assert set(steady.vol60.dropna()) == {0.0}

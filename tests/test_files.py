@@ -50,7 +50,9 @@ def test_a_rerun_replaces_only_its_own_folders(spark, tmp_path, monkeypatch, ses
         monkeypatch.setattr(task_files.ArrowFolder, "at", lambda spark, path: None)
     schema, keys, root = "n bigint, key string", list(filter(None, ODD_TEXT)), f"{tmp_path}/with space"
     with session_options({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        task_files.write_twins(frame(spark, schema, [(n, key) for key in [*keys, "kept"] for n in range(5)]), root, ["key"])
+        task_files.write_twins(
+            frame(spark, schema, [(n, key) for key in [*keys, "kept"] for n in range(5)]), root, ["key"]
+        )
     task_files.write_twins(frame(spark, schema, [(9, key) for key in [*keys, "new"]]), root, ["key"])
     expected = frame(spark, schema, [*((n, "kept") for n in range(5)), *((9, key) for key in [*keys, "new"])])
     for fmt in task_files.TWIN_FORMATS:
@@ -72,7 +74,7 @@ def tree(tmp_path) -> str:
     # The last three files are damaged on purpose.
     files = {
         "quarter=2025Q3/cik=007/holdings.csv": 'ticker,shares,price,value,weight\n"A, ",1,2,2,0.5\n,3,4,12,0.5\n',
-        "quarter=2025Q3/cik=8/holdings.csv": '﻿,"note, long",weight,ticker\r\n0,x,1.0,ticker\r\n',
+        "quarter=2025Q3/cik=8/holdings.csv": '\N{BYTE ORDER MARK},"note, long",weight,ticker\r\n0,x,1.0,ticker\r\n',
         "quarter=2025Q3/summary_0.csv": "ticker,weight\nSUMMARY,1\n",
         "quarter=2025Q33/cik=8/holdings.csv": "ticker,weight\nOTHER,1\n",
         "quarter=2025Q3/cik=9/holdings.csv": "ticker,shares\nB,1\n",
@@ -94,7 +96,9 @@ def test_position_files_are_matched_by_header(spark, tree, tmp_path):
     assert sorted(row.file.split("/")[-2] for row in skipped) == ["cik=10", "cik=11", "cik=9"]
 
 
-@pytest.mark.parametrize(("filters", "n_rows"), [({"cik": [8]}, 2), ({"quarter": "2025"}, 0), ({"year": "2025"}, 0), ({"cik": []}, 0)])
+@pytest.mark.parametrize(
+    ("filters", "n_rows"), [({"cik": [8]}, 2), ({"quarter": "2025"}, 0), ({"year": "2025"}, 0), ({"cik": []}, 0)]
+)
 def test_path_filters_match_whole_values(spark, tree, filters, n_rows):
     assert load_position_tree(spark, tree, filters).positions.count() == n_rows
 
@@ -111,10 +115,16 @@ def test_cleaned_holdings_load_as_positions(spark, awkward, tmp_path, fmt):
 
 @pytest.mark.parametrize("fmt", ["csv", "parquet"])
 def test_entities_are_renamed_filtered_and_checked(spark, tmp_path, fmt):
-    listed = frame(spark, "etf string, `Security Name` string, Symbol string", [("N", "", "NA"), ("Y", "Fund", "F"), (None, "x", "X")])
+    listed = frame(
+        spark,
+        "etf string, `Security Name` string, Symbol string",
+        [("N", "", "NA"), ("Y", "Fund", "F"), (None, "x", "X")],
+    )
     write_table(listed, f"{tmp_path}/instruments", fmt)
     write_table(frame(spark, "cik string, companyName string", [("007", "Seven ")] * 2), f"{tmp_path}/portfolios", fmt)
-    loaded = market_data.load_entities(spark, f"{tmp_path}/instruments", f"{tmp_path}/portfolios", fmt, fmt, {"etf": "N"})
+    loaded = market_data.load_entities(
+        spark, f"{tmp_path}/instruments", f"{tmp_path}/portfolios", fmt, fmt, {"etf": "N"}
+    )
     assert rows_of(loaded) == [("instrument", "NA", None), *[("portfolio", "007", "Seven ")] * 2]
     with pytest.raises(ValueError, match="lacks required columns: ticker, weight"):
         load_entity(spark, "position", fmt, f"{tmp_path}/portfolios")
@@ -123,7 +133,10 @@ def test_entities_are_renamed_filtered_and_checked(spark, tmp_path, fmt):
 
 
 def test_symbol_directories_are_combined_whole(spark, tmp_path):
-    files = {"main.txt": 'Symbol|Security Name|ETF\nNA|The "A", Inc. |N\nFooter||\n', "other.txt": "Security Name|ACT Symbol\nB|NA\n"}
+    files = {
+        "main.txt": 'Symbol|Security Name|ETF\nNA|The "A", Inc. |N\nFooter||\n',
+        "other.txt": "Security Name|ACT Symbol\nB|NA\n",
+    }
     root = write_files(tmp_path, files)
     combined = market_data.symbol_universe(spark, f"{root}/main.txt", f"{root}/other.txt", f"{root}/out")
     assert rows_of(combined) == [("main", "Footer", None), ("main", "NA", 'The "A", Inc. '), ("other", "NA", "B")]
@@ -131,7 +144,9 @@ def test_symbol_directories_are_combined_whole(spark, tmp_path):
 
 
 def test_factor_files_are_stored_as_fractions(spark, tmp_path):
-    root = write_files(tmp_path, {"in/f.csv": "date,series_id,RF,CMA,RMW,HML,SMB,Mkt-RF\n" + "20250102,1,1,NaN,,-3,2,50\n" * 2})
+    root = write_files(
+        tmp_path, {"in/f.csv": "date,series_id,RF,CMA,RMW,HML,SMB,Mkt-RF\n" + "20250102,1,1,NaN,,-3,2,50\n" * 2}
+    )
     returns = market_data.import_factor_returns(spark, f"{root}/in", root)
     assert returns.count() == 5
     assert keyed(returns, "factor", "ret") == {"Mkt-RF": 0.5, "SMB": 0.02, "HML": -0.03, "RMW": None, "CMA": None}
@@ -140,7 +155,11 @@ def test_factor_files_are_stored_as_fractions(spark, tmp_path):
 
 
 def test_matrices_take_their_names_from_their_headers(spark, tmp_path):
-    files = {"loadings.csv": "TICKER,Alpha,M.1\nBRK.B,9,0.5\n", "cov.csv": ",M.1\nM.1,0.04\n", "p/m.csv": "Date,a,A\n20250101,1,\n"}
+    files = {
+        "loadings.csv": "TICKER,Alpha,M.1\nBRK.B,9,0.5\n",
+        "cov.csv": ",M.1\nM.1,0.04\n",
+        "p/m.csv": "Date,a,A\n20250101,1,\n",
+    }
     root = write_files(tmp_path, files)
     model = market_data.load_factor_model(spark, f"{root}/loadings.csv", f"{root}/cov.csv")
     assert rows_of(model) == [("covariance", "M.1", "M.1", 0.04), ("loadings", "BRK.B", "M.1", 0.5)]
@@ -151,8 +170,12 @@ def test_matrices_take_their_names_from_their_headers(spark, tmp_path):
 
 def test_stress_results_are_exported_per_portfolio(spark, awkward, tmp_path):
     losses = {(row.cik, row.scenario): row.loss for row in stress_impact(spark, awkward, str(tmp_path)).collect()}
-    records = [json.loads(line) for file in tmp_path.glob("stress_results/*.json") for line in file.read_text().splitlines()]
-    assert {(record["cik"], case["scenario"]): case["loss"] for record in records for case in record["scenarios"]} == losses
+    records = [
+        json.loads(line) for file in tmp_path.glob("stress_results/*.json") for line in file.read_text().splitlines()
+    ]
+    assert {
+        (record["cik"], case["scenario"]): case["loss"] for record in records for case in record["scenarios"]
+    } == losses
 
 
 def test_a_table_without_its_columns_is_refused(spark, tmp_path):

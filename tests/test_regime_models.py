@@ -162,22 +162,30 @@ def test_fitted_markov_models_have_converged_and_give_the_labels(spark, awkward,
     assert fits.keys() == set(labels.series_id) == {key for key, z in series.items() if len(z) >= 30}
     for key, cells in fits.items():
         z, regimes = series[key], cells.iloc[::5]
-        model = HiddenMarkov(regimes.start_prob.to_numpy(), regimes[["to_0", "to_1", "to_2"]].to_numpy(), *gaussians(cells))
+        model = HiddenMarkov(
+            regimes.start_prob.to_numpy(), regimes[["to_0", "to_1", "to_2"]].to_numpy(), *gaussians(cells)
+        )
         memberships, moves, total = forward_backward(z, model)
         assert model.start.sum() == approx(1) and model.transitions.sum(axis=1) == approx(1)
         assert cells.log_likelihood.to_numpy() == approx(total) and total > one_gaussian(z, 1e-3)
-        stepped = HiddenMarkov(memberships[0], moves / moves.sum(1, keepdims=True), *reestimated(z, memberships, 1e-3)[1:])
+        stepped = HiddenMarkov(
+            memberships[0], moves / moves.sum(1, keepdims=True), *reestimated(z, memberships, 1e-3)[1:]
+        )
         assert forward_backward(z, stepped)[2] - total < 1e-3 * len(z)
         assert labels[labels.series_id == key][PROBABILITIES].to_numpy() == approx(memberships, abs=1e-6)
 
-    assert {path.name for path in (tmp_path / "analysis").iterdir()} == {"models", "labels", "metrics", "sharpe_table", "occurrence"}
+    assert {path.name for path in (tmp_path / "analysis").iterdir()} == {
+        "models", "labels", "metrics", "sharpe_table", "occurrence"
+    }
     from_kept_models = regime_models.predict_regimes(spark, awkward, f"{tmp_path}/fit/models", "hmm")
     assert list(in_date_order(from_kept_models).regime) == list(labels.regime)
 
 
 def test_supplied_models_label_every_series(spark, awkward):
     series = series_of(awkward).values()
-    decoded, scored = in_date_order(regime_models.hmm_decode(spark, awkward)), in_date_order(regime_models.neural_predict(spark, awkward))
+    decoded, scored = in_date_order(regime_models.hmm_decode(spark, awkward)), in_date_order(
+        regime_models.neural_predict(spark, awkward)
+    )
     smoothed = np.vstack([forward_backward(z, regime_models.DEFAULT_MARKOV)[0] for z in series])
     assert decoded[PROBABILITIES].to_numpy() == approx(smoothed, abs=1e-9)
     expected = network_probabilities(np.vstack(list(series)), regime_models.DEFAULT_NETWORK.parameters)
@@ -188,7 +196,9 @@ def test_supplied_models_label_every_series(spark, awkward):
 def test_pooled_mixtures_are_fitted_on_all_rows(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(pooled, "SEED_ROWS", 400)
     z = np.vstack(list(series_of(awkward).values()))
-    criteria = regime_models.gmm_model_selection(spark, awkward, str(tmp_path), max_regimes=3).orderBy("n_regimes").collect()
+    criteria = regime_models.gmm_model_selection(
+        spark, awkward, str(tmp_path), max_regimes=3
+    ).orderBy("n_regimes").collect()
     models = spark.read.parquet(f"{tmp_path}/models").orderBy("n_params").collect()
     assert criteria[0].log_likelihood == approx(one_gaussian(z, 1e-6), rel=1e-12)
     assert [row.is_best for row in criteria] == [row.bic == min(row.bic for row in criteria) for row in criteria]
@@ -224,14 +234,18 @@ def test_training_equals_adam_on_one_machine(spark, awkward, tmp_path, monkeypat
         move = 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
         network = replace(network, parameters=network.parameters - move)
         expected.append(mean_entropy(z, network.parameters))
-    assert dict(regime_models.neural_fit(spark, awkward, str(tmp_path), epochs=3).collect()) == approx(dict(enumerate(expected)))
+    assert dict(regime_models.neural_fit(spark, awkward, str(tmp_path), epochs=3).collect()) == approx(
+        dict(enumerate(expected))
+    )
     kept = detection.model_from_row(Network, spark.read.parquet(f"{tmp_path}/models").first())
     assert kept.parameters == approx(network.parameters, abs=1e-7)
     assert spark.read.parquet(f"{tmp_path}/labels").count() == len(z)
 
 
 def test_bull_bear_distances_are_those_over_all_stocks(spark, awkward):
-    returns = run_sql(market_data_sql.SIMPLE_RETURNS, awkward).to_pandas().pivot(index="trade_date", columns="ticker", values="ret")
+    returns = run_sql(market_data_sql.SIMPLE_RETURNS, awkward).to_pandas().pivot(
+        index="trade_date", columns="ticker", values="ret"
+    )
     z = z_scores(returns.drop(columns="^MKT").to_numpy(), ddof=0)
 
     def distances(groups: np.ndarray) -> np.ndarray:
@@ -248,7 +262,9 @@ def test_bull_bear_distances_are_those_over_all_stocks(spark, awkward):
 def test_market_feature_mixture_has_converged(spark, awkward):
     features = run_sql(f"{regime_statistics_sql.MARKET_FEATURES} ORDER BY trade_date", awkward).to_pandas()
     z = z_scores(features.drop(columns="trade_date").to_numpy())
-    memberships = in_date_order(regime_analysis.market_feature_regimes(spark, awkward))[[*PROBABILITIES, "p3"]].to_numpy()
+    memberships = in_date_order(
+        regime_analysis.market_feature_regimes(spark, awkward)
+    )[[*PROBABILITIES, "p3"]].to_numpy()
     again, total = posteriors(z, *reestimated(z, memberships, 1e-6))
     assert np.abs(again - memberships).mean() < 1e-3 and total > one_gaussian(z, 1e-6)
 

@@ -37,7 +37,9 @@ def test_soft_metrics_weigh_only_the_count_and_the_mean(observations):
 
 
 def test_numbers_are_written_plainly(spark):
-    texts = {0.125: "0.13", -0.125: "-0.13", 1.00499999999: "1.01", -0.001: "0.00", 1e21: f"1{'0' * 21}.00", math.inf: None}
+    texts = {
+        0.125: "0.13", -0.125: "-0.13", 1.00499999999: "1.01", -0.001: "0.00", 1e21: f"1{'0' * 21}.00", math.inf: None
+    }
     numbers = frame(spark, "x double", [(x,) for x in texts])
     assert keyed(numbers.withColumn("text", fixed("x", 2)), "x", "text") == texts
 

@@ -15,7 +15,9 @@ ONLY_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adapti
 
 
 def tasks_holding(rows, condition: str) -> int:
-    return rows.selectExpr(f"IF({condition}, spark_partition_id(), NULL) AS task").selectExpr("count(DISTINCT task)").first()[0]
+    return rows.selectExpr(
+        f"IF({condition}, spark_partition_id(), NULL) AS task"
+    ).selectExpr("count(DISTINCT task)").first()[0]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
@@ -38,7 +40,9 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, monkeypatch):
 
 def test_rows_are_numbered_across_ranges(spark, session_options):
     rows = spark.range(9000).selectExpr("IF(id % 3 = 0, id % 50, 0) AS key", "IF(id % 2 = 0, 5, hash(id)) AS score")
-    expected = rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"))).cast("long"))
+    expected = rows.withColumn(
+        "place", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"))).cast("long")
+    )
     with session_options(ONLY_SHUFFLES):
         numbered = skew.number_rows(rows, ["key"], [F.desc("score")])
         assert_same_rows(numbered, expected)
@@ -64,9 +68,11 @@ def test_positions_do_not_read_the_text_columns(spark, awkward, session_options)
 
 def test_holder_estimates_are_close(spark, sample):
     exact = """
-        SELECT qtr, ticker, count(*) AS n_lines, coalesce(sum(market_value) FILTER (isfinite(market_value)), 0) AS total_value,
+        SELECT qtr, ticker, count(*) AS n_lines,
+               coalesce(sum(market_value) FILTER (isfinite(market_value)), 0) AS total_value,
                ticker IN (SELECT ticker FROM daily_bars) AS is_priced, count(DISTINCT cik) AS holders
         FROM holdings WHERE ticker IS NOT NULL GROUP BY qtr, ticker ORDER BY qtr, ticker"""
-    expected, found = run_sql(exact, sample), holdings.approx_ticker_holders(spark, sample).orderBy("qtr", "ticker").toArrow()
+    expected = run_sql(exact, sample)
+    found = holdings.approx_ticker_holders(spark, sample).orderBy("qtr", "ticker").toArrow()
     assert_same_rows(found.drop_columns("holders_estimate"), expected.drop_columns("holders"))
     assert found["holders_estimate"].to_pylist() == pytest.approx(expected["holders"].to_pylist(), rel=0.05, abs=2)

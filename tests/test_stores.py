@@ -4,6 +4,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from tailmark.operators.filings import as_stored_lines
 from tailmark.operators.holdings import share_positions
 from tailmark.plans import filings, filings_sql, holdings_sql, market_data, shared_sql, style_factors, style_factors_sql
 from tailmark.sources import close_store, filer_store, panel_store
@@ -30,8 +31,9 @@ def test_ingest_resumes_after_a_stop(spark, awkward, tmp_path):
     stored = filings.ingest_filings(spark, landing, str(output))
 
     entries = shared_sql.report_entries("ASC", "filed_at::DATE BETWEEN '2025-07-01' AND '2025-11-30'")
-    columns = "qtr, cik, line_no, filing_id, entry.ticker, entry.cusip, entry.market_value, entry.shrs_or_prn_amt.ssh_prnamt AS shares"
-    assert_same_rows(stored, run_sql(f"WITH {entries} SELECT {columns} FROM entries", awkward))
+    fields = "entry.ticker, entry.cusip, entry.market_value, entry.shrs_or_prn_amt.ssh_prnamt AS shares"
+    expected = f"WITH {entries} SELECT qtr, cik, line_no, filing_id, {fields} FROM entries"
+    assert_same_rows(stored, run_sql(expected, awkward))
     assert not spark.read.parquet(f"{output}/skipped_filings").isEmpty()
     assert {path.name for path in output.glob("filers/csv/quarter=*")} == {"quarter=2025Q3", "quarter=2025Q4"}
 
@@ -41,7 +43,9 @@ def test_ingest_resumes_after_a_stop(spark, awkward, tmp_path):
 
 
 def test_a_merge_that_stops_while_publishing_loses_nothing(spark, awkward, tmp_path):
-    store = filer_store.FilerStore(filer_store.FilerBuckets(spark, f"{tmp_path}/holdings"), filings.filings.as_stored_lines)
+    store = filer_store.FilerStore(
+        filer_store.FilerBuckets(spark, f"{tmp_path}/holdings"), as_stored_lines
+    )
     store.seed(read_table(spark, awkward, "holdings"))
     untouched = data_files(tmp_path / "holdings/lines/part=2025Q1-0")
     with stopped_before_writing(filer_store, "lines"):
@@ -80,8 +84,8 @@ def test_trades_count_once_across_merges(spark, awkward, tmp_path):
     assert_same_rows(store.read(), run_sql(holdings_sql.APPLY_TRADES, awkward))
 
     rejected = spark.read.parquet(f"{tmp_path}/rejected").where("reason LIKE 'no %'").select("trade_id")
-    invalid = f"WITH {shared_sql.VALID_TRADES} SELECT DISTINCT trade_id FROM trades ANTI JOIN valid_trades USING (trade_id)"
-    assert_same_rows(rejected, run_sql(invalid, awkward))
+    invalid = "SELECT DISTINCT trade_id FROM trades ANTI JOIN valid_trades USING (trade_id)"
+    assert_same_rows(rejected, run_sql(f"WITH {shared_sql.VALID_TRADES} {invalid}", awkward))
 
 
 def test_a_refresh_adds_restates_and_removes_dates(spark, tmp_path):
