@@ -54,7 +54,7 @@ def _attribute(scenarios: Scenarios, levels: Sequence[float]) -> DataFrame:
                 "var_index": np.full(n, var_index),
                 "es": np.full(n, pnl[tail].sum() / tail_count),
                 "n_tail": np.full(n, n_tail),
-                "incremental_var": parts[:, var_index] + 0.0,
+                "incremental_var": parts[:, var_index].copy(),
                 "tail_contribution": parts[:, tail].sum(axis=1, initial=0.0) / tail_count,
                 "marginal_var": var + left,
                 "removal_var": left - var,
@@ -84,7 +84,7 @@ def profile(scenarios: Scenarios, level: float = DEFAULT_LEVEL) -> DataFrame:
 def rank_by_contribution(scenarios: Scenarios, level: float = DEFAULT_LEVEL) -> DataFrame:
     """All positions by the size of their incremental VaR, with their percentage of the portfolio's VaR."""
     ranked = scenarios.number_positions(attribute(scenarios, [level]), [F.abs("incremental_var").desc(), "ticker"])
-    share = ratio(100 * F.col("incremental_var"), "var") + 0.0
+    share = ratio(100 * F.col("incremental_var"), "var")
     return ranked.withColumns({"place": F.col("place").cast("int"), "pct_of_total_risk": share})
 
 

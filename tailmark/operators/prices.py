@@ -85,19 +85,17 @@ def latest_closes(bars: DataFrame) -> DataFrame:
 def price_history(bars: DataFrame, carry_forward: bool = False) -> History:
     """Each ticker's ``price`` on every date. A gap is null, or the previous close if carried forward."""
     calendar = Calendar.of(bars)
-    known = calendar.with_index(latest_closes(bars)).groupBy("ticker")
-    known = known.agg(
-        F.expr("sort_array(collect_list(IF(isnull(close_price), NULL, struct(date_index, close_price)))) AS closes")
-    )
+    closes = "sort_array(collect_list(IF(close_price IS NULL, NULL, struct(date_index, close_price)))) AS closes"
+    tickers = calendar.with_index(latest_closes(bars)).groupBy("ticker").agg(F.expr(closes))
 
-    def index_of(place: str) -> str:
+    def date_of_close(place: str) -> str:
         return f"coalesce(get(closes, {place}).date_index, {len(calendar)})"
 
-    missing = "CAST(NULL AS double)"
-    filler = "c.close_price" if carry_forward else missing
-    run = f"array_prepend(array_repeat({filler}, {index_of('i + 1')} - c.date_index - 1), c.close_price)"
-    price = f"concat(array_repeat({missing}, {index_of('0')}), flatten(transform(closes, (c, i) -> {run})))"
-    return History(calendar, known.selectExpr("ticker", f"{price} AS price"))
+    filler = "close.close_price" if carry_forward else "double(NULL)"
+    before_first = f"array_repeat(double(NULL), {date_of_close('0')})"
+    until_next = f"array_repeat({filler}, {date_of_close('i + 1')} - close.date_index - 1)"
+    stretches = f"transform(closes, (close, i) -> array_prepend({until_next}, close.close_price))"
+    return History(calendar, tickers.selectExpr("ticker", f"concat({before_first}, flatten({stretches})) AS price"))
 
 
 def return_history(bars: DataFrame) -> History:

@@ -45,6 +45,8 @@ SHAPES = {
                 "implementation": "text",
             }
         ],
+        "hedgingStrategies": [{"strategy": "text", "targetAssets": ["ticker"], "expectedVarReduction": "text"}],
+        "diversificationAnalysis": {"currentLevel": "Poor|Moderate|Good|Excellent", "concentrationRisks": ["text"]},
         "executiveSummary": "text",
     },
     "trades": {

@@ -36,6 +36,12 @@ _ANALYSIS_REPORT = """# Risk analysis of %s
 %s
 
 ## Recommendations
+%s
+
+## Hedges
+%s
+
+## Diversification: %s
 %s"""
 
 _REGIME_REPORT = """Regime report for market %s
@@ -59,7 +65,7 @@ def _listed(items: Column, line: Callable[[Column], Column], separator: str = "\
     return F.nullif(F.array_join(F.transform(items, line), separator), F.lit(""))
 
 
-def _names(answer: str, path: Column | str) -> Column:
+def _names(answer: Column | str, path: Column | str) -> Column:
     return _listed(list_field(answer, path), lambda item: text_field(item, "$"), ", ")
 
 
@@ -117,17 +123,25 @@ def analysis_report(answer: str) -> Column:
             "- [%s] %s: %s", *[text_field(item, f"$.{name}") for name in ("priority", "action", "rationale")]
         )
 
+    def hedge_line(item: Column) -> Column:
+        strategy, gain = text_field(item, "$.strategy"), text_field(item, "$.expectedVarReduction")
+        return _filled("- %s (%s): %s", strategy, _names(item, "$.targetAssets"), gain)
+
+    def bullet(item: Column) -> Column:
+        return _filled("- %s", text_field(item, "$"))
+
     report = _filled(
         _ANALYSIS_REPORT,
         F.coalesce("portfolio_name", "cik"),
         text_field(answer, "$.executiveSummary"),
         *[fixed(name, 2) for name in ("portfolio_value", "currency_var", "var_pct_of_value")],
         text_field(answer, "$.interpretation.portfolioRiskLevel"),
-        _listed(
-            list_field(answer, "$.interpretation.keyInsights"), lambda item: _filled("- %s", text_field(item, "$"))
-        ),
+        _listed(list_field(answer, "$.interpretation.keyInsights"), bullet),
         _listed(list_field(answer, "$.riskDrivers"), risk_line),
         _listed(list_field(answer, "$.recommendations"), advice_line),
+        _listed(list_field(answer, "$.hedgingStrategies"), hedge_line),
+        text_field(answer, "$.diversificationAnalysis.currentLevel"),
+        _listed(list_field(answer, "$.diversificationAnalysis.concentrationRisks"), bullet),
     )
     return F.when(F.isnotnull(answer), report)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tailmark.operators.prices import Calendar, price_history, return_history
 from tailmark.operators.skew import number_rows
-from tailmark.operators.tiles import Group, GroupedRows, Kernel, Tiles, Vectors, add_parts
+from tailmark.operators.tiles import Group, GroupedRows, Kernel, Tiles, Tiling, Vectors, add_parts
 from tailmark.runtime import checkpoint, concurrently
 
 
@@ -42,7 +42,7 @@ def _pnl_kernel(portfolio: Group):
 
 
 def _contribution_kernel(portfolio: Group):
-    yield np.arange(len(portfolio)), {"contribution": contributions(portfolio) + 0.0}
+    yield np.arange(len(portfolio)), {"contribution": contributions(portfolio)}
 
 
 @dataclass(frozen=True)
@@ -72,13 +72,13 @@ class Scenarios:
         return list(self.positions.keys)
 
     @cached_property
-    def tiles(self) -> tuple[Tiles, Tiles | None]:
+    def tiles(self) -> Tiling:
         return self.positions.tile(len(self.calendar))
 
     @cached_property
     def split_pnl(self) -> DataFrame:
         """The P&L of the portfolios that span several tiles, fixed so that all their parts see one sum."""
-        return checkpoint(add_parts(self._sum(self.tiles[1]), self.keys, ["pnl"]))
+        return checkpoint(add_parts(self._sum(self.tiles.split), self.keys, ["pnl"]))
 
     def _sum(self, tiles: Tiles) -> DataFrame:
         return tiles.map(_pnl_kernel, [self.returns], "pnl array<double>")
@@ -110,8 +110,8 @@ class Scenarios:
 
     def number_positions(self, rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
         """Number per-position rows within their portfolio as ``place``, from 1."""
-        _, split = self.tiles
-        return number_rows(rows, [*self.keys, *within], order, None if split else self.positions.largest_group)
+        largest = None if self.tiles.split else self.positions.largest_group
+        return number_rows(rows, [*self.keys, *within], order, largest)
 
 
 def _value_kernel(portfolio: Group):

@@ -35,7 +35,7 @@ def revalue(holdings: DataFrame, shocks: DataFrame) -> DataFrame:
         "total_value",
         F.expr("total_value + gain AS projected_value"),
         F.expr("0 - gain AS loss"),
-        (ratio(F.expr("100 * gain"), "total_value") + 0.0).alias("impact_pct"),
+        ratio(F.expr("100 * gain"), "total_value").alias("impact_pct"),
         "n_shocked",
     )
 

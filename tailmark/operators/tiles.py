@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ class Group:
         return self.span.stop - self.span.start
 
     def values(self, column: str) -> np.ndarray:
-        """A double column of the rows, with NaN for null."""
+        """A column of the rows, with NaN for null."""
         return self.numbers[column][self.span]
 
     def vectors(self, column: str) -> np.ndarray:
@@ -92,7 +93,7 @@ class Tiles:
         keep: Sequence[str] = (),
         reads: Sequence[str] = ("weight",),
     ) -> DataFrame:
-        """Run a kernel, which ``reads`` some double columns, on each group of each tile.
+        """Run a kernel, which ``reads`` some numeric columns, on each group of each tile.
 
         The result has the group's keys, the rows' ``keep`` columns and the columns that the schema
         ``adds`` declares, in which NaN becomes null.
@@ -122,6 +123,13 @@ def _supply(rows: DataFrame, vectors: Vectors) -> DataFrame:
     )
 
 
+class Tiling(NamedTuple):
+    """The tiles of the groups that stay whole, and those of the groups that are split if there are any."""
+
+    whole: Tiles
+    split: Tiles | None = None
+
+
 @dataclass(frozen=True)
 class GroupedRows:
     """Checkpointed rows with a ``ticker`` column, and the sizes needed to tile their groups."""
@@ -137,8 +145,8 @@ class GroupedRows:
         [(n_rows, largest)] = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").collect()
         return cls(rows, tuple(keys), n_rows or 0, largest or 0)
 
-    def tile(self, n_dates: int, may_split: bool = True) -> tuple[Tiles, Tiles | None]:
-        """The tiles of the groups that stay whole, and those of the split groups if there are any."""
+    def tile(self, n_dates: int, may_split: bool = True) -> Tiling:
+        """Hash groups into tiles. A group is split if it exceeds a tile's memory or one task's share of the rows."""
         fair_share = math.ceil(self.n_rows / task_count(self.rows.sparkSession))
         capacity = min(max(fair_share, MIN_TILE_ROWS), TILE_CELLS // max(n_dates, 1))
         n_tiles = max(math.ceil(self.n_rows / capacity), 1)
@@ -148,12 +156,12 @@ class GroupedRows:
             return Tiles(rows.withColumn("_tile", tile), self.keys, n_tiles, n_dates)
 
         if self.largest_group <= capacity or not may_split:
-            return placed(self.rows, "0"), None
+            return Tiling(placed(self.rows, "0"))
         large = self.rows.groupBy(*self.keys).count().where(f"count > {capacity}")
         parts = large.selectExpr(*self.keys, f"ceil(count / {capacity}) AS _parts")
         marked = checkpoint(lookup(self.rows, parts, self.keys, spread_by="struct(*)"))
         split = placed(marked.where("_parts IS NOT NULL"), "pmod(xxhash64(*), _parts)")
-        return placed(marked.where("_parts IS NULL"), "0"), split
+        return Tiling(placed(marked.where("_parts IS NULL"), "0"), split)
 
 
 def add_parts(parts: DataFrame, keys: Sequence[str], arrays: Sequence[str]) -> DataFrame:
@@ -200,7 +208,7 @@ class _TileTask:
         return result
 
     def _groups(self, rows: pa.Table, supplied: pa.Table) -> Iterable[Group]:
-        numbers = {name: rows[name].to_numpy() for name in self.reads}
+        numbers = {name: rows[name].cast(pa.float64()).to_numpy() for name in self.reads}
         matrices, slots = {}, {}
         for kind, label in self.vector_labels.items():
             table = supplied.filter(pc.equal(supplied["kind"], kind))

@@ -36,6 +36,7 @@ def _worst_outcomes(scenarios: Scenarios, n: int) -> DataFrame:
     """Each portfolio's ``worst``: its n worst (pnl, date_index) pairs in order.
 
     Sorting bare numbers is much cheaper than sorting pairs, so only those up to the cut-off are paired.
+    The cut-off goes through ``explode`` so that Spark computes it once and not for every date.
     """
     cut = scenarios.pnl().selectExpr("*", f"explode(array(get(sort_array(pnl), {n - 1}))) AS cut_off")
     places = f"filter(sequence(0, {len(scenarios.calendar) - 1}), i -> pnl[i] <= cut_off)"

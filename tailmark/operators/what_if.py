@@ -23,7 +23,7 @@ _CHANGE = "scenario_var - baseline_var AS var_change"
 
 
 def _var(pnl: np.ndarray, n_tail: int) -> np.ndarray:
-    return np.partition(pnl, n_tail, axis=-1)[..., n_tail] + 0.0
+    return np.partition(pnl, n_tail, axis=-1)[..., n_tail].copy()
 
 
 def _per_unit(amounts: np.ndarray, totals: np.ndarray | float) -> np.ndarray:
@@ -57,13 +57,8 @@ def single_trade_effects(
         lambda: GroupedRows.of(lookup(amounts, totals, ["cik"], spread_by="trade_id", how="inner"), ["cik"]),
         lambda: Vectors.of(in_dollars.pnl(), ["cik"], "pnl"),
     )
-    effects = [
-        tiles.map(
-            kernel, [in_dollars.returns, pnl], _BEFORE_AND_AFTER, ["trade_id", "ticker"], ["amount", "total_value"]
-        )
-        for tiles in by_filer.tile(n_dates)
-        if tiles
-    ]
+    tables, columns = [in_dollars.returns, pnl], {"keep": ["trade_id", "ticker"], "reads": ["amount", "total_value"]}
+    effects = [tiles.map(kernel, tables, _BEFORE_AND_AFTER, **columns) for tiles in by_filer.tile(n_dates) if tiles]
     return reduce(DataFrame.union, effects).selectExpr("*", _CHANGE)
 
 
@@ -80,10 +75,8 @@ def sale_effects(scenarios: Scenarios, sales: DataFrame, case: str, level: float
         pnl, weights = sale.shared_vector("pnl"), sale.values("weight")
         if pnl is not None:
             held = ~np.isnan(weights)
-            after = pnl - contributions(sale)[held].sum(axis=0)
-            yield [0], {
-                "n_sold": [held.sum()], "baseline_var": [_var(pnl, n_tail)], "scenario_var": [_var(after, n_tail)]
-            }
+            before, after = _var(pnl, n_tail), _var(pnl - contributions(sale)[held].sum(axis=0), n_tail)
+            yield [0], {"n_sold": [held.sum()], "baseline_var": [before], "scenario_var": [after]}
 
     weights = scenarios.positions.rows.select(*keys, "ticker", "weight")
     listed = sales.select(case, *keys, "ticker").distinct()
@@ -112,7 +105,9 @@ def reduction_steps(
         var = _var(pnl, n_tail)
         target = min((1 - reduction) * var, 0.0)
         for step_no in range(1, max_trades + 1):
-            best, var_after = _best_removal(pnl, parts, n_tail) if var < target else (None, var)
+            if var >= target:
+                return
+            best, var_after = _best_removal(pnl, parts, n_tail)
             if var_after - var < MIN_GAIN:
                 return
             yield [best], {"step_no": [step_no], "var_after": [var_after], "reached": [var_after >= target]}

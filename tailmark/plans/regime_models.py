@@ -34,6 +34,8 @@ DEFAULT_NETWORK = Network.untrained([5, 64, 64, 3])
 
 FIRST_NEW_DATE = "2025-01-01"
 
+_GAUSSIAN = ("z_mean", *(f"cov_{name}" for name in FIVE_FACTORS))
+
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(read_table(spark, data_dir, "factor_returns"))
@@ -69,9 +71,6 @@ def _gaussians_by_factor(models: DataFrame, *others: str) -> DataFrame:
     return cells.withColumns({f"cov_{name}": F.get("cov", i) for i, name in enumerate(FIVE_FACTORS)})
 
 
-_GAUSSIAN = ("z_mean", *(f"cov_{name}" for name in FIVE_FACTORS))
-
-
 def gmm_fit(spark: SparkSession, data_dir: str, output: str | None = None, n_regimes: int = 3) -> DataFrame:
     """Fit a Gaussian mixture to every market: weights, means and full covariances."""
     cells = _gaussians_by_factor(_kept_models(spark, data_dir, output, "gmm", n_regimes), "weights", "log_likelihood")
@@ -91,6 +90,17 @@ def predict_regimes(spark: SparkSession, data_dir: str, models: str, detector: s
     return detection.predict_each_series(_rows(spark, data_dir), FIVE_FACTORS, spark.read.parquet(models), detector)
 
 
+def predict_shared_regimes(spark: SparkSession, data_dir: str, fitted: str, detector: str) -> DataFrame:
+    """Label every market's dates with the shared gmm, kmeans or neural model that a fit wrote to ``fitted``.
+
+    Of several mixtures, the one with the least BIC is used.
+    """
+    kind = Network if detector == "neural" else detection.model_type(detector)
+    models, scaling = (spark.read.parquet(f"{fitted}/{name}") for name in ("models", "scaling"))
+    model = detection.model_from_row(kind, (models.orderBy("bic") if kind is Mixture else models).first())
+    return detection.predict(standardize(_rows(spark, data_dir), FIVE_FACTORS, scaling, kind is not Centres), model)
+
+
 def out_of_sample_regimes(
     spark: SparkSession, data_dir: str, detector: str = "hmm", n_regimes: int = 3, first_new_date: str = FIRST_NEW_DATE
 ) -> DataFrame:

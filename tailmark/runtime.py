@@ -12,12 +12,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SESSION_DEFAULTS = {
+SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,8 +27,8 @@ _folder_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults. Every job also runs on a session made elsewhere."""
-    builder = SparkSession.builder.appName("tailmark").config(map={**SESSION_DEFAULTS, **(options or {})})
+    """Start a session with the options that suit the library. Every job also runs on a session made elsewhere."""
+    builder = SparkSession.builder.appName("tailmark").config(map={**SESSION_OPTIONS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -30,7 +30,7 @@ def read_symbol_directory(spark: SparkSession, path: str, list_name: str) -> Dat
 
 
 def listed_instruments(directory: DataFrame, list_name: str) -> DataFrame:
-    """A directory's symbols and names under the headers that all directories share once combined."""
+    """A directory's symbols and names under shared headers, with the ``List`` that each line belongs to."""
     return directory.select(
         blank_as_null(quoted(SYMBOL_HEADERS[list_name])).alias("Symbol"),
         blank_as_null(quoted(NAME_HEADER)).alias(NAME_HEADER),

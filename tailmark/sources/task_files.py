@@ -38,11 +38,13 @@ class ArrowFolder:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "ArrowFolder | None":
-        """The folder, or None if Arrow cannot reach its file system."""
+        """The folder, or None if Arrow lacks its file system or the credentials for it."""
         try:
-            return cls(*fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folders.full_uri(spark, path))))
+            filesystem, inner_path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folders.full_uri(spark, path)))
+            filesystem.get_file_info(inner_path)
         except (pa.ArrowException, OSError):
             return None
+        return cls(filesystem, inner_path)
 
     def file_names(self, folder: str) -> list[str]:
         """The names of the data files in a subfolder."""

@@ -1,6 +1,7 @@
 """Every job that reads the input tables and has SQL must return the rows of that SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -20,15 +21,24 @@ def sql_of(job) -> str | None:
 JOBS = {name: job for name, job in jobs().items() if sql_of(job)}
 
 
+@pytest.fixture(scope="module")
+def running(spark, awkward, request):
+    """The selected jobs, started a few at a time, since one job on small tables leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if "running" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job: job(spark, awkward).toArrow(), JOBS[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_no_job_has_lost_its_sql():
     assert len(JOBS) >= 70
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_awkward_tables(spark, awkward, name):
+def test_awkward_tables(running, awkward, name):
     expected = run_sql(sql_of(JOBS[name]), awkward)
     assert expected.num_rows
-    assert_same_rows(JOBS[name](spark, awkward), expected)
+    assert_same_rows(running[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", ["var_attribution", "style_portfolio_risk", "format_regime_metrics"])

@@ -210,10 +210,10 @@ def test_pooled_mixtures_are_fitted_on_all_rows(spark, awkward, tmp_path, monkey
         assert posteriors(z, *reestimated(z, memberships, 1e-6))[1] - total < 1e-3 * len(z)
 
 
-def test_pooled_centres_are_fitted_on_all_rows(spark, awkward, monkeypatch):
+def test_pooled_centres_are_fitted_on_all_rows(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(pooled, "SEED_ROWS", 400)
     z = np.vstack(list(series_of(awkward, ddof=0).values()))
-    found = regime_models.kmeans_fit(spark, awkward).toPandas().sort_values("regime")
+    found = regime_models.kmeans_fit(spark, awkward, str(tmp_path)).toPandas().sort_values("regime")
     centres = found[list(FIVE_FACTORS)].to_numpy()
     squares = ((z[:, None] - centres) ** 2).sum(axis=2)
     nearest = squares.argmin(axis=1)
@@ -221,6 +221,8 @@ def test_pooled_centres_are_fitted_on_all_rows(spark, awkward, monkeypatch):
     assert found.inertia.to_numpy() == approx(np.bincount(nearest, squares.min(axis=1)))
     assert centres == approx(np.array([z[nearest == regime].mean(axis=0) for regime in range(3)]), abs=0.01)
     assert found.inertia.sum() <= 1.02 * Centres.fit(z, 3, seed=0, n_starts=100).inertia.sum()
+    from_kept_model = regime_models.predict_shared_regimes(spark, awkward, str(tmp_path), "kmeans")
+    assert list(in_date_order(from_kept_model).regime) == list(nearest)
 
 
 def test_training_equals_adam_on_one_machine(spark, awkward, tmp_path, monkeypatch):

@@ -8,7 +8,7 @@ from tailmark.operators.filings import as_stored_lines
 from tailmark.operators.holdings import share_positions
 from tailmark.plans import filings, filings_sql, holdings_sql, market_data, shared_sql, style_factors, style_factors_sql
 from tailmark.sources import close_store, filer_store, panel_store
-from tailmark.sources.files import write_table
+from tailmark.sources.files import read_stored, reader, write_table
 from tailmark.sources.position_store import PositionStore
 from tailmark.sources.tables import read_table, read_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -42,6 +42,18 @@ def test_ingest_resumes_after_a_stop(spark, awkward, tmp_path):
     assert data_files(output / "holdings/csv") == before
 
 
+def test_the_company_list_can_start_again_from_a_batch(spark, awkward, tmp_path):
+    filings.filing_company_list(spark, awkward, str(tmp_path), batch_size=20)
+    batches = [tmp_path / f"summaries/csv/quarter=2025Q3/batch_no={number}" for number in (0, 1)]
+    before = [data_files(batch) for batch in batches]
+    listed = filings.filing_company_list(spark, awkward, str(tmp_path), batch_size=20, from_batch=1)
+    assert [data_files(batch) == files for batch, files in zip(batches, before)] == [True, False]
+    assert [int(row.seq_no) for row in reader(spark, "csv").load(str(batches[1])).collect()] == list(range(20, 40))
+    expected = listed.withColumnRenamed("qtr", "quarter")
+    for table in ("summaries", "company_list"):
+        assert_same_rows(read_stored(spark, f"{tmp_path}/{table}/parquet", expected.schema), expected)
+
+
 def test_a_merge_that_stops_while_publishing_loses_nothing(spark, awkward, tmp_path):
     store = filer_store.FilerStore(
         filer_store.FilerBuckets(spark, f"{tmp_path}/holdings"), as_stored_lines
