@@ -1,5 +1,7 @@
 """Parsing identifiers and writing numbers for readers."""
 
+from string import Formatter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ def percent(fraction: Column | str, decimals: int = 2) -> Column:
     return F.concat(fixed(as_column(fraction) * 100, decimals), F.lit("%"))
 
 
-def shown(text: Column | str) -> Column:
-    """Text for a report, where a missing value reads n/a."""
-    return F.coalesce(text, F.lit("n/a"))
+def filled(layout: str, **values: Column) -> Column:
+    """A layout with each ``{name}`` replaced by that value, or else by that column. A null reads n/a."""
+    pieces = []
+    for text, name, _, _ in Formatter().parse(layout):
+        pieces.append(F.lit(text))
+        if name:
+            pieces.append(F.coalesce(as_column(values.get(name, name)).cast("string"), F.lit("n/a")))
+    return F.concat(*pieces)

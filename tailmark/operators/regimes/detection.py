@@ -65,10 +65,8 @@ def fit_each_series(
         model = kind.fit(as_matrix(series["z"]), n_regimes, seed, **settings)
         labels = _labelled(series, model).drop_columns("series_id").to_struct_array().combine_chunks()
         parameters = [[value] for value in _plain_values(model, names)]
-        return pa.table(
-            [series["series_id"][:1], *parameters, pa.ListArray.from_arrays([0, len(labels)], labels)],
-            schema=arrow_schema,
-        )
+        one_list = pa.ListArray.from_arrays([0, len(labels)], labels)
+        return pa.table([series["series_id"][:1], *parameters, one_list], schema=arrow_schema)
 
     fitted = checkpoint(spread(features, "series_id").groupBy("series_id").applyInArrow(fit, schema))
     return FittedRegimes(fitted.drop("labels"), fitted.select("series_id", F.inline("labels")))
@@ -84,16 +82,16 @@ def detect(rows: DataFrame, columns: Collection[str], detector: str, n_regimes:
 def predict_each_series(rows: DataFrame, columns: Collection[str], models: DataFrame, detector: str) -> DataFrame:
     """Label rows with their own series' model and scaling from ``detect``. Series without one are left out."""
     kind = model_type(detector)
+    empty = to_arrow_schema(StructType.fromDDL(_LABELS)).empty_table()
 
-    def predict(series: pa.Table, fitted: pa.Table) -> pa.Table:
+    def label(series: pa.Table, fitted: pa.Table) -> pa.Table:
         if not len(series):
             return empty
         return _labelled(series.sort_by("trade_date"), model_from_row(kind, fitted.to_pylist()[0]))
 
-    empty = to_arrow_schema(StructType.fromDDL(_LABELS)).empty_table()
     features = _features(rows, columns, _fitted(models), detector).groupBy("series_id")
     parameters = models.withColumnRenamed("series_id", "fitted_series").groupBy("fitted_series")
-    return features.cogroup(parameters).applyInArrow(predict, _LABELS)
+    return features.cogroup(parameters).applyInArrow(label, _LABELS)
 
 
 def predict(features: DataFrame, model: Model | None) -> DataFrame:
@@ -115,7 +113,7 @@ def predict(features: DataFrame, model: Model | None) -> DataFrame:
 
 def by_size_of_move(rows: DataFrame, column: str, bounds: Sequence[float]) -> DataFrame:
     """A rule that needs no fit: ``regime`` counts the ascending bounds that the column's size exceeds."""
-    return rows.withColumn("regime", F.expr(" + ".join(f"int(abs({column}) > {bound!r}D)" for bound in bounds)))
+    return rows.withColumn("regime", F.expr(" + ".join(f"int(abs({column}) > {float(bound)}D)" for bound in bounds)))
 
 
 def by_nearest_size(rows: DataFrame, column: str, sizes: Sequence[float]) -> DataFrame:
@@ -137,6 +135,7 @@ def model_table(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
 
 
 def model_from_row(kind: type, row: dict) -> Model:
+    """Restore a model from its row in a table of models."""
     values = {field.name: row[field.name] for field in dataclasses.fields(kind)}
     return kind(**{name: np.array(value) if isinstance(value, list) else value for name, value in values.items()})
 

@@ -72,7 +72,7 @@ def market_features(stocks: History) -> DataFrame:
 
 def return_quantiles(stocks: History, quantiles: Sequence[float], rank_error: float = 0.005) -> DataFrame:
     """Each date's ``n_tickers`` and sketched ``quantiles`` of returns, off by at most ``rank_error`` in rank."""
-    sketch = F.percentile_approx("ret", list(quantiles), round(2 / rank_error)).alias("quantiles")
+    sketch = F.percentile_approx("ret", list(quantiles), round(5 / rank_error)).alias("quantiles")
     return stocks.by_date("ret").groupBy("trade_date").agg(F.count("*").alias("n_tickers"), sketch)
 
 

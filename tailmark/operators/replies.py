@@ -24,37 +24,34 @@ def with_json(replies: DataFrame) -> DataFrame:
     )
 
 
-def answer(reply_text: Column | str) -> Column:
-    """The JSON object in a reply as a variant, or null if it has none."""
-    return json_object(json_candidate(reply_text))
-
-
-def _answers(replies: DataFrame, kind: str, *keep: str) -> DataFrame:
-    once = replies.where(F.col("reply_kind") == kind).select("reply_id", "cik", *keep, "reply_text").distinct()
-    return once.withColumn("answer", answer("reply_text")).drop("reply_text")
+def _answers(replies: DataFrame, kind: str) -> DataFrame:
+    """Each reply of a kind once, with its JSON object as the variant ``answer``, which is null if it has none."""
+    once = replies.where(F.col("reply_kind") == kind).select("reply_id", "cik", "reply_text").distinct()
+    return once.select("reply_id", "cik", json_object(json_candidate("reply_text")).alias("answer"))
 
 
 def risk_findings(replies: DataFrame) -> DataFrame:
     """The first risk drivers and all urgent recommendations of each risk analysis."""
-    drivers = F.slice(list_field("answer", "$.riskDrivers"), 1, HEADLINE_COUNT)
-    lists = F.stack(
-        F.lit(2), F.lit("driver"), drivers, F.lit("recommendation"), list_field("answer", "$.recommendations")
-    )
+    risks = F.slice(list_field("answer", "$.riskDrivers"), 1, HEADLINE_COUNT)
+    advice = list_field("answer", "$.recommendations")
+    lists = F.stack(F.lit(2), F.lit("driver"), risks, F.lit("recommendation"), advice)
     items = (
         _answers(replies, "risk_analysis")
         .select("reply_id", "cik", lists.alias("finding", "items"))
         .select("*", F.posexplode("items").alias("slot", "item"))
     )
     is_advice = F.col("finding") == "recommendation"
+
+    def either(of_risk: str, of_advice: str) -> Column:
+        return F.when(is_advice, text_field("item", of_advice)).otherwise(text_field("item", of_risk))
+
     findings = items.select(
         "reply_id",
         "finding",
         F.expr("slot + 1 AS place"),
         "cik",
-        F.when(is_advice, text_field("item", "$.action")).otherwise(text_field("item", "$.asset")).alias("subject"),
-        F.when(
-            is_advice, text_field("item", "$.priority")
-        ).otherwise(text_field("item", "$.concern")).alias("severity"),
+        either("$.asset", "$.action").alias("subject"),
+        either("$.concern", "$.priority").alias("severity"),
         F.when(~is_advice, number_field("item", "$.contribution")).alias("contribution"),
         F.when(~is_advice, number_field("item", "$.percentOfTotalRisk")).alias("pct_of_total_risk"),
         F.when(is_advice, text_field("item", "$.expectedImpact")).alias("expected_impact"),
@@ -80,26 +77,25 @@ def with_held_flag(advice: DataFrame, holdings: DataFrame) -> DataFrame:
 
 
 def with_scenarios(answers: DataFrame) -> DataFrame:
-    """One row per scenario ``item`` of each stress answer, with its loss against the row's ``total_value``.
-
-    An answer without scenarios keeps one row, with ``scenario_no`` 0.
-    """
+    """One row per scenario ``item`` of each stress answer. An answer without any has one, with ``scenario_no`` 0."""
     items = answers.select("*", F.posexplode_outer(list_field("answer", "$.scenarios")).alias("slot", "item"))
-    projected = number_field("item", "$.projectedValue")
-    return items.withColumns(
-        {
-            "scenario_no": F.expr("coalesce(slot + 1, 0)"),
-            "scenario": text_field("item", "$.name"),
-            "projected_value": projected,
-            "potential_loss": F.col("total_value") - projected,
-        }
+    return items.select(
+        "*",
+        F.expr("coalesce(slot + 1, 0) AS scenario_no"),
+        text_field("item", "$.name").alias("scenario"),
+        number_field("item", "$.projectedValue").alias("projected_value"),
     )
 
 
+def potential_loss() -> Column:
+    """What a scenario would cost a portfolio of ``total_value``."""
+    return F.expr("total_value - projected_value AS potential_loss")
+
+
 def stress_losses(replies: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each proposed scenario's loss against the filer's current value, with its first affected assets."""
-    valued = lookup(replies.where("reply_kind = 'stress'"), portfolio_values(holdings), ["cik"], spread_by="reply_id")
-    scenarios = with_scenarios(_answers(valued, "stress", "total_value")).where("scenario_no > 0")
+    valued = lookup(_answers(replies, "stress"), portfolio_values(holdings), ["cik"], spread_by="reply_id")
+    scenarios = with_scenarios(valued).where("scenario_no > 0")
     assets = F.posexplode_outer(F.slice(list_field("item", "$.affectedAssets"), 1, HEADLINE_COUNT))
     return scenarios.select("*", assets.alias("asset_slot", "asset")).select(
         "reply_id",
@@ -108,7 +104,7 @@ def stress_losses(replies: DataFrame, holdings: DataFrame) -> DataFrame:
         "cik",
         "scenario",
         "projected_value",
-        "potential_loss",
+        potential_loss(),
         text_field("asset", "$.asset").alias("asset"),
         number_field("asset", "$.impact").alias("asset_impact"),
     )

@@ -6,59 +6,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailmark.functions.json_text import list_field, number_field, text_field
-from tailmark.functions.text import fixed, percent, shown
+from tailmark.functions.text import filled, fixed, percent
 from tailmark.operators.attribution import attribute, shortlist
 from tailmark.operators.scenarios import Scenarios
 from tailmark.operators.var import DEFAULT_LEVEL, value_at_risk
 
-_DAILY_REPORT = """Portfolio risk report for %s: %s
-Value at risk (%s): %s
-Expected shortfall: %s
-Positions: %s
-Tail dates: %s
+_DAILY_REPORT = """Portfolio risk report for {portfolio}: {date}
+Value at risk ({level}): {var}
+Expected shortfall: {es}
+Positions: {n_positions}
+Tail dates: {n_tail}
 Top risk drivers:
-%s
+{corrected}
 By ascending marginal VaR:
-%s"""
+{literal}"""
 
-_ANALYSIS_REPORT = """# Risk analysis of %s
+_ANALYSIS_REPORT = """# Risk analysis of {portfolio}
 
-%s
+{summary}
 
-- Portfolio value: %s
-- Value at risk: %s (%s%% of value)
-- Risk level: %s
+- Portfolio value: {portfolio_value}
+- Value at risk: {currency_var} ({var_pct_of_value}% of value)
+- Risk level: {risk_level}
 
 ## Insights
-%s
+{insights}
 
 ## Risk drivers
-%s
+{risks}
 
 ## Recommendations
-%s
+{recommendations}
 
 ## Hedges
-%s
+{hedges}
 
-## Diversification: %s
-%s"""
+## Diversification: {diversification}
+{concentrations}"""
 
-_REGIME_REPORT = """Regime report for market %s
+_REGIME_REPORT = """Regime report for market {series_id}
 
-%s
+{regimes}
 
-Diversifiers: %s
-Factors that depend on the regime: %s"""
+Diversifiers: {diversifiers}
+Factors that depend on the regime: {dependent}"""
 
-_REGIME_SECTION = """Regime %s: %s (%s%% of dates)
-  %s
-  Positioning: %s
-  Best factors: %s"""
-
-
-def _filled(layout: str, *values: Column | str) -> Column:
-    return F.format_string(layout, *[shown(F.col(v).cast("string") if isinstance(v, str) else v) for v in values])
+_REGIME_SECTION = """Regime {regime}: {label} ({share}% of dates)
+  {description}
+  Positioning: {positioning}
+  Best factors: {best_factors}"""
 
 
 def _listed(items: Column, line: Callable[[Column], Column], separator: str = "\n") -> Column:
@@ -69,6 +65,14 @@ def _names(answer: Column | str, path: Column | str) -> Column:
     return _listed(list_field(answer, path), lambda item: text_field(item, "$"), ", ")
 
 
+def _bullets(answer: str, path: str) -> Column:
+    return _listed(list_field(answer, path), lambda item: filled("- {text}", text=text_field(item, "$")))
+
+
+def _texts(item: Column, *keys: str) -> dict[str, Column]:
+    return {key: text_field(item, f"$.{key}") for key in keys}
+
+
 def daily_report(
     scenarios: Scenarios, report_date: str | None = None, level: float = DEFAULT_LEVEL, n_drivers: int = 5
 ) -> DataFrame:
@@ -83,23 +87,21 @@ def daily_report(
         layout = "  %d. %-8s marginal VaR %.6e, gain on removal %.6e"
         return F.format_string(layout, entry.place, entry.ticker, entry.marginal_var, entry.removal_var)
 
-    top = shortlist(attribute(scenarios, [level]), n_drivers, keys).groupBy(*keys).agg(
-        ranked("corrected"), ranked("literal")
-    )
+    riskiest = shortlist(attribute(scenarios, [level]), n_drivers, keys)
+    rankings = riskiest.groupBy(*keys).agg(ranked("corrected"), ranked("literal"))
     counts = scenarios.per_portfolio("count(ticker) AS n_positions")
-    report = _filled(
+    figures = value_at_risk(scenarios, [level]).join(counts, keys).join(rankings, keys, "left")
+    report = filled(
         _DAILY_REPORT,
-        F.concat_ws(" ", *keys),
-        F.lit(report_date or "Latest"),
-        F.lit(f"{100 * level:g}%"),
-        percent("var", 4),
-        percent("es", 4),
-        "n_positions",
-        "n_tail",
-        _listed(F.col("corrected"), line),
-        _listed(F.col("literal"), line),
+        portfolio=F.concat_ws(" ", *keys),
+        date=F.lit(report_date or "Latest"),
+        level=F.lit(f"{100 * level:g}%"),
+        var=percent("var", 4),
+        es=percent("es", 4),
+        corrected=_listed(F.col("corrected"), line),
+        literal=_listed(F.col("literal"), line),
     )
-    return value_at_risk(scenarios, [level]).join(counts, keys).join(top, keys, "left").select(
+    return figures.select(
         *keys,
         F.expr("100 * var AS var_pct"),
         F.expr("100 * es AS es_pct"),
@@ -116,32 +118,27 @@ def analysis_report(answer: str) -> Column:
 
     def risk_line(item: Column) -> Column:
         share = fixed(number_field(item, "$.percentOfTotalRisk"), 1)
-        return _filled("- %s, %s%% of risk: %s", text_field(item, "$.asset"), share, text_field(item, "$.explanation"))
+        return filled("- {asset}, {share}% of risk: {explanation}", share=share, **_texts(item, "asset", "explanation"))
 
     def advice_line(item: Column) -> Column:
-        return _filled(
-            "- [%s] %s: %s", *[text_field(item, f"$.{name}") for name in ("priority", "action", "rationale")]
-        )
+        return filled("- [{priority}] {action}: {rationale}", **_texts(item, "priority", "action", "rationale"))
 
     def hedge_line(item: Column) -> Column:
-        strategy, gain = text_field(item, "$.strategy"), text_field(item, "$.expectedVarReduction")
-        return _filled("- %s (%s): %s", strategy, _names(item, "$.targetAssets"), gain)
-
-    def bullet(item: Column) -> Column:
-        return _filled("- %s", text_field(item, "$"))
+        texts = _texts(item, "strategy", "expectedVarReduction")
+        return filled("- {strategy} ({assets}): {expectedVarReduction}", assets=_names(item, "$.targetAssets"), **texts)
 
-    report = _filled(
+    report = filled(
         _ANALYSIS_REPORT,
-        F.coalesce("portfolio_name", "cik"),
-        text_field(answer, "$.executiveSummary"),
-        *[fixed(name, 2) for name in ("portfolio_value", "currency_var", "var_pct_of_value")],
-        text_field(answer, "$.interpretation.portfolioRiskLevel"),
-        _listed(list_field(answer, "$.interpretation.keyInsights"), bullet),
-        _listed(list_field(answer, "$.riskDrivers"), risk_line),
-        _listed(list_field(answer, "$.recommendations"), advice_line),
-        _listed(list_field(answer, "$.hedgingStrategies"), hedge_line),
-        text_field(answer, "$.diversificationAnalysis.currentLevel"),
-        _listed(list_field(answer, "$.diversificationAnalysis.concentrationRisks"), bullet),
+        portfolio=F.coalesce("portfolio_name", "cik"),
+        summary=text_field(answer, "$.executiveSummary"),
+        risk_level=text_field(answer, "$.interpretation.portfolioRiskLevel"),
+        insights=_bullets(answer, "$.interpretation.keyInsights"),
+        risks=_listed(list_field(answer, "$.riskDrivers"), risk_line),
+        recommendations=_listed(list_field(answer, "$.recommendations"), advice_line),
+        hedges=_listed(list_field(answer, "$.hedgingStrategies"), hedge_line),
+        diversification=text_field(answer, "$.diversificationAnalysis.currentLevel"),
+        concentrations=_bullets(answer, "$.diversificationAnalysis.concentrationRisks"),
+        **{name: fixed(name, 2) for name in ("portfolio_value", "currency_var", "var_pct_of_value")},
     )
     return F.when(F.isnotnull(answer), report)
 
@@ -152,24 +149,21 @@ def regime_report(occurrence: DataFrame, answers: DataFrame) -> DataFrame:
     def of_regime(section: str, name: str) -> Column:
         return F.format_string(f"$.{section}.regime_%d.{name}", "regime")
 
-    label = text_field("answer", of_regime("regime_labels", "label"))
-    section = _filled(
+    label = filled("{label}", label=text_field("answer", of_regime("regime_labels", "label")))
+    section = filled(
         _REGIME_SECTION,
-        "regime",
-        label,
-        fixed("pct_of_total", 1),
-        text_field("answer", of_regime("regime_labels", "description")),
-        text_field("answer", of_regime("investment_implications", "positioning")),
-        _names("answer", of_regime("investment_implications", "best_factors")),
+        label=label,
+        share=fixed("pct_of_total", 1),
+        description=text_field("answer", of_regime("regime_labels", "description")),
+        positioning=text_field("answer", of_regime("investment_implications", "positioning")),
+        best_factors=_names("answer", of_regime("investment_implications", "best_factors")),
     )
-    factors = [
-        F.max(_names("answer", f"$.factor_analysis.{n}")).alias(n) for n in ("diversifiers", "regime_dependent_factors")
-    ]
-    regimes = F.sort_array(F.collect_list(F.struct("regime", shown(label).alias("label"), section.alias("text"))))
-    markets = occurrence.join(answers, "series_id").groupBy("series_id", "status", "error")
-    markets = markets.agg(regimes.alias("regimes"), *factors)
-    report = _filled(
-        _REGIME_REPORT, "series_id", F.array_join("regimes.text", "\n\n"), "diversifiers", "regime_dependent_factors"
+    by_market = occurrence.join(answers, "series_id").groupBy("series_id", "status", "error")
+    markets = by_market.agg(
+        F.sort_array(F.collect_list(F.struct("regime", label.alias("label"), section.alias("text")))).alias("regimes"),
+        F.max(_names("answer", "$.factor_analysis.diversifiers")).alias("diversifiers"),
+        F.max(_names("answer", "$.factor_analysis.regime_dependent_factors")).alias("dependent"),
     )
     labels = F.array_join("regimes.label", ", ").alias("labels")
-    return markets.select("series_id", "status", "error", labels, report.alias("report"))
+    report = filled(_REGIME_REPORT, regimes=F.array_join("regimes.text", "\n\n")).alias("report")
+    return markets.select("series_id", "status", "error", labels, report)

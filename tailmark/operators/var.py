@@ -113,7 +113,7 @@ def estimated_var(scenarios: Scenarios, levels: Sequence[float], rank_error: flo
     """VaR from a quantile sketch, off by at most ``rank_error`` of the dates in rank."""
     n_dates = len(scenarios.calendar)
     quantiles = [(tail_size(level, n_dates) + 0.5) / max(n_dates, 1) for level in levels]
-    sketch = F.percentile_approx("pnl", quantiles, math.ceil(2 / rank_error))
+    sketch = F.percentile_approx("pnl", quantiles, math.ceil(5 / rank_error))
     estimates = scenarios.pnl_by_date().groupBy(*scenarios.keys).agg(sketch.alias("var_estimate"))
     by_level = F.inline(F.arrays_zip(constant_array(levels, "double").alias("ci"), "var_estimate"))
     return estimates.select(*scenarios.keys, by_level).selectExpr(

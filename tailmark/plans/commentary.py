@@ -6,7 +6,7 @@ A reply that failed or holds no usable JSON keeps its row, with its ``status`` a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailmark.functions.json_text import json_object, list_field, text_field
@@ -129,7 +129,7 @@ def trade_advice(
         .union(asking("hedges", losing, max_hedge_cost=max_hedge_cost))
     )
 
-    def first_of(*names: str):
+    def first_of(*names: str) -> Column:
         return F.coalesce(*[text_field("item", f"$.{name}") for name in names])
 
     lists = F.coalesce(*[list_field("answer", f"$.{name}") for name in ("trades", "rebalancing_trades", "hedges")])
@@ -181,7 +181,7 @@ def stress_proposals(
     scenarios = replies.with_scenarios(_answers(requests, model, output_folder(spark, output), policy))
     described = [text_field("item", f"$.{name}").alias(name) for name in ("description", "probability")]
     return scenarios.select(
-        "cik", "scenario_no", "status", "error", "scenario", *described, "projected_value", "potential_loss"
+        "cik", "scenario_no", "status", "error", "scenario", *described, "projected_value", replies.potential_loss()
     )
 
 
@@ -198,9 +198,8 @@ def regime_interpretation(
     output = output_folder(spark, output)
     analysis, regime = factor_regimes(spark, data_dir, detector, n_regimes), ["series_id", "regime"]
     metrics, occurrence = formatted(analysis.metrics), checkpoint(analysis.occurrence)
-    described = occurrence.join(
-        prompts.gather(metrics, regime, "factors", metrics.drop(*regime).columns), regime, "left"
-    )
+    performance = prompts.gather(metrics, regime, "factors", metrics.drop(*regime).columns)
+    described = occurrence.join(performance, regime, "left")
     facts = prompts.gather(described, ["series_id"], "regimes", described.drop("series_id").columns)
     answers = _answers(prompts.requests(facts, ["series_id"], "regime"), model, output, policy)
     return stored(reports.regime_report(occurrence, answers), f"{output}/regime_reports")

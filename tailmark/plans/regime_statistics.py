@@ -1,7 +1,7 @@
 """Jobs that describe regimes and prepare their features.
 
-The statistics here use regimes from a rule on the size of the market factor's move, so that they can be
-compared across markets and runs. The same operators describe the regimes of any fitted detector.
+The statistics take ``labels``, the table that a regime analysis wrote. Without it they use a rule on the
+size of the market factor's move, whose three regimes mean the same in every market and every run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,50 +21,56 @@ TYPICAL_MOVES = (0.0, 1.0, 2.0)
 N_REGIMES = len(TYPICAL_MOVES)
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete factor rows, as fractions, with the rule's ``regime`` and ``probabilities``."""
-    rows = by_nearest_size(complete_rows(read_table(spark, data_dir, "factor_returns")), "mkt_rf", TYPICAL_MOVES)
-    return as_fractions(by_size_of_move(rows, "mkt_rf", MOVE_BOUNDS))
+def _labelled(spark: SparkSession, data_dir: str, labels: str | None) -> DataFrame:
+    """Complete factor rows, as fractions, with their ``regime`` and ``probabilities``."""
+    rows = complete_rows(read_table(spark, data_dir, "factor_returns"))
+    if labels:
+        return as_fractions(rows.join(spark.read.parquet(labels), KEY))
+    return as_fractions(by_size_of_move(by_nearest_size(rows, "mkt_rf", TYPICAL_MOVES), "mkt_rf", MOVE_BOUNDS))
 
 
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_long(_labelled(spark, data_dir), ["series_id", "regime", "probabilities"])
+def _observations(spark: SparkSession, data_dir: str, labels: str | None) -> DataFrame:
+    return to_long(_labelled(spark, data_dir, labels), ["series_id", "regime", "probabilities"])
 
 
-def regime_metrics_hard(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_metrics_hard(spark: SparkSession, data_dir: str, labels: str | None = None) -> DataFrame:
     """How every factor performs within every regime, from labels."""
-    return statistics.hard_metrics(_observations(spark, data_dir))
+    return statistics.hard_metrics(_observations(spark, data_dir, labels))
 
 
-def regime_metrics_soft(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_metrics_soft(spark: SparkSession, data_dir: str, labels: str | None = None) -> DataFrame:
     """How every factor performs within every regime, from probabilities."""
-    return statistics.soft_metrics(_observations(spark, data_dir))
+    return statistics.soft_metrics(_observations(spark, data_dir, labels))
 
 
-def regime_sharpe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_sharpe_table(
+    spark: SparkSession, data_dir: str, labels: str | None = None, n_regimes: int = N_REGIMES
+) -> DataFrame:
     """Every market's Sharpe ratios, with factors as rows and regimes as columns."""
-    return statistics.sharpe_table(regime_metrics_hard(spark, data_dir), N_REGIMES)
+    return statistics.sharpe_table(regime_metrics_hard(spark, data_dir, labels), n_regimes)
 
 
-def format_regime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_regime_metrics(spark: SparkSession, data_dir: str, labels: str | None = None) -> DataFrame:
     """The table of factor performance by regime, as text for readers."""
-    return statistics.formatted(regime_metrics_hard(spark, data_dir))
+    return statistics.formatted(regime_metrics_hard(spark, data_dir, labels))
 
 
-def regime_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_characteristics(spark: SparkSession, data_dir: str, labels: str | None = None) -> DataFrame:
     """Each regime's mean daily factor returns, from labels and from probabilities."""
-    return statistics.characteristics(_observations(spark, data_dir))
+    return statistics.characteristics(_observations(spark, data_dir, labels))
 
 
-def regime_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_occurrence(
+    spark: SparkSession, data_dir: str, labels: str | None = None, n_regimes: int = N_REGIMES
+) -> DataFrame:
     """How often and when each regime occurs in every market, and which regime follows it."""
-    return statistics.occurrence(_labelled(spark, data_dir), N_REGIMES)
+    return statistics.occurrence(_labelled(spark, data_dir, labels), n_regimes)
 
 
-def regime_factor_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_factor_covariance(spark: SparkSession, data_dir: str, labels: str | None = None) -> DataFrame:
     """Factor covariances and correlations within each regime that has at least two dates."""
     keys = ["series_id", "regime"]
-    pairs = covariance_matrix(_labelled(spark, data_dir), keys, FIVE_FACTORS, with_correlation=True)
+    pairs = covariance_matrix(_labelled(spark, data_dir, labels), keys, FIVE_FACTORS, with_correlation=True)
     return pairs.where("n_dates >= 2").select(*keys, "factor_i", "factor_j", "n_dates", "covariance", "correlation")
 
 

@@ -3,10 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tailmark.runtime import concurrently, distinct_values
-from tailmark.sources.files import read_stored, write_table
+from tailmark.sources.files import batched_listing, empty_table, reader, write_table
+from tailmark.sources.folders import partition_folder
 
 MAX_PARTITIONS = 100_000
 
@@ -30,4 +30,8 @@ class Ledger:
             lambda: distinct_values(rows, self.partition, MAX_PARTITIONS),
             lambda: write_table(rows, self.path, partition_by=[self.partition], append=True),
         )
-        return read_stored(spark, self.path, rows.schema).where(F.col(self.partition).isin(touched))
+        if not touched:
+            return empty_table(spark, rows.schema)
+        paths = [f"{self.path}/{partition_folder(self.partition, str(value))}" for value in touched]
+        with batched_listing(spark):
+            return reader(spark, "parquet", basePath=self.path).schema(rows.schema).load(paths)

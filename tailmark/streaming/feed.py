@@ -23,9 +23,7 @@ def follow(
 
     A batch that was under way when the job stopped is applied again, so applying it must be idempotent.
     """
-    stream = spark.readStream.schema(SCHEMAS[table]).option(
-        "maxFilesPerTrigger", pace.max_files_per_batch
-    ).parquet(landing)
+    stream = spark.readStream.load(landing, "parquet", SCHEMAS[table], maxFilesPerTrigger=pace.max_files_per_batch)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch)).trigger(**trigger)
     writer.start(checkpointLocation=f"{output}/progress").awaitTermination()

@@ -12,13 +12,14 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session in which a failed task is tried once more, as on a cluster."""
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "8",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", options)
+    session = build_session("local[*, 2]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -95,9 +95,8 @@ def test_trade_advice_has_a_row_per_proposal(spark, awkward):
 
 
 def test_regime_reports_show_the_named_and_the_unnamed_regimes(spark, awkward):
-    reports = commentary.regime_interpretation(
-        spark, awkward, echoing_model(), detector="kmeans", n_regimes=2
-    ).collect()
+    model = echoing_model()
+    reports = commentary.regime_interpretation(spark, awkward, model, detector="kmeans", n_regimes=2).collect()
     assert len(reports) == 4
     assert all(
         row.labels == "text, n/a" and "Regime 0: text (" in row.report and "Diversifiers: factor" in row.report

@@ -4,6 +4,7 @@ import json
 
 import pytest
 from pyarrow import parquet
+from pyspark import TaskContext
 
 from tailmark import runtime
 from tailmark.plans import holdings, market_data
@@ -69,6 +70,22 @@ def test_a_large_folder_is_written_by_several_tasks(spark, tmp_path, session_opt
     assert_same_rows(read_stored(spark, str(tmp_path), rows.schema), rows)
 
 
+def test_a_task_that_dies_while_writing_doubles_and_loses_nothing(spark, tmp_path, monkeypatch):
+    runs = task_files._runs
+
+    def dying_runs(batches, keys):
+        for count, run in enumerate(runs(batches, keys)):
+            if count == 3 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost for the test")
+            yield run
+
+    monkeypatch.setattr(task_files, "_runs", dying_runs)
+    rows = spark.range(400).selectExpr("id", "string(id % 40) AS key")
+    task_files.write_folders(rows, {"parquet": str(tmp_path)}, ["key"])
+    assert list(tmp_path.glob("*/.*")), "the first attempt should have left a hidden draft"
+    assert_same_rows(read_stored(spark, str(tmp_path), rows.schema), rows)
+
+
 @pytest.fixture
 def tree(tmp_path) -> str:
     # The last three files are damaged on purpose.
@@ -173,9 +190,8 @@ def test_stress_results_are_exported_per_portfolio(spark, awkward, tmp_path):
     records = [
         json.loads(line) for file in tmp_path.glob("stress_results/*.json") for line in file.read_text().splitlines()
     ]
-    assert {
-        (record["cik"], case["scenario"]): case["loss"] for record in records for case in record["scenarios"]
-    } == losses
+    exported = {(record["cik"], case["scenario"]): case["loss"] for record in records for case in record["scenarios"]}
+    assert exported == losses
 
 
 def test_a_table_without_its_columns_is_refused(spark, tmp_path):

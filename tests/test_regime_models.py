@@ -14,6 +14,7 @@ from tailmark.operators.regimes.markov import HiddenMarkov
 from tailmark.operators.regimes.mixture import Mixture
 from tailmark.operators.regimes.neural import Network
 from tailmark.plans import market_data_sql, regime_analysis, regime_models, regime_statistics_sql, shared_sql
+from tailmark.plans.regime_statistics import regime_metrics_soft
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import day, frame
 
@@ -179,6 +180,8 @@ def test_fitted_markov_models_have_converged_and_give_the_labels(spark, awkward,
     }
     from_kept_models = regime_models.predict_regimes(spark, awkward, f"{tmp_path}/fit/models", "hmm")
     assert list(in_date_order(from_kept_models).regime) == list(labels.regime)
+    described = regime_metrics_soft(spark, awkward, labels=f"{tmp_path}/analysis/labels")
+    assert_same_rows(described, spark.read.parquet(f"{tmp_path}/analysis/metrics"))
 
 
 def test_supplied_models_label_every_series(spark, awkward):
@@ -196,9 +199,7 @@ def test_supplied_models_label_every_series(spark, awkward):
 def test_pooled_mixtures_are_fitted_on_all_rows(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(pooled, "SEED_ROWS", 400)
     z = np.vstack(list(series_of(awkward).values()))
-    criteria = regime_models.gmm_model_selection(
-        spark, awkward, str(tmp_path), max_regimes=3
-    ).orderBy("n_regimes").collect()
+    criteria = sorted(regime_models.gmm_model_selection(spark, awkward, str(tmp_path), max_regimes=3).collect())
     models = spark.read.parquet(f"{tmp_path}/models").orderBy("n_params").collect()
     assert criteria[0].log_likelihood == approx(one_gaussian(z, 1e-6), rel=1e-12)
     assert [row.is_best for row in criteria] == [row.bic == min(row.bic for row in criteria) for row in criteria]
@@ -264,9 +265,8 @@ def test_bull_bear_distances_are_those_over_all_stocks(spark, awkward):
 def test_market_feature_mixture_has_converged(spark, awkward):
     features = run_sql(f"{regime_statistics_sql.MARKET_FEATURES} ORDER BY trade_date", awkward).to_pandas()
     z = z_scores(features.drop(columns="trade_date").to_numpy())
-    memberships = in_date_order(
-        regime_analysis.market_feature_regimes(spark, awkward)
-    )[[*PROBABILITIES, "p3"]].to_numpy()
+    labels = in_date_order(regime_analysis.market_feature_regimes(spark, awkward))
+    memberships = labels[[*PROBABILITIES, "p3"]].to_numpy()
     again, total = posteriors(z, *reestimated(z, memberships, 1e-6))
     assert np.abs(again - memberships).mean() < 1e-3 and total > one_gaussian(z, 1e-6)
 

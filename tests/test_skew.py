@@ -15,9 +15,8 @@ ONLY_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adapti
 
 
 def tasks_holding(rows, condition: str) -> int:
-    return rows.selectExpr(
-        f"IF({condition}, spark_partition_id(), NULL) AS task"
-    ).selectExpr("count(DISTINCT task)").first()[0]
+    tasks = rows.selectExpr(f"IF({condition}, spark_partition_id(), NULL) AS task")
+    return tasks.selectExpr("count(DISTINCT task)").first()[0]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])

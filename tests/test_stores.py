@@ -2,6 +2,7 @@
 
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from tailmark.operators.filings import as_stored_lines
@@ -59,16 +60,18 @@ def test_a_merge_that_stops_while_publishing_loses_nothing(spark, awkward, tmp_p
         filer_store.FilerBuckets(spark, f"{tmp_path}/holdings"), as_stored_lines
     )
     store.seed(read_table(spark, awkward, "holdings"))
-    untouched = data_files(tmp_path / "holdings/lines/part=2025Q1-0")
+    untouched = data_files(tmp_path / "holdings/lines/part=2025Q1-0of4")
     with stopped_before_writing(filer_store, "lines"):
         filings.merge_filings_into_holdings(spark, awkward, str(tmp_path))
     # Spark removes an old partition just before it moves the new one in.
-    shutil.rmtree(tmp_path / "holdings/lines/part=2025Q3-0")
+    shutil.rmtree(tmp_path / "holdings/lines/part=2025Q3-0of4")
 
     expected = run_sql(filings_sql.MERGE_FILINGS_INTO_HOLDINGS, awkward)
     for _ in range(2):
         assert_same_rows(filings.merge_filings_into_holdings(spark, awkward, str(tmp_path)), expected)
-    assert untouched and data_files(tmp_path / "holdings/lines/part=2025Q1-0") == untouched
+    assert untouched and data_files(tmp_path / "holdings/lines/part=2025Q1-0of4") == untouched
+    with pytest.raises(ValueError, match="not written with 5 buckets"):
+        filer_store.FilerBuckets(spark, f"{tmp_path}/holdings", n_buckets=5).replace(store.read())
 
 
 def test_closes_do_not_depend_on_the_order_of_batches(spark, awkward, tmp_path):
