@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tailmark.conventions import MARKET_INDEX
 from tailmark.functions.numbers import as_column, constant_array, finite
-from tailmark.runtime import checkpoint, distinct_values
+from tailmark.runtime import checkpoint, concurrently, distinct_values
 
 # Four centuries of trading days. This bounds every per-date table that is collected or broadcast.
 MAX_DATES = 100_000
@@ -82,11 +82,27 @@ def latest_closes(bars: DataFrame) -> DataFrame:
     return latest.withColumn("close_price", finite("close_price"))
 
 
+def _closes_by_ticker(bars: DataFrame) -> tuple[Calendar, DataFrame]:
+    """Each ticker's ``closes``: the finite closes that count, with their ``date_index``, in date order.
+
+    One shuffle by ticker is enough if no ticker has many more bars than there are dates. Otherwise
+    superseded bars are dropped first, so that a hot ticker's bars never gather in one task.
+    """
+    sizes = bars.groupBy("ticker").count().selectExpr("coalesce(max(count), 0)")
+    calendar, [(most_bars,)] = concurrently(bars.sparkSession, lambda: Calendar.of(bars), sizes.collect)
+    if most_bars > 2 * len(calendar):
+        bars = latest_closes(bars)
+    bar = F.struct("date_index", "bar_id", finite("close_price").alias("close_price"))
+    by_ticker = calendar.with_index(bars).repartition("ticker").groupBy("ticker")
+    tickers = by_ticker.agg(F.sort_array(F.collect_list(bar)).alias("bars"))
+    is_superseded = "bar.date_index <=> get(bars, i + 1).date_index"
+    closes = f"filter(bars, (bar, i) -> bar.close_price IS NOT NULL AND NOT {is_superseded}) AS closes"
+    return calendar, tickers.selectExpr("ticker", closes)
+
+
 def price_history(bars: DataFrame, carry_forward: bool = False) -> History:
     """Each ticker's ``price`` on every date. A gap is null, or the previous close if carried forward."""
-    calendar = Calendar.of(bars)
-    closes = "sort_array(collect_list(IF(close_price IS NULL, NULL, struct(date_index, close_price)))) AS closes"
-    tickers = calendar.with_index(latest_closes(bars)).groupBy("ticker").agg(F.expr(closes))
+    calendar, tickers = _closes_by_ticker(bars)
 
     def date_of_close(place: str) -> str:
         return f"coalesce(get(closes, {place}).date_index, {len(calendar)})"
