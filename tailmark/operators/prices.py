@@ -71,6 +71,7 @@ class History:
         return self.calendar.by_date(vector, [], "ret").drop("date_index")
 
     def checkpointed(self, *arrays: str) -> "History":
+        """The same history with only the given arrays, computed once."""
         return History(self.calendar, checkpoint(self.rows.select("ticker", *arrays)))
 
 

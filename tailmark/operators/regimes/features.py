@@ -60,10 +60,8 @@ def market_features(stocks: History) -> DataFrame:
     longest = max(window for _, window in MARKET_FEATURES.values())
     figures = [F.expr(f"{figure} AS {name}") for name, (figure, _) in MARKET_FEATURES.items()]
     daily = stocks.by_date("ret").groupBy("date_index").agg(*figures)
-    spread = daily.selectExpr("*", f"explode(sequence(0, {longest - 1})) AS age")
-    full = spread.withColumn("today", F.expr("date_index + age")).where(
-        f"today BETWEEN {longest - 1} AND {n_dates - 1}"
-    )
+    aged = daily.selectExpr("*", f"explode(sequence(0, {longest - 1})) AS age")
+    full = aged.withColumn("today", F.expr("date_index + age")).where(f"today BETWEEN {longest - 1} AND {n_dates - 1}")
     means = [
         F.expr(f"avg({name}) FILTER (WHERE age < {window}) AS {name}") for name, (_, window) in MARKET_FEATURES.items()
     ]

@@ -99,6 +99,7 @@ class HiddenMarkov:
         return _normalized(before * after, axis=0), moves, float(log_likelihood)
 
     def most_likely_path(self, z: np.ndarray) -> np.ndarray:
+        """The regime of each date on the most likely whole path."""
         steps = np.log(self._chances(len(z))) + log_densities(z, self.means, self.covariances)
         best = _running(steps, _best_chain)[0]
         came_from = (best[:, None, :-1] + steps[..., 1:]).argmax(axis=0)

@@ -72,7 +72,7 @@ def advised_trades(replies: DataFrame) -> DataFrame:
 def with_held_flag(advice: DataFrame, holdings: DataFrame) -> DataFrame:
     """Add ``is_held``: whether the filer's current file has the ticker."""
     held = file_lines(holdings, current_only=True).selectExpr("cik", "ticker", "true AS is_held").distinct()
-    flagged = lookup(advice, held, ["cik", "ticker"], spread_by="reply_id")
+    flagged = lookup(advice, held, ["cik", "ticker"], spread_by="reply_id", costly=True)
     return flagged.selectExpr(*advice.columns, "coalesce(is_held, false) AS is_held")
 
 
@@ -94,7 +94,7 @@ def potential_loss() -> Column:
 
 def stress_losses(replies: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each proposed scenario's loss against the filer's current value, with its first affected assets."""
-    valued = lookup(_answers(replies, "stress"), portfolio_values(holdings), ["cik"], spread_by="reply_id")
+    valued = lookup(_answers(replies, "stress"), portfolio_values(holdings), ["cik"], spread_by="reply_id", costly=True)
     scenarios = with_scenarios(valued).where("scenario_no > 0")
     assets = F.posexplode_outer(F.slice(list_field("item", "$.affectedAssets"), 1, HEADLINE_COUNT))
     return scenarios.select("*", assets.alias("asset_slot", "asset")).select(

@@ -15,6 +15,7 @@ from tailmark.runtime import checkpoint, concurrently
 
 
 def return_vectors(bars: DataFrame) -> tuple[Calendar, Vectors]:
+    """The calendar, and every ticker's returns ready to be sent to tiles."""
     history = return_history(bars)
     return history.calendar, Vectors.of(history.rows, ["ticker"], "ret")
 
@@ -89,6 +90,7 @@ class Scenarios:
         return self._sum(whole).union(self.split_pnl) if split else self._sum(whole)
 
     def pnl_by_date(self) -> DataFrame:
+        """The same as one row per portfolio and date."""
         return self.calendar.by_date(self.pnl(), self.keys, "pnl")
 
     def contributions_by_date(self) -> DataFrame:

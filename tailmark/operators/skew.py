@@ -45,16 +45,21 @@ class JoinSide(NamedTuple):
         return cls(table.hint("broadcast" if is_small else "merge"), is_small)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left", costly: bool = False
+) -> DataFrame:
     """Join rows with hot keys to a table that has few rows per key.
 
     A small table is broadcast. Otherwise each hot key's rows are spread over tasks by ``spread_by``, a
-    column that varies among them, and only those keys' table rows are copied.
+    column that varies among them, and only those keys' table rows are copied. Finding the hot keys
+    reads the rows once more, so rows that are ``costly`` to compute are checkpointed first.
     """
     keys = list(on)
     table, is_small = JoinSide.of(table)
     if is_small:
         return rows.join(table, keys, how)
+    if costly:
+        rows = checkpoint(rows)
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * task_count(rows.sparkSession)))
     hot = rows.groupBy(*keys).count().where(f"count > {ROWS_PER_SALT}")
     hot = hot.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)

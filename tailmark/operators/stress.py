@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailmark.functions.numbers import constant_array, finite, or_zero, ratio
-from tailmark.operators.holdings import file_lines, portfolio_values
+from tailmark.operators.holdings import file_lines
 from tailmark.operators.skew import lookup
-from tailmark.runtime import distinct_values
+from tailmark.runtime import checkpoint, distinct_values
 
 # Every portfolio gets a row per scenario, so the list of names is sent to every task.
 MAX_SCENARIOS = 100_000
@@ -20,13 +20,13 @@ def current_shocks(shocks: DataFrame) -> DataFrame:
 
 def revalue(holdings: DataFrame, shocks: DataFrame) -> DataFrame:
     """Each filer's current lines under each scenario, even one that hits none. A gain is a negative loss."""
-    held = file_lines(holdings, current_only=True).groupBy("cik", "ticker")
-    held = held.agg(F.expr("sum(market_value) AS value"), F.expr("count(*) AS n_lines"))
+    lines = file_lines(holdings, current_only=True).groupBy("cik", "ticker")
+    held = checkpoint(lines.agg(F.expr("sum(market_value) AS value"), F.expr("count(*) AS n_lines")))
     hits = lookup(held, current_shocks(shocks), ["ticker"], spread_by="cik", how="inner").groupBy("cik", "scenario")
     hits = hits.agg(F.expr("sum(value * shock / 100) AS gain"), F.expr("sum(n_lines) AS n_shocked"))
 
     names = constant_array(distinct_values(shocks, "scenario", MAX_SCENARIOS), "string")
-    cases = portfolio_values(holdings).withColumn("scenario", F.explode(names))
+    cases = held.groupBy("cik").agg(F.expr("sum(value) AS total_value")).withColumn("scenario", F.explode(names))
     outcomes = cases.join(hits, ["cik", "scenario"], "left")
     outcomes = outcomes.withColumns({name: or_zero(name) for name in ("total_value", "gain", "n_shocked")})
     return outcomes.select(

@@ -82,7 +82,7 @@ def sale_effects(scenarios: Scenarios, sales: DataFrame, case: str, level: float
     listed = sales.select(case, *keys, "ticker").distinct()
     lists, pnl = concurrently(
         sales.sparkSession,
-        lambda: GroupedRows.of(lookup(listed, weights, [*keys, "ticker"], spread_by=case), [case, *keys]),
+        lambda: GroupedRows.of(lookup(listed, weights, [*keys, "ticker"], spread_by=case, costly=True), [case, *keys]),
         lambda: Vectors.of(scenarios.pnl(), keys, "pnl"),
     )
     tiles, _ = lists.tile(n_dates, may_split=False)

@@ -125,7 +125,7 @@ def write_named_portfolios(
     names = environment.portfolio_names(portfolios.where("company_name <> ''"))
     positions = holdings.current_positions(lines.withColumn("cik", unpadded("cik"))).where("ticker IS NOT NULL")
     shortened = "concat(left(portfolio_name, 40), '~', md5(portfolio_name))"
-    assets = lookup(positions, names, ["cik"], spread_by="ticker", how="inner").selectExpr(
+    assets = lookup(positions, names, ["cik"], spread_by="ticker", how="inner", costly=True).selectExpr(
         "cik",
         "ticker AS asset",
         "market_value AS asset_value",

@@ -62,4 +62,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read and check several tables side by side."""
     return concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names])

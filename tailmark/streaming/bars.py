@@ -34,6 +34,7 @@ def stream_latest_quotes(spark: SparkSession, landing: str, output: str, pace: P
 
 
 def _month_ends(closes: DataFrame) -> DataFrame:
+    """Per ticker and month: how many dates are usable, and the latest two of them."""
     usable = "collect_list(IF(close_price IS NULL, NULL, struct(trade_date, close_price)))"
     return closes.groupBy("ticker", "month").agg(
         F.expr("count(close_price) AS n_dates"), F.expr(f"slice(sort_array({usable}, false), 1, 2) AS latest")
