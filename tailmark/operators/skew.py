@@ -58,10 +58,15 @@ def lookup(
     table, is_small = JoinSide.of(table)
     if is_small:
         return rows.join(table, keys, how)
-    if costly:
-        rows = checkpoint(rows)
+    return salted_join(checkpoint(rows) if costly else rows, table, keys, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str, counts: DataFrame | None = None
+) -> DataFrame:
+    """A shuffled join that spreads each hot key. ``counts`` has the rows' ``count`` by key, if that is known."""
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * task_count(rows.sparkSession)))
-    hot = rows.groupBy(*keys).count().where(f"count > {ROWS_PER_SALT}")
+    hot = (rows.groupBy(*keys).count() if counts is None else counts).where(f"count > {ROWS_PER_SALT}")
     hot = hot.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
     hot = F.broadcast(checkpoint(hot.select(F.struct(*keys).alias("_hot_key"), salts.alias("_salts"))))
 
