@@ -1,7 +1,7 @@
 """Cutting a task's Arrow batches to a bounded size, and ragged arrays as values with offsets."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,13 @@ CHUNK_BYTES = 2**19
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Slices that hold about ``CHUNK_BYTES`` of text, or one longer text."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + 64
-        for start, stop in pairwise(run_offsets(np.cumsum(sizes) // CHUNK_BYTES)):
-            yield batch.slice(start, stop - start)
+        for part in bounded_parts(pc.binary_length(batch[column]).to_numpy()):
+            yield batch[part]
+
+
+def bounded_parts(sizes: np.ndarray) -> Iterator[slice]:
+    """Slices of rows whose sizes in bytes, with a little extra for each row, add up to about ``CHUNK_BYTES``."""
+    return starmap(slice, pairwise(run_offsets(np.cumsum(sizes + np.int64(64)) // CHUNK_BYTES).tolist()))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -34,3 +34,13 @@ class PrefixHashes:
 
     def spans(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         return (self.sums[ends] - self.sums[starts]) * self.inverse_powers[starts]
+
+
+def sliding_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The index of the least of every ``width`` consecutive hashes, by their high halves and then the leftmost."""
+    least = hashes.view(np.int64) & -(2**32) | np.arange(len(hashes))
+    covered = 1
+    while step := min(covered, width - covered):
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    return least & 0xFFFFFFFF

@@ -1,0 +1,101 @@
+"""Where paragraphs begin and end: at line breaks, and around passages that were pasted into running text.
+
+A pasted passage has no line break to show for it, and the lines around its copies are not similar. Its bounds come from
+winnowing (Schleimer, Wilkerson and Aiken, 2003): of the *seeds*, or long runs of words, in each passage-sized window,
+the one of least hash is chosen, so every copy of a passage chooses the same seeds within it.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tailmark.llm.batches import (
+    as_ragged,
+    as_structs,
+    bounded_parts,
+    flat_bytes,
+    flat_lists,
+    owners,
+    run_offsets,
+    text_chunks,
+)
+from tailmark.llm.documents import KEY, KEY_SCHEMA
+from tailmark.llm.hashing import sliding_minima
+from tailmark.llm.saved import save
+from tailmark.llm.words import Words
+
+
+def split_paragraphs(texts: DataFrame, min_words: int, passage_words: int) -> DataFrame:
+    """A row per paragraph of each keyed text, with the paragraph's ``text`` and its ``start`` and ``end`` in bytes.
+
+    Paragraphs are the lines of ``min_words`` or more, and both copies of each repeated passage, which may overlap them.
+    A repeat of ``passage_words`` is always found, to within a quarter of that many words at each end. One of under
+    three quarters of that length never is.
+    """
+    with_passages = save(_passages(texts, passage_words)).attach(texts, KEY, "left")
+    schema = f"{texts.drop('text').schema.toDDL()}, start long, end long, text string"
+    return with_passages.mapInArrow(partial(_cut, min_words), schema)
+
+
+def _passages(texts: DataFrame, passage_words: int) -> DataFrame:
+    """By document, the ``passages`` in which its seeds run in step with the first occurrences of the same seeds."""
+    schema = f"{KEY_SCHEMA}, seeds array<struct<seed: long, start: long, size: long>>"
+    lists = texts.select(*KEY, "text").mapInArrow(partial(_list_seeds, passage_words), schema)
+    seeds = lists.select(*KEY, F.inline("seeds"))
+    counts = save(seeds.groupBy("seed").count().where("count > 1"))
+    shared = save(counts.attach(seeds, ["seed"], "left_semi", spread_by="doc_order", counts=counts.rows)).rows
+    shared, own = shared.withColumn("end", F.expr("start + size")), F.struct(*KEY, "start", "end")
+    firsts = save(shared.groupBy("seed").agg(F.min(own).alias("first")))
+    later = firsts.attach(shared, ["seed"], spread_by="doc_order", counts=counts.rows).where(F.col("first") != own)
+
+    step = F.expr("struct(first.doc_order, first.doc_digest, start - first.start AS shift)")
+    in_step = Window.partitionBy(*KEY, "step").orderBy("start")
+    n_gaps = F.count_if(F.col("start") > F.lag("end").over(in_step)).over(in_step)
+    runs = later.withColumn("step", step).withColumn("run", n_gaps).groupBy(*KEY, "step", "run")
+    copy = F.expr("struct(doc_order, doc_digest, min(start) AS start, max(end) AS end)")
+    source = F.expr("struct(step.doc_order, step.doc_digest, min(first.start) AS start, max(first.end) AS end)")
+    both = runs.agg(F.array(copy, source).alias("both")).select(F.inline("both"))
+    return both.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("passages"))
+
+
+def _list_seeds(passage_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's chosen seeds. Of equal seeds in a row, as periodic text has, only the first is listed."""
+    slack = passage_words // 4
+    seed_words = passage_words - slack
+    for chunk in text_chunks(batches):
+        words = Words.of(chunk["text"], ascii_case=True)
+        hashes, offsets = words.shingles(seed_words)
+        text_at, least = owners(offsets), sliding_minima(hashes, slack + 1)
+        least = least[text_at[: len(least)] == text_at[slack:]]
+        chosen = least[run_offsets(hashes[least], text_at[least])[:-1]]
+        text = text_at[chosen]
+        first_word = chosen - offsets[text] + words.offsets[text]
+        starts, ends = words.starts[first_word], words.ends[first_word + seed_words - 1]
+        seeds = as_structs(seed=hashes[chosen].view(np.int64), start=starts - words.origins[text], size=ends - starts)
+        yield chunk.select(KEY).append_column("seeds", as_ragged(np.searchsorted(chosen, offsets), seeds))
+
+
+def _cut(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        data, offsets = flat_bytes(chunk["text"])
+        breaks = np.flatnonzero(data == ord("\n"))
+        starts, ends = np.sort(np.r_[offsets[:-1], breaks + 1]), np.sort(np.r_[breaks, offsets[1:]])
+        is_visible = np.append(data > ord(" "), False)
+        opens_word = is_visible & ~np.roll(is_visible, 1)
+        opens_word[starts] = is_visible[starts]
+        word_starts = np.flatnonzero(opens_word)
+        is_long = np.searchsorted(word_starts, ends) - np.searchsorted(word_starts, starts) >= max(min_words, 1)
+
+        passages, text = flat_lists(chunk["passages"])
+        starts = np.r_[starts[is_long], offsets[text] + passages.field("start").to_numpy()]
+        ends = np.r_[ends[is_long], offsets[text] + passages.field("end").to_numpy()]
+        text, content = np.searchsorted(offsets, starts, "right") - 1, data.tobytes()
+        rows = chunk.drop_columns(["text", "passages"]).take(text)
+        rows = rows.append_column("start", starts - offsets[text]).append_column("end", ends - offsets[text])
+        for part in bounded_parts(ends - starts):
+            bounds = zip(starts[part].tolist(), ends[part].tolist())
+            yield rows[part].append_column("text", pa.array([content[start:end] for start, end in bounds], pa.string()))

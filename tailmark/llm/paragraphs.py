@@ -1,15 +1,20 @@
 """Removing paragraphs that repeat, exactly or nearly, anywhere earlier in a corpus."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailmark.llm.banding import Banding, bands_for_recall, cluster_texts
 from tailmark.llm.documents import KEY, keyed, text_of
 from tailmark.llm.hashing import odd_numbers
+from tailmark.llm.paragraph_bounds import split_paragraphs
 from tailmark.llm.saved import save
 from tailmark.llm.shingle_bags import Bags
 
+# A byte that UTF-8 never uses, which marks where something was removed.
+_GAP = b"\xff"
+
 
 def min_hash(bags: Bags, length: int) -> np.ndarray:
     """Each bag's least element under ``length`` permutations of the hashes."""
@@ -22,42 +27,54 @@ def repeated_paragraphs(
     threshold: float = 0.8,
     shingle_words: int = 5,
     min_words: int = 20,
+    passage_words: int = 50,
     band_rows: int = 4,
     recall: float = 0.999,
 ) -> DataFrame:
-    """The paragraphs that repeat an earlier one: ``KEY``, ``doc_id``, ``line``, ``first_doc_id`` and ``first_line``.
+    """The paragraphs that repeat an earlier one: ``KEY``, ``doc_id``, ``start``, ``end`` and their ``first`` place.
 
-    A paragraph is a line, numbered from 0, with at least ``min_words`` words between white space; shorter lines recur
-    by chance. Paragraphs are linked when the exact Jaccard index of their shingles reaches ``threshold``, and the first
-    of each connected cluster, by ``doc_id`` and line, is the original. The bands are tuned so that a pair right at the
-    threshold is found with probability ``recall``. The rows of a repeated document do not repeat each other.
+    A paragraph is a line with at least ``min_words`` words between white space, since shorter lines recur by chance,
+    or a repeated passage of about ``passage_words`` or more wherever it stands (see ``split_paragraphs``). Paragraphs
+    are linked when the exact Jaccard index of their shingles reaches ``threshold``. The first of each connected
+    cluster, by ``doc_id`` and start, is the original, and the others are repeats unless they overlap it. The bands are
+    tuned so that a pair right at the threshold is found with probability ``recall``. The rows of a repeated document
+    do not repeat each other.
     """
     n_bands = bands_for_recall(threshold, band_rows, recall)
     banding = Banding(min_hash, n_bands, band_rows, threshold, shingle_words, weighted=False)
-    lines = keyed(docs, "doc_id", F.split(text_of(), "\n").alias("lines"))
-    lines = lines.select(*KEY, "doc_id", F.posexplode("lines").alias("line", "text"))
-    rows = cluster_texts(lines.where(F.col("text").rlike(rf"^\s*+(?:\S++\s++){{{min_words - 1}}}\S")), banding)
-    own = F.struct(*KEY, "line", "doc_id")
-    clusters = rows.groupBy("cluster").agg(F.min(own).alias("first"), F.count("*").alias("count"))
-    clustered = save(clusters.where("count > 1").drop("count")).attach(rows, ["cluster"], spread_by="doc_order")
-    return clustered.where(F.col("first") != own).selectExpr(
-        *KEY, "doc_id", "line", "first.doc_id AS first_doc_id", "first.line AS first_line"
-    )
+    texts = keyed(docs, "doc_id", text_of().alias("text"))
+    rows = cluster_texts(split_paragraphs(texts, min_words, passage_words), banding)
+    first = F.min(F.struct(*KEY, "start", "end", "doc_id"))
+    clusters = save(rows.groupBy("cluster").agg(first.alias("first"), F.count("*").alias("count")).where("count > 1"))
+    clustered = clusters.attach(rows, ["cluster"], spread_by="doc_order", counts=clusters.rows)
+    repeats = clustered.where("doc_order != first.doc_order OR doc_digest != first.doc_digest OR start >= first.end")
+    return repeats.select(*KEY, "doc_id", "start", "end", F.col("first").dropFields(*KEY).alias("first"))
 
 
 def remove_repeated_paragraphs(docs: DataFrame, **options: float) -> DataFrame:
-    """Each row's ``doc_id`` and ``text`` without its ``repeated_paragraphs``, ``n_removed`` and ``n_chars_removed``.
+    """Each row's ``doc_id`` and ``text`` without its ``repeated_paragraphs``, and ``n_chars_removed``.
 
-    A paragraph goes with its line break. Everything else stays as it is, and a null text comes back empty.
+    A line of which nothing is left goes with its line break. All else stays as it is, and a null text comes back empty.
     """
-    removals = repeated_paragraphs(docs, **options).groupBy(*KEY).agg(F.collect_set("line").alias("removed"))
-    rows = save(removals).attach(keyed(docs, "doc_id", text_of().alias("original")), KEY, "left")
-    rows = rows.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("original", "\n")))
-    remaining = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
-    text = F.array_join(F.transform(remaining, lambda line: F.col("lines")[line]), "\n")
-    return rows.withColumn("text", F.coalesce(text, "original")).select(
-        "doc_id",
-        "text",
-        F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_removed"),
-        (F.length("original") - F.length("text")).cast("long").alias("n_chars_removed"),
-    )
+
+    @F.arrow_udf("string")
+    def shortened(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array((_without(text.as_py(), some.as_py()) for text, some in zip(texts, spans)), pa.string())
+
+    spans = F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")
+    removals = save(repeated_paragraphs(docs, **options).groupBy(*KEY).agg(spans))
+    rows = removals.attach(keyed(docs, "doc_id", text_of().alias("original")), KEY, "left")
+    affected = F.when(F.col("spans").isNotNull(), F.col("original").cast("binary"))
+    rewritten = rows.withColumn("text", F.coalesce(shortened(affected, "spans"), "original"))
+    return rewritten.selectExpr("doc_id", "text", "bigint(length(original) - length(text)) AS n_chars_removed")
+
+
+def _without(text: bytes | None, spans: list[list[int]] | None) -> bytes | None:
+    if text is None:
+        return None
+    pieces, done = [], 0
+    for start, end in spans:
+        pieces.append(text[done:start])
+        done = max(done, end)
+    lines = _GAP.join([*pieces, text[done:]]).split(b"\n")
+    return b"\n".join(line for line in lines if not line or line.strip(_GAP)).replace(_GAP, b"")

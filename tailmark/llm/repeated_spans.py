@@ -33,7 +33,7 @@ from tailmark.llm.batches import (
     whole_groups,
 )
 from tailmark.llm.documents import KEY, KEY_SCHEMA, keyed
-from tailmark.llm.hashing import PrefixHashes
+from tailmark.llm.hashing import PrefixHashes, sliding_minima
 from tailmark.llm.saved import Saved, save
 from tailmark.llm.suffix_sort import sort_suffixes
 from tailmark.runtime import spread
@@ -86,17 +86,12 @@ class _Segments(NamedTuple):
         data, text_offsets = flat_bytes(texts)
         anchor_bytes = length // 3
         hashes = PrefixHashes(data).spans(slice(None, -anchor_bytes), slice(anchor_bytes, None)).view(np.int64)
-        least = hashes & -(2**32) | np.arange(len(hashes))
-        covered, n_choices = 1, length - anchor_bytes + 1
-        while step := min(covered, n_choices - covered):
-            least = np.minimum(least[:-step], least[step:])
-            covered += step
+        least = sliding_minima(hashes, length - anchor_bytes + 1)
         edges = np.union1d(run_offsets(least), np.minimum(text_offsets, len(least)))
         text = np.searchsorted(text_offsets, edges[:-1], "right") - 1
         n_windows = np.minimum(edges[1:], text_offsets[text + 1] - length + 1) - edges[:-1]
         firsts, n_windows = edges[:-1][n_windows > 0], n_windows[n_windows > 0]
-        positions = least[firsts] & 0xFFFFFFFF
-        offsets = np.searchsorted(firsts, text_offsets)
+        positions, offsets = least[firsts], np.searchsorted(firsts, text_offsets)
         return cls(data, text_offsets, offsets, firsts, n_windows, positions, hashes[positions])
 
     def chosen(self, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:

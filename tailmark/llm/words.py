@@ -27,9 +27,13 @@ STOP_WORDS = frozenset(
 
 
 class Words(NamedTuple):
-    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``offsets[t]`` to the next."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``offsets[t]`` to the next.
+
+    Text ``t`` itself begins at ``data[origins[t]]``.
+    """
 
     data: np.ndarray
+    origins: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
@@ -44,7 +48,7 @@ class Words(NamedTuple):
         edges = np.flatnonzero(np.diff(in_word, append=False)) + 1
         starts, ends = edges[0::2].copy(), edges[1::2].copy()
         hashes = scrambled(PrefixHashes(data).spans(starts, ends))
-        return cls(data, starts, ends, np.searchsorted(starts, text_offsets), hashes)
+        return cls(data, text_offsets[:-1] + 1, starts, ends, np.searchsorted(starts, text_offsets), hashes)
 
     @property
     def counts(self) -> np.ndarray:
