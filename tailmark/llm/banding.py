@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from tailmark.llm.batches import as_ragged, offsets_of, text_chunks, whole_groups
 from tailmark.llm.components import connected_components
+from tailmark.llm.documents import KEY
 from tailmark.llm.hashing import odd_numbers, scrambled
 from tailmark.llm.saved import Saved, save
 from tailmark.llm.shingle_bags import BagMatcher, Bags
@@ -46,19 +47,21 @@ def bands_for_recall(threshold: float, band_rows: int, recall: float) -> int:
     return 1 if threshold == 1 else int(np.ceil(np.log1p(-recall) / np.log1p(-(threshold**band_rows))))
 
 
-def cluster_texts(units: DataFrame, banding: Banding) -> DataFrame:
-    """Replace the ``text`` of rows that have a ``doc_order`` by a ``cluster``, the same for all linked texts.
+def cluster_texts(sources: DataFrame, units: DataFrame, banding: Banding) -> DataFrame:
+    """Replace the ``text`` of the units by a ``cluster``, the same for all linked texts.
 
-    Two texts are linked if they are equal, or share a bucket and reach the threshold. Equal texts are verified once,
-    and only texts that share a bucket with a different text are read a second time.
+    A unit is the bytes from ``start`` to ``end`` of the text that has its ``KEY`` in ``sources``. Two texts are linked
+    if they are equal, or share a bucket and reach the threshold. Equal texts are verified once, and only texts that
+    share a bucket with a different text are fetched again for that.
     """
     units = units.withColumn("fingerprint", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
     schema = units.drop("text").schema.add("buckets", ArrayType(LongType()))
-    signed = save(units.mapInArrow(partial(_sign, banding), schema)).rows
-    texts = save(_colliding_texts(units, signed).withColumn("node", F.monotonically_increasing_id()))
-    linked = _link(texts, banding).select("fingerprint", F.unhex(F.hex("component")).alias("cluster"))
-    rows = save(linked).attach(signed, ["fingerprint"], "left", spread_by="doc_order")
-    return rows.withColumn("cluster", F.coalesce("cluster", "fingerprint")).drop("fingerprint", "buckets")
+    signed = units.mapInArrow(partial(_sign, banding), schema)
+    signed = save(signed.withColumn("node", F.monotonically_increasing_id())).rows
+    linked = _link(save(_colliding_texts(sources, signed)), banding)
+    clusters = save(linked.select("fingerprint", F.unhex(F.hex("component")).alias("cluster")))
+    rows = clusters.attach(signed.drop("node", "buckets"), ["fingerprint"], "left", spread_by="doc_order")
+    return rows.withColumn("cluster", F.coalesce("cluster", "fingerprint")).drop("fingerprint")
 
 
 def _sign(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,17 +75,16 @@ def _sign(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield chunk.drop_columns("text").append_column("buckets", lists)
 
 
-def _colliding_texts(units: DataFrame, signed: DataFrame) -> DataFrame:
-    """Each distinct text that shares ``buckets`` with other texts."""
-    entries = signed.select("fingerprint", "doc_order", F.explode("buckets").alias("bucket"))
-    tag = F.hash("fingerprint")
-    mixed = entries.groupBy("bucket").agg((F.min(tag) != F.max(tag)).alias("is_mixed")).where("is_mixed")
-    colliding = save(mixed.select("bucket")).attach(entries, ["bucket"], "left_semi", spread_by="doc_order")
-    wanted = colliding.groupBy("fingerprint").agg(
-        F.min("doc_order").alias("doc_order"), F.collect_set("bucket").alias("buckets")
-    )
-    found = save(wanted).attach(units, ["fingerprint", "doc_order"])
-    return found.select("fingerprint", "text", "buckets").dropDuplicates(["fingerprint"])
+def _colliding_texts(sources: DataFrame, signed: DataFrame) -> DataFrame:
+    """One ``node`` of each distinct text that shares ``buckets`` with other texts."""
+    entries = signed.select("node", F.hash("fingerprint").alias("tag"), F.explode("buckets").alias("bucket"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("count"), F.expr("min(tag) != max(tag) AS is_mixed"))
+    colliding = save(sizes.where("is_mixed")).shuffled_to(entries, ["bucket"], "left_semi", spread_by="node")
+    nodes = colliding.groupBy("node").agg(F.collect_set("bucket").alias("buckets")).join(signed.drop("buckets"), "node")
+    wanted = nodes.groupBy("fingerprint").agg(F.min(F.struct("node", *KEY, "start", "end", "buckets")).alias("unit"))
+    found = save(wanted.select("fingerprint", "unit.*")).shuffled_to(sources, KEY)
+    text = "string(substring(binary(text), start + 1, end - start)) AS text"
+    return found.selectExpr("node", "fingerprint", "buckets", text).dropDuplicates(["node"])
 
 
 def _link(texts: Saved, banding: Banding) -> DataFrame:

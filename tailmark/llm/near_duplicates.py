@@ -50,7 +50,8 @@ def near_duplicate_groups(
     """
     n_bands = bands_for_recall(threshold, band_rows, recall)
     banding = Banding(prob_min_hash, n_bands, band_rows, threshold, shingle_words, weighted=True)
-    rows = cluster_texts(keyed(docs, "doc_id", text_of().alias("text")), banding)
+    texts = keyed(docs, "doc_id", text_of().alias("text"))
+    rows = cluster_texts(texts, texts.selectExpr("*", "0 AS start", "octet_length(text) AS end"), banding)
     own = F.struct(*KEY, "doc_id")
     groups = rows.groupBy("cluster").agg(F.min(own).alias("first"), F.count("*").alias("count"))
     grouped = save(groups.where("count > 1")).attach(rows, ["cluster"], "left", spread_by="doc_order")

@@ -36,7 +36,7 @@ def split_paragraphs(texts: DataFrame, min_words: int, passage_words: int) -> Da
     A repeat of ``passage_words`` is always found, to within a quarter of that many words at each end. One of under
     three quarters of that length never is.
     """
-    with_passages = save(_passages(texts, passage_words)).attach(texts, KEY, "left")
+    with_passages = save(_passages(texts, passage_words)).shuffled_to(texts, KEY, "left")
     schema = f"{texts.drop('text').schema.toDDL()}, start long, end long, text string"
     return with_passages.mapInArrow(partial(_cut, min_words), schema)
 
@@ -47,10 +47,10 @@ def _passages(texts: DataFrame, passage_words: int) -> DataFrame:
     lists = texts.select(*KEY, "text").mapInArrow(partial(_list_seeds, passage_words), schema)
     seeds = lists.select(*KEY, F.inline("seeds"))
     counts = save(seeds.groupBy("seed").count().where("count > 1"))
-    shared = save(counts.attach(seeds, ["seed"], "left_semi", spread_by="doc_order", counts=counts.rows)).rows
+    shared = save(counts.shuffled_to(seeds, ["seed"], "left_semi", spread_by="doc_order")).rows
     shared, own = shared.withColumn("end", F.expr("start + size")), F.struct(*KEY, "start", "end")
-    firsts = save(shared.groupBy("seed").agg(F.min(own).alias("first")))
-    later = firsts.attach(shared, ["seed"], spread_by="doc_order", counts=counts.rows).where(F.col("first") != own)
+    firsts = save(shared.groupBy("seed").agg(F.min(own).alias("first"), F.count("*").alias("count")))
+    later = firsts.shuffled_to(shared, ["seed"], spread_by="doc_order").where(F.col("first") != own)
 
     step = F.expr("struct(first.doc_order, first.doc_digest, start - first.start AS shift)")
     in_step = Window.partitionBy(*KEY, "step").orderBy("start")

@@ -43,10 +43,10 @@ def repeated_paragraphs(
     n_bands = bands_for_recall(threshold, band_rows, recall)
     banding = Banding(min_hash, n_bands, band_rows, threshold, shingle_words, weighted=False)
     texts = keyed(docs, "doc_id", text_of().alias("text"))
-    rows = cluster_texts(split_paragraphs(texts, min_words, passage_words), banding)
+    rows = cluster_texts(texts, split_paragraphs(texts, min_words, passage_words), banding)
     first = F.min(F.struct(*KEY, "start", "end", "doc_id"))
     clusters = save(rows.groupBy("cluster").agg(first.alias("first"), F.count("*").alias("count")).where("count > 1"))
-    clustered = clusters.attach(rows, ["cluster"], spread_by="doc_order", counts=clusters.rows)
+    clustered = clusters.shuffled_to(rows, ["cluster"], spread_by="doc_order")
     repeats = clustered.where("doc_order != first.doc_order OR doc_digest != first.doc_digest OR start >= first.end")
     return repeats.select(*KEY, "doc_id", "start", "end", F.col("first").dropFields(*KEY).alias("first"))
 
@@ -63,7 +63,7 @@ def remove_repeated_paragraphs(docs: DataFrame, **options: float) -> DataFrame:
 
     spans = F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")
     removals = save(repeated_paragraphs(docs, **options).groupBy(*KEY).agg(spans))
-    rows = removals.attach(keyed(docs, "doc_id", text_of().alias("original")), KEY, "left")
+    rows = removals.shuffled_to(keyed(docs, "doc_id", text_of().alias("original")), KEY, "left")
     affected = F.when(F.col("spans").isNotNull(), F.col("original").cast("binary"))
     rewritten = rows.withColumn("text", F.coalesce(shortened(affected, "spans"), "original"))
     return rewritten.selectExpr("doc_id", "text", "bigint(length(original) - length(text)) AS n_chars_removed")

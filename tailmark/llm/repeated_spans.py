@@ -58,14 +58,14 @@ def remove_repeated_spans(docs: DataFrame, length: int = 100, shard_segments: in
     texts = keyed(docs, "doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
     marks = _shared_segments(texts, length, shard_segments)
 
-    segments = marks.attach(texts.drop("doc_id"), KEY).mapInArrow(partial(_cut_segments, length), _SEGMENTS)
+    segments = marks.shuffled_to(texts.drop("doc_id"), KEY).mapInArrow(partial(_cut_segments, length), _SEGMENTS)
     distinct = save(_earliest(segments, "anchor", "lead", "is_crowded", "bytes")).rows
     shards = spread(distinct.where("NOT is_crowded"), "anchor").sortWithinPartitions("anchor")
     originals = shards.mapInArrow(partial(_find_originals, length), f"{KEY_SCHEMA}, start long, end long")
     originals = originals.unionByName(_crowded_originals(distinct.where("is_crowded"), length))
 
     edges = originals.groupBy(*KEY).agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("original_edges"))
-    marked = save(marks.rows.drop("crowded").join(edges, KEY, "left")).attach(texts, KEY, "left").drop(*KEY)
+    marked = save(marks.rows.drop("crowded").join(edges, KEY, "left")).shuffled_to(texts, KEY, "left").drop(*KEY)
     result = marked.mapInArrow(partial(_remove, length), f"{texts.select('doc_id').schema.toDDL()}, {_RESULT}")
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
@@ -111,7 +111,7 @@ def _shared_segments(texts: DataFrame, length: int, shard_segments: int) -> Save
     lists = texts.drop("doc_id").mapInArrow(list_anchors, f"{KEY_SCHEMA}, anchors array<long>")
     anchors = lists.select(*KEY, F.posexplode("anchors").alias("number", "anchor"))
     shared = save(anchors.groupBy("anchor").count().where("count > 1"))
-    found = shared.attach(anchors, ["anchor"], spread_by="doc_order", counts=shared.rows)
+    found = shared.shuffled_to(anchors, ["anchor"], spread_by="doc_order")
     crowded = F.when(F.col("count") > shard_segments, F.col("number"))
     lists = [F.collect_set("number").alias("shared"), F.collect_set(crowded).alias("crowded")]
     return save(found.groupBy(*KEY).agg(*lists))

@@ -26,21 +26,21 @@ class Saved(NamedTuple):
     n_rows: int
     n_bytes: int
 
-    def attach(
-        self,
-        rows: DataFrame,
-        on: Sequence[str],
-        how: str = "inner",
-        spread_by: str | None = None,
-        counts: DataFrame | None = None,
+    def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str | None = None) -> DataFrame:
+        """As ``shuffled_to``, but by a broadcast if this table is small and the session allows broadcasts."""
+        if self.n_bytes <= BROADCAST_BYTES and rows.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0:
+            return rows.join(F.broadcast(self.rows), list(on), how)
+        return self.shuffled_to(rows, on, how, spread_by)
+
+    def shuffled_to(
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str | None = None
     ) -> DataFrame:
-        """Join ``rows`` to this table, which is broadcast if it is small and the session allows broadcasts.
+        """Join ``rows`` to this table by a shuffle, as suits a table that holds a fair share of any corpus.
 
-        Where ``rows`` may have hot keys, ``spread_by`` names a column by which a shuffled join salts them.
+        Where ``rows`` may have hot keys, ``spread_by`` names a column by which they are salted. They are found from
+        this table's ``count`` of the rows by key if it has one, and otherwise by counting.
         """
-        if self.n_bytes <= BROADCAST_BYTES and rows.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0:
-            return rows.join(F.broadcast(self.rows), list(on), how)
-        table = self.rows.hint("merge")
+        table, counts = self.rows.hint("merge"), self.rows if "count" in self.rows.columns else None
         return salted_join(rows, table, on, spread_by, how, counts) if spread_by else rows.join(table, list(on), how)
 
 
