@@ -82,8 +82,13 @@ def _announced_by(words: str, n_between: int) -> str:
     return rf"(?i)(?<![a-z]){_any_of(words)}(?:[\W_]++[^\W_]++){{0,{n_between}}}[\W_]*+$"
 
 
+def _is_called_harmless(span: Column) -> Column:
+    return span["before"].rlike(_announced_by(_HARMLESS_CUES, 1))
+
+
 def format_vote(span: Column) -> Column:
-    return _vote(_matches(span, "value", _FORMATS), span["value"].rlike(_PLACEHOLDER))
+    """Digests and order numbers are written like keys and accounts, so the format says nothing where one is named."""
+    return _vote(_matches(span, "value", _FORMATS) & ~_is_called_harmless(span), span["value"].rlike(_PLACEHOLDER))
 
 
 def checksum_vote(span: Column) -> Column:
@@ -96,7 +101,7 @@ def gazetteer_vote(span: Column) -> Column:
 
 def cue_vote(span: Column) -> Column:
     cues = {kind: _announced_by(words, 1 if kind == "name" else 2) for kind, words in _CUES.items()}
-    return _vote(_matches(span, "before", cues), span["before"].rlike(_announced_by(_HARMLESS_CUES, 1)))
+    return _vote(_matches(span, "before", cues), _is_called_harmless(span))
 
 
 def setting_vote(span: Column) -> Column:
