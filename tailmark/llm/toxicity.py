@@ -207,7 +207,7 @@ def _calibrated(model: ToxicityModel, ratios: np.ndarray, labels: np.ndarray) ->
     if len(values) < 2:
         return model._replace(threshold=float(values[0]) + 1)
     best = np.argmin(np.cumsum(np.bincount(places, 2 * labels - 1))[:-1])
-    ordinary, toxic = np.sort(ratios[labels == 0]), np.sort(ratios[labels == 1])
-    gap, share = values[best + 1] - values[best], (ordinary.std() + 1e-9) / (ordinary.std() + toxic.std() + 2e-9)
-    threshold = values[best] + gap * np.clip(share, 0.05, 0.95)
+    ordinary, toxic = ratios[labels == 0], ratios[labels == 1]
+    spreads = [np.ptp(np.quantile(some, [0.25, 0.75])) + 1e-12 for some in (ordinary, toxic)]
+    threshold = values[best] + (values[best + 1] - values[best]) * np.clip(spreads[0] / sum(spreads), 0.02, 0.98)
     return model._replace(threshold=float(threshold), scale=float(abs(threshold - np.median(ordinary)) / 20 + 1e-15))
