@@ -148,5 +148,5 @@ def _opened(parent: _Element, tag: str, source: str) -> _Element:
         zone = FURNITURE if is_header and _CONTENT_WORDS.isdisjoint(words) else parent.zone
     is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
     is_unseen = is_hidden or tag in _UNSEEN_TAGS or (is_named_furniture and tag in _INLINE_TAGS)
-    is_link = tag == "a" and "href" in attributes
-    return _Element(tag, zone, parent.is_heading or is_heading, parent.is_link or is_link, parent.is_unseen or is_unseen)
+    is_link = parent.is_link or (tag == "a" and "href" in attributes)
+    return _Element(tag, zone, parent.is_heading or is_heading, is_link, parent.is_unseen or is_unseen)

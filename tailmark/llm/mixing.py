@@ -112,7 +112,7 @@ def _target(sources: DataFrame, budget: float, max_repeats: int) -> Column:
 def _refined(sized: DataFrame, quotas: Saved, width_bits: int, step_bits: int) -> DataFrame:
     """Split each source's boundary bucket, and move its threshold up to the part in which its target is reached.
 
-    When that part is a single draw, it is taken if that comes nearer to the target, and nothing is ``missing`` any more.
+    When that part is a single draw, it is taken if that comes nearer to the target, and nothing is left ``missing``.
     """
     above = F.col("draw") - F.col("threshold")
     rows = quotas.attach(sized, ["origin"], spread_by="draw")

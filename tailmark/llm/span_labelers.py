@@ -35,7 +35,7 @@ _GIVEN_NAMES = _any_of(
     """
 )
 _STREET_TYPES = _any_of("Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Terrace Way")
-_INSTITUTIONS = _any_of("Airport Bank City College Company Foundation Hospital Inc License Ltd Museum School University")
+_NOT_PEOPLE = _any_of("Airport Bank City College Company Foundation Hospital Inc License Ltd Museum School University")
 
 # What marks a value as a known one of its kind: mail hosts, card issuers, key prefixes, street types and names.
 _LISTED = {
@@ -49,7 +49,7 @@ _LISTED_AS_HARMLESS = {
     "email": r"(?i)^" + _any_of("info noreply no-reply postmaster support") + "@",
     "ip": r"^(?:0|127|255)\.",
     "local_phone": r"^\(?8(?:00|77|88)\b",
-    "name": rf"\b{_INSTITUTIONS}\b",
+    "name": rf"\b{_NOT_PEOPLE}\b",
 }
 
 # Words that announce each kind, and words that announce a harmless number or code.

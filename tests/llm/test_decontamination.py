@@ -14,8 +14,8 @@ def benchmark(spark, items):
 
 def test_hits_match_brute_force(spark):
     long_item = words(1, 30)
-    items = [(2, prose(1, 30)), (10, prose(1, 12)), (10, prose(1, 12)), (3, "Öl"), (4, "Red-green BLUE"), (5, "x " * 12)]
-    items += [(6, None), (7, "?!"), (None, "nameless item"), (8, prose(2, 7))]
+    items = [(2, prose(1, 30)), (10, prose(1, 12)), (10, prose(1, 12)), (3, "Öl"), (4, "Red-green BLUE")]
+    items += [(5, "x " * 12), (6, None), (7, "?!"), (None, "nameless item"), (8, prose(2, 7))]
     texts = {
         0: f"{prose(3)} {', '.join(long_item[5:19]).replace('a', 'A')}! {prose(4)} {prose(1, 10)}",
         1: " ".join(long_item[:9]),
@@ -26,7 +26,8 @@ def test_hits_match_brute_force(spark):
         6: " ".join(long_item[20:]),
         **odd_texts(20),
     }
-    found = find_contamination(documents(spark, [*texts.items(), (3, texts[3]), (None, texts[4])]), benchmark(spark, items))
+    docs = documents(spark, [*texts.items(), (3, texts[3]), (None, texts[4])])
+    found = find_contamination(docs, benchmark(spark, items))
     expected = brute_force.contamination(texts | {None: texts[4]}, items)
     rows = found.select("doc_id", "n_words", "hit_words", "item_ids").collect()
     assert len(rows) == len(texts) + 2 and {row[0]: row[1:] for row in rows} == expected

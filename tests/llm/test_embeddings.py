@@ -14,7 +14,7 @@ def test_links_match_brute_force(spark, width, tile_rows):
     """Clusters and a chain whose cosines straddle the threshold, a crowd of near copies, and exact copies."""
     rng = np.random.default_rng(width)
     centres = rng.normal(size=(30, width))
-    chain = np.outer(np.cos(np.arange(8) * 0.4), np.eye(width)[0]) + np.outer(np.sin(np.arange(8) * 0.4), np.eye(width)[1])
+    chain = np.array([[np.cos(0.4 * step), np.sin(0.4 * step)] for step in range(8)]) @ np.eye(2, width)
     clusters = np.repeat(centres[2:], 8, axis=0) + 0.33 * rng.normal(size=(224, width))
     crowd, copies = centres[0] + 0.05 * rng.normal(size=(150, width)), np.tile(clusters[0], (60, 1))
     matrix = np.vstack([chain * 1e-20, clusters, crowd * 1e20, copies, rng.normal(size=(50, width))])

@@ -25,7 +25,7 @@ PERSONAL = {
     "pay 4111 1111 1111 1111 or +1 (212) 555-0134.": "pay [CARD] or [PHONE].",
     "4111111111111111@10.2.3.4": "[EMAIL]",
 }
-HARMLESS = [f"commit {KEY}", "order 1234567812345678", "due 2024-02-29", "the Maple Syrup", "supercalifragilisticexpiali"]
+HARMLESS = [f"commit {KEY}", "order 1234567812345678", "due 2024-02-29", "the Maple Syrup", "twentyodd" * 3]
 
 
 @pytest.fixture(scope="module")

@@ -84,7 +84,8 @@ def test_reports_carry_the_digests_of_what_was_found(spark, texts, corpus):
 
 
 @pytest.mark.parametrize(
-    ("job", "label", "n_folds", "fold"), [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 4, 2)]
+    ("job", "label", "n_folds", "fold"),
+    [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 4, 2)],
 )
 def test_classifiers_are_accurate_on_the_held_out_sample(spark, sample, job, label, n_folds, fold):
     found = keyed(job(spark, sample), "doc_id", "held_out", "predicted")

@@ -9,11 +9,10 @@ from tailmark.llm.repeated_spans import remove_repeated_spans
 from tailmark.llm.suffix_sort import sort_suffixes
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, odd_texts, prose
-from tests.rows import keyed
 
 
 def removals(result) -> dict:
-    return {key: (list(map(tuple, spans)), kept) for key, (spans, kept) in keyed(result, "doc_id", "spans", "kept").items()}
+    return {row.doc_id: (list(map(tuple, row.spans)), row.kept) for row in result.collect()}
 
 
 @settings(deadline=None, max_examples=60, database=None)
