@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from tailmark.operators.factor_returns import KEY, to_long
 from tailmark.operators.prices import History
 from tailmark.operators.regimes import statistics
-from tailmark.operators.regimes.detection import FittedRegimes, detect, fit_each_series, model_type
-from tailmark.operators.regimes.features import embed_dates
+from tailmark.operators.regimes.cross_section import fit_dates
+from tailmark.operators.regimes.detection import FittedRegimes, detect, model_type
 from tailmark.runtime import checkpoint
 
 
 @dataclass(frozen=True)
 class RegimeAnalysis:
-    """Fitted models, each date's label, and the probability-weighted description of each regime."""
+    """Fitted models, each date's label, and the description of each regime."""
 
     models: DataFrame
     labels: DataFrame
@@ -26,32 +26,39 @@ class RegimeAnalysis:
 
     @classmethod
     def of_series(
-        cls, rows: DataFrame, factors: Mapping[str, str], detector: str, n_regimes: int, **settings
+        cls,
+        rows: DataFrame,
+        factors: Mapping[str, str],
+        detector: str,
+        n_regimes: int,
+        hard_labels: bool = False,
+        **settings,
     ) -> "RegimeAnalysis":
-        """Analyse each series on its own. ``rows`` has one row per series and date and a column per factor."""
+        """Analyse each series on its own. ``rows`` has one row per series and date and a column per factor.
+
+        Statistics weigh each date by its probabilities, or with ``hard_labels`` count it in its own regime alone.
+        """
         model_type(detector)
         rows = checkpoint(rows)
         fitted = detect(rows, factors, detector, n_regimes, **settings)
-        observations = to_long(rows.join(fitted.labels.hint("merge"), KEY), ["series_id", "probabilities"], factors)
-        return cls._described(fitted, observations, n_regimes)
+        labelled = rows.join(fitted.labels.hint("merge"), KEY)
+        measure = statistics.hard_metrics if hard_labels else statistics.soft_metrics
+        metrics = measure(to_long(labelled, ["series_id", "regime", "probabilities"], factors))
+        return cls._described(fitted, metrics, n_regimes)
 
     @classmethod
-    def of_stocks(
-        cls, stocks: History, detector: str, n_regimes: int, n_components: int | None = None
-    ) -> tuple["RegimeAnalysis", DataFrame]:
-        """Analyse dates by the returns of all stocks, and also return the dates' coordinates that were fitted.
+    def of_stocks(cls, stocks: History, detector: str, n_regimes: int) -> "RegimeAnalysis":
+        """Analyse dates by the returns of all stocks, with probability-weighted statistics.
 
         Each stock stands as a factor in the description. There is one label per date, so labels are broadcast.
         """
-        model_type(detector)
         stocks = stocks.checkpointed("ret")
-        points = checkpoint(embed_dates(stocks, n_components))
-        fitted = fit_each_series(points, detector, n_regimes, min_rows=1)
+        fitted = fit_dates(stocks, detector, n_regimes)
         observations = stocks.by_date("ret").join(F.broadcast(fitted.labels), "trade_date")
-        return cls._described(fitted, observations.withColumnRenamed("ticker", "factor"), n_regimes), points
+        metrics = statistics.soft_metrics(observations.withColumnRenamed("ticker", "factor"))
+        return cls._described(fitted, metrics, n_regimes)
 
     @classmethod
-    def _described(cls, fitted: FittedRegimes, observations: DataFrame, n_regimes: int) -> "RegimeAnalysis":
-        metrics = checkpoint(statistics.soft_metrics(observations))
-        occurrence = statistics.occurrence(fitted.labels, n_regimes)
+    def _described(cls, fitted: FittedRegimes, metrics: DataFrame, n_regimes: int) -> "RegimeAnalysis":
+        metrics, occurrence = checkpoint(metrics), statistics.occurrence(fitted.labels, n_regimes)
         return cls(fitted.models, fitted.labels, metrics, statistics.sharpe_table(metrics, n_regimes), occurrence)

@@ -1,17 +1,13 @@
 """The inputs of regime detectors: one row per ``series_id`` and ``trade_date`` with a feature array ``z``."""
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailmark.functions.arrays import as_lists, as_matrix
 from tailmark.functions.numbers import deviation
 from tailmark.operators.prices import History
 from tailmark.operators.skew import JoinSide
-from tailmark.operators.tiles import add_parts
 
 # Each market feature is the mean of a daily cross-sectional figure over this many dates.
 MARKET_FEATURES = {
@@ -20,9 +16,6 @@ MARKET_FEATURES = {
     "drawdown": ("max(ret) - min(ret)", 30),
 }
 
-# Thirty years of trading days, whose matrix of inner products takes half a gigabyte.
-MAX_EMBEDDED_DATES = 8000
-
 
 def fit_scaling(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     """Each series' ``center``, ``sample_scale`` and ``population_scale``: its columns' means and deviations."""
@@ -72,44 +65,3 @@ def return_quantiles(stocks: History, quantiles: Sequence[float], rank_error: fl
     """Each date's ``n_tickers`` and sketched ``quantiles`` of returns, off by at most ``rank_error`` in rank."""
     sketch = F.percentile_approx("ret", list(quantiles), round(5 / rank_error)).alias("quantiles")
     return stocks.by_date("ret").groupBy("trade_date").agg(F.count("*").alias("n_tickers"), sketch)
-
-
-def embed_dates(stocks: History, n_components: int | None = None) -> DataFrame:
-    """Each date's standardized returns of all stocks, as a short array ``z`` of principal coordinates.
-
-    Distances between dates depend on the stocks only through the dates' inner products. Tasks add those
-    up over their own stocks, and the result has the size of the calendar however many stocks there are.
-    With all components, distances between the arrays equal those between the full vectors.
-    """
-    n_dates = len(stocks.calendar)
-    if n_dates > MAX_EMBEDDED_DATES:
-        raise ValueError(f"At most {MAX_EMBEDDED_DATES} dates can be compared over all stocks, not {n_dates}.")
-
-    def inner_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(z.T @ z for z in (_standardized_rows(as_matrix(batch["ret"], n_dates)) for batch in batches))
-        if np.ndim(total):
-            yield pa.record_batch({"date_index": np.arange(n_dates, dtype=np.int32), "products": as_lists(total)})
-
-    def coordinates(table: pa.Table) -> pa.Table:
-        table = table.sort_by("date_index")
-        points = _principal_coordinates(as_matrix(table["products"]))[:, :n_components]
-        return pa.table({"date_index": table["date_index"], "z": as_lists(points)})
-
-    partial = stocks.rows.select("ret").mapInArrow(inner_products, "date_index int, products array<double>")
-    matrix = add_parts(partial, ["date_index"], ["products"]).withColumn("series_id", F.lit(0).cast("long"))
-    points = matrix.groupBy("series_id").applyInArrow(coordinates, "date_index int, z array<double>")
-    trade_date = stocks.calendar.date_at("date_index").alias("trade_date")
-    return points.select(F.lit(0).cast("long").alias("series_id"), trade_date, "z")
-
-
-def _standardized_rows(returns: np.ndarray) -> np.ndarray:
-    varying = returns[np.ptp(returns, axis=1) > 0]
-    return (varying - varying.mean(axis=1, keepdims=True)) / varying.std(axis=1, keepdims=True)
-
-
-def _principal_coordinates(inner_products: np.ndarray) -> np.ndarray:
-    """Points with the given inner products, widest axis first and each axis with a fixed sign."""
-    variances, axes = (part[..., ::-1] for part in np.linalg.eigh(inner_products))
-    n_real = max(int((variances > 1e-12 * variances[0]).sum()), 1)
-    points = axes[:, :n_real] * np.sqrt(variances[:n_real].clip(0))
-    return points * np.sign(points[np.abs(points).argmax(axis=0), np.arange(n_real)])

@@ -41,13 +41,12 @@ class Centres:
 
     @classmethod
     def fit_pooled(cls, rows: PooledRows, n_regimes: int, seed: int, n_starts: int = N_STARTS) -> "Centres":
-        """Fit all series together. Every pass over the rows advances all the starts."""
+        """Fit all series together. Starts are drawn from all rows, and every pass advances all of them."""
 
         def tally(starts: np.ndarray) -> np.ndarray:
             return rows.total(lambda z: _tally(z, starts).ravel()).reshape(*starts.shape[:2], -1)
 
-        seeded = _local_fits(rows.seed_sample(seed), n_regimes, seed, n_starts)
-        return _tightest(_lloyd(tally, np.array([fit.centres for fit in seeded]), POOLED_TOLERANCE))
+        return _tightest(_lloyd(tally, rows.far_apart(n_starts, n_regimes, seed), POOLED_TOLERANCE))
 
     def predict(self, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         distances = np.sqrt(squared_distances(z, self.centres))

@@ -4,11 +4,12 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 from typing import ClassVar
 
 import numpy as np
 
-from tailmark.operators.regimes.kmeans import DECIMALS, clusters
+from tailmark.operators.regimes.kmeans import DECIMALS, clusters, squared_distances
 from tailmark.operators.regimes.pooled import PooledRows
 
 RIDGE = 1e-6
@@ -16,10 +17,14 @@ MAX_STEPS = 1000
 
 # A fit stops when another step would gain less log-likelihood per row than this.
 TOLERANCE = 1e-4
+POOLED_TOLERANCE = 5e-4
 
 # Starts are compared after a short run to this tolerance (Biernacki, Celeux and Govaert, 2003).
 TRIAL_TOLERANCE = 1e-2
 
+# The edges of the histogram by which pooled rows are ranked on their squared length.
+_SIZES = np.geomspace(1e-3, 1e4, 500)
+
 
 def log_densities(z: np.ndarray, means: np.ndarray, covariances: np.ndarray) -> np.ndarray:
     """The log density of each row under each Gaussian, as regimes by rows."""
@@ -93,12 +98,18 @@ class Mixture:
 
     @classmethod
     def fit_pooled(cls, rows: PooledRows, regime_counts: Sequence[int], seed: int) -> list["Mixture"]:
-        """Fit one mixture per regime count to all series together. Every pass advances all of them."""
-        sample = rows.seed_sample(seed)
-        starts = [cls.fit(sample, n_regimes, seed) for n_regimes in regime_counts]
-        return _expect_and_maximize(
-            lambda models: rows.total(lambda z: _expectations(z, models)), starts, rows.n_rows, TOLERANCE
-        )
+        """Fit one mixture per regime count to all series together, each from the same two kinds of start as ``fit``.
+
+        Starts are made and compared on all rows, and every pass advances all of them.
+        """
+
+        def expect(models: list[Mixture]) -> np.ndarray:
+            return rows.total(lambda z: _expectations(z, models))
+
+        starts = [cls(*gaussians(moments, RIDGE)) for moments in _pooled_starts(rows, regime_counts, seed)]
+        trials = batched(_expect_and_maximize(expect, starts, rows.n_rows, TRIAL_TOLERANCE), 2)
+        best = [max(pair, key=lambda fit: round(fit.log_likelihood / rows.n_rows, DECIMALS)) for pair in trials]
+        return _expect_and_maximize(expect, best, rows.n_rows, POOLED_TOLERANCE)
 
     @property
     def n_params(self) -> int:
@@ -126,6 +137,25 @@ class Mixture:
         return probabilities.argmax(axis=0), probabilities.T
 
 
+def _pooled_starts(rows: PooledRows, regime_counts: Sequence[int], seed: int) -> list[np.ndarray]:
+    """For each count, the moments of the rows split by the nearest of some drawn rows, and of those split by size."""
+
+    def size_class(z: np.ndarray) -> np.ndarray:
+        return np.searchsorted(_SIZES, (z * z).sum(axis=1))
+
+    [drawn] = rows.far_apart(1, max(regime_counts), seed)
+    sizes = rows.total(lambda z: np.bincount(size_class(z), minlength=len(_SIZES) + 1).astype(float))
+    share_smaller = (np.cumsum(sizes) - sizes) / rows.n_rows
+
+    def moments(z: np.ndarray) -> np.ndarray:
+        distances, ranks = squared_distances(z, drawn), share_smaller[size_class(z)]
+        splits = [(n, distances[:, :n].argmin(axis=1), (ranks * n).astype(int)) for n in regime_counts]
+        return weighted_moments(z, np.vstack([softened(labels, n) for n, *both in splits for labels in both])).ravel()
+
+    side = drawn.shape[1] + 1
+    return np.split(rows.total(moments).reshape(-1, side, side), np.cumsum(np.repeat(regime_counts, 2))[:-1])
+
+
 def _expectations(z: np.ndarray, models: Sequence[Mixture]) -> np.ndarray:
     """The log-likelihood and the weighted moments of each model, in one array that adds up over rows."""
     parts = []

@@ -1,7 +1,7 @@
 """Data-parallel passes over the rows of all series, for models that the series share."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from tailmark.functions.arrays import as_lists, as_matrix
 from tailmark.runtime import checkpoint, task_count
 
-# Starting values are chosen on a sample of about this many rows. Fits then run on all rows.
-SEED_ROWS = 4096
-
 # Blocks are small enough for a statistic's working arrays to stay in the processor's cache.
 BLOCK_ROWS = 1000
-TASK_ROWS = 2_000_000
+BLOCK_CELLS = 2**17
+TASK_CELLS = 10_000_000
 
 # Partial sums from more tasks than this are added up by Spark before they are fetched.
 MAX_FETCHED_PARTS = 64
@@ -44,32 +42,46 @@ class PooledRows:
 
         parts = self.blocks.mapInArrow(add_up, "part array<double>")
         if self.n_tasks <= MAX_FETCHED_PARTS:
-            return np.sum([row.part for row in parts.collect()], axis=0)
+            return as_matrix(parts.toArrow()["part"]).sum(axis=0)
         sums = parts.select(F.posexplode("part")).groupBy("pos").sum("col")
         return np.array([value for _, value in sorted(sums.collect())])
 
-    def seed_sample(self, seed: int) -> np.ndarray:
-        """A bounded sample, the same however the rows are ordered or partitioned."""
-        drawn = self.rows.withColumn("draw", F.xxhash64("series_id", "trade_date", F.lit(seed)) / 2.0**64 + 0.5)
-        sample = drawn.where(F.col("draw") <= 2 * SEED_ROWS / self.n_rows).orderBy("draw").limit(SEED_ROWS)
-        return np.array([row.z for row in sample.select("z").collect()])
+    def far_apart(self, n_starts: int, n_points: int, seed: int) -> np.ndarray:
+        """For each start, points drawn from all rows with a chance by their distance from the earlier ones.
+
+        The chance goes by the distance to the power 2, 4 or 8 in turn, so that some starts find small remote groups.
+        Each row waits an exponential time, taken from a hash of its key, at the rate of its weight. The first to
+        arrive is drawn, so the result is the same however the rows are ordered or partitioned.
+        """
+        key, drawn = ", ".join(self.rows.drop("z").columns), [[] for _ in range(n_starts)]
+        for turn in range(n_points):
+            firsts = []
+            for start, points in enumerate(drawn):
+                gaps = [" + ".join(f"pow(z[{i}] - ({x!r}D), 2)" for i, x in enumerate(point)) for point in points]
+                wait = f"-ln((shiftrightunsigned(xxhash64({seed}, {start}, {turn}, {key}), 12) + 0.5D) / {2**52}D)"
+                nearest = f"array_min(array({', '.join(gaps or ['1'])})) + 1e-100"
+                firsts.append(f"min_by(z, ln({wait}) - {2 ** (start % 3)} * ln({nearest}))")
+            for points, point in zip(drawn, self.rows.selectExpr(*firsts).first()):
+                points.append(point)
+        return np.array(drawn)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        blocks = np.array_split(as_matrix(batch["z"]), math.ceil(len(batch) / BLOCK_ROWS))
+        z = as_matrix(batch["z"])
+        blocks = np.array_split(z, min(math.ceil(max(len(z) / BLOCK_ROWS, z.size / BLOCK_CELLS)), len(z)))
         yield pa.record_batch({"n_rows": list(map(len, blocks)), "cells": [block.tobytes() for block in blocks]})
 
 
 @contextmanager
-def pooled(features: DataFrame) -> Iterator[PooledRows]:
+def pooled(features: DataFrame, keys: Sequence[str] = ("series_id", "trade_date")) -> Iterator[PooledRows]:
     """Checkpoint feature rows and keep their blocks cached while a model is fitted."""
     rows = checkpoint(features)
-    n_rows = rows.count()
+    n_rows, n_cells = rows.selectExpr("count(*)", "sum(size(z))").first()
     if not n_rows:
         raise ValueError("There are no complete rows to fit a model on.")
-    n_tasks = max(task_count(rows.sparkSession), math.ceil(n_rows / TASK_ROWS))
-    dealt = rows.repartition(n_tasks, "series_id", "trade_date").select("z")
+    n_tasks = max(task_count(rows.sparkSession), math.ceil(n_cells / TASK_CELLS))
+    dealt = rows.repartition(n_tasks, *keys).select("z")
     blocks = dealt.mapInArrow(_pack, "n_rows long, cells binary").persist()
     try:
         yield PooledRows(rows, blocks, n_rows, n_tasks)

@@ -3,19 +3,23 @@
 Each writes the tables models, labels, metrics, sharpe_table and occurrence.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailmark.conventions import FIVE_FACTORS
-from tailmark.operators.factor_returns import KEY, as_fractions, complete_rows
+from tailmark.functions.dates import parse_date
+from tailmark.functions.text import quoted
+from tailmark.operators.factor_returns import as_fractions, complete_rows
 from tailmark.operators.prices import History, return_history
 from tailmark.operators.regimes.analysis import RegimeAnalysis
 from tailmark.operators.regimes.detection import with_probability_columns
 from tailmark.operators.regimes.features import MARKET_FEATURES, market_features
-from tailmark.operators.regimes.kmeans import distance
-from tailmark.runtime import output_folder
-from tailmark.sources.files import write_tables
-from tailmark.sources.tables import read_table
+from tailmark.operators.skew import lookup
+from tailmark.runtime import checkpoint, output_folder
+from tailmark.sources.files import read_headed, write_tables
+from tailmark.sources.tables import read_table, require_columns
 
 
 def factor_regimes(spark: SparkSession, data_dir: str, detector: str, n_regimes: int) -> RegimeAnalysis:
@@ -41,24 +45,71 @@ def regime_analysis(
     return with_probability_columns(analysis.labels, n_regimes)
 
 
+def own_factor_regimes(
+    spark: SparkSession,
+    table: str,
+    factors: Sequence[str],
+    output: str | None = None,
+    date_column: str = "trade_date",
+    series_column: str | None = None,
+    detector: str = "gmm",
+    n_regimes: int = 3,
+    hard_labels: bool = False,
+    in_percent: bool = False,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Detect regimes in any factor columns of your own table, and return each factor's statistics by regime.
+
+    Each value of ``series_column`` is fitted on its own, or else the whole table as one series. Its distinct rows with
+    a date and finite factors count, and it needs 30 of them. ``z_centre`` is the regime's centre in standard scores.
+    Statistics weigh dates by probability, or with ``hard_labels`` count each date in its own regime alone.
+    """
+    given = read_headed(spark, table, fmt)
+    require_columns(given, filter(None, [date_column, series_column, *factors]), f"Table {table}")
+    names = {f"factor_{place}": name for place, name in enumerate(factors)}
+    date = F.col(quoted(date_column)).cast("string")
+    rows = given.select(
+        F.struct(quoted(series_column) if series_column else F.expr("0L AS series_id")).alias("series"),
+        F.coalesce(parse_date(date), date.try_cast("date")).alias("trade_date"),
+        *[F.col(quoted(name)).try_cast("double").alias(column) for column, name in names.items()],
+    )
+    ids = checkpoint(rows.select("series").distinct().withColumn("series_id", F.monotonically_increasing_id()))
+    rows = complete_rows(lookup(rows, ids, ["series"], spread_by="trade_date"), names)
+    rows = as_fractions(rows, names) if in_percent else rows
+    analysis = RegimeAnalysis.of_series(rows, names, detector, n_regimes, hard_labels)
+
+    def with_series(numbered: DataFrame) -> DataFrame:
+        return numbered.join(ids, "series_id").select("series.*", *numbered.drop("series_id").columns)
+
+    write_tables(output_folder(spark, output), **{name: with_series(rows) for name, rows in vars(analysis).items()})
+    by_regime = F.posexplode("centres" if detector == "kmeans" else "means").alias("regime", "centre")
+    by_factor = F.inline(F.arrays_zip(F.lit(list(factors)).alias("factor"), F.col("centre").alias("z_centre")))
+    centres = analysis.models.select("series_id", by_regime).select("series_id", "regime", by_factor)
+    return with_series(centres.join(analysis.metrics, ["series_id", "regime", "factor"]))
+
+
+def three_factor_regimes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Four k-means regimes in each market's market, size and value factors, with statistics by hard labels."""
+    settings = {"detector": "kmeans", "n_regimes": 4, "hard_labels": True, "in_percent": True}
+    table = f"{data_dir}/factor_returns.parquet"
+    return own_factor_regimes(spark, table, ["mkt_rf", "smb", "hml"], output, series_column="series_id", **settings)
+
+
 def bull_bear_regimes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the dates in two by k-means on the returns of all stocks, with each date's distance to its centre."""
-    analysis, points = RegimeAnalysis.of_stocks(_stocks(spark, data_dir), "kmeans", 2)
+    analysis = RegimeAnalysis.of_stocks(_stocks(spark, data_dir), "kmeans", 2)
     _write(analysis, output)
-    placed = analysis.labels.join(points, KEY).join(analysis.models, "series_id")
-    to_centre = F.expr(distance("z", "centres[regime]")).alias("distance")
-    return with_probability_columns(placed.select("trade_date", "regime", to_centre, "probabilities"), 2)
+    return with_probability_columns(analysis.labels.drop("series_id"), 2)
 
 
 def stock_mixture_regimes(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_regimes: int = 5, n_components: int = 5
+    spark: SparkSession, data_dir: str, output: str | None = None, n_regimes: int = 5
 ) -> DataFrame:
     """Detect regimes with a Gaussian mixture over all stocks' returns, and summarize each stock by regime.
 
-    With more stocks than dates a full covariance matrix is singular, so the mixture is fitted on the
-    leading principal components of the standardized returns.
+    With more stocks than dates a full covariance matrix is singular, so a regime has a mean and a variance per stock.
     """
-    analysis, _ = RegimeAnalysis.of_stocks(_stocks(spark, data_dir), "gmm", n_regimes, n_components)
+    analysis = RegimeAnalysis.of_stocks(_stocks(spark, data_dir), "gmm", n_regimes)
     _write(analysis, output)
     dates = analysis.occurrence.select("regime", "n_dates", "pct_of_total", "first_date", "last_date")
     return analysis.metrics.drop("series_id").withColumnRenamed("factor", "ticker").join(F.broadcast(dates), "regime")

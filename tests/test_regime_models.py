@@ -7,14 +7,18 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from tailmark import cli
 from tailmark.conventions import FIVE_FACTORS
+from tailmark.operators.prices import Calendar, History
 from tailmark.operators.regimes import detection, pooled
+from tailmark.operators.regimes.cross_section import fit_dates
 from tailmark.operators.regimes.kmeans import Centres
 from tailmark.operators.regimes.markov import HiddenMarkov
 from tailmark.operators.regimes.mixture import Mixture
 from tailmark.operators.regimes.neural import Network
 from tailmark.plans import market_data_sql, regime_analysis, regime_models, regime_statistics_sql, shared_sql
 from tailmark.plans.regime_statistics import regime_metrics_soft
+from tests.awkward_tables import write_rows
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import day, frame
 
@@ -196,8 +200,7 @@ def test_supplied_models_label_every_series(spark, awkward):
     assert list(scored.regime) == list(expected.argmax(axis=1))
 
 
-def test_pooled_mixtures_are_fitted_on_all_rows(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr(pooled, "SEED_ROWS", 400)
+def test_pooled_mixtures_are_fitted_on_all_rows(spark, awkward, tmp_path):
     z = np.vstack(list(series_of(awkward).values()))
     criteria = sorted(regime_models.gmm_model_selection(spark, awkward, str(tmp_path), max_regimes=3).collect())
     models = spark.read.parquet(f"{tmp_path}/models").orderBy("n_params").collect()
@@ -211,8 +214,7 @@ def test_pooled_mixtures_are_fitted_on_all_rows(spark, awkward, tmp_path, monkey
         assert posteriors(z, *reestimated(z, memberships, 1e-6))[1] - total < 1e-3 * len(z)
 
 
-def test_pooled_centres_are_fitted_on_all_rows(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr(pooled, "SEED_ROWS", 400)
+def test_pooled_centres_are_fitted_on_all_rows(spark, awkward, tmp_path):
     z = np.vstack(list(series_of(awkward, ddof=0).values()))
     found = regime_models.kmeans_fit(spark, awkward, str(tmp_path)).toPandas().sort_values("regime")
     centres = found[list(FIVE_FACTORS)].to_numpy()
@@ -274,6 +276,79 @@ def test_market_feature_mixture_has_converged(spark, awkward):
 def test_stock_mixture_describes_every_stock_and_is_repeatable(spark, awkward, session_options):
     summary = regime_analysis.stock_mixture_regimes(spark, awkward).toArrow()
     dates_per_stock = summary.group_by("ticker").aggregate([("n_dates", "sum")])["n_dates_sum"]
-    assert dates_per_stock.to_pylist() == [310] * 21
+    assert dates_per_stock.to_pylist() == [310] * 21 and max(summary["n_dates"].to_pylist()) < 310
     with session_options({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
         assert_same_rows(regime_analysis.stock_mixture_regimes(spark, awkward), summary, tolerance=1e-7)
+
+
+def agreement(found, planted: np.ndarray) -> float:
+    """The share of two regimes' labels that match, whichever is numbered first."""
+    same = np.mean(np.asarray(found) == planted)
+    return max(same, 1 - same)
+
+
+def test_stock_mixture_finds_regimes_outside_the_leading_components(spark):
+    """Six small sectors make up the leading components. The regimes only swap which other stocks are volatile."""
+    random, planted = np.random.default_rng(3), np.arange(300) // 50 % 2
+    sectors = np.repeat(random.normal(size=(6, 300)), 8, axis=0) + 0.3 * random.normal(size=(48, 300))
+    others = random.normal(size=(200, 300)) * np.where(np.arange(200)[:, None] % 2 == planted, 2, 1)
+    returns = np.vstack([sectors, others]) / 100
+    assert (np.linalg.svd(z_scores(returns.T), full_matrices=False).Vh[:5, :48] ** 2).sum(axis=1).min() > 0.8
+    rows = frame(spark, "ticker string, ret array<double>", [(f"T{n}", list(row)) for n, row in enumerate(returns)])
+    fitted = fit_dates(History(Calendar(tuple(map(day, range(300)))), rows), "gmm", 2)
+    assert agreement(in_date_order(fitted.labels).regime, planted) == 1
+    assert fitted.models.where("array_max(variances) > 2 * array_min(variances)").count() == 200
+
+
+def test_pooled_starts_reach_the_few_rows_that_lie_far_out(spark):
+    rows = spark.range(50_000).selectExpr("id AS series_id", "0 AS trade_date", "array(IF(id = 7, 1e6, id % 2)) AS z")
+    with pooled.pooled(rows) as all_rows:
+        assert sorted(Centres.fit_pooled(all_rows, 3, seed=42, n_starts=1).centres.ravel()) == [0, 1, 1e6]
+
+
+def test_later_dates_are_labelled_by_the_model_of_the_earlier_ones(spark, tmp_path):
+    """The later dates lie mostly in one regime, so a model or a scaling fitted on them would split that one."""
+    random, planted = np.random.default_rng(4), np.r_[np.arange(100) % 2, np.ones(58, int), 0, 0]
+    returns = random.normal(size=(160, 5)) * np.r_[np.full(100, 0.1), np.full(60, 1.5)][:, None] + 6 * planted[:, None]
+    write_rows(tmp_path, "factor_returns", [(1, day(t - 100), *row, 0) for t, row in enumerate(returns)])
+    labels = in_date_order(regime_models.out_of_sample_regimes(spark, str(tmp_path), "kmeans", 2))
+    assert list(labels.trade_date) == list(map(day, range(60))) and agreement(labels.regime, planted[100:]) == 1
+    z = (returns - returns[:100].mean(axis=0)) / returns[:100].std(axis=0)
+    gaps = np.array([np.linalg.norm(z[100:] - z[regime:100:2].mean(axis=0), axis=1) for regime in (0, 1)])
+    assert np.maximum(labels.p0, labels.p1).to_numpy() == approx(gaps.max(axis=0) / gaps.sum(axis=0))
+
+
+@pytest.mark.parametrize("detector", detection.DETECTORS)
+def test_own_factors_from_the_command_line_recover_planted_regimes(spark, tmp_path, detector):
+    random, planted = np.random.default_rng(5), np.arange(120) // 40 % 2
+    returns = random.normal(size=(120, 2)) / 1000 + np.where(planted, 0.02, -0.01)[:, None]
+    rows = [(desk, f"{day(t):%Y%m%d}", *row) for desk in ("north", None) for t, row in enumerate(returns)]
+    frame(spark, "desk string, day string, `carry.fx` double, trend double", rows).write.parquet(f"{tmp_path}/own")
+    columns = ["--factors", '["carry.fx", "trend"]', "--date-column", "day", "--series-column", "desk"]
+    options = ["--detector", detector, "--n-regimes", "2", "--hard-labels", "true", "--output", f"{tmp_path}/out"]
+    cli.main(["own_factor_regimes", "--table", f"{tmp_path}/own", *columns, *options, "--result", f"{tmp_path}/result"])
+    labels = spark.read.parquet(f"{tmp_path}/out/labels").where("desk IS NULL").toPandas().sort_values("trade_date")
+    assert agreement(labels.regime, planted) == 1
+    found = spark.read.parquet(f"{tmp_path}/result").where("desk = 'north' AND factor = 'carry.fx' AND z_centre > 0")
+    [(n, mean, win_rate)] = found.select("n_observations", "mean_return", "win_rate").collect()
+    assert (n, mean, win_rate) == (40, approx(252 * returns[planted == 1, 0].mean()), 1)
+
+
+def test_own_factors_must_exist_and_name_a_known_detector(spark, awkward):
+    table = f"{awkward}/factor_returns.parquet"
+    with pytest.raises(ValueError, match="lacks required columns: carry"):
+        regime_analysis.own_factor_regimes(spark, table, ["smb", "carry"])
+    with pytest.raises(ValueError, match="Unknown detector"):
+        regime_analysis.own_factor_regimes(spark, table, ["smb"], detector="tea leaves")
+
+
+def test_three_factor_centres_are_the_means_of_their_dates(spark, awkward):
+    found = regime_analysis.three_factor_regimes(spark, awkward).toPandas()
+    finite = " AND ".join(f"isfinite({name})" for name in ("mkt_rf", "smb", "hml"))
+    rows = run_sql(f"SELECT DISTINCT * FROM factor_returns WHERE {finite}", awkward).to_pandas().groupby("series_id")
+    assert set(found.series_id) == {series for series, own in rows if len(own) >= 30}
+    for (series, factor), regimes in found.groupby(["series_id", "factor"]):
+        returns = rows.get_group(series)[factor] / 100
+        assert regimes.n_observations.sum() == len(returns)
+        means = returns.mean() + returns.std(ddof=0) * regimes.z_centre.to_numpy()
+        assert regimes.mean_return.to_numpy() == approx(252 * means, abs=1e-9)
