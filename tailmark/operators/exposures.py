@@ -74,11 +74,13 @@ class Rolling(NamedTuple):
 
 
 def volatility(window: int = 60) -> Rolling:
-    """``vol60``: the yearly deviation of the last ``window`` returns, today's included, if all exist."""
-    variation = f"(rr - r * r / {window})"
-    yearly = f"IF({variation} > {_NOISE} * all_rr, sqrt({TRADING_DAYS} * {variation} / {window - 1}), 0)"
-    terms = {"n_returns": "int(ret IS NOT NULL)", "r": "ret", "rr": "ret * ret"}
-    return Rolling(window, 0, terms, {"vol60": f"IF(n_returns = {window}, {yearly}, NULL)"})
+    """``vol60``: the yearly deviation of the last ``window`` returns, today's included, if all exist.
+
+    It is taken over the frame itself, because in running sums of squares one bad tick would blur all later windows.
+    """
+    frame = f"OVER (PARTITION BY ticker ORDER BY date_index ROWS {window - 1} PRECEDING)"
+    yearly = f"IF(n_returns = {window}, sqrt({TRADING_DAYS} * var_samp(ret) {frame}), NULL)"
+    return Rolling(window, 0, {"n_returns": "int(ret IS NOT NULL)"}, {"vol60": yearly})
 
 
 def beta(min_fraction: float = 1.0, window: int = TRADING_DAYS) -> Rolling:

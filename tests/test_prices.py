@@ -4,8 +4,9 @@ import math
 
 import pytest
 
+from tailmark.operators.exposures import return_grid, volatility, with_rolling
 from tailmark.operators.prices import price_history, return_history
-from tests.rows import day, frame, keyed, plan_of
+from tests.rows import bars, day, frame, keyed, plan_of
 
 
 @pytest.mark.parametrize(("n_resent", "n_shuffles"), [(0, 1), (50, 2)])
@@ -23,3 +24,9 @@ def test_gaps_and_corrections_with_and_without_a_hot_ticker(spark, n_resent, n_s
         "A": ([None, 10, 10, 10, 0, 5], [0, 0, 0, 0, -1, 0]),
         "B": ([None] * 6, [0] * 6),
     }
+
+
+def test_an_old_bad_tick_does_not_blur_later_volatility(spark):
+    closes = [700_000, 0.01, *[700_000] * 100, *[700_000.01] * 10]
+    found = keyed(with_rolling(return_grid(bars(spark, A=closes)), volatility()), "date_index", "vol60")
+    assert found[100] == 0 and found[111] == pytest.approx(0.01 / 700_000 * (252 / 60) ** 0.5, rel=1e-6)
