@@ -35,7 +35,7 @@ def var_without_each(pnl: np.ndarray, parts: np.ndarray, n_tail: int) -> np.ndar
     return without[:, n_tail].copy()
 
 
-def _attribute(scenarios: Scenarios, levels: Sequence[float]) -> DataFrame:
+def attribute_lines(scenarios: Scenarios, levels: Sequence[float]) -> DataFrame:
     """As ``attribute``, but keeping the row that stands for a portfolio's lines without a ticker."""
     sizes = {float(level): tail_size(level, len(scenarios.calendar)) for level in levels}
 
@@ -67,7 +67,7 @@ def _attribute(scenarios: Scenarios, levels: Sequence[float]) -> DataFrame:
 
 def attribute(scenarios: Scenarios, levels: Sequence[float] = (DEFAULT_LEVEL,)) -> DataFrame:
     """One row per position and level, with its own columns, its share of the risk and the portfolio's VaR."""
-    return _attribute(scenarios, levels).where("ticker IS NOT NULL")
+    return attribute_lines(scenarios, levels).where("ticker IS NOT NULL")
 
 
 def profile(scenarios: Scenarios, level: float = DEFAULT_LEVEL) -> DataFrame:
@@ -78,7 +78,7 @@ def profile(scenarios: Scenarios, level: float = DEFAULT_LEVEL) -> DataFrame:
         for statistic in ("mean", "min", "max")
     ]
     counts = map(F.expr, ["max(var) AS var", "count(ticker) AS n_positions", "max(n_tail) AS n_tail"])
-    return _attribute(scenarios, [level]).groupBy(*scenarios.keys).agg(*counts, *spreads)
+    return attribute_lines(scenarios, [level]).groupBy(*scenarios.keys).agg(*counts, *spreads)
 
 
 def rank_by_contribution(scenarios: Scenarios, level: float = DEFAULT_LEVEL) -> DataFrame:

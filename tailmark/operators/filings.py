@@ -89,13 +89,32 @@ def as_stored_lines(reports: DataFrame) -> DataFrame:
     )
 
 
+def as_cleaned_lines(reports: DataFrame) -> DataFrame:
+    """The reports' entries in the layout of cleaned holdings lines, with shares, price and weight."""
+    return _valued_entries(reports).select(
+        "qtr",
+        "cik",
+        "filing_id",
+        F.col("line_no").cast("long").alias("holding_id"),
+        "ticker",
+        F.col("shares").cast("double"),
+        ratio("market_value", "shares").alias("price"),
+        finite("market_value").alias("market_value"),
+        ratio("market_value", "total_value").alias("weight"),
+    )
+
+
+def _valued_entries(reports: DataFrame) -> DataFrame:
+    total = F.aggregate("holdings.market_value", F.lit(0.0), lambda so_far, value: so_far + or_zero(finite(value)))
+    return entries(reports.withColumn("total_value", total))
+
+
 def weighted_positions(reports: DataFrame) -> DataFrame:
     """One position per ticker of each report, from its last entry.
 
     Entries without a ticker count in the total and leave one row with a null ticker.
     """
-    total = F.aggregate("holdings.market_value", F.lit(0.0), lambda so_far, value: so_far + or_zero(finite(value)))
-    lines = entries(reports.withColumn("total_value", total))
+    lines = _valued_entries(reports)
     positions = last_lines(lines, ["qtr", "cik", "filing_id"], ["shares", "market_value", "total_value"], "line_no")
     price, weight = ratio("market_value", "shares"), ratio("market_value", "total_value")
     return positions.select("qtr", "cik", "ticker", "filing_id", "shares", price.alias("price"), weight.alias("weight"))

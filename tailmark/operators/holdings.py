@@ -101,6 +101,16 @@ def share_positions(holdings: DataFrame) -> DataFrame:
     return last_lines(lines, ["cik"], ["shares", "price", "weight"]).withColumn("shares", or_zero("shares"))
 
 
+def stored_positions(lines: DataFrame, order: str) -> DataFrame:
+    """Each filer's current positions with their ``qtr`` and the weights that the lines already carry, 0 if none.
+
+    As in ``current_positions``, lines without a ticker leave one row that has no weight.
+    """
+    latest = lines.groupBy("cik").agg(F.max("qtr").alias("qtr"))
+    positions = last_lines(lookup(lines, latest, FILE, spread_by=order, how="left_semi"), FILE, ["weight"], order)
+    return positions.withColumn("weight", or_zero(F.expr("IF(ticker IS NULL, NULL, weight)")))
+
+
 def net_positions(holdings: DataFrame) -> DataFrame:
     """One row per file and ticker with its lines added up, beside the weight of its last line alone."""
     netted = (

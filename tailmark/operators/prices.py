@@ -7,12 +7,14 @@ gaps that a long table hides, and its size depends on the calendar alone, not on
 import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailmark.conventions import MARKET_INDEX
 from tailmark.functions.numbers import as_column, constant_array, finite
+from tailmark.operators.skew import lookup
 from tailmark.runtime import checkpoint, concurrently, distinct_values
 
 # Four centuries of trading days. This bounds every per-date table that is collected or broadcast.
@@ -83,27 +85,33 @@ def latest_closes(bars: DataFrame) -> DataFrame:
     return latest.withColumn("close_price", finite("close_price"))
 
 
-def _closes_by_ticker(bars: DataFrame) -> tuple[Calendar, DataFrame]:
+def _closes_by_ticker(bars: DataFrame, tickers: DataFrame | None) -> tuple[Calendar, DataFrame]:
     """Each ticker's ``closes``: the finite closes that count, with their ``date_index``, in date order.
 
     One shuffle by ticker is enough if no ticker has many more bars than there are dates. Otherwise
     superseded bars are dropped first, so that a hot ticker's bars never gather in one task.
     """
+    find_calendar = partial(Calendar.of, bars)
+    if tickers is not None:
+        bars = lookup(bars, tickers.select("ticker").distinct(), ["ticker"], spread_by="bar_id", how="left_semi")
     sizes = bars.groupBy("ticker").count().selectExpr("coalesce(max(count), 0)")
-    calendar, [(most_bars,)] = concurrently(bars.sparkSession, lambda: Calendar.of(bars), sizes.collect)
+    calendar, [(most_bars,)] = concurrently(bars.sparkSession, find_calendar, sizes.collect)
     if most_bars > 2 * len(calendar):
         bars = latest_closes(bars)
     bar = F.struct("date_index", "bar_id", finite("close_price").alias("close_price"))
     by_ticker = calendar.with_index(bars).repartition("ticker").groupBy("ticker")
-    tickers = by_ticker.agg(F.sort_array(F.collect_list(bar)).alias("bars"))
+    listed = by_ticker.agg(F.sort_array(F.collect_list(bar)).alias("bars"))
     is_superseded = "bar.date_index <=> get(bars, i + 1).date_index"
     closes = f"filter(bars, (bar, i) -> bar.close_price IS NOT NULL AND NOT {is_superseded}) AS closes"
-    return calendar, tickers.selectExpr("ticker", closes)
+    return calendar, listed.selectExpr("ticker", closes)
 
 
-def price_history(bars: DataFrame, carry_forward: bool = False) -> History:
-    """Each ticker's ``price`` on every date. A gap is null, or the previous close if carried forward."""
-    calendar, tickers = _closes_by_ticker(bars)
+def price_history(bars: DataFrame, carry_forward: bool = False, tickers: DataFrame | None = None) -> History:
+    """Each ticker's ``price`` on every date. A gap is null, or the previous close if carried forward.
+
+    With a table of ``tickers``, only their histories are built, though on the calendar of all bars.
+    """
+    calendar, closes = _closes_by_ticker(bars, tickers)
 
     def date_of_close(place: str) -> str:
         return f"coalesce(get(closes, {place}).date_index, {len(calendar)})"
@@ -112,12 +120,12 @@ def price_history(bars: DataFrame, carry_forward: bool = False) -> History:
     before_first = f"array_repeat(double(NULL), {date_of_close('0')})"
     until_next = f"array_repeat({filler}, {date_of_close('i + 1')} - close.date_index - 1)"
     stretches = f"transform(closes, (close, i) -> array_prepend({until_next}, close.close_price))"
-    return History(calendar, tickers.selectExpr("ticker", f"concat({before_first}, flatten({stretches})) AS price"))
+    return History(calendar, closes.selectExpr("ticker", f"concat({before_first}, flatten({stretches})) AS price"))
 
 
-def return_history(bars: DataFrame) -> History:
+def return_history(bars: DataFrame, tickers: DataFrame | None = None) -> History:
     """Each ticker's carried-forward ``price`` and simple return ``ret``, which is 0 where undefined."""
-    prices = price_history(bars, carry_forward=True)
+    prices = price_history(bars, carry_forward=True, tickers=tickers)
     ret = F.expr("transform(price, (today, i) -> IF(get(price, i - 1) <> 0, today / price[i - 1] - 1, 0))")
     return History(prices.calendar, prices.rows.withColumn("ret", ret))
 

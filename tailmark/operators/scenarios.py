@@ -14,9 +14,9 @@ from tailmark.operators.tiles import Group, GroupedRows, Kernel, Tiles, Tiling,
 from tailmark.runtime import checkpoint, concurrently
 
 
-def return_vectors(bars: DataFrame) -> tuple[Calendar, Vectors]:
-    """The calendar, and every ticker's returns ready to be sent to tiles."""
-    history = return_history(bars)
+def return_vectors(bars: DataFrame, tickers: DataFrame | None = None) -> tuple[Calendar, Vectors]:
+    """The calendar, and the returns of all or the given tickers ready to be sent to tiles."""
+    history = return_history(bars, tickers)
     return history.calendar, Vectors.of(history.rows, ["ticker"], "ret")
 
 
@@ -58,14 +58,21 @@ class Scenarios:
     returns: Vectors
 
     @classmethod
-    def build(cls, positions: DataFrame, bars: DataFrame, keys: Sequence[str] = ("cik",)) -> "Scenarios":
+    def build(
+        cls, positions: DataFrame, bars: DataFrame, keys: Sequence[str] = ("cik",), only_held: bool = False
+    ) -> "Scenarios":
         """Prepare positions, which have the portfolio ``keys``, ``ticker`` and a non-null ``weight``.
 
         A ticker without bars keeps its weight and adds nothing. Without any date there are no results.
+        For a few portfolios, ``only_held`` saves building the history of tickers that they do not hold.
         """
-        grouped, (calendar, returns) = concurrently(
-            positions.sparkSession, lambda: GroupedRows.of(positions, keys), lambda: return_vectors(bars)
-        )
+        if only_held:
+            grouped = GroupedRows.of(positions, keys)
+            calendar, returns = return_vectors(bars, grouped.rows)
+        else:
+            grouped, (calendar, returns) = concurrently(
+                positions.sparkSession, lambda: GroupedRows.of(positions, keys), lambda: return_vectors(bars)
+            )
         return cls(grouped if calendar else GroupedRows.of(grouped.rows.limit(0), keys), calendar, returns)
 
     @property

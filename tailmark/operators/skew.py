@@ -46,7 +46,12 @@ class JoinSide(NamedTuple):
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left", costly: bool = False
+    rows: DataFrame,
+    table: DataFrame | JoinSide,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    costly: bool = False,
 ) -> DataFrame:
     """Join rows with hot keys to a table that has few rows per key.
 
@@ -55,7 +60,7 @@ def lookup(
     reads the rows once more, so rows that are ``costly`` to compute are checkpointed first.
     """
     keys = list(on)
-    table, is_small = JoinSide.of(table)
+    table, is_small = table if isinstance(table, JoinSide) else JoinSide.of(table)
     if is_small:
         return rows.join(table, keys, how)
     return salted_join(checkpoint(rows) if costly else rows, table, keys, spread_by, how)

@@ -39,11 +39,13 @@ class Vectors:
     table: DataFrame
     keys: Sequence[str]
     column: str
+    is_broadcast: bool = False
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str], column: str) -> "Vectors":
         """Compute the vectors once. Spark's size estimates ignore array lengths, so they are also measured."""
-        return cls(JoinSide.measured(table.select(*keys, column)).table, keys, column)
+        measured = JoinSide.measured(table.select(*keys, column))
+        return cls(measured.table, keys, column, measured.is_small)
 
 
 @dataclass(frozen=True)
@@ -100,9 +102,13 @@ class Tiles:
         """
         carried, added = [*self.keys, *keep], StructType.fromDDL(adds)
         joint_keys = [keys for keys in (self.keys, *(vectors.keys for vectors in tables)) if len(keys) > 1]
-        rows = self.rows.select(*dict.fromkeys(["_tile", "ticker", *carried, *reads]))
-        rows = rows.repartitionById(self.n_tiles, "_tile")
-        supplies = reduce(DataFrame.union, [_supply(rows, vectors) for vectors in tables])
+        unplaced = self.rows.select(*dict.fromkeys(["_tile", "ticker", *carried, *reads]))
+        rows = unplaced.repartitionById(self.n_tiles, "_tile")
+        if all(vectors.is_broadcast for vectors in tables):
+            supplies = reduce(DataFrame.union, [_broadcast_supply(rows, vectors) for vectors in tables])
+        else:
+            supplies = reduce(DataFrame.union, [_shuffled_supply(unplaced, vectors) for vectors in tables])
+            supplies = supplies.repartitionById(self.n_tiles, "tile")
         labelled = rows.withColumns({_label_name(keys): _label(keys) for keys in joint_keys})
 
         labels = {vectors.column: _label_name(vectors.keys) for vectors in tables}
@@ -112,10 +118,20 @@ class Tiles:
         return cogrouped.applyInArrow(lambda tile_rows, supplied: task.run(tile_rows, supplied), schema)
 
 
-def _supply(rows: DataFrame, vectors: Vectors) -> DataFrame:
-    """One copy of a vector per tile that uses it. Broadcast vectors reach their tiles without a shuffle."""
-    wanted = rows.select("_tile", *vectors.keys).distinct()
-    return wanted.join(vectors.table, list(vectors.keys)).select(
+def _broadcast_supply(placed: DataFrame, vectors: Vectors) -> DataFrame:
+    """One copy of a vector per tile that uses it, made where the tile's rows already are."""
+    wanted = placed.select("_tile", *vectors.keys).distinct()
+    return _as_supply(wanted.join(vectors.table, list(vectors.keys)), vectors)
+
+
+def _shuffled_supply(rows: DataFrame, vectors: Vectors) -> DataFrame:
+    """The same by one row per key, with the set of its tiles, so that a popular ticker does not skew the join."""
+    wanted = rows.groupBy(*vectors.keys).agg(F.collect_set("_tile").alias("_tiles"))
+    return _as_supply(wanted.join(vectors.table, list(vectors.keys)).withColumn("_tile", F.explode("_tiles")), vectors)
+
+
+def _as_supply(copies: DataFrame, vectors: Vectors) -> DataFrame:
+    return copies.select(
         F.expr("_tile AS tile"),
         F.expr(f"'{vectors.column}' AS kind"),
         _label(vectors.keys).alias("label"),

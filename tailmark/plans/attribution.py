@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tailmark.conventions import MARKET_INDEX
 from tailmark.operators import attribution
 from tailmark.operators.reports import daily_report
-from tailmark.operators.scenarios import Scenarios
+from tailmark.operators.scenarios import Scenarios, return_vectors
+from tailmark.operators.tiles import GroupedRows
 from tailmark.operators.var import DEFAULT_LEVEL
 from tailmark.plans.var import current_scenarios
 from tailmark.runtime import checkpoint, output_folder
@@ -28,11 +29,11 @@ def var_attribution(spark: SparkSession, data_dir: str, level: float = DEFAULT_L
 
 def equal_weight_var(spark: SparkSession, data_dir: str, level: float = DEFAULT_LEVEL) -> DataFrame:
     """The risk of holding every stock at the same weight, with the stocks' contributions reconciled to it."""
-    bars = read_table(spark, data_dir, "daily_bars")
-    stocks = bars.where(F.col("ticker") != MARKET_INDEX).select("ticker").distinct()
+    calendar, returns = return_vectors(read_table(spark, data_dir, "daily_bars"))
+    stocks = returns.table.where(F.col("ticker") != MARKET_INDEX).select("ticker")
     weight = F.try_divide(F.lit(1.0), stocks.select(F.count("*")).scalar())
     positions = stocks.withColumns({"portfolio": F.lit("equal weights"), "weight": weight})
-    scenarios = Scenarios.build(positions, bars, ["portfolio"])
+    scenarios = Scenarios(GroupedRows.of(positions, ["portfolio"]), calendar, returns)
     attributed = checkpoint(attribution.attribute(scenarios, [level]))
     return attributed.select(
         "ticker",

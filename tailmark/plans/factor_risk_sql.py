@@ -11,12 +11,13 @@ from tailmark.plans.shared_sql import (
     finite,
     least_squares,
     per_factor,
+    report_entries,
 )
 
 _ENTRY = f"coalesce({finite('{column}')}, 0)"
 _EXPOSURE = f"SELECT cik, qtr, is_current, '{{name}}' AS factor, coalesce(sum(weight * {_ENTRY}), 0) AS exposure"
 
-_FACTOR_RISK = f"""
+FACTOR_GRADIENTS = f"""
 loaded AS (
   FROM (SELECT DISTINCT cik, qtr, is_current FROM lines)
   LEFT JOIN all_positions USING (cik, qtr, is_current) LEFT JOIN factor_loadings USING (ticker)),
@@ -29,15 +30,25 @@ gradients AS (
   WHERE is_current)"""
 
 PORTFOLIO_RISK_RUN = f"""
-WITH {RISK}, {_FACTOR_RISK}
+WITH {RISK}, {FACTOR_GRADIENTS}
 SELECT cik, 0.95::DOUBLE AS ci, (SELECT count(*) FROM positions WHERE positions.cik = risk.cik) AS n_positions,
        var, var_date, es, factor_variance, sqrt(if(factor_variance >= 0, factor_variance, NULL)) AS factor_std
 FROM risk JOIN (SELECT cik, sum(exposure * gradient) AS factor_variance FROM gradients GROUP BY cik) USING (cik)"""
 
-FACTOR_EXPOSURE = f"WITH {POSITIONS}, {_FACTOR_RISK} SELECT cik, qtr, factor, exposure FROM exposures"
+REFRESH_RISK_FROM_FILINGS = f"""
+WITH {report_entries("DESC")},
+merged AS (
+  SELECT holding_id, qtr, cik, NULL AS filing_id, ticker, market_value FROM holdings ANTI JOIN entries USING (qtr, cik)
+  UNION ALL SELECT line_no, qtr, cik, filing_id, entry.ticker, entry.market_value FROM entries),
+files AS (SELECT cik, max(qtr) AS qtr, last(filing_id ORDER BY qtr) AS filing_id FROM merged GROUP BY cik)
+SELECT files.*, n_positions, var, es, factor_variance, baseline_var, var - baseline_var AS var_change
+FROM files JOIN ({PORTFOLIO_RISK_RUN.replace("FROM holdings", "FROM merged")}) USING (cik)
+LEFT JOIN (SELECT cik, var AS baseline_var FROM ({PORTFOLIO_RISK_RUN})) USING (cik)"""
+
+FACTOR_EXPOSURE = f"WITH {POSITIONS}, {FACTOR_GRADIENTS} SELECT cik, qtr, factor, exposure FROM exposures"
 
 FACTOR_RISK_CONTRIBUTION = f"""
-WITH {POSITIONS}, {_FACTOR_RISK}
+WITH {POSITIONS}, {FACTOR_GRADIENTS}
 SELECT cik, factor, exposure, exposure * gradient / nullif(sum(exposure * gradient) OVER filer, 0) AS risk_share,
        exposure * max(gradient) FILTER (factor = 'Mkt-RF') OVER filer / nullif(sum(exposure * gradient) OVER filer, 0)
          AS marginal_risk

@@ -1,5 +1,7 @@
 """Jobs on 13F filings: ingesting, listing and merging them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,9 @@ from tailmark.functions.numbers import finite, or_zero
 from tailmark.operators import filings
 from tailmark.runtime import checkpoint, concurrently, output_folder
 from tailmark.sources.filer_store import FilerBuckets, FilerStore, FolderPerFiler
-from tailmark.sources.files import write_table
+from tailmark.sources.files import write_table, write_twins
 from tailmark.sources.providers import read_filings
 from tailmark.sources.tables import read_table
-from tailmark.sources.task_files import write_twins
 
 FIRST_FILING_DATE = "2025-07-01"
 LAST_FILING_DATE = "2025-11-30"
@@ -57,17 +58,17 @@ def filing_company_list(
     reports = filings.holdings_reports(read_table(spark, data_dir, "filings"), start_date, end_date)
     listed = checkpoint(filings.company_list(reports, batch_size))
     by_quarter = listed.withColumnRenamed("qtr", "quarter")
-    batches = by_quarter.where(f"batch_no >= {from_batch}")
+    batches, write = by_quarter.where(f"batch_no >= {from_batch}"), partial(write_twins, order_by=["seq_no"])
     concurrently(
         spark,
-        lambda: write_twins(batches, f"{output}/summaries", ["quarter", "batch_no"], order_by=["seq_no"]),
-        lambda: write_twins(by_quarter, f"{output}/company_list", ["quarter"], order_by=["seq_no"]),
+        lambda: write(batches, f"{output}/summaries", ["quarter", "batch_no"], whole=not from_batch),
+        lambda: write(by_quarter, f"{output}/company_list", ["quarter"], whole=True),
     )
     return listed
 
 
 def merge_filings_into_holdings(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_buckets: int = FilerBuckets.n_buckets
+    spark: SparkSession, data_dir: str, output: str | None = None, n_buckets: int | None = None
 ) -> DataFrame:
     """Let new and amended filings replace a filer's whole quarter in the stored holdings; one row per stored file.
 

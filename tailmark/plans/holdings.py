@@ -13,14 +13,11 @@ from tailmark.operators.skew import lookup
 from tailmark.runtime import checkpoint, concurrently, output_folder
 from tailmark.sources.entities import Filters
 from tailmark.sources.filer_store import FolderPerFiler
-from tailmark.sources.files import read_stored, write_table
+from tailmark.sources.files import read_stored, stored, write_table
+from tailmark.sources.folders import fits_folder_name
 from tailmark.sources.position_store import PositionStore
 from tailmark.sources.position_tree import load_position_tree
 from tailmark.sources.tables import read_table, read_tables
-from tailmark.sources.task_files import write_folders
-
-# Escaping can triple a name, and file systems allow 255 bytes.
-MAX_FOLDER_NAME_BYTES = 80
 
 
 def clean_holdings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,7 +32,7 @@ def clean_holdings(spark: SparkSession, data_dir: str, output: str | None = None
         lambda: checkpoint(holdings.clean(lines)),
         lambda: write_table(holdings.unparsed_lines(lines), f"{output}/unparsed_lines"),
     )
-    FolderPerFiler(spark, f"{output}/cleaned").replace(cleaned)
+    FolderPerFiler(spark, f"{output}/cleaned").replace(cleaned, whole=True)
     return cleaned
 
 
@@ -90,6 +87,13 @@ def portfolio_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_history(holdings.share_positions(lines), bars)
 
 
+def portfolio_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current position's price on every date. Gaps are null, and a ticker without bars has price 0."""
+    lines, bars = read_tables(spark, data_dir, "holdings", "daily_bars")
+    held = holdings.file_lines(lines, current_only=True).where("ticker IS NOT NULL").select("cik", "ticker").distinct()
+    return environment.position_prices(held, bars)
+
+
 def approx_ticker_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many filers hold each ticker in each quarter, to find crowded names and costly price gaps."""
     lines, bars = read_tables(spark, data_dir, "holdings", "daily_bars")
@@ -97,11 +101,16 @@ def approx_ticker_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     return crowding.select("qtr", "ticker", "n_lines", "total_value", "is_priced", "holders_estimate")
 
 
-def apply_trades(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge trades into a stored table of current positions, setting invalid ones aside, and return the table."""
+def apply_trades(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_buckets: int | None = None
+) -> DataFrame:
+    """Merge trades into a stored table of current positions, setting invalid ones aside, and return the table.
+
+    The first run opens the store from the holdings. A later run fails if the holdings have changed since.
+    """
     lines, trades = read_tables(spark, data_dir, "holdings", "trades")
     store = PositionStore(spark, output_folder(spark, output))
-    store.open(holdings.share_positions(lines))
+    store.open(holdings.share_positions(lines), n_buckets)
     store.apply(trades)
     return store.read()
 
@@ -119,20 +128,22 @@ def write_named_portfolios(
 ) -> DataFrame:
     """Export each named portfolio's assets and values to a folder that bears its name, and return what was written.
 
-    A name too long for a folder is shortened with a hash. The files hold the full name in any case.
+    A rerun replaces the whole export. A name that no folder can bear is listed in ``renamed_portfolios`` beside the
+    shortened one that its folder has instead.
     """
+    output = output_folder(spark, output)
     portfolios, lines = read_tables(spark, data_dir, "portfolios", "holdings")
-    names = environment.portfolio_names(portfolios.where("company_name <> ''"))
+    names, name = environment.portfolio_names(portfolios.where("company_name <> ''")), F.col("portfolio_name")
+    shortened = F.concat(F.translate(F.left(name, F.lit(40)), "\0", " "), F.lit("~"), F.md5(name))
+    names = names.withColumn("port_name", F.when(fits_folder_name("port_name", name), name).otherwise(shortened))
     positions = holdings.current_positions(lines.withColumn("cik", unpadded("cik"))).where("ticker IS NOT NULL")
-    shortened = "concat(left(portfolio_name, 40), '~', md5(portfolio_name))"
-    assets = lookup(positions, names, ["cik"], spread_by="ticker", how="inner", costly=True).selectExpr(
-        "cik",
-        "ticker AS asset",
-        "market_value AS asset_value",
-        "portfolio_name",
-        f"IF(octet_length(portfolio_name) > {MAX_FOLDER_NAME_BYTES}, {shortened}, portfolio_name) AS port_name",
+    named = lookup(positions, names.drop("portfolio_name"), ["cik"], spread_by="ticker", how="inner", costly=True)
+    assets = named.selectExpr("cik", "ticker AS asset", "market_value AS asset_value", "port_name")
+    renamed = names.where(name != F.col("port_name")).drop("cik").distinct()
+    _, renamed = concurrently(
+        spark,
+        lambda: write_table(assets, f"{output}/portfolios", fmt, ["port_name"], whole=True),
+        lambda: stored(renamed, f"{output}/renamed_portfolios"),
     )
-    root = f"{output_folder(spark, output)}/portfolios"
-    write_folders(assets, {fmt: root}, ["port_name"])
-    stored = read_stored(spark, root, assets.schema, fmt)
-    return stored.select("cik", "asset", F.col("portfolio_name").alias("port_name"), "asset_value")
+    written = lookup(read_stored(spark, f"{output}/portfolios", assets.schema, fmt), renamed, ["port_name"], "asset")
+    return written.selectExpr("cik", "asset", "coalesce(portfolio_name, port_name) AS port_name", "asset_value")

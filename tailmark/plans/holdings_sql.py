@@ -75,3 +75,9 @@ names AS (
   SELECT ltrim(cik, '0') AS cik, min(company_name) AS port_name
   FROM portfolios WHERE company_name <> '' GROUP BY 1)
 SELECT cik, ticker AS asset, port_name, market_value AS asset_value FROM positions JOIN names USING (cik)"""
+
+PORTFOLIO_PRICES = f"""
+WITH {POSITIONS}, {PRICES}
+SELECT cik, ticker, trade_date, if(date_index IS NULL, 0, close_price) AS price
+FROM (SELECT *, unnest((SELECT list(trade_date) FROM calendar)) AS trade_date FROM positions)
+LEFT JOIN grid USING (ticker, trade_date)"""

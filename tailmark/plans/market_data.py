@@ -1,6 +1,6 @@
 """Jobs that import and load instruments, prices and factor data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,18 @@ from tailmark.sources.tables import read_table
 
 
 def symbol_universe(
-    spark: SparkSession, main_directory: str, other_directory: str, output: str | None = None
+    spark: SparkSession,
+    main_directory: str,
+    other_directory: str,
+    output: str | None = None,
+    further_directories: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Combine two symbol directories into the instrument list, dropping no line, and return the written list."""
+    """Combine two symbol directories into the instrument list, dropping no line, and return the written list.
+
+    ``further_directories`` gives the paths of any more lists, by name, that have the layout of the main one.
+    """
     output = output_folder(spark, output)
-    paths = {"main": main_directory, "other": other_directory}
+    paths = {"main": main_directory, "other": other_directory, **(further_directories or {})}
     directories = {name: providers.read_symbol_directory(spark, path, name) for name, path in paths.items()}
     combined = reduce(DataFrame.union, [providers.listed_instruments(rows, name) for name, rows in directories.items()])
     tables = {"instruments": combined, **{f"{name}_directory": rows for name, rows in directories.items()}}

@@ -40,6 +40,11 @@ def scenario_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_scenarios(spark, data_dir).pnl_by_date().drop("date_index")
 
 
+def component_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position's contribution to its portfolio's return on every past date."""
+    return current_scenarios(spark, data_dir).contributions_by_date().drop("date_index")
+
+
 def tail_scenarios(spark: SparkSession, data_dir: str, level: float = var.DEFAULT_LEVEL) -> DataFrame:
     """The worst dates behind each portfolio's expected shortfall."""
     return var.tail_dates(current_scenarios(spark, data_dir), level)

@@ -66,3 +66,9 @@ FROM risk
 UNION ALL SELECT cik, 'tail_indexes', place - 1, date_index FROM pnl WHERE place <= n_tail
 UNION ALL SELECT cik, 'marginal_var', {_SLOT_BY_TICKER}, marginal_var FROM attributed
 UNION ALL SELECT cik, 'incremental_var', {_SLOT_BY_TICKER}, incremental_var FROM attributed"""
+
+COMPONENT_PNL = f"""
+WITH {POSITIONS}, {RETURNS}
+SELECT cik, ticker, trade_date, weight * coalesce(ret, 0) AS contribution
+FROM (SELECT *, unnest((SELECT list(trade_date) FROM calendar)) AS trade_date FROM positions)
+LEFT JOIN returns USING (ticker, trade_date)"""

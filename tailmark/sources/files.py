@@ -13,6 +13,8 @@ from tailmark.functions.text import quoted
 from tailmark.runtime import concurrently, task_count
 from tailmark.sources import folders
 
+TWIN_FORMATS = ("csv", "parquet")
+
 _OPTIONS = {
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
     "parquet": {"compression": "snappy"},
@@ -43,29 +45,44 @@ def write_table(
     partition_by: Sequence[str] = (),
     order_by: Sequence[str] = (),
     append: bool = False,
+    whole: bool = False,
     **options,
 ) -> None:
-    """Write a table. A rerun replaces the partitions that it has rows for, or the whole of an unpartitioned one.
+    """Write a table. A rerun replaces the partitions that it has rows for, or everything if ``whole`` or unpartitioned.
 
     Rows are gathered by partition first, and Spark splits a partition that is too large for one task.
     ``order_by`` orders the rows within each file of a partition.
     """
+    spark = frame.sparkSession
+    whole = whole or not partition_by or not folders.exists(spark, path)
+    if whole and not append:
+        _require_replaceable(spark, path, partition_by)
     if partition_by:
         frame = frame.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *order_by)
-    elif not append:
-        _require_replaceable(frame.sparkSession, path)
     writer = frame.write.format(fmt).options(**{**_options(fmt), **_WRITE_OPTIONS, **options})
-    writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(*partition_by)
     writer.save(path, mode="append" if append else "overwrite")
 
 
-def _require_replaceable(spark: SparkSession, path: str) -> None:
+def _require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
     """Spark empties the folder that it overwrites, so a mistyped path must not get that far."""
-    foreign = [name for name in folders.names_in(spark, path) if not name.lstrip(".").startswith(("part-", "_"))]
+    own = ("part-", "_", "spark-staging-", *(f"{key}=" for key in partition_by[:1]))
+    foreign = [name for name in folders.names_in(spark, path) if not name.lstrip(".").startswith(own)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a table; refusing to replace it.")
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last write of the whole table was committed, rather than stopped or never begun."""
+    return folders.exists(spark, f"{path}/_SUCCESS")
+
+
+def write_twins(frame: DataFrame, root: str, keys: Sequence[str], **options) -> None:
+    """Write a table with a folder per value of the keys under both ``root/csv`` and ``root/parquet``."""
+    writes = [partial(write_table, frame, f"{root}/{fmt}", fmt, keys, **options) for fmt in TWIN_FORMATS]
+    concurrently(frame.sparkSession, *writes)
+
+
 def write_tables(root: str, **tables: DataFrame) -> None:
     """Write several Parquet tables side by side, each under its name."""
     spark = next(iter(tables.values())).sparkSession

@@ -1,17 +1,20 @@
 """Looking at folders on any file system that Spark can reach."""
 
-import re
+import json
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-# The characters that Spark writes as %XX in the name of a key=value folder, and its name for no value.
-_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# The longest name that common file systems allow, and the characters that take three bytes in a key=value folder.
+NAME_BYTES = 255
+_ESCAPED = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 
 
-def partition_folder(key: str, value: str | None) -> str:
-    """The name that Spark gives the folder of a partition value."""
-    return f"{key}=" + (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value) if value else _NO_VALUE)
+def fits_folder_name(key: str, value: Column) -> Column:
+    """Whether a non-empty text can name a ``key=value`` folder and be read back from it. Spark reserves one name."""
+    n_bytes = len(f"{key}=") + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
+    return (n_bytes <= NAME_BYTES) & ~value.contains("\0") & (value != "__HIVE_DEFAULT_PARTITION__")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -34,3 +37,22 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
 def full_uri(spark: SparkSession, path: str) -> str:
     filesystem, located = _locate(spark, path)
     return filesystem.makeQualified(located).toUri().toASCIIString()
+
+
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    """Save a small JSON value, such as a store's layout."""
+    filesystem, located = _locate(spark, path)
+    stream = filesystem.create(located)
+    stream.write(bytearray(f"{json.dumps(value)}\n".encode()))
+    stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value that ``write_note`` saved, or None if it never finished."""
+    filesystem, located = _locate(spark, path)
+    if not filesystem.exists(located):
+        return None
+    stream = filesystem.open(located)
+    content = bytes(stream.readAllBytes())
+    stream.close()
+    return json.loads(content) if content.endswith(b"\n") else None

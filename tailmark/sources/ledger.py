@@ -1,19 +1,24 @@
 """An append-only table of everything received, from which served tables are restated."""
 
+import re
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tailmark.runtime import concurrently, distinct_values
 from tailmark.sources.files import batched_listing, empty_table, reader, write_table
-from tailmark.sources.folders import partition_folder
+from tailmark.sources.staging import StagedPartitions
 
 MAX_PARTITIONS = 100_000
 
+# A partition is compacted once it holds the files of more writes than this.
+MAX_APPENDS = 16
+
 
 @dataclass(frozen=True)
 class Ledger:
-    """Received rows, in folders by one coarse column such as a month.
+    """Received rows, in folders by one coarse column of dates, numbers or such text, for instance a month.
 
     A served table is never rebuilt from its own rows, so a stop in the middle of rewriting it loses
     nothing. A batch that is run again is recorded twice, so whatever is derived must ignore copies.
@@ -25,6 +30,8 @@ class Ledger:
     def record(self, rows: DataFrame) -> DataFrame:
         """Append rows, and return all the recorded rows of the partitions that they fall in."""
         spark = rows.sparkSession
+        compaction = StagedPartitions(spark, self.path, self.partition)
+        compaction.publish()
         touched, _ = concurrently(
             spark,
             lambda: distinct_values(rows, self.partition, MAX_PARTITIONS),
@@ -32,6 +39,20 @@ class Ledger:
         )
         if not touched:
             return empty_table(spark, rows.schema)
-        paths = [f"{self.path}/{partition_folder(self.partition, str(value))}" for value in touched]
-        with batched_listing(spark):
-            return reader(spark, "parquet", basePath=self.path).schema(rows.schema).load(paths)
+
+        def read(partitions: list) -> DataFrame:
+            paths = [f"{self.path}/{self.partition}={value}" for value in partitions]
+            with batched_listing(spark):
+                return reader(spark, "parquet", basePath=self.path).schema(rows.schema).load(paths)
+
+        recorded = read(touched)
+        if fragmented := _fragmented(recorded.inputFiles()):
+            compaction.replace(read(fragmented).distinct())
+            return read(touched)
+        return recorded
+
+
+def _fragmented(files: list[str]) -> list[str]:
+    """The partitions with too many appends. All the files of one write have the same id in their names."""
+    writes = {found.groups() for file in files if (found := re.search(r"=([^/]*)/part-\d+-([\w-]{36})[^/]*$", file))}
+    return [partition for partition, count in Counter(value for value, _ in writes).items() if count > MAX_APPENDS]

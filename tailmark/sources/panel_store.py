@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tailmark.conventions import STYLE_FACTORS
 from tailmark.functions.numbers import constant_array
-from tailmark.operators.prices import MAX_DATES
-from tailmark.runtime import concurrently, distinct_values
-from tailmark.sources.files import read_stored, write_table
-from tailmark.sources.task_files import write_twins
+from tailmark.runtime import concurrently
+from tailmark.sources import folders
+from tailmark.sources.files import read_stored, write_twins
 
 _PANEL = "trade_date date, ticker string, " + ", ".join(f"{name} double" for name in ["ret", *STYLE_FACTORS])
 
@@ -25,39 +24,37 @@ class PanelChanges(NamedTuple):
 
 @dataclass(frozen=True)
 class PanelStore:
-    """The panel is the folders of the dates that the table ``root/dates`` lists.
-
-    A date that no longer qualifies is taken off that list; its files are left for the owner to expire.
-    Panels are read more than once, so pass them checkpointed.
-    """
+    """Two plain trees, ``root/csv`` and ``root/parquet``. Panels are read more than once, so pass them checkpointed."""
 
     spark: SparkSession
     root: str
 
     def write(self, panel: DataFrame) -> None:
-        """Write every date, replacing its folder."""
-        self._publish(panel, panel)
+        """Replace both trees."""
+        self._publish(panel, whole=True)
 
     def refresh(self, panel: DataFrame) -> PanelChanges:
         """Make the store equal to a panel, rewriting only the dates whose rows differ.
 
-        The comparison is with the stored rows themselves, so a stopped refresh can simply be run again.
+        Spark drops a folder only when it overwrites a whole table. So all dates are written if one is removed, and
+        also after a stopped write, which may have left the two trees unequal.
         """
         wanted, stored = concurrently(self.spark, lambda: _digests(panel), lambda: _digests(self.read()))
-        added = sorted(wanted.keys() - stored.keys())
+        added, removed = sorted(wanted.keys() - stored.keys()), sorted(stored.keys() - wanted.keys())
         restated = sorted(date for date in wanted.keys() & stored.keys() if wanted[date] != stored[date])
-        if wanted != stored:
-            self._publish(panel, _on_dates(panel, added + restated))
-        return PanelChanges(added, restated, sorted(stored.keys() - wanted.keys()))
+        if removed or not folders.read_note(self.spark, f"{self.root}/_in_step"):
+            self.write(panel)
+        elif added or restated:
+            self._publish(_on_dates(panel, added + restated), whole=False)
+        return PanelChanges(added, restated, removed)
 
     def read(self, fmt: str = "parquet") -> DataFrame:
-        listed = read_stored(self.spark, f"{self.root}/dates", "trade_date date")
-        stored = read_stored(self.spark, f"{self.root}/{fmt}", _PANEL, fmt)
-        return _on_dates(stored, distinct_values(listed, "trade_date", MAX_DATES))
+        return read_stored(self.spark, f"{self.root}/{fmt}", _PANEL, fmt)
 
-    def _publish(self, panel: DataFrame, changed: DataFrame) -> None:
-        write_twins(changed, self.root, ["trade_date"])
-        write_table(panel.select("trade_date").distinct(), f"{self.root}/dates")
+    def _publish(self, rows: DataFrame, whole: bool) -> None:
+        folders.write_note(self.spark, f"{self.root}/_in_step", False)
+        write_twins(rows, self.root, ["trade_date"], whole=whole)
+        folders.write_note(self.spark, f"{self.root}/_in_step", True)
 
 
 def _on_dates(panel: DataFrame, dates: list[datetime.date]) -> DataFrame:

@@ -9,8 +9,8 @@ from tailmark.functions.text import blank_as_null, quoted
 from tailmark.sources.files import read_headed, reader, write_table
 from tailmark.sources.tables import SCHEMAS, require_columns
 
-# Each symbol directory's header for its symbol column.
-SYMBOL_HEADERS = {"main": "Symbol", "other": "ACT Symbol"}
+# The headers of a symbol directory. The one named "other" has its own for the symbol.
+SYMBOL_HEADER, OTHER_SYMBOL_HEADER = "Symbol", "ACT Symbol"
 NAME_HEADER = "Security Name"
 
 # The value columns of a factor file, as column -> header.
@@ -22,9 +22,13 @@ def read_filings(spark: SparkSession, path: str) -> DataFrame:
     return reader(spark, "json", mode="FAILFAST").schema(SCHEMAS["filings"]).load(path)
 
 
+def _symbol_header(list_name: str) -> str:
+    return OTHER_SYMBOL_HEADER if list_name == "other" else SYMBOL_HEADER
+
+
 def read_symbol_directory(spark: SparkSession, path: str, list_name: str) -> DataFrame:
     """A pipe-delimited symbol directory with all its columns, as text."""
-    required = [SYMBOL_HEADERS[list_name], NAME_HEADER]
+    required = [_symbol_header(list_name), NAME_HEADER]
     directory = read_headed(spark, path, "csv", ", ".join(f"{quoted(name)} string" for name in required), sep="|")
     return require_columns(directory, required, f"Directory {path}")
 
@@ -32,9 +36,9 @@ def read_symbol_directory(spark: SparkSession, path: str, list_name: str) -> Dat
 def listed_instruments(directory: DataFrame, list_name: str) -> DataFrame:
     """A directory's symbols and names under shared headers, with the ``List`` that each line belongs to."""
     return directory.select(
-        blank_as_null(quoted(SYMBOL_HEADERS[list_name])).alias("Symbol"),
+        blank_as_null(quoted(_symbol_header(list_name))).alias(SYMBOL_HEADER),
         blank_as_null(quoted(NAME_HEADER)).alias(NAME_HEADER),
-        (F.col("List") if "List" in directory.columns else F.lit(list_name)).alias("List"),
+        F.lit(list_name).alias("List"),
     )
 
 

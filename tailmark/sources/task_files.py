@@ -1,123 +1,37 @@
-"""Files that tasks write themselves, for layouts that Spark's writer handles badly.
-
-Spark's writer moves every finished folder into place from one process, one after the other. With a
-folder per filer that step outlasts all the rest. Here each task publishes its own files instead. A file
-appears whole or not at all, and a retried task writes the same names again.
-"""
+"""Files that tasks open themselves, because each has its own columns and Spark's readers need one schema for all."""
 
 import re
-import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
-from functools import partial
-from itertools import chain, groupby
+from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow import csv, fs, parquet
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tailmark.runtime import checkpoint, concurrently
-from tailmark.sources import folders
-from tailmark.sources.files import write_table
-
-TWIN_FORMATS = ("csv", "parquet")
-
-_WRITERS = {"csv": csv.CSVWriter, "parquet": partial(parquet.ParquetWriter, compression="snappy", store_schema=False)}
-
-
-@dataclass(frozen=True)
-class ArrowFolder:
-    """A folder as tasks reach it through Arrow."""
-
-    filesystem: fs.FileSystem
-    path: str
-
-    @classmethod
-    def at(cls, spark: SparkSession, path: str) -> "ArrowFolder | None":
-        """The folder, or None if Arrow lacks its file system or the credentials for it."""
-        try:
-            filesystem, inner_path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folders.full_uri(spark, path)))
-            filesystem.get_file_info(inner_path)
-        except (pa.ArrowException, OSError):
-            return None
-        return cls(filesystem, inner_path)
-
-    def file_names(self, folder: str) -> list[str]:
-        """The names of the data files in a subfolder."""
-        found = self.filesystem.get_file_info(fs.FileSelector(f"{self.path}/{folder}", allow_not_found=True))
-        return [entry.base_name for entry in found if not entry.base_name.startswith((".", "_"))]
-
-    @contextmanager
-    def new_file(self, folder: str, name: str) -> Iterator[pa.NativeFile]:
-        """Write a file under a hidden name, and give it its own once it is complete."""
-        parent = f"{self.path}/{folder}".rstrip("/")
-        self.filesystem.create_dir(parent)
-        draft = f"{parent}/.{uuid.uuid4().hex}"
-        with self.filesystem.open_output_stream(draft) as stream:
-            yield stream
-        self.filesystem.move(draft, f"{parent}/{name}")
-
-
-def write_folders(
-    frame: DataFrame, roots: Mapping[str, str], keys: Sequence[str], order_by: Sequence[str] = ()
-) -> None:
-    """Write a ``key=value`` folder for each value of the non-null ``keys``, under a root per format.
+from pyarrow import fs
+from pyspark.sql import DataFrame
 
-    The result equals that of ``write_table``. Tasks create the new folders; Spark's writer replaces those
-    that hold files of an earlier run, and writes everything where Arrow cannot reach the roots.
-    """
-    spark = frame.sparkSession
-    frame = frame.withColumns({key: F.expr(f"string({key})") for key in keys})
-    targets = {fmt: ArrowFolder.at(spark, root) for fmt, root in roots.items()}
-    if all(targets.values()):
-        create = partial(_create_folders, targets=targets, keys=list(keys), run=uuid.uuid4().hex)
-        gathered = frame.hint("rebalance", *keys).sortWithinPartitions(*keys, *order_by)
-        taken = checkpoint(gathered.mapInArrow(create, frame.select(*keys).schema))
-        if not taken.count():
-            return
-        frame = frame.join(taken, list(keys), "left_semi")
-    concurrently(spark, *[partial(write_table, frame, root, fmt, keys, order_by) for fmt, root in roots.items()])
+# Spark hands over files up to this size, on any file system. Larger ones are read piece by piece through Arrow.
+HANDED_OVER_BYTES = 32 * 2**20
 
 
-def write_twins(frame: DataFrame, root: str, keys: Sequence[str], order_by: Sequence[str] = ()) -> None:
-    """Write folders by keys under both ``root/csv`` and ``root/parquet``."""
-    write_folders(frame, {fmt: f"{root}/{fmt}" for fmt in TWIN_FORMATS}, keys, order_by)
+def small_and_large(listing: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The ``file`` and ``content`` of a binary listing's small files, and the same with no content for the large."""
+    files = listing.selectExpr(*columns, "_metadata.file_path AS file", "length", "content")
+    small, large = (files.where(f"length {sign} {HANDED_OVER_BYTES}") for sign in ("<=", ">"))
+    return small.drop("length"), large.selectExpr(*columns, "file", "binary(NULL) AS content")
 
 
-def _create_folders(
-    batches: Iterator[pa.RecordBatch], targets: Mapping[str, ArrowFolder], keys: list[str], run: str
-) -> Iterator[pa.RecordBatch]:
-    """Write this task's share of each new folder, and yield the keys of the folders that are taken."""
-    name = f"part-{TaskContext.get().partitionId():05d}-{run}"
-    for folder, runs in groupby(_runs(batches, keys), key=lambda found: found[0]):
-        pieces = (piece for _, piece in runs)
-        if any(run not in found for target in targets.values() for found in target.file_names(folder)):
-            yield next(pieces).select(keys).take([0])
-        else:
-            _write_files(targets, folder, name, (piece.drop_columns(keys) for piece in pieces))
+def listed_files(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
 
 
-def _write_files(targets: Mapping[str, ArrowFolder], folder: str, name: str, pieces: Iterator[pa.RecordBatch]) -> None:
-    """Stream rows into one file per format."""
-    first = next(pieces)
-    with ExitStack() as open_files:
-        writers = []
-        for fmt, target in targets.items():
-            stream = open_files.enter_context(target.new_file(folder, f"{name}.{fmt}"))
-            writers.append(open_files.enter_context(_WRITERS[fmt](stream, first.schema)))
-        for piece in chain([first], pieces):
-            for writer in writers:
-                writer.write_batch(piece)
+def open_listed(file: dict) -> pa.NativeFile:
+    if file["content"] is not None:
+        return pa.BufferReader(file["content"])
+    filesystem, path = arrow_location(file["file"])
+    return filesystem.open_input_file(path)
 
 
-def _runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut sorted batches into runs of equal keys, each with the path of its folder."""
-    for batch in batches:
-        ends = sorted({end for key in keys for end in pc.run_end_encode(batch[key]).run_ends.to_pylist()})
-        for start, end in zip([0, *ends], ends):
-            path = "/".join(folders.partition_folder(key, batch[key][start].as_py()) for key in keys)
-            yield path, batch.slice(start, end - start)
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    try:
+        return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="%/:@="))
+    except (pa.ArrowException, OSError) as error:
+        raise RuntimeError(f"Arrow cannot reach the file system of {uri}.") from error

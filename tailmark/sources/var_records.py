@@ -10,33 +10,30 @@ from tailmark.operators.scenarios import Scenarios
 from tailmark.operators.var import value_at_risk
 from tailmark.sources.files import reader
 
-# A portfolio with more positions continues in further records, whose lists begin at ``first_slot``.
-RECORD_POSITIONS = 100_000
-
 _SCALARS = ("ci", "var", "es", "var_index")
 
 # marginal_var is read as raw JSON because some writers wrap the list in another.
 _RECORD = (
-    "cik string, ci double, var double, es double, var_index int, tail_indexes array<int>, first_slot bigint, "
+    "cik string, ci double, var double, es double, var_index int, tail_indexes array<int>, "
     "tickers array<string>, marginal_var string, incremental_var array<double>"
 )
 
 
 def var_records(scenarios: Scenarios, levels: Sequence[float]) -> DataFrame:
-    """The records of all portfolios. Tail indexes run from the worst date, and the position lists by ticker."""
+    """The records of all portfolios. Tail indexes run from the worst date, and the position lists by ticker.
+
+    A record is one row however large its portfolio, so its size is bounded by the number of securities.
+    """
     keys = [*scenarios.keys, "ci"]
     summary = value_at_risk(scenarios, levels).selectExpr(
         *keys, "var", "es", "var_index", "tail.date_index AS tail_indexes"
     )
-    numbered = scenarios.number_positions(attribute(scenarios, levels), ["ticker"], within=["ci"])
-    pages = numbered.groupBy(*keys, F.expr(f"(place - 1) DIV {RECORD_POSITIONS} * {RECORD_POSITIONS} AS first_slot"))
-    pages = pages.agg(F.expr("sort_array(collect_list(struct(place, ticker, marginal_var, incremental_var))) AS page"))
-    return summary.join(pages, keys, "left").selectExpr(
+    listed = F.expr("sort_array(collect_list(struct(ticker, marginal_var, incremental_var))) AS positions")
+    return summary.join(attribute(scenarios, levels).groupBy(*keys).agg(listed), keys, "left").selectExpr(
         *summary.columns,
-        "coalesce(first_slot, 0) AS first_slot",
-        "coalesce(page.ticker, array()) AS tickers",
-        "coalesce(page.marginal_var, array()) AS marginal_var",
-        "coalesce(page.incremental_var, array()) AS incremental_var",
+        "coalesce(positions.ticker, array()) AS tickers",
+        "coalesce(positions.marginal_var, array()) AS marginal_var",
+        "coalesce(positions.incremental_var, array()) AS incremental_var",
     )
 
 
@@ -46,17 +43,16 @@ def read_var_records(spark: SparkSession, path: str) -> DataFrame:
     wrapped = F.flatten(F.from_json(text, "array<array<double>>"))
     flat = F.when(text.rlike(r"^\[\s*\["), wrapped).otherwise(F.from_json(text, "array<double>"))
     records = reader(spark, "json", mode="FAILFAST").schema(_RECORD).load(path)
-    return records.withColumn("marginal_var", flat).fillna({"first_slot": 0})
+    return records.withColumn("marginal_var", flat)
 
 
 def figures(records: DataFrame) -> DataFrame:
     """One row per number in the records: cik, ci, field_name, its slot from 0 and the figure."""
     lists = [
-        *(f"'{name}', IF(first_slot = 0, array(double({name})), NULL)" for name in _SCALARS),
-        "'tail_indexes', IF(first_slot = 0, CAST(tail_indexes AS array<double>), NULL)",
+        *(f"'{name}', array(double({name}))" for name in _SCALARS),
+        "'tail_indexes', CAST(tail_indexes AS array<double>)",
         "'marginal_var', marginal_var",
         "'incremental_var', incremental_var",
     ]
-    fields = records.selectExpr("cik", "ci", "first_slot", f"explode(map({', '.join(lists)})) AS (field_name, list)")
-    numbers = fields.selectExpr("*", "posexplode(list) AS (place, figure)")
-    return numbers.selectExpr("cik", "ci", "field_name", "int(first_slot + place) AS slot", "figure")
+    fields = records.selectExpr("cik", "ci", f"explode(map({', '.join(lists)})) AS (field_name, list)")
+    return fields.selectExpr("cik", "ci", "field_name", "posexplode(list) AS (slot, figure)")

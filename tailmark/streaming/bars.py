@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from tailmark.functions.numbers import ratio
 from tailmark.operators.holdings import current_positions
-from tailmark.operators.scenarios import Scenarios, return_vectors
-from tailmark.operators.tiles import GroupedRows
+from tailmark.operators.prices import Calendar
+from tailmark.operators.scenarios import Scenarios
+from tailmark.operators.skew import lookup
 from tailmark.operators.var import DEFAULT_LEVEL, value_at_risk
+from tailmark.runtime import checkpoint
 from tailmark.sources.close_store import CloseStore, record_bars
+from tailmark.sources.filer_store import FilerBuckets
 from tailmark.sources.files import read_stored, write_table
 from tailmark.sources.tables import read_table
 from tailmark.streaming.feed import Pace, follow
@@ -60,18 +63,24 @@ def stream_var_refresh(
     """Keep the value at risk of the holdings in ``data_dir`` current, and return the stored risk table.
 
     A batch counts as done only once both the prices and the risk are written, so they are in step after
-    a restart. Every portfolio is restated, because a new date changes the size of every tail.
+    a restart. A batch that adds a date changes every portfolio's tail. Any other restates only the holders
+    of its tickers.
     """
-    weights = current_positions(read_table(spark, data_dir, "holdings")).select("cik", "ticker", "weight")
-    positions, prices = GroupedRows.of(weights, ["cik"]), CloseStore(spark, output)
+    weights = checkpoint(current_positions(read_table(spark, data_dir, "holdings")).select("cik", "ticker", "weight"))
+    prices, stored = CloseStore(spark, output), FilerBuckets(spark, f"{output}/risk", within=())
 
     def apply_batch(bars: DataFrame) -> None:
         prices.upsert(bars)
-        calendar, returns = return_vectors(prices.read())
-        if dates := calendar.dates:
-            risk = value_at_risk(Scenarios(positions, calendar, returns), [level])
-            history = [F.lit(dates[-1]).alias("as_of"), F.lit(len(dates)).alias("n_dates")]
-            write_table(risk.select("cik", *history, "var", "es"), f"{output}/risk")
+        closes, positions = prices.read(), weights
+        if not (dates := Calendar.of(closes).dates):
+            return
+        same_dates = stored.exists() and stored.read(_RISK).where(f"n_dates <> {len(dates)}").isEmpty()
+        if same_dates:
+            holders = lookup(weights, bars.select("ticker").distinct(), ["ticker"], spread_by="cik", how="left_semi")
+            positions = lookup(weights, holders.select("cik").distinct(), ["cik"], spread_by="ticker", how="left_semi")
+        risk = value_at_risk(Scenarios.build(positions, closes, only_held=same_dates), [level])
+        history = [F.lit(dates[-1]).alias("as_of"), F.lit(len(dates)).alias("n_dates")]
+        stored.replace(checkpoint(risk.select("cik", *history, "var", "es")))
 
     follow(spark, "daily_bars", landing, output, apply_batch, pace)
-    return read_stored(spark, f"{output}/risk", _RISK)
+    return stored.read(_RISK)

@@ -10,11 +10,12 @@ from tailmark.streaming.feed import Pace, follow
 
 
 def stream_filing_positions(
-    spark: SparkSession, landing: str, output: str, n_buckets: int = FilerBuckets.n_buckets, pace: Pace = Pace()
+    spark: SparkSession, landing: str, output: str, n_buckets: int | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Let each filer's latest filing of a quarter replace its positions, however late any filing arrives.
 
-    Returns the stored positions. Filings without a filer id are added to ``output/skipped_filings``.
+    Returns the stored positions. Filings without a filer id are added to ``output/skipped_filings``. The number of
+    buckets follows from the first batch, so give ``n_buckets`` if that is far smaller than a quarter's filings.
     """
     store = FilerStore(FilerBuckets(spark, f"{output}/positions", n_buckets), filings.weighted_positions)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tailmark.operators.trades import invalid_trades, totals, valid_trades
 from tailmark.runtime import concurrently
+from tailmark.sources.buckets import bucket_count, bucket_of
 from tailmark.sources.files import append_unseen, read_stored, write_table
 from tailmark.sources.ledger import Ledger
 from tailmark.streaming.feed import Pace, follow
@@ -15,25 +16,27 @@ _TOTALS = (
 )
 
 
-def stream_trade_totals(spark: SparkSession, landing: str, output: str, pace: Pace = Pace()) -> DataFrame:
+def stream_trade_totals(
+    spark: SparkSession, landing: str, output: str, n_buckets: int | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each position's daily net shares, turnover and last price, and return the stored totals.
 
-    Copies of a trade share its date, so restating the dates that a batch touches counts each trade once
-    however far apart they arrive. Invalid trades are added to ``output/rejected`` with the reason.
+    Copies of a trade share its date and filer, so restating the dates and buckets of filers that a batch touches counts
+    each trade once however far apart they arrive. Unless ``n_buckets`` is given, it follows from the busiest date of
+    the first batch. Invalid trades are added to ``output/rejected`` with the reason.
     """
-    ledger = Ledger(f"{output}/received", "trade_date")
+    ledger = Ledger(f"{output}/received", "part")
 
     def restate(batch: DataFrame) -> None:
-        recorded = ledger.record(valid_trades(batch).withColumn("trade_date", F.to_date("traded_at")))
-        daily = totals(recorded.distinct(), ["cik", "ticker", "trade_date"])
-        write_table(daily, f"{output}/totals", partition_by=["trade_date"])
+        dated = valid_trades(batch).withColumn("trade_date", F.to_date("traded_at"))
+        bucket = bucket_of(bucket_count(output, dated, ["trade_date"], n_buckets))
+        recorded = ledger.record(dated.withColumn("part", F.concat_ws("-", "trade_date", bucket)))
+        daily = totals(recorded.distinct(), ["cik", "ticker", "trade_date"]).withColumn("bucket", bucket)
+        write_table(daily, f"{output}/totals", partition_by=["trade_date", "bucket"])
 
     def apply_batch(batch: DataFrame) -> None:
-        concurrently(
-            spark, lambda: restate(batch), lambda: append_unseen(
-                invalid_trades(batch), f"{output}/rejected", "trade_id"
-            )
-        )
+        rejected = invalid_trades(batch)
+        concurrently(spark, lambda: restate(batch), lambda: append_unseen(rejected, f"{output}/rejected", "trade_id"))
 
     follow(spark, "trades", landing, output, apply_batch, pace)
     return read_stored(spark, f"{output}/totals", _TOTALS)

@@ -14,8 +14,9 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory):
     """A local session in which a failed task is tried once more, as on a cluster."""
     options = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.default.parallelism": "8",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }

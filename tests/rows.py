@@ -1,6 +1,7 @@
 """Building small frames by hand, and reading results back as plain values."""
 
 import datetime
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,17 @@ def day(number: int) -> datetime.date:
     return datetime.date(2025, 1, 1) + datetime.timedelta(int(number))
 
 
+def moment(number: int) -> datetime.datetime:
+    return datetime.datetime.combine(day(number), datetime.time())
+
+
+def write_files(root: Path, contents: dict[str, str | bytes]) -> str:
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)
+
+
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     fields = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
@@ -25,6 +37,10 @@ def bars(spark: SparkSession, **closes) -> DataFrame:
     return frame(spark, schema, [(bar_id, *row) for bar_id, row in enumerate(rows)])
 
 
+def rows_of(result: DataFrame) -> list[tuple]:
+    return sorted(map(tuple, result.collect()), key=repr)
+
+
 def keyed(result: DataFrame, key: str, *columns: str) -> dict:
     """A result as key -> the value of one column, or the tuple of several."""
     return {row[0]: row[1:] if len(columns) > 1 else row[1] for row in result.select(key, *columns).collect()}

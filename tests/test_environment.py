@@ -1,7 +1,9 @@
 """Linking portfolios to prices and instruments."""
 
+from tailmark.operators.environment import only_filers
 from tailmark.plans import holdings, holdings_sql, shared_sql
 from tests.comparison import assert_same_rows, run_sql
+from tests.rows import frame, plan_of
 
 
 def test_a_filer_filter_applies_to_positions_portfolios_and_price_histories(spark, awkward):
@@ -22,3 +24,11 @@ def test_unpriced_positions_are_written(spark, awkward, tmp_path):
     unpriced = "SELECT cik, ticker, market_value, weight FROM positions ANTI JOIN daily_bars USING (ticker)"
     expected = run_sql(f"WITH {shared_sql.POSITIONS} {unpriced}", awkward)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/unpriced_positions"), expected)
+
+
+def test_a_filer_filter_reaches_the_scan_whatever_the_padding(spark, tmp_path):
+    spellings = ["42", "0000000042", "0" * 30 + "42"]
+    frame(spark, "cik string", zip([*spellings, "420", "0" * 30, None])).write.parquet(f"{tmp_path}/filers")
+    chosen = only_filers(spark.read.parquet(f"{tmp_path}/filers"), ["042"])
+    assert {row.cik for row in chosen.collect()} == set(spellings)
+    assert "PushedFilters: [Or(In(cik, " in plan_of(chosen)

@@ -1,33 +1,24 @@
 """Readers and writers: exact round trips, odd layouts and clear failures. All file contents are made up."""
 
+import gzip
 import json
 
+import pandas as pd
 import pytest
 from pyarrow import parquet
-from pyspark import TaskContext
 
 from tailmark import runtime
+from tailmark.operators.prices import price_history
 from tailmark.plans import holdings, market_data
 from tailmark.plans.what_if import stress_impact
-from tailmark.sources import matrices, task_files
+from tailmark.sources import folders, matrices, task_files
 from tailmark.sources.entities import load_entity
-from tailmark.sources.files import read_stored, write_table
+from tailmark.sources.files import TWIN_FORMATS, is_complete, read_stored, write_table, write_twins
 from tailmark.sources.position_tree import load_position_tree
 from tailmark.sources.tables import read_table
-from tests.awkward_tables import ODD_TEXT
+from tests.awkward_tables import ODD_TEXT, write_rows
 from tests.comparison import assert_same_rows
-from tests.rows import day, frame, keyed
-
-
-def write_files(root, contents: dict) -> str:
-    for name, content in contents.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
-    return str(root)
-
-
-def rows_of(result) -> list[tuple]:
-    return sorted(map(tuple, result.collect()), key=repr)
+from tests.rows import bars, day, frame, keyed, rows_of, write_files
 
 
 @pytest.mark.parametrize("fmt", ["csv", "parquet", "json"])
@@ -45,18 +36,12 @@ def test_a_folder_that_is_not_a_table_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-@pytest.mark.parametrize("has_arrow", [True, False])
-def test_a_rerun_replaces_only_its_own_folders(spark, tmp_path, monkeypatch, session_options, has_arrow):
-    if not has_arrow:
-        monkeypatch.setattr(task_files.ArrowFolder, "at", lambda spark, path: None)
+def test_a_rerun_replaces_only_its_own_folders(spark, tmp_path):
     schema, keys, root = "n bigint, key string", list(filter(None, ODD_TEXT)), f"{tmp_path}/with space"
-    with session_options({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        task_files.write_twins(
-            frame(spark, schema, [(n, key) for key in [*keys, "kept"] for n in range(5)]), root, ["key"]
-        )
-    task_files.write_twins(frame(spark, schema, [(9, key) for key in [*keys, "new"]]), root, ["key"])
+    write_twins(frame(spark, schema, [(n, key) for key in [*keys, "kept"] for n in range(5)]), root, ["key"])
+    write_twins(frame(spark, schema, [(9, key) for key in [*keys, "new"]]), root, ["key"])
     expected = frame(spark, schema, [*((n, "kept") for n in range(5)), *((9, key) for key in [*keys, "new"])])
-    for fmt in task_files.TWIN_FORMATS:
+    for fmt in TWIN_FORMATS:
         assert_same_rows(read_stored(spark, f"{root}/{fmt}", schema, fmt), expected)
     [written] = tmp_path.glob("*/parquet/key=kept/*.parquet")
     assert parquet.read_metadata(written).row_group(0).column(0).compression == "SNAPPY"
@@ -65,30 +50,59 @@ def test_a_rerun_replaces_only_its_own_folders(spark, tmp_path, monkeypatch, ses
 def test_a_large_folder_is_written_by_several_tasks(spark, tmp_path, session_options):
     rows = spark.range(0, 40_000, 1, 8).selectExpr("id", "'hot' AS key")
     with session_options({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
-        task_files.write_folders(rows, {"parquet": str(tmp_path)}, ["key"])
+        write_table(rows, str(tmp_path), partition_by=["key"])
     assert len(list(tmp_path.glob("key=hot/*.parquet"))) > 1
     assert_same_rows(read_stored(spark, str(tmp_path), rows.schema), rows)
 
 
-def test_a_task_that_dies_while_writing_doubles_and_loses_nothing(spark, tmp_path, monkeypatch):
-    runs = task_files._runs
-
-    def dying_runs(batches, keys):
-        for count, run in enumerate(runs(batches, keys)):
-            if count == 3 and TaskContext.get().attemptNumber() == 0:
-                raise OSError("lost for the test")
-            yield run
-
-    monkeypatch.setattr(task_files, "_runs", dying_runs)
-    rows = spark.range(400).selectExpr("id", "string(id % 40) AS key")
-    task_files.write_folders(rows, {"parquet": str(tmp_path)}, ["key"])
-    assert list(tmp_path.glob("*/.*")), "the first attempt should have left a hidden draft"
-    assert_same_rows(read_stored(spark, str(tmp_path), rows.schema), rows)
+def test_a_stopped_write_can_be_told_from_a_whole_one(spark, tmp_path):
+    rows, path = spark.range(40).selectExpr("id", "string(id % 4) AS key"), f"{tmp_path}/table"
+    write_table(rows, path, partition_by=["key"])
+    assert is_complete(spark, path)
+    with pytest.raises(Exception, match="too long|Mkdirs failed"):
+        write_table(rows.replace("3", "x" * 300), path, partition_by=["key"], whole=True)
+    assert not is_complete(spark, path) and not list(tmp_path.glob("table/key=*"))
+
+
+def test_named_portfolios_bear_their_names_and_a_rerun_leaves_no_old_folder(spark, tmp_path):
+    write_rows(tmp_path, "holdings", [(cik, "2025Q3", str(cik), "A", "", 1.0) for cik in (1, 2, 3)])
+    fitting, too_long = "n" * 245, "/" * 82
+    for name in ("Old", "New"):
+        write_rows(tmp_path, "portfolios", [("1", name), ("2", fitting), ("3", too_long)])
+        written = holdings.write_named_portfolios(spark, str(tmp_path), f"{tmp_path}/out")
+    assert rows_of(written.select("cik", "port_name")) == [("1", "New"), ("2", fitting), ("3", too_long)]
+    [renamed] = spark.read.parquet(f"{tmp_path}/out/renamed_portfolios").collect()
+    plainly_read = spark.read.parquet(f"{tmp_path}/out/portfolios").select("cik", "port_name")
+    assert rows_of(plainly_read) == [("1", "New"), ("2", fitting), ("3", renamed.port_name)]
+
+
+def test_a_price_matrix_can_be_written_again(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(matrices, "BLOCK_TICKERS", 1)
+        matrices.write_price_matrix(price_history(bars(spark, **dict.fromkeys("ABCDEFGHIJ", [1, 2]))), str(tmp_path))
+    matrices.write_price_matrix(price_history(bars(spark, Z=[3])), str(tmp_path))
+    assert rows_of(matrices.read_price_matrix(spark, str(tmp_path))) == [(day(0), "Z", 3)]
+    assert spark.read.parquet(str(tmp_path), mergeSchema=True).columns == ["date", "Z"]
+    folders.write_note(spark, f"{tmp_path}/_complete", False)
+    with pytest.raises(ValueError, match="did not finish"):
+        matrices.read_price_matrix(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("fmt", TWIN_FORMATS)
+def test_a_large_matrix_file_is_split_over_tasks(spark, tmp_path, monkeypatch, fmt):
+    monkeypatch.setattr(task_files, "HANDED_OVER_BYTES", 10)
+    monkeypatch.setattr(matrices, "BLOCK_TICKERS", 2)
+    cells = [(day(t), f"T{n}", 100.0 * n + t) for t in range(5) for n in range(15)]
+    matrix = pd.DataFrame(cells, columns=["Date", "ticker", "price"]).set_index(["Date", "ticker"]).price.unstack()
+    path = tmp_path / f"é 100%.{fmt}"
+    matrix.to_csv(path) if fmt == "csv" else matrix.to_parquet(path, row_group_size=2)
+    loaded = matrices.read_price_matrix(spark, str(tmp_path), fmt).selectExpr("*", "spark_partition_id()").collect()
+    assert sorted(row[:3] for row in loaded) == sorted(cells) and len({row[3] for row in loaded}) > 1
 
 
 @pytest.fixture
 def tree(tmp_path) -> str:
-    # The last three files are damaged on purpose.
+    # The last four files are damaged on purpose.
     files = {
         "quarter=2025Q3/cik=007/holdings.csv": 'ticker,shares,price,value,weight\n"A, ",1,2,2,0.5\n,3,4,12,0.5\n',
         "quarter=2025Q3/cik=8/holdings.csv": '\N{BYTE ORDER MARK},"note, long",weight,ticker\r\n0,x,1.0,ticker\r\n',
@@ -97,6 +111,7 @@ def tree(tmp_path) -> str:
         "quarter=2025Q3/cik=9/holdings.csv": "ticker,shares\nB,1\n",
         "quarter=2025Q3/cik=10/holdings.csv": bytes(range(256)),
         "quarter=2025Q3/cik=11/holdings.csv.gz": b"not compressed at all",
+        "quarter=2025Q33/cik=12/holdings.csv.gz": b"would be reported if it were opened",
     }
     return write_files(tmp_path / "tree", files)
 
@@ -108,11 +123,26 @@ def test_position_files_are_matched_by_header(spark, tree, tmp_path):
         ("2025Q3", "007", None, 3, 4, 0.5),
         ("2025Q3", "8", "ticker", None, None, 1.0),
     ]
-    assert not any("2025Q33" in name or "summary" in name for name in positions.inputFiles())
     skipped = spark.read.parquet(f"{tmp_path}/out/skipped_files").collect()
     assert sorted(row.file.split("/")[-2] for row in skipped) == ["cik=10", "cik=11", "cik=9"]
 
 
+@pytest.mark.parametrize("handed_over_bytes", [0, 2**25])
+def test_a_position_file_gives_all_its_lines_or_none(spark, tmp_path, monkeypatch, handed_over_bytes):
+    monkeypatch.setattr(task_files, "HANDED_OVER_BYTES", handed_over_bytes)
+    packed = gzip.compress(b"ticker,weight,note\n" + b"".join(b"T%d,1,%090d\n" % (n, n) for n in range(60_000)))
+    # The second file is cut off on purpose.
+    files = {
+        "quarter=2025Q3/cik=1/h.csv.gz": packed,
+        "quarter=2025Q3/cik=2/h.csv.gz": packed[: len(packed) * 3 // 4],
+        "quarter=2025Q3/cik=3/h.csv": "ticker,weight\nA,1\n",
+        "quarter=2025Q3/cik=3/h.csv.bak": "ticker,weight\nA,1\n",
+    }
+    loaded = load_position_tree(spark, write_files(tmp_path, files))
+    assert rows_of(loaded.positions.groupBy("cik").sum("weight")) == [("1", 60_000), ("3", 1)]
+    assert [row.file.split("/")[-2] for row in loaded.skipped.collect()] == ["cik=2"]
+
+
 @pytest.mark.parametrize(
     ("filters", "n_rows"), [({"cik": [8]}, 2), ({"quarter": "2025"}, 0), ({"year": "2025"}, 0), ({"cik": []}, 0)]
 )
@@ -120,7 +150,7 @@ def test_path_filters_match_whole_values(spark, tree, filters, n_rows):
     assert load_position_tree(spark, tree, filters).positions.count() == n_rows
 
 
-@pytest.mark.parametrize("fmt", task_files.TWIN_FORMATS)
+@pytest.mark.parametrize("fmt", TWIN_FORMATS)
 def test_cleaned_holdings_load_as_positions(spark, awkward, tmp_path, fmt):
     cleaned = holdings.clean_holdings(spark, awkward, str(tmp_path))
     loaded = load_position_tree(spark, f"{tmp_path}/cleaned/{fmt}", fmt=fmt)

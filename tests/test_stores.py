@@ -7,13 +7,23 @@ from pyspark.sql import functions as F
 
 from tailmark.operators.filings import as_stored_lines
 from tailmark.operators.holdings import share_positions
-from tailmark.plans import filings, filings_sql, holdings_sql, market_data, shared_sql, style_factors, style_factors_sql
-from tailmark.sources import close_store, filer_store, panel_store
+from tailmark.plans import (
+    factor_risk,
+    factor_risk_sql,
+    filings,
+    filings_sql,
+    holdings_sql,
+    market_data,
+    shared_sql,
+    style_factors,
+    style_factors_sql,
+)
+from tailmark.sources import buckets, close_store, filer_store, files, ledger, panel_store, staging
 from tailmark.sources.files import read_stored, reader, write_table
 from tailmark.sources.position_store import PositionStore
 from tailmark.sources.tables import read_table, read_tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import day, frame
+from tests.rows import day, frame, rows_of
 from tests.stops import stopped_before_writing
 
 PANEL = "trade_date date, ticker string, ret double, size_exposure double, mom12m double, vol60 double, beta double"
@@ -56,24 +66,63 @@ def test_the_company_list_can_start_again_from_a_batch(spark, awkward, tmp_path)
 
 
 def test_a_merge_that_stops_while_publishing_loses_nothing(spark, awkward, tmp_path):
-    store = filer_store.FilerStore(
-        filer_store.FilerBuckets(spark, f"{tmp_path}/holdings"), as_stored_lines
-    )
+    store = filer_store.FilerStore(filer_store.FilerBuckets(spark, f"{tmp_path}/holdings", 4), as_stored_lines)
     store.seed(read_table(spark, awkward, "holdings"))
-    untouched = data_files(tmp_path / "holdings/lines/part=2025Q1-0of4")
-    with stopped_before_writing(filer_store, "lines"):
+    untouched = data_files(tmp_path / "holdings/lines/part=2025Q1-0")
+    with stopped_before_writing(staging, "lines"):
         filings.merge_filings_into_holdings(spark, awkward, str(tmp_path))
     # Spark removes an old partition just before it moves the new one in.
-    shutil.rmtree(tmp_path / "holdings/lines/part=2025Q3-0of4")
+    shutil.rmtree(tmp_path / "holdings/lines/part=2025Q3-0")
 
     expected = run_sql(filings_sql.MERGE_FILINGS_INTO_HOLDINGS, awkward)
     for _ in range(2):
         assert_same_rows(filings.merge_filings_into_holdings(spark, awkward, str(tmp_path)), expected)
-    assert untouched and data_files(tmp_path / "holdings/lines/part=2025Q1-0of4") == untouched
+    assert untouched and data_files(tmp_path / "holdings/lines/part=2025Q1-0") == untouched
     with pytest.raises(ValueError, match="not written with 5 buckets"):
         filer_store.FilerBuckets(spark, f"{tmp_path}/holdings", n_buckets=5).replace(store.read())
 
 
+def test_a_stopped_refresh_of_holdings_and_risk_is_finished_by_the_next(spark, awkward, tmp_path, monkeypatch):
+    with stopped_before_writing(staging, "risk/lines_staged"):
+        factor_risk.refresh_risk_from_filings(spark, awkward, str(tmp_path))
+    restated, replace = [], filer_store.FilerBuckets.replace
+
+    def note_and_replace(store, rows):
+        restated.extend(row.cik for row in rows.collect())
+        replace(store, rows)
+
+    monkeypatch.setattr(filer_store.FilerBuckets, "replace", note_and_replace)
+    expected = run_sql(factor_risk_sql.REFRESH_RISK_FROM_FILINGS, awkward)
+    for _ in range(2):
+        assert_same_rows(factor_risk.refresh_risk_from_filings(spark, awkward, str(tmp_path)), expected)
+    assert sorted(restated) == sorted(row["cik"] for row in expected.to_pylist() if row["filing_id"] is not None)
+
+
+def test_buckets_follow_the_data_and_one_filer_rewrites_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 50)
+    store = filer_store.FilerBuckets(spark, str(tmp_path))
+    lines = spark.range(500).selectExpr("'2025Q3' AS qtr", "string(id) AS cik", "0 AS version")
+    store.replace(lines)
+    before = data_files(tmp_path / "lines")
+    store.replace(lines.where("cik = '7'").withColumn("version", F.lit(1)))
+    assert (len(before), len(before - data_files(tmp_path / "lines"))) == (10, 1)
+    assert rows_of(store.read(lines.schema).groupBy("version").count()) == [(0, 499), (1, 1)]
+
+
+def test_a_ledger_is_compacted_and_survives_a_stop_meanwhile(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_APPENDS", 2)
+    received = ledger.Ledger(f"{tmp_path}/received", "part")
+
+    def record(n: int):
+        return received.record(frame(spark, "n int, part int", [(n, 0)]))
+
+    record(1), record(1)
+    with stopped_before_writing(staging, "received"):
+        record(2)
+    assert rows_of(record(3)) == [(1, 0), (2, 0), (3, 0)]
+    assert record(4).count() == 4 and len(data_files(tmp_path / "received")) == 1
+
+
 def test_closes_do_not_depend_on_the_order_of_batches(spark, awkward, tmp_path):
     bars, store = read_table(spark, awkward, "daily_bars"), close_store.CloseStore(spark, str(tmp_path))
     is_late = F.expr("loaded_at >= TIMESTAMP_NTZ '2025-09-01'")
@@ -98,6 +147,10 @@ def test_trades_count_once_across_merges(spark, awkward, tmp_path):
     store.apply(trades)
     assert_same_rows(store.read(), run_sql(holdings_sql.APPLY_TRADES, awkward))
 
+    store.open(share_positions(holdings))
+    with pytest.raises(ValueError, match="opened with other holdings"):
+        store.open(share_positions(holdings.where("cik <> '17'")))
+
     rejected = spark.read.parquet(f"{tmp_path}/rejected").where("reason LIKE 'no %'").select("trade_id")
     invalid = "SELECT DISTINCT trade_id FROM trades ANTI JOIN valid_trades USING (trade_id)"
     assert_same_rows(rejected, run_sql(f"WITH {shared_sql.VALID_TRADES} {invalid}", awkward))
@@ -110,14 +163,15 @@ def test_a_refresh_adds_restates_and_removes_dates(spark, tmp_path):
     store, latest = panel_store.PanelStore(spark, str(tmp_path)), panel({1: 0.1, 2: 0.25, 4: 0.4})
     store.write(panel({1: 0.1, 2: 0.2, 3: 0.3}))
     unchanged = data_files(tmp_path / f"parquet/trade_date={day(1)}")
-    assert store.refresh(latest) == ([day(4)], [day(2)], [day(3)])
-    with stopped_before_writing(panel_store, "dates"):
-        store.refresh(panel({1: 0.1, 2: 0.9, 5: 0.5}))
-    assert store.refresh(latest) == ([], [day(2)], [])
+    assert store.refresh(panel({1: 0.1, 2: 0.25, 3: 0.3, 4: 0.4})) == ([day(4)], [day(2)], [])
+    assert data_files(tmp_path / f"parquet/trade_date={day(1)}") == unchanged
+    assert store.refresh(latest) == ([], [], [day(3)])
+    assert not list(tmp_path.glob(f"*/trade_date={day(3)}"))
+    with stopped_before_writing(files, "parquet"):
+        store.refresh(panel({1: 0.1, 2: 0.9, 4: 0.4, 5: 0.5}))
     assert store.refresh(latest) == ([], [], [])
     for fmt in ("csv", "parquet"):
-        assert_same_rows(store.read(fmt), latest)
-    assert data_files(tmp_path / f"parquet/trade_date={day(1)}") == unchanged
+        assert_same_rows(reader(spark, fmt).schema(PANEL).load(f"{tmp_path}/{fmt}").select(latest.columns), latest)
 
 
 def test_a_refreshed_panel_equals_a_fresh_one(spark, awkward, tmp_path):

@@ -71,6 +71,22 @@ def test_broadcast_returns_reach_tiles_without_a_shuffle(two_stocks):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_shuffled_returns_need_no_exchange_straight_after_another(spark, session_options):
+    with session_options({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        positions = frame(spark, POSITIONS, [(str(cik), "A", 0.5) for cik in range(600)])
+        pnl = Scenarios.build(positions, bars(spark, A=[100, 90])).pnl()
+        steps = [line.lstrip(" :+-") for line in plan_of(pnl).splitlines()]
+    exchanges = [place for place, step in enumerate(steps) if step.startswith("Exchange")]
+    assert len(exchanges) <= 4 and min(np.diff(exchanges)) > 1
+    assert keyed(pnl, "cik", "pnl") == {str(cik): approx([0, -0.05]) for cik in range(600)}
+
+
+def test_only_held_tickers_get_a_history_but_all_give_dates(spark):
+    prices = bars(spark, A=[100, 90], B=[1, 1, 1])
+    scenarios = Scenarios.build(frame(spark, POSITIONS, [("1", "A", 1.0)]), prices, only_held=True)
+    assert keyed(scenarios.returns.table, "ticker", "ret") == {"A": approx([0, -0.1, 0])}
+
+
 def test_tail_size_is_taken_in_doubles():
     assert [var.tail_size(0.90, 100), var.tail_size(0.95, 100), var.tail_size(0.95, 252)] == [9, 5, 12]
     with pytest.raises(ValueError, match="between 0 and 1"):
@@ -102,12 +118,17 @@ def test_split_filers_give_the_same_values_and_trade_effects(spark, awkward, sma
     assert_same_rows(what_if_jobs.pre_trade_var(spark, awkward), run_sql(what_if_sql.PRE_TRADE_VAR, awkward))
 
 
-def test_a_large_portfolio_continues_in_further_records(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr(var_records, "RECORD_POSITIONS", 4)
+def test_a_split_portfolio_is_still_one_record_per_level(spark, awkward, tmp_path, small_tiles):
     figures = var_jobs.var_results_json(spark, awkward, str(tmp_path))
     assert_same_rows(figures, run_sql(var_sql.VAR_RESULTS_JSON, awkward))
     records = var_records.read_var_records(spark, f"{tmp_path}/var_results")
-    assert records.selectExpr("max(size(tickers))").first()[0] == 4
+    assert records.groupBy("cik", "ci").count().where("count > 1").isEmpty()
+
+
+def test_a_huge_portfolio_is_one_record(spark):
+    positions = spark.range(100_001).selectExpr("'1' AS cik", "string(id) AS ticker", "1D AS weight")
+    records = var_records.var_records(Scenarios.build(positions, bars(spark, A=[1, 2])), [0.95])
+    assert records.selectExpr("size(tickers)").collect() == [(100_001,)]
 
 
 def test_records_may_wrap_their_marginal_var(spark, tmp_path):
