@@ -2,8 +2,10 @@
 
 import json
 import math
+from collections.abc import Callable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,10 +42,7 @@ def _number(text: str) -> float | None:
     return value if math.isfinite(value) else None
 
 
-def _parse_object(text: str | None) -> tuple[dict | None, str | None]:
-    """Spark's own parsers accept trailing text or refuse repeated keys, and give no reason."""
-    if text is None:
-        return None, "no JSON found"
+def _parse_object(text: str) -> tuple[dict | None, str | None]:
     try:
         value = json.loads(text, parse_constant=_refuse_constant, parse_float=_number, parse_int=_number)
     except (ValueError, RecursionError) as error:
@@ -51,23 +50,45 @@ def _parse_object(text: str | None) -> tuple[dict | None, str | None]:
     return (value, None) if isinstance(value, dict) else (None, "the JSON value is not an object")
 
 
-def _errors(texts: pa.Array) -> pa.Array:
-    return pa.array([_parse_object(text)[1] for text in texts.to_pylist()], pa.string())
+def _error(text: str) -> str | None:
+    return _parse_object(text)[1]
 
 
-def _rewritten(texts: pa.Array) -> pa.Array:
-    parsed = map(_parse_object, texts.to_pylist())
-    return pa.array([None if error else json.dumps(value) for value, error in parsed], pa.string())
+def _rewritten(text: str) -> str | None:
+    value, error = _parse_object(text)
+    return None if error else json.dumps(value)
+
+
+def _ordinary_object(text: Column) -> Column:
+    """A strict JSON object without repeated keys as a variant, parsed by Spark; null for any other text.
+
+    Spark ignores whatever follows the first value. So the text is put in a list before its own hash, which is found
+    in the second place only if nothing else stands between.
+    """
+    seal = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "long") == seal)
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.variant_get(F.get(sealed, 0), "$[0]", "variant"))
+
+
+def _in_python(function: Callable[[str], str | None], text: Column) -> Column:
+    """Spark refuses repeated keys and gives no reasons, so the texts that it cannot parse, and no others, come here."""
+
+    def apply(texts: pa.Array) -> pa.Array:
+        answers = pa.array(map(function, texts.drop_null().to_pylist()), pa.string())
+        return pc.replace_with_mask(pa.nulls(len(texts), pa.string()), texts.is_valid(), answers)
+
+    return F.arrow_udf(apply, "string")(F.when(_ordinary_object(text).isNull(), text))
 
 
 def json_error(text: Column | str) -> Column:
     """Why the text is not exactly one strict JSON object, or null if it is."""
-    return F.arrow_udf(_errors, "string")(text)
+    return F.when(F.isnull(text), "no JSON found").otherwise(_in_python(_error, as_column(text)))
 
 
 def json_object(text: Column | str) -> Column:
     """One strict JSON object as a variant, or null. The last of a repeated key counts."""
-    return F.try_parse_json(F.arrow_udf(_rewritten, "string")(text))
+    return F.coalesce(F.try_parse_json(_in_python(_rewritten, as_column(text))), _ordinary_object(as_column(text)))
 
 
 def text_field(value: Column | str, path: Column | str) -> Column:

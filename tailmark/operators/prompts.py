@@ -15,7 +15,7 @@ SHAPE_LABEL = "Reply with a single JSON object in this shape: "
 
 _SIGNS = (
     "var and es are one-day returns, negative for a loss. removal_var is how much var improves without a "
-    "position, and incremental_var is the position's part of var."
+    "position, and incremental_var is the position's part of var. others_ figures total the unnamed positions."
 )
 
 TASKS = {
@@ -25,8 +25,7 @@ TASKS = {
     "hedges": f"Propose hedges for the positions, costing at most max_hedge_cost of the portfolio. {_SIGNS}",
     "question": f"Answer the question about this portfolio from the facts alone. {_SIGNS}",
     "comparison": "Say whether the trades made this portfolio safer. var and es are negative for a loss.",
-    "stress": "Devise n_scenarios plausible stress scenarios for this portfolio, on the themes if any are given.",
-    "regime": "Give each of this market's regimes a short name, describe it, and say how to invest in it.",
+    "regime": "Give each of this market's regimes a short name, and describe how the factors behave in it.",
 }
 
 # The keys that each kind of stored reply has.
@@ -45,8 +44,6 @@ SHAPES = {
                 "implementation": "text",
             }
         ],
-        "hedgingStrategies": [{"strategy": "text", "targetAssets": ["ticker"], "expectedVarReduction": "text"}],
-        "diversificationAnalysis": {"currentLevel": "Poor|Moderate|Good|Excellent", "concentrationRisks": ["text"]},
         "executiveSummary": "text",
     },
     "trades": {
@@ -80,23 +77,7 @@ SHAPES = {
     },
     "question": {"answer": "text"},
     "comparison": {"verdict": "improvement|deterioration|unchanged", "explanation": "text"},
-    "stress": {
-        "scenarios": [
-            {
-                "name": "text",
-                "description": "text",
-                "probability": "Low|Medium|High",
-                "impact": 0,
-                "projectedValue": 0,
-                "affectedAssets": [{"asset": "ticker", "impact": 0}],
-            }
-        ]
-    },
-    "regime": {
-        "regime_labels": {"regime_0": {"label": "text", "description": "text"}},
-        "factor_analysis": {"diversifiers": ["factor"], "regime_dependent_factors": ["factor"]},
-        "investment_implications": {"regime_0": {"positioning": "text", "best_factors": ["factor"]}},
-    },
+    "regime": {"regime_labels": {"regime_0": {"label": "text", "description": "text"}}},
 }
 
 TRADE_OBJECTIVES = ("reduce_var", "reduce_tail_risk", "reduce_concentration", "diversify")

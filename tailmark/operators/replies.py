@@ -27,7 +27,8 @@ def with_json(replies: DataFrame) -> DataFrame:
 def _answers(replies: DataFrame, kind: str) -> DataFrame:
     """Each reply of a kind once, with its JSON object as the variant ``answer``, which is null if it has none."""
     once = replies.where(F.col("reply_kind") == kind).select("reply_id", "cik", "reply_text").distinct()
-    return once.select("reply_id", "cik", json_object(json_candidate("reply_text")).alias("answer"))
+    found = once.withColumn("json_text", json_candidate("reply_text"))
+    return found.select("reply_id", "cik", json_object("json_text").alias("answer"))
 
 
 def risk_findings(replies: DataFrame) -> DataFrame:
@@ -76,35 +77,20 @@ def with_held_flag(advice: DataFrame, holdings: DataFrame) -> DataFrame:
     return flagged.selectExpr(*advice.columns, "coalesce(is_held, false) AS is_held")
 
 
-def with_scenarios(answers: DataFrame) -> DataFrame:
-    """One row per scenario ``item`` of each stress answer. An answer without any has one, with ``scenario_no`` 0."""
-    items = answers.select("*", F.posexplode_outer(list_field("answer", "$.scenarios")).alias("slot", "item"))
-    return items.select(
-        "*",
-        F.expr("coalesce(slot + 1, 0) AS scenario_no"),
-        text_field("item", "$.name").alias("scenario"),
-        number_field("item", "$.projectedValue").alias("projected_value"),
-    )
-
-
-def potential_loss() -> Column:
-    """What a scenario would cost a portfolio of ``total_value``."""
-    return F.expr("total_value - projected_value AS potential_loss")
-
-
 def stress_losses(replies: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each proposed scenario's loss against the filer's current value, with its first affected assets."""
     valued = lookup(_answers(replies, "stress"), portfolio_values(holdings), ["cik"], spread_by="reply_id", costly=True)
-    scenarios = with_scenarios(valued).where("scenario_no > 0")
+    scenarios = valued.select("*", F.posexplode(list_field("answer", "$.scenarios")).alias("slot", "item"))
+    projected_value = number_field("item", "$.projectedValue")
     assets = F.posexplode_outer(F.slice(list_field("item", "$.affectedAssets"), 1, HEADLINE_COUNT))
     return scenarios.select("*", assets.alias("asset_slot", "asset")).select(
         "reply_id",
-        "scenario_no",
+        F.expr("slot + 1 AS scenario_no"),
         F.expr("coalesce(asset_slot + 1, 0) AS asset_no"),
         "cik",
-        "scenario",
-        "projected_value",
-        potential_loss(),
+        text_field("item", "$.name").alias("scenario"),
+        projected_value.alias("projected_value"),
+        (F.col("total_value") - projected_value).alias("potential_loss"),
         text_field("asset", "$.asset").alias("asset"),
         number_field("asset", "$.impact").alias("asset_impact"),
     )

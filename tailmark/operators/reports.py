@@ -36,35 +36,21 @@ _ANALYSIS_REPORT = """# Risk analysis of {portfolio}
 {risks}
 
 ## Recommendations
-{recommendations}
-
-## Hedges
-{hedges}
-
-## Diversification: {diversification}
-{concentrations}"""
+{recommendations}"""
 
 _REGIME_REPORT = """Regime report for market {series_id}
 
-{regimes}
+{regimes}"""
 
-Diversifiers: {diversifiers}
-Factors that depend on the regime: {dependent}"""
-
-_REGIME_SECTION = """Regime {regime}: {label} ({share}% of dates)
+_REGIME_SECTION = """Regime {regime}: {label} ({share}% of dates, from {first_date} to {last_date})
   {description}
-  Positioning: {positioning}
-  Best factors: {best_factors}"""
+  Best Sharpe ratio: {best_factor}. Worst: {worst_factor}."""
 
 
 def _listed(items: Column, line: Callable[[Column], Column], separator: str = "\n") -> Column:
     return F.nullif(F.array_join(F.transform(items, line), separator), F.lit(""))
 
 
-def _names(answer: Column | str, path: Column | str) -> Column:
-    return _listed(list_field(answer, path), lambda item: text_field(item, "$"), ", ")
-
-
 def _bullets(answer: str, path: str) -> Column:
     return _listed(list_field(answer, path), lambda item: filled("- {text}", text=text_field(item, "$")))
 
@@ -123,10 +109,6 @@ def analysis_report(answer: str) -> Column:
     def advice_line(item: Column) -> Column:
         return filled("- [{priority}] {action}: {rationale}", **_texts(item, "priority", "action", "rationale"))
 
-    def hedge_line(item: Column) -> Column:
-        texts = _texts(item, "strategy", "expectedVarReduction")
-        return filled("- {strategy} ({assets}): {expectedVarReduction}", assets=_names(item, "$.targetAssets"), **texts)
-
     report = filled(
         _ANALYSIS_REPORT,
         portfolio=F.coalesce("portfolio_name", "cik"),
@@ -135,34 +117,26 @@ def analysis_report(answer: str) -> Column:
         insights=_bullets(answer, "$.interpretation.keyInsights"),
         risks=_listed(list_field(answer, "$.riskDrivers"), risk_line),
         recommendations=_listed(list_field(answer, "$.recommendations"), advice_line),
-        hedges=_listed(list_field(answer, "$.hedgingStrategies"), hedge_line),
-        diversification=text_field(answer, "$.diversificationAnalysis.currentLevel"),
-        concentrations=_bullets(answer, "$.diversificationAnalysis.concentrationRisks"),
         **{name: fixed(name, 2) for name in ("portfolio_value", "currency_var", "var_pct_of_value")},
     )
     return F.when(F.isnotnull(answer), report)
 
 
-def regime_report(occurrence: DataFrame, answers: DataFrame) -> DataFrame:
+def regime_report(occurrence: DataFrame, metrics: DataFrame, answers: DataFrame) -> DataFrame:
     """One row per market with its regimes' ``labels`` and a ``report``, from a model's variant ``answer``."""
 
-    def of_regime(section: str, name: str) -> Column:
-        return F.format_string(f"$.{section}.regime_%d.{name}", "regime")
-
-    label = filled("{label}", label=text_field("answer", of_regime("regime_labels", "label")))
-    section = filled(
-        _REGIME_SECTION,
-        label=label,
-        share=fixed("pct_of_total", 1),
-        description=text_field("answer", of_regime("regime_labels", "description")),
-        positioning=text_field("answer", of_regime("investment_implications", "positioning")),
-        best_factors=_names("answer", of_regime("investment_implications", "best_factors")),
+    def answered(name: str) -> Column:
+        return text_field("answer", F.format_string(f"$.regime_labels.regime_%d.{name}", "regime"))
+
+    regime, label = ["series_id", "regime"], filled("{label}", label=answered("label"))
+    extremes = metrics.groupBy(*regime).agg(
+        F.expr("max_by(factor, struct(sharpe, factor)) AS best_factor"),
+        F.expr("min_by(factor, struct(sharpe, factor)) AS worst_factor"),
     )
-    by_market = occurrence.join(answers, "series_id").groupBy("series_id", "status", "error")
-    markets = by_market.agg(
-        F.sort_array(F.collect_list(F.struct("regime", label.alias("label"), section.alias("text")))).alias("regimes"),
-        F.max(_names("answer", "$.factor_analysis.diversifiers")).alias("diversifiers"),
-        F.max(_names("answer", "$.factor_analysis.regime_dependent_factors")).alias("dependent"),
+    section = filled(_REGIME_SECTION, label=label, share=fixed("pct_of_total", 1), description=answered("description"))
+    described = occurrence.join(extremes, regime, "left").join(answers, "series_id")
+    markets = described.groupBy("series_id", "status", "error").agg(
+        F.sort_array(F.collect_list(F.struct("regime", label.alias("label"), section.alias("text")))).alias("regimes")
     )
     labels = F.array_join("regimes.label", ", ").alias("labels")
     report = filled(_REGIME_REPORT, regimes=F.array_join("regimes.text", "\n\n")).alias("report")

@@ -4,17 +4,14 @@ Each takes the ``model`` to ask, appends every reply to ``output/replies`` and r
 A reply that failed or holds no usable JSON keeps its row, with its ``status`` and ``error``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailmark.functions.json_text import json_object, list_field, text_field
 from tailmark.functions.numbers import or_zero, ratio
 from tailmark.functions.text import unpadded
-from tailmark.operators import attribution, prompts, replies, reports
+from tailmark.operators import attribution, prompts, reports
 from tailmark.operators.environment import portfolio_names
-from tailmark.operators.holdings import current_positions
 from tailmark.operators.regimes.statistics import formatted
 from tailmark.operators.skew import top_rows
 from tailmark.operators.var import DEFAULT_LEVEL, in_currency
@@ -26,7 +23,7 @@ from tailmark.sources.files import stored
 from tailmark.sources.language_model import CallPolicy, LanguageModel, ask
 from tailmark.sources.tables import read_table
 
-# How many positions a prompt lists.
+# How many positions a prompt names. A risk profile gives the totals of all the others.
 N_RISK_POSITIONS = 10
 N_LARGEST_POSITIONS = 20
 N_HEDGED_POSITIONS = 5
@@ -41,19 +38,25 @@ def _attributed(spark: SparkSession, data_dir: str, level: float) -> DataFrame:
 
 
 def _risk_facts(spark: SparkSession, data_dir: str, level: float) -> DataFrame:
-    """One row per portfolio with positions: its name, value, VaR profile and largest risk drivers."""
-    attributed = _attributed(spark, data_dir, level)
-    profiles = attributed.groupBy("cik", "ci").agg(
+    """One row per portfolio: its name, value and VaR profile, its largest risk drivers, and the totals of the rest."""
+    lines = checkpoint(attribution.attribute_lines(current_scenarios(spark, data_dir), [level]))
+    positions = lines.where("ticker IS NOT NULL")
+    positions = positions.withColumn("pct_of_total_risk", ratio(100 * F.col("incremental_var"), "var"))
+    removal_var = "IF(ticker IS NULL, NULL, removal_var)"
+    profiles = lines.groupBy("cik", "ci").agg(
         or_zero(F.max("total_value")).alias("portfolio_value"),
-        F.count("*").alias("n_positions"),
+        F.count("ticker").alias("n_positions"),
         *[F.max(name).alias(name) for name in ("var", "es", "n_tail")],
-        *[F.expr(f"{statistic}(removal_var) AS {statistic}_removal_var") for statistic in ("mean", "min", "max")],
+        *[F.expr(f"{statistic}({removal_var}) AS {statistic}_removal_var") for statistic in ("mean", "min", "max")],
     )
-    largest = top_rows(attributed, ["cik"], [F.abs("incremental_var").desc(), "ticker"], N_RISK_POSITIONS)
-    largest = largest.withColumn("pct_of_total_risk", ratio(100 * F.col("incremental_var"), "var"))
-    fields = ["place", "ticker", "market_value", "incremental_var", "removal_var", "pct_of_total_risk"]
+    largest = checkpoint(top_rows(positions, ["cik"], [F.abs("incremental_var").desc(), "ticker"], N_RISK_POSITIONS))
+    additive = ["market_value", "incremental_var", "pct_of_total_risk"]
+    named = prompts.gather(largest, ["cik"], "positions", ["place", "ticker", *additive, "removal_var"])
+    others = positions.join(largest, ["cik", "ticker"], "left_anti").groupBy("cik")
+    others = others.agg(F.count("*").alias("n_others"), *[F.sum(name).alias(f"others_{name}") for name in additive])
     names = portfolio_names(read_table(spark, data_dir, "portfolios")).withColumnRenamed("cik", "filer")
-    facts = in_currency(profiles).join(prompts.gather(largest, ["cik"], "positions", fields), "cik")
+    facts = in_currency(profiles).join(named, "cik", "left").join(others, "cik", "left")
+    facts = facts.withColumn("positions", F.coalesce("positions", F.array())).fillna(0, others.drop("cik").columns)
     return facts.join(names, unpadded("cik") == F.col("filer"), "left").drop("filer")
 
 
@@ -162,29 +165,6 @@ def trade_commentary(
     return answers.select("cik", "var_change", "status", "error", *texts)
 
 
-def stress_proposals(
-    spark: SparkSession,
-    data_dir: str,
-    model: LanguageModel,
-    output: str | None = None,
-    n_scenarios: int = 5,
-    themes: Sequence[str] = (),
-    policy: CallPolicy = CallPolicy(),
-) -> DataFrame:
-    """Have the model devise stress scenarios for each portfolio's largest positions; one row per scenario."""
-    positions = current_positions(read_table(spark, data_dir, "holdings")).where("ticker IS NOT NULL")
-    largest = top_rows(positions, ["cik"], [F.abs("market_value").desc(), "ticker"], N_LARGEST_POSITIONS)
-    facts = prompts.gather(largest, ["cik"], "positions", ["place", "ticker", "market_value"], ["total_value"])
-    requests = prompts.requests(
-        facts, ["cik", "total_value"], "stress", n_scenarios=n_scenarios, themes=", ".join(themes)
-    )
-    scenarios = replies.with_scenarios(_answers(requests, model, output_folder(spark, output), policy))
-    described = [text_field("item", f"$.{name}").alias(name) for name in ("description", "probability")]
-    return scenarios.select(
-        "cik", "scenario_no", "status", "error", "scenario", *described, "projected_value", replies.potential_loss()
-    )
-
-
 def regime_interpretation(
     spark: SparkSession,
     data_dir: str,
@@ -202,4 +182,4 @@ def regime_interpretation(
     described = occurrence.join(performance, regime, "left")
     facts = prompts.gather(described, ["series_id"], "regimes", described.drop("series_id").columns)
     answers = _answers(prompts.requests(facts, ["series_id"], "regime"), model, output, policy)
-    return stored(reports.regime_report(occurrence, answers), f"{output}/regime_reports")
+    return stored(reports.regime_report(occurrence, analysis.metrics, answers), f"{output}/regime_reports")

@@ -1,6 +1,7 @@
 """Asking a hosted language model many questions from Spark tasks, and storing every reply."""
 
 import json
+import math
 import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -47,12 +48,16 @@ class HttpChatModel:
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """At most ``tasks`` times ``calls_per_task`` calls are open at a time. A failed call waits and is retried."""
+    """At most ``tasks`` times ``calls_per_task`` calls are open at a time. A failed call waits and is retried.
+
+    Replies are stored after about every ``calls_per_commit`` calls, which is the most that a stop can waste.
+    """
 
     tasks: int | None = None
     calls_per_task: int = 4
     attempts: int = 3
     first_wait_seconds: float = 1.0
+    calls_per_commit: int = 5000
 
     def call(self, model: LanguageModel, prompt: str) -> tuple[str | None, str | None]:
         """The reply's text, or the error of the last attempt."""
@@ -85,20 +90,23 @@ def ask(requests: DataFrame, model: LanguageModel, store: str, policy: CallPolic
 
     requests = checkpoint(requests.withColumn("request_id", F.sha2("prompt", 256)))
     answered = read_stored(spark, store, _STORED).where("status = 'ok'")
-    pending = requests.select("request_id", "prompt").distinct().join(answered, "request_id", "left_anti")
-    called = pending.repartition(policy.tasks or task_count(spark), "request_id").mapInArrow(
-        call_all, "request_id string, prompt string, reply_text string, call_error string"
-    )
-    replies = with_json(called).selectExpr(
-        "request_id",
-        "current_timestamp() AS created_at",
-        "prompt",
-        "reply_text",
-        "IF(call_error IS NULL, status, 'failed') AS status",
-        "json_text",
-        "coalesce(call_error, parse_error) AS error",
-    )
-    write_table(replies, store, append=True)
+    pending = checkpoint(requests.select("request_id", "prompt").distinct().join(answered, "request_id", "left_anti"))
+    n_commits = math.ceil(pending.count() / policy.calls_per_commit)
+    for commit in range(n_commits):
+        some = pending.where(f"pmod(xxhash64(request_id), {n_commits}) = {commit}")
+        called = some.repartition(policy.tasks or task_count(spark), "request_id").mapInArrow(
+            call_all, "request_id string, prompt string, reply_text string, call_error string"
+        )
+        replies = with_json(called).selectExpr(
+            "request_id",
+            "current_timestamp() AS created_at",
+            "prompt",
+            "reply_text",
+            "IF(call_error IS NULL, status, 'failed') AS status",
+            "json_text",
+            "coalesce(call_error, parse_error) AS error",
+        )
+        write_table(replies, store, append=True)
 
     best = F.expr("max_by(struct(reply_text, status, json_text, error), struct(status = 'ok', created_at)) AS reply")
     stored = read_stored(spark, store, _STORED).groupBy("request_id").agg(best)

@@ -4,8 +4,12 @@ import io
 import json
 import urllib.request
 
+from pytest import approx, raises
+
+from tailmark.functions import json_text
 from tailmark.operators import prompts, replies
 from tailmark.plans import commentary
+from tailmark.sources import language_model
 from tailmark.sources.language_model import CallPolicy, HttpChatModel, ask
 from tests.rows import frame, keyed
 
@@ -39,6 +43,27 @@ def test_failures_are_kept_and_only_they_are_asked_again(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 7
 
 
+def test_a_stop_keeps_the_replies_of_earlier_commits(spark, tmp_path, monkeypatch):
+    requests = spark.range(20).selectExpr("id", "string(id) AS prompt")
+    writes = iter([language_model.write_table])
+    with monkeypatch.context() as patch, raises(StopIteration):
+        patch.setattr(language_model, "write_table", lambda *args, **options: next(writes)(*args, **options))
+        ask(requests, lambda prompt: '{"run": 1}', str(tmp_path), CallPolicy(calls_per_commit=10))
+    answers = keyed(ask(requests, lambda prompt: '{"run": 2}', str(tmp_path)), "id", "json_text")
+    assert len(answers) == 20 and set(answers.values()) == {'{"run": 1}', '{"run": 2}'}
+
+
+def test_only_texts_that_spark_cannot_parse_reach_python(spark, monkeypatch):
+    ordinary = ['{"a": [1, 2.5e3, "\\u00e9}"]}', ' {"a": {}} ', "{}"]
+    others = ['{"a": 1, "a": 2}', '{"a": 1,}', '{"a": 1} x', '{"a": 1}]', '{}, 5', "{'a': 1}", '{"a": NaN}', "[{}]"]
+    texts = frame(spark, "text string", zip(ordinary + others))
+    errors = keyed(texts.withColumn("error", json_text.json_error("text")), "text", "error")
+    assert {text for text, error in errors.items() if error is None} == {*ordinary, others[0]}
+    monkeypatch.setattr(json_text, "_parse_object", lambda text: ({"by": "Python"}, None))
+    parser = json_text.text_field(json_text.json_object("text"), "$.by")
+    assert {text for text, by in keyed(texts.withColumn("by", parser), "text", "by").items() if by} == set(others)
+
+
 def test_a_failed_call_is_retried():
     outcomes = iter([0, 0, 4])
     assert NO_WAITING.call(lambda prompt: f"{prompt} {8 // next(outcomes)}", "answer") == ("answer 2", None)
@@ -82,7 +107,10 @@ def test_risk_commentary_sends_the_figures_and_keeps_failures(spark, awkward, tm
         facts = json.loads(prompt.splitlines()[1].removeprefix(prompts.FACTS_LABEL))
         sizes = [abs(position["incremental_var"]) for position in facts["positions"]]
         assert len(sizes) == min(facts["n_positions"], 10) and sizes == sorted(sizes, reverse=True)
-        assert facts["es"] <= facts["var"]
+        assert facts["es"] <= facts["var"] and len(sizes) + facts["n_others"] == facts["n_positions"]
+        parts = [position["incremental_var"] for position in facts["positions"]] + [facts["others_incremental_var"]]
+        assert sum(parts) == approx(facts["var"], abs=1e-4 * max(map(abs, parts)))
+    assert result.keys() | {"17"} == {row.cik for row in spark.read.parquet(f"{awkward}/holdings.parquet").collect()}
 
 
 def test_trade_advice_has_a_row_per_proposal(spark, awkward):
@@ -99,14 +127,12 @@ def test_regime_reports_show_the_named_and_the_unnamed_regimes(spark, awkward):
     reports = commentary.regime_interpretation(spark, awkward, model, detector="kmeans", n_regimes=2).collect()
     assert len(reports) == 4
     assert all(
-        row.labels == "text, n/a" and "Regime 0: text (" in row.report and "Diversifiers: factor" in row.report
+        row.labels == "text, n/a" and "Regime 0: text (" in row.report and "Best Sharpe ratio: " in row.report
         for row in reports
     )
 
 
-def test_questions_comparisons_and_stress_proposals(spark, awkward):
+def test_answers_to_questions_and_comparisons_come_back(spark, awkward):
     model = echoing_model()
     assert keyed(commentary.risk_question(spark, awkward, model, "Why?"), "cik", "answer")["42"] == "text"
     assert keyed(commentary.trade_commentary(spark, awkward, model), "cik", "explanation")["42"] == "text"
-    losses = keyed(commentary.stress_proposals(spark, awkward, model), "cik", "scenario_no", "potential_loss")
-    assert (losses["one short"], losses["17"]) == ((1, 20.0), (0, None))
