@@ -96,13 +96,14 @@ def fit_toxicity(
     """
     ordinary, toxic = label_sample(labels, rows_per_label)
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    examples = save(ordinary.union(toxic)).attach(texts, ["doc_id"]).select("text", "label")
+    examples = save(ordinary.union(toxic)).attach(texts, ["doc_id"])
     expressions = _telling_expressions(examples, max_expressions)
     model = ToxicityModel(expressions, _kneser_ney(examples, expressions, max_bigrams, discount))
     if not len(expressions):
         return model
-    scored = examples.select(model.log_ratio(docs.sparkSession), "label").toArrow()
-    return _calibrated(model, *(column.to_numpy() for column in scored.columns))
+    ratios = examples.select("doc_id", "label", model.log_ratio(docs.sparkSession).alias("ratio"))
+    scored = ratios.groupBy("doc_id", "label").agg(F.max("ratio").alias("ratio")).toArrow()
+    return _calibrated(model, scored["ratio"].to_numpy(), scored["label"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
