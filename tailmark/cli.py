@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -53,11 +54,11 @@ _JOB_MODULES = (
 _VALUES = "Text options are taken as given. Others are JSON, or module:name for a Python object such as a model."
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The job modules' public functions that return a table."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -79,14 +80,14 @@ def _converter(annotation: object) -> Callable[[str], object]:
     return value
 
 
-def parser() -> argparse.ArgumentParser:
+def parser(modules: Sequence[ModuleType] = _JOB_MODULES, name: str = "tailmark") -> argparse.ArgumentParser:
     """One command per job, with an option per parameter."""
-    root = argparse.ArgumentParser("tailmark", description="Portfolio risk analytics on Spark.")
+    root = argparse.ArgumentParser(name, description="Run one job on Spark.")
     commands = root.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for job in jobs(modules).values():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description, epilog=_VALUES)
+        command = commands.add_parser(job.__name__, help=summary, description=description, epilog=_VALUES)
         command.set_defaults(job=job)
         command.add_argument("--result", help="write the result here as Parquet instead of showing its first rows")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -101,8 +102,10 @@ def parser() -> argparse.ArgumentParser:
     return root
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES, name: str = "tailmark"
+) -> None:
+    options = vars(parser(modules, name).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     result = job(build_session(), **options)
     if result_path:
