@@ -54,7 +54,7 @@ def write_table(
     ``order_by`` orders the rows within each file of a partition.
     """
     spark = frame.sparkSession
-    whole = whole or not partition_by or not folders.exists(spark, path)
+    whole = whole or not partition_by or _is_new(spark, path)
     if whole and not append:
         _require_replaceable(spark, path, partition_by)
     if partition_by:
@@ -64,6 +64,11 @@ def write_table(
     writer.save(path, mode="append" if append else "overwrite")
 
 
+def _is_new(spark: SparkSession, path: str) -> bool:
+    """Whether nothing has been committed here, though a first write may have been stopped."""
+    return not is_complete(spark, path) and all(name.startswith(("_", ".")) for name in folders.names_in(spark, path))
+
+
 def _require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
     """Spark empties the folder that it overwrites, so a mistyped path must not get that far."""
     own = ("part-", "_", "spark-staging-", *(f"{key}=" for key in partition_by[:1]))
