@@ -8,7 +8,8 @@ from pyarrow import parquet
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tailmark.llm import queries
+from tailmark.llm import queries, queries_sql
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, odd_texts, prose, with_insults
 from tests.rows import frame, keyed
@@ -70,7 +71,9 @@ def test_no_documents_give_an_empty_mix(spark, tmp_path):
 
 
 def test_reports_carry_the_digests_of_what_was_found(spark, texts, corpus):
-    leaks = keyed(queries.benchmark_contamination(spark, corpus), "doc_id", "n_hit", "items_sha256", "contaminated")
+    contamination = queries.benchmark_contamination(spark, corpus)
+    assert_same_rows(contamination.distinct(), run_sql(queries_sql.BENCHMARK_CONTAMINATION, corpus))
+    leaks = keyed(contamination, "doc_id", "n_hit", "items_sha256", "contaminated")
     assert leaks == dict.fromkeys(texts, (0, sha256(""), False)) | {204: (12, sha256("10,9"), True)}
 
     repeats = keyed(queries.repeated_spans(spark, corpus), "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
