@@ -11,7 +11,7 @@ consecutive windows that share an anchor, which lets some tens of suffixes trave
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +38,7 @@ from tailmark.llm.saved import Saved, save
 from tailmark.llm.suffix_sort import sort_suffixes
 from tailmark.runtime import spread
 
-_SEGMENTS = f"{KEY_SCHEMA}, start long, anchor long, lead long, is_crowded boolean, bytes binary"
+_SEGMENTS = f"{KEY_SCHEMA}, start long, anchor long, lead long, bytes binary"
 _RESULT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 _SEGMENTS_PER_BATCH = 2**14
 
@@ -51,21 +51,19 @@ def remove_repeated_spans(docs: DataFrame, length: int = 100, shard_segments: in
     runs, in bytes, end exclusive. Where one cuts a character, ``text`` has a replacement character. Null, empty and
     short texts lose nothing, and the rows of a repeated document are not earlier than each other.
 
-    An anchor with more than ``shard_segments`` segments is split by whole windows instead; the result is the same.
+    A task sorts at most ``shard_segments`` segments of one anchor, and more are split without changing the result.
     """
     if length < 3:
         raise ValueError("The length must be at least 3 bytes.")
     texts = keyed(docs, "doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    marks = _shared_segments(texts, length, shard_segments)
+    marks = _shared_segments(texts, length)
 
     segments = marks.shuffled_to(texts.drop("doc_id"), KEY).mapInArrow(partial(_cut_segments, length), _SEGMENTS)
-    distinct = save(_earliest(segments, "anchor", "lead", "is_crowded", "bytes")).rows
-    shards = spread(distinct.where("NOT is_crowded"), "anchor").sortWithinPartitions("anchor")
+    shards = spread(_bounded_shards(segments, length, shard_segments), "anchor").sortWithinPartitions("anchor")
     originals = shards.mapInArrow(partial(_find_originals, length), f"{KEY_SCHEMA}, start long, end long")
-    originals = originals.unionByName(_crowded_originals(distinct.where("is_crowded"), length))
 
     edges = originals.groupBy(*KEY).agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("original_edges"))
-    marked = save(marks.rows.drop("crowded").join(edges, KEY, "left")).shuffled_to(texts, KEY, "left").drop(*KEY)
+    marked = save(marks.rows.join(edges, KEY, "left")).shuffled_to(texts, KEY, "left").drop(*KEY)
     result = marked.mapInArrow(partial(_remove, length), f"{texts.select('doc_id').schema.toDDL()}, {_RESULT}")
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
@@ -100,8 +98,8 @@ class _Segments(NamedTuple):
         return self.offsets[text] + values.to_numpy(), text
 
 
-def _shared_segments(texts: DataFrame, length: int, shard_segments: int) -> Saved:
-    """By document, the numbers of its segments whose anchor is ``shared``, and of those whose anchor is ``crowded``."""
+def _shared_segments(texts: DataFrame, length: int) -> Saved:
+    """By document, the numbers of its segments whose anchor is ``shared``."""
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -112,15 +110,13 @@ def _shared_segments(texts: DataFrame, length: int, shard_segments: int) -> Save
     anchors = lists.select(*KEY, F.posexplode("anchors").alias("number", "anchor"))
     shared = save(anchors.groupBy("anchor").count().where("count > 1"))
     found = shared.shuffled_to(anchors, ["anchor"], spread_by="doc_order")
-    crowded = F.when(F.col("count") > shard_segments, F.col("number"))
-    lists = [F.collect_set("number").alias("shared"), F.collect_set(crowded).alias("crowded")]
-    return save(found.groupBy(*KEY).agg(*lists))
+    return save(found.groupBy(*KEY).agg(F.collect_set("number").alias("shared")))
 
 
 def _cut_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         segments = _Segments.of(chunk["text"], length)
-        (shared, texts), (crowded, _) = segments.chosen(chunk["shared"]), segments.chosen(chunk["crowded"])
+        shared, texts = segments.chosen(chunk["shared"])
         onwards = sliding_window_view(np.pad(segments.data, (0, 2 * length)), 2 * length)
         for first in range(0, len(shared), _SEGMENTS_PER_BATCH):
             index, text = (values[first : first + _SEGMENTS_PER_BATCH] for values in (shared, texts))
@@ -131,15 +127,46 @@ def _cut_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                     "start": starts - segments.text_offsets[text],
                     "anchor": segments.anchors[index],
                     "lead": segments.anchor_positions[index] - starts,
-                    "is_crowded": np.isin(index, crowded),
                     "bytes": _as_binary(offsets_of(sizes), onwards[starts][np.arange(2 * length) < sizes[:, None]]),
                 }
             )
 
 
-def _earliest(rows: DataFrame, *content: str) -> DataFrame:
-    """The first place of each content. Tasks aggregate before the shuffle, so a crowd of copies stays spread."""
-    return rows.groupBy(*content).agg(F.min(F.struct(*KEY, "start")).alias("place")).select(*content, "place.*")
+def _bounded_shards(segments: DataFrame, length: int, shard_segments: int) -> DataFrame:
+    """The earliest of equal segments, cut finer under longer anchors for as long as an anchor has too many.
+
+    Tasks aggregate before the shuffle, so a crowd of copies stays spread. The cutting ends at the latest when an anchor
+    is a whole window, which has only one distinct segment.
+    """
+    shards, n_windows = [], length
+    while True:
+        earliest = segments.groupBy("anchor", "lead", "bytes").agg(F.min(F.struct(*KEY, "start")).alias("place"))
+        distinct = save(earliest.select("place.*", "anchor", "lead", "bytes")).rows
+        crowded = save(distinct.groupBy("anchor").count().where(F.col("count") > shard_segments))
+        if not crowded.n_rows or n_windows == 1:
+            return reduce(DataFrame.union, [*shards, distinct])
+        shards.append(crowded.attach(distinct, ["anchor"], "left_anti", spread_by="bytes").select(distinct.columns))
+        n_windows = max(n_windows // 6, 1)
+        segments = _cut_finer(crowded.attach(distinct, ["anchor"], "left_semi", spread_by="bytes"), length, n_windows)
+
+
+def _cut_finer(segments: DataFrame, length: int, n_windows: int) -> DataFrame:
+    """Cut by each window's distance to the anchor, in steps of ``n_windows``, so that equal windows still meet.
+
+    The windows of one step overlap in all but ``n_windows - 1`` bytes, and that overlap becomes their anchor.
+    """
+    last = f"(length(bytes) - {length})"
+    steps = f"sequence((lead - {last}) DIV {n_windows} * {n_windows}, lead, {n_windows})"
+    pieces = segments.selectExpr("*", f"explode({steps}) AS step").selectExpr(
+        "*", f"greatest(lead - step - {n_windows - 1}, 0) AS low", f"least(lead - step, {last}) AS high"
+    )
+    return pieces.selectExpr(
+        *KEY,
+        "start + low AS start",
+        f"xxhash64(step, substring(bytes, lead - step + 1, {length - n_windows + 1})) AS anchor",
+        "lead - low AS lead",
+        f"substring(bytes, low + 1, high - low + {length}) AS bytes",
+    )
 
 
 def _find_originals(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,13 +189,6 @@ def _find_originals(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch([order[segment], digest[segment], starts + shift, ends + shift], [*KEY, "start", "end"])
 
 
-def _crowded_originals(segments: DataFrame, length: int) -> DataFrame:
-    """Shard crowded anchors by the whole window. Each such shard is one run of equal suffixes and needs no sorting."""
-    offsets = segments.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)))
-    windows = offsets.selectExpr(*KEY, "start + offset AS start", f"substring(bytes, offset + 1, {length}) AS bytes")
-    return _earliest(windows, "bytes").selectExpr(*KEY, "start", "start + 1 AS end")
-
-
 def _remove(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         segments = _Segments.of(chunk["text"], length)
