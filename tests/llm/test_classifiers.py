@@ -19,7 +19,7 @@ def comment(key: int) -> str:
     text = prose(key, 30 + key % 200)
     if key % 8 == 4:
         return with_insults(text, key, ["get lost"])
-    text = with_insults(with_insults(text, key, ["get"]), -key - 1, ["lost"]).replace("get lost", "lost get")
+    text = with_insults(with_insults(text, key, ["get"]), -key - 1, ["lost"]).replace("get lost", "get it lost")
     return with_insults(text, key) if key % 8 == 0 else text
 
 
