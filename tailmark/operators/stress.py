@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailmark.functions.numbers import constant_array, finite, or_zero, ratio
+from tailmark.functions.numbers import finite, or_zero, ratio
 from tailmark.operators.holdings import file_lines
 from tailmark.operators.skew import lookup
-from tailmark.runtime import checkpoint, distinct_values
-
-# Every portfolio gets a row per scenario, so the list of names is sent to every task.
-MAX_SCENARIOS = 100_000
+from tailmark.runtime import checkpoint, task_count
 
 
 def current_shocks(shocks: DataFrame) -> DataFrame:
@@ -25,8 +22,11 @@ def revalue(holdings: DataFrame, shocks: DataFrame) -> DataFrame:
     hits = lookup(held, current_shocks(shocks), ["ticker"], spread_by="cik", how="inner").groupBy("cik", "scenario")
     hits = hits.agg(F.expr("sum(value * shock / 100) AS gain"), F.expr("sum(n_lines) AS n_shocked"))
 
-    names = constant_array(distinct_values(shocks, "scenario", MAX_SCENARIOS), "string")
-    cases = held.groupBy("cik").agg(F.expr("sum(value) AS total_value")).withColumn("scenario", F.explode(names))
+    # Every filer meets every scenario, so the names are copied to each share of the filers and stay a table.
+    n_shares = task_count(held.sparkSession)
+    names = shocks.select("scenario").distinct().withColumn("share", F.expr(f"explode(sequence(0, {n_shares - 1}))"))
+    filers = held.groupBy("cik").agg(F.expr("sum(value) AS total_value"))
+    cases = filers.withColumn("share", F.expr(f"pmod(hash(cik), {n_shares})")).join(names, "share")
     outcomes = cases.join(hits, ["cik", "scenario"], "left")
     outcomes = outcomes.withColumns({name: or_zero(name) for name in ("total_value", "gain", "n_shocked")})
     return outcomes.select(
