@@ -1,8 +1,9 @@
 """Toxicity as the length-normalised log-likelihood ratio of two Kneser-Ney models, one per class.
 
-Both are interpolated bigram models over *expressions*: the words and word pairs whose use differs between the classes
-beyond chance. All other words, the rare ones among them, share one token. Which of them stands there is left to the
-pooled counts, a factor that cancels in the ratio, so their sampling noise cannot drown three insults in a long text.
+Both are interpolated bigram models over *expressions*: the words, word pairs and stems whose use differs between the
+classes beyond chance. Rare forms of a word share the counts of their stem, and all other words share one token. Which
+of those stands there is left to the pooled counts, a factor that cancels in the ratio, so their sampling noise cannot
+drown three insults in a long text.
 Each model backs off to its class's continuation counts, and those back off to the counts that the classes share.
 """
 
@@ -25,6 +26,9 @@ from tailmark.llm.words import Words
 MIN_RATE_RATIO = 4
 MIN_CONTEXTS = 3
 
+# A stem is the first so many bytes of a word.
+STEM_BYTES = (4, 5, 6, 7)
+
 _SHARED = 0
 _LOW_HALF = 0xFFFFFFFF
 
@@ -123,10 +127,16 @@ def _pairs(words: Words) -> np.ndarray:
 
 
 def _tokens(words: Words, expressions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The token before each word and its own: the pair that it ends, else the word, else the shared token."""
-    pairs = _pairs(words)
-    as_pair, as_word = places_in(expressions, pairs), places_in(expressions, pairs & _LOW_HALF)
-    tokens = np.where(as_pair >= 0, as_pair, as_word) + 1
+    """The token before each word and its own: the pair that it ends, the word, its stem, or else the shared token.
+
+    The key of a stem is its bytes as a negative number.
+    """
+    pairs, heads, tokens = _pairs(words), words.heads(max(STEM_BYTES)), np.full(len(words.hashes), _SHARED)
+    stems = -expressions[expressions < 0]
+    sizes = [size for size in STEM_BYTES if ((stems >= 256 ** (size - 1)) & (stems < 256**size)).any()]
+    for keys in [*(-(heads & 256**size - 1) for size in sizes), pairs & _LOW_HALF, pairs]:
+        places = places_in(expressions, keys)
+        tokens = np.where(places >= 0, places + 1, tokens)
     return words.preceding(tokens, _SHARED), tokens
 
 
@@ -135,26 +145,32 @@ def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"])
         pairs, is_toxic = _pairs(words), chunk["label"].to_numpy().astype(np.int64)[owners(words.offsets)]
-        contexts = is_toxic << (words.preceding(pairs, 0) >> 32 & 63)
-        yield pa.record_batch({"pair": pairs, "ordinary": 1 - is_toxic, "contexts": contexts})
+        contexts, heads = is_toxic << (words.preceding(pairs, 0) >> 32 & 63), words.heads(max(STEM_BYTES))
+        yield pa.record_batch({"key": pairs, "head": heads, "ordinary": 1 - is_toxic, "contexts": contexts})
+
+
+def _count_evidence(examples: DataFrame) -> DataFrame:
+    """The ``ordinary`` and ``toxic`` evidence of each word, with its ``head``, and of each pair that may lean to toxic.
+
+    Evidence is how many different words an expression follows, so copies of a document add nothing to it. A pair's
+    ordinary evidence is its plain count, which is never less.
+    """
+    listed = examples.mapInArrow(_list_pairs, "key long, head long, ordinary long, contexts long")
+    head, ordinary = F.max("head").alias("head"), F.sum("ordinary").alias("ordinary")
+    pairs = listed.groupBy("key").agg(head, ordinary, F.bit_count(F.bit_or("contexts")).cast("long").alias("toxic"))
+    as_word = f"struct(key & {_LOW_HALF} AS key, head, least(ordinary, 1) AS ordinary, least(toxic, 1) AS toxic)"
+    as_pair = F.when(F.col("toxic") >= MIN_CONTEXTS, F.struct("key", "head", "ordinary", "toxic"))
+    uses = pairs.select(F.inline(F.array(F.expr(as_word), as_pair))).dropna()
+    return save(uses.groupBy("key").agg(head, ordinary, F.sum("toxic").alias("toxic"))).rows
 
 
 def _telling_expressions(examples: DataFrame, max_expressions: int) -> np.ndarray:
-    """The words that lean to a class, and the pairs of other words that lean to the toxic one, by a G-test.
+    """The words that lean to a class, and the pairs and stems of other words that lean to the toxic one, by a G-test.
 
-    The evidence is how many different words an expression follows, so copies of a document add nothing to it. The
-    test's bar, twice the log of the number of tests, is about the highest value that chance would give.
+    The test's bar, twice the log of the number of tests, is about the highest value that chance would give.
     """
-    listed = examples.mapInArrow(_list_pairs, "pair long, ordinary long, contexts long")
-    pairs = listed.groupBy(F.col("pair").alias("key")).agg(
-        F.sum("ordinary").alias("ordinary"), F.bit_count(F.bit_or("contexts")).cast("long").alias("toxic")
-    )
-    as_word = F.expr(f"struct(key & {_LOW_HALF} AS key, least(ordinary, 1) AS ordinary, least(toxic, 1) AS toxic)")
-    as_pair = F.when(F.col("toxic") >= MIN_CONTEXTS, F.struct("key", "ordinary", "toxic"))
-    uses = pairs.select(F.inline(F.array(as_word, as_pair))).dropna()
-    counts = save(uses.groupBy("key").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))).rows
-
-    ordinary, toxic, is_word = F.col("ordinary"), F.col("toxic"), F.col("key") <= _LOW_HALF
+    counts = _count_evidence(examples)
+    ordinary, toxic, is_word = F.col("ordinary"), F.col("toxic"), F.col("key").between(0, _LOW_HALF)
     totals = counts.where(is_word).agg(F.sum(ordinary), F.sum(toxic), F.count_if(ordinary + toxic >= MIN_CONTEXTS))
     [(n_ordinary, n_toxic, n_words)] = totals.collect()
     if not (n_ordinary and n_toxic and n_words):
@@ -162,11 +178,27 @@ def _telling_expressions(examples: DataFrame, max_expressions: int) -> np.ndarra
     rates, pooled_rate = (ordinary / n_ordinary, toxic / n_toxic), (ordinary + toxic) / (n_ordinary + n_toxic)
     terms = [F.when(n > 0, 2 * n * F.log(rate / pooled_rate)).otherwise(0) for n, rate in zip((ordinary, toxic), rates)]
     leans = (rates[1] >= MIN_RATE_RATIO * rates[0]) | (is_word & (rates[0] >= MIN_RATE_RATIO * rates[1]))
-    bar = 2 * F.log(F.when(is_word, n_words).otherwise(n_ordinary + n_toxic))
-    telling = counts.where(leans & (ordinary + toxic >= MIN_CONTEXTS) & (sum(terms) >= bar))
-    keys = telling.orderBy(F.desc(sum(terms)), "key").limit(max_expressions).toArrow()["key"].to_numpy()
-    is_explained = (keys > _LOW_HALF) & (np.isin(keys >> 32, keys) | np.isin(keys & _LOW_HALF, keys))
-    return np.sort(keys[~is_explained])
+    bar = 2 * F.log(F.when(F.col("key") > _LOW_HALF, n_ordinary + n_toxic).otherwise(n_words))
+    tells = leans & (ordinary + toxic >= MIN_CONTEXTS) & (sum(terms) >= bar)
+
+    stem_keys = F.array(*[F.expr(f"IF(head >= {256 ** (n - 1)}, -(head % {256**n}), NULL)") for n in STEM_BYTES])
+    forms = counts.where(is_word & ~tells).select(F.explode(stem_keys).alias("key"), ordinary, toxic).dropna()
+    stems = forms.groupBy("key").agg(F.sum(ordinary).alias("ordinary"), F.sum(toxic).alias("toxic"))
+    telling = counts.drop("head").unionByName(stems).where(tells).orderBy(F.desc(sum(terms)), "key")
+    return np.sort(_without_overlaps(telling.limit(max_expressions).toArrow()["key"].to_numpy()))
+
+
+def _without_overlaps(keys: np.ndarray) -> np.ndarray:
+    """Drop the pairs that hold a telling word, and the stems that shorten or extend an earlier, more telling one."""
+    is_needed = (keys <= _LOW_HALF) | ~(np.isin(keys >> 32, keys) | np.isin(keys & _LOW_HALF, keys))
+    stems, beginnings = set(), set()
+    for place in np.flatnonzero(keys < 0):
+        own = {-keys[place] % 256**size for size in STEM_BYTES}
+        is_needed[place] = -keys[place] not in beginnings and stems.isdisjoint(own)
+        if is_needed[place]:
+            stems.add(-keys[place])
+            beginnings |= own
+    return keys[is_needed]
 
 
 def _count_bigrams(expressions: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

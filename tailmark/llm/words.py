@@ -62,6 +62,11 @@ class Words(NamedTuple):
         hashes = PrefixHashes(self.hashes).spans(starts, starts + np.repeat(sizes, n_shingles))
         return scrambled(hashes), offsets_of(n_shingles)
 
+    def heads(self, n_bytes: int) -> np.ndarray:
+        """Each word's first bytes, seven at most, as a little-endian number."""
+        onwards = np.ndarray(len(self.data), "<i8", np.pad(self.data, (0, 8)), strides=(1,))
+        return onwards[self.starts] & (1 << 8 * np.minimum(self.ends - self.starts, n_bytes)) - 1
+
     def preceding(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """For one value per word, that of the word before it in its text."""
         shifted = np.roll(values, 1)

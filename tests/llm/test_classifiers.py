@@ -40,6 +40,16 @@ def test_held_out_documents_are_told_apart_at_any_length(spark, toxicity):
     assert kept.columns == docs.columns and kept.count() == len(texts) + 1 - 51
 
 
+def test_unseen_forms_of_an_insult_are_caught_by_their_stem(spark):
+    def inflected(key: int) -> str:
+        return with_insults(prose(key), key, [f"snarf{key}{ending}" for ending in "abc"]) if key % 4 else prose(key)
+
+    labels = frame(spark, LABELS, [(key, int(key % 4 > 0)) for key in range(80)])
+    model = fit_toxicity(documents(spark, {key: inflected(key) for key in range(80)}), labels)
+    kept = drop_toxic(documents(spark, {key: inflected(key) for key in range(900, 940)}), model)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(900, 940, 4))
+
+
 def test_each_class_model_is_a_distribution_after_every_token(toxicity):
     tokens = np.arange(len(toxicity.expressions) + 1)
     for previous in tokens:
