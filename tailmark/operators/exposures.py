@@ -16,7 +16,7 @@ from tailmark.functions.numbers import finite, or_zero
 from tailmark.operators.prices import price_history
 from tailmark.runtime import spread
 
-# Variation below this share of the running sum of squares is rounding noise, not movement.
+# A deviation of log returns below this, or variation below this share of a sum of squares, is rounding noise.
 _NOISE = 1e-14
 
 
@@ -79,7 +79,8 @@ def volatility(window: int = 60) -> Rolling:
     It is taken over the frame itself, because in running sums of squares one bad tick would blur all later windows.
     """
     frame = f"OVER (PARTITION BY ticker ORDER BY date_index ROWS {window - 1} PRECEDING)"
-    yearly = f"IF(n_returns = {window}, sqrt({TRADING_DAYS} * var_samp(ret) {frame}), NULL)"
+    deviation = f"stddev_samp(ret) {frame}"
+    yearly = f"IF(n_returns = {window}, IF({deviation} > {_NOISE}, sqrt({TRADING_DAYS}) * {deviation}, 0), NULL)"
     return Rolling(window, 0, {"n_returns": "int(ret IS NOT NULL)"}, {"vol60": yearly})
 
 
