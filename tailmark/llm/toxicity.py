@@ -3,8 +3,8 @@
 Both are interpolated bigram models over *expressions*: the words, word pairs and stems whose use differs between the
 classes beyond chance. Rare forms of a word share the counts of their stem, and all other words share one token. Which
 of those stands there is left to the pooled counts, a factor that cancels in the ratio, so their sampling noise cannot
-drown three insults in a long text.
-Each model backs off to its class's continuation counts, and those back off to the counts that the classes share.
+drown three insults in a long text. Each model backs off to its class's continuation counts, and those back off to the
+counts that the classes share.
 """
 
 from collections.abc import Iterator
