@@ -70,10 +70,14 @@ def task_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or more if that would leave cores idle."""
+    return max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys for work that is heavy for its size, which Spark would merge into few tasks."""
-    spark = frame.sparkSession
-    return frame.repartition(max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    return frame.repartition(spread_count(frame.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
