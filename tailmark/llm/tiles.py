@@ -16,9 +16,11 @@ from tailmark.runtime import spread
 
 TILE = ["host_part", "probe_part"]
 
+_PARTS = ["host_parts", "probe_parts"]
+
 
 def assign_tiles(rows: DataFrame, group: Sequence[str], load: Column) -> DataFrame:
-    """Add the list of ``tiles`` that each row (``node``, ``is_host``) goes to.
+    """Add to each row (``node``, ``is_host``) its group's numbers of ``host_parts`` and ``probe_parts``.
 
     A group's hosts are hashed into parts whose ``load`` adds up to about 1, and so are all its rows, as probes. A tile
     is one part of each kind. Most groups are a single tile; one with few hosts has tiles in proportion to its size.
@@ -26,28 +28,34 @@ def assign_tiles(rows: DataFrame, group: Sequence[str], load: Column) -> DataFra
     parts = rows.groupBy(*group).agg(
         F.ceil(F.sum(F.when(F.col("is_host"), load))).alias("host_parts"), F.ceil(F.sum(load)).alias("probe_parts")
     )
-    sized = save(parts.where("probe_parts > 1")).attach(rows, group, "left", spread_by="node")
-    host_parts, probe_parts = (F.coalesce(name, F.lit(1)) for name in ("host_parts", "probe_parts"))
-    own_host_part, own_probe_part = (F.pmod(F.xxhash64("node"), count) for count in (host_parts, probe_parts))
+    return save(parts.where("probe_parts > 1")).attach(rows, group, "left", spread_by="node").fillna(1, _PARTS)
 
-    def tile(host_part: Column, probe_part: Column) -> Column:
-        return F.struct(
-            host_part.alias("host_part"),
-            probe_part.alias("probe_part"),
-            (F.col("is_host") & (host_part == own_host_part)).alias("hosts_here"),
-            (probe_part == own_probe_part).alias("probes_here"),
-        )
 
-    as_probe = F.transform(F.sequence(F.lit(0), host_parts - 1), lambda part: tile(part, own_probe_part))
-    as_host = F.transform(F.sequence(F.lit(0), probe_parts - 1), lambda part: tile(own_host_part, part))
-    as_both = F.concat(as_probe, F.filter(as_host, lambda found: ~found["probes_here"]))
-    return sized.select(*rows.columns, F.when(F.col("is_host"), as_both).otherwise(as_probe).alias("tiles"))
+def gather_tiles(assigned: DataFrame, group: Sequence[str], fan_out: int = 1024) -> DataFrame:
+    """Copy the rows to their tiles, each of which becomes a run of rows in one partition.
 
+    A row that needs n copies, more than ``fan_out``, first goes to sqrt(n) relays that each make sqrt(n) of them, so no
+    task makes all the copies of a huge group's host.
+    """
+    is_host, copy, (host_parts, probe_parts) = F.col("is_host"), F.col("copy"), map(F.col, _PARTS)
+    n_copies = host_parts + F.when(is_host, probe_parts - 1).otherwise(0)
+    is_relayed = n_copies > fan_out
+    n_relays = F.when(is_relayed, F.ceil(F.sqrt(n_copies))).otherwise(1)
+    relayed = assigned.where(is_relayed).withColumn("relay", F.explode(F.sequence(F.lit(0), n_relays - 1)))
+    senders = assigned.where(~is_relayed).withColumn("relay", F.lit(0)).union(spread(relayed, "node", "relay"))
 
-def gather_tiles(assigned: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Copy the rows to their tiles, each of which becomes a run of rows in one partition."""
-    copies = assigned.select("*", F.inline("tiles")).drop("tiles")
-    return spread(copies, *group, *TILE).sortWithinPartitions(*group, *TILE)
+    own_host_part, own_probe_part = (F.pmod(F.xxhash64("node"), count) for count in (host_parts, probe_parts))
+    as_probe = copy < host_parts
+    host_part = F.when(as_probe, copy).otherwise(own_host_part)
+    probe_part = (own_probe_part + F.when(as_probe, 0).otherwise(copy - host_parts + 1)) % probe_parts
+    copies = senders.withColumn("copy", F.explode(F.sequence("relay", n_copies - 1, n_relays))).select(
+        *assigned.columns,
+        host_part.alias("host_part"),
+        probe_part.alias("probe_part"),
+        (is_host & (host_part == own_host_part)).alias("hosts_here"),
+        as_probe.alias("probes_here"),
+    )
+    return spread(copies.drop(*_PARTS), *group, *TILE).sortWithinPartitions(*group, *TILE)
 
 
 class Roles(NamedTuple):
