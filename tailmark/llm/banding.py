@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from tailmark.llm.batches import as_ragged, offsets_of, text_chunks, whole_groups
+from tailmark.llm.batches import as_ragged, offsets_of, owners, run_totals, text_chunks, whole_groups
 from tailmark.llm.components import connected_components
 from tailmark.llm.documents import KEY
 from tailmark.llm.hashing import odd_numbers, scrambled
@@ -23,6 +23,11 @@ from tailmark.llm.tiles import TILE, Roles, assign_tiles, gather_tiles
 TILE_TEXTS = 128
 TILE_BYTES = 2**20
 
+# A bucket whose hosts fill more sides than this is crowded: copying its texts costs more than shuffling their shingles.
+CROWDED_SIDES = 4
+
+_SUM_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -91,7 +96,7 @@ def _link(texts: Saved, banding: Banding) -> DataFrame:
     """The ``component`` of each text's ``node``, as if all pairs in every bucket had been verified.
 
     First each text meets only the pivots of its buckets, which joins a crowd of near copies in linear time. Then, where
-    a bucket still spans components, the texts outside its largest component meet the rest.
+    a bucket still spans components, the texts outside its largest component meet the rest, unless they are loners.
     """
     load = F.greatest(F.octet_length("text") / TILE_BYTES, F.lit(1 / TILE_TEXTS))
     nodes = texts.rows.select("node", "fingerprint", "buckets", F.least(load, F.lit(0.5)).alias("load"))
@@ -104,14 +109,50 @@ def _link(texts: Saved, banding: Banding) -> DataFrame:
     by_pivots = _verified_components(stars, texts, banding)
 
     others = _relabel(members.where("node != pivot").drop("pivot"), by_pivots)
-    shares = others.groupBy("bucket", "component").count()
-    divided = shares.groupBy("bucket").agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("n"))
+    loads = others.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
+    divided = loads.groupBy("bucket").agg(
+        F.max_by("component", "load").alias("largest"),
+        (F.sum("load") - F.max("load") > CROWDED_SIDES).alias("is_crowded"),
+        F.count("*").alias("n"),
+    )
     nodes, unsettled = _relabel(nodes, by_pivots), save(divided.where("n > 1").drop("n"))
     if not unsettled.n_rows:
         return nodes
     rest = unsettled.attach(others, ["bucket"], spread_by="node")
     rest = rest.withColumn("is_host", F.col("component") != F.col("largest")).drop("largest")
-    return _relabel(nodes, _verified_components(rest, texts, banding))
+    if not unsettled.rows.where("is_crowded").isEmpty():
+        rest = save(rest).rows
+        rest = rest.where("NOT is_crowded").unionByName(_without_loners(rest.where("is_crowded"), texts, banding))
+    return _relabel(nodes, _verified_components(rest.drop("is_crowded"), texts, banding))
+
+
+def _without_loners(members: DataFrame, texts: Saved, banding: Banding) -> DataFrame:
+    """The members that have enough in common with other components to link with one in their bucket.
+
+    Pages made from one template collide without being similar, and would all be compared with each other. A text's
+    ``share`` is the part of its weight on shingles that another component has too. Texts with shares a and b have a
+    similarity of 1 / (1/a + 1/b - 1) at most, so one that falls short with its bucket's best share loses no link.
+    """
+    crowd = save(members.select("node", "component").distinct()).attach(texts.rows.select("node", "text"), ["node"])
+    schema = "node long, component long, shingle long, share double"
+    entries = crowd.mapInArrow(partial(_list_shingles, banding), schema)
+    is_mixed = F.expr("min(component) != max(component) AS is_mixed")
+    mixed = save(entries.groupBy("shingle").agg(F.count("*").alias("count"), is_mixed).where("is_mixed"))
+    common = mixed.attach(entries, ["shingle"], "left_semi", spread_by="node")
+    rated = save(common.groupBy("node").agg(F.sum("share").alias("share"))).attach(members, ["node"])
+    best = save(rated.groupBy("bucket").agg(F.max("share").alias("best"), F.count("*").alias("count")))
+    may_link = F.expr("1 / (1 / share + 1 / best - 1)") >= banding.threshold - _SUM_ROUNDING
+    return best.attach(rated, ["bucket"], spread_by="node").where(may_link).select(*members.columns)
+
+
+def _list_shingles(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per text and distinct ``shingle``, with its ``share`` of the text's weight."""
+    for chunk in text_chunks(batches):
+        bags = Bags.of(chunk["text"], banding.shingle_words, banding.weighted)
+        text = owners(bags.offsets)
+        rows = chunk.select(["node", "component"]).take(text)
+        rows = rows.append_column("shingle", pa.array(bags.hashes[bags.elements].view(np.int64)))
+        yield rows.append_column("share", pa.array(bags.weights / run_totals(bags.weights, bags.offsets)[text]))
 
 
 def _relabel(rows: DataFrame, merged: Saved) -> DataFrame:

@@ -60,6 +60,26 @@ def test_groups_match_brute_force_with_small_tiles_and_no_broadcasts(spark, monk
     assert 1 < len({groups[key] for key in range(70)}) < 40 and (groups[401], groups[501]) == (400, 500)
 
 
+def test_pages_of_one_template_are_not_all_compared_and_no_link_is_lost(spark, monkeypatch):
+    """The three shortest pages link by the template alone, so they meet only in the buckets that all pages crowd."""
+    monkeypatch.setattr(banding, "CROWDED_SIDES", 0)
+    verify, n_compared = banding._verified_components, []
+
+    def counted(members, *rest):
+        n_compared.append(members.select("node").distinct().count())
+        return verify(members, *rest)
+
+    monkeypatch.setattr(banding, "_verified_components", counted)
+    template = f"{prose(1, 100)} {prose(1, 30)}"
+    texts = {key: f"{template} {prose(key, 30)}" for key in range(100, 300)}
+    texts |= {key: f"{template} {prose(-(key // 2) - 1000, 9)} {prose(key, 15)}" for key in range(300, 320)}
+    texts |= {key: f"{template} {prose(key, 12)}" for key in range(400, 403)}
+    found = keyed(near_duplicate_groups(documents(spark, texts)), "doc_id", "group_id")
+    assert found == brute_force.similar_groups(texts, brute_force.probability_jaccard)
+    assert len(set(found.values())) == 211 and (found[301], found[402]) == (300, 400)
+    assert n_compared == [len(texts), 3]
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = [(7, prose(1)), (7, prose(1)), (None, prose(1)), (None, prose(2)), (3, prose(3)), (3, prose(4)), (8, None)]
     docs = documents(spark, [*rows, (9, edited(prose(3), 0)), (10, "")])
