@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailmark.llm.saved import save
-from tailmark.runtime import spread
+from tailmark.runtime import spread, spread_count
 
 TILE = ["host_part", "probe_part"]
 
@@ -35,7 +35,7 @@ def gather_tiles(assigned: DataFrame, group: Sequence[str], fan_out: int = 1024)
     """Copy the rows to their tiles, each of which becomes a run of rows in one partition.
 
     A row that needs n copies, more than ``fan_out``, first goes to sqrt(n) relays that each make sqrt(n) of them, so no
-    task makes all the copies of a huge group's host.
+    task makes all the copies of a huge group's host. A group's tiles are dealt to the partitions in turn.
     """
     is_host, copy, (host_parts, probe_parts) = F.col("is_host"), F.col("copy"), map(F.col, _PARTS)
     n_copies = host_parts + F.when(is_host, probe_parts - 1).otherwise(0)
@@ -55,7 +55,10 @@ def gather_tiles(assigned: DataFrame, group: Sequence[str], fan_out: int = 1024)
         (is_host & (host_part == own_host_part)).alias("hosts_here"),
         as_probe.alias("probes_here"),
     )
-    return spread(copies.drop(*_PARTS), *group, *TILE).sortWithinPartitions(*group, *TILE)
+    n_partitions = spread_count(assigned.sparkSession)
+    turn = F.hash(*group) + F.col("host_part") * probe_parts + F.col("probe_part")
+    dealt = copies.repartitionById(n_partitions, F.pmod(turn, F.lit(n_partitions)).cast("int"))
+    return dealt.drop(*_PARTS).sortWithinPartitions(*group, *TILE)
 
 
 class Roles(NamedTuple):

@@ -12,7 +12,7 @@ GROUPS = {"star": (1, 256), "mixed": (20, 50), "small": (2, 3), "no hosts": (0,
 
 
 @pytest.mark.parametrize("fan_out", [2, 1024])
-def test_every_host_meets_every_other_row_once(spark, fan_out):
+def test_every_host_meets_every_other_row_once_in_evenly_dealt_tiles(spark, fan_out):
     rows = [(name, node, node < n_hosts) for name, (n_hosts, size) in GROUPS.items() for node in range(size)]
     assigned = assign_tiles(frame(spark, "name string, node bigint, is_host boolean", rows), ["name"], F.lit(1 / 8))
     tiles = defaultdict(list)
@@ -32,3 +32,4 @@ def test_every_host_meets_every_other_row_once(spark, fan_out):
         for host, other in combinations(range(size), 2)
         if host < n_hosts
     }
+    assert Counter(task for name, task, _, _ in tiles if name == "star") == dict.fromkeys(range(8), 4)
