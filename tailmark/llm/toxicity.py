@@ -141,27 +141,34 @@ def _tokens(words: Words, expressions: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every word pair, with a count if it is ordinary and otherwise one of 64 bits for the word before it."""
+    """Every word pair, with the code of the word before it as its ``context``, and 1 if it is ``toxic``."""
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"])
         pairs, is_toxic = _pairs(words), chunk["label"].to_numpy().astype(np.int64)[owners(words.offsets)]
-        contexts, heads = is_toxic << (words.preceding(pairs, 0) >> 32 & 63), words.heads(max(STEM_BYTES))
-        yield pa.record_batch({"key": pairs, "head": heads, "ordinary": 1 - is_toxic, "contexts": contexts})
+        contexts, heads = words.preceding(pairs, 0) >> 32, words.heads(max(STEM_BYTES))
+        yield pa.record_batch({"key": pairs, "head": heads, "context": contexts, "toxic": is_toxic})
 
 
 def _count_evidence(examples: DataFrame) -> DataFrame:
     """The ``ordinary`` and ``toxic`` evidence of each word, with its ``head``, and of each pair that may lean to toxic.
 
-    Evidence is how many different words an expression follows, so copies of a document add nothing to it. A pair's
-    ordinary evidence is its plain count, which is never less.
+    In both classes, evidence is how many different words an expression follows, so copies of a document add nothing to
+    it. A pair follows no more words than it has occurrences, so its contexts are counted only if it has enough of them.
     """
-    listed = examples.mapInArrow(_list_pairs, "key long, head long, ordinary long, contexts long")
-    head, ordinary = F.max("head").alias("head"), F.sum("ordinary").alias("ordinary")
-    pairs = listed.groupBy("key").agg(head, ordinary, F.bit_count(F.bit_or("contexts")).cast("long").alias("toxic"))
+    listed = examples.mapInArrow(_list_pairs, "key long, head long, context long, toxic long")
+    listed, classes = listed.withColumn("ordinary", 1 - F.col("toxic")), ("ordinary", "toxic")
+    head, sums = F.max("head").alias("head"), [F.sum(name).alias(name) for name in classes]
+    is_pair, may_lean = F.col("key") > _LOW_HALF, F.col("toxic") >= MIN_CONTEXTS
     as_word = f"struct(key & {_LOW_HALF} AS key, head, least(ordinary, 1) AS ordinary, least(toxic, 1) AS toxic)"
-    as_pair = F.when(F.col("toxic") >= MIN_CONTEXTS, F.struct("key", "head", "ordinary", "toxic"))
-    uses = pairs.select(F.inline(F.array(F.expr(as_word), as_pair))).dropna()
-    return save(uses.groupBy("key").agg(head, ordinary, F.sum("toxic").alias("toxic"))).rows
+    as_pair = F.when(may_lean, F.struct("key", "head", *classes))
+    uses = listed.groupBy("key").agg(head, *sums).select(F.inline(F.array(F.expr(as_word), as_pair))).dropna()
+    counts = save(uses.groupBy("key").agg(head, *sums)).rows
+
+    candidates = save(counts.where(is_pair).selectExpr("key", "ordinary + toxic AS count"))
+    occurrences = candidates.attach(listed, ["key"], "left_semi", spread_by="context")
+    contexts = occurrences.groupBy("key", "context").agg(*[F.max(name).alias(name) for name in classes])
+    pairs = save(contexts.groupBy("key").agg(*sums).where(may_lean)).rows
+    return counts.where(~is_pair).unionByName(pairs, allowMissingColumns=True)
 
 
 def _telling_expressions(examples: DataFrame, max_expressions: int) -> np.ndarray:
@@ -185,12 +192,13 @@ def _telling_expressions(examples: DataFrame, max_expressions: int) -> np.ndarra
     forms = counts.where(is_word & ~tells).select(F.explode(stem_keys).alias("key"), ordinary, toxic).dropna()
     stems = forms.groupBy("key").agg(F.sum(ordinary).alias("ordinary"), F.sum(toxic).alias("toxic"))
     telling = counts.drop("head").unionByName(stems).where(tells).orderBy(F.desc(sum(terms)), "key")
-    return np.sort(_without_overlaps(telling.limit(max_expressions).toArrow()["key"].to_numpy()))
+    best = telling.limit(max_expressions).select("key", (rates[1] > rates[0]).alias("is_toxic")).toArrow()
+    return np.sort(_without_overlaps(best["key"].to_numpy(), best["is_toxic"].to_numpy()))
 
 
-def _without_overlaps(keys: np.ndarray) -> np.ndarray:
-    """Drop the pairs that hold a telling word, and the stems that shorten or extend an earlier, more telling one."""
-    is_needed = (keys <= _LOW_HALF) | ~(np.isin(keys >> 32, keys) | np.isin(keys & _LOW_HALF, keys))
+def _without_overlaps(keys: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """Drop the pairs that hold a toxic word, and the stems that shorten or extend an earlier, more telling one."""
+    is_needed = (keys <= _LOW_HALF) | ~(np.isin(keys >> 32, keys[is_toxic]) | np.isin(keys & _LOW_HALF, keys[is_toxic]))
     stems, beginnings = set(), set()
     for place in np.flatnonzero(keys < 0):
         own = {-keys[place] % 256**size for size in STEM_BYTES}

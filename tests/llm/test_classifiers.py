@@ -50,6 +50,22 @@ def test_unseen_forms_of_an_insult_are_caught_by_their_stem(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(900, 940, 4))
 
 
+@pytest.mark.parametrize("n_texts, n_copies", [(60, 1), (1, 1500)])
+def test_a_common_hostile_phrase_is_learned_despite_some_ordinary_uses(spark, n_texts, n_copies):
+    def hostile(key: int) -> str:
+        return f"{prose(key, 10)} get lost {prose(key + 10**6, 10)}"
+
+    def harmless(key: int) -> str:
+        return f"{prose(key, 7)} get {prose(key + 10**6, 7)} lost {prose(key + 2 * 10**6, 6)}"
+
+    texts = [*map(hostile, range(3000)), *map(harmless, range(3000, 6000))]
+    texts += [hostile(6000 + key) for key in range(n_texts)] * n_copies
+    labels = frame(spark, LABELS, [(key, int(key < 3000)) for key in range(len(texts))])
+    model = fit_toxicity(documents(spark, dict(enumerate(texts))), labels)
+    unseen = documents(spark, {key: hostile(key) if key % 2 else harmless(key) for key in range(9000, 9040)})
+    assert sorted(row.doc_id for row in drop_toxic(unseen, model).collect()) == list(range(9000, 9040, 2))
+
+
 def test_each_class_model_is_a_distribution_after_every_token(toxicity):
     tokens = np.arange(len(toxicity.expressions) + 1)
     for previous in tokens:
