@@ -54,7 +54,8 @@ def _passages(texts: DataFrame, passage_words: int) -> DataFrame:
 
     step = F.expr("struct(first.doc_order, first.doc_digest, start - first.start AS shift)")
     in_step = Window.partitionBy(*KEY, "step").orderBy("start")
-    n_gaps = F.count_if(F.col("start") > F.lag("end").over(in_step)).over(in_step)
+    gaps = [F.col(f"{side}start") > F.lag(f"{side}end").over(in_step) for side in ("", "first.")]
+    n_gaps = F.count_if(gaps[0] | gaps[1]).over(in_step)
     runs = later.withColumn("step", step).withColumn("run", n_gaps).groupBy(*KEY, "step", "run")
     copy = F.expr("struct(doc_order, doc_digest, min(start) AS start, max(end) AS end)")
     source = F.expr("struct(step.doc_order, step.doc_digest, min(first.start) AS start, max(first.end) AS end)")
@@ -63,7 +64,10 @@ def _passages(texts: DataFrame, passage_words: int) -> DataFrame:
 
 
 def _list_seeds(passage_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's chosen seeds. Of equal seeds in a row, as periodic text has, only the first is listed."""
+    """Each text's chosen seeds. Equal seeds in a row, as periodic text has, are one that runs as far as the period.
+
+    Such stretches have the same shingles however long they are, so a copy need not be as long as its source.
+    """
     slack = passage_words // 4
     seed_words = passage_words - slack
     for chunk in text_chunks(batches):
@@ -72,13 +76,27 @@ def _list_seeds(passage_words: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         text_at, least = owners(offsets), sliding_minima(hashes, slack + 1)
         least = least[text_at[: len(least)] == text_at[slack:]]
         chosen = least[run_offsets(hashes[least], text_at[least])[:-1]]
-        text = text_at[chosen]
+        text, sizes = text_at[chosen], _period_ends(hashes, text_at, chosen, slack + 1) - chosen + seed_words
         first_word = chosen - offsets[text] + words.offsets[text]
-        starts, ends = words.starts[first_word], words.ends[first_word + seed_words - 1]
+        starts, ends = words.starts[first_word], words.ends[first_word + sizes - 1]
         seeds = as_structs(seed=hashes[chosen].view(np.int64), start=starts - words.origins[text], size=ends - starts)
         yield chunk.select(KEY).append_column("seeds", as_ragged(np.searchsorted(chosen, offsets), seeds))
 
 
+def _period_ends(hashes: np.ndarray, text_at: np.ndarray, chosen: np.ndarray, max_period: int) -> np.ndarray:
+    """For a seed that recurs within ``max_period`` places, the last seed of its periodic stretch; else itself."""
+    lasts = chosen.copy()
+    for period in range(1, max_period + 1):
+        seeds = chosen[: np.searchsorted(chosen, len(hashes) - period)]
+        ahead = seeds + period
+        recurring = np.flatnonzero((hashes[ahead] == hashes[seeds]) & (text_at[ahead] == text_at[seeds]))
+        if len(recurring):
+            differs = (hashes[period:] != hashes[:-period]) | (text_at[period:] != text_at[:-period])
+            breaks = np.flatnonzero(np.append(differs, True))
+            lasts[recurring] = breaks[np.searchsorted(breaks, seeds[recurring])] + period - 1
+    return lasts
+
+
 def _cut(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         data, offsets = flat_bytes(chunk["text"])

@@ -37,5 +37,23 @@ def test_passages_pasted_into_running_text_go(spark):
         assert len(rest.split()) <= 24
 
 
+def periodic(period: int, n_words: int) -> str:
+    return " ".join(f"p{period}w{place % period}" for place in range(n_words))
+
+
+def test_periodic_passages_go_whatever_the_length_of_their_source(spark):
+    lengths = {1: (400, 400), 2: (400, 150), 5: (70, 400), 13: (400, 400)}
+    texts = {
+        key: f"{prose(key)} a{key} | {periodic(period, n_words)} | z{key} {prose(1000 + key)}"
+        for period, both in lengths.items()
+        for key, n_words in zip((period, 100 + period), both)
+    }
+    found = keyed(remove_repeated_paragraphs(documents(spark, texts)), "doc_id", "text")
+    for period in lengths:
+        pieces = found[100 + period].split("|")
+        assert found[period] == texts[period] and pieces[::2] == texts[100 + period].split("|")[::2]
+        assert len(pieces[1].split()) <= 24
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_paragraphs(documents(spark, [])).collect() == []
