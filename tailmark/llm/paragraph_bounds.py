@@ -2,7 +2,8 @@
 
 A pasted passage has no line break to show for it, and the lines around its copies are not similar. Its bounds come from
 winnowing (Schleimer, Wilkerson and Aiken, 2003): of the *seeds*, or long runs of words, in each passage-sized window,
-the one of least hash is chosen, so every copy of a passage chooses the same seeds within it.
+the one of least hash is chosen, so every copy of a passage chooses the same seeds within it. Matches of seeds are
+then extended word by word.
 """
 
 from collections.abc import Iterator
@@ -19,22 +20,27 @@ from tailmark.llm.batches import (
     bounded_parts,
     flat_bytes,
     flat_lists,
+    offsets_of,
     owners,
+    ranges,
     run_offsets,
     text_chunks,
 )
 from tailmark.llm.documents import KEY, KEY_SCHEMA
-from tailmark.llm.hashing import sliding_minima
+from tailmark.llm.hashing import PrefixHashes, sliding_minima
 from tailmark.llm.saved import save
 from tailmark.llm.words import Words
 
+_SPAN = [*KEY, "start", "end"]
+_STEPS = "array<struct<hash: long, place: long>>"
+
 
 def split_paragraphs(texts: DataFrame, min_words: int, passage_words: int) -> DataFrame:
     """A row per paragraph of each keyed text, with the paragraph's ``text`` and its ``start`` and ``end`` in bytes.
 
     Paragraphs are the lines of ``min_words`` or more, and both copies of each repeated passage, which may overlap them.
-    A repeat of ``passage_words`` is always found, to within a quarter of that many words at each end. One of under
-    three quarters of that length never is.
+    A word-for-word repeat of ``passage_words`` is always found, as far as it agrees with the first occurrence of its
+    seeds. One of under three quarters of that length never is.
     """
     with_passages = save(_passages(texts, passage_words)).shuffled_to(texts, KEY, "left")
     schema = f"{texts.drop('text').schema.toDDL()}, start long, end long, text string"
@@ -42,7 +48,27 @@ def split_paragraphs(texts: DataFrame, min_words: int, passage_words: int) -> Da
 
 
 def _passages(texts: DataFrame, passage_words: int) -> DataFrame:
-    """By document, the ``passages`` in which its seeds run in step with the first occurrences of the same seeds."""
+    """By document, its ``passages``: both sides of every match, extended for as long as their words agree."""
+    matches = save(_matches(texts, passage_words)).rows
+    spans = matches.selectExpr("inline(array(copy, source))").groupBy(*_SPAN).count()
+    wanted = save(spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end", "count")).alias("spans")))
+    schema = f"{KEY_SCHEMA}, start long, end long, count long, before {_STEPS}, after {_STEPS}"
+    with_spans = wanted.shuffled_to(texts.select(*KEY, "text"), KEY).dropDuplicates(KEY)
+    margins = save(with_spans.mapInArrow(partial(_list_margins, passage_words // 4), schema))
+
+    side = F.struct(*KEY, "before", "after")
+    copies = margins.shuffled_to(matches.select("copy.*", "source"), _SPAN).select("source.*", side.alias("copy"))
+    pairs = margins.shuffled_to(copies, _SPAN, spread_by="copy.doc_order").select(
+        F.expr("greatest(size(array_intersect(before.hash, copy.before.hash)), 1) AS n_before"),
+        F.expr("greatest(size(array_intersect(after.hash, copy.after.hash)), 1) AS n_after"),
+        F.inline(F.array("copy", side)),
+    )
+    extended = F.expr("struct(before[n_before - 1].place AS start, after[n_after - 1].place AS end)")
+    return pairs.groupBy(*KEY).agg(F.collect_set(extended).alias("passages"))
+
+
+def _matches(texts: DataFrame, passage_words: int) -> DataFrame:
+    """Each ``copy`` span whose seeds run in step with their first occurrences, and the ``source`` span of those."""
     schema = f"{KEY_SCHEMA}, seeds array<struct<seed: long, start: long, size: long>>"
     lists = texts.select(*KEY, "text").mapInArrow(partial(_list_seeds, passage_words), schema)
     seeds = lists.select(*KEY, F.inline("seeds"))
@@ -59,8 +85,7 @@ def _passages(texts: DataFrame, passage_words: int) -> DataFrame:
     runs = later.withColumn("step", step).withColumn("run", n_gaps).groupBy(*KEY, "step", "run")
     copy = F.expr("struct(doc_order, doc_digest, min(start) AS start, max(end) AS end)")
     source = F.expr("struct(step.doc_order, step.doc_digest, min(first.start) AS start, max(first.end) AS end)")
-    both = runs.agg(F.array(copy, source).alias("both")).select(F.inline("both"))
-    return both.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("passages"))
+    return runs.agg(copy.alias("copy"), source.alias("source")).select("copy", "source")
 
 
 def _list_seeds(passage_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,6 +122,36 @@ def _period_ends(hashes: np.ndarray, text_at: np.ndarray, chosen: np.ndarray, ma
     return lasts
 
 
+def _list_margins(slack: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each end of a span, moved outwards by 0 to ``slack`` words, its ``place`` and a ``hash`` of the words passed.
+
+    A longer agreement would hold another seed. The hashes begin ``slack + 1`` words inside the span, so periodic
+    stretches that end in different phases agree on none.
+    """
+    for chunk in text_chunks(batches):
+        words, (spans, text) = Words.of(chunk["text"], ascii_case=True), flat_lists(chunk["spans"])
+        prefixes, (starts, ends, counts) = PrefixHashes(words.hashes), spans.flatten()
+        first = np.searchsorted(words.starts, words.origins[text] + starts.to_numpy())
+        last = np.searchsorted(words.ends, words.origins[text] + ends.to_numpy())
+
+        sizes = np.minimum(first - words.offsets[text], slack) + 1
+        edges = np.repeat(first, sizes)
+        moved = edges - ranges(0, sizes)
+        hashes, places = prefixes.spans(moved, edges + slack + 1), words.starts[moved]
+        steps = as_structs(hash=hashes.view(np.int64), place=places - np.repeat(words.origins[text], sizes))
+        before = as_ragged(offsets_of(sizes), steps)
+
+        sizes = np.minimum(words.offsets[text + 1] - 1 - last, slack) + 1
+        edges = np.repeat(last, sizes)
+        moved = edges + ranges(0, sizes)
+        hashes, places = prefixes.spans(edges - slack, moved + 1), words.ends[moved]
+        steps = as_structs(hash=hashes.view(np.int64), place=places - np.repeat(words.origins[text], sizes))
+        after = as_ragged(offsets_of(sizes), steps)
+
+        columns = [*chunk.select(KEY).take(text).columns, starts, ends, counts, before, after]
+        yield pa.record_batch(columns, [*_SPAN, "count", "before", "after"])
+
+
 def _cut(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         data, offsets = flat_bytes(chunk["text"])

@@ -55,5 +55,18 @@ def test_periodic_passages_go_whatever_the_length_of_their_source(spark):
         assert len(pieces[1].split()) <= 24
 
 
+def test_passages_go_to_their_very_ends(spark):
+    passages = [prose(1000 + key, 50 + key) for key in range(30)] + [periodic(period, 400) for period in range(1, 14)]
+    texts = {key: f"{prose(2000 + key)} A {passage} B {prose(3000 + key)}" for key, passage in enumerate(passages)}
+    expected = dict(texts)
+    for key, passage in enumerate(passages):
+        before, after = f"{prose(4000 + key)} Ç ", f" D {prose(5000 + key)}"
+        head, tail = f"{prose(6000 + key)} E ", f" F {prose(7000 + key)}"
+        texts |= {100 + key: before + passage + after, 200 + key: passage + tail, 300 + key: head + passage}
+        expected |= {100 + key: before + after, 200 + key: tail, 300 + key: head}
+    rows = remove_repeated_paragraphs(documents(spark, [*texts.items(), (0, texts[0]), (100, texts[100])])).collect()
+    assert len(rows) == len(texts) + 2 and [row.doc_id for row in rows if row.text != expected[row.doc_id]] == []
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_paragraphs(documents(spark, [])).collect() == []
