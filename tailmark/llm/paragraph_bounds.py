@@ -24,6 +24,7 @@ from tailmark.llm.batches import (
     owners,
     ranges,
     run_offsets,
+    run_totals,
     text_chunks,
 )
 from tailmark.llm.documents import KEY, KEY_SCHEMA
@@ -31,6 +32,9 @@ from tailmark.llm.hashing import PrefixHashes, sliding_minima
 from tailmark.llm.saved import save
 from tailmark.llm.words import Words
 
+# What a word takes in most scripts, which measures a line where no spaces divide it.
+WORD_BYTES = 6
+
 _SPAN = [*KEY, "start", "end"]
 _STEPS = "array<struct<hash: long, place: long>>"
 
@@ -38,7 +42,8 @@ _STEPS = "array<struct<hash: long, place: long>>"
 def split_paragraphs(texts: DataFrame, min_words: int, passage_words: int) -> DataFrame:
     """A row per paragraph of each keyed text, with the paragraph's ``text`` and its ``start`` and ``end`` in bytes.
 
-    Paragraphs are the lines of ``min_words`` or more, and both copies of each repeated passage, which may overlap them.
+    Paragraphs are the lines of ``min_words`` or more, counted by white space or by ``WORD_BYTES``, and both copies of
+    each repeated passage, which may overlap them. A text that has neither is one paragraph, unless it is blank.
     A word-for-word repeat of ``passage_words`` is always found, as far as it agrees with the first occurrence of its
     seeds. One of under three quarters of that length never is.
     """
@@ -161,11 +166,16 @@ def _cut(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         opens_word = is_visible & ~np.roll(is_visible, 1)
         opens_word[starts] = is_visible[starts]
         word_starts = np.flatnonzero(opens_word)
-        is_long = np.searchsorted(word_starts, ends) - np.searchsorted(word_starts, starts) >= max(min_words, 1)
+        n_words = np.searchsorted(word_starts, ends) - np.searchsorted(word_starts, starts)
+        n_bytes = run_totals(is_visible, np.append(starts, len(is_visible))) + n_words
+        is_long = (n_words > 0) & (np.maximum(n_words, n_bytes // WORD_BYTES) >= min_words)
 
         passages, text = flat_lists(chunk["passages"])
         starts = np.r_[starts[is_long], offsets[text] + passages.field("start").to_numpy()]
         ends = np.r_[ends[is_long], offsets[text] + passages.field("end").to_numpy()]
+        is_whole = np.diff(np.searchsorted(word_starts, offsets)) > 0
+        is_whole[np.searchsorted(offsets, starts, "right") - 1] = False
+        starts, ends = np.r_[starts, offsets[:-1][is_whole]], np.r_[ends, offsets[1:][is_whole]]
         text, content = np.searchsorted(offsets, starts, "right") - 1, data.tobytes()
         rows = chunk.drop_columns(["text", "passages"]).take(text)
         rows = rows.append_column("start", starts - offsets[text]).append_column("end", ends - offsets[text])

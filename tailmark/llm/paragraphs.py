@@ -33,8 +33,8 @@ def repeated_paragraphs(
 ) -> DataFrame:
     """The paragraphs that repeat an earlier one: ``KEY``, ``doc_id``, ``start``, ``end`` and their ``first`` place.
 
-    A paragraph is a line with at least ``min_words`` words between white space, since shorter lines recur by chance,
-    or a repeated passage of about ``passage_words`` or more wherever it stands (see ``split_paragraphs``). Paragraphs
+    A paragraph is a line as long as ``min_words`` words, since shorter lines recur by chance, a repeated passage of
+    about ``passage_words`` or more wherever it stands, or else a whole text (see ``split_paragraphs``). Paragraphs
     are linked when the exact Jaccard index of their shingles reaches ``threshold``. The first of each connected
     cluster, by ``doc_id`` and start, is the original, and the others are repeats unless they overlap it. The bands are
     tuned so that a pair right at the threshold is found with probability ``recall``. The rows of a repeated document

@@ -68,5 +68,15 @@ def test_passages_go_to_their_very_ends(spark):
     assert len(rows) == len(texts) + 2 and [row.doc_id for row in rows if row.text != expected[row.doc_id]] == []
 
 
+def test_lines_without_spaces_and_short_whole_texts_go(spark):
+    # The characters are made up for the test and mean nothing.
+    unspaced = "".join(chr(0x4E00 + 7 * place) for place in range(60))
+    short, padded = f"{prose(1, 6)}\n{prose(2, 5)}", f"{' ' * 200}Next"
+    firsts = [f"{prose(3, 30)}\n{unspaced}\n{padded}", prose(4, 9), short, " \n"]
+    copies = [f"{unspaced}\n{padded}\n{prose(5, 30)}", prose(4, 9), short, " \n", f"{prose(4, 9)}\n{prose(6, 30)}"]
+    found = keyed(remove_repeated_paragraphs(documents(spark, dict(enumerate(firsts + copies)))), "doc_id", "text")
+    assert found == dict(enumerate([*firsts, f"{padded}\n{prose(5, 30)}", "", "", *copies[3:]]))
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_paragraphs(documents(spark, [])).collect() == []
