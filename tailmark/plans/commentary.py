@@ -2,6 +2,7 @@
 
 Each takes the ``model`` to ask, appends every reply to ``output/replies`` and returns the parsed answers.
 A reply that failed or holds no usable JSON keeps its row, with its ``status`` and ``error``.
+What follows from the figures by a fixed rule is computed in Spark, and is returned whatever the model replies.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,11 @@ N_RISK_POSITIONS = 10
 N_LARGEST_POSITIONS = 20
 N_HEDGED_POSITIONS = 5
 
+_VAR_LEVEL = """CASE WHEN var_pct_of_value > 4 THEN 'Very High' WHEN var_pct_of_value > 2 THEN 'High'
+    WHEN var_pct_of_value > 1 THEN 'Medium' WHEN var_pct_of_value <= 1 THEN 'Low' END"""
+_VAR_VERDICT = """CASE WHEN var_change > 0 THEN 'improvement' WHEN var_change < 0 THEN 'deterioration'
+    WHEN var_change = 0 THEN 'unchanged' END"""
+
 
 def _answers(requests: DataFrame, model: LanguageModel, output: str, policy: CallPolicy) -> DataFrame:
     return ask(requests, model, f"{output}/replies", policy).withColumn("answer", json_object("json_text"))
@@ -57,6 +63,7 @@ def _risk_facts(spark: SparkSession, data_dir: str, level: float) -> DataFrame:
     names = portfolio_names(read_table(spark, data_dir, "portfolios")).withColumnRenamed("cik", "filer")
     facts = in_currency(profiles).join(named, "cik", "left").join(others, "cik", "left")
     facts = facts.withColumn("positions", F.coalesce("positions", F.array())).fillna(0, others.drop("cik").columns)
+    facts = facts.withColumns({"var_level": F.expr(_VAR_LEVEL), "top_ticker": F.expr("get(positions, 0).ticker")})
     return facts.join(names, unpadded("cik") == F.col("filer"), "left").drop("filer")
 
 
@@ -71,6 +78,7 @@ def risk_commentary(
     """Have the model analyse each portfolio's VaR profile and risk drivers, and store its analysis as a report."""
     output = output_folder(spark, output)
     figures = ["cik", "portfolio_name", "portfolio_value", "currency_var", "var_pct_of_value"]
+    figures += ["n_positions", "var_level", "top_ticker"]
     requests = prompts.requests(_risk_facts(spark, data_dir, level), figures, "risk_analysis")
     commentary = _answers(requests, model, output, policy).select(
         *figures,
@@ -94,9 +102,10 @@ def risk_question(
     policy: CallPolicy = CallPolicy(),
 ) -> DataFrame:
     """Ask the model the same question about every portfolio's risk."""
-    requests = prompts.requests(_risk_facts(spark, data_dir, level), ["cik"], "question", question=question)
+    figures = ["cik", "var", "es", "var_level", "top_ticker"]
+    requests = prompts.requests(_risk_facts(spark, data_dir, level), figures, "question", question=question)
     answers = _answers(requests, model, output_folder(spark, output), policy)
-    return answers.select("cik", "status", "error", text_field("answer", "$.answer").alias("answer"))
+    return answers.select(*figures, "status", "error", text_field("answer", "$.answer").alias("answer"))
 
 
 def trade_advice(
@@ -122,7 +131,8 @@ def trade_advice(
     def asking(kind: str, candidates: DataFrame, *shared: str, **settings) -> DataFrame:
         fields = ["place", "ticker", "market_value", "removal_var", "tail_contribution"]
         facts = prompts.gather(candidates, ["cik"], "positions", fields, ["ci", "var", "es", "total_value", *shared])
-        return prompts.requests(facts, ["cik"], kind, **settings)
+        facts = facts.withColumn("sell_tickers", F.expr("filter(positions, held -> held.removal_var > 0).ticker"))
+        return prompts.requests(facts, ["cik", "var", "es", "sell_tickers"], kind, **settings)
 
     riskiest = attribution.shortlist(attributed, max_trades).where("ranking = 'corrected'")
     losing = attribution.hedge_shortlist(attributed, N_HEDGED_POSITIONS).where("ranking = 'corrected'")
@@ -141,6 +151,9 @@ def trade_advice(
         "cik",
         "reply_kind",
         F.expr("coalesce(slot + 1, 0) AS place"),
+        "var",
+        "es",
+        F.array_join("sell_tickers", ",").alias("sell_tickers"),
         "status",
         "error",
         first_of("ticker", "instrument").alias("subject"),
@@ -159,10 +172,12 @@ def trade_commentary(
     policy: CallPolicy = CallPolicy(),
 ) -> DataFrame:
     """Have the model explain how each filer's trades changed its value at risk."""
-    requests = prompts.requests(trade_comparison(spark, data_dir, level), ["cik", "var_change"], "comparison")
+    facts = trade_comparison(spark, data_dir, level).withColumn("var_verdict", F.expr(_VAR_VERDICT))
+    figures = ["cik", "baseline_var", "scenario_var", "var_change", "var_verdict"]
+    requests = prompts.requests(facts, figures, "comparison")
     texts = [text_field("answer", f"$.{name}").alias(name) for name in ("verdict", "explanation")]
     answers = _answers(requests, model, output_folder(spark, output), policy)
-    return answers.select("cik", "var_change", "status", "error", *texts)
+    return answers.select(*figures, "status", "error", *texts)
 
 
 def regime_interpretation(
@@ -179,7 +194,13 @@ def regime_interpretation(
     analysis, regime = factor_regimes(spark, data_dir, detector, n_regimes), ["series_id", "regime"]
     metrics, occurrence = formatted(analysis.metrics), checkpoint(analysis.occurrence)
     performance = prompts.gather(metrics, regime, "factors", metrics.drop(*regime).columns)
-    described = occurrence.join(performance, regime, "left")
+    rising = analysis.metrics.where("factor = 'Mkt-RF' AND nanvl(sharpe, 0) > 0").select(*regime)
+    stances = occurrence.join(rising.withColumn("stance", F.lit("Risk-on")), regime, "left")
+    stances = checkpoint(stances.fillna({"stance": "Risk-off"}))
+    described = stances.join(performance, regime, "left")
     facts = prompts.gather(described, ["series_id"], "regimes", described.drop("series_id").columns)
     answers = _answers(prompts.requests(facts, ["series_id"], "regime"), model, output, policy)
-    return stored(reports.regime_report(occurrence, analysis.metrics, answers), f"{output}/regime_reports")
+    listed = prompts.gather(stances, ["series_id"], "regimes", ["regime", "stance"])
+    listed = listed.select("series_id", F.array_join("regimes.stance", ", ").alias("stances"))
+    reported = reports.regime_report(occurrence, analysis.metrics, answers).join(listed, "series_id")
+    return stored(reported, f"{output}/regime_reports")

@@ -94,6 +94,17 @@ def test_prompts_carry_the_question_the_figures_and_the_candidates(spark, tables
     assert listed("hedges", "tail_contribution") == [("A", -0.15)]
 
 
+def test_rules_are_applied_even_when_the_reply_breaks_off(spark, tables):
+    def model(prompt: str) -> str:
+        """A cut-off reply, made up for the test."""
+        return '{"answer": "A'
+
+    asked = commentary.risk_question(spark, tables, model, "Why?", level=LEVEL)
+    assert rows_of(asked.select("var_level", "top_ticker", "answer")) == [("Very High", "A", None)]
+    assert commentary.trade_commentary(spark, tables, model, level=LEVEL).first().var_verdict == "deterioration"
+    assert {row.sell_tickers for row in commentary.trade_advice(spark, tables, model, level=LEVEL).collect()} == {"A"}
+
+
 def risk_from_files(spark, positions: str, folder, **options):
     """The price matrix is written by pandas, which puts the date last."""
     write_files(folder, MODEL_FILES)
