@@ -1,5 +1,7 @@
 """Parsing identifiers and writing numbers for readers."""
 
+from collections.abc import Iterator
+from itertools import product
 from string import Formatter
 
 from pyspark.sql import Column
@@ -16,6 +18,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spellings(word: str) -> Iterator[str]:
+    """A word in every mix of small and capital letters, all small first."""
+    return map("".join, product(*zip(word.lower(), word.upper())))
+
+
 def share_count(dict_text: Column | str) -> Column:
     """The share count in a filing's dict text, or null if the text gives none."""
     return finite(F.regexp_extract(dict_text, _SHARE_COUNT, 1).try_cast("double"))

@@ -18,6 +18,13 @@ ROWS_PER_SALT = 5000
 # A group known to be no larger than this is ranked by one task.
 WINDOW_ROWS = 100_000
 
+_LENGTHS = {
+    "string": "octet_length({0})",
+    "binary": "octet_length({0})",
+    "array<double>": "8L * array_size({0})",
+    "array<string>": "16L * array_size({0}) + octet_length(concat_ws('', {0}))",
+}
+
 
 class JoinSide(NamedTuple):
     """A table that is ready to be joined, and whether it will be broadcast."""
@@ -36,10 +43,9 @@ class JoinSide(NamedTuple):
 
     @classmethod
     def measured(cls, table: DataFrame) -> "JoinSide":
-        """Checkpoint a table of numbers, text and number arrays, and broadcast it only if its real size allows."""
+        """Checkpoint a table of numbers, text and arrays of those, and broadcast it only if its real size allows."""
         table = checkpoint(table)
-        lengths = {"string": "octet_length({})", "binary": "octet_length({})", "array<double>": "8L * array_size({})"}
-        cells = [f"8L + coalesce({lengths.get(kind, '0').format(quoted(name))}, 0)" for name, kind in table.dtypes]
+        cells = [f"8L + coalesce({_LENGTHS.get(kind, '0').format(quoted(name))}, 0)" for name, kind in table.dtypes]
         [(n_bytes,)] = table.selectExpr(f"coalesce(sum({' + '.join(cells)}), 0)").collect()
         is_small = n_bytes <= MAX_BROADCAST_BYTES and table.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0
         return cls(table.hint("broadcast" if is_small else "merge"), is_small)

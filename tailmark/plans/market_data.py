@@ -10,7 +10,7 @@ from tailmark.functions.dates import compact_text
 from tailmark.operators import factor_returns
 from tailmark.operators.prices import price_history, return_history
 from tailmark.runtime import concurrently, output_folder
-from tailmark.sources import matrices, providers
+from tailmark.sources import matrices, price_matrix, providers
 from tailmark.sources.close_store import CloseStore
 from tailmark.sources.entities import Filters, load_entity
 from tailmark.sources.files import read_stored, write_table
@@ -87,8 +87,8 @@ def import_factor_returns(spark: SparkSession, landing: str, output: str | None
 def price_matrix_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export prices as a wide date-by-ticker matrix, and return that matrix loaded back into long rows."""
     path = f"{output_folder(spark, output)}/price_matrix"
-    matrices.write_price_matrix(price_history(read_table(spark, data_dir, "daily_bars")), path)
-    return matrices.read_price_matrix(spark, path)
+    price_matrix.write_price_matrix(price_history(read_table(spark, data_dir, "daily_bars")), path)
+    return price_matrix.read_price_matrix(spark, path)
 
 
 def load_factor_model(spark: SparkSession, loadings: str, covariance: str, loadings_format: str = "csv") -> DataFrame:

@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,9 @@ SESSION_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many small jobs the driver runs at once, at most.
+MAX_CONCURRENT_JOBS = 64
+
 _folder_lock = threading.Lock()
 
 
@@ -32,6 +36,14 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some options changed, which jobs on the session itself do not notice."""
+    copy = spark.newSession()
+    for name, value in {**spark.conf.getAll, **options}.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -87,6 +99,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
         return [future.result() for future in futures]
 
 
+def in_waves(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
+    """Run any number of small actions, as many at a time as keep the cluster busy, and return their results."""
+    waves = batched(actions, min(task_count(spark), MAX_CONCURRENT_JOBS))
+    return [result for wave in waves for result in concurrently(spark, *wave)]
+
+
 def distinct_values(frame: DataFrame, column: str, at_most: int) -> list:
     """The sorted non-null values of a column that should have few, failing if it has more."""
     found = frame.select(column).dropna().distinct().orderBy(column).limit(at_most + 1).collect()

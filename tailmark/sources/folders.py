@@ -1,7 +1,9 @@
 """Looking at folders on any file system that Spark can reach."""
 
 import json
+import re
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +36,14 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    filesystem, located = _locate(spark, path)
-    return filesystem.makeQualified(located).toUri().toASCIIString()
+def literally(path: str) -> str:
+    """A path for Spark's readers, which would take some of its characters for wildcards."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def path_of(uri: str) -> str:
+    """The path by which Spark's readers open a file that a scan has named."""
+    return literally(unquote(uri))
 
 
 def write_note(spark: SparkSession, path: str, value: Any) -> None:

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.hadoop.fs.viewfs.mounttable.remote.link./files": tmp_path_factory.getbasetemp().as_uri(),
     }
     session = build_session("local[*, 2]", options)
     session.sparkContext.setLogLevel("OFF")
@@ -39,6 +40,19 @@ def sample() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture
+def remote(tmp_path) -> str:
+    """The test's own folder, by a path that only Spark can open."""
+    return f"viewfs://remote/files/{tmp_path.name}"
+
+
+@pytest.fixture
+def small_splits(session_options):
+    """Has Spark split files into pieces of a few kilobytes."""
+    with session_options({"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "512"}):
+        yield
+
+
 @pytest.fixture
 def session_options(spark):
     """Sets Spark options for the length of a ``with`` block."""

@@ -1,24 +1,21 @@
 """Readers and writers: exact round trips, odd layouts and clear failures. All file contents are made up."""
 
-import gzip
 import json
 
-import pandas as pd
 import pytest
 from pyarrow import parquet
 
 from tailmark import runtime
-from tailmark.operators.prices import price_history
 from tailmark.plans import holdings, market_data
 from tailmark.plans.what_if import stress_impact
-from tailmark.sources import folders, matrices, task_files
+from tailmark.sources import matrices
 from tailmark.sources.entities import load_entity
 from tailmark.sources.files import TWIN_FORMATS, is_complete, read_stored, write_table, write_twins
-from tailmark.sources.position_tree import load_position_tree
+from tailmark.sources.price_matrix import read_price_matrix
 from tailmark.sources.tables import read_table
 from tests.awkward_tables import ODD_TEXT, write_rows
 from tests.comparison import assert_same_rows
-from tests.rows import bars, day, frame, keyed, rows_of, write_files
+from tests.rows import day, frame, keyed, rows_of, write_files
 
 
 @pytest.mark.parametrize("fmt", ["csv", "parquet", "json"])
@@ -76,90 +73,6 @@ def test_named_portfolios_bear_their_names_and_a_rerun_leaves_no_old_folder(spar
     assert rows_of(plainly_read) == [("1", "New"), ("2", fitting), ("3", renamed.port_name)]
 
 
-def test_a_price_matrix_can_be_written_again(spark, tmp_path, monkeypatch):
-    with monkeypatch.context() as patch:
-        patch.setattr(matrices, "BLOCK_TICKERS", 1)
-        matrices.write_price_matrix(price_history(bars(spark, **dict.fromkeys("ABCDEFGHIJ", [1, 2]))), str(tmp_path))
-    matrices.write_price_matrix(price_history(bars(spark, Z=[3])), str(tmp_path))
-    assert rows_of(matrices.read_price_matrix(spark, str(tmp_path))) == [(day(0), "Z", 3)]
-    assert spark.read.parquet(str(tmp_path), mergeSchema=True).columns == ["date", "Z"]
-    folders.write_note(spark, f"{tmp_path}/_complete", False)
-    with pytest.raises(ValueError, match="did not finish"):
-        matrices.read_price_matrix(spark, str(tmp_path))
-
-
-@pytest.mark.parametrize("fmt", TWIN_FORMATS)
-def test_a_large_matrix_file_is_split_over_tasks(spark, tmp_path, monkeypatch, fmt):
-    monkeypatch.setattr(task_files, "HANDED_OVER_BYTES", 10)
-    monkeypatch.setattr(matrices, "BLOCK_TICKERS", 2)
-    cells = [(day(t), f"T{n}", 100.0 * n + t) for t in range(5) for n in range(15)]
-    matrix = pd.DataFrame(cells, columns=["Date", "ticker", "price"]).set_index(["Date", "ticker"]).price.unstack()
-    path = tmp_path / f"é 100%.{fmt}"
-    matrix.to_csv(path) if fmt == "csv" else matrix.to_parquet(path, row_group_size=2)
-    loaded = matrices.read_price_matrix(spark, str(tmp_path), fmt).selectExpr("*", "spark_partition_id()").collect()
-    assert sorted(row[:3] for row in loaded) == sorted(cells) and len({row[3] for row in loaded}) > 1
-
-
-@pytest.fixture
-def tree(tmp_path) -> str:
-    # The last four files are damaged on purpose.
-    files = {
-        "quarter=2025Q3/cik=007/holdings.csv": 'ticker,shares,price,value,weight\n"A, ",1,2,2,0.5\n,3,4,12,0.5\n',
-        "quarter=2025Q3/cik=8/holdings.csv": '\N{BYTE ORDER MARK},"note, long",weight,ticker\r\n0,x,1.0,ticker\r\n',
-        "quarter=2025Q3/summary_0.csv": "ticker,weight\nSUMMARY,1\n",
-        "quarter=2025Q33/cik=8/holdings.csv": "ticker,weight\nOTHER,1\n",
-        "quarter=2025Q3/cik=9/holdings.csv": "ticker,shares\nB,1\n",
-        "quarter=2025Q3/cik=10/holdings.csv": bytes(range(256)),
-        "quarter=2025Q3/cik=11/holdings.csv.gz": b"not compressed at all",
-        "quarter=2025Q33/cik=12/holdings.csv.gz": b"would be reported if it were opened",
-    }
-    return write_files(tmp_path / "tree", files)
-
-
-def test_position_files_are_matched_by_header(spark, tree, tmp_path):
-    positions = holdings.load_positions(spark, tree, {"quarter": "2025Q3"}, output=f"{tmp_path}/out")
-    assert rows_of(positions) == [
-        ("2025Q3", "007", "A, ", 1, 2, 0.5),
-        ("2025Q3", "007", None, 3, 4, 0.5),
-        ("2025Q3", "8", "ticker", None, None, 1.0),
-    ]
-    skipped = spark.read.parquet(f"{tmp_path}/out/skipped_files").collect()
-    assert sorted(row.file.split("/")[-2] for row in skipped) == ["cik=10", "cik=11", "cik=9"]
-
-
-@pytest.mark.parametrize("handed_over_bytes", [0, 2**25])
-def test_a_position_file_gives_all_its_lines_or_none(spark, tmp_path, monkeypatch, handed_over_bytes):
-    monkeypatch.setattr(task_files, "HANDED_OVER_BYTES", handed_over_bytes)
-    packed = gzip.compress(b"ticker,weight,note\n" + b"".join(b"T%d,1,%090d\n" % (n, n) for n in range(60_000)))
-    # The second file is cut off on purpose.
-    files = {
-        "quarter=2025Q3/cik=1/h.csv.gz": packed,
-        "quarter=2025Q3/cik=2/h.csv.gz": packed[: len(packed) * 3 // 4],
-        "quarter=2025Q3/cik=3/h.csv": "ticker,weight\nA,1\n",
-        "quarter=2025Q3/cik=3/h.csv.bak": "ticker,weight\nA,1\n",
-    }
-    loaded = load_position_tree(spark, write_files(tmp_path, files))
-    assert rows_of(loaded.positions.groupBy("cik").sum("weight")) == [("1", 60_000), ("3", 1)]
-    assert [row.file.split("/")[-2] for row in loaded.skipped.collect()] == ["cik=2"]
-
-
-@pytest.mark.parametrize(
-    ("filters", "n_rows"), [({"cik": [8]}, 2), ({"quarter": "2025"}, 0), ({"year": "2025"}, 0), ({"cik": []}, 0)]
-)
-def test_path_filters_match_whole_values(spark, tree, filters, n_rows):
-    assert load_position_tree(spark, tree, filters).positions.count() == n_rows
-
-
-@pytest.mark.parametrize("fmt", TWIN_FORMATS)
-def test_cleaned_holdings_load_as_positions(spark, awkward, tmp_path, fmt):
-    cleaned = holdings.clean_holdings(spark, awkward, str(tmp_path))
-    loaded = load_position_tree(spark, f"{tmp_path}/cleaned/{fmt}", fmt=fmt)
-    assert_same_rows(loaded.positions, cleaned.replace("", None, "ticker").select(loaded.positions.columns))
-    assert loaded.skipped.isEmpty()
-    unparsed = {row.shrs_or_prn_amt for row in spark.read.parquet(f"{tmp_path}/unparsed_lines").collect()}
-    assert unparsed == {"{'sshPrnamt': 1e3}", "{'sshPrnamt': 12"}
-
-
 @pytest.mark.parametrize("fmt", ["csv", "parquet"])
 def test_entities_are_renamed_filtered_and_checked(spark, tmp_path, fmt):
     listed = frame(
@@ -210,7 +123,7 @@ def test_matrices_take_their_names_from_their_headers(spark, tmp_path):
     root = write_files(tmp_path, files)
     model = market_data.load_factor_model(spark, f"{root}/loadings.csv", f"{root}/cov.csv")
     assert rows_of(model) == [("covariance", "M.1", "M.1", 0.04), ("loadings", "BRK.B", "M.1", 0.5)]
-    assert rows_of(matrices.read_price_matrix(spark, f"{root}/p", "csv")) == [(day(0), "A", None), (day(0), "a", 1.0)]
+    assert rows_of(read_price_matrix(spark, f"{root}/p", "csv")) == [(day(0), "A", None), (day(0), "a", 1.0)]
     with pytest.raises(ValueError, match="not ticker"):
         matrices.read_loadings(spark, f"{root}/cov.csv")
 
