@@ -21,6 +21,7 @@ from tailmark.plans import (
     regime_statistics,
     replies,
     style_factors,
+    tail_structure,
     var,
     what_if,
 )
@@ -37,6 +38,7 @@ _JOB_MODULES = (
     market_data,
     var,
     attribution,
+    tail_structure,
     what_if,
     factor_risk,
     style_factors,

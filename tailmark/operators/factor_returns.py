@@ -27,11 +27,15 @@ def as_fractions(rows: DataFrame, columns: Iterable[str] = FIVE_FACTORS) -> Data
     return rows.withColumns({column: F.expr(f"{column} / 100") for column in columns})
 
 
+def home_rows(factor_returns: DataFrame) -> DataFrame:
+    """The rows of the home market, the one with the least id."""
+    return factor_returns.where(F.col("series_id") == factor_returns.select(F.min("series_id")).scalar())
+
+
 def home_market(factor_returns: DataFrame) -> DataFrame:
-    """The complete rows, with the risk-free rate and as fractions, of the market with the least id."""
+    """The home market's complete rows, with the risk-free rate and as fractions."""
     columns = [*FIVE_FACTORS, "rf"]
-    home = factor_returns.where(F.col("series_id") == factor_returns.select(F.min("series_id")).scalar())
-    return as_fractions(complete_rows(home, columns), columns)
+    return as_fractions(complete_rows(home_rows(factor_returns), columns), columns)
 
 
 def to_long(
