@@ -1,8 +1,13 @@
 """Conversions between dates and their text forms."""
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tailmark.functions.numbers import as_column, constant_array
+
 # YYYYMMDD or YYYY-MM-DD, in the years 0001 to 9999.
 _DATE_TEXT = r"\A(?!0000)([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})\z"
 
@@ -26,5 +31,13 @@ def quarter_label(moment: Column | str) -> Column:
     return F.concat(F.year(moment).cast("string"), F.lit("Q"), F.quarter(moment).cast("string"))
 
 
+def is_among(date: Column | str, dates: Sequence[datetime.date]) -> Column:
+    """Whether a date is one of many. Their range is stated too, since that is what a scan can use."""
+    if not dates:
+        return F.lit(False)
+    date = as_column(date)
+    return date.between(min(dates), max(dates)) & F.array_contains(constant_array(dates, "date"), date)
+
+
 def month_start(date: Column | str) -> Column:
     return F.trunc(date, "month")

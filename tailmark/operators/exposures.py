@@ -16,11 +16,14 @@ from tailmark.functions.numbers import finite, or_zero
 from tailmark.operators.prices import price_history
 from tailmark.runtime import spread
 
+# Momentum leaves out this many of the latest dates.
+MOMENTUM_SKIP = 21
+
 # A deviation of log returns below this, or variation below this share of a sum of squares, is rounding noise.
 _NOISE = 1e-14
 
 
-def return_grid(bars: DataFrame, lookback: int = TRADING_DAYS, skip: int = 21) -> DataFrame:
+def return_grid(bars: DataFrame, lookback: int = TRADING_DAYS, skip: int = MOMENTUM_SKIP) -> DataFrame:
     """A row per ticker and date with two log price changes, null unless both of their prices are positive.
 
     ``ret`` is the change since the previous date. The momentum ``mom12m`` is the change over the

@@ -41,8 +41,8 @@ def portfolio_values(holdings: DataFrame) -> DataFrame:
     return files.groupBy("cik").agg(F.max_by("total_value", "qtr").alias("total_value"))
 
 
-def clean(holdings: DataFrame, current_only: bool = False) -> DataFrame:
-    """Give every line its shares, price and weight.
+def clean(holdings: DataFrame, current_only: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Give every line its shares, price and weight, and ``keep`` any further columns.
 
     Raw files carry the share count as dict text, from which price and weight follow. Files
     that an older cleaner rewrote keep their figures, and their misspelt weight column is repaired.
@@ -61,9 +61,17 @@ def clean(holdings: DataFrame, current_only: bool = False) -> DataFrame:
         by_kind(ratio("market_value", "parsed"), "price").alias("price"),
         "market_value",
         by_kind(ratio("market_value", "total_value"), "weeight").alias("weight"),
+        *keep,
     )
 
 
+def file_digests(holdings: DataFrame) -> DataFrame:
+    """Each file's ``digest``, which changes with anything that ``clean`` reads, but not with the order of the rows."""
+    read = ("holding_id", "ticker", "market_value", "shrs_or_prn_amt", "shares", "price", "weeight")
+    line = F.xxhash64(*read, *map(F.isnull, read))
+    return holdings.groupBy(*FILE).agg(F.xxhash64(F.count("*"), F.bit_xor(line)).alias("digest"))
+
+
 def unparsed_lines(holdings: DataFrame) -> DataFrame:
     """The lines whose dict text gives no share count."""
     unparsed = holdings.where(F.col("shrs_or_prn_amt").isNotNull() & share_count("shrs_or_prn_amt").isNull())

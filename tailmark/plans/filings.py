@@ -9,6 +9,7 @@ from tailmark.functions.dates import compact_text, iso_text, parse_date
 from tailmark.functions.numbers import finite, or_zero
 from tailmark.operators import filings
 from tailmark.runtime import checkpoint, concurrently, output_folder
+from tailmark.sources.buckets import ROWS_PER_BUCKET
 from tailmark.sources.filer_store import FilerBuckets, FilerStore, FolderPerFiler
 from tailmark.sources.files import write_table, write_twins
 from tailmark.sources.providers import read_filings
@@ -68,13 +69,13 @@ def filing_company_list(
 
 
 def merge_filings_into_holdings(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_buckets: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
     """Let new and amended filings replace a filer's whole quarter in the stored holdings; one row per stored file.
 
     The first run copies the holdings table into the store. Merging the same filings again changes nothing.
     """
-    buckets = FilerBuckets(spark, f"{output_folder(spark, output)}/holdings", n_buckets)
+    buckets = FilerBuckets(spark, f"{output_folder(spark, output)}/holdings", rows_per_bucket)
     store = FilerStore(buckets, filings.as_stored_lines)
     store.seed(read_table(spark, data_dir, "holdings"))
     store.upsert(filings.holdings_reports(read_table(spark, data_dir, "filings")))

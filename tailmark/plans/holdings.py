@@ -8,32 +8,67 @@ from pyspark.sql import functions as F
 from tailmark.functions.text import unpadded
 from tailmark.operators import environment, holdings
 from tailmark.operators import trades as trading
+from tailmark.operators.position_changes import changes_between_reports
 from tailmark.operators.scenarios import value_history
-from tailmark.operators.skew import lookup
+from tailmark.operators.skew import JoinSide, lookup
 from tailmark.runtime import checkpoint, concurrently, output_folder
-from tailmark.sources.entities import Filters
+from tailmark.sources.buckets import ROWS_PER_BUCKET
+from tailmark.sources.entities import Filters, apply_filters
 from tailmark.sources.filer_store import FolderPerFiler
 from tailmark.sources.files import read_stored, stored, write_table
 from tailmark.sources.folders import fits_folder_name
+from tailmark.sources.holdings_tree import HoldingsTree
 from tailmark.sources.position_store import PositionStore
 from tailmark.sources.position_tree import load_position_tree
 from tailmark.sources.tables import read_table, read_tables
 
 
-def clean_holdings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_holdings(
+    spark: SparkSession, data_dir: str, output: str | None = None, quarters: Sequence[str] | None = None
+) -> DataFrame:
     """Give every holdings line its shares, price and weight, and write the lines by quarter and filer.
 
-    Lines whose dict text gives no share count are also written to a table of their own.
+    A rerun into the same ``output`` writes only the files whose lines have changed, and leaves those of other filers
+    and ``quarters`` as they are. Lines whose dict text gives no share count are also kept in a table of their own.
     """
     output = output_folder(spark, output)
-    lines = read_table(spark, data_dir, "holdings")
-    cleaned, _ = concurrently(
-        spark,
-        lambda: checkpoint(holdings.clean(lines)),
-        lambda: write_table(holdings.unparsed_lines(lines), f"{output}/unparsed_lines"),
-    )
-    FolderPerFiler(spark, f"{output}/cleaned").replace(cleaned, whole=True)
-    return cleaned
+    lines = apply_filters(read_table(spark, data_dir, "holdings"), None if quarters is None else {"qtr": quarters})
+    store, report = FolderPerFiler(spark, f"{output}/cleaned"), f"{output}/unparsed_lines"
+
+    def rewrite(files: DataFrame) -> None:
+        due = JoinSide.of(files)
+        changed = lookup(lines, due, holdings.FILE, spread_by="holding_id", how="left_semi")
+        unparsed = holdings.unparsed_lines(changed)
+        earlier = lookup(read_stored(spark, report, unparsed.schema), due, holdings.FILE, "holding_id", "left_anti")
+        concurrently(
+            spark,
+            lambda: store.replace(checkpoint(holdings.clean(changed))),
+            lambda: write_table(checkpoint(unparsed.unionByName(earlier)), report),
+        )
+
+    store.refresh(holdings.file_digests(lines), rewrite)
+    return holdings.clean(lines)
+
+
+def clean_stored_quarter(spark: SparkSession, store: str, quarter: str, twins: str | None = None) -> DataFrame:
+    """Clean one quarter of a tree of holdings CSV files in place, and return what became of each filer's file.
+
+    Raw, legacy and already cleaned files may be mixed. Each ends up with ticker, shares, price, value and weight in its
+    own line order, and with a Parquet twin beside it or in the tree ``twins``. No other quarter's file is opened.
+    """
+    return HoldingsTree(spark, store, twins).clean(quarter)
+
+
+def stored_holdings(
+    spark: SparkSession, store: str, filters: Filters | None = None, twins: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Every line of a tree of holdings CSV files with the figures that it holds, cleaned or not.
+
+    The files that could not be read are written to ``skipped_files``.
+    """
+    lines, skipped = HoldingsTree(spark, store, twins).read(filters)
+    write_table(skipped, f"{output_folder(spark, output)}/skipped_files")
+    return lines
 
 
 def load_positions(
@@ -62,6 +97,12 @@ def net_repeated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.net_positions(read_table(spark, data_dir, "holdings"))
 
 
+def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which positions each filer opened, added to, trimmed or closed since its previous report."""
+    lines = read_table(spark, data_dir, "holdings")
+    return changes_between_reports(holdings.clean(lines), reports=lines)
+
+
 def load_environment(spark: SparkSession, data_dir: str, ciks: Sequence[str] | None = None) -> environment.Environment:
     """Load the five entities of all filers, or of those in ``ciks``."""
     names = ("portfolios", "holdings", "listings", "daily_bars", "factor_loadings")
@@ -102,15 +143,15 @@ def approx_ticker_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_trades(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_buckets: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
     """Merge trades into a stored table of current positions, setting invalid ones aside, and return the table.
 
     The first run opens the store from the holdings. A later run fails if the holdings have changed since.
     """
     lines, trades = read_tables(spark, data_dir, "holdings", "trades")
-    store = PositionStore(spark, output_folder(spark, output))
-    store.open(holdings.share_positions(lines), n_buckets)
+    store = PositionStore(spark, output_folder(spark, output), rows_per_bucket)
+    store.open(holdings.share_positions(lines))
     store.apply(trades)
     return store.read()
 

@@ -81,3 +81,26 @@ WITH {POSITIONS}, {PRICES}
 SELECT cik, ticker, trade_date, if(date_index IS NULL, 0, close_price) AS price
 FROM (SELECT *, unnest((SELECT list(trade_date) FROM calendar)) AS trade_date FROM positions)
 LEFT JOIN grid USING (ticker, trade_date)"""
+
+POSITION_CHANGES = f"""
+WITH {CLEANED},
+reports AS (
+  SELECT *, lag(qtr) OVER (PARTITION BY cik ORDER BY qtr) AS prev_qtr FROM (SELECT DISTINCT cik, qtr FROM holdings)
+  QUALIFY prev_qtr IS NOT NULL),
+held AS (
+  SELECT cik, qtr, ticker, coalesce(sum(shares), 0) AS n, coalesce(sum(market_value), 0) AS amount,
+         count(shares) < count(*) AS is_unknown
+  FROM cleaned WHERE ticker IS NOT NULL GROUP BY ALL),
+later AS (FROM reports JOIN held USING (cik, qtr)),
+earlier AS (FROM reports JOIN (SELECT * RENAME (qtr AS prev_qtr) FROM held) USING (cik, prev_qtr)),
+compared AS (
+  SELECT cik, qtr, ticker, prev_qtr, earlier.n IS NULL AS is_opened, later.n IS NULL AS is_closed,
+         earlier.is_unknown OR later.is_unknown AS is_unknown,
+         coalesce(later.n, 0) AS shares, shares - coalesce(earlier.n, 0) AS share_change,
+         coalesce(later.amount, 0) AS market_value, market_value - coalesce(earlier.amount, 0) AS value_change
+  FROM later FULL JOIN earlier USING (cik, qtr, prev_qtr, ticker))
+SELECT cik, qtr, ticker, prev_qtr,
+       CASE WHEN is_opened THEN 'opened' WHEN is_closed THEN 'closed' WHEN is_unknown THEN 'unknown'
+            WHEN share_change > 1e-6 THEN 'added' WHEN share_change < -1e-6 THEN 'trimmed' ELSE 'unchanged' END AS action,
+       shares, share_change, market_value, value_change
+FROM compared"""

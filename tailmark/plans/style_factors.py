@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailmark.conventions import MARKET_INDEX, STYLE_FACTORS
+from tailmark.functions.dates import is_among
 from tailmark.operators import exposures
 from tailmark.operators.holdings import current_positions
 from tailmark.operators.style_model import StyleModel
@@ -59,25 +60,29 @@ def stack_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the daily panel of returns and style exposures, and store it in one folder per date."""
-    panel = checkpoint(_panel(spark, data_dir))
-    PanelStore(spark, f"{output_folder(spark, output)}/exposures").write(panel)
+    store = PanelStore(spark, f"{output_folder(spark, output)}/exposures")
+    inputs = read_tables(spark, data_dir, "daily_bars", "market_caps")
+    panel, windows = concurrently(
+        spark, lambda: checkpoint(exposures.regression_panel(*inputs)), lambda: store.windows(*inputs)
+    )
+    store.write(panel, windows.versions)
     return panel
 
 
 def refresh_exposure_panel(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Bring the panel stored under ``output`` up to date with the bars, and return it with its new rows marked.
 
-    One late bar can make a date complete and so shift every later window of every stock. All rows are
-    therefore recomputed, but only the dates that changed are written.
+    Only the dates whose windows hold a new, late or corrected close are computed and written, from the bars in those
+    windows. Dates that no longer qualify are emptied.
     """
-    store = PanelStore(spark, f"{output_folder(spark, output)}/exposures")
-    panel, before = concurrently(
-        spark,
-        lambda: checkpoint(_panel(spark, data_dir)),
-        lambda: checkpoint(store.read().selectExpr("trade_date", "ticker", "false AS is_new")),
-    )
-    store.refresh(panel)
-    return store.read().join(before, ["trade_date", "ticker"], "left").fillna({"is_new": True})
+    store, key = PanelStore(spark, f"{output_folder(spark, output)}/exposures"), ["trade_date", "ticker"]
+    windows = store.windows(*read_tables(spark, data_dir, "daily_bars", "market_caps"))
+    added, restated, _ = store.changes(windows.versions)
+    before = checkpoint(store.read().where(is_among("trade_date", restated)).selectExpr(*key, "false AS is_new"))
+    store.update(windows.versions, windows.panel)
+    panel, is_written = store.read(), is_among("trade_date", added + restated)
+    written = panel.where(is_written).join(before, key, "left").fillna({"is_new": True})
+    return written.union(panel.where(~is_written).withColumn("is_new", F.lit(False)))
 
 
 def style_factor_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ _CLOSES = "ticker string, trade_date date, close_price double, bar_id bigint, mo
 def record_bars(bars: DataFrame, root: str) -> DataFrame:
     """Record bars under ``root/received``, and return the closes that now count in the months they touch."""
     received = bars.select("ticker", "trade_date", "close_price", "bar_id", month_start("trade_date").alias("month"))
-    touched = Ledger(f"{root}/received", "month").record(received)
+    touched = Ledger.open(bars.sparkSession, f"{root}/received", "month").record(received)
     return latest_closes(touched).withColumn("month", month_start("trade_date"))
 
 

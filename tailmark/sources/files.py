@@ -1,7 +1,7 @@
 """Writing and reading tables as headed CSV, Snappy Parquet or JSON lines, with text kept exactly."""
 
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -15,6 +15,9 @@ from tailmark.sources import folders
 
 TWIN_FORMATS = ("csv", "parquet")
 
+# A batch may touch this many partitions of a table.
+MAX_PARTITIONS = 100_000
+
 _OPTIONS = {
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
     "parquet": {"compression": "snappy"},
@@ -46,18 +49,19 @@ def write_table(
     order_by: Sequence[str] = (),
     append: bool = False,
     whole: bool = False,
+    arranged: bool = False,
     **options,
 ) -> None:
     """Write a table. A rerun replaces the partitions that it has rows for, or everything if ``whole`` or unpartitioned.
 
-    Rows are gathered by partition first, and Spark splits a partition that is too large for one task.
-    ``order_by`` orders the rows within each file of a partition.
+    Unless the caller has ``arranged`` them, rows are gathered by partition first, and Spark splits a partition that
+    is too large for one task. ``order_by`` then orders the rows within each file of a partition.
     """
     spark = frame.sparkSession
     whole = whole or not partition_by or _is_new(spark, path)
     if whole and not append:
         _require_replaceable(spark, path, partition_by)
-    if partition_by:
+    if partition_by and not arranged:
         frame = frame.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *order_by)
     writer = frame.write.format(fmt).options(**{**_options(fmt), **_WRITE_OPTIONS, **options})
     writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(*partition_by)
@@ -120,6 +124,16 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str, fmt: s
         return reader(spark, fmt).schema(schema).load(path).select(*map(quoted, names))
 
 
+def read_partitions(spark: SparkSession, path: str, key: str, values: Iterable, schema: StructType | str) -> DataFrame:
+    """Read those partitions of a Parquet table that exist for the values of its key, and list no other."""
+    names = folders.partitions_in(spark, path, key)
+    paths = [folders.literally(f"{path}/{names[value]}") for value in map(str, values) if value in names]
+    if not paths:
+        return empty_table(spark, schema)
+    with batched_listing(spark):
+        return reader(spark, "parquet", basePath=path).schema(schema).load(paths)
+
+
 def stored(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as written."""
     write_table(frame, path)

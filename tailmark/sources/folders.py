@@ -36,6 +36,18 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def partitions_in(spark: SparkSession, path: str, key: str) -> dict[str, str]:
+    """The values that name a table's ``key=value`` folders, each with its folder's name."""
+    names = (name for name in names_in(spark, path) if name.startswith(f"{key}="))
+    return {unquote(name.removeprefix(f"{key}=")): name for name in names}
+
+
+def is_same(spark: SparkSession, *paths: str) -> bool:
+    """Whether the paths are spellings of one place."""
+    places = (_locate(spark, path) for path in paths)
+    return len({filesystem.makeQualified(located).toString() for filesystem, located in places}) == 1
+
+
 def literally(path: str) -> str:
     """A path for Spark's readers, which would take some of its characters for wildcards."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

@@ -4,13 +4,11 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tailmark.runtime import concurrently, distinct_values
-from tailmark.sources.files import batched_listing, empty_table, reader, write_table
-from tailmark.sources.staging import StagedPartitions
-
-MAX_PARTITIONS = 100_000
+from tailmark.sources.files import MAX_PARTITIONS, read_partitions, write_table
+from tailmark.sources.staging import Stage
 
 # A partition is compacted once it holds the files of more writes than this.
 MAX_APPENDS = 16
@@ -26,31 +24,37 @@ class Ledger:
 
     path: str
     partition: str
+    stage: Stage
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, partition: str) -> "Ledger":
+        """The ledger at ``path``, once any rewriting that was stopped has been finished."""
+        stage = Stage(spark, f"{path}_staged", lambda rows: write_table(rows, path, partition_by=[partition]))
+        stage.finish()
+        return cls(path, partition, stage)
 
     def record(self, rows: DataFrame) -> DataFrame:
         """Append rows, and return all the recorded rows of the partitions that they fall in."""
         spark = rows.sparkSession
-        compaction = StagedPartitions(spark, self.path, self.partition)
-        compaction.publish()
         touched, _ = concurrently(
             spark,
             lambda: distinct_values(rows, self.partition, MAX_PARTITIONS),
             lambda: write_table(rows, self.path, partition_by=[self.partition], append=True),
         )
-        if not touched:
-            return empty_table(spark, rows.schema)
 
         def read(partitions: list) -> DataFrame:
-            paths = [f"{self.path}/{self.partition}={value}" for value in partitions]
-            with batched_listing(spark):
-                return reader(spark, "parquet", basePath=self.path).schema(rows.schema).load(paths)
+            return read_partitions(spark, self.path, self.partition, partitions, rows.schema)
 
         recorded = read(touched)
         if fragmented := _fragmented(recorded.inputFiles()):
-            compaction.replace(read(fragmented).distinct())
+            self.rewrite(read(fragmented).distinct())
             return read(touched)
         return recorded
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the partitions that the rows fall in. The rows may be read from those very partitions."""
+        self.stage.replace(rows)
+
 
 def _fragmented(files: list[str]) -> list[str]:
     """The partitions with too many appends. All the files of one write have the same id in their names."""

@@ -1,20 +1,28 @@
 """The stored exposure panel: one folder per date, as CSV and as Parquet."""
 
 import datetime
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailmark.conventions import STYLE_FACTORS
-from tailmark.functions.numbers import constant_array
-from tailmark.runtime import concurrently
+from tailmark.functions.dates import is_among
+from tailmark.operators.panel_windows import DateDigest, PanelWindows
+from tailmark.runtime import checkpoint, concurrently, in_waves
 from tailmark.sources import folders
-from tailmark.sources.files import read_stored, write_twins
+from tailmark.sources.files import TWIN_FORMATS, empty_table, read_stored, write_table, write_twins
 
 _PANEL = "trade_date date, ticker string, " + ", ".join(f"{name} double" for name in ["ret", *STYLE_FACTORS])
 
+# The version of a date that has left the panel.
+_EMPTY = "empty"
+
+Versions = Mapping[datetime.date, str]
+
 
 class PanelChanges(NamedTuple):
     added: list[datetime.date]
@@ -24,44 +32,73 @@ class PanelChanges(NamedTuple):
 
 @dataclass(frozen=True)
 class PanelStore:
-    """Two plain trees, ``root/csv`` and ``root/parquet``. Panels are read more than once, so pass them checkpointed."""
+    """Two plain trees, ``root/csv`` and ``root/parquet``, and a note of the version that each date's folders hold.
+
+    A date's version is struck out before its folders are touched and noted only afterwards, so whatever a stop
+    interrupts is written again by the next run. A date that leaves the panel keeps its folders, without rows.
+    """
 
     spark: SparkSession
     root: str
 
-    def write(self, panel: DataFrame) -> None:
-        """Replace both trees."""
-        self._publish(panel, whole=True)
+    def write(self, panel: DataFrame, versions: Versions | None = None) -> None:
+        """Replace both trees by a checkpointed panel. Without ``versions``, hashes of each date's rows serve as such."""
+        self._note("versions", {})
+        versions, _ = concurrently(
+            self.spark,
+            lambda: _row_hashes(panel) if versions is None else versions,
+            lambda: write_twins(panel, self.root, ["trade_date"], whole=True),
+        )
+        self._note("versions", versions)
 
     def refresh(self, panel: DataFrame) -> PanelChanges:
-        """Make the store equal to a panel, rewriting only the dates whose rows differ.
-
-        Spark drops a folder only when it overwrites a whole table. So all dates are written if one is removed, and
-        also after a stopped write, which may have left the two trees unequal.
-        """
-        wanted, stored = concurrently(self.spark, lambda: _digests(panel), lambda: _digests(self.read()))
-        added, removed = sorted(wanted.keys() - stored.keys()), sorted(stored.keys() - wanted.keys())
-        restated = sorted(date for date in wanted.keys() & stored.keys() if wanted[date] != stored[date])
-        if removed or not folders.read_note(self.spark, f"{self.root}/_in_step"):
-            self.write(panel)
-        elif added or restated:
-            self._publish(_on_dates(panel, added + restated), whole=False)
-        return PanelChanges(added, restated, removed)
+        """Make the store equal to a checkpointed panel that was computed elsewhere."""
+        return self.update(_row_hashes(panel), lambda dates: panel.where(is_among("trade_date", dates)))
+
+    def windows(self, bars: DataFrame, market_caps: DataFrame) -> PanelWindows:
+        """The versions that the inputs call for, examining only the dates whose bars the store has not seen."""
+        known = {date: DateDigest(*digest) for date, digest in self._noted("bars").items()}
+        windows = PanelWindows.of(bars, market_caps, known)
+        self._note("bars", windows.digests)
+        return windows
+
+    def changes(self, wanted: Versions) -> PanelChanges:
+        """The dates on which the store differs from the wanted versions."""
+        noted = self._noted("versions")
+        trees = [folders.partitions_in(self.spark, f"{self.root}/{fmt}", "trade_date") for fmt in TWIN_FORMATS]
+        dates = {name: datetime.date.fromisoformat(name) for tree in trees for name in tree}
+        held = {date: noted.get(date) if all(name in tree for tree in trees) else None for name, date in dates.items()}
+        filled = {date for date, version in held.items() if version != _EMPTY}
+        restated = [date for date in filled & wanted.keys() if held[date] != wanted[date]]
+        return PanelChanges(sorted(wanted.keys() - filled), sorted(restated), sorted(filled - wanted.keys()))
+
+    def update(self, wanted: Versions, rows_on: Callable[[Sequence[datetime.date]], DataFrame]) -> PanelChanges:
+        """Write the dates whose version is not the wanted one, empty those that are not wanted, and touch no other."""
+        added, restated, removed = changes = self.changes(wanted)
+        if not any(changes):
+            return changes
+        touched = {*added, *restated, *removed}
+        settled = {date: version for date, version in self._noted("versions").items() if date not in touched}
+        self._note("versions", settled)
+        if added or restated:
+            write_twins(checkpoint(rows_on(added + restated)), self.root, ["trade_date"])
+        nothing = empty_table(self.spark, _PANEL).drop("trade_date")
+        emptied = ((f"{self.root}/{fmt}/trade_date={date}", fmt) for date in removed for fmt in TWIN_FORMATS)
+        in_waves(self.spark, (partial(write_table, nothing, *target) for target in emptied))
+        self._note("versions", settled | dict(wanted) | dict.fromkeys(removed, _EMPTY))
+        return changes
 
     def read(self, fmt: str = "parquet") -> DataFrame:
         return read_stored(self.spark, f"{self.root}/{fmt}", _PANEL, fmt)
 
-    def _publish(self, rows: DataFrame, whole: bool) -> None:
-        folders.write_note(self.spark, f"{self.root}/_in_step", False)
-        write_twins(rows, self.root, ["trade_date"], whole=whole)
-        folders.write_note(self.spark, f"{self.root}/_in_step", True)
-
+    def _note(self, name: str, by_date: Mapping[datetime.date, object]) -> None:
+        folders.write_note(self.spark, f"{self.root}/_{name}", {str(date): value for date, value in by_date.items()})
 
-def _on_dates(panel: DataFrame, dates: list[datetime.date]) -> DataFrame:
-    return panel.where(F.array_contains(constant_array(dates, "date"), F.col("trade_date")))
+    def _noted(self, name: str) -> dict:
+        by_date = folders.read_note(self.spark, f"{self.root}/_{name}") or {}
+        return {datetime.date.fromisoformat(date): value for date, value in by_date.items()}
 
 
-def _digests(panel: DataFrame) -> dict[datetime.date, tuple[int, int]]:
-    """Each date's row count and a hash of its rows that does not depend on their order."""
-    digests = panel.groupBy("trade_date").agg(F.count("*"), F.bit_xor(F.xxhash64("ticker", "ret", *STYLE_FACTORS)))
-    return {date: (count, digest) for date, count, digest in digests.collect()}
+def _row_hashes(panel: DataFrame) -> Versions:
+    digest = F.concat_ws("-", F.count("*"), F.bit_xor(F.xxhash64("ticker", "ret", *STYLE_FACTORS)))
+    return dict(panel.groupBy("trade_date").agg(digest).collect())

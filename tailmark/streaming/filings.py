@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailmark.operators import filings
 from tailmark.runtime import concurrently
+from tailmark.sources.buckets import ROWS_PER_BUCKET
 from tailmark.sources.filer_store import FilerBuckets, FilerStore
 from tailmark.sources.files import append_unseen
 from tailmark.streaming.feed import Pace, follow
 
 
 def stream_filing_positions(
-    spark: SparkSession, landing: str, output: str, n_buckets: int | None = None, pace: Pace = Pace()
+    spark: SparkSession, landing: str, output: str, rows_per_bucket: int = ROWS_PER_BUCKET, pace: Pace = Pace()
 ) -> DataFrame:
     """Let each filer's latest filing of a quarter replace its positions, however late any filing arrives.
 
-    Returns the stored positions. Filings without a filer id are added to ``output/skipped_filings``. The number of
-    buckets follows from the first batch, so give ``n_buckets`` if that is far smaller than a quarter's filings.
+    Returns the stored positions. Filings without a filer id are added to ``output/skipped_filings``. A batch
+    rewrites only its filers' buckets, and those split as they fill.
     """
-    store = FilerStore(FilerBuckets(spark, f"{output}/positions", n_buckets), filings.weighted_positions)
+    store = FilerStore(FilerBuckets(spark, f"{output}/positions", rows_per_bucket), filings.weighted_positions)
 
     def apply_batch(batch: DataFrame) -> None:
         reports = filings.holdings_reports(batch)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailmark.operators.trades import invalid_trades, totals, valid_trades
-from tailmark.runtime import concurrently
-from tailmark.sources.buckets import bucket_count, bucket_of
+from tailmark.runtime import checkpoint, concurrently
+from tailmark.sources.buckets import ROWS_PER_BUCKET, Buckets
 from tailmark.sources.files import append_unseen, read_stored, write_table
 from tailmark.sources.ledger import Ledger
 from tailmark.streaming.feed import Pace, follow
@@ -17,22 +17,26 @@ _TOTALS = (
 
 
 def stream_trade_totals(
-    spark: SparkSession, landing: str, output: str, n_buckets: int | None = None, pace: Pace = Pace()
+    spark: SparkSession, landing: str, output: str, rows_per_bucket: int = ROWS_PER_BUCKET, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each position's daily net shares, turnover and last price, and return the stored totals.
 
     Copies of a trade share its date and filer, so restating the dates and buckets of filers that a batch touches counts
-    each trade once however far apart they arrive. Unless ``n_buckets`` is given, it follows from the busiest date of
-    the first batch. Invalid trades are added to ``output/rejected`` with the reason.
+    each trade once however far apart they arrive. Buckets split as they fill. Invalid trades are added to
+    ``output/rejected`` with the reason.
     """
-    ledger = Ledger(f"{output}/received", "part")
+    buckets = Buckets(f"{output}/received", ["trade_date"], rows_per_bucket)
 
     def restate(batch: DataFrame) -> None:
+        """The ledger is split last, so a batch that is run again finds the same buckets and cuts them alike."""
+        ledger = Ledger.open(spark, buckets.path, "part")
         dated = valid_trades(batch).withColumn("trade_date", F.to_date("traded_at"))
-        bucket = bucket_of(bucket_count(output, dated, ["trade_date"], n_buckets))
-        recorded = ledger.record(dated.withColumn("part", F.concat_ws("-", "trade_date", bucket)))
-        daily = totals(recorded.distinct(), ["cik", "ticker", "trade_date"]).withColumn("bucket", bucket)
-        write_table(daily, f"{output}/totals", partition_by=["trade_date", "bucket"])
+        recorded = checkpoint(ledger.record(buckets.assign(dated)).distinct())
+        placed = buckets.split(recorded)
+        daily = totals(placed, ["cik", "ticker", "trade_date", "part"])
+        write_table(daily, f"{output}/totals", partition_by=["trade_date", "part"])
+        if placed is not recorded:
+            ledger.rewrite(placed)
 
     def apply_batch(batch: DataFrame) -> None:
         rejected = invalid_trades(batch)

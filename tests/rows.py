@@ -24,6 +24,11 @@ def write_files(root: Path, contents: dict[str, str | bytes]) -> str:
     return str(root)
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The files that Spark wrote under a folder. Every write gives its files new names."""
+    return set(folder.rglob("part-*"))
+
+
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     fields = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))

@@ -1,18 +1,19 @@
 """Stopping a job in the middle, as a lost machine would."""
 
 from contextlib import contextmanager
+from itertools import count
 from types import ModuleType
 
 import pytest
 
 
 @contextmanager
-def stopped_before_writing(module: ModuleType, table: str):
-    """Expect the block to fail when ``module`` is about to write the table of that name."""
-    write_table = module.write_table
+def stopped_before_writing(module: ModuleType, table: str, after: int = 0):
+    """Expect the block to fail when ``module`` is about to write the table of that name, ``after`` so many writes."""
+    write_table, n_writes = module.write_table, count()
 
     def write_or_stop(frame, path, *others, **options):
-        if path.endswith(f"/{table}"):
+        if path.endswith(f"/{table}") and next(n_writes) >= after:
             raise OSError("stopped for the test")
         write_table(frame, path, *others, **options)
 

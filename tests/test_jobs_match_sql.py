@@ -31,7 +31,7 @@ def running(spark, awkward, request):
 
 
 def test_no_job_has_lost_its_sql():
-    assert len(JOBS) >= 70
+    assert len(JOBS) >= 74
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -7,31 +7,15 @@ from pyspark.sql import functions as F
 
 from tailmark.operators.filings import as_stored_lines
 from tailmark.operators.holdings import share_positions
-from tailmark.plans import (
-    factor_risk,
-    factor_risk_sql,
-    filings,
-    filings_sql,
-    holdings_sql,
-    market_data,
-    shared_sql,
-    style_factors,
-    style_factors_sql,
-)
-from tailmark.sources import buckets, close_store, filer_store, files, ledger, panel_store, staging
+from tailmark.plans import factor_risk, factor_risk_sql, filings, filings_sql, holdings_sql, market_data, shared_sql
+from tailmark.sources import close_store, filer_store, files, ledger
 from tailmark.sources.files import read_stored, reader, write_table
 from tailmark.sources.position_store import PositionStore
 from tailmark.sources.tables import read_table, read_tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import day, frame, rows_of
+from tests.rows import data_files, frame, rows_of
 from tests.stops import stopped_before_writing
 
-PANEL = "trade_date date, ticker string, ret double, size_exposure double, mom12m double, vol60 double, beta double"
-
-
-def data_files(folder) -> set:
-    return set(folder.rglob("part-*"))
-
 
 def test_ingest_resumes_after_a_stop(spark, awkward, tmp_path):
     landing, output = f"{tmp_path}/landing", tmp_path / "out"
@@ -66,10 +50,10 @@ def test_the_company_list_can_start_again_from_a_batch(spark, awkward, tmp_path)
 
 
 def test_a_merge_that_stops_while_publishing_loses_nothing(spark, awkward, tmp_path):
-    store = filer_store.FilerStore(filer_store.FilerBuckets(spark, f"{tmp_path}/holdings", 4), as_stored_lines)
+    store = filer_store.FilerStore(filer_store.FilerBuckets(spark, f"{tmp_path}/holdings", 100), as_stored_lines)
     store.seed(read_table(spark, awkward, "holdings"))
     untouched = data_files(tmp_path / "holdings/lines/part=2025Q1-0")
-    with stopped_before_writing(staging, "lines"):
+    with stopped_before_writing(filer_store, "lines"):
         filings.merge_filings_into_holdings(spark, awkward, str(tmp_path))
     # Spark removes an old partition just before it moves the new one in.
     shutil.rmtree(tmp_path / "holdings/lines/part=2025Q3-0")
@@ -78,12 +62,13 @@ def test_a_merge_that_stops_while_publishing_loses_nothing(spark, awkward, tmp_p
     for _ in range(2):
         assert_same_rows(filings.merge_filings_into_holdings(spark, awkward, str(tmp_path)), expected)
     assert untouched and data_files(tmp_path / "holdings/lines/part=2025Q1-0") == untouched
-    with pytest.raises(ValueError, match="not written with 5 buckets"):
-        filer_store.FilerBuckets(spark, f"{tmp_path}/holdings", n_buckets=5).replace(store.read())
+    (tmp_path / "holdings/_buckets").write_text("4\n")
+    with pytest.raises(ValueError, match="fixed number of buckets"):
+        store.files.replace(store.read())
 
 
 def test_a_stopped_refresh_of_holdings_and_risk_is_finished_by_the_next(spark, awkward, tmp_path, monkeypatch):
-    with stopped_before_writing(staging, "risk/lines_staged"):
+    with stopped_before_writing(files, "risk/lines_staged"):
         factor_risk.refresh_risk_from_filings(spark, awkward, str(tmp_path))
     restated, replace = [], filer_store.FilerBuckets.replace
 
@@ -98,26 +83,33 @@ def test_a_stopped_refresh_of_holdings_and_risk_is_finished_by_the_next(spark, a
     assert sorted(restated) == sorted(row["cik"] for row in expected.to_pylist() if row["filing_id"] is not None)
 
 
-def test_buckets_follow_the_data_and_one_filer_rewrites_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 50)
-    store = filer_store.FilerBuckets(spark, str(tmp_path))
-    lines = spark.range(500).selectExpr("'2025Q3' AS qtr", "string(id) AS cik", "0 AS version")
-    store.replace(lines)
+def test_buckets_split_as_a_store_grows_and_one_filer_rewrites_one(spark, tmp_path):
+    def lines(first: int, last: int, version: int = 0):
+        return spark.range(first, last).selectExpr("'Q/' || id % 2 AS qtr", "string(id) AS cik", f"{version} AS version")
+
+    store = filer_store.FilerBuckets(spark, str(tmp_path), rows_per_bucket=50)
+    store.replace(lines(0, 10))
+    store.replace(lines(10, 200).union(lines(0, 400).replace("Q/0", "Q/1").withColumn("cik", F.lit("large"))))
+    with stopped_before_writing(filer_store, "lines"):
+        store.replace(lines(100, 1000))
+    sizes = store.read("cik string, part string").groupBy("part").agg(F.count("*"), F.count_distinct("cik")).collect()
+    assert all(n_rows <= 50 or (n_rows, n_filers) == (400, 1) for _, n_rows, n_filers in sizes) and len(sizes) < 70
+
     before = data_files(tmp_path / "lines")
-    store.replace(lines.where("cik = '7'").withColumn("version", F.lit(1)))
-    assert (len(before), len(before - data_files(tmp_path / "lines"))) == (10, 1)
-    assert rows_of(store.read(lines.schema).groupBy("version").count()) == [(0, 499), (1, 1)]
+    store.replace(lines(7, 8, version=1))
+    assert len(before - data_files(tmp_path / "lines")) == 1
+    store.replace(lines(500, 1000, version=2))
+    assert rows_of(store.read(lines(0, 0).schema).groupBy("version").count()) == [(0, 899), (1, 1), (2, 500)]
 
 
 def test_a_ledger_is_compacted_and_survives_a_stop_meanwhile(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ledger, "MAX_APPENDS", 2)
-    received = ledger.Ledger(f"{tmp_path}/received", "part")
 
     def record(n: int):
-        return received.record(frame(spark, "n int, part int", [(n, 0)]))
+        return ledger.Ledger.open(spark, f"{tmp_path}/received", "part").record(frame(spark, "n int, part int", [(n, 0)]))
 
     record(1), record(1)
-    with stopped_before_writing(staging, "received"):
+    with stopped_before_writing(ledger, "received", after=1):
         record(2)
     assert rows_of(record(3)) == [(1, 0), (2, 0), (3, 0)]
     assert record(4).count() == 4 and len(data_files(tmp_path / "received")) == 1
@@ -141,8 +133,8 @@ def test_closes_can_be_imported_for_some_tickers_and_dates(spark, awkward):
 
 def test_trades_count_once_across_merges(spark, awkward, tmp_path):
     holdings, trades = read_tables(spark, awkward, "holdings", "trades")
-    store = PositionStore(spark, str(tmp_path))
-    store.open(share_positions(holdings), n_buckets=3)
+    store = PositionStore(spark, str(tmp_path), rows_per_bucket=60)
+    store.open(share_positions(holdings))
     store.apply(trades.where("cik = '17' AND shares > 0 OR ticker IS NULL"))
     store.apply(trades)
     assert_same_rows(store.read(), run_sql(holdings_sql.APPLY_TRADES, awkward))
@@ -154,34 +146,3 @@ def test_trades_count_once_across_merges(spark, awkward, tmp_path):
     rejected = spark.read.parquet(f"{tmp_path}/rejected").where("reason LIKE 'no %'").select("trade_id")
     invalid = "SELECT DISTINCT trade_id FROM trades ANTI JOIN valid_trades USING (trade_id)"
     assert_same_rows(rejected, run_sql(f"WITH {shared_sql.VALID_TRADES} {invalid}", awkward))
-
-
-def test_a_refresh_adds_restates_and_removes_dates(spark, tmp_path):
-    def panel(returns: dict):
-        return frame(spark, PANEL, [(day(t), ticker, ret, 1, 1, 1, 1) for t, ret in returns.items() for ticker in "AB"])
-
-    store, latest = panel_store.PanelStore(spark, str(tmp_path)), panel({1: 0.1, 2: 0.25, 4: 0.4})
-    store.write(panel({1: 0.1, 2: 0.2, 3: 0.3}))
-    unchanged = data_files(tmp_path / f"parquet/trade_date={day(1)}")
-    assert store.refresh(panel({1: 0.1, 2: 0.25, 3: 0.3, 4: 0.4})) == ([day(4)], [day(2)], [])
-    assert data_files(tmp_path / f"parquet/trade_date={day(1)}") == unchanged
-    assert store.refresh(latest) == ([], [], [day(3)])
-    assert not list(tmp_path.glob(f"*/trade_date={day(3)}"))
-    with stopped_before_writing(files, "parquet"):
-        store.refresh(panel({1: 0.1, 2: 0.9, 4: 0.4, 5: 0.5}))
-    assert store.refresh(latest) == ([], [], [])
-    for fmt in ("csv", "parquet"):
-        assert_same_rows(reader(spark, fmt).schema(PANEL).load(f"{tmp_path}/{fmt}").select(latest.columns), latest)
-
-
-def test_a_refreshed_panel_equals_a_fresh_one(spark, awkward, tmp_path):
-    bars, market_caps = read_tables(spark, awkward, "daily_bars", "market_caps")
-    write_table(bars.where("loaded_at < TIMESTAMP_NTZ '2025-09-20'"), f"{tmp_path}/early/daily_bars.parquet")
-    write_table(market_caps, f"{tmp_path}/early/market_caps.parquet")
-    early = style_factors.exposure_panel(spark, f"{tmp_path}/early", f"{tmp_path}/out")
-    before = {row[:2] for row in early.collect()}
-    refreshed = style_factors.refresh_exposure_panel(spark, awkward, f"{tmp_path}/out")
-    assert_same_rows(refreshed.drop("is_new"), run_sql(style_factors_sql.EXPOSURE_PANEL, awkward))
-    is_new = {row[:2]: row.is_new for row in refreshed.collect()}
-    assert is_new == {key: key not in before for key in is_new}
-    assert before - is_new.keys() and before & is_new.keys()
