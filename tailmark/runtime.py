@@ -7,10 +7,12 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from itertools import batched
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_OPTIONS = {
@@ -40,7 +42,9 @@ def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSessio
     """A copy of a session with some options changed, which jobs on the session itself do not notice."""
     copy = spark.newSession()
     for name, value in {**spark.conf.getAll, **options}.items() - copy.conf.getAll.items():
-        copy.conf.set(name, value)
+        # Spark refuses to set options of the whole application, which the copy shares anyway.
+        with suppress(AnalysisException):
+            copy.conf.set(name, value)
     return copy
 
 
