@@ -94,3 +94,10 @@ def places_in(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
         return np.full(len(keys), -1)
     places = np.minimum(np.searchsorted(table, keys), len(table) - 1)
     return np.where(table[places] == keys, places, -1)
+
+
+def leading(groups: np.ndarray, n: int, *order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes of the first ``n`` rows of each group in an ascending order, and their places from 0."""
+    ordered = np.lexsort([*reversed(order), groups])
+    places = ranges(0, np.diff(run_offsets(groups[ordered])))
+    return ordered[places < n], places[places < n]

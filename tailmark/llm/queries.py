@@ -4,8 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailmark.llm import quality
+from tailmark.llm.compression_bands import fit_bands, judge_documents, measure_documents
 from tailmark.llm.decontamination import find_contamination
+from tailmark.llm.documents import KEY
 from tailmark.llm.embeddings import embedding_groups
+from tailmark.llm.hard_negatives import mine_hard_negatives
+from tailmark.llm.inverted_index import build_index
+from tailmark.llm.lexical_search import search
 from tailmark.llm.main_text import extract_main_text
 from tailmark.llm.mixing import plan_mix, repeating_weights
 from tailmark.llm.near_duplicates import near_duplicate_groups
@@ -106,6 +111,23 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def lexical_search(spark: SparkSession, data_dir: str, top_k: int = 10) -> DataFrame:
+    """The documents that match each benchmark item best by BM25, in order."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search(build_index(docs), benchmark, top_k)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchors: str = "vec_id % 100 = 0") -> DataFrame:
+    """For the anchors that a condition picks and their best positives, the other labels' rows that score just below."""
+    return mine_hard_negatives(read_corpus_table(spark, data_dir, "embeddings", "label"), F.expr(anchors))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether it passes those and the compression bands."""
+    measured = measure_documents(read_corpus_table(spark, data_dir, "documents"))
+    return judge_documents(measured, fit_bands(measured)).drop(*KEY)
+
+
 def _count(items: Column) -> Column:
     return F.size(items).cast("long")
 

@@ -16,9 +16,10 @@ COLUMNS = {
 }
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet``, a file or a folder, and check that it has the columns that every job needs."""
-    return require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), COLUMNS[name], f"Table {name}")
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *further: str) -> DataFrame:
+    """Read ``NAME.parquet``, a file or a folder, and check that it has the columns of every job and any further."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return require_columns(table, [*COLUMNS[name], *further], f"Table {name}")
 
 
 class Split(NamedTuple):

@@ -1,10 +1,14 @@
 """The words and word shingles of many texts at once, as hashes."""
 
+import re
+import string
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tailmark.llm.batches import flat_bytes, offsets_of, ranges
 from tailmark.llm.hashing import PrefixHashes, scrambled
@@ -26,6 +30,24 @@ STOP_WORDS = frozenset(
 )
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def spelled_words(texts: pa.Array, word: str = WORD) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words themselves, coded by their exact spelling, and each text's offsets.
+
+    ``word`` is a repeated character class that holds all characters beyond ASCII, and not the space.
+    """
+    is_letter = np.array([bool(re.match(word, chr(byte))) for byte in range(256)])
+    data, text_offsets = flat_bytes(pc.binary_replace_slice(texts, 0, 0, " "))
+    in_word = is_letter[data]
+    edges = np.flatnonzero(np.diff(in_word, append=False)) + 1
+    bounds = offsets_of(edges[1::2] - edges[0::2])
+    words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data[in_word]))
+    return words.dictionary_encode(), np.searchsorted(edges[0::2], text_offsets)
+
+
 class Words(NamedTuple):
     """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``offsets[t]`` to the next.
 

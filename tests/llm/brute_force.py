@@ -1,5 +1,6 @@
 """What each operator should give, computed in the plainest way on one machine."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -136,3 +137,49 @@ def cosine_groups(vectors: dict, threshold: float = 0.9) -> dict:
     is_linked = matrix @ matrix.T / np.outer(norms, norms) >= threshold
     least = components(ids, [(ids[a], ids[b]) for a, b in np.argwhere(is_linked).tolist()])
     return {key: (int(row.sum()) - 1, least[key]) for key, row in zip(ids, is_linked)}
+
+
+def ranked_documents(texts, items, top_k: int = 10) -> list[tuple]:
+    """Rows of item, rank, document and score, from pairs of id and text."""
+
+    def terms(text):
+        return Counter(re.findall(WORD, (text or "").encode().lower().decode()))
+
+    bags = [(key, bag) for key, text in texts if (bag := terms(text))]
+    n_terms, holders = sum(bag.total() for _, bag in bags), Counter(term for _, bag in bags for term in bag)
+    sizes = [25 + 75 * bag.total() * len(bags) // n_terms for _, bag in bags]
+    weights = {term: math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * n + 1))) for term, n in holders.items()}
+    rows = []
+    for item_id, text in set(items):
+        asked = terms(text)
+        scores = [
+            (key, sum(asked[t] * weights[t] * (10**9 * bag[t] // (1000 * bag[t] + 8 * m)) for t in asked.keys() & bag))
+            for (key, bag), m in zip(bags, sizes)
+        ]
+        best = sorted(scores, key=lambda found: (-found[1], found[0] is None, found[0]))[:top_k]
+        rows += [(item_id, rank, key, score) for rank, (key, score) in enumerate(best, 1) if score > 0]
+    return sorted(rows, key=repr)
+
+
+def hard_negatives(rows, is_anchor) -> list[tuple]:
+    """Rows of anchor, positive, rank, negative and both scores, from usable rows of id, vector and label."""
+    ids, vectors, labels = zip(*rows)
+    codes, found = np.floor(256 * np.array(vectors, np.float32).astype(float)).astype(np.int64), []
+    for anchor in (place for place, key in enumerate(ids) if is_anchor(key)):
+        scores = (codes @ codes[anchor]).tolist()
+        others = sorted(set(range(len(ids))) - {anchor}, key=lambda place: (-scores[place], ids[place]))
+        for positive in [place for place in others if labels[place] == labels[anchor]][:5]:
+            top = scores[positive]
+            band = [n for n in others if labels[n] != labels[anchor] and 80 * top <= 100 * scores[n] <= 100 * top]
+            found += [(ids[anchor], ids[positive], rank, ids[n], top, scores[n]) for rank, n in enumerate(band[:5], 1)]
+    return sorted(found, key=repr)
+
+
+def text_counts(text: str | None) -> tuple:
+    """Words, their characters, symbols, repeated lines and words in repeated runs of three."""
+    word, text = r"[^\x20\x09-\x0D]+", text or ""
+    words, lines = re.findall(word, text), [line for line in text.split("\n") if re.search(word, line)]
+    triples = list(zip(words, words[1:], words[2:]))
+    counts = Counter(triples)
+    repeated = {start + step for start, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}
+    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)

@@ -14,7 +14,10 @@ COMMON = "the of and to in is that for with".split()
 INSULTS = "grubnik snarfle dolthead vexmouth".split()
 
 # Names that the operators use for their own working columns.
-CLASHING = "row doc_order doc_digest count label cluster first node size draw origin weight zone spans features".split()
+CLASHING = """
+    row doc_order doc_digest count label cluster first node size draw origin weight zone spans features copy score
+    term segment query rank code bands n_words kept ratio
+    """.split()
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -39,7 +42,7 @@ def with_insults(text: str, seed: int, insults=INSULTS) -> str:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(name) for name in CLASHING})
+    return rows.withColumns({name: F.lit(name) for name in CLASHING if name not in rows.columns})
 
 
 def documents(spark: SparkSession, texts) -> DataFrame:
