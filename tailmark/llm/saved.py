@@ -3,20 +3,19 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from tailmark.functions.text import quoted
 from tailmark.operators.skew import salted_join
-from tailmark.runtime import checkpoint, task_count
+from tailmark.runtime import checkpoint, session_with, spread, task_count
 
 BROADCAST_BYTES = 32 * 2**20
 PARTITION_BYTES = 8 * 2**20
 
 # What a row takes in a join's hash table besides its cells.
 _ROW_BYTES = 32
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Saved(NamedTuple):
@@ -46,17 +45,32 @@ class Saved(NamedTuple):
 
 def save(frame: DataFrame) -> Saved:
     """Checkpoint and measure a frame, and release the shuffle files that led to it, which nothing reads again."""
-    spark, size = frame.sparkSession, Observation()
-    cells = " + ".join(_bytes(quoted(field.name), field.dataType) for field in frame.schema)
+    rows, n_rows, n_bytes = _measured_checkpoint(frame)
+    return Saved(rows.coalesce(max(task_count(frame.sparkSession), n_bytes // PARTITION_BYTES)), n_rows, n_bytes)
+
+
+def save_by_key(frame: DataFrame, keys: Sequence[str]) -> Saved:
+    """As ``save``, but partitioned and sorted by keys, so that a join on them shuffles only its other side.
+
+    A checkpoint keeps that arrangement only if it is planned without adaptive execution.
+    """
+    spark, arranged = frame.sparkSession, spread(frame, *keys).sortWithinPartitions(*keys)
+    saved = _measured_checkpoint(_planned_in(session_with(spark, {"spark.sql.adaptive.enabled": "false"}), arranged))
+    return saved._replace(rows=_planned_in(spark, saved.rows))
+
+
+def _measured_checkpoint(frame: DataFrame) -> Saved:
+    size, cells = Observation(), " + ".join(_bytes(quoted(field.name), field.dataType) for field in frame.schema)
     measures = F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({_ROW_BYTES} + {cells}), 0) AS n_bytes")
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        stored = checkpoint(frame.observe(size, *measures))
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    measured = size.get
-    return Saved(stored.coalesce(max(task_count(spark), measured["n_bytes"] // PARTITION_BYTES)), **measured)
+    stored = checkpoint(_planned_in(frame.sparkSession, frame.observe(size, *measures), "RemoveShuffleFiles"))
+    return Saved(stored, **size.get)
+
+
+def _planned_in(spark: SparkSession, frame: DataFrame, shuffle_cleanup: str = "DoNotCleanup") -> DataFrame:
+    """The frame as a query of some session, with a choice about its shuffle files that no other query is subject to."""
+    sql = spark._jvm.org.apache.spark.sql
+    cleanup = getattr(getattr(sql.execution, f"{shuffle_cleanup}$"), "MODULE$")
+    return DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, frame._jdf.logicalPlan(), cleanup), spark)
 
 
 def _bytes(cell: str, kind: DataType) -> str:
