@@ -2,6 +2,7 @@
 
 import html
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -12,28 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tailmark.llm.batches import text_chunks
+from tailmark.llm.page_regions import Hint, Region, assign_zones, hint_of
 from tailmark.llm.words import STOP_WORDS
 
-# What the markup around a block says that it is, from the least to the most likely to be the article.
-FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
-
 _INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr picture q ruby s samp "
     "small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset("audio button canvas noscript object select svg template video".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
-
-# The words of class, id and role attributes that name page furniture, and those that name the main content.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
-    "subscribe widget".split()
-)
-_CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -43,7 +33,6 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME = re.compile(r"(?<![\w-])(?!(?:category|has|no|tag|with)-)[\w-]++")
 
 _BLOCKS = pa.list_(
     pa.struct(
@@ -62,8 +51,8 @@ _BLOCKS = pa.list_(
 class _Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
-    tag: str = ""
-    zone: int = UNMARKED
+    tag: str
+    region: Region
     is_heading: bool = False
     is_link: bool = False
     is_unseen: bool = False
@@ -82,18 +71,22 @@ def split_blocks(page: Column, stop_words: frozenset[str] = STOP_WORDS) -> Colum
 
 
 def _blocks(page: str, stop_words: frozenset[str]) -> Iterator[tuple]:
-    for pieces in filter(None, _runs_of_text(page)):
+    regions, measured = [Region()], []
+    for pieces in filter(None, _runs_of_text(page, regions)):
         if text := " ".join("".join(piece for piece, _ in pieces).split()):
-            words = text.lower().split()
+            words = [word.strip(string.punctuation) for word in text.lower().split()]
             n_linked = sum(len(" ".join(piece.split())) for piece, element in pieces if element.is_link)
             stop_word_density = sum(map(stop_words.__contains__, words)) / len(words)
             _, element = max(pieces, key=lambda piece: len(piece[0].strip()))
-            yield text, len(text), n_linked / len(text), stop_word_density, element.zone, element.is_heading
+            element.region.own_chars += len(text) - n_linked
+            measured.append((text, len(text), n_linked / len(text), stop_word_density, element))
+    assign_zones(regions)
+    return ((*measures, element.region.zone, element.is_heading) for *measures, element in measured)
 
 
-def _runs_of_text(page: str) -> Iterator[list[tuple[str, _Element]]]:
+def _runs_of_text(page: str, regions: list[Region]) -> Iterator[list[tuple[str, _Element]]]:
     """The pieces of text between block boundaries. One line break is a space, and two in a row are a boundary."""
-    stack, n_open, pieces, position = [_Element()], Counter(), [], 0
+    stack, n_open, pieces, position = [_Element("", regions[0])], Counter(), [], 0
     after_break = False
     for match in _MARKUP.finditer(page + "</html>"):
         piece, position = page[position : match.start()], match.end()
@@ -114,7 +107,7 @@ def _runs_of_text(page: str) -> Iterator[list[tuple[str, _Element]]]:
             pieces.append((" ", stack[-1]))
             after_break = True
         elif not (match["end"] or tag in _VOID_TAGS or (tag in _UNSEEN_TAGS and match["attributes"].endswith("/"))):
-            stack.append(_opened(stack[-1], tag, match["attributes"]))
+            stack.append(_opened(stack[-1], tag, match["attributes"], regions))
             n_open[tag] += 1
     yield pieces
 
@@ -124,29 +117,14 @@ def _decoded(piece: str) -> str:
     return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", piece) if "&#" in piece else piece)
 
 
-def _opened(parent: _Element, tag: str, source: str) -> _Element:
+def _opened(parent: _Element, tag: str, source: str, regions: list[Region]) -> _Element:
+    """The element that a start tag opens. One with a hint also opens a region, unless it lies within a block."""
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source.lower())}
-    words = set()
-    if attributes and tag not in ("html", "body"):
-        names = _NAME.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
-        words.update(word for name in names for word in re.split("[-_]", name.partition("-with-")[0]))
-    is_heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
-    is_named_furniture = not (is_heading or _FURNITURE_WORDS.isdisjoint(words))
-    is_header = tag == "header" or "header" in words
-
-    if tag == "main" or attributes.get("role") == "main":
-        zone = max(parent.zone, MAIN)
-    elif is_header and parent.zone == ARTICLE and not is_named_furniture:
-        zone = ARTICLE
-    elif parent.zone == FURNITURE or tag in _FURNITURE_TAGS or is_named_furniture:
-        zone = FURNITURE
-    elif tag == "article":
-        zone = ARTICLE
-    elif tag not in _INLINE_TAGS and words and words <= _CONTENT_WORDS | {"body", "text"} and words & _CONTENT_WORDS:
-        zone = max(parent.zone, MAIN)
-    else:
-        zone = FURNITURE if is_header and _CONTENT_WORDS.isdisjoint(words) else parent.zone
+    region, is_heading = parent.region, tag in _HEADING_TAGS
+    hint = None if is_heading or tag in ("html", "body") else hint_of(tag, attributes, region)
+    if hint and tag not in _INLINE_TAGS:
+        regions.append(region := Region(region, hint, (tag, attributes.get("class", "").partition(" ")[0])))
     is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    is_unseen = is_hidden or tag in _UNSEEN_TAGS or (is_named_furniture and tag in _INLINE_TAGS)
+    is_unseen = is_hidden or tag in _UNSEEN_TAGS or (hint in (Hint.CERTAIN, Hint.NAMED) and tag in _INLINE_TAGS)
     is_link = parent.is_link or (tag == "a" and "href" in attributes)
-    return _Element(tag, zone, parent.is_heading or is_heading, is_link, parent.is_unseen or is_unseen)
+    return _Element(tag, region, parent.is_heading or is_heading, is_link, parent.is_unseen or is_unseen)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailmark.llm.documents import text_of
-from tailmark.llm.html_blocks import FURNITURE, UNMARKED, split_blocks
+from tailmark.llm.html_blocks import split_blocks
+from tailmark.llm.page_regions import ASIDE, FURNITURE, STORY
 from tailmark.llm.words import STOP_WORDS
 
 
@@ -22,51 +23,67 @@ class BlockRules:
     long_length: int = 200
     low_stop_words: float = 0.10
     high_stop_words: float = 0.18
+    foreign_stop_words: float = 0.05
     link_density: float = 0.3
-    marked_link_density: float = 0.7
+    story_link_density: float = 0.7
     stop_words: frozenset[str] = STOP_WORDS
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Every row with ``text`` added or replaced: the good blocks of its whole ``html``, one to a line, in page order.
 
-    Markup counts as evidence. Menus, headers, footers, sidebars, forms, and elements named as adverts, notices or
-    comments are bad. Where a page marks its article or main content, only blocks in there are considered, and none of
-    them is bad merely for lacking stop words. A null or empty page, or one without a good block, has an empty text.
-    Repeated rows stay repeated.
+    Both passes run over all blocks. Markup (see ``page_regions``) is one more piece of evidence in the first: a block
+    in the marked story gets a better label than its measures alone would give, one beside the story a worse one, and
+    furniture is bad. A page with next to no known stop words is in another language, and none are asked of it.
+
+    A null or empty page, or one without a good block, has an empty text, and an empty table gives no rows. A page of
+    any length or depth is read whole. Repeated rows stay repeated, and other columns pass through whatever their names.
     """
-    blocks, zone, runs = F.col("blocks"), F.col("zone"), F.col("runs")
-    is_marked = zone > UNMARKED
+    blocks, runs = F.col("blocks"), F.col("runs")
     rows = (
         pages.select(F.struct("*").alias("row"), split_blocks(text_of("html"), rules.stop_words).alias("blocks"))
-        .withColumn("zone", F.array_max("blocks.zone"))
-        .withColumn("blocks", F.filter(blocks, lambda block: ~is_marked | (block["zone"] == zone)))
+        .withColumn("is_foreign", F.explode(F.array(_is_foreign(blocks, rules))))
         .withColumn("labels", F.array_join(F.transform(blocks, lambda block: _own_label(block, rules)), ""))
         .withColumn("runs", F.regexp_extract_all(_promoted(F.col("labels")), F.lit("[GB]|[NS]+"), 0))
     )
-    edge = F.when(is_marked, "G").otherwise("B")
 
     def decided(run: Column, place: Column) -> Column:
-        return _inherited(run, F.coalesce(F.get(runs, place - 1), edge), F.coalesce(F.get(runs, place + 1), edge))
+        return _inherited(run, *(F.coalesce(F.get(runs, place + step), F.lit("B")) for step in (-1, 1)))
 
     is_good = F.flatten(F.transform(runs, decided))
     text = F.array_join(F.zip_with(blocks, is_good, lambda block, good: F.when(good, block["text"])), "\n")
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def _is_foreign(blocks: Column, rules: BlockRules) -> Column:
+    """Whether the text outside the furniture lacks stop words. It goes through ``explode`` to be computed once."""
+
+    def add_excess(total: Column, block: Column) -> Column:
+        excess = block["n_chars"] * (block["stop_word_density"] - rules.foreign_stop_words)
+        return total + F.when(block["zone"] != FURNITURE, excess).otherwise(0)
+
+    return F.aggregate(blocks, F.lit(0.0), add_excess) < 0
+
+
 def _own_label(block: Column, rules: BlockRules) -> Column:
     """The first pass. A heading is H until its place is known, and a short block that ends a sentence is N."""
-    length, stop_words, is_marked = block["n_chars"], block["stop_word_density"], block["zone"] > UNMARKED
-    link_limit = F.when(is_marked, rules.marked_link_density).otherwise(rules.link_density)
-    return (
-        F.when((block["zone"] == FURNITURE) | (block["link_density"] > link_limit), "B")
-        .when(~is_marked & block["text"].contains("\N{COPYRIGHT SIGN}") & (length < rules.long_length), "B")
+    length, in_story = block["n_chars"], block["zone"] == STORY
+    stop_words = F.when(F.col("is_foreign"), rules.high_stop_words).otherwise(block["stop_word_density"])
+    measured = (
+        F.when(block["text"].contains("\N{COPYRIGHT SIGN}") & (length < rules.long_length), "B")
         .when(block["is_heading"], "H")
-        .when(length < rules.short_length, F.when(block["text"].rlike("[.!?]$"), "N").otherwise("S"))
+        .when(length < rules.short_length, F.when(block["text"].rlike("[.!?。！？]$"), "N").otherwise("S"))
         .when((stop_words >= rules.high_stop_words) & (length >= rules.long_length), "G")
-        .when((stop_words >= rules.low_stop_words) | is_marked, "N")
+        .when(stop_words >= rules.low_stop_words, "N")
         .otherwise("B")
     )
+    link_limit = F.when(in_story, rules.story_link_density).otherwise(rules.link_density)
+    return (
+        F.when((block["zone"] == FURNITURE) | (block["link_density"] > link_limit), "B")
+        .when(in_story, F.translate(measured, "BSHN", "NNGG"))
+        .when(block["zone"] == ASIDE, F.translate(measured, "GN", "SS"))
+        .otherwise(measured)
+    )
 
 
 def _promoted(labels: Column) -> Column:

@@ -66,6 +66,26 @@ def without_repeated_paragraphs(texts: dict, min_words: int = 20) -> dict:
     return {key: "\n".join(kept[key]) for key in texts}
 
 
+def without_repeated_passages(texts: dict, size: int = 50) -> dict:
+    """Each text's words without those that a window shares with the earlier window that is most like it, if similar."""
+    earlier, result = defaultdict(list), {}
+    for key in sorted(texts):
+        words, removed = texts[key].split(), set()
+        shingles = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        windows = [frozenset(shingles[start : start + size - 4]) for start in range(len(words) - size + 1)]
+        for start in range(len(windows) + size):
+            for shingle in windows[start - size] if start >= size else ():
+                earlier[shingle].append(windows[start - size])
+            own = windows[start] if start < len(windows) else frozenset()
+            others = dict.fromkeys(other for shingle in own for other in earlier[shingle])
+            best = max(others, key=lambda other: len(own & other) / len(own | other), default=None)
+            if best and len(own & best) >= 0.8 * len(own | best):
+                shared = [place for place in range(start, start + size - 4) if shingles[place] in best]
+                removed.update(range(shared[0], shared[-1] + 5))
+        result[key] = [word for place, word in enumerate(words) if place not in removed]
+    return result
+
+
 def contamination(texts: dict, items, window: int = 10) -> dict:
     """Each text's number of words, hit positions and item ids."""
 
@@ -182,4 +202,104 @@ def text_counts(text: str | None) -> tuple:
     triples = list(zip(words, words[1:], words[2:]))
     counts = Counter(triples)
     repeated = {start + step for start, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    symbols = re.findall("[#*$%&|<>]", text)
+    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+
+
+class KneserNey:
+    """Both classes' probabilities, as arrays of toxic and ordinary, from pairs of text and label."""
+
+    def __init__(self, examples, discount: float = 1.0):
+        self.discount = discount
+        self.votes = [defaultdict(list) for _ in range(4)]
+        uses = defaultdict(list)
+        for text, label in set(examples):
+            pairs = self.pairs_of(text)
+            for (context, _), pair in zip([(b"", b""), *pairs], pairs):
+                uses[context, pair].append(label)
+        for (_, pair), labels in uses.items():
+            self.votes[0][pair].append(np.mean(labels))
+        for (_, word), votes in self.votes[0].items():
+            self.votes[1][word].append(np.mean(votes))
+        for word, votes in self.votes[1].items():
+            self.votes[2][word[:6]].append(np.mean(votes))
+            self.votes[3][word[:4]].append(np.mean(votes))
+        self.overall = np.mean([vote for votes in self.votes[1].values() for vote in votes])
+        self.kinds, self.totals = Counter(), defaultdict(float)
+        for order, expressions in enumerate(self.votes):
+            for expression in expressions:
+                context = order or expression[0]
+                self.kinds[context] += 1
+                self.totals[context] += self.counts(order, expression) + discount
+
+    @staticmethod
+    def pairs_of(text: str | None) -> list:
+        words = [word.encode() for word in re.findall(WORD, (text or "").lower())]
+        return list(zip([b"", *words], [*words, b""]))
+
+    @staticmethod
+    def backoff(order: int, expression):
+        return expression[1] if order == 0 else expression[: (6, 4, 0)[order - 1]]
+
+    def share(self, order: int, expression) -> float:
+        lower = self.overall if order == 3 else self.share(order + 1, self.backoff(order, expression))
+        n, toxic = len(votes := self.votes[order][expression]), sum(votes)
+        own = (toxic + lower) / (n + 1)
+        evidence = toxic * math.log(own / lower) + (n - toxic) * math.log((1 - own) / (1 - lower))
+        odds = 1e-4 * math.exp(evidence / (1 + 0.2 * n * own * (1 - own)))
+        return min(max((odds * own + lower) / (odds + 1), 1e-6), 1 - 1e-6)
+
+    def counts(self, order: int, expression) -> np.ndarray:
+        if expression not in self.votes[order]:
+            return np.zeros(2)
+        share, n = self.share(order, expression), len(self.votes[order][expression])
+        return np.array([share / self.overall, (1 - share) / (1 - self.overall)]) * (n - self.discount)
+
+    def chances(self, order: int, expression) -> np.ndarray:
+        backoff, context = self.backoff(order, expression), order or expression[0]
+        lower = np.ones(2) / (self.kinds[3] + 1) if order == 3 else self.chances(order + 1, backoff)
+        if order in (1, 2):
+            lower /= len(self.votes[order + 1].get(backoff, ())) + 1
+        if not self.kinds[context]:
+            return lower
+        return (self.counts(order, expression) + self.discount * self.kinds[context] * lower) / self.totals[context]
+
+    def log_ratio(self, text: str | None) -> float:
+        return np.mean([np.log(np.divide(*self.chances(0, pair))) for pair in self.pairs_of(text)])
+
+
+def main_text(blocks) -> str:
+    """Both passes, block by block, over measured blocks whose zones are furniture, aside, unmarked and story."""
+    is_foreign = sum(block.n_chars * (block.stop_word_density - 0.05) for block in blocks if block.zone) < 0
+
+    def own_label(block) -> str:
+        stop_words = 1 if is_foreign else block.stop_word_density
+        if not block.zone or block.link_density > (0.7 if block.zone == 3 else 0.3):
+            return "bad"
+        if "©" in block.text and block.n_chars < 200:
+            label = "bad"
+        elif block.is_heading:
+            label = "heading"
+        elif block.n_chars < 70:
+            label = "near" if block.text[-1] in ".!?。！？" else "short"
+        else:
+            label = "good" if stop_words >= 0.18 and block.n_chars >= 200 else "near" if stop_words >= 0.1 else "bad"
+        if block.zone == 3:
+            return "near" if label in ("bad", "short") else "good"
+        return "short" if block.zone == 1 and label in ("good", "near") else label
+
+    labels = list(map(own_label, blocks))
+    for place in (place for place, label in enumerate(labels) if label == "heading"):
+        ahead = [label for label in labels[place + 1 : place + 5] if label not in ("heading", "short")]
+        labels[place] = "near" if ahead and ahead[0] != "bad" else "short"
+    if "good" not in labels:
+        labels = ["good" if label == "near" else label for label in labels]
+
+    def is_kept(place: int) -> bool:
+        sides = [[*labels[:place][::-1], "bad"], [*labels[place + 1 :], "bad"]]
+        decided = [next(label for label in side if label in ("good", "bad")) for side in sides]
+        nearest = [next(label for label in side if label != "short") for side in sides]
+        follows = "good" in decided and (labels[place] == "near" or "bad" not in nearest)
+        return labels[place] == "good" or (labels[place] != "bad" and follows)
+
+    return "\n".join(block.text for place, block in enumerate(blocks) if is_kept(place))

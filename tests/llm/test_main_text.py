@@ -1,15 +1,41 @@
 """All pages are made up for the tests, some with broken markup."""
 
+import html
+import random
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from tailmark.llm import queries
+from tailmark.llm.html_blocks import split_blocks
 from tailmark.llm.main_text import extract_main_text
+from tests.llm import brute_force
 from tests.llm.corpora import prose, with_clashes
-from tests.rows import frame
+from tests.rows import frame, keyed
 
 FIRST, SECOND, CHATTER = (prose(seed, 60) for seed in (1, 2, 3))
 LINKS = "<ul>" + "<li><a href='/x'>Section</a>" * 4 + "</ul>"
+STORY, TOLD = f"<h1>Title</h1><p>{FIRST}<p>{SECOND}</p>", f"Title\n{FIRST}\n{SECOND}"
+TEASER = f"<article><h2><a href='/next'>Next</a></h2><p>{CHATTER}</article>"
+RUSSIAN = "Вечером над рекой поднялся туман, и лодки вернулись к берегу раньше обычного. " * 3
 
 PAGES = {
+    **{
+        f"story in {opening}": (f"{LINKS}<{opening}>{story}<div class='sidebar-left'>{CHATTER}</div>", TOLD)
+        for opening, story in [
+            ("div class='content-sidebar-wrap'", f"<article>{STORY}</article>"),
+            ("div class='site sidebar-right'", f"<article>{STORY}</article>"),
+            ("div class='right-sidebar'", f"<article>{STORY}</article>"),
+            ("form", f"<article>{STORY}</article>"),
+            ("form id='page'", STORY),
+            ("div", f"<article class='post comments-open'>{STORY}</article>"),
+        ]
+    },
+    "main beside a teaser": (f"<main>{STORY}</main>{TEASER}", TOLD),
+    "plain story beside a teaser": (f"<div>{STORY}{STORY}</div>{LINKS}<article>Read on.</article>", f"{TOLD}\n{TOLD}"),
+    "more comments than story": (f"<div>{STORY}</div><ol class='comment-list'>{TEASER * 9}</ol>", TOLD),
+    "another language": (f"{LINKS}<div>{RUSSIAN}</div><div>Вход</div>{LINKS}", RUSSIAN.strip()),
     "marked article": (
         f"""<!DOCTYPE html><title>Tab</title><style>p {{}}</style><script>let end = "</p>";</script>
         <header><h1>Site</h1></header><nav>{LINKS}</nav><div class="cookie-notice">{CHATTER}</div><!-- <p>old</p> -->
@@ -44,7 +70,7 @@ PAGES = {
 
 @pytest.fixture(scope="module")
 def extracted(spark) -> list:
-    rows = [(name, html, "replaced") for name, (html, _) in PAGES.items()]
+    rows = [(name, page, "replaced") for name, (page, _) in PAGES.items()]
     return extract_main_text(with_clashes(frame(spark, "name string, html string, text string", rows * 2))).collect()
 
 
@@ -55,3 +81,26 @@ def test_main_text(extracted, name):
 
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(frame(spark, "html string", [])).collect() == []
+
+
+def test_both_passes_match_a_plain_version_on_random_pages(spark):
+    draw = random.Random(0)
+    texts = [FIRST, prose(4, 16), "Short", "A note.", "© 2025", "cheap flights " * 9, RUSSIAN, "<h2>Head</h2>", LINKS]
+    pieces = [*(f"<div>{text}</div>" for text in texts * 2), "<article>", "</article>", "<aside>", "</aside>"]
+    pages = frame(spark, "html string", [("".join(draw.choices(pieces, k=1 + n % 14)),) for n in range(600)])
+    rows = extract_main_text(pages.withColumn("blocks", split_blocks(F.col("html")))).collect()
+    assert [row.text for row in rows] == [brute_force.main_text(row.blocks) for row in rows]
+
+
+def test_sample_pages_give_their_article_even_without_its_tag(spark, sample):
+    def article(page: str) -> list[str]:
+        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+        return [text for block in blocks if (text := " ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()))]
+
+    pages = spark.read.parquet(f"{sample}/pages.parquet")
+    expected = {key: "\n".join(article(page)) for key, page in keyed(pages, "page_id", "html").items()}
+    assert keyed(queries.page_texts(spark, sample), "page_id", "text") == expected
+    untagged = extract_main_text(pages.withColumn("html", F.regexp_replace("html", "(</?)article>", "$1div>")))
+    found = keyed(untagged, "page_id", "text")
+    assert all(line in expected[key] for key, text in found.items() for line in text.split("\n"))
+    assert sum(map(len, found.values())) >= 0.95 * sum(map(len, expected.values()))
