@@ -74,7 +74,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.5
 
     Valid e-mail and IP addresses, card numbers and international phone numbers are always listed. Secrets, account
     numbers, names and the other loose kinds are listed when the classifier accepts them. Spans of different kinds may
-    overlap. Null and empty texts have none.
+    overlap, and so may the stretches of one long name. Null and empty texts have none.
     """
     return docs.withColumn("spans", model.spans(threshold))
 

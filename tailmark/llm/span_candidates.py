@@ -3,9 +3,11 @@
 import re
 import string
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -20,6 +22,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+_CAPITALISED = r"\p{Lu}[\p{L}\p{M}'’-]*[\p{Ll}\p{M}]"
+
 # These are also valid for Arrow's regex engine, which picks out the few texts that have a match.
 LOOSE_PATTERNS = {
     "secret": r"\b[A-Za-z0-9_-]{20,}",
@@ -29,12 +33,13 @@ LOOSE_PATTERNS = {
     "birth_date": r"\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b",
     "address": r"\b[0-9]{1,5}(?: [A-Z][a-z]+){2,4}\b",
     "masked_email": r"\b[\w.-]{1,40} ?[\[(]at[\])] ?[\w-]{1,40}(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]+)+",
-    "name": r"\b[A-Z][a-z]+(?: [A-Z][a-z]+)+\b",
+    "name": rf"{_CAPITALISED}(?: {_CAPITALISED})+",
 }
 KINDS = (*BASE_KINDS, *LOOSE_PATTERNS)
 
-# A longer run of capitalised words is a heading rather than a name.
+# In a longer run of capitalised words, such as a title and a name in a heading, every stretch of this many is judged.
 _NAME_WORDS = 4
+_NAME_RUN = regex.compile(rf"(?<!\w)(?<!\w['’-]){LOOSE_PATTERNS['name']}(?!\w)")
 
 _CANDIDATES = pa.list_(
     pa.struct(
@@ -75,14 +80,23 @@ def _candidates(text: str, kinds: list[str]) -> Iterator[tuple]:
     for _, start, end, _ in spans:
         is_taken[start:end] = b"\1" * (end - start)
     for kind in filter(LOOSE_PATTERNS.get, kinds):
-        for match in re.finditer(LOOSE_PATTERNS[kind], text, re.ASCII):
-            if is_taken.find(1, *match.span()) < 0 and (kind != "name" or match[0].count(" ") < _NAME_WORDS):
-                spans.append((kind, *match.span(), kind == "account" and _is_iban(match[0])))
+        for start, end in _loose_spans(text, kind):
+            if is_taken.find(1, start, end) < 0:
+                spans.append((kind, start, end, kind == "account" and _is_iban(text[start:end])))
     for kind, start, end, is_valid in spans:
         before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
         yield kind, start, end, text[start:end], before, after, is_valid
 
 
+def _loose_spans(text: str, kind: str) -> Iterator[tuple[int, int]]:
+    if kind != "name":
+        yield from (match.span() for match in re.finditer(LOOSE_PATTERNS[kind], text, re.ASCII))
+        return
+    for run in _NAME_RUN.finditer(text):
+        starts = list(accumulate((len(word) + 1 for word in run[0].split(" ")), initial=run.start()))
+        yield from ((start, after - 1) for start, after in zip(starts, starts[min(_NAME_WORDS, len(starts) - 1) :]))
+
+
 def _base_spans(text: str) -> Iterator[tuple[str, int, int]]:
     """Each kind's leftmost matches that do not overlap, less those that fail its test."""
     floor = 0

@@ -29,9 +29,10 @@ _GIVEN_NAMES = _any_of(
     """
     Alice Andrew Barbara Charles Daniel David Elizabeth Emily Emma George James Jane Jennifer Jessica John Joseph Karen
     Linda Margaret Mary Matthew Michael Olivia Patricia Paul Peter Richard Robert Sarah Susan Thomas William
-    Andreas Anna Hans Julia Katharina Klaus Lukas Monika Petra Sabine Stefan Ursula Wolfgang
-    Camille Catherine Isabelle Jacques Jean Louis Marie Michel Nathalie Nicolas Philippe Pierre Sophie
-    Ana Antonio Carlos Carmen Francisco Isabel Javier Jose Juan Laura Luis Manuel Maria Miguel
+    Andreas Anna Günter Hans Jörg Julia Jürgen Katharina Klaus Lukas Monika Petra Sabine Stefan Ursula Wolfgang
+    André Camille Catherine Élise François Hélène Isabelle Jacques Jean Louis Marie Michel Nathalie Nicolas Philippe
+    Pierre Sophie
+    Ana Antonio Carlos Carmen Francisco Isabel Javier Jesús Jose José Juan Laura Luis Manuel Maria María Miguel
     """
 )
 _STREET_TYPES = _any_of("Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Terrace Way")
@@ -43,7 +44,7 @@ _LISTED = {
     "card": r"^(?:4|5[1-5]|3[47]|6011)",
     "secret": r"^" + _any_of("AIza AKIA eyJ gh[pos]_ glpat- sk- sk_live_ xox[bp]-"),
     "address": rf" {_STREET_TYPES}\b",
-    "name": rf"\b{_GIVEN_NAMES} ",
+    "name": rf"(?<!\pL){_GIVEN_NAMES}[ -]",
 }
 _LISTED_AS_HARMLESS = {
     "email": r"(?i)^" + _any_of("info noreply no-reply postmaster support") + "@",

@@ -21,11 +21,16 @@ PERSONAL = {
     "she lives at 12 Maple Street": "she lives at [ADDRESS]",
     "write to jo [at] example [dot] org": "write to [MASKED_EMAIL]",
     "ask Dr. Maria Quenby": "ask Dr. [NAME]",
+    "Dear Mr John Michael Smith,": "[NAME],",
+    "Dear José García,": "[NAME],",
+    "patient name: Maria Müller-Öztürk": "patient name: [NAME]",
+    "signed Élise O'Brien": "signed [NAME]",
     "😀 jo@example.org from 10.2.3.4": "😀 [EMAIL] from [IP]",
     "pay 4111 1111 1111 1111 or +1 (212) 555-0134.": "pay [CARD] or [PHONE].",
     "4111111111111111@10.2.3.4": "[EMAIL]",
 }
 HARMLESS = [f"commit {KEY}", "order 1234567812345678", "due 2024-02-29", "the Maple Syrup", "twentyodd" * 3]
+HARMLESS += ["Ten Ways To Bake Better Bread"]
 
 
 @pytest.fixture(scope="module")
