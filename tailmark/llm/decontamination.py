@@ -3,6 +3,9 @@
 Each window of a benchmark item is a set of word shingles with positions. If a passage must hold ``needed`` of a
 window's m shingles, it holds one of any m - needed + 1 of them. So only that many are joined to the corpus: the
 window's prefix, in the order of their rarity in the corpus.
+
+A window that many items share, such as part of an instruction, is joined and verified once. It carries a digest of its
+set of items, and the sets are spelt out only for each different combination of them that some document has.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,7 +21,7 @@ from tailmark.llm.batches import as_ragged, as_structs, offsets_of, text_chunks
 from tailmark.llm.bloom import bloom_filter, possible_matches
 from tailmark.llm.documents import KEY, keyed, text_of, without
 from tailmark.llm.saved import Saved, save
-from tailmark.llm.words import WORD, Words
+from tailmark.llm.words import WORD, Words, ascii_lower
 
 _OCCURRENCES = "n_words long, occurrences array<struct<shingle: long, position: long, lead: long, context: string>>"
 
@@ -51,9 +54,9 @@ def find_contamination(
 
     hits = matches.groupBy(*KEY).agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sequence(start, start + length - 1))))).alias("hit"),
-        F.sort_array(F.collect_set("item_id")).alias("items"),
+        F.sort_array(F.collect_set("item_set")).alias("item_sets"),
     )
-    rows = save(hits).attach(found, KEY, "left")
+    rows = save(_with_items(save(hits).rows, windows.rows)).attach(found, KEY, "left")
     return rows.select(
         *KEY,
         "doc_id",
@@ -68,6 +71,20 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return without(docs, find_contamination(docs, benchmark, **options).where(F.size("hit_words") > 0))
 
 
+def _digest(values: str) -> Column:
+    return F.unhex(F.md5(F.to_json(values)))
+
+
+def _with_items(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """Replace each row's ``item_sets`` by the sorted ``items`` of those sets."""
+    hits = hits.withColumn("combination", _digest("item_sets"))
+    members = hits.dropDuplicates(["combination"]).select("combination", F.explode("item_sets").alias("item_set"))
+    sets = save(windows.select("item_set", "items").dropDuplicates(["item_set"]))
+    items = F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
+    combinations = save(sets.attach(members, ["item_set"], spread_by="combination").groupBy("combination").agg(items))
+    return combinations.attach(hits, ["combination"], spread_by="doc_order").drop("combination", "item_sets")
+
+
 def _words(lowered: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
@@ -82,15 +99,14 @@ def _n_contained() -> Column:
 
 
 def _windows(benchmark: DataFrame, window_words: int, shingle_words: int, containment: float) -> DataFrame:
-    """Each item's distinct windows: ``words``, ``shingles``, ``shingle_size`` and how many shingles are ``needed``."""
+    """The distinct windows: ``words``, ``shingles``, ``shingle_size``, how many are ``needed``, and their ``items``."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             hashes, offsets = Words.of(chunk["text"], ascii_case=True).shingles(shingle_words)
             yield chunk.append_column("shingles", as_ragged(offsets, hashes.view(np.int64)))
 
-    lowered = F.translate(text_of(), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    items = benchmark.select("item_id", lowered.alias("text"))
+    items = benchmark.select("item_id", ascii_lower(text_of()).alias("text"))
     items = items.mapInArrow(shingle, f"{items.schema.toDDL()}, shingles array<long>").where(F.size("shingles") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     windows = items.withColumn("words", _words(F.col("text"))).withColumn("start", F.explode(starts))
@@ -101,18 +117,19 @@ def _windows(benchmark: DataFrame, window_words: int, shingle_words: int, contai
     )
     size = F.least(F.size("words"), F.lit(shingle_words))
     needed = F.ceil(F.size("shingles") * containment - 1e-9).cast("int")
-    return windows.distinct().withColumns({"shingle_size": size, "needed": needed})
+    shared = windows.groupBy("words", "shingles").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    return shared.withColumns({"shingle_size": size, "needed": needed, "item_set": _digest("items")})
 
 
 def _prefixes(texts: DataFrame, windows: Saved, sizes: Sequence[int], window_words: int) -> DataFrame:
     """A row per window and ``shingle`` of its prefix, with the shingle's ``offset`` in the window."""
-    entries = windows.rows.select("*", F.posexplode("shingles").alias("offset", "shingle"))
+    entries = windows.rows.drop("items").select("*", F.posexplode("shingles").alias("offset", "shingle"))
     count = partial(_count_shingles, _filter_of(entries, windows.n_rows * window_words), sizes)
     counts = texts.select("text").mapInArrow(count, "shingle long, n long")
     frequencies = save(counts.groupBy("shingle").agg(F.sum("n").alias("frequency")))
-    entries = frequencies.attach(entries, ["shingle"], "left", spread_by="item_id").fillna(0, "frequency")
+    entries = frequencies.attach(entries, ["shingle"], "left", spread_by="words").fillna(0, "frequency")
     by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "shingle", "offset")))
-    ordered = entries.groupBy("item_id", "words", "shingle_size", "needed").agg(by_rarity.alias("by_rarity"))
+    ordered = entries.groupBy("item_set", "words", "shingle_size", "needed").agg(by_rarity.alias("by_rarity"))
     prefix = F.slice("by_rarity", 1, F.size("by_rarity") - F.col("needed") + 1)
     return ordered.select("*", F.inline(prefix)).drop("by_rarity", "frequency")
 

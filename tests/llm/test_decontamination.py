@@ -1,6 +1,6 @@
 import numpy as np
 
-from tailmark.llm import bloom
+from tailmark.llm import bloom, decontamination
 from tailmark.llm.decontamination import drop_contaminated, find_contamination
 from tailmark.llm.hashing import odd_numbers
 from tests.llm import brute_force
@@ -34,6 +34,20 @@ def test_hits_match_brute_force(spark):
     assert [len(expected[key][1]) for key in range(7)] == [24, 0, 0, 6, 25, 7, 10] and expected[0][2] == [2, 10]
 
 
+def test_an_instruction_that_all_items_share_is_joined_once(spark, monkeypatch):
+    def note_prefixes(*arguments):
+        prefixes.append(original(*arguments))
+        return prefixes[-1]
+
+    prefixes, original = [], decontamination._prefixes
+    monkeypatch.setattr(decontamination, "_prefixes", note_prefixes)
+    items = [(key, f"{prose(-1, 20)} answer{key}") for key in range(1000)] + [(1000, prose(-2, 10))]
+    texts = {key: f"{prose(key + 3, 9)} {prose(-1, 20)} answer{key} {prose(-2, 9 + key % 2)}" for key in range(300)}
+    found = find_contamination(documents(spark, texts), benchmark(spark, items))
+    assert keyed(found, "doc_id", "n_words", "hit_words", "item_ids") == brute_force.contamination(texts, items)
+    assert prefixes[0].count() == 11 + len(items)
+
+
 def test_partial_containment_finds_an_edited_passage(spark):
     """Of the seven shingles, an edit of the second word spoils two and one of the third spoils three."""
     docs = documents(spark, {place: edited(prose(1, 10), place) for place in (1, 2)})
