@@ -1,6 +1,6 @@
 """Document quality as a Bradley-Terry strength learned from preference pairs, cut at a quantile of the corpus."""
 
-import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,62 +9,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailmark.functions.arrays import as_lists, as_matrix
-from tailmark.llm.batches import flat_bytes, owners, places_in, run_totals, text_chunks
+from tailmark.llm.batches import as_ragged, bounded_parts, offsets_of, places_in, text_chunks
+from tailmark.llm.bradley_terry import fit_weights
 from tailmark.llm.documents import text_of
 from tailmark.llm.labels import agreed_labels, label_sample
+from tailmark.llm.quality_features import N_MEASURES, N_TERMS, Features
 from tailmark.llm.saved import save
-from tailmark.llm.shingle_bags import Bags
-from tailmark.llm.words import STOP_WORDS, Words
 from tailmark.operators.skew import number_rows
 
-# The kinds of bytes whose shares of a text are features.
-BYTE_KINDS = {
-    "capitals": string.ascii_uppercase,
-    "digits": string.digits,
-    "spaces": " \t",
-    "line_breaks": "\n",
-    "stops": ".,;:",
-    "exclamations": "!?",
-    "symbols": "#$%&*+/<=>@[\\]^_`{|}~",
-}
-WORD_FEATURES = ("log_words", "word_length", "stop_words", "stutters", "distinct_words", "top_word", "distinct_triples")
-N_FEATURES = len(BYTE_KINDS) + len(WORD_FEATURES)
-
 # Strengths are ranked in bins of this width up to this size, so that the corpus's histogram is small and exact.
 BIN_WIDTH = 0.001
 MAX_STRENGTH = 100
 
 
 class Ranker(NamedTuple):
-    """A strength that adds up a piecewise linear function of each feature, which bends at that feature's knots."""
+    """A strength that adds the weights of a text's terms to a piecewise linear function of each of its measures."""
 
     knots: np.ndarray
     weights: np.ndarray
+    term_weights: np.ndarray
 
-    def ramps(self, features: np.ndarray) -> np.ndarray:
-        """How far, from 0 to 1, each feature has come through each interval between its knots."""
+    def ramps(self, measures: np.ndarray) -> np.ndarray:
+        """How far, from 0 to 1, each measure has come through each interval between its knots."""
         widths = np.diff(self.knots, axis=1)
-        progress = (features[:, :, None] - self.knots[:, :-1]) / np.where(widths > 0, widths, np.inf)
-        return np.clip(progress, 0, 1, out=progress).reshape(len(features), widths.size)
-
-    def strength(self) -> Column:
-        @F.arrow_udf("double")
-        def strength(features: pa.Array) -> pa.Array:
-            return pa.array((self.ramps(as_matrix(features, N_FEATURES)) * self.weights).sum(axis=1))
-
-        return strength("features")
-
+        progress = (measures[:, :, None] - self.knots[:, :-1]) / np.where(widths > 0, widths, np.inf)
+        return np.clip(progress, 0, 1, out=progress).reshape(len(measures), widths.size)
 
-def quality_features(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and the ``features`` of its whole text, checkpointed. They are all 0 for an empty text."""
-
-    @F.arrow_udf("array<double>")
-    def features(texts: pa.Array) -> pa.Array:
-        stop_words = np.sort(Words.of(pa.array(sorted(STOP_WORDS))).hashes)
-        measured = [_measure(chunk["text"], stop_words) for chunk in text_chunks([pa.record_batch({"text": texts})])]
-        return as_lists(np.concatenate([np.empty((0, N_FEATURES)), *measured]))
-
-    return save(docs.select("doc_id", features(text_of()).alias("features"))).rows
+    def strengths(self, features: Features) -> np.ndarray:
+        return (self.ramps(features.measures) * self.weights).sum(axis=1) + features.term_sums(self.term_weights)
 
 
 def preferences_from_labels(labels: DataFrame, rows_per_label: int = 20_000, rivals: int = 4) -> DataFrame:
@@ -84,33 +56,56 @@ def preferences_from_labels(labels: DataFrame, rows_per_label: int = 20_000, riv
 
 
 def fit_ranker(
-    features: DataFrame, preferences: DataFrame, max_pairs: int = 40_000, n_intervals: int = 6, ridge: float = 0.1
+    docs: DataFrame,
+    preferences: DataFrame,
+    max_pairs: int = 40_000,
+    max_terms: int = 2**25,
+    n_intervals: int = 6,
+    ridge: float = 0.1,
 ) -> Ranker:
-    """Minimise the logistic loss of strength(winner) - strength(loser), which is linear in their ramps' difference.
+    """Minimise the logistic loss of strength(winner) - strength(loser), which is linear in their features' difference.
 
-    ``preferences`` has the ids ``winner`` and ``loser``. At most ``max_pairs`` distinct pairs, chosen by hash, are
-    used, and those with a null or unknown id are ignored. Without pairs, all strengths are 0.
+    ``preferences`` has the ids ``winner`` and ``loser``; pairs with a null or unknown id are ignored. Distinct pairs
+    are taken in the order of a hash, up to ``max_pairs`` and for as long as their whole texts have ``max_terms`` terms
+    in all, which bounds the fit's memory. Without pairs, all strengths are 0.
     """
+    ids = preferences.select(F.col("winner").cast("long"), F.col("loser").cast("long")).dropna().distinct()
     by_hash = [F.xxhash64("winner", "loser"), "winner", "loser"]
-    pairs = save(preferences.select("winner", "loser").dropna().distinct().orderBy(*by_hash).limit(max_pairs)).rows
+    pairs = save(ids.orderBy(*by_hash).limit(max_pairs)).rows
     wanted = save(pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id")).distinct())
-    known = wanted.attach(features, ["doc_id"]).groupBy("doc_id").agg(F.min("features")).toArrow().sort_by("doc_id")
-    listed = pairs.toArrow().sort_by([("winner", "ascending"), ("loser", "ascending")])
-    places = np.array([places_in(known[0].to_numpy(), ids.to_numpy()) for ids in listed.columns])
-    winners, losers = places[:, (places >= 0).all(axis=0)]
-    ranker = Ranker(np.zeros((N_FEATURES, n_intervals + 1)), np.zeros(N_FEATURES * n_intervals))
-    if not len(winners):
+    texts = wanted.attach(docs.select(F.col("doc_id").cast("long"), text_of().alias("text")), ["doc_id"])
+    described = texts.mapInArrow(_describe, "doc_id long, measures array<double>, terms array<int>")
+    described = save(described.withColumn("node", F.monotonically_increasing_id())).rows
+
+    first = F.min(F.struct(F.size("terms").alias("n_terms"), "measures", "node")).alias("first")
+    known = described.groupBy("doc_id").agg(first).select("doc_id", "first.n_terms", "first.node").toArrow()
+    doc_ids, sizes, nodes = (column.to_numpy() for column in known.sort_by("doc_id").columns)
+    listed = pairs.orderBy(*by_hash).toArrow()
+    places = np.column_stack([places_in(doc_ids, side.to_numpy()) for side in listed.columns])
+    sides = nodes[_affordable(places[(places >= 0).all(axis=1)], sizes, max_terms)]
+    ranker = Ranker(np.zeros((N_MEASURES, n_intervals + 1)), np.zeros(N_MEASURES * n_intervals), np.zeros(N_TERMS))
+    if not len(sides):
         return ranker
-    matrix = as_matrix(known[1], N_FEATURES)
-    knots = np.quantile(matrix[np.concatenate([winners, losers])], np.linspace(0, 1, n_intervals + 1), axis=0).T
-    ramps = ranker._replace(knots=knots).ramps(matrix)
-    return Ranker(knots, _bradley_terry(ramps[winners] - ramps[losers], ridge))
+
+    taken = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"node": np.unique(sides)})))
+    sample = described.join(taken, "node", "left_semi").orderBy("doc_id").toArrow()
+    by_node, measures = np.argsort(sample["node"].to_numpy()), as_matrix(sample["measures"], N_MEASURES)
+    sides = by_node[np.searchsorted(np.unique(sides), sides)]
+    ranker = ranker._replace(knots=np.quantile(measures[sides.ravel()], np.linspace(0, 1, n_intervals + 1), axis=0).T)
+    return Ranker(ranker.knots, *fit_weights(ranker.ramps(measures), list(_parts(sample)), *sides.T, ridge))
 
 
-def rank_documents(features: DataFrame, ranker: Ranker) -> DataFrame:
-    """Each row's ``doc_id``, its ``strength`` and the ``bin`` of that strength, checkpointed."""
+def rank_documents(docs: DataFrame, ranker: Ranker) -> DataFrame:
+    """Each row's ``doc_id``, the ``strength`` of its whole text and the ``bin`` of that strength, checkpointed."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(ranker))
+
+    @F.arrow_udf("double")
+    def strength(texts: pa.Array) -> pa.Array:
+        features = (Features.of(chunk["text"]) for chunk in text_chunks([pa.record_batch({"text": texts})]))
+        return pa.array(np.concatenate([[], *map(Ranker(*shared.value).strengths, features)]))
+
     bounded = F.least(F.greatest(F.col("strength"), F.lit(-MAX_STRENGTH)), F.lit(MAX_STRENGTH))
-    strengths = features.select("doc_id", ranker.strength().alias("strength"))
+    strengths = docs.select("doc_id", strength(text_of()).alias("strength"))
     return save(strengths.withColumn("bin", F.floor(bounded / BIN_WIDTH))).rows
 
 
@@ -149,44 +144,23 @@ def _histogram(ranked: DataFrame, *measures: Column) -> list[np.ndarray]:
     return [bins, np.cumsum(counts) / max(counts.sum(), 1), *measured]
 
 
-def _measure(texts: pa.Array, stop_words: np.ndarray) -> np.ndarray:
-    data, offsets = flat_bytes(texts)
-    n_kinds = len(BYTE_KINDS) + 1
-    kind_of = np.zeros(256, np.int64)
-    for kind, members in enumerate(BYTE_KINDS.values(), 1):
-        kind_of[list(members.encode())] = kind
-    kinds = np.bincount(owners(offsets) * n_kinds + kind_of[data], minlength=len(texts) * n_kinds).reshape(-1, n_kinds)
-
-    words = Words.of(texts)
-    triples, triple_offsets = words.shingles(3)
-    vocabulary, n_words = Bags.counting(words.hashes, words.offsets), np.maximum(words.counts, 1)
-    measures = {
-        "log_words": np.log1p(words.counts),
-        "word_length": run_totals(words.ends - words.starts, words.offsets) / n_words,
-        "stop_words": run_totals(places_in(stop_words, words.hashes) >= 0, words.offsets) / n_words,
-        "stutters": run_totals(words.hashes == words.preceding(words.hashes, 0), words.offsets) / n_words,
-        "distinct_words": np.diff(vocabulary.offsets) / n_words,
-        "top_word": run_totals(vocabulary.weights, vocabulary.offsets, np.maximum) / n_words,
-        "distinct_triples": np.diff(Bags.counting(triples, triple_offsets).offsets) / np.maximum(words.counts - 2, 1),
-    }
-    shares = kinds[:, 1:] / np.maximum(np.diff(offsets), 1)[:, None]
-    return np.column_stack([shares, *(measures[name] for name in WORD_FEATURES)])
-
-
-def _bradley_terry(differences: np.ndarray, ridge: float) -> np.ndarray:
-    """Newton's method on the penalised logistic loss, halving any step that does not lower it."""
-
-    def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -(differences @ weights)).sum() + ridge * weights @ weights / 2
-
-    weights = np.zeros(differences.shape[1])
-    for _ in range(50):
-        upsets = np.exp(-np.logaddexp(0, differences @ weights))
-        hessian = (differences.T * (upsets * (1 - upsets))) @ differences + ridge * np.eye(len(weights))
-        step = np.linalg.solve(hessian, differences.T @ upsets - ridge * weights)
-        while np.abs(step).max() > 1e-6 and loss(weights + step) > loss(weights):
-            step /= 2
-        weights += step
-        if np.abs(step).max() <= 1e-6:
-            break
-    return weights
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        measures, terms, offsets = Features.of(chunk["text"])
+        columns = [chunk["doc_id"], as_lists(measures), as_ragged(offsets, terms)]
+        yield pa.record_batch(columns, ["doc_id", "measures", "terms"])
+
+
+def _affordable(pairs: np.ndarray, sizes: np.ndarray, budget: int) -> np.ndarray:
+    """The leading pairs whose documents' sizes, each counted once, stay within the budget."""
+    costs, (documents, firsts) = np.zeros(pairs.size, np.int64), np.unique(pairs, return_index=True)
+    costs[firsts] = sizes[documents]
+    return pairs[np.cumsum(costs)[1::2] <= budget]
+
+
+def _parts(sample: pa.Table) -> Iterator[Features]:
+    for batch in sample.to_batches():
+        sizes = batch["terms"].value_lengths().to_numpy()
+        for part in bounded_parts(sizes):
+            rows = batch[part]
+            yield Features(as_matrix(rows["measures"]), rows["terms"].flatten().to_numpy(), offsets_of(sizes[part]))

@@ -94,8 +94,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from three quarters of the labels."""
     labels = QUALITY.training_labels(spark, data_dir)
-    features = quality.quality_features(read_corpus_table(spark, data_dir, "documents"))
-    ranked = quality.rank_documents(features, quality.fit_ranker(features, quality.preferences_from_labels(labels)))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    ranked = quality.rank_documents(docs, quality.fit_ranker(docs, quality.preferences_from_labels(labels)))
     scored = quality.score_quality(ranked, quality.best_quantile(ranked, labels), QUALITY_PASS_MARK)
     return scored.select("doc_id", QUALITY.held_out(), "score", _predicted(QUALITY_PASS_MARK))
 

@@ -1,245 +1,108 @@
 """Toxicity as the length-normalised log-likelihood ratio of two Kneser-Ney models, one per class.
 
-Both are interpolated bigram models over *expressions*: the words, word pairs and stems whose use differs between the
-classes beyond chance. Rare forms of a word share the counts of their stem, and all other words share one token. Which
-of those stands there is left to the pooled counts, a factor that cancels in the ratio, so their sampling noise cannot
-drown three insults in a long text. Each model backs off to its class's continuation counts, and those back off to the
-counts that the classes share.
+The models (see ``kneser_ney``) are a table of weights that grows with the labelled sample, not with the corpus. So the
+weights go to the texts: in pieces of bounded size, one pass over the corpus for each, and usually there is just one.
 """
 
-from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailmark.llm.batches import owners, places_in, run_totals, text_chunks
-from tailmark.llm.documents import text_of
+from tailmark.llm.batches import places_in, run_totals, text_chunks
+from tailmark.llm.documents import KEY, keyed, packed, text_of
+from tailmark.llm.kneser_ney import STEM_BYTES, Smoothing, Tokens, log_ratio_weights, stem_key
 from tailmark.llm.labels import label_sample
 from tailmark.llm.saved import save
-from tailmark.llm.words import Words
 
-# An expression must be this many times as frequent in one class, and a word must follow this many different words.
-MIN_RATE_RATIO = 4
-MIN_CONTEXTS = 3
-
-# A stem is the first so many bytes of a word.
-STEM_BYTES = (4, 5, 6, 7)
-
-_SHARED = 0
-_LOW_HALF = 0xFFFFFFFF
-
-
-class KneserNey(NamedTuple):
-    """Bigram models over tokens. The arrays but ``bigrams`` have a row for the ordinary and for the toxic class."""
-
-    bigrams: np.ndarray
-    discounted: np.ndarray
-    backoff_weights: np.ndarray
-    continuation: np.ndarray
-
-    def probabilities(self, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """``discounted`` ends in a column of zeros, which serves the unseen bigrams."""
-        seen = self.discounted[:, places_in(self.bigrams, previous << 32 | tokens)]
-        return seen + self.backoff_weights[:, previous] * self.continuation[:, tokens]
-
-    def log_ratios(self, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        ordinary, toxic = self.probabilities(previous, tokens)
-        return np.log(toxic / ordinary)
+# A piece of a model has about this many weights at most, of 12 bytes each.
+PIECE_WEIGHTS = 2**23
 
 
 class ToxicityModel(NamedTuple):
-    """The sorted expressions, the class models, and the ratio that scores one half with the scale around it."""
+    """The ``pieces`` of the weights, what each token adds, and the ratio that scores one half with its scale."""
 
-    expressions: np.ndarray
-    models: KneserNey
+    pieces: list[Broadcast]
+    per_token: float = 0.0
     threshold: float = 1.0
     scale: float = 1.0
 
-    def log_ratio(self, spark: SparkSession) -> Column:
-        """The mean log-likelihood ratio per word of ``text``. A text without words counts as one of shared words."""
-        shared = spark.sparkContext.broadcast((self.expressions, tuple(self.models)))
-
-        @F.arrow_udf("double")
-        def mean_log_ratio(texts: pa.Array) -> pa.Array:
-            expressions, models = shared.value[0], KneserNey(*shared.value[1])
-            [usual] = models.log_ratios(np.array([_SHARED]), np.array([_SHARED]))
-            means = [np.empty(0)]
-            for chunk in text_chunks([pa.record_batch({"text": texts})]):
-                words = Words.of(chunk["text"])
-                previous, tokens = _tokens(words, expressions)
-                marked = np.flatnonzero(previous | tokens)
-                gains = models.log_ratios(previous[marked], tokens[marked]) - usual
-                totals = run_totals(gains, np.searchsorted(marked, words.offsets))
-                means.append(usual + totals / np.maximum(words.counts, 1))
-            return pa.array(np.concatenate(means))
-
-        return mean_log_ratio(text_of())
-
-    def score(self, spark: SparkSession) -> Column:
+    def log_ratios(self, docs: DataFrame) -> DataFrame:
+        """Each whole ``row`` beside its text's mean log-likelihood ``ratio`` per token. A text's end is a token too."""
+        rows = packed(docs).withColumn("ratio", F.lit(self.per_token))
+        for number, piece in enumerate(self.pieces):
+            if number:
+                rows = save(rows.select(*KEY, "ratio").dropDuplicates(KEY)).attach(packed(docs), KEY)
+            rows = rows.withColumn("ratio", F.col("ratio") + _mean_weight(piece, text_of("row.text")))
+        return rows.select("row", "ratio")
+
+    def score(self) -> Column:
         """From 0 to 1, rising with the ratio, and slowly enough that high ratios stay in order."""
-        return 1 / (1 + F.exp(-F.asinh((self.log_ratio(spark) - self.threshold) / self.scale)))
+        return 1 / (1 + F.exp(-F.asinh((F.col("ratio") - self.threshold) / self.scale)))
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    rows_per_label: int = 100_000,
-    max_expressions: int = 100_000,
-    max_bigrams: int = 500_000,
-    discount: float = 0.75,
+    docs: DataFrame, labels: DataFrame, rows_per_label: int = 100_000, smoothing: Smoothing = Smoothing()
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``label``) marks as toxic (1) or ordinary (0).
 
-    At most ``rows_per_label`` documents of each class are used, whole, and counted in Spark. The model keeps the
-    ``max_expressions`` most telling expressions and the ``max_bigrams`` most frequent bigrams; the rest back off. Null
-    and contradictory labels are ignored. Unless both classes have text, the model finds nothing toxic.
+    At most ``rows_per_label`` documents of each class are used, whole, and of those with one text and label only the
+    first. Every word and word pair in them is counted. Null and contradictory labels are ignored. Unless both classes
+    occur, the model finds nothing toxic.
     """
     ordinary, toxic = label_sample(labels, rows_per_label)
-    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    examples = save(ordinary.union(toxic)).attach(texts, ["doc_id"])
-    expressions = _telling_expressions(examples, max_expressions)
-    model = ToxicityModel(expressions, _kneser_ney(examples, expressions, max_bigrams, discount))
-    if not len(expressions):
-        return model
-    ratios = examples.select("doc_id", "label", model.log_ratio(docs.sparkSession).alias("ratio"))
-    scored = ratios.groupBy("doc_id", "label").agg(F.max("ratio").alias("ratio")).toArrow()
+    texts = keyed(docs, F.col("doc_id").cast("long"), text_of().alias("text"))
+    labelled = save(ordinary.union(toxic)).attach(texts, ["doc_id"])
+    firsts = labelled.groupBy(F.xxhash64("text"), "doc_digest", "label").agg(F.min("doc_order").alias("doc_order"))
+    examples = save(firsts.select(*KEY, "label")).attach(texts, KEY).select("doc_id", "text", "label")
+    if not (fitted := log_ratio_weights(examples, smoothing)):
+        return ToxicityModel([])
+    model = ToxicityModel(_pieces(fitted[0]), fitted[1])
+    scored = model.log_ratios(examples).groupBy("row.doc_id", "row.label").agg(F.max("ratio").alias("ratio")).toArrow()
     return _calibrated(model, scored["ratio"].to_numpy(), scored["label"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add or replace ``score``, where 0.5 and above means toxic. Null and empty texts score as plain ordinary text."""
-    return docs.withColumn("score", model.score(docs.sparkSession))
-
-
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score under the threshold."""
-    return docs.where(model.score(docs.sparkSession) < threshold)
+    """Add or replace ``score``, where 0.5 and above means toxic.
 
-
-def _pairs(words: Words) -> np.ndarray:
-    """Each word's 31-bit code in the low half, and that of the word before it, never 0, in the high half."""
-    codes = np.maximum(words.hashes >> 33, 2).view(np.int64)
-    return words.preceding(codes, 1) << 32 | codes
-
-
-def _tokens(words: Words, expressions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The token before each word and its own: the pair that it ends, the word, its stem, or else the shared token.
-
-    The key of a stem is its bytes as a negative number.
+    It depends on the whole text alone, so equal texts and repeated rows tie. Null and empty texts score as ordinary.
     """
-    pairs, heads, tokens = _pairs(words), words.heads(max(STEM_BYTES)), np.full(len(words.hashes), _SHARED)
-    stems = -expressions[expressions < 0]
-    sizes = [size for size in STEM_BYTES if ((stems >= 256 ** (size - 1)) & (stems < 256**size)).any()]
-    for keys in [*(-(heads & 256**size - 1) for size in sizes), pairs & _LOW_HALF, pairs]:
-        places = places_in(expressions, keys)
-        tokens = np.where(places >= 0, places + 1, tokens)
-    return words.preceding(tokens, _SHARED), tokens
-
+    return model.log_ratios(docs).select(F.col("row").withField("score", model.score()).alias("row")).select("row.*")
 
-def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every word pair, with the code of the word before it as its ``context``, and 1 if it is ``toxic``."""
-    for chunk in text_chunks(batches):
-        words = Words.of(chunk["text"])
-        pairs, is_toxic = _pairs(words), chunk["label"].to_numpy().astype(np.int64)[owners(words.offsets)]
-        contexts, heads = words.preceding(pairs, 0) >> 32, words.heads(max(STEM_BYTES))
-        yield pa.record_batch({"key": pairs, "head": heads, "context": contexts, "toxic": is_toxic})
 
-
-def _count_evidence(examples: DataFrame) -> DataFrame:
-    """The ``ordinary`` and ``toxic`` evidence of each word, with its ``head``, and of each pair that may lean to toxic.
-
-    In both classes, evidence is how many different words an expression follows, so copies of a document add nothing to
-    it. A pair follows no more words than it has occurrences, so its contexts are counted only if it has enough of them.
-    """
-    listed = examples.mapInArrow(_list_pairs, "key long, head long, context long, toxic long")
-    listed, classes = listed.withColumn("ordinary", 1 - F.col("toxic")), ("ordinary", "toxic")
-    head, sums = F.max("head").alias("head"), [F.sum(name).alias(name) for name in classes]
-    is_pair, may_lean = F.col("key") > _LOW_HALF, F.col("toxic") >= MIN_CONTEXTS
-    as_word = f"struct(key & {_LOW_HALF} AS key, head, least(ordinary, 1) AS ordinary, least(toxic, 1) AS toxic)"
-    as_pair = F.when(may_lean, F.struct("key", "head", *classes))
-    uses = listed.groupBy("key").agg(head, *sums).select(F.inline(F.array(F.expr(as_word), as_pair))).dropna()
-    counts = save(uses.groupBy("key").agg(head, *sums)).rows
-
-    candidates = save(counts.where(is_pair).selectExpr("key", "ordinary + toxic AS count"))
-    occurrences = candidates.attach(listed, ["key"], "left_semi", spread_by="context")
-    contexts = occurrences.groupBy("key", "context").agg(*[F.max(name).alias(name) for name in classes])
-    pairs = save(contexts.groupBy("key").agg(*sums).where(may_lean)).rows
-    return counts.where(~is_pair).unionByName(pairs, allowMissingColumns=True)
-
-
-def _telling_expressions(examples: DataFrame, max_expressions: int) -> np.ndarray:
-    """The words that lean to a class, and the pairs and stems of other words that lean to the toxic one, by a G-test.
-
-    The test's bar, twice the log of the number of tests, is about the highest value that chance would give.
-    """
-    counts = _count_evidence(examples)
-    ordinary, toxic, is_word = F.col("ordinary"), F.col("toxic"), F.col("key").between(0, _LOW_HALF)
-    totals = counts.where(is_word).agg(F.sum(ordinary), F.sum(toxic), F.count_if(ordinary + toxic >= MIN_CONTEXTS))
-    [(n_ordinary, n_toxic, n_words)] = totals.collect()
-    if not (n_ordinary and n_toxic and n_words):
-        return np.empty(0, np.int64)
-    rates, pooled_rate = (ordinary / n_ordinary, toxic / n_toxic), (ordinary + toxic) / (n_ordinary + n_toxic)
-    terms = [F.when(n > 0, 2 * n * F.log(rate / pooled_rate)).otherwise(0) for n, rate in zip((ordinary, toxic), rates)]
-    leans = (rates[1] >= MIN_RATE_RATIO * rates[0]) | (is_word & (rates[0] >= MIN_RATE_RATIO * rates[1]))
-    bar = 2 * F.log(F.when(F.col("key") > _LOW_HALF, n_ordinary + n_toxic).otherwise(n_words))
-    tells = leans & (ordinary + toxic >= MIN_CONTEXTS) & (sum(terms) >= bar)
-
-    stem_keys = F.array(*[F.expr(f"IF(head >= {256 ** (n - 1)}, -(head % {256**n}), NULL)") for n in STEM_BYTES])
-    forms = counts.where(is_word & ~tells).select(F.explode(stem_keys).alias("key"), ordinary, toxic).dropna()
-    stems = forms.groupBy("key").agg(F.sum(ordinary).alias("ordinary"), F.sum(toxic).alias("toxic"))
-    telling = counts.drop("head").unionByName(stems).where(tells).orderBy(F.desc(sum(terms)), "key")
-    best = telling.limit(max_expressions).select("key", (rates[1] > rates[0]).alias("is_toxic")).toArrow()
-    return np.sort(_without_overlaps(best["key"].to_numpy(), best["is_toxic"].to_numpy()))
-
-
-def _without_overlaps(keys: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Drop the pairs that hold a toxic word, and the stems that shorten or extend an earlier, more telling one."""
-    is_needed = (keys <= _LOW_HALF) | ~(np.isin(keys >> 32, keys[is_toxic]) | np.isin(keys & _LOW_HALF, keys[is_toxic]))
-    stems, beginnings = set(), set()
-    for place in np.flatnonzero(keys < 0):
-        own = {-keys[place] % 256**size for size in STEM_BYTES}
-        is_needed[place] = -keys[place] not in beginnings and stems.isdisjoint(own)
-        if is_needed[place]:
-            stems.add(-keys[place])
-            beginnings |= own
-    return keys[is_needed]
-
-
-def _count_bigrams(expressions: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        words = Words.of(chunk["text"])
-        previous, tokens = _tokens(words, expressions)
-        labels = chunk["label"].to_numpy()[owners(words.offsets)]
-        keys, counts = np.unique((previous << 32 | tokens) * 2 + labels, return_counts=True)
-        yield pa.record_batch({"bigram": keys // 2, "ordinary": counts * (1 - keys % 2), "toxic": counts * (keys % 2)})
-
-
-def _kneser_ney(examples: DataFrame, expressions: np.ndarray, max_bigrams: int, discount: float) -> KneserNey:
-    classes, n_tokens = ("ordinary", "toxic"), len(expressions) + 1
-    counted = examples.mapInArrow(partial(_count_bigrams, expressions), "bigram long, ordinary long, toxic long")
-    bigrams = save(counted.groupBy("bigram").agg(*[F.sum(name).alias(name) for name in classes])).rows
-
-    def by_token(token: str, measure: str) -> np.ndarray:
-        found = bigrams.groupBy(F.expr(token)).agg(*[F.expr(measure.format(name)) for name in classes]).toArrow()
-        table = np.zeros((2, n_tokens))
-        table[:, found[0].to_numpy()] = [found[1].to_numpy(), found[2].to_numpy()]
-        return table
-
-    n_contexts = by_token(f"bigram & {_LOW_HALF}", "count_if({} > 0)")
-    shared = (n_contexts.sum(axis=0) + 1) / (n_contexts.sum() + n_tokens)
-    own = np.maximum(n_contexts - discount, 0) / np.maximum(n_contexts.sum(axis=1, keepdims=True), 1)
-    continuation = own + (1 - own.sum(axis=1, keepdims=True)) * shared
-
-    frequent = bigrams.orderBy(F.expr("ordinary + toxic").desc(), "bigram").limit(max_bigrams)
-    keys, *counts = (column.to_numpy() for column in frequent.toArrow().sort_by("bigram").columns)
-    history_counts = np.maximum(by_token("shiftright(bigram, 32)", "sum({})"), 1)
-    discounted = np.maximum(np.array(counts) - discount, 0) / history_counts[:, keys >> 32]
-    backoff_weights = 1.0 - np.array([np.bincount(keys >> 32, shares, n_tokens) for shares in discounted])
-    return KneserNey(keys, np.pad(discounted, ((0, 0), (0, 1))), backoff_weights, continuation)
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows that score under the threshold. One that ties with it goes."""
+    return model.log_ratios(docs).where(model.score() < threshold).select("row.*")
+
+
+def _pieces(weights: DataFrame) -> list[Broadcast]:
+    """Each piece is its keys in order, and their weights followed by a 0 for the keys that it lacks."""
+    table = save(weights.select("key", F.col("weight").cast("float")))
+    n_pieces, pieces = table.n_rows // PIECE_WEIGHTS + 1, []
+    for number in range(n_pieces):
+        own = table.rows.where(F.pmod(F.xxhash64("key"), F.lit(n_pieces)) == number).orderBy("key").toArrow()
+        piece = own["key"].to_numpy(), np.append(own["weight"].to_numpy(), np.float32(0))
+        pieces.append(weights.sparkSession.sparkContext.broadcast(piece))
+    return pieces
+
+
+def _mean_weight(piece: Broadcast, text: Column) -> Column:
+    @F.arrow_udf("double")
+    def mean_weight(texts: pa.Array) -> pa.Array:
+        (keys, weights), means = piece.value, [np.empty(0)]
+        for chunk in text_chunks([pa.record_batch({"text": texts})]):
+            tokens, totals = Tokens(chunk["text"]), 0.0
+            for values, stem_sizes in ((tokens.pairs, ()), (tokens.codes, ()), (tokens.heads, STEM_BYTES)):
+                distinct, places = np.unique(values, return_inverse=True)
+                wanted = [stem_key(distinct, n_bytes) for n_bytes in stem_sizes] or [distinct]
+                totals += sum(weights[places_in(keys, some)].astype(float) for some in wanted)[places]
+            means.append(run_totals(totals, tokens.offsets) / np.diff(tokens.offsets))
+        return pa.array(np.concatenate(means))
+
+    return mean_weight(text)
 
 
 def _calibrated(model: ToxicityModel, ratios: np.ndarray, labels: np.ndarray) -> ToxicityModel:

@@ -1,13 +1,20 @@
-"""Toxicity and quality scores, by their accuracy on held-out rows. The insults and the junk are made up."""
+"""Toxicity and quality scores, by brute force and held-out accuracy. The insults and the junk are made up."""
 
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tailmark.llm import quality
+from tailmark.llm import quality, queries
+from tailmark.llm import toxicity as toxicity_module
+from tailmark.llm.kneser_ney import Smoothing
+from tailmark.llm.quality_features import Features
+from tailmark.llm.tables import QUALITY, TOXICITY
 from tailmark.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpora import documents, odd_texts, prose, with_insults, words
+from tests.llm import brute_force
+from tests.llm.corpora import COMMON, VOCABULARY, documents, odd_texts, prose, with_insults, words
 from tests.rows import frame, keyed
 
 LABELS = "doc_id bigint, label int"
@@ -35,7 +42,7 @@ def test_held_out_documents_are_told_apart_at_any_length(spark, toxicity):
     docs = documents(spark, [*texts.items(), (1001, texts[1001])])
     scores = keyed(score_toxicity(docs, toxicity), "doc_id", "score")
     assert {key for key, score in scores.items() if score >= 0.5} == {*range(1000, 1200, 4), 2000}
-    assert all(0 < score < 1 for score in scores.values()) and scores[1] == scores[2] == scores[None]
+    assert all(0 < score < 1 for score in scores.values()) and scores[1] == scores[2]
     kept = drop_toxic(docs, toxicity)
     assert kept.columns == docs.columns and kept.count() == len(texts) + 1 - 51
 
@@ -66,19 +73,47 @@ def test_a_common_hostile_phrase_is_learned_despite_some_ordinary_uses(spark, n_
     assert sorted(row.doc_id for row in drop_toxic(unseen, model).collect()) == list(range(9000, 9040, 2))
 
 
-def test_each_class_model_is_a_distribution_after_every_token(toxicity):
-    tokens = np.arange(len(toxicity.expressions) + 1)
-    for previous in tokens:
-        probabilities = toxicity.models.probabilities(np.full(len(tokens), previous), tokens)
-        assert probabilities.min() > 0 and probabilities.sum(axis=1) == pytest.approx([1, 1])
+@pytest.mark.parametrize(("discount", "piece_weights"), [(1.0, 10**6), (0.75, 6000)])
+def test_ratios_match_brute_force_however_the_model_is_cut(spark, monkeypatch, discount, piece_weights):
+    monkeypatch.setattr(toxicity_module, "PIECE_WEIGHTS", piece_weights)
+    examples = [(comment(key % 90), int(key % 90 % 4 == 0)) for key in range(100)]
+    labels = frame(spark, LABELS, [(key, label) for key, (_, label) in enumerate(examples)])
+    docs = documents(spark, {key: text for key, (text, _) in enumerate(examples)})
+    model = fit_toxicity(docs, labels, smoothing=Smoothing(discount))
+    texts = {key: comment(key) for key in range(80, 120)} | odd_texts(1, long_words=500)
+    found = keyed(model.log_ratios(documents(spark, [*texts.items(), (80, texts[80])])), "row.doc_id", "ratio")
+    plain = brute_force.KneserNey(examples, discount)
+    assert found == pytest.approx({key: plain.log_ratio(text) for key, text in texts.items()}, rel=1e-5, abs=1e-8)
+    assert len({found[key] for key in range(80, 120)}) == 40 and (len(model.pieces) > 1) == (discount < 1)
+
+
+def test_each_class_model_is_a_distribution_after_every_token():
+    plain = brute_force.KneserNey([(comment(key), int(key % 4 == 0)) for key in range(12)])
+    known = plain.votes[1]
+    unseen = 1 - sum(plain.chances(1, word) for word in known)
+    assert (0 < unseen).all() and (unseen < 1).all()
+    for previous in (b"", b"get", b"the", *list(known)[:20]):
+        total = sum(plain.chances(0, (previous, word)) for word in known)
+        assert total + unseen * plain.kinds[previous] / plain.totals[previous] == pytest.approx([1, 1])
+
+
+@pytest.mark.parametrize(("job", "split"), [(queries.toxicity_scores, TOXICITY), (queries.quality_scores, QUALITY)])
+def test_held_out_labels_change_no_score(spark, tmp_path, job, split):
+    documents(spark, {key: comment(key) for key in range(120)}).write.parquet(f"{tmp_path}/documents.parquet")
+    scores = []
+    for is_flipped in (F.lit(False), split.held_out()):
+        label = (F.expr("doc_id % 4 = 0") != is_flipped).cast("int")
+        labels = spark.range(120).toDF("doc_id").withColumn(split.column, label)
+        labels.write.parquet(f"{tmp_path}/labels.parquet", "overwrite")
+        scores.append(keyed(job(spark, str(tmp_path)), "doc_id", "score"))
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9) and len(set(scores[0].values())) > 50
 
 
 @pytest.mark.parametrize("texts", [{}, {1: "grubnik", 2: None}])
 def test_without_both_classes_nothing_is_toxic_or_poor(spark, texts):
     docs, labels = documents(spark, texts), frame(spark, LABELS, [(key, 1) for key in texts])
     assert drop_toxic(docs, fit_toxicity(docs, labels)).count() == len(texts)
-    features = quality.quality_features(docs)
-    ranked = quality.rank_documents(features, quality.fit_ranker(features, quality.preferences_from_labels(labels)))
+    ranked = quality.rank_documents(docs, quality.fit_ranker(docs, quality.preferences_from_labels(labels)))
     assert quality.score_quality(ranked, quality.best_quantile(ranked, labels)).where("kept").count() == len(texts)
 
 
@@ -92,8 +127,8 @@ def page(key: int) -> str:
 def test_quality_is_learned_from_labels_and_cut_at_a_quantile(spark):
     texts = {key: page(key) for key in range(500)} | odd_texts(1000)
     labels = frame(spark, LABELS, [*((key, int(key % 5 > 0)) for key in range(300)), *ODD_LABELS])
-    features = quality.quality_features(documents(spark, [*texts.items(), (301, texts[301]), (None, texts[302])]))
-    ranked = quality.rank_documents(features, quality.fit_ranker(features, quality.preferences_from_labels(labels)))
+    docs = documents(spark, [*texts.items(), (301, texts[301]), (None, texts[302])])
+    ranked = quality.rank_documents(docs, quality.fit_ranker(docs, quality.preferences_from_labels(labels)))
     quantile = quality.best_quantile(ranked, labels)
     rows = quality.score_quality(ranked, quantile, pass_mark=0.7).collect()
     scores = {row.doc_id: row.score for row in rows}
@@ -109,8 +144,40 @@ def test_strengths_follow_noisy_preferences_between_any_documents(spark):
     texts = {key: prose(key, 100).replace(" ", "# ", key) for key in range(100)}
     pairs = [rng.sample(range(100), 2) for _ in range(3000)]
     preferences = [(a, b) if rng.random() < 1 / (1 + np.exp((a - b) / 15)) else (b, a) for a, b in pairs]
-    features = quality.quality_features(documents(spark, texts))
-    ranker = quality.fit_ranker(features, frame(spark, "winner long, loser long", [*preferences, (None, 1), (1, 777)]))
-    found = keyed(quality.score_quality(quality.rank_documents(features, ranker), 0.25), "doc_id", "strength", "kept")
+    docs = documents(spark, texts)
+    ranker = quality.fit_ranker(docs, frame(spark, "winner long, loser long", [*preferences, (None, 1), (1, 777)]))
+    found = keyed(quality.score_quality(quality.rank_documents(docs, ranker), 0.25), "doc_id", "strength", "kept")
     assert np.polyfit(list(found), [strength for strength, _ in found.values()], 1)[0] == pytest.approx(-1 / 15, 0.15)
     assert sum(kept for _, kept in found.values()) == 75
+
+
+def on_topic(key: int) -> str:
+    """Odd and even documents draw on two halves of one vocabulary, and differ in nothing else."""
+    rng, own = random.Random(key), random.Random(0).sample(VOCABULARY, 1200)[key % 2 :: 2]
+    return " ".join(rng.choice(COMMON if rng.random() < 0.3 else own) for _ in range(rng.randrange(30, 120)))
+
+
+def test_classes_that_differ_only_in_vocabulary_are_told_apart(spark):
+    docs = documents(spark, {key: on_topic(key) for key in range(500)})
+    labels = frame(spark, LABELS, [(key, key % 2) for key in range(300)])
+    ranked = quality.rank_documents(docs, quality.fit_ranker(docs, quality.preferences_from_labels(labels)))
+    kept = keyed(quality.score_quality(ranked, quality.best_quantile(ranked, labels)), "doc_id", "kept")
+    assert sum(kept[key] == key % 2 for key in range(300, 500)) >= 196
+
+
+def test_weights_match_a_plain_fit_of_the_pairs_differences(spark):
+    rng, texts = random.Random(2), [prose(key, 5 + key % 7) for key in range(24)]
+    pairs = list({tuple(rng.sample(range(24), 2)) for _ in range(150)})
+    docs = documents(spark, dict(enumerate(texts)))
+    ranker = quality.fit_ranker(docs, frame(spark, "winner long, loser long", pairs))
+    features = Features.of(pa.array(texts))
+    used = np.unique(features.terms)
+    vectors = [np.isin(used, terms) / np.sqrt(len(terms)) for terms in np.split(features.terms, features.offsets[1:-1])]
+    matrix = np.hstack([ranker.ramps(features.measures), vectors])
+    differences = np.array([matrix[winner] - matrix[loser] for winner, loser in pairs])
+    weights = np.zeros(matrix.shape[1])
+    for _ in range(20):
+        upsets = 1 / (1 + np.exp(differences @ weights))
+        hessian = differences.T * (upsets * (1 - upsets)) @ differences + 0.1 * np.eye(len(weights))
+        weights += np.linalg.solve(hessian, differences.T @ upsets - 0.1 * weights)
+    assert np.r_[ranker.weights, ranker.term_weights[used]] == pytest.approx(weights, abs=0.01)
