@@ -1,17 +1,28 @@
-"""Removing paragraphs that repeat, exactly or nearly, anywhere earlier in a corpus."""
+"""Removing paragraphs that repeat, exactly or nearly, anywhere earlier in a corpus.
+
+Lines go first. Passages within and across lines (see ``passages``) are then sought in what is left, so the copy that a
+passage is removed in favour of is one that survives.
+"""
+
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailmark.llm.banding import Banding, bands_for_recall, cluster_texts
+from tailmark.llm.batches import bounded_parts, flat_bytes, run_totals, text_chunks
 from tailmark.llm.documents import KEY, keyed, text_of
 from tailmark.llm.hashing import odd_numbers
-from tailmark.llm.paragraph_bounds import split_paragraphs
-from tailmark.llm.saved import save
+from tailmark.llm.passages import WindowBanding, repeated_passages
+from tailmark.llm.saved import save, save_by_key
 from tailmark.llm.shingle_bags import Bags
 
+# What a word takes in most scripts, which measures a line where no spaces divide it.
+WORD_BYTES = 6
+
 # A byte that UTF-8 never uses, which marks where something was removed.
 _GAP = b"\xff"
 
@@ -22,51 +33,95 @@ def min_hash(bags: Bags, length: int) -> np.ndarray:
     return np.stack([np.minimum.reduceat(hashes * factor, bags.offsets[:-1]) for factor in odd_numbers(0, length)], 1)
 
 
-def repeated_paragraphs(
+def remove_repeated_paragraphs(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
     min_words: int = 20,
     passage_words: int = 50,
-    band_rows: int = 4,
-    recall: float = 0.999,
+    band_rows: tuple[int, int] = (4, 3),
+    recall: tuple[float, float] = (0.999, 0.98),
 ) -> DataFrame:
-    """The paragraphs that repeat an earlier one: ``KEY``, ``doc_id``, ``start``, ``end`` and their ``first`` place.
-
-    A paragraph is a line as long as ``min_words`` words, since shorter lines recur by chance, a repeated passage of
-    about ``passage_words`` or more wherever it stands, or else a whole text (see ``split_paragraphs``). Paragraphs
-    are linked when the exact Jaccard index of their shingles reaches ``threshold``. The first of each connected
-    cluster, by ``doc_id`` and start, is the original, and the others are repeats unless they overlap it. The bands are
-    tuned so that a pair right at the threshold is found with probability ``recall``. The rows of a repeated document
-    do not repeat each other.
-    """
-    n_bands = bands_for_recall(threshold, band_rows, recall)
-    banding = Banding(min_hash, n_bands, band_rows, threshold, shingle_words, weighted=False)
-    texts = keyed(docs, "doc_id", text_of().alias("text"))
-    rows = cluster_texts(texts, split_paragraphs(texts, min_words, passage_words), banding)
-    first = F.min(F.struct(*KEY, "start", "end", "doc_id"))
-    clusters = save(rows.groupBy("cluster").agg(first.alias("first"), F.count("*").alias("count")).where("count > 1"))
-    clustered = clusters.shuffled_to(rows, ["cluster"], spread_by="doc_order")
-    repeats = clustered.where("doc_order != first.doc_order OR doc_digest != first.doc_digest OR start >= first.end")
-    return repeats.select(*KEY, "doc_id", "start", "end", F.col("first").dropFields(*KEY).alias("first"))
+    """Each row's ``doc_id``, its ``text`` without the paragraphs that repeat earlier ones, and ``n_chars_removed``.
 
-
-def remove_repeated_paragraphs(docs: DataFrame, **options: float) -> DataFrame:
-    """Each row's ``doc_id`` and ``text`` without its ``repeated_paragraphs``, and ``n_chars_removed``.
+    A paragraph is a line as long as ``min_words`` words, since shorter ones recur by chance, or any ``passage_words``
+    words in a row. Two are similar when the exact Jaccard index of their shingles reaches ``threshold``. Bands of
+    ``band_rows`` are tuned to find a pair right at the threshold with probability ``recall``; both are given for lines
+    and for passages. The first copy, by ``doc_id`` and start, stays. A text that is not blank and equals an earlier one
+    goes whole, whatever its lines are.
 
     A line of which nothing is left goes with its line break. All else stays as it is, and a null text comes back empty.
+    The rows of a repeated document do not repeat each other.
     """
+    for_lines, for_passages = ((bands_for_recall(threshold, *tuning), tuning[0]) for tuning in zip(band_rows, recall))
+    texts, _, n_bytes = save_by_key(keyed(docs, "doc_id", text_of().alias("text")), KEY)
+    lines = repeated_lines(texts, Banding(min_hash, *for_lines, threshold, shingle_words, weighted=False), min_words)
+    left = _with_spans(texts, lines).withColumns({"n_chars": F.length("text"), "text": _without_lines()}).drop("spans")
+    windows = WindowBanding(passage_words, shingle_words, *for_passages, threshold)
+    passages = repeated_passages(left.select(*KEY, "text").dropDuplicates(KEY), n_bytes, windows)
 
     @F.arrow_udf("string")
     def shortened(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array((_without(text.as_py(), some.as_py()) for text, some in zip(texts, spans)), pa.string())
 
+    affected = F.when(F.col("spans").isNotNull(), F.col("text").cast("binary"))
+    rewritten = _with_spans(left, passages).withColumn("text", F.coalesce(shortened(affected, "spans"), "text"))
+    return rewritten.selectExpr("doc_id", "text", "bigint(n_chars - length(text)) AS n_chars_removed")
+
+
+def repeated_lines(texts: DataFrame, banding: Banding, min_words: int) -> DataFrame:
+    """The lines and whole texts that repeat earlier ones: ``KEY``, ``start``, ``end`` and their ``first`` place.
+
+    Similar lines are linked, and the first of each connected cluster is the original.
+    """
+    schema = f"{texts.drop('text').schema.toDDL()}, start long, end long, text string"
+    lines = cluster_texts(texts, texts.mapInArrow(partial(_long_lines, min_words), schema), banding)
+    whole = ("0L AS start", "bigint(octet_length(text)) AS end", "unhex(sha2(text, 256)) AS cluster")
+    rows = lines.unionByName(save(texts.where(F.col("text").rlike(r"\S")).selectExpr(*KEY, "doc_id", *whole)).rows)
+    place = F.struct(*KEY, "start", "end", "doc_id")
+    firsts = rows.groupBy("cluster").agg(F.min(place).alias("first"), F.count("*").alias("count"))
+    clusters = save(firsts.where("count > 1"))
+    repeats = clusters.shuffled_to(rows, ["cluster"], spread_by="doc_order").where(F.col("first") < place)
+    return repeats.select(*KEY, "doc_id", "start", "end", F.col("first").dropFields(*KEY).alias("first"))
+
+
+def _long_lines(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of ``min_words`` or more, counted by white space or by ``WORD_BYTES``."""
+    for chunk in text_chunks(batches):
+        data, offsets = flat_bytes(chunk["text"])
+        breaks = np.flatnonzero(data == ord("\n"))
+        starts, ends = np.sort(np.r_[offsets[:-1], breaks + 1]), np.sort(np.r_[breaks, offsets[1:]])
+        is_visible = np.append(data > ord(" "), False)
+        opens_word = is_visible & ~np.roll(is_visible, 1)
+        opens_word[starts] = is_visible[starts]
+        word_starts = np.flatnonzero(opens_word)
+        n_words = np.searchsorted(word_starts, ends) - np.searchsorted(word_starts, starts)
+        n_bytes = run_totals(is_visible, np.append(starts, len(is_visible))) + n_words
+        is_long = (n_words > 0) & (np.maximum(n_words, n_bytes // WORD_BYTES) >= min_words)
+
+        starts, ends = starts[is_long], ends[is_long]
+        text, content = np.searchsorted(offsets, starts, "right") - 1, data.tobytes()
+        rows = chunk.drop_columns("text").take(text)
+        rows = rows.append_column("start", starts - offsets[text]).append_column("end", ends - offsets[text])
+        for part in bounded_parts(ends - starts):
+            bounds = zip(starts[part].tolist(), ends[part].tolist())
+            yield rows[part].append_column("text", pa.array([content[start:end] for start, end in bounds], pa.string()))
+
+
+def _with_spans(texts: DataFrame, repeats: DataFrame) -> DataFrame:
     spans = F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")
-    removals = save(repeated_paragraphs(docs, **options).groupBy(*KEY).agg(spans))
-    rows = removals.shuffled_to(keyed(docs, "doc_id", text_of().alias("original")), KEY, "left")
-    affected = F.when(F.col("spans").isNotNull(), F.col("original").cast("binary"))
-    rewritten = rows.withColumn("text", F.coalesce(shortened(affected, "spans"), "original"))
-    return rewritten.selectExpr("doc_id", "text", "bigint(length(original) - length(text)) AS n_chars_removed")
+    return save(repeats.groupBy(*KEY).agg(spans)).shuffled_to(texts, KEY, "left")
+
+
+def _without_lines() -> Column:
+    """``text`` without its ``spans``, which are whole lines or all of it. Each line is given a break to take along."""
+    starts = "array_prepend(transform(spans, span -> span[1] + 1), 0L)"
+    ends = "array_append(transform(spans, span -> span[0]), len(data))"
+    pieces = f"zip_with({starts}, {ends}, (first, last) -> string(substring(data, first + 1, last - first)))"
+    joined = f"transform(array(binary(text || chr(10))), data -> concat_ws('', {pieces}))"
+    shortened = f"transform({joined}, rest -> left(rest, len(rest) - 1))[0]"
+    is_copy = "array_contains(spans, array(0L, octet_length(text)))"
+    return F.expr(f"CASE WHEN spans IS NULL THEN text WHEN {is_copy} THEN '' ELSE {shortened} END")
 
 
 def _without(text: bytes | None, spans: list[list[int]] | None) -> bytes | None:

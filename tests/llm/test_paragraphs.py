@@ -1,7 +1,8 @@
+from tailmark.llm import queries
 from tailmark.llm.paragraphs import remove_repeated_paragraphs
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, odd_texts, prose
-from tests.rows import keyed
+from tests.rows import keyed, plan_of
 
 
 def test_repeated_lines_go_as_brute_force_says(spark):
@@ -37,6 +38,31 @@ def test_passages_pasted_into_running_text_go(spark):
         assert len(rest.split()) <= 24
 
 
+def test_near_copies_inside_lines_go_as_brute_force_says(spark, tmp_path):
+    def around(key: int, *passages: str) -> str:
+        fenced = [f"a{key}x{n} {passage} z{key}x{n}" for n, passage in enumerate(passages)]
+        return " ".join(f"{prose(9000 + 9 * key + n, 60 + key % 97)} {passage}" for n, passage in enumerate(fenced))
+
+    edits = {40: [], 46: [], 60: [30], 61: [2], 62: [20, 40], 150: [20, 80, 140], 400: [200], 401: range(0, 401, 15)}
+    texts = {size: around(size, prose(size, size)) for size in edits}
+    texts |= {1000 + size: around(1000 + size, edited(prose(size, size), *edits[size])) for size in edits}
+    texts |= {2000: around(2000, prose(7, 70), edited(prose(7, 70), 35)), 1: around(1, prose(400, 55))}
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.paragraph_dedup(spark, str(tmp_path))
+    found = {key: text.split() for key, text in keyed(result, "doc_id", "text").items()}
+    assert found == brute_force.without_repeated_passages(texts)
+    n_removed = {key: n for key, text in texts.items() if (n := len(text.split()) - len(found[key]))}
+    assert n_removed == {400: 55, 1046: 46, 1060: 60, 1061: 58, 1150: 150, 1400: 400, 2000: 70}
+    assert plan_of(result).count("Exchange hashpartitioning") <= 2
+
+
+def test_a_passage_stays_if_its_first_copy_goes_with_a_line(spark):
+    line, passage = prose(1, 900), prose(2, 60)
+    texts = {1: line, 2: f"{line} {passage}", 3: f"{prose(3)} A {passage} B {prose(4)}", 4: f"C {passage} D {prose(5)}"}
+    found = keyed(remove_repeated_paragraphs(documents(spark, texts)), "doc_id", "text")
+    assert found == texts | {2: "", 4: f"C  D {prose(5)}"}
+
+
 def periodic(period: int, n_words: int) -> str:
     return " ".join(f"p{period}w{place % period}" for place in range(n_words))
 
@@ -74,8 +100,9 @@ def test_lines_without_spaces_and_short_whole_texts_go(spark):
     short, padded = f"{prose(1, 6)}\n{prose(2, 5)}", f"{' ' * 200}Next"
     firsts = [f"{prose(3, 30)}\n{unspaced}\n{padded}", prose(4, 9), short, " \n"]
     copies = [f"{unspaced}\n{padded}\n{prose(5, 30)}", prose(4, 9), short, " \n", f"{prose(4, 9)}\n{prose(6, 30)}"]
-    found = keyed(remove_repeated_paragraphs(documents(spark, dict(enumerate(firsts + copies)))), "doc_id", "text")
-    assert found == dict(enumerate([*firsts, f"{padded}\n{prose(5, 30)}", "", "", *copies[3:]]))
+    docs = documents(spark, dict(enumerate([*firsts, *copies, copies[-1]])))
+    found = keyed(remove_repeated_paragraphs(docs), "doc_id", "text")
+    assert found == dict(enumerate([*firsts, f"{padded}\n{prose(5, 30)}", "", "", *copies[3:], ""]))
 
 
 def test_no_documents_give_no_rows(spark):
