@@ -4,44 +4,49 @@ Unit vectors of cosine t or more are within squared distance 2 - 2t. After a ran
 evenly, the coordinates are cut into blocks, and some block must hold no more than its share. So pairs are sought by a
 range join in each low-dimensional block, and verified on the original vectors.
 
-Rotated coordinates are rounded to integers, with the radius widened to cover the rounding. All tasks then agree exactly
-on the first block in which a pair is close, and only that block counts the pair, so pairs are never listed or shuffled.
+The vectors are hashed into parts, and each pair of parts is a tile that does the range joins of all blocks. So a vector
+is shipped once per part, and not once per block and neighbouring cell as a grid over the cluster would have it.
+Rotated coordinates are rounded to integers, with the radius widened to cover the rounding. That makes it exact which
+block is the first in which a pair is close, and only that block counts the pair, so pairs are never listed or shuffled.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailmark.functions.arrays import as_lists, as_matrix
-from tailmark.llm.batches import as_ragged, as_structs, offsets_of, whole_groups
+from tailmark.functions.arrays import as_matrix
+from tailmark.llm.batches import whole_groups
 from tailmark.llm.components import connected_components, least_linked
 from tailmark.llm.saved import save
-from tailmark.llm.tiles import TILE, Roles, assign_tiles, gather_tiles
+from tailmark.llm.tiles import TILE, Roles, gather_tiles
+from tailmark.runtime import task_count
+
+# One side of a tile has about this many components, unless its rows are given. A task needs some 25 bytes for each.
+TILE_VALUES = 2**23
 
 # The length of a unit vector in integer coordinates. Squared distances stay exact in single precision.
 UNIT = 1024
 
-_CELL = ["width", "block", "cell"]
-_PLACED = "code array<short>, cells array<struct<width: long, block: long, cell: long, is_host: boolean>>"
 _STRIP_ROWS = 64
 _VERIFIED_VALUES = 2**19
 
 
 def embedding_groups(
-    embeddings: DataFrame, threshold: float = 0.9, block_size: int = 8, tile_rows: int = 8192
+    embeddings: DataFrame, threshold: float = 0.9, block_size: int = 8, tile_rows: int | None = None
 ) -> DataFrame:
     """Each row's ``vec_id``, ``n_links`` to other rows, ``component_id`` (the least id that links reach) and ``kept``.
 
     Rows are linked exactly when the cosine of their ``embedding``, in double precision, is at least ``threshold``.
     Vectors that are null, empty, zero, or hold a null or non-finite value link with nothing, and vectors of different
     lengths do not link. Equal vectors are compared once and counted as often as they occur, repeated rows too. A null
-    id comes after all others. A task holds a few times ``tile_rows`` vectors, however crowded their cell is.
+    id comes after all others. Vectors of any length are compared whole, other columns are ignored, and an empty table
+    gives no rows. A task holds about twice ``tile_rows`` vectors, however alike they are.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must be between 0 and 1.")
@@ -51,12 +56,7 @@ def embedding_groups(
     distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("count"))
     nodes = save(distinct.where("vector IS NOT NULL").withColumn("node", F.monotonically_increasing_id()))
 
-    grid_bits = max((nodes.n_rows // tile_rows).bit_length(), 2)
-    points = nodes.rows.drop("first")
-    place = partial(_place, threshold, block_size, grid_bits)
-    placed = save(points.mapInArrow(place, f"{points.schema.toDDL()}, {_PLACED}")).rows
-    load = F.when(F.col("is_host"), 0.5).otherwise(0.25) / tile_rows
-    tiles = gather_tiles(assign_tiles(placed.select("*", F.inline("cells")).drop("cells"), _CELL, load), _CELL)
+    tiles = vector_tiles(nodes.rows.drop("first"), tile_rows)
     found = save(tiles.mapInArrow(partial(_join_tiles, threshold, block_size), "node long, other long, n_links long"))
 
     components = connected_components(found.rows)
@@ -75,49 +75,38 @@ def embedding_groups(
     )
 
 
+def vector_tiles(nodes: DataFrame, tile_rows: int | None = None) -> DataFrame:
+    """The ``vector`` of each ``node``, copied to one tile for each part of the vectors of its ``width``.
+
+    There are as few parts as a task's memory allows, or as many as give every core a tile.
+    """
+    rows = nodes.withColumns({"width": F.size("vector"), "is_host": F.lit(True)})
+    side = F.lit(tile_rows) if tile_rows else F.greatest(TILE_VALUES / F.col("width"), F.lit(1))
+    for_cores = F.least(F.lit(math.ceil(math.sqrt(2 * task_count(nodes.sparkSession)))), F.count("*") / _STRIP_ROWS)
+    parts = save(rows.groupBy("width").agg(F.ceil(F.greatest(F.count("*") / side, for_cores)).alias("host_parts")))
+    assigned = parts.attach(rows, ["width"], spread_by="node").withColumn("probe_parts", F.col("host_parts"))
+    return gather_tiles(assigned, ["width"]).where("host_part <= probe_part")
+
+
 def _squared_radius(threshold: float, width: int) -> float:
     """Rounding moves each coordinate of a difference by 1 at most."""
     return (UNIT * np.sqrt(2 - 2 * threshold) + np.sqrt(width)) ** 2 + 1
 
 
-def _place(
-    threshold: float, block_size: int, grid_bits: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Add each vector's rotated integer ``code``, padded to whole blocks, and the grid ``cells`` that it goes to."""
-    rotations = {}
-    for batch in batches:
-        widths = batch["vector"].value_lengths().to_numpy()
-        for width in np.unique(widths).tolist():
-            rows, n_blocks = batch.filter(widths == width), -(-width // block_size)
-            if width not in rotations:
-                rotations[width] = np.linalg.qr(np.random.RandomState(0).randn(n_blocks * block_size, width)).Q.T
-            vectors = _scaled(as_matrix(rows["vector"]))
-            codes = np.rint(UNIT * vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ rotations[width])
-            budget = _squared_radius(threshold, codes.shape[1]) / n_blocks
-            spread = NormalDist(0, UNIT / np.sqrt(codes.shape[1]))
-            point, cell, is_host = _cells(codes.reshape(-1, block_size), budget, spread, grid_bits)
-            cells = as_structs(width=np.full(len(cell), width), block=point % n_blocks, cell=cell, is_host=is_host)
-            coded = rows.append_column("code", as_lists(codes.astype(np.int16)))
-            yield coded.append_column("cells", as_ragged(offsets_of(np.bincount(point // n_blocks)), cells))
-
-
-def _cells(points: np.ndarray, budget: float, spread: NormalDist, grid_bits: int) -> tuple[np.ndarray, ...]:
-    """A point is a host in its own cell, and a guest in each later cell that is within the budget of it.
-
-    The grid has ``2 ** grid_bits`` cells, cut at the quantiles that a rotated coordinate is expected to have.
-    """
-    point, home = np.arange(len(points)), np.zeros(len(points), np.int64)
-    cell, spent = home, np.zeros(len(points))
-    for axis, values in enumerate(points.T):
-        n_levels = 2 ** len(range(axis, grid_bits, points.shape[1]))
-        cuts = np.array([-np.inf, *(spread.inv_cdf(level / n_levels) for level in range(1, n_levels)), np.inf])
-        gaps = values[:, None] - np.clip(values[:, None], cuts[:-1], cuts[1:])
-        costs = spent[:, None] + (gaps**2)[point]
-        entry, level = np.nonzero(costs <= budget)
-        point, cell, spent = point[entry], cell[entry] * n_levels + level, costs[entry, level]
-        home = home * n_levels + np.searchsorted(cuts, values, "right") - 1
-    is_later = cell >= home[point]
-    return point[is_later], cell[is_later], (cell == home[point])[is_later]
+@cache
+def _rotation(width: int, padded_width: int) -> np.ndarray:
+    return np.linalg.qr(np.random.RandomState(0).randn(padded_width, width)).Q.T
+
+
+def _codes(vectors: np.ndarray, block_size: int) -> np.ndarray:
+    """The rotated unit vectors in integer coordinates, by block."""
+    width = vectors.shape[1]
+    codes, step = np.empty((len(vectors), width + -width % block_size), np.float32), _VERIFIED_VALUES // width + 1
+    for part in (slice(first, first + step) for first in range(0, len(vectors), step)):
+        scaled = _scaled(vectors[part])
+        units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+        codes[part] = np.rint(UNIT * units @ _rotation(width, codes.shape[1]))
+    return codes.reshape(len(vectors), -1, block_size)
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -128,7 +117,7 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
 
 def _join_tiles(threshold: float, block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each vector with links in a tile: how many, and an ``other`` vector that stands for its component there."""
-    for rows, tile_offsets in whole_groups(batches, [*_CELL, *TILE]):
+    for rows, tile_offsets in whole_groups(batches, ["width", *TILE]):
         for start, stop in pairwise(tile_offsets):
             tile = rows.slice(start, stop - start)
             node, copies = tile["node"].to_numpy(), tile["count"].to_numpy()
@@ -141,13 +130,14 @@ def _join_tiles(threshold: float, block_size: int, batches: Iterator[pa.RecordBa
 
 
 def _links(tile: pa.RecordBatch, threshold: float, block_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The tile's linked pairs for which its block is the first close one, a bounded number at a time."""
-    roles, block, vectors = Roles.of(tile), tile["block"][0].as_py(), as_matrix(tile["vector"])
-    codes = as_matrix(tile["code"]).astype(np.float32).reshape(len(tile), -1, block_size)
+    """The tile's linked pairs, each from the first block in which it is close, a bounded number at a time."""
+    roles, vectors = Roles.of(tile), as_matrix(tile["vector"])
+    roles, codes = roles._replace(is_host=roles.hosts_here), _codes(vectors, block_size)
     squared_radius = _squared_radius(threshold, codes[0].size)
     budget = np.float32(squared_radius // codes.shape[1])
     n_pairs = max(_VERIFIED_VALUES // codes[0].size, 1)
-    for candidates in _range_join(codes[:, block], roles, budget):
+    joined = ((at, found) for at in range(codes.shape[1]) for found in _range_join(codes[:, at], roles, budget))
+    for block, candidates in joined:
         for first in range(0, candidates.shape[1], n_pairs):
             hosts, probes = candidates[:, first : first + n_pairs]
             differences = codes[hosts] - codes[probes]

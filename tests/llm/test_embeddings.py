@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from tailmark.llm.embeddings import embedding_groups
+from tailmark.llm import queries
+from tailmark.llm.embeddings import embedding_groups, vector_tiles
 from tests.llm import brute_force
 from tests.llm.corpora import with_clashes
 from tests.rows import frame, keyed, rows_of
@@ -33,5 +34,18 @@ def test_odd_vectors_and_ids(spark):
     assert rows_of(groups) == sorted(alone + linked, key=repr)
 
 
+def test_the_job_links_a_cosine_of_exactly_the_threshold(spark, tmp_path):
+    vectors = [(1, [1, 0, 0, 0]), (2, [9, 3, 3, 1]), (3, [9, -3, -3, -1.00001])]
+    frame(spark, SCHEMA, vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
+    groups = queries.embedding_duplicates(spark, str(tmp_path))
+    assert rows_of(groups) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
+@pytest.mark.parametrize("width", [64, 768])
+def test_a_vector_is_copied_once_per_part_whatever_its_width(spark, width):
+    nodes = spark.range(1000).selectExpr("id AS node", f"array_repeat(float(id), {width}) AS vector")
+    assert rows_of(vector_tiles(nodes, tile_rows=100).groupBy("node").count().select("count").distinct()) == [(10,)]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embedding_groups(frame(spark, SCHEMA, [])).collect() == []
