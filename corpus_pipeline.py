@@ -2,8 +2,9 @@
 
 Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT``. ``DATA_DIR`` holds ``documents``, ``labels`` and ``benchmark``.
 
-Null texts count as empty and pass through as null. Of repeated rows one stays, like any other copies. An empty table
-stays empty. Extra columns pass through every stage, except that the last replaces one named ``copy``.
+Null texts count as empty and pass through as null, and a text of any length is judged whole. Of repeated rows one
+stays, like any other copies, and among copies the least id. An empty table stays empty. Extra columns pass through
+every stage, except that the last replaces one named ``copy``.
 """
 
 import argparse
@@ -16,9 +17,11 @@ from tailmark.llm.mixing import mix_sources, repeating_weights
 from tailmark.llm.near_duplicates import drop_near_duplicates
 from tailmark.llm.personal_data import fit_span_model, redact_personal_data
 from tailmark.llm.queries import SOURCE_WEIGHTS
-from tailmark.llm.tables import TOXICITY, read_corpus_table
+from tailmark.llm.tables import TOXICITY, read_corpus_table, tables_digest
 from tailmark.llm.toxicity import drop_toxic, fit_toxicity
 from tailmark.runtime import build_session, output_folder
+from tailmark.sources import folders
+from tailmark.sources.files import is_complete, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,16 +66,30 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the documents in ``sf_dir``, and return the mix.
 
     Each stage's result is written as Parquet under its name, in ``output`` or else a new folder in the shared one, and
-    read again by the next. Results that are already there are never overwritten: the run fails instead.
+    read again by the next. A run into the same ``output`` goes on after the last stage that was committed. If the
+    input tables have changed since, it fails instead, and overwrites nothing.
     """
     folder = output_folder(spark, output)
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_corpus_table(spark, sf_dir, "documents", "source")
+    read_corpus_table(spark, sf_dir, "labels", TOXICITY.column)
+    read_corpus_table(spark, sf_dir, "benchmark")
+    _claim(spark, folder, [tables_digest(spark, sf_dir, "documents", "labels", "benchmark"), *dict(STAGES)])
+    is_done = True
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        if not (is_done := is_done and is_complete(spark, f"{folder}/{name}")):
+            write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
+def _claim(spark: SparkSession, folder: str, inputs: list) -> None:
+    """Note what the folder's results are made from, unless it holds results that were made from something else."""
+    if folders.read_note(spark, f"{folder}/_inputs") != inputs:
+        if not dict(STAGES).keys().isdisjoint(folders.names_in(spark, folder)):
+            raise FileExistsError(f"{folder} holds the results of other inputs; choose a new folder.")
+        folders.write_note(spark, f"{folder}/_inputs", inputs)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir")

@@ -12,7 +12,8 @@ from tailmark.llm import queries, queries_sql
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, odd_texts, prose, with_insults
-from tests.rows import frame, keyed
+from tests.rows import data_files, frame, keyed
+from tests.stops import stopped_before_writing
 
 TOXIC = range(0, 200, 5)
 
@@ -51,8 +52,12 @@ def corpus(spark, texts, tmp_path_factory) -> str:
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), [*texts.items(), (3, texts[3])])
 
 
-def test_every_stage_takes_effect_and_clean_documents_stay(spark, texts, corpus, tmp_path):
+def test_every_stage_takes_effect_across_a_stop_and_clean_documents_stay(spark, texts, corpus, tmp_path):
+    with stopped_before_writing(corpus_pipeline, "decontamination"):
+        corpus_pipeline.run(spark, corpus, str(tmp_path))
+    committed = data_files(tmp_path)
     mixed = corpus_pipeline.run(spark, corpus, str(tmp_path))
+    assert committed and committed < data_files(tmp_path)
     columns, left = spark.read.parquet(f"{corpus}/documents.parquet").columns, sorted([*texts, 3])
     for (name, _), dropped in zip(corpus_pipeline.STAGES, [TOXIC, [3, 201, 202, 211], [204], []]):
         written = spark.read.parquet(f"{tmp_path}/{name}")
@@ -66,8 +71,16 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, texts, corpus,
     assert words["1"] == pytest.approx(2 * words["0"], abs=130) and mixed.columns == [*columns, "copy"]
 
 
-def test_no_documents_give_an_empty_mix(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+def test_no_documents_give_an_empty_mix_that_other_inputs_do_not_resume(spark, corpus, tmp_path):
+    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []), f"{tmp_path}/out").collect() == []
+    with pytest.raises(FileExistsError, match="other inputs"):
+        corpus_pipeline.run(spark, corpus, f"{tmp_path}/out")
+
+
+def test_a_missing_column_fails_before_the_first_stage(spark, tmp_path):
+    documents(spark, {1: "text"}).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="lacks required columns: source"):
+        corpus_pipeline.run(spark, str(tmp_path))
 
 
 def test_reports_carry_the_digests_of_what_was_found(spark, texts, corpus):
