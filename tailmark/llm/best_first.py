@@ -83,7 +83,7 @@ def best_documents(lists: ImpactLists, queries: Queries, floors: np.ndarray, top
         query, start, end, _, pivot = frontier[chosen].T
         edges = np.column_stack([start, pivot, pivot + 1, end])
         bounds, pivots = lists.bounds(queries, query, edges)
-        sides = [np.column_stack([query, edges[:, side : side + 2], bounds[:, side], pivots[:, side]]) for side in (0, 2)]
+        sides = [np.column_stack([query, edges[:, at : at + 2], bounds[:, at], pivots[:, at]]) for at in (0, 2)]
         frontier = np.concatenate([np.delete(frontier, chosen, axis=0), *sides])
 
         scored = np.column_stack([query, pivot, bounds[:, 1]])

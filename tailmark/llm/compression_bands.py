@@ -1,8 +1,8 @@
 """Quality rules on how well a text compresses: repetitive text compresses too well, and noise too badly.
 
-A *ratio* is the size under Zstandard over the size in UTF-8. It falls with the length of a text, so a whole text is held
-to the band of ratios for its length. Its chunks all have one length and one band, and they expose a text whose padding
-and noise cancel out in the whole. Texts are read once; bands are fitted and applied on the small table of measures.
+A *ratio* is the size under Zstandard over the size in UTF-8. It falls with the length of a text, so a whole text is
+held to the band of ratios for its length. Its chunks all have one length and one band, and they expose a text whose
+padding and noise cancel out in the whole. Texts are read once; bands are fitted and applied on a table of measures.
 """
 
 from typing import NamedTuple
@@ -124,7 +124,8 @@ def fit_bands(
     wholes = texts.select(F.round(_step(F.col("n_bytes"))).cast("int"), "ratio", F.lit(_VOTES_PER_TEXT))
     chunks = texts.select(F.size("chunks").alias("n"), F.explode("chunks").alias("size"))
     chunks = chunks.selectExpr(str(_OF_CHUNKS), f"size / {CHUNK_BYTES}", f"{_VOTES_PER_TEXT} div n")
-    binned = wholes.union(chunks).toDF("step", "ratio", "votes").withColumn("bin", F.round(F.col("ratio") * _BINS_PER_UNIT))
+    binned = wholes.union(chunks).toDF("step", "ratio", "votes")
+    binned = binned.withColumn("bin", F.round(F.col("ratio") * _BINS_PER_UNIT))
     histograms = binned.groupBy("step", "bin").agg(F.sum("votes")).toArrow().sort_by("bin")
     steps, bins, votes = (column.to_numpy() for column in histograms.columns)
 

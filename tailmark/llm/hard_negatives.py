@@ -75,8 +75,9 @@ def mine_hard_negatives(
     unbounded = f"array(struct(0 AS place, vec_id, 0L AS score, -{_HIGHEST} AS low, {_HIGHEST} AS high))"
     positives = best_in_bands(rows.withColumn("bands", F.expr(f"IF(is_host, {unbounded}, NULL)")), True, n_positives)
     low, high = (F.col("score").cast("decimal(19, 0)") * percent / 100 for percent in band_percent)
-    band = F.struct("place", "vec_id", "score", F.ceil(low).cast("long").alias("low"), F.floor(high).cast("long").alias("high"))
-    bands = save(positives.where("score >= 0").groupBy(F.col("anchor").alias("node")).agg(F.collect_list(band).alias("bands")))
+    limits = F.ceil(low).cast("long").alias("low"), F.floor(high).cast("long").alias("high")
+    by_anchor = positives.where("score >= 0").groupBy(F.col("anchor").alias("node"))
+    bands = save(by_anchor.agg(F.collect_list(F.struct("place", "vec_id", "score", *limits)).alias("bands")))
     banded = bands.attach(rows, ["node"], "left").withColumn("is_host", F.col("bands").isNotNull())
     return best_in_bands(banded, False, n_negatives).selectExpr(
         "anchor_id",
@@ -117,7 +118,7 @@ def _best_rows(
     high: np.ndarray,
     n: int,
 ) -> np.ndarray:
-    """Rows of band, probe and score for each band's best ``n``. Probes come in tie order, so a later one must be better."""
+    """Rows of band, probe and score for each band's best ``n``. Probes come in the order that breaks ties."""
     found, low, firsts, first = np.empty((0, 3), np.int64), low.copy(), band_offsets[:-1], 0
     while first < len(probes):
         run = slice(first, first := first + min(max(first, 4 * n), RUN_ROWS))
@@ -127,7 +128,8 @@ def _best_rows(
         score = summaries.scores(anchors[anchor], probe)
         n_bands = np.diff(band_offsets)[anchor] * (score >= floor[anchor])
         band, probe, score = ranges(firsts[anchor], n_bands), np.repeat(probe, n_bands), np.repeat(score, n_bands)
-        found = np.concatenate([found, np.column_stack([band, probe, score])[(low[band] <= score) & (score <= high[band])]])
+        is_inside = (low[band] <= score) & (score <= high[band])
+        found = np.concatenate([found, np.column_stack([band, probe, score])[is_inside]])
         best, places = leading(found[:, 0], n, -found[:, 2], found[:, 1])
         found = found[best]
         full, _, lowest = found[places == n - 1].T

@@ -76,7 +76,8 @@ def search(
         return _search_segment(rows, top_k, scoring, n_docs, n_terms)
 
     def found_in(segments: DataFrame, floored: DataFrame) -> DataFrame:
-        wanted = floored.groupBy("block", "term").agg(F.collect_list(F.struct("query", "weight", "floor")).alias("uses"))
+        use = F.struct("query", "weight", "floor")
+        wanted = floored.groupBy("block", "term").agg(F.collect_list(use).alias("uses"))
         work = spread(save(wanted).attach(segments, ["term"], spread_by="segment"), "segment", "block")
         return work.groupBy("segment", "block").applyInArrow(search_segment, _FOUND)
 

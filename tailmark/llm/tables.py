@@ -1,10 +1,12 @@
 """The tables of a corpus folder, and which of its labels are held out from training."""
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailmark.sources.file_sets import FileSet
 from tailmark.sources.tables import require_columns
 
 COLUMNS = {
@@ -22,6 +24,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *further: s
     return require_columns(table, [*COLUMNS[name], *further], f"Table {name}")
 
 
+def tables_digest(spark: SparkSession, data_dir: str, *names: str) -> int:
+    """A hash of the paths, sizes and times of the tables' files, which changes when any of them is written again."""
+    listings = [FileSet(spark, f"{data_dir}/{name}.parquet", [""]).listing() for name in names]
+    return reduce(DataFrame.union, listings).agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+
+
 class Split(NamedTuple):
     """A column of ``labels``, and the fold of documents, by the CRC-32 of their ids, that is kept for evaluation."""
 

@@ -32,7 +32,8 @@ def test_counts_and_ratios_match_brute_force(spark):
     texts = {key: "".join(draw.choices(pieces, k=key)) for key in range(300)} | odd_texts(1000) | {None: "a a a a"}
     judged = judge_documents(measure_documents(documents(spark, [*texts.items(), (7, texts[7])])), Bands.wide())
     assert keyed(judged, "doc_id", *COUNTS) == {key: brute_force.text_counts(text) for key, text in texts.items()}
-    ratios = {key: len(zstandard.compress(text.encode())) / len(text.encode()) if text else None for key, text in texts.items()}
+    encoded = {key: (text or "").encode() for key, text in texts.items()}
+    ratios = {key: len(zstandard.compress(data)) / len(data) if data else None for key, data in encoded.items()}
     assert keyed(judged, "doc_id", "ratio") == ratios and judged.count() == len(texts) + 1
 
 

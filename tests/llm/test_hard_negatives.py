@@ -20,7 +20,8 @@ def test_negatives_match_brute_force(spark, width, tile_rows):
     matrix = rng.normal(0.05, 0.1, (600, width))
     matrix[::3] = matrix[0]
     rows = list(zip(rng.permutation(600).tolist(), matrix.tolist(), rng.choice(list("aaabcd"), 600).tolist()))
-    found = mine_hard_negatives(with_clashes(frame(spark, SCHEMA, rows)), F.expr("vec_id % 10 = 0"), tile_rows=tile_rows)
+    embeddings = with_clashes(frame(spark, SCHEMA, rows))
+    found = mine_hard_negatives(embeddings, F.expr("vec_id % 10 = 0"), tile_rows=tile_rows)
     expected = brute_force.hard_negatives(rows, lambda key: key % 10 == 0)
     assert rows_of(found) == expected and len(expected) > 1000
 
@@ -35,7 +36,7 @@ def test_odd_rows_and_the_edges_of_the_band(spark):
     others = [row(key, score, "b") for key, score in [(4, 101), (None, 100), (5, 100), (6, 80), (6, 80), (7, 79)]]
     rows = [*anchors, *positives, *others, row(8, 0, "b"), row(9, -9, "b"), row(10, 90, None), *unusable]
     found = mine_hard_negatives(frame(spark, SCHEMA, rows), F.col("vec_id") == 0)
-    in_band = [(0, 1, rank, key, 100, score) for rank, key, score in [(1, 5, 100), (2, None, 100), (3, 6, 80), (4, 6, 80)]]
+    in_band = [(0, 1, 1, 5, 100, 100), (0, 1, 2, None, 100, 100), (0, 1, 3, 6, 100, 80), (0, 1, 4, 6, 100, 80)]
     assert rows_of(found) == [*in_band, (0, 2, 1, 8, 0, 0)]
 
 
@@ -45,7 +46,8 @@ def test_no_vectors_give_no_rows(spark):
 
 def test_the_job_mines_the_whole_table(spark, sample):
     table = parquet.read_table(f"{sample}/embeddings.parquet", columns=["vec_id", "embedding", "label"])
-    expected = brute_force.hard_negatives([tuple(row.values()) for row in table.to_pylist()], lambda key: key % 100 == 0)
+    rows = [tuple(row.values()) for row in table.to_pylist()]
+    expected = brute_force.hard_negatives(rows, lambda key: key % 100 == 0)
     assert rows_of(queries.hard_negatives(spark, sample)) == expected
 
 

@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -21,8 +23,8 @@ def test_rankings_match_brute_force(spark, tmp_path, session_options, broadcasts
     """Two indexes in one folder, a third of their documents copies that tie, and queries in several blocks."""
     texts = [(key * 7 % 601, prose(key if key % 3 else 0, 5 + key % 3 * key % 90)) for key in range(600)]
     texts += [*odd_texts(1000).items(), (None, prose(0, 5)), (None, "Zebra"), (2000, "ZEBRA!"), (2000, "ZEBRA!")]
-    asked = [(key, prose(key, 1 + key)) for key in range(30)] * 2
-    asked += [(40, prose(0, 5)), (41, None), (42, "?!"), (43, "unheard"), (None, "zebra zebra Öl öl"), (44, prose(9, 9000))]
+    asked = [(key, prose(key, 1 + key)) for key in range(30)] * 2 + [(44, prose(9, 9000))]
+    asked += [(40, prose(0, 5)), (41, None), (42, "?!"), (43, "unheard"), (None, "zebra zebra Öl öl")]
     for number, half in enumerate([texts[::2], texts[1::2]]):
         index = build_index(documents(spark, half).repartition(3))
         index.withColumn("segment", index.segment - index.segment % 16 + number).write.parquet(str(tmp_path), "append")
@@ -44,7 +46,7 @@ def test_the_job_matches_its_sql(spark, sample):
 def test_sparse_tables_give_every_range_maximum():
     offsets = offsets_of([33, 16, 16, 5, 1])
     values = np.random.default_rng(0).integers(0, 1000, offsets[-1])
-    spans = [(a, b) for low, high in zip(offsets, offsets[1:]) for a in range(low, high + 1) for b in range(a, high + 1)]
+    spans = [(a, b) for low, high in pairwise(offsets) for a in range(low, high + 1) for b in range(a, high + 1)]
     found = RangeMaxima(values, offsets).between(*np.array(spans).T)
     assert found.tolist() == [values[a:b].max(initial=0) for a, b in spans]
 
