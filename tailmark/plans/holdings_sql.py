@@ -101,6 +101,7 @@ compared AS (
   FROM later FULL JOIN earlier USING (cik, qtr, prev_qtr, ticker))
 SELECT cik, qtr, ticker, prev_qtr,
        CASE WHEN is_opened THEN 'opened' WHEN is_closed THEN 'closed' WHEN is_unknown THEN 'unknown'
-            WHEN share_change > 1e-6 THEN 'added' WHEN share_change < -1e-6 THEN 'trimmed' ELSE 'unchanged' END AS action,
+            WHEN share_change > 1e-6 THEN 'added' WHEN share_change < -1e-6 THEN 'trimmed'
+            ELSE 'unchanged' END AS action,
        shares, share_change, market_value, value_change
 FROM compared"""

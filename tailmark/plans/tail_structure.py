@@ -27,7 +27,9 @@ def portfolio_diversification(spark: SparkSession, data_dir: str, level: float =
     return tail_structure.diversification(current_scenarios(spark, data_dir), level)
 
 
-def index_hedge(spark: SparkSession, data_dir: str, level: float = DEFAULT_LEVEL, index: str = MARKET_INDEX) -> DataFrame:
+def index_hedge(
+    spark: SparkSession, data_dir: str, level: float = DEFAULT_LEVEL, index: str = MARKET_INDEX
+) -> DataFrame:
     """Size each portfolio's hedge in an index, and show its value at risk and expected shortfall without and with it.
 
     ``hedge_notional`` is the dollars of the index to sell, or to buy if it is negative.

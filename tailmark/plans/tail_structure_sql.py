@@ -15,7 +15,8 @@ parts AS (
          avg(exposure * coalesce(ret, 0)) FILTER (place <= n_tail) AS es_part
   FROM ({per_factor(_EXPOSURE)}) JOIN pnl USING (cik) LEFT JOIN home USING (factor, trade_date) GROUP BY ALL)
 FROM parts UNION ALL
-SELECT cik, 'Residual', NULL, var - sum(var_part), es - sum(es_part) FROM parts JOIN risk USING (cik) GROUP BY cik, var, es"""
+SELECT cik, 'Residual', NULL, var - sum(var_part), es - sum(es_part)
+FROM parts JOIN risk USING (cik) GROUP BY cik, var, es"""
 
 PORTFOLIO_DIVERSIFICATION = f"""
 WITH {RISK},
@@ -42,6 +43,7 @@ sized AS (
 series AS (
   SELECT cik, list_sort(list(pnl)) AS baseline, list_sort(list(pnl - hedge_ratio * move)) AS hedged
   FROM used JOIN sized USING (cik) GROUP BY cik)
-SELECT cik, n_dates, hedge_ratio, hedge_notional, baseline[k + 1] AS baseline_var, list_avg(baseline[:k]) AS baseline_es,
+SELECT cik, n_dates, hedge_ratio, hedge_notional,
+       baseline[k + 1] AS baseline_var, list_avg(baseline[:k]) AS baseline_es,
        hedged[k + 1] AS hedged_var, list_avg(hedged[:k]) AS hedged_es
 FROM sized JOIN series USING (cik)"""

@@ -42,7 +42,7 @@ class PanelStore:
     root: str
 
     def write(self, panel: DataFrame, versions: Versions | None = None) -> None:
-        """Replace both trees by a checkpointed panel. Without ``versions``, hashes of each date's rows serve as such."""
+        """Replace both trees by a checkpointed panel. By default, ``versions`` are hashes of each date's rows."""
         self._note("versions", {})
         versions, _ = concurrently(
             self.spark,

@@ -92,7 +92,7 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     if skipped := records.skipped().first():
         raise ValueError(f"{skipped.file} is not a price matrix: {skipped.reason}.")
     rows = records.rows("header", F.when(is_first, 0).otherwise(F.size("header") - 1).alias("date_at"))
-    dated = rows.select(_as_date(cell_text(F.get("cells", "date_at"))).alias("trade_date"), "date_at", "header", "cells")
+    dated = rows.withColumn("trade_date", _as_date(cell_text(F.get("cells", "date_at"))))
     cells = dated.select("trade_date", "date_at", F.posexplode(F.arrays_zip("header", "cells")))
     return cells.where("pos <> date_at").select(
         "trade_date",
@@ -110,7 +110,7 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
         numbered = wide.read.schema(StructType(fields)).parquet(*files).toDF(*(f"c{n}" for n in range(len(fields))))
         tickers = constant_array([field.name for field in fields[1:]], "string")
         prices = F.expr(f"array({', '.join(f'try_cast(c{n} AS double)' for n in range(1, len(fields)))})")
-        lines = numbered.select(_as_date(F.col("c0")).alias("trade_date"), tickers.alias("ticker"), prices.alias("price"))
+        lines = numbered.select(_as_date(F.col("c0")), tickers, prices).toDF("trade_date", "ticker", "price")
         cells = lines.select("trade_date", F.inline(F.arrays_zip("ticker", "price")))
         write_table(cells.withColumn("price", finite("price")), f"{scratch}/part={number}")
 

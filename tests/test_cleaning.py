@@ -43,8 +43,10 @@ def test_a_rerun_writes_only_changed_files_and_keeps_other_quarters(spark, tmp_p
     expected = [("2025Q2", "1", 2), ("2025Q3", "1", 3), ("2025Q3", "2", 5)]
     schema = clean_holdings(spark, str(tmp_path), f"{tmp_path}/out").schema
     for fmt in TWIN_FORMATS:
-        assert rows_of(FolderPerFiler(spark, str(root)).read(schema, fmt).select("qtr", "cik", "market_value")) == expected
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/unparsed_lines").select("qtr", "cik")) == [f[:2] for f in expected]
+        stored = FolderPerFiler(spark, str(root)).read(schema, fmt)
+        assert rows_of(stored.select("qtr", "cik", "market_value")) == expected
+    unparsed = spark.read.parquet(f"{tmp_path}/out/unparsed_lines")
+    assert rows_of(unparsed.select("qtr", "cik")) == [file[:2] for file in expected]
 
 
 @pytest.mark.parametrize("twins", [None, "twins"])

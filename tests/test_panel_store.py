@@ -55,12 +55,13 @@ def test_a_refreshed_panel_equals_a_fresh_one(spark, awkward, tmp_path):
 def test_only_the_windows_of_changed_closes_are_computed(spark, tmp_path):
     walks = np.exp(np.random.default_rng(0).normal(0, 0.01, (3, 901)).cumsum(axis=1))
     bars = bars_of(spark, **dict(zip(["A", "B", "^MKT"], walks.tolist())))
-    caps, store = frame(spark, "ticker string, mkt_cap double", [("A", 9.0)]), panel_store.PanelStore(spark, str(tmp_path))
+    caps = frame(spark, "ticker string, mkt_cap double", [("A", 9.0)])
+    store = panel_store.PanelStore(spark, str(tmp_path))
     first = store.windows(bars.where(bars.trade_date < day(900)), caps)
     store.update(first.versions, first.panel)
 
     corrected, resent, withdrawn = ("A", day(30), 2.0), ("A", day(500), walks[0, 500]), ("B", day(898), None)
-    later = frame(spark, bars.schema.toDDL(), [(10**6 + n, *bar) for n, bar in enumerate([corrected, resent, withdrawn])])
+    later = frame(spark, bars.schema.toDDL(), [(9001, *corrected), (9002, *resent), (9003, *withdrawn)])
     windows = store.windows(bars.union(later), caps)
     changes = store.update(windows.versions, windows.panel)
     assert changes == ([day(900)], [day(t) for t in [*range(273, 284), 303]], [day(898), day(899)])

@@ -20,7 +20,8 @@ from tests.rows import plan_of, rows_of, write_files
 
 def in_folders(**contents: str | bytes) -> dict:
     """Each content as the one file of a filer, whose name ends as the argument's does after the underscore."""
-    return {"quarter=2025Q3/cik={}/h.{}".format(*name.replace("_", ".").split(".", 1)): c for name, c in contents.items()}
+    names = ("quarter=2025Q3/cik={}/h.{}".format(*name.replace("_", ".").split(".", 1)) for name in contents)
+    return dict(zip(names, contents.values()))
 
 
 def reasons(loaded) -> dict:

@@ -85,7 +85,8 @@ def test_a_stopped_refresh_of_holdings_and_risk_is_finished_by_the_next(spark, a
 
 def test_buckets_split_as_a_store_grows_and_one_filer_rewrites_one(spark, tmp_path):
     def lines(first: int, last: int, version: int = 0):
-        return spark.range(first, last).selectExpr("'Q/' || id % 2 AS qtr", "string(id) AS cik", f"{version} AS version")
+        filers = spark.range(first, last).selectExpr("'Q/' || id % 2 AS qtr", "string(id) AS cik")
+        return filers.withColumn("version", F.lit(version))
 
     store = filer_store.FilerBuckets(spark, str(tmp_path), rows_per_bucket=50)
     store.replace(lines(0, 10))
@@ -106,7 +107,8 @@ def test_a_ledger_is_compacted_and_survives_a_stop_meanwhile(spark, tmp_path, mo
     monkeypatch.setattr(ledger, "MAX_APPENDS", 2)
 
     def record(n: int):
-        return ledger.Ledger.open(spark, f"{tmp_path}/received", "part").record(frame(spark, "n int, part int", [(n, 0)]))
+        received = ledger.Ledger.open(spark, f"{tmp_path}/received", "part")
+        return received.record(frame(spark, "n int, part int", [(n, 0)]))
 
     record(1), record(1)
     with stopped_before_writing(ledger, "received", after=1):
