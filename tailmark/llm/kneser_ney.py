@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailmark.llm.batches import owners, text_chunks
-from tailmark.llm.saved import Saved, save
+from tailmark.llm.saved import save
 from tailmark.llm.words import Words
 
 # A word backs off to its first so many bytes, and those to fewer.
@@ -83,8 +83,6 @@ def log_ratio_weights(examples: DataFrame, smoothing: Smoothing) -> tuple[DataFr
     ``examples`` has ``text`` and a ``label`` that is 1 for toxic. Weights that are exactly 0 have no row.
     """
     discount, is_word = smoothing.discount, F.col("key") <= _WORD_MASK
-    vocabulary = examples.mapInArrow(_list_words, "key long, head long")
-    heads = save(vocabulary.groupBy("key").agg(F.max("head").alias("head")))
     counts = save(_shared_counts(examples, discount)).rows
     [(n_toxic, n_all)] = counts.where(is_word).agg(F.sum("n_toxic"), F.sum("n")).collect()
     if not n_all or not 0 < n_toxic < n_all:
@@ -92,7 +90,8 @@ def log_ratio_weights(examples: DataFrame, smoothing: Smoothing) -> tuple[DataFr
     overall = n_toxic / n_all
 
     stems = [stem_key(F.col("head"), n_bytes) for n_bytes in (*STEM_BYTES, 0)]
-    words = save(heads.shuffled_to(counts.where(is_word).drop("n_followers"), ["key"])).rows
+    heads = examples.mapInArrow(_list_words, "key long, head long").groupBy("key").agg(F.max("head").alias("head"))
+    words = save(counts.where(is_word).drop("n_followers").join(heads.hint("merge"), "key")).rows
     orders = [words.withColumn("lower", stems[0])] + [
         words.groupBy(stem.alias("key"), shorter.alias("lower")).agg(
             F.count("*").alias("n"), F.expr("sum(n_toxic / n) AS n_toxic")
@@ -100,10 +99,13 @@ def log_ratio_weights(examples: DataFrame, smoothing: Smoothing) -> tuple[DataFr
         for stem, shorter in pairwise(stems)
     ]
 
-    def with_class_counts(order: DataFrame, lower: Saved) -> DataFrame:
-        """Add the smoothed ``share``, each class's discounted count, and what the ``lower`` order says."""
-        backoff = lower.rows.selectExpr("key AS lower", *(f"{c} AS lower_{c}" for c in ("n", "share", *CLASSES)))
-        rows = lower._replace(rows=backoff).shuffled_to(order, ["lower"], spread_by="key")
+    def with_backoff(order: DataFrame, lower: DataFrame) -> DataFrame:
+        """Adaptive execution splits a hot key here, since nothing that follows needs its rows together."""
+        backoff = lower.selectExpr("key AS lower", *(f"{name} AS lower_{name}" for name in ("n", "share", *CLASSES)))
+        return order.join(backoff.hint("merge"), "lower")
+
+    def with_class_counts(rows: DataFrame) -> DataFrame:
+        """Add the smoothed ``share`` and each class's discounted count."""
         rows = rows.withColumn("share", smoothing.share(F.col("n"), F.col("n_toxic"), F.col("lower_share")))
         rates = (F.col("share") / overall, (1 - F.col("share")) / (1 - overall))
         return rows.withColumns({f"own_{name}": rate * (F.col("n") - discount) for name, rate in zip(CLASSES, rates)})
@@ -112,23 +114,23 @@ def log_ratio_weights(examples: DataFrame, smoothing: Smoothing) -> tuple[DataFr
         toxic, ordinary = (F.log1p(F.col(f"own_{name}") / (backed_off * F.col(f"lower_{name}"))) for name in CLASSES)
         return (toxic - ordinary).alias("weight")
 
-    root = ["0L AS key", "count(*) AS n", f"{overall!r}D AS share", *(f"1D AS {name}" for name in CLASSES)]
-    lower, weights, per_token = save(orders[-1].selectExpr(*root)), [], 0.0
+    uniform = {"lower_share": F.lit(overall), **{f"lower_{name}": F.lit(1.0) for name in CLASSES}}
     own_totals = [F.sum(f"own_{name}").alias(name) for name in CLASSES]
+    lower, weights, per_token = None, [], 0.0
     for order in reversed(orders):
-        rows = with_class_counts(order, lower)
+        rows = with_class_counts(save(order.withColumns(uniform) if lower is None else with_backoff(order, lower)).rows)
         [(n_kinds, *own)] = rows.agg(F.count("*"), *own_totals).collect()
         totals = dict(zip(CLASSES, np.add(own, discount * n_kinds).tolist()))
-        backed_off = discount * n_kinds / (F.col("lower_n") + 1)
+        backed_off = discount * n_kinds / ((F.lit(n_kinds) if lower is None else F.col("lower_n")) + 1)
         chances = [((F.col(f"own_{c}") + backed_off * F.col(f"lower_{c}")) / totals[c]).alias(c) for c in CLASSES]
-        lower = save(rows.select("key", "n", "share", *chances, weight(backed_off)))
-        weights.append(lower.rows.select("key", "weight"))
+        lower = rows.select("key", "n", "share", *chances)
+        weights.append(rows.select("key", weight(backed_off)))
         per_token += math.log(totals["ordinary"] / totals["toxic"])
 
     halves = (f"key & {_WORD_MASK} AS lower", "key >> 32 AS history")
     pairs = counts.where(~is_word).selectExpr("key", "n", "n_toxic", *halves)
-    histories = save(counts.where(is_word).selectExpr("key AS history", "n_followers"))
-    pairs = with_class_counts(histories.shuffled_to(pairs, ["history"], spread_by="key"), lower)
+    histories = counts.where(is_word).selectExpr("key AS history", "n_followers")
+    pairs = with_class_counts(with_backoff(pairs.join(histories.hint("merge"), "history"), lower))
     backed_off = discount * F.col("n_followers")
     after = pairs.groupBy("history", "n_followers").agg(*own_totals)
     normalisers = F.log((F.col("ordinary") + backed_off) / (F.col("toxic") + backed_off))
