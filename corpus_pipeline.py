@@ -17,6 +17,7 @@ from tailmark.llm.mixing import mix_sources, repeating_weights
 from tailmark.llm.near_duplicates import drop_near_duplicates
 from tailmark.llm.personal_data import fit_span_model, redact_personal_data
 from tailmark.llm.queries import SOURCE_WEIGHTS
+from tailmark.llm.saved import in_small_batches
 from tailmark.llm.tables import TOXICITY, read_corpus_table, tables_digest
 from tailmark.llm.toxicity import drop_toxic, fit_toxicity
 from tailmark.runtime import build_session, output_folder
@@ -26,21 +27,23 @@ from tailmark.sources.files import is_complete, write_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents among ``docs``, and drop the documents that it rejects."""
+    docs = in_small_batches(docs)
     return drop_toxic(docs, fit_toxicity(docs, TOXICITY.training_labels(spark, data_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return drop_contaminated(in_small_batches(docs), read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by tags, and bring ``n_chars`` up to date if there is such a column."""
+    docs = in_small_batches(docs)
     redacted = redact_personal_data(docs, fit_span_model(docs))
     if "n_chars" not in docs.columns:
         return redacted

@@ -13,6 +13,7 @@ from tailmark.runtime import checkpoint, session_with, spread, task_count
 
 BROADCAST_BYTES = 32 * 2**20
 PARTITION_BYTES = 8 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 # What a row takes in a join's hash table besides its cells.
 _ROW_BYTES = 32
@@ -59,6 +60,15 @@ def save_by_key(frame: DataFrame, keys: Sequence[str]) -> Saved:
     return saved._replace(rows=_planned_in(spark, saved.rows))
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """The frame in a copy of its session that hands Python ``BATCH_BYTES`` at a time.
+
+    Spark's default of 64 MB is buffered several times over on both sides, outside the heap, and gains no speed here.
+    """
+    options = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+    return _planned_in(session_with(frame.sparkSession, options), frame)
+
+
 def _measured_checkpoint(frame: DataFrame) -> Saved:
     size, cells = Observation(), " + ".join(_bytes(quoted(field.name), field.dataType) for field in frame.schema)
     measures = F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({_ROW_BYTES} + {cells}), 0) AS n_bytes")
