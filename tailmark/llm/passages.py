@@ -10,19 +10,28 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailmark.llm.batches import as_ragged, bounded_parts, flat_lists, owners, ranges, run_offsets, text_chunks
+from tailmark.llm.batches import (
+    as_ragged,
+    bounded_parts,
+    flat_lists,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    text_chunks,
+)
 from tailmark.llm.documents import KEY, KEY_SCHEMA
 from tailmark.llm.hashing import odd_numbers, scrambled
 from tailmark.llm.saved import save
 from tailmark.llm.words import Words
-from tailmark.runtime import spread, spread_count
+from tailmark.runtime import spread_count
 
 BLOCK_WINDOWS = 128
 
@@ -33,10 +42,11 @@ BANDS_PER_PASS = 3
 CHUNKS_PER_LIST = 8
 SHARD_BYTES = 2**24
 
+_ROUNDING = 1e-6
 _BLOCK = [*KEY, "block"]
 _SOURCE = [f"source_{name}" for name in _BLOCK]
 _ENTRY = {"bucket": "long", "doc_order": "long", "doc_digest": "int", "block": "int", "is_paired": "boolean"}
-_LISTS = "shard long, " + ", ".join(f"{name} array<{kind}>" for name, kind in _ENTRY.items())
+_LISTS = "shard int, " + ", ".join(f"{name} array<{kind}>" for name, kind in _ENTRY.items())
 _LINKS = f"{KEY_SCHEMA}, block int, source_doc_order long, source_doc_digest int, source_block int"
 
 
@@ -66,7 +76,7 @@ def repeated_passages(texts: DataFrame, n_bytes: int, banding: WindowBanding) ->
 
     def links_in(bands: Sequence[int]) -> DataFrame:
         lists = texts.mapInArrow(partial(_list_buckets, banding, bands, n_shards), _LISTS)
-        return save(spread(lists, "shard").groupBy("shard").applyInArrow(_link_blocks, _LINKS)).rows
+        return save(lists.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(_link_blocks, _LINKS)).rows
 
     passes = map(links_in, batched(range(banding.n_bands), BANDS_PER_PASS))
     links = save(reduce(DataFrame.union, passes).distinct()).rows
@@ -100,14 +110,14 @@ def _list_buckets(
         order = np.sort(shards << 32 | np.arange(len(shards))) & 0xFFFFFFFF
         offsets = run_offsets(shards[order])
         lists = [as_ragged(offsets, column) for column in entries.take(order).columns]
-        yield pa.record_batch([shards[order[offsets[:-1]]], *lists], ["shard", *entries.column_names])
+        yield pa.record_batch([shards[order[offsets[:-1]]].astype(np.int32), *lists], ["shard", *entries.column_names])
 
 
 def _buckets(banding: WindowBanding, bands: Sequence[int], chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """For each band, the ``bucket`` of every run of windows in a block, and ``since`` which window it has held."""
     hashes, offsets = Words.of(chunk["text"], ascii_case=True).shingles(banding.shingle_words)
     n_windows = np.maximum(np.diff(offsets) - banding.window_shingles + 1, 0)
-    firsts, place, text = ranges(offsets[:-1], n_windows), ranges(0, n_windows), owners(np.r_[0, np.cumsum(n_windows)])
+    firsts, place, text = ranges(offsets[:-1], n_windows), ranges(0, n_windows), owners(offsets_of(n_windows))
     opens_block = place % BLOCK_WINDOWS == 0
     for band in bands:
         buckets = np.zeros(len(firsts), np.uint64)
@@ -160,43 +170,68 @@ def _excerpts(banding: WindowBanding, batches: Iterator[pa.RecordBatch]) -> Iter
             yield rows[part].append_column("text", pa.array([data[start:end] for start, end in bounds], pa.string()))
 
 
+class _Windows(NamedTuple):
+    """An excerpt's ``shingles``, the ``starts`` of some of its windows, and how many distinct shingles each has."""
+
+    shingles: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
 def _verify(banding: WindowBanding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         words, earlier = (Words.of(chunk[name], ascii_case=True) for name in ("text", "source_text"))
-        hashed = (side.shingles(banding.shingle_words) for side in (words, earlier))
-        shingles = (np.split(hashes, offsets[1:-1]) for hashes, offsets in hashed)
         own, source = ([chunk[name].to_numpy() for name in names] for names in (_BLOCK, _SOURCE))
         leads = np.where((own[0] == source[0]) & (own[1] == source[1]), (own[2] - source[2]) * BLOCK_WINDOWS, np.inf)
-        stretches = [_repeated_stretches(banding, *pair) for pair in zip(*shingles, leads)]
-        text = np.repeat(np.arange(len(chunk)), [len(some) for some in stretches])
-        first, after = (np.concatenate(stretches) + words.offsets[text, None]).T
+        own, source = _promising_windows(banding, words, earlier)
+        pairs = np.array(sorted(own.keys() & source.keys()), np.int64)
+        stretches = [_repeated_stretches(banding, own[pair], source[pair], leads[pair]) for pair in pairs]
+        text = np.repeat(pairs, [len(some) for some in stretches])
+        first, after = (np.concatenate([np.empty((0, 2), np.int64), *stretches]) + words.offsets[text, None]).T
         shift = chunk["start"].to_numpy()[text] - words.origins[text]
         bounds = [words.starts[first] + shift, words.ends[after - 1] + shift]
         yield pa.record_batch([*chunk.select(KEY).take(text).columns, *bounds], [*KEY, "start", "end"])
 
 
-def _repeated_stretches(banding: WindowBanding, own: np.ndarray, source: np.ndarray, lead: float) -> np.ndarray:
-    """Rows of first word and end of what repeats among the shingles ``own``, which begin ``lead`` after ``source``."""
-    distinct, codes = np.unique(np.concatenate([own, source]), return_inverse=True)
-    windows = [sliding_window_view(side, banding.window_shingles) for side in np.split(codes, [len(own)])]
-
-    def holding(some: np.ndarray) -> np.ndarray:
-        """Which shingles each window has."""
-        has = np.zeros((len(some), len(distinct)), np.float32)
-        has[np.arange(len(some))[:, None], some] = 1
-        return has
-
-    threshold, has = banding.threshold - 1e-6, holding(windows[0][:BLOCK_WINDOWS])
-    starts = np.flatnonzero(has @ holding(codes[None, len(own) :])[0] >= threshold * has.sum(axis=1))
-    if not len(starts):
-        return np.empty((0, 2), np.int64)
-    has, source_has = has[starts], holding(windows[1])
-    common = has @ source_has.T
-    jaccard = common / (has.sum(axis=1, keepdims=True) + source_has.sum(axis=1) - common)
-    jaccard[np.arange(len(source_has)) + banding.window_words > starts[:, None] + lead] = 0
-    is_similar = jaccard.max(axis=1) >= threshold
-    starts, best = starts[is_similar], jaccard.argmax(axis=1)[is_similar]
-    is_shared = source_has[best[:, None], windows[0][starts]]
+def _promising_windows(banding: WindowBanding, own: Words, source: Words) -> Iterator[dict[int, _Windows]]:
+    """For each side of some pairs, by pair, the windows with enough shingles that occur anywhere on the other side."""
+    hashes, offsets = zip(*(side.shingles(banding.shingle_words) for side in (own, source)))
+    salted = np.concatenate([some + owners(bounds).view(np.uint64) for some, bounds in zip(hashes, offsets)])
+    codes = np.split(pa.array(salted).dictionary_encode().indices.to_numpy().astype(np.int64), [len(hashes[0])])
+    width = banding.window_shingles
+    for shingles, others, bounds, at_most in zip(codes, codes[::-1], offsets, (BLOCK_WINDOWS, len(salted))):
+        starts = ranges(bounds[:-1], np.minimum(np.diff(bounds) - width + 1, at_most))
+        n_common = offsets_of(np.bincount(others, minlength=len(salted))[shingles] > 0)
+        in_order = np.sort(shingles << 32 | np.arange(len(shingles)))
+        is_close = np.diff(in_order) < width
+        earlier, again = in_order[:-1][is_close] & 0xFFFFFFFF, in_order[1:][is_close] & 0xFFFFFFFF
+        entered, left = (np.bincount(at, minlength=len(shingles)) for at in ((again - width + 1).clip(0), earlier + 1))
+        sizes = width - np.cumsum(entered - left)[starts]
+        may_link = n_common[starts + width] - n_common[starts] >= (banding.threshold - _ROUNDING) * sizes
+        starts, sizes = starts[may_link], sizes[may_link].astype(np.float32)
+        cuts = np.searchsorted(starts, bounds)
+        found = {pair: slice(cuts[pair], cuts[pair + 1]) for pair in np.flatnonzero(np.diff(cuts))}
+        yield {
+            pair: _Windows(shingles[bounds[pair] : bounds[pair + 1]], starts[part] - bounds[pair], sizes[part])
+            for pair, part in found.items()
+        }
+
+
+def _repeated_stretches(banding: WindowBanding, own: _Windows, source: _Windows, lead: float) -> np.ndarray:
+    """Rows of first word and end of what repeats in ``own``, which begins ``lead`` words after ``source``."""
+    both = [side.shingles[side.starts[0] : side.starts[-1] + banding.window_shingles] for side in (own, source)]
+    distinct, codes = np.unique(np.concatenate(both), return_inverse=True)
+    windows, holds = [], []
+    for side, coded in zip((own, source), (codes[: len(both[0])], codes[len(both[0]) :])):
+        windows.append(coded[side.starts[:, None] - side.starts[0] + np.arange(banding.window_shingles)])
+        holds.append(np.zeros((len(side.starts), len(distinct)), np.float32))
+        holds[-1][np.arange(len(side.starts))[:, None], windows[-1]] = 1
+    common = holds[0] @ holds[1].T
+    jaccard = common / (own.sizes[:, None] + source.sizes - common)
+    jaccard *= source.starts + banding.window_words <= own.starts[:, None] + lead
+    is_similar = jaccard.max(axis=1) >= banding.threshold - _ROUNDING
+    starts, best = own.starts[is_similar], jaccard.argmax(axis=1)[is_similar]
+    is_shared = holds[1][best[:, None], windows[0][is_similar]]
     edges = (starts + is_shared.argmax(axis=1), starts + banding.window_words - is_shared[:, ::-1].argmax(axis=1))
-    opened, closed = (np.bincount(side, minlength=len(own) + banding.shingle_words) for side in edges)
+    opened, closed = (np.bincount(side, minlength=len(own.shingles) + banding.shingle_words) for side in edges)
     return np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False)).reshape(-1, 2)
