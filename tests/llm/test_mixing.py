@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from tailmark.llm import queries
 from tailmark.llm.mixing import fixed_weights, mix_sources, plan_mix, repeating_weights
 from tests.llm import brute_force
 from tests.llm.corpora import with_clashes
@@ -57,3 +58,16 @@ def test_repeated_rows_null_ids_and_long_texts(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert plan_mix(frame(spark, SCHEMA, []), IN_TURN).collect() == []
+
+
+def test_the_job_takes_the_documents_that_sorting_by_hash_would(spark, rows, tmp_path):
+    docs = frame(spark, SCHEMA, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = keyed(queries.source_mix(spark, str(tmp_path)), "doc_id", "size", "source_size", "target", "taken")
+    draws = keyed(docs.selectExpr("doc_id", "xxhash64(0, doc_id, nvl(text, '')) >>> 4 AS draw"), "doc_id", "draw")
+    words_before = Counter()
+    for key, _, source in sorted(rows, key=lambda row: draws[row[0]]):
+        size, source_size, target, taken = found[key]
+        passes, missing = divmod(target, source_size or 1)
+        assert taken == size * (passes + (2 * (missing - words_before[source]) >= size))
+        words_before[source] += size

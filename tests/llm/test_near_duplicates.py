@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tailmark.llm import banding
+from tailmark.llm import banding, queries
 from tailmark.llm.components import connected_components
 from tailmark.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, prob_min_hash
 from tailmark.llm.shingle_bags import BagMatcher, Bags
@@ -90,3 +90,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_the_job_finds_every_group_that_exact_similarity_gives(spark, sample):
+    texts = keyed(spark.read.parquet(f"{sample}/documents.parquet"), "doc_id", "text")
+    found = keyed(queries.near_duplicates(spark, sample), "doc_id", "group_id")
+    assert found == brute_force.similar_groups(texts, brute_force.probability_jaccard)

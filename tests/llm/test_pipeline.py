@@ -68,7 +68,8 @@ def test_every_stage_takes_effect_across_a_stop_and_clean_documents_stay(spark,
     sized = {key: (text, None if text is None else len(text)) for key, text in redacted.items()}
     assert keyed(written, "doc_id", "text", "n_chars") == sized
     words = keyed(mixed.groupBy("source").agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("n")), "source", "n")
-    assert words["1"] == pytest.approx(2 * words["0"], abs=130) and mixed.columns == [*columns, "copy"]
+    assert words["1"] == pytest.approx(2 * words["0"], abs=130) and mixed.columns == columns
+    assert {row.copy for row in mixed.select("copy").collect()} == {1, 2}
 
 
 def test_no_documents_give_an_empty_mix_that_other_inputs_do_not_resume(spark, corpus, tmp_path):
