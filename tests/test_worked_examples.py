@@ -115,11 +115,12 @@ def risk_from_files(spark, positions: str, folder, **options):
 
 
 def test_risk_run_from_a_position_tree_and_a_price_matrix(spark, tmp_path):
+    # The last file is cut off inside a quoted cell on purpose.
     tree = {
         "quarter=2025Q2/cik=01/h.csv": "ticker,weight\nB,1\n",
         "quarter=2025Q3/cik=01/h.csv": "ticker,weight\nA,9\nB,0.25\n,4\nC,0.5\nA,0.75\n",
         "quarter=2025Q3/cik=2/h.csv": "ticker,weight\n",
-        "quarter=2025Q3/cik=3/h.csv": "ticker,weight\nA,1\nB",
+        "quarter=2025Q3/cik=3/h.csv": 'ticker,weight\nA,1\n"B',
     }
     summary = risk_from_files(spark, write_files(tmp_path / "tree", tree), tmp_path).drop("ci")
     assert rows_of(summary) == [
