@@ -1,7 +1,16 @@
 """64-bit hashes of arrays and of their spans. All arithmetic wraps around."""
 
+from itertools import pairwise
+
 import numpy as np
 
+from tailmark.llm.batches import run_offsets
+
+# Prefix hashes take 16 bytes for each value, so a long sequence is hashed this many values at a time.
+PIECE_VALUES = 2**16
+
+_POWERS_PER_ROW = 1024
+
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a bijection in which every bit affects every other."""
@@ -22,20 +31,44 @@ class PrefixHashes:
     """Polynomial hashes of all prefixes of a sequence, which give the hash of any span in constant time."""
 
     def __init__(self, values: np.ndarray, base: int = 0x9E3779B97F4A7C15):
-        self.sums = np.full(len(values) + 1, base, np.uint64)
+        self.sums = _powers(base, len(values) + 1)
         terms = self.sums[1:]
-        np.cumprod(terms, out=terms)
         terms *= values
         self.sums[0] = 0
         np.cumsum(terms, out=terms)
-        self.inverse_powers = np.full(len(values) + 1, pow(base, -1, 2**64), np.uint64)
-        self.inverse_powers[0] = 1
-        np.cumprod(self.inverse_powers, out=self.inverse_powers)
+        self.inverse_powers = _powers(pow(base, -1, 2**64), len(values) + 1)
 
     def spans(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         return (self.sums[ends] - self.sums[starts]) * self.inverse_powers[starts]
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The scrambled hashes of spans whose starts and ends both ascend, taken piece by piece. No span is cut."""
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(values) + PIECE_VALUES + 1, PIECE_VALUES))
+    for first, after in pairwise(np.unique(cuts)):
+        origin, own = starts[first], slice(first, after)
+        prefixes = PrefixHashes(values[origin : ends[after - 1]])
+        hashes[own] = scrambled(prefixes.spans(starts[own] - origin, ends[own] - origin))
+    return hashes
+
+
+def minimizers(values: np.ndarray, window: int, span: int) -> np.ndarray:
+    """Three rows on the runs of windows that share their span of least hash: first window, its position and its hash.
+
+    Pieces overlap by a window, and a run that crosses their border is joined, so the cutting does not show.
+    """
+    found = [np.empty((3, 0), np.int64)]
+    for origin in range(0, len(values) - window + 1, PIECE_VALUES):
+        prefixes = PrefixHashes(values[origin : origin + PIECE_VALUES + window - 1])
+        hashes = prefixes.spans(slice(None, -span), slice(span, None)).view(np.int64)
+        least = sliding_minima(hashes, window - span + 1)
+        firsts = run_offsets(least)[:-1]
+        found.append(np.array([origin + firsts, origin + least[firsts], hashes[least[firsts]]]))
+    runs = np.concatenate(found, axis=1)
+    return runs[:, run_offsets(runs[1])[:-1]]
+
+
 def sliding_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """The index of the least of every ``width`` consecutive hashes, by their high halves and then the leftmost."""
     least = hashes.view(np.int64) & -(2**32) | np.arange(len(hashes))
@@ -44,3 +77,11 @@ def sliding_minima(hashes: np.ndarray, width: int) -> np.ndarray:
         least = np.minimum(least[:-step], least[step:])
         covered += step
     return least & 0xFFFFFFFF
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of a base, as an outer product, which is several times faster than a running one."""
+    low = np.full(min(count, _POWERS_PER_ROW), base, np.uint64)
+    high = np.full(-(-count // _POWERS_PER_ROW), pow(base, _POWERS_PER_ROW, 2**64), np.uint64)
+    low[0] = high[0] = 1
+    return np.outer(high.cumprod(), low.cumprod()).ravel()[:count]

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from tailmark.llm.batches import flat_bytes, owners, places_in, run_offsets, run_totals
-from tailmark.llm.hashing import scrambled
+from tailmark.llm.hashing import PIECE_VALUES, scrambled
 from tailmark.llm.shingle_bags import Bags
 from tailmark.llm.words import STOP_WORDS, Words
 
@@ -61,14 +61,23 @@ class Features(NamedTuple):
         return np.sqrt(np.maximum(np.diff(self.offsets), 1))
 
 
-def _measure(texts: pa.Array, words: Words) -> np.ndarray:
-    data, offsets = flat_bytes(texts)
+def _count_byte_kinds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text, how many of its bytes are of no kind, and how many of each of ``BYTE_KINDS``."""
     n_kinds = len(BYTE_KINDS) + 1
     kind_of = np.zeros(256, np.int64)
     for kind, members in enumerate(BYTE_KINDS.values(), 1):
         kind_of[list(members.encode())] = kind
-    kinds = np.bincount(owners(offsets) * n_kinds + kind_of[data], minlength=len(texts) * n_kinds).reshape(-1, n_kinds)
+    counts = np.zeros((len(offsets) - 1) * n_kinds, np.int64)
+    for origin in range(0, len(data), PIECE_VALUES):
+        piece = data[origin : origin + PIECE_VALUES]
+        text = owners(np.clip(offsets - origin, 0, len(piece)))
+        counts += np.bincount(text * n_kinds + kind_of[piece], minlength=len(counts))
+    return counts.reshape(-1, n_kinds)
+
 
+def _measure(texts: pa.Array, words: Words) -> np.ndarray:
+    data, offsets = flat_bytes(texts)
+    kinds = _count_byte_kinds(data, offsets)
     triples, triple_offsets = words.shingles(3)
     vocabulary, n_words = Bags.counting(words.hashes, words.offsets), np.maximum(words.counts, 1)
     measures = {

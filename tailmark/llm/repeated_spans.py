@@ -33,7 +33,7 @@ from tailmark.llm.batches import (
     whole_groups,
 )
 from tailmark.llm.documents import KEY, KEY_SCHEMA, keyed
-from tailmark.llm.hashing import PrefixHashes, sliding_minima
+from tailmark.llm.hashing import minimizers
 from tailmark.llm.saved import Saved, save
 from tailmark.llm.suffix_sort import sort_suffixes
 from tailmark.runtime import spread
@@ -82,15 +82,13 @@ class _Segments(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array, length: int) -> "_Segments":
         data, text_offsets = flat_bytes(texts)
-        anchor_bytes = length // 3
-        hashes = PrefixHashes(data).spans(slice(None, -anchor_bytes), slice(anchor_bytes, None)).view(np.int64)
-        least = sliding_minima(hashes, length - anchor_bytes + 1)
-        edges = np.union1d(run_offsets(least), np.minimum(text_offsets, len(least)))
+        run_starts, positions, anchors = minimizers(data, length, length // 3)
+        edges = np.union1d(run_starts, np.minimum(text_offsets, max(len(data) - length + 1, 0)))
         text = np.searchsorted(text_offsets, edges[:-1], "right") - 1
         n_windows = np.minimum(edges[1:], text_offsets[text + 1] - length + 1) - edges[:-1]
         firsts, n_windows = edges[:-1][n_windows > 0], n_windows[n_windows > 0]
-        positions, offsets = least[firsts], np.searchsorted(firsts, text_offsets)
-        return cls(data, text_offsets, offsets, firsts, n_windows, positions, hashes[positions])
+        run, offsets = np.searchsorted(run_starts, firsts, "right") - 1, np.searchsorted(firsts, text_offsets)
+        return cls(data, text_offsets, offsets, firsts, n_windows, positions[run], anchors[run])
 
     def chosen(self, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The indexes and texts of the segments that each text lists by their numbers within it."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tailmark.llm.batches import flat_bytes, offsets_of, ranges
-from tailmark.llm.hashing import PrefixHashes, scrambled
+from tailmark.llm.hashing import span_hashes
 
 # A word of a lower-cased text: a run of digits, letters a to z and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -69,7 +69,7 @@ class Words(NamedTuple):
         in_word = (data - ord("a") < 26) | (data - ord("0") < 10) | (data > 127)
         edges = np.flatnonzero(np.diff(in_word, append=False)) + 1
         starts, ends = edges[0::2].copy(), edges[1::2].copy()
-        hashes = scrambled(PrefixHashes(data).spans(starts, ends))
+        hashes = span_hashes(data, starts, ends)
         return cls(data, text_offsets[:-1] + 1, starts, ends, np.searchsorted(starts, text_offsets), hashes)
 
     @property
@@ -81,8 +81,7 @@ class Words(NamedTuple):
         sizes = np.minimum(self.counts, size)
         n_shingles = np.where(sizes > 0, self.counts - sizes + 1, 0)
         starts = ranges(self.offsets[:-1], n_shingles)
-        hashes = PrefixHashes(self.hashes).spans(starts, starts + np.repeat(sizes, n_shingles))
-        return scrambled(hashes), offsets_of(n_shingles)
+        return span_hashes(self.hashes, starts, starts + np.repeat(sizes, n_shingles)), offsets_of(n_shingles)
 
     def heads(self, n_bytes: int) -> np.ndarray:
         """Each word's first bytes, seven at most, as a little-endian number."""
