@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailmark.functions.arrays import as_matrix
+from tailmark.llm.batches import leading
 from tailmark.llm.documents import text_of
 from tailmark.llm.saved import save
 from tailmark.llm.span_candidates import BASE_KINDS, find_candidates
 from tailmark.llm.span_labelers import LABELERS
-from tailmark.operators.skew import top_rows
 
 N_WEIGHTS = 2**14
 
@@ -29,6 +29,9 @@ RELIABILITY_RANGE = (0.6, 0.99)
 # The chance that a span is personal data when no labeler has an opinion.
 UNVOTED_PROBABILITY = 0.05
 
+# With this many more draws, a pattern's sample of any size falls short less than once in 10**20 fits.
+_SPARE_DRAWS = 50
+
 
 class SpanModel(NamedTuple):
     """How often each labeler is right when it votes, and the classifier's weights for hashed span features."""
@@ -62,13 +65,27 @@ def fit_span_model(docs: DataFrame, spans_per_pattern: int = 300) -> SpanModel:
     patterns = distinct.groupBy("votes").agg(F.sum("count").alias("count")).toArrow()
     reliabilities = estimate_reliabilities(as_matrix(patterns["votes"], len(LABELERS)), patterns["count"].to_numpy())
 
-    hashed = distinct.withColumn("hash", F.xxhash64("features"))
-    sample = top_rows(hashed, ["kind", "votes"], ["hash"], spans_per_pattern).toArrow().sort_by("hash")
+    sample = sample_spans(distinct, spans_per_pattern)
     targets = vote_probabilities(as_matrix(sample["votes"], len(LABELERS)), reliabilities)
     weights = _logistic_regression(as_matrix(sample["features"]), targets) if len(sample) else np.zeros(N_WEIGHTS)
     return SpanModel(dict(zip(LABELERS, reliabilities.tolist())), weights)
 
 
+def sample_spans(distinct: DataFrame, spans_per_pattern: int) -> pa.Table:
+    """Of distinct rows of ``kind``, ``votes`` and ``features``, those of least hash for each kind and pattern of votes.
+
+    A pattern's count says below which hash about twice the wanted number lie. Only those leave their tasks, so no
+    pattern is gathered in one place, however common it is and however many tasks hold it.
+    """
+    hashed = distinct.select(F.xxhash64("kind", "votes").alias("pattern"), "votes", "features")
+    sizes = save(hashed.groupBy("pattern").count())
+    sized = sizes.attach(hashed.withColumn("hash", F.xxhash64("features")), ["pattern"], spread_by="hash")
+    expected_place = (F.col("hash") / 2.0**64 + 0.5) * F.col("count")
+    drawn = sized.where(expected_place <= 2 * spans_per_pattern + _SPARE_DRAWS).drop("count").toArrow()
+    chosen, _ = leading(drawn["pattern"].to_numpy(), spans_per_pattern, drawn["hash"].to_numpy())
+    return drawn.take(chosen).sort_by([("hash", "ascending"), ("pattern", "ascending")])
+
+
 def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.55) -> DataFrame:
     """Add or replace ``spans``: a list of ``kind``, ``start`` and ``end`` in code points, by kind and then start.
 

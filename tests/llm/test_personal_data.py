@@ -5,7 +5,13 @@ import random
 import numpy as np
 import pytest
 
-from tailmark.llm.personal_data import estimate_reliabilities, find_personal_data, fit_span_model, redact_personal_data
+from tailmark.llm.personal_data import (
+    estimate_reliabilities,
+    find_personal_data,
+    fit_span_model,
+    redact_personal_data,
+    sample_spans,
+)
 from tailmark.llm.span_candidates import BASE_KINDS
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_texts, prose
@@ -75,6 +81,16 @@ def test_reliabilities_are_recovered_from_votes_alone():
     assert estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True)) == pytest.approx(planted, abs=0.015)
 
 
+@pytest.mark.parametrize("broadcasts", ["10m", "-1"])
+def test_the_sample_is_each_patterns_least_hashes_however_common_it_is(spark, session_options, broadcasts):
+    vote = "CASE WHEN id < 7 THEN -1 WHEN id < 200 THEN 0 ELSE 1 END"
+    spans = spark.range(0, 60_000, 1, 20).selectExpr("'name' AS kind", f"array({vote}) AS votes", "array(id) features")
+    hashed = sorted(spans.selectExpr("xxhash64(features)", "votes[0]").collect())
+    expected = [code for own in (-1, 0, 1) for code in [code for code, vote in hashed if vote == own][:30]]
+    with session_options({"spark.sql.autoBroadcastJoinThreshold": broadcasts}):
+        assert sample_spans(spans, 30)["hash"].to_pylist() == sorted(expected) and len(expected) == 67
+
+
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     assert find_personal_data(docs, fit_span_model(docs)).collect() == []
