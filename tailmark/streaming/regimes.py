@@ -27,9 +27,9 @@ def stream_regime_counts(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Label each market's dates by the nearest centre, once each, and return the stored monthly counts."""
-    ledger = Ledger(f"{output}/labels", "month_start")
 
     def apply_batch(batch: DataFrame) -> None:
+        ledger = Ledger.open(spark, f"{output}/labels", "month_start")
         labelled = nearest_centre(complete_rows(batch), F.array(*FIVE_FACTORS), centres)
         recorded = ledger.record(labelled.select(*KEY, "regime", month_start("trade_date").alias("month_start")))
         months = recorded.distinct().groupBy("series_id", "month_start", "regime")
