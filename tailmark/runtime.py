@@ -48,6 +48,13 @@ def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSessio
     return copy
 
 
+def planned_in(spark: SparkSession, frame: DataFrame, shuffle_cleanup: str = "DoNotCleanup") -> DataFrame:
+    """The frame as a query of some session, with a choice about its shuffle files that no other query is subject to."""
+    sql = spark._jvm.org.apache.spark.sql
+    cleanup = getattr(getattr(sql.execution, f"{shuffle_cleanup}$"), "MODULE$")
+    return DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, frame._jdf.logicalPlan(), cleanup), spark)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

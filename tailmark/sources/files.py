@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tailmark.functions.text import quoted
-from tailmark.runtime import concurrently, task_count
+from tailmark.runtime import concurrently, planned_in, session_with, task_count
 from tailmark.sources import folders
 
 TWIN_FORMATS = ("csv", "parquet")
@@ -26,6 +26,12 @@ _OPTIONS = {
 _WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _READ_OPTIONS = {"csv": {"multiLine": True}}
 
+# A folder costs as much to write as thousands of rows, so tasks must not be merged for having few bytes.
+_TASK_PER_CORE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
+# On a local disk, Hadoop otherwise hides a checksum beside each file, and rejects the file once another tool edits it.
+_PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_lock = threading.RLock()
 
@@ -50,12 +56,14 @@ def write_table(
     append: bool = False,
     whole: bool = False,
     arranged: bool = False,
+    exported: bool = False,
     **options,
 ) -> None:
     """Write a table. A rerun replaces the partitions that it has rows for, or everything if ``whole`` or unpartitioned.
 
     Unless the caller has ``arranged`` them, rows are gathered by partition first, and Spark splits a partition that
-    is too large for one task. ``order_by`` then orders the rows within each file of a partition.
+    is too large for one task. ``order_by`` then orders the rows within each file of a partition. An ``exported``
+    table is many small files for other tools too: every core writes some, and no checksum files lie beside them.
     """
     spark = frame.sparkSession
     whole = whole or not partition_by or _is_new(spark, path)
@@ -63,6 +71,10 @@ def write_table(
         _require_replaceable(spark, path, partition_by)
     if partition_by and not arranged:
         frame = frame.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *order_by)
+    if exported:
+        frame = planned_in(session_with(spark, _TASK_PER_CORE), frame)
+        if not spark._jsc.hadoopConfiguration().get("fs.file.impl"):
+            options = {**_PLAIN_FILES, **options}
     writer = frame.write.format(fmt).options(**{**_options(fmt), **_WRITE_OPTIONS, **options})
     writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(*partition_by)
     writer.save(path, mode="append" if append else "overwrite")
@@ -87,9 +99,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def write_twins(frame: DataFrame, root: str, keys: Sequence[str], **options) -> None:
-    """Write a table with a folder per value of the keys under both ``root/csv`` and ``root/parquet``."""
-    writes = [partial(write_table, frame, f"{root}/{fmt}", fmt, keys, **options) for fmt in TWIN_FORMATS]
-    concurrently(frame.sparkSession, *writes)
+    """Export a table with a folder per value of the keys under both ``root/csv`` and ``root/parquet``."""
+    write = partial(write_table, frame, partition_by=keys, exported=True, **options)
+    concurrently(frame.sparkSession, *[partial(write, f"{root}/{fmt}", fmt) for fmt in TWIN_FORMATS])
 
 
 def write_tables(root: str, **tables: DataFrame) -> None:

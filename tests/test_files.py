@@ -52,6 +52,20 @@ def test_a_large_folder_is_written_by_several_tasks(spark, tmp_path, session_opt
     assert_same_rows(read_stored(spark, str(tmp_path), rows.schema), rows)
 
 
+def test_an_export_uses_many_tasks_splits_a_large_folder_and_may_be_edited(spark, tmp_path, session_options):
+    small = spark.range(0, 64, 1, 8).selectExpr("id", "string(id) AS key")
+    write_twins(small, f"{tmp_path}/small", ["key"])
+    assert len({file.name.split("-")[1] for file in tmp_path.glob("small/csv/*/part-*")}) > 3
+    assert not list(tmp_path.rglob("*.crc"))
+    [edited] = tmp_path.glob("small/csv/key=7/part-*")
+    edited.write_text("id\n700\n")
+    assert keyed(read_stored(spark, f"{tmp_path}/small/csv", small.schema, "csv"), "key", "id")["7"] == 700
+
+    with session_options({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        write_twins(spark.range(0, 40_000, 1, 8).selectExpr("id", "'hot' AS key"), f"{tmp_path}/large", ["key"])
+    assert len(list(tmp_path.glob("large/parquet/key=hot/part-*"))) > 1
+
+
 def test_a_stopped_write_can_be_told_from_a_whole_one(spark, tmp_path):
     rows, path = spark.range(40).selectExpr("id", "string(id % 4) AS key"), f"{tmp_path}/table"
     write_table(rows, path, partition_by=["key"])
