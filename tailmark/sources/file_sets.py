@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tailmark.runtime import checkpoint
 from tailmark.sources import folders
 from tailmark.sources.entities import Filters, allowed_values, apply_filters
 from tailmark.sources.files import batched_listing, empty_table
@@ -45,6 +47,27 @@ class FileSet:
         schema = "path string, modificationTime timestamp, length bigint, content binary"
         return self.scan("binaryFile", schema, [f"_metadata.{fact}" for fact in facts])
 
+    def full_listing(self) -> DataFrame:
+        """The ``listing``, checkpointed, and with the files of no bytes too, which have no time ``modified``.
+
+        Spark's index of the files has those, though no scan sees them. It is consulted only if the counts differ.
+        """
+        listing = self.listing()
+        indexed, listed = listing._jdf.inputFiles(), checkpoint(listing)
+        if len(indexed) == listed.count():
+            return listed
+        java = self.spark._jvm
+        names = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(indexed)
+        uris = self.spark._jsparkSession.createDataset(names, java.org.apache.spark.sql.Encoders.STRING())
+        files = DataFrame(uris.toDF(), self.spark).select(F.regexp_replace("value", ":///", ":/").alias("file"))
+        empty = files.join(listed, "file", "left_anti").select(
+            "file",
+            *[_folder_value(key).alias(key) for key in self.keys],
+            _unescaped(F.substring_index("file", "/", -1)).alias("name"),
+            F.lit(0).cast("long").alias("n_bytes"),
+        )
+        return checkpoint(listed.unionByName(apply_filters(empty, self.filters).fillna(""), allowMissingColumns=True))
+
     def scan(self, fmt: str, schema: StructType | str, columns: Sequence[str], **options) -> DataFrame:
         """Each row's ``file`` and keys, and the given SQL columns. A damaged file gives the rows before the damage."""
         own = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -74,3 +97,13 @@ class FileSet:
         """The folder names that could pass a key's filter. A wildcard stands for what Spark may have escaped."""
         values = allowed_values(self.filters[key]) if key in self.filters else ["*"]
         return f"{key}={{{','.join(sorted({re.sub('[^A-Za-z0-9]+', '*', value or '*') for value in values}))}}}"
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _folder_value(key: str) -> Column:
+    """A key's value as a scan gives it, from a ``file``. It is escaped as a folder's name, and again as a URI."""
+    value = _unescaped(_unescaped(F.regexp_extract("file", f".*/{key}=([^/]*)/", 1)))
+    return F.nullif(value, F.lit(folders.NO_VALUE))

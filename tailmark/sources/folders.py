@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 NAME_BYTES = 255
 _ESCAPED = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 
+# What Spark names the folder of a null or empty value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def fits_folder_name(key: str, value: Column) -> Column:
     """Whether a non-empty text can name a ``key=value`` folder and be read back from it. Spark reserves one name."""
     n_bytes = len(f"{key}=") + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
-    return (n_bytes <= NAME_BYTES) & ~value.contains("\0") & (value != "__HIVE_DEFAULT_PARTITION__")
+    return (n_bytes <= NAME_BYTES) & ~value.contains("\0") & (value != NO_VALUE)
 
 
 def _locate(spark: SparkSession, path: str):

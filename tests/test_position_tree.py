@@ -5,17 +5,18 @@ import gzip
 import io
 import random
 from decimal import Decimal
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
 
 from tailmark.plans import holdings
-from tailmark.sources.files import TWIN_FORMATS
+from tailmark.sources.files import TWIN_FORMATS, write_table
 from tailmark.sources.position_tree import load_position_tree
 from tests.awkward_tables import ODD_TEXT
 from tests.comparison import assert_same_rows
-from tests.rows import plan_of, rows_of, write_files
+from tests.rows import frame, plan_of, rows_of, write_files
 
 
 def in_folders(**contents: str | bytes) -> dict:
@@ -91,6 +92,17 @@ def test_a_position_file_gives_all_its_lines_or_none(spark, tmp_path, remote):
     }
 
 
+@pytest.mark.parametrize("fmt", TWIN_FORMATS)
+def test_a_file_of_no_bytes_is_reported_if_it_passes_the_filters(spark, tmp_path, remote, fmt):
+    root, ciks = remote if fmt == "csv" else str(tmp_path), ["é 1+1/2", "é 1+1/3"]
+    held = frame(spark, "ticker string, weight double, quarter string, cik string", [("A", 1, "Q", ciks[0])])
+    write_table(held, root, fmt, ["quarter", "cik"])
+    write_files(tmp_path, {f"quarter=Q/cik={name}/h.{fmt}": "" for name in ("é 1+1%2F3", "é 1-1%2F3")})
+    loaded = load_position_tree(spark, root, {"cik": ciks}, fmt)
+    assert rows_of(loaded.positions.select("cik", "ticker")) == [(ciks[0], "A")]
+    assert [unquote(cik) for cik in reasons(loaded)] == ["é 1+1%2F3"]
+
+
 def test_a_large_file_is_split_even_inside_quoted_cells(spark, tmp_path, remote, small_splits, session_options):
     draw, content = random.Random(0), io.StringIO()
     pieces = [*ODD_TEXT, "\r\n", "\r", "\n\n", '"', '","', "\n" + "x" * 3000 + "\n"]
