@@ -10,11 +10,11 @@ from tailmark.operators import environment, holdings
 from tailmark.operators import trades as trading
 from tailmark.operators.position_changes import changes_between_reports
 from tailmark.operators.scenarios import value_history
-from tailmark.operators.skew import JoinSide, lookup
+from tailmark.operators.skew import lookup
 from tailmark.runtime import checkpoint, concurrently, output_folder
 from tailmark.sources.buckets import ROWS_PER_BUCKET
+from tailmark.sources.cleaned_store import CleanedStore
 from tailmark.sources.entities import Filters, apply_filters
-from tailmark.sources.filer_store import FolderPerFiler
 from tailmark.sources.files import read_stored, stored, write_table
 from tailmark.sources.folders import fits_folder_name
 from tailmark.sources.holdings_tree import HoldingsTree
@@ -28,26 +28,23 @@ def clean_holdings(
 ) -> DataFrame:
     """Give every holdings line its shares, price and weight, and write the lines by quarter and filer.
 
-    A rerun into the same ``output`` writes only the files whose lines have changed, and leaves those of other filers
-    and ``quarters`` as they are. Lines whose dict text gives no share count are also kept in a table of their own.
+    A rerun into the same ``output`` writes only the files whose lines have changed or that were damaged, and leaves
+    those of other filers and ``quarters`` as they are. Lines whose dict text gives no share count are also kept in a
+    table of their own.
     """
-    output = output_folder(spark, output)
-    lines = apply_filters(read_table(spark, data_dir, "holdings"), None if quarters is None else {"qtr": quarters})
-    store, report = FolderPerFiler(spark, f"{output}/cleaned"), f"{output}/unparsed_lines"
+    refresh_cleaned_holdings(spark, data_dir, output_folder(spark, output), quarters)
+    return holdings.clean(_lines_of(spark, data_dir, quarters))
+
+
+def refresh_cleaned_holdings(
+    spark: SparkSession, data_dir: str, output: str, quarters: Sequence[str] | None = None
+) -> DataFrame:
+    """Bring the cleaned holdings up to date, and report each file as added, changed, repaired or unchanged."""
+    return CleanedStore(spark, output_folder(spark, output)).refresh(_lines_of(spark, data_dir, quarters))
 
-    def rewrite(files: DataFrame) -> None:
-        due = JoinSide.of(files)
-        changed = lookup(lines, due, holdings.FILE, spread_by="holding_id", how="left_semi")
-        unparsed = holdings.unparsed_lines(changed)
-        earlier = lookup(read_stored(spark, report, unparsed.schema), due, holdings.FILE, "holding_id", "left_anti")
-        concurrently(
-            spark,
-            lambda: store.replace(checkpoint(holdings.clean(changed))),
-            lambda: write_table(checkpoint(unparsed.unionByName(earlier)), report),
-        )
 
-    store.refresh(holdings.file_digests(lines), rewrite)
-    return holdings.clean(lines)
+def _lines_of(spark: SparkSession, data_dir: str, quarters: Sequence[str] | None) -> DataFrame:
+    return apply_filters(read_table(spark, data_dir, "holdings"), None if quarters is None else {"qtr": quarters})
 
 
 def clean_stored_quarter(spark: SparkSession, store: str, quarter: str, twins: str | None = None) -> DataFrame:
@@ -183,7 +180,7 @@ def write_named_portfolios(
     renamed = names.where(name != F.col("port_name")).drop("cik").distinct()
     _, renamed = concurrently(
         spark,
-        lambda: write_table(assets, f"{output}/portfolios", fmt, ["port_name"], whole=True),
+        lambda: write_table(assets, f"{output}/portfolios", fmt, ["port_name"], whole=True, exported=True),
         lambda: stored(renamed, f"{output}/renamed_portfolios"),
     )
     written = lookup(read_stored(spark, f"{output}/portfolios", assets.schema, fmt), renamed, ["port_name"], "asset")

@@ -5,7 +5,13 @@ import shutil
 import pytest
 from pyarrow import parquet
 
-from tailmark.plans.holdings import clean_holdings, clean_stored_quarter, load_positions, stored_holdings
+from tailmark.plans.holdings import (
+    clean_holdings,
+    clean_stored_quarter,
+    load_positions,
+    refresh_cleaned_holdings,
+    stored_holdings,
+)
 from tailmark.sources import files, holdings_tree
 from tailmark.sources.filer_store import FolderPerFiler
 from tailmark.sources.files import TWIN_FORMATS
@@ -49,6 +55,25 @@ def test_a_rerun_writes_only_changed_files_and_keeps_other_quarters(spark, tmp_p
     assert rows_of(unparsed.select("qtr", "cik")) == [file[:2] for file in expected]
 
 
+def test_a_rerun_repairs_damaged_files_and_says_what_it_did(spark, tmp_path):
+    def refresh(**values: float) -> dict:
+        lines = [(len(cik), "2025Q3", cik, "A", "", value, "{'sshPrnamt': 2}") for cik, value in values.items()]
+        write_rows(tmp_path, "holdings", lines)
+        return keyed(refresh_cleaned_holdings(spark, str(tmp_path), f"{tmp_path}/out"), "cik", "outcome")
+
+    assert set(refresh(cut=1.0, same=2.0, twice=3.0, amended=4.0).values()) == {"added"}
+    [cut] = data_files(tmp_path / "out/cleaned/csv/quarter=2025Q3/cik=cut")
+    [twice] = data_files(tmp_path / "out/cleaned/parquet/quarter=2025Q3/cik=twice")
+    whole = cut.read_text()
+    cut.write_text(whole[:-3])
+    shutil.copy(twice, twice.with_name("part-copy.parquet"))
+
+    # A run that is not given the damaged files must not record them as sound.
+    assert refresh(same=2.0, amended=5.0) == {"same": "unchanged", "amended": "changed"}
+    assert refresh(cut=1.0, twice=3.0, amended=5.0) == {"cut": "repaired", "twice": "repaired", "amended": "unchanged"}
+    assert [file.read_text() for file in data_files(cut.parent)] == [whole] and len(data_files(twice.parent)) == 1
+
+
 @pytest.mark.parametrize("twins", [None, "twins"])
 def test_one_quarter_is_cleaned_in_place(spark, tmp_path, remote, twins):
     untouched = {
@@ -57,13 +82,17 @@ def test_one_quarter_is_cleaned_in_place(spark, tmp_path, remote, twins):
         "quarter=2025Q3/summary.csv": "cik\n1\n",
         "quarter=2025Q3/cik=annotated/h.csv": LEGACY,
         "quarter=2025Q3/cik=annotated/notes.txt": "keep me",
+        "quarter=2025Q3/cik=flagged/h.csv": LEGACY,
+        "quarter=2025Q3/cik=flagged/on_hold": "",
+        "quarter=2025Q3/cik=empty/h.csv": "",
         "quarter=2025Q3/cik=foreign/h.csv": "ticker,rating\nA,buy\n",
     }
     own = {"raw": RAW, "legacy": LEGACY, "clean": f"{CLEAN}C,1,2,2,1\n"}
     write_files(tmp_path / "store", untouched | {f"quarter=2025Q3/cik={cik}/h.csv": text for cik, text in own.items()})
     store, twin_tree = f"{remote}/store", twins and f"{remote}/{twins}"
     outcomes = keyed(clean_stored_quarter(spark, store, "2025Q3", twin_tree), "cik", "outcome")
-    assert outcomes == dict.fromkeys(own, "cleaned") | dict.fromkeys(["annotated", "foreign"], "skipped")
+    skipped = ["annotated", "flagged", "empty", "foreign"]
+    assert outcomes == dict.fromkeys(own, "cleaned") | dict.fromkeys(skipped, "skipped")
     assert all((tmp_path / "store" / name).read_text() == text for name, text in untouched.items())
 
     [rewritten] = tmp_path.glob("store/quarter=2025Q3/cik=raw/[!.]*.csv")
