@@ -84,11 +84,25 @@ def import_factor_returns(spark: SparkSession, landing: str, output: str | None
     return factor_returns.to_long(providers.read_factor_file(spark, path), factor_returns.KEY)
 
 
-def price_matrix_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def price_matrix_roundtrip(
+    spark: SparkSession, data_dir: str, output: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Export prices as a wide date-by-ticker matrix, and return that matrix loaded back into long rows."""
     path = f"{output_folder(spark, output)}/price_matrix"
-    price_matrix.write_price_matrix(price_history(read_table(spark, data_dir, "daily_bars")), path)
-    return price_matrix.read_price_matrix(spark, path)
+    price_matrix.write_price_matrix(price_history(read_table(spark, data_dir, "daily_bars")), path, fmt=fmt)
+    return load_price_matrix(spark, path, fmt)
+
+
+def csv_price_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export prices as wide CSV files that a spreadsheet can open, and return them loaded back into long rows."""
+    return price_matrix_roundtrip(spark, data_dir, output, "csv")
+
+
+def load_price_matrix(
+    spark: SparkSession, path: str, fmt: str = "parquet", tickers: Sequence[str] | None = None
+) -> DataFrame:
+    """Load a wide price matrix into long rows. Given some ``tickers``, it opens only the blocks that hold them."""
+    return price_matrix.read_price_matrix(spark, path, fmt, tickers)
 
 
 def load_factor_model(spark: SparkSession, loadings: str, covariance: str, loadings_format: str = "csv") -> DataFrame:

@@ -6,7 +6,7 @@ only those of the files or blocks in hand are on the driver at a time.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import partial
 from itertools import batched
 
@@ -18,7 +18,15 @@ from tailmark.functions.dates import compact_text, parse_date
 from tailmark.functions.numbers import constant_array, finite
 from tailmark.functions.text import spellings
 from tailmark.operators.prices import History
-from tailmark.runtime import checkpoint, concurrently, in_waves, output_folder, session_with, task_count
+from tailmark.runtime import (
+    checkpoint,
+    concurrently,
+    distinct_values,
+    in_waves,
+    output_folder,
+    session_with,
+    task_count,
+)
 from tailmark.sources import folders
 from tailmark.sources.csv_records import CSV_ENDINGS, CsvRecords, cell_text
 from tailmark.sources.file_sets import FileSet
@@ -27,6 +35,7 @@ from tailmark.sources.files import empty_table, is_complete, read_stored, write_
 # A matrix is written, and a Parquet one is read, in blocks of about this many tickers.
 BLOCK_TICKERS = 1000
 
+_ENDINGS = {"csv": CSV_ENDINGS, "parquet": (".parquet",)}
 _CELLS = "trade_date date, ticker string, price double"
 _NO_DATES = "neither its first nor its last column is named date"
 
@@ -35,13 +44,14 @@ _WIDE_OPTIONS = {"spark.sql.caseSensitive": "true", "spark.sql.legacy.parquet.na
 _NANOS_PER_DAY = 86_400 * 10**9
 
 
-def write_price_matrix(history: History, path: str, date_last: bool = False) -> None:
-    """Write prices as Snappy Parquet, each block of tickers as a table of its own in a ``block=`` folder.
+def write_price_matrix(history: History, path: str, date_last: bool = False, fmt: str = "parquet") -> None:
+    """Write prices as Snappy Parquet or CSV, each block of tickers as a table of its own in a ``block=`` folder.
 
     The dates are the first column, or the last as pandas stores an index. Beside a ticker named date, that column's
     name gets other capitals. A rerun replaces the whole matrix. The table ``_tickers`` lists each block's tickers; it
     is written last, so a matrix without it is unfinished.
     """
+    _require_format(fmt)
     spark, rows = history.rows.sparkSession, history.checkpointed("price").rows
     n_blocks = max(math.ceil(rows.count() / BLOCK_TICKERS), 1)
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(n_blocks)))
@@ -62,48 +72,78 @@ def write_price_matrix(history: History, path: str, date_last: bool = False) ->
         columns = {**columns, date_name: "day"} if date_last else {date_name: "day", **columns}
         own = read_stored(wide, f"{scratch}/block={block}", "day string, prices array<double>")
         matrix = own.coalesce(1).sortWithinPartitions("day").selectExpr(*columns.values()).toDF(*columns)
-        write_table(matrix, f"{path}/block={block}")
+        write_table(matrix, f"{path}/block={block}", fmt)
 
     write_table(empty_table(spark, lines.schema), path, partition_by=["block"], whole=True)
     in_waves(spark, (partial(write_block, *block) for block in listed.toLocalIterator()))
     write_table(listed, f"{path}/_tickers")
 
 
-def read_price_matrix(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_price_matrix(
+    spark: SparkSession, path: str, fmt: str = "parquet", tickers: Collection[str] | None = None
+) -> DataFrame:
     """Load a matrix file, or a folder of them, as rows of trade_date, ticker and price, empty cells included.
 
     Tickers come from each file's own columns. The first or else the last column must be named date, in any case, and
     hold compact or ISO dates or timestamps. Spark splits a CSV file by rows, and a Parquet file by row groups and
-    blocks of columns. The files are read once, however often the result is used, and a damaged one fails the job.
+    blocks of columns. The files are read once, however often the result is used. A damaged or empty file, or a lost
+    block, fails the job. Given some ``tickers``, it opens only their blocks and reads only their Parquet columns.
     """
-    if fmt not in _READERS:
-        raise ValueError(f"Unknown format {fmt!r}; choose from {', '.join(_READERS)}.")
-    has_blocks = any(name.startswith("block=") for name in folders.names_in(spark, path))
-    if has_blocks and not is_complete(spark, f"{path}/_tickers"):
+    _require_format(fmt)
+    wanted = None if tickers is None else frozenset(tickers)
+    is_in_blocks = is_complete(spark, f"{path}/_tickers")
+    files = _block_files(spark, path, fmt, wanted) if is_in_blocks else _loose_files(spark, path, fmt)
+    return _READERS[fmt](files, wanted)
+
+
+def _require_format(fmt: str) -> None:
+    if fmt not in _ENDINGS:
+        raise ValueError(f"Unknown format {fmt!r}; choose from {', '.join(_ENDINGS)}.")
+
+
+def _block_files(spark: SparkSession, path: str, fmt: str, wanted: Collection[str] | None) -> FileSet:
+    """The files of the blocks with a wanted ticker. Were one lost, its tickers would silently count as riskless."""
+    blocks, filters = read_stored(spark, f"{path}/_tickers", "block bigint, tickers array<string>"), {}
+    if wanted is not None:
+        blocks = blocks.where(F.arrays_overlap("tickers", constant_array(sorted(wanted), "string")))
+        filters = {"block": distinct_values(blocks, "block", len(wanted))}
+    files = FileSet(spark, path, _ENDINGS[fmt], ["block"], filters)
+    if lost := blocks.selectExpr("string(block) AS block").join(files.listing(), "block", "left_anti").first():
+        raise FileNotFoundError(f"{path} has no {fmt} file for its block {lost.block}.")
+    return files
+
+
+def _loose_files(spark: SparkSession, path: str, fmt: str) -> FileSet:
+    """The files of a matrix that another tool wrote."""
+    if folders.partitions_in(spark, path, "block"):
         raise ValueError(f"The last write of {path} did not finish.")
-    return _READERS[fmt](spark, path)
+    files = FileSet(spark, path, _ENDINGS[fmt])
+    if not (smallest := files.full_listing().orderBy("n_bytes").first()):
+        raise FileNotFoundError(f"{path} holds no {fmt} file.")
+    if not smallest.n_bytes:
+        raise ValueError(f"{smallest.file} is not a price matrix: it is empty.")
+    return files
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+def _read_csv(matrix: FileSet, wanted: Collection[str] | None) -> DataFrame:
     is_first, is_last = (F.lower(F.try_element_at("header", F.lit(end))).eqNullSafe("date") for end in (1, -1))
-    records = CsvRecords.of(FileSet(spark, path, CSV_ENDINGS)).rejecting(~(is_first | is_last), _NO_DATES)
-    if records.files.isEmpty():
-        raise FileNotFoundError(f"{path} holds no CSV file.")
+    records = CsvRecords.of(matrix).rejecting(~(is_first | is_last), _NO_DATES)
     if skipped := records.skipped().first():
         raise ValueError(f"{skipped.file} is not a price matrix: {skipped.reason}.")
     rows = records.rows("header", F.when(is_first, 0).otherwise(F.size("header") - 1).alias("date_at"))
     dated = rows.withColumn("trade_date", _as_date(cell_text(F.get("cells", "date_at"))))
     cells = dated.select("trade_date", "date_at", F.posexplode(F.arrays_zip("header", "cells")))
-    return cells.where("pos <> date_at").select(
+    prices = cells.where("pos <> date_at").select(
         "trade_date",
         F.coalesce("col.header", F.lit("")).alias("ticker"),
         finite(cell_text(F.col("col.cells")).try_cast("double")).alias("price"),
     )
+    return prices if wanted is None else prices.where(F.col("ticker").isin(sorted(wanted)))
 
 
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+def _read_parquet(matrix: FileSet, wanted: Collection[str] | None) -> DataFrame:
     """Each block is unpivoted by a job of its own into the shared folder, so no plan grows with the matrix."""
-    listing = FileSet(spark, path, [".parquet"]).listing().select("file")
+    spark, listing = matrix.spark, matrix.listing().select("file")
     scratch, wide = output_folder(spark), session_with(spark, _WIDE_OPTIONS)
 
     def write_cells(number: int, files: list[str], fields: Sequence[StructField]) -> None:
@@ -114,15 +154,15 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
         cells = lines.select("trade_date", F.inline(F.arrays_zip("ticker", "price")))
         write_table(cells.withColumn("price", finite("price")), f"{scratch}/part={number}")
 
-    blocks = _column_blocks(wide, (folders.path_of(file) for (file,) in listing.toLocalIterator()))
-    if not in_waves(spark, (partial(write_cells, number, *block) for number, block in enumerate(blocks))):
-        if listing.isEmpty() and not is_complete(spark, f"{path}/_tickers"):
-            raise FileNotFoundError(f"{path} holds no Parquet file.")
+    blocks = _column_blocks(wide, (folders.path_of(file) for (file,) in listing.toLocalIterator()), wanted)
+    in_waves(spark, (partial(write_cells, number, *block) for number, block in enumerate(blocks)))
     return read_stored(spark, scratch, _CELLS)
 
 
-def _column_blocks(wide: SparkSession, files: Iterator[str]) -> Iterator[tuple[list[str], list[StructField]]]:
-    """Files with the same columns, beside their date column and one block of their other columns."""
+def _column_blocks(
+    wide: SparkSession, files: Iterator[str], wanted: Collection[str] | None
+) -> Iterator[tuple[list[str], list[StructField]]]:
+    """Files with the same columns, beside their date column and one block of their wanted columns."""
     for wave in batched(files, 16 * task_count(wide)):
         alike = defaultdict(list)
         for file, frame in zip(wave, in_waves(wide, (partial(wide.read.parquet, file) for file in wave))):
@@ -132,7 +172,8 @@ def _column_blocks(wide: SparkSession, files: Iterator[str]) -> Iterator[tuple[l
             if not named:
                 raise ValueError(f"{paths[0]} is not a price matrix: {_NO_DATES}.")
             dates = min(named, key=lambda field: isinstance(field.dataType, FractionalType))
-            for block in batched((field for field in fields if field is not dates), BLOCK_TICKERS):
+            chosen = (field for field in fields if field is not dates and (wanted is None or field.name in wanted))
+            for block in batched(chosen, BLOCK_TICKERS):
                 yield paths, [dates, *block]
 
 

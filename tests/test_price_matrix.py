@@ -5,12 +5,13 @@ import gzip
 import pandas as pd
 import pytest
 from pyarrow import parquet
+from pyspark.sql import functions as F
 
 from tailmark.operators.prices import price_history
 from tailmark.sources import price_matrix
 from tailmark.sources.files import TWIN_FORMATS
 from tailmark.sources.price_matrix import read_price_matrix, write_price_matrix
-from tests.rows import bars, day, rows_of, write_files
+from tests.rows import bars, data_files, day, rows_of, write_files
 from tests.stops import stopped_before_writing
 
 
@@ -28,6 +29,26 @@ def test_blocks_have_their_own_columns_on_a_path_that_only_spark_opens(spark, tm
         assert block.read()[0].to_pylist() == ["20250101", "20250102", "20250103"]
 
 
+@pytest.mark.parametrize("fmt", TWIN_FORMATS)
+def test_chosen_tickers_need_only_their_blocks_and_a_lost_block_fails_the_job(spark, tmp_path, monkeypatch, fmt):
+    monkeypatch.setattr(price_matrix, "BLOCK_TICKERS", 3)
+    closes = {ticker: [n / 3, None] for n, ticker in enumerate(["a", "A", "date", "", "B,B", '"', " M", "block"])}
+    write_price_matrix(price_history(bars(spark, **closes)), str(tmp_path), fmt=fmt)
+    cells = [(day(t), ticker, close) for ticker, series in closes.items() for t, close in enumerate(series)]
+    assert sorted(read_price_matrix(spark, str(tmp_path), fmt).collect()) == sorted(cells)
+
+    lost, *_, kept = spark.read.parquet(f"{tmp_path}/_tickers").orderBy(F.size("tickers")).collect()
+    [file] = data_files(tmp_path / f"block={lost.block}")
+    file.write_text("")
+    chosen = read_price_matrix(spark, str(tmp_path), fmt, [*kept.tickers[:2], "unlisted"])
+    assert sorted(chosen.collect()) == sorted(cell for cell in cells if cell[1] in kept.tickers[:2])
+    assert read_price_matrix(spark, str(tmp_path), fmt, []).collect() == []
+    with pytest.raises(FileNotFoundError, match=f"block {lost.block}"):
+        read_price_matrix(spark, str(tmp_path), fmt)
+    with pytest.raises(ValueError, match="it is empty"):
+        read_price_matrix(spark, str(file), fmt)
+
+
 def test_a_rerun_replaces_the_matrix_and_a_stopped_one_is_refused(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(price_matrix, "BLOCK_TICKERS", 2)
