@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 
 from tailmark.functions.text import quoted
 from tailmark.operators.skew import salted_join
-from tailmark.runtime import checkpoint, session_with, spread, task_count
+from tailmark.runtime import checkpoint, planned_in, session_with, spread, task_count
 
 BROADCAST_BYTES = 32 * 2**20
 PARTITION_BYTES = 8 * 2**20
@@ -56,8 +56,8 @@ def save_by_key(frame: DataFrame, keys: Sequence[str]) -> Saved:
     A checkpoint keeps that arrangement only if it is planned without adaptive execution.
     """
     spark, arranged = frame.sparkSession, spread(frame, *keys).sortWithinPartitions(*keys)
-    saved = _measured_checkpoint(_planned_in(session_with(spark, {"spark.sql.adaptive.enabled": "false"}), arranged))
-    return saved._replace(rows=_planned_in(spark, saved.rows))
+    saved = _measured_checkpoint(planned_in(session_with(spark, {"spark.sql.adaptive.enabled": "false"}), arranged))
+    return saved._replace(rows=planned_in(spark, saved.rows))
 
 
 def in_small_batches(frame: DataFrame) -> DataFrame:
@@ -66,23 +66,16 @@ def in_small_batches(frame: DataFrame) -> DataFrame:
     Spark's default of 64 MB is buffered several times over on both sides, outside the heap, and gains no speed here.
     """
     options = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
-    return _planned_in(session_with(frame.sparkSession, options), frame)
+    return planned_in(session_with(frame.sparkSession, options), frame)
 
 
 def _measured_checkpoint(frame: DataFrame) -> Saved:
     size, cells = Observation(), " + ".join(_bytes(quoted(field.name), field.dataType) for field in frame.schema)
     measures = F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({_ROW_BYTES} + {cells}), 0) AS n_bytes")
-    stored = checkpoint(_planned_in(frame.sparkSession, frame.observe(size, *measures), "RemoveShuffleFiles"))
+    stored = checkpoint(planned_in(frame.sparkSession, frame.observe(size, *measures), "RemoveShuffleFiles"))
     return Saved(stored, **size.get)
 
 
-def _planned_in(spark: SparkSession, frame: DataFrame, shuffle_cleanup: str = "DoNotCleanup") -> DataFrame:
-    """The frame as a query of some session, with a choice about its shuffle files that no other query is subject to."""
-    sql = spark._jvm.org.apache.spark.sql
-    cleanup = getattr(getattr(sql.execution, f"{shuffle_cleanup}$"), "MODULE$")
-    return DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, frame._jdf.logicalPlan(), cleanup), spark)
-
-
 def _bytes(cell: str, kind: DataType) -> str:
     match kind:
         case StringType() | BinaryType():
