@@ -2,7 +2,9 @@
 
 A *ratio* is the size under Zstandard over the size in UTF-8. It falls with the length of a text, so a whole text is
 held to the band of ratios for its length. Its chunks all have one length and one band, and they expose a text whose
-padding and noise cancel out in the whole. Texts are read once; bands are fitted and applied on a table of measures.
+padding and noise cancel out in the whole. Prose compresses better the more bytes its characters take, so texts are
+sorted into *scripts* by that alone, and each script has its own bands. Texts are read once; bands are fitted and
+applied on a table of measures.
 """
 
 from typing import NamedTuple
@@ -26,6 +28,9 @@ CHUNK_BYTES = 1024
 STEPS_PER_DOUBLING = 2
 _STEPS = np.arange(32 * STEPS_PER_DOUBLING)
 
+# Scripts have about 1, 1.5, 2, 2.5 and 3 or more bytes a character, as English, Vietnamese, Russian, Hindi and Thai do.
+N_SCRIPTS = 5
+
 # Lengths in bytes, each with ratios that lie well below and well above those of prose in the common scripts.
 _WIDE_LIMITS = {
     64: (0.50, 1.30),
@@ -55,7 +60,7 @@ class BaseRules(NamedTuple):
 
 
 class Bands(NamedTuple):
-    """The lowest and highest ratio of a ``whole`` text at each step of length, and those of a ``chunk``."""
+    """By script, the lowest and highest ratio of a ``whole`` text at each step of length, and of a ``chunk``."""
 
     whole: np.ndarray
     chunk: np.ndarray
@@ -65,20 +70,25 @@ class Bands(NamedTuple):
         """Bands that need no fitting, and reject only what is far from any prose."""
         steps = STEPS_PER_DOUBLING * np.log2(list(_WIDE_LIMITS))
         whole = np.column_stack([np.interp(_STEPS, steps, limits) for limits in zip(*_WIDE_LIMITS.values())])
-        return cls(whole, np.array(_WIDE_LIMITS[CHUNK_BYTES]))
+        return cls(np.array([whole] * N_SCRIPTS), np.array([_WIDE_LIMITS[CHUNK_BYTES]] * N_SCRIPTS))
 
-    def limits(self, n_bytes: Column) -> list[Column]:
+    def limits(self, script: Column, n_bytes: Column) -> list[Column]:
+        """The lowest and highest ratio of a whole text."""
         step = _step(n_bytes)
-        below, share = F.floor(step).cast("int"), step - F.floor(step)
-        tables = (constant_array(limits.tolist(), "double") for limits in self.whole.T)
+        below, share = script * len(_STEPS) + F.floor(step).cast("int"), step - F.floor(step)
+        tables = (constant_array(limits.tolist(), "double") for limits in self.whole.reshape(-1, 2).T)
         return [(1 - share) * table[below] + share * table[below + 1] for table in tables]
 
+    def chunk_sizes(self, script: Column) -> list[Column]:
+        """The fewest and most bytes that a chunk may compress to."""
+        return [constant_array(sizes.tolist(), "double")[script] for sizes in CHUNK_BYTES * self.chunk.T]
+
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """Each row's ``KEY``, ``doc_id``, counts (see ``text_counts``), ``ratio`` and compressed ``chunks``, checkpointed.
+    """Each row's ``KEY``, ``doc_id``, counts (see ``text_counts``), ``script``, ``ratio`` and compressed ``chunks``.
 
     Chunks cover a text of any length; the last one reaches back to be whole. A shorter text has none, and an empty or
-    null one has no ratio either.
+    null one has no ratio either. The result is checkpointed.
     """
 
     @F.arrow_udf(from_arrow_type(_SIZES))
@@ -99,6 +109,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
         symbol_count(text).alias("n_symbols"),
         repeated_line_count(text).alias("n_dup_lines"),
         F.octet_length(text).alias("n_bytes"),
+        _script(text).alias("script"),
     )
     ratio = F.try_divide("sizes.whole", "n_bytes").alias("ratio")
     return save(measured.select("*", "words.*", ratio, "sizes.chunks").drop("words", "sizes")).rows
@@ -115,27 +126,28 @@ def fit_bands(
 
     Medians and deviations come from exact histograms over all texts that pass the base rules. Each family of near
     copies counts once, so no crowd can pull a band towards itself. A deviation is taken from the quartiles, and is at
-    least the share ``least_deviation`` of the median. A band with under ``min_texts`` families stays wide. Scripts
-    compress differently, so fit and judge a corpus of very unlike languages one language at a time.
+    least the share ``least_deviation`` of the median. A band with under ``min_texts`` families stays wide, so a rare
+    script is never held to the limits of a common one.
     """
     passing = measured.where(~base.failed() & F.col("ratio").isNotNull())
-    text = F.min_by(F.struct("n_bytes", "ratio", "chunks"), F.xxhash64(*KEY))
+    text = F.min_by(F.struct("script", "n_bytes", "ratio", "chunks"), F.xxhash64(*KEY))
     texts = passing.groupBy("family").agg(text.alias("text")).select("text.*")
-    wholes = texts.select(F.round(_step(F.col("n_bytes"))).cast("int"), "ratio", F.lit(_VOTES_PER_TEXT))
-    chunks = texts.select(F.size("chunks").alias("n"), F.explode("chunks").alias("size"))
-    chunks = chunks.selectExpr(str(_OF_CHUNKS), f"size / {CHUNK_BYTES}", f"{_VOTES_PER_TEXT} div n")
-    binned = wholes.union(chunks).toDF("step", "ratio", "votes")
+    wholes = texts.select("script", F.round(_step(F.col("n_bytes"))).cast("int"), "ratio", F.lit(_VOTES_PER_TEXT))
+    chunks = texts.select("script", F.size("chunks").alias("n"), F.explode("chunks").alias("size"))
+    chunks = chunks.selectExpr("script", str(_OF_CHUNKS), f"size / {CHUNK_BYTES}", f"{_VOTES_PER_TEXT} div n")
+    binned = wholes.union(chunks).toDF("script", "step", "ratio", "votes")
     binned = binned.withColumn("bin", F.round(F.col("ratio") * _BINS_PER_UNIT))
-    histograms = binned.groupBy("step", "bin").agg(F.sum("votes")).toArrow().sort_by("bin")
-    steps, bins, votes = (column.to_numpy() for column in histograms.columns)
+    histograms = binned.groupBy("script", "step", "bin").agg(F.sum("votes")).toArrow().sort_by("bin")
+    scripts, steps, bins, votes = (column.to_numpy() for column in histograms.columns)
 
     bands = Bands.wide()
-    for step in np.unique(steps):
-        ratios, so_far = bins[steps == step] / _BINS_PER_UNIT, np.cumsum(votes[steps == step])
+    for script, step in set(zip(scripts, steps)):
+        is_own = (scripts == script) & (steps == step)
+        ratios, so_far = bins[is_own] / _BINS_PER_UNIT, np.cumsum(votes[is_own])
         if so_far[-1] >= min_texts * _VOTES_PER_TEXT:
             lower, median, upper = ratios[np.searchsorted(so_far, so_far[-1] * np.array([0.25, 0.5, 0.75]))]
             deviation = max((upper - lower) / 1.349, least_deviation * median)
-            limits = bands.chunk if step == _OF_CHUNKS else bands.whole[step]
+            limits = bands.chunk[script] if step == _OF_CHUNKS else bands.whole[script, step]
             if limits[0] < median < limits[1]:
                 limits[:] = np.clip([median - deviations[0] * deviation, median + deviations[1] * deviation], *limits)
     return bands
@@ -150,8 +162,8 @@ def judge_documents(
     ``max_chunk_share`` of its chunks lie below their band, nor as many above it. Null and empty texts have no words and
     fail the base rules. Equal texts, and so repeated rows, share their fate.
     """
-    ratio, (low, high) = F.col("ratio"), bands.limits(F.col("n_bytes"))
-    least, most = (bands.chunk * CHUNK_BYTES).tolist()
+    ratio, (low, high) = F.col("ratio"), bands.limits(F.col("script"), F.col("n_bytes"))
+    least, most = bands.chunk_sizes(F.col("script"))
     tolerated = max_chunk_share * F.size("chunks")
     reason = (
         F.when(base.failed(), "base rules")
@@ -171,5 +183,10 @@ def drop_poor_documents(docs: DataFrame, bands: Bands | None = None) -> DataFram
     return without(docs, judge_documents(measured, bands or fit_bands(measured)).where("NOT kept"))
 
 
+def _script(text: Column) -> Column:
+    width = F.coalesce(F.try_divide(F.octet_length(text), F.length(text)), F.lit(1))
+    return F.least(F.round(2 * (width - 1)).cast("int"), F.lit(N_SCRIPTS - 1))
+
+
 def _step(n_bytes: Column) -> Column:
     return STEPS_PER_DOUBLING * F.log2(F.greatest(n_bytes, F.lit(1)))

@@ -16,7 +16,7 @@ INSULTS = "grubnik snarfle dolthead vexmouth".split()
 # Names that the operators use for their own working columns.
 CLASHING = """
     row doc_order doc_digest count label cluster first node size draw origin weight zone spans features copy score
-    term segment query rank code bands n_words kept ratio
+    term segment query rank code bands n_words kept ratio script
     """.split()
 
 

@@ -2,6 +2,7 @@
 
 import base64
 import random
+import string
 
 import numpy as np
 import zstandard
@@ -63,8 +64,24 @@ def test_fitted_bands_are_narrower_by_length_and_ignore_a_crowd_of_near_copies(s
     bands, wide = fit_bands(measured), Bands.wide()
     assert judge_documents(measured, wide).where("kept").count() == 600
     assert {row.doc_id for row in judge_documents(measured, bands).where("kept").collect()} == set(clean)
-    short, *_, long = bands.whole[(bands.whole != wide.whole).any(axis=1)]
-    assert (short > long).all() and np.ptp(bands.chunk) < np.ptp(wide.chunk) / 2
+    short, *_, long = bands.whole[(bands.whole != wide.whole).any(axis=-1)]
+    assert (short > long).all() and np.ptp(bands.chunk[0]) < np.ptp(wide.chunk[0]) / 2
+
+
+def test_each_script_is_held_to_its_own_bands(spark):
+    def respelled(text: str, first_letter: str) -> str:
+        letters = "".join(chr(ord(first_letter) + place) for place in range(28))
+        return text.translate(str.maketrans(f"{string.ascii_lowercase}éü", letters))
+
+    latin = {key: prose(key, 150 + key % 400) for key in range(800)}
+    cyrillic = {key: respelled(prose(key, 200), "\N{CYRILLIC SMALL LETTER A}") for key in range(800, 920)}
+    rare = {key: respelled(prose(key, 100), "\N{GEORGIAN LETTER AN}") for key in range(920, 923)}
+    padded = {1000: respelled("aaaaaa ".join(prose(1, 100).split()), "\N{CYRILLIC SMALL LETTER A}")}
+    measured = measure_documents(documents(spark, latin | cyrillic | rare | padded))
+    bands = fit_bands(measured)
+    assert keyed(judge_documents(measured, bands).where("NOT kept"), "doc_id", "reason") == {1000: "repetitive"}
+    as_latin = judge_documents(measured.withColumn("script", 0 * measured.script), bands)
+    assert as_latin.where("kept AND doc_id >= 800").isEmpty()
 
 
 def test_no_documents_give_no_rows(spark):
