@@ -1,15 +1,16 @@
 """Historical scenarios: what each of today's portfolios would have returned on every past date."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailmark.operators.date_slices import Block, Wanted, slices_of
 from tailmark.operators.prices import Calendar, price_history, return_history
-from tailmark.operators.skew import number_rows
+from tailmark.operators.skew import JoinSide, lookup, number_rows
 from tailmark.operators.tiles import Group, GroupedRows, Kernel, Tiles, Tiling, Vectors, add_parts
 from tailmark.runtime import checkpoint, concurrently
 
@@ -42,6 +43,19 @@ def _pnl_kernel(portfolio: Group):
     yield [0], {"pnl": [portfolio_pnl(portfolio, contributions(portfolio))]}
 
 
+def _summed_kernel(portfolio: Group):
+    yield [0], {"pnl": [portfolio.shared_vector("pnl")]}
+
+
+def _near_tail(block: Block) -> np.ndarray:
+    """The dates that may be among the worst with or without the position.
+
+    Without it, the outcomes up to ``_cut_off`` rise by its greatest loss at most. A date that lies above that both
+    with and without the position cannot take the place of any of them.
+    """
+    return ~(block.sums - np.maximum(block.terms, 0.0) > block.numbers["_cut_off"] - block.least)
+
+
 def _contribution_kernel(portfolio: Group):
     yield np.arange(len(portfolio)), {"contribution": contributions(portfolio)}
 
@@ -88,7 +102,13 @@ class Scenarios:
         """The P&L of the portfolios that span several tiles, fixed so that all their parts see one sum."""
         return checkpoint(add_parts(self._sum(self.tiles.split), self.keys, ["pnl"]))
 
+    @cached_property
+    def _slices(self) -> DataFrame:
+        return slices_of(self.returns.table, "ret", len(self.calendar))
+
     def _sum(self, tiles: Tiles) -> DataFrame:
+        if self.returns.is_large:
+            return tiles.map_sums(_summed_kernel, self._slices, ("pnl", "ret"), "pnl array<double>")
         return tiles.map(_pnl_kernel, [self.returns], "pnl array<double>")
 
     def pnl(self) -> DataFrame:
@@ -107,9 +127,40 @@ class Scenarios:
 
     def map_portfolios(self, kernel: Kernel, adds: str, keep: Sequence[str]) -> DataFrame:
         """Run a kernel on each portfolio, or on each part of a split one beside the whole's P&L."""
-        whole, split = self.tiles
-        result = whole.map(kernel, [self.returns], adds, keep)
-        if split is None:
+        return self._with_split(self.tiles.whole.map(kernel, [self.returns], adds, keep), kernel, adds, keep)
+
+    def map_tails(self, kernel: Kernel, adds: str, keep: Sequence[str], n_tail: int) -> DataFrame:
+        """As ``map_portfolios``, for a kernel that looks only at the ``n_tail + 1`` worst outcomes.
+
+        The P&L is exact on every date, and so are those outcomes, with all positions or without any one of them.
+        On dates that cannot bear on them, a position's return may be given as 0.
+        """
+        if not self.returns.is_large:
+            return self.map_portfolios(kernel, adds, keep)
+        result = self.map_wanted(kernel, adds, keep, self.cut_offs(n_tail), _near_tail)
+        return self._with_split(result, kernel, adds, keep)
+
+    def cut_offs(self, n_tail: int) -> DataFrame:
+        """The ``_cut_off`` of each portfolio that fits a tile: the outcome after its ``n_tail`` worst."""
+        return self._sum(self.tiles.whole).selectExpr(*self.keys, f"get(sort_array(pnl), {n_tail}) AS _cut_off")
+
+    def map_wanted(
+        self, kernel: Kernel, adds: str, keep: Sequence[str], figures: DataFrame, wanted: Wanted
+    ) -> DataFrame:
+        """Run a kernel on each portfolio that fits a tile, with its P&L, its ``figures`` and the wanted returns."""
+        whole, reads = self.tiles.whole, ["weight", *figures.drop(*self.keys).columns]
+        tiles = replace(whole, rows=self.with_figures(whole.rows, figures))
+        return tiles.map_sums(kernel, self._slices, ("pnl", "ret"), adds, keep, reads, wanted)
+
+    def with_figures(self, rows: DataFrame, figures: DataFrame, how: str = "left") -> DataFrame:
+        """Join rows to a table with one row per portfolio. Keys are compared as a struct, so that nulls match."""
+        portfolio = F.struct(*self.keys).alias("_portfolio")
+        table = JoinSide.measured(figures.select("*", portfolio))
+        table = table._replace(table=table.table.drop(*self.keys))
+        return lookup(rows.select("*", portfolio), table, ["_portfolio"], "struct(*)", how).drop("_portfolio")
+
+    def _with_split(self, result: DataFrame, kernel: Kernel, adds: str, keep: Sequence[str]) -> DataFrame:
+        if (split := self.tiles.split) is None:
             return result
         return result.union(split.map(kernel, [self.returns, Vectors.of(self.split_pnl, self.keys, "pnl")], adds, keep))
 

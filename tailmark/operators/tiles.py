@@ -4,6 +4,8 @@ Joining positions to daily returns multiplies them by the length of the calendar
 makes that join lopsided. Here groups of rows, usually portfolios, are hashed into *tiles* of bounded
 size. A tile receives each vector that it uses once, however many of its rows use it, and a task does
 the arithmetic for the tile's groups. A group too large for one tile is split across several.
+
+Among many tickers a tile shares few vectors. ``Tiles.map_sums`` then sends it its groups' sums in their place.
 """
 
 import math
@@ -21,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tailmark.functions.arrays import as_lists, as_matrix
+from tailmark.operators.date_slices import Wanted, assemble, bundles_of, in_tile_order, pieces_of
 from tailmark.operators.skew import JoinSide, lookup
 from tailmark.runtime import checkpoint, task_count
 
@@ -40,12 +43,18 @@ class Vectors:
     keys: Sequence[str]
     column: str
     is_broadcast: bool = False
+    n_bytes: int = 0
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str], column: str) -> "Vectors":
         """Compute the vectors once. Spark's size estimates ignore array lengths, so they are also measured."""
         measured = JoinSide.measured(table.select(*keys, column))
-        return cls(measured.table, keys, column, measured.is_small)
+        return cls(measured.table, keys, column, measured.is_small, measured.n_bytes)
+
+    @property
+    def is_large(self) -> bool:
+        """Whether the table is more than Spark would broadcast of its own accord."""
+        return not self.is_broadcast or self.n_bytes > self.table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @dataclass(frozen=True)
@@ -86,6 +95,7 @@ class Tiles:
     keys: tuple[str, ...]
     n_tiles: int
     n_dates: int
+    capacity: int
 
     def map(
         self,
@@ -117,6 +127,28 @@ class Tiles:
         cogrouped = labelled.groupBy("_tile").cogroup(supplies.groupBy("tile"))
         return cogrouped.applyInArrow(lambda tile_rows, supplied: task.run(tile_rows, supplied), schema)
 
+    def map_sums(
+        self,
+        kernel: Kernel,
+        slices: DataFrame,
+        names: tuple[str, str],
+        adds: str,
+        keep: Sequence[str] = (),
+        reads: Sequence[str] = ("weight",),
+        wanted: Wanted | None = None,
+    ) -> DataFrame:
+        """As ``map``, with two vectors of the given ``names``: a group's weighted sum and a row's ``wanted`` values."""
+        carried, added = [*self.keys, *keep], StructType.fromDDL(adds)
+        labelled = self.rows.withColumn("_group", _label(self.keys))
+        bundles = bundles_of(labelled, self.n_tiles * self.capacity, self.n_tiles, reads)
+        pieces = pieces_of(bundles, slices, reads, wanted)
+        rows = self.rows.select(*dict.fromkeys(["_tile", "ticker", *carried, *reads]))
+        rows = rows.repartitionById(self.n_tiles, "_tile").withColumn("_group", _label(self.keys))
+        task = _TileTask(kernel, "_group", {}, reads, carried, to_arrow_schema(added), self.n_dates)
+        schema = StructType([rows.schema[name] for name in carried] + added.fields).toNullable()
+        cogrouped = rows.groupBy("_tile").cogroup(pieces.repartitionById(self.n_tiles, "tile").groupBy("tile"))
+        return cogrouped.applyInArrow(lambda tile_rows, found: task.run_on_sums(tile_rows, found, names), schema)
+
 
 def _broadcast_supply(placed: DataFrame, vectors: Vectors) -> DataFrame:
     """One copy of a vector per tile that uses it, made where the tile's rows already are."""
@@ -169,7 +201,7 @@ class GroupedRows:
 
         def placed(rows: DataFrame, part: str) -> Tiles:
             tile = F.expr(f"int(pmod(bigint(hash({', '.join(self.keys)})) + {part}, {n_tiles}))")
-            return Tiles(rows.withColumn("_tile", tile), self.keys, n_tiles, n_dates)
+            return Tiles(rows.withColumn("_tile", tile), self.keys, n_tiles, n_dates, capacity)
 
         if self.largest_group <= capacity or not may_split:
             return Tiling(placed(self.rows, "0"))
@@ -211,8 +243,25 @@ class _TileTask:
 
     def run(self, rows: pa.Table, supplied: pa.Table) -> pa.Table:
         rows = rows.combine_chunks().sort_by([(self.group_label, "ascending"), ("ticker", "ascending")])
+        matrices, slots = {}, {}
+        for kind, label in self.vector_labels.items():
+            table = supplied.filter(pc.equal(supplied["kind"], kind))
+            matrices[kind] = np.vstack([as_matrix(table["vector"], self.n_dates), np.zeros(self.n_dates)])
+            found = pc.index_in(rows[label].cast(pa.string()), table["label"].combine_chunks())
+            slots[kind] = found.fill_null(_NO_VECTOR).to_numpy()
+        return self._answers(rows, matrices, slots)
+
+    def run_on_sums(self, rows: pa.Table, pieces: pa.Table, names: tuple[str, str]) -> pa.Table:
+        rows = in_tile_order(rows, self.group_label)
+        sizes = np.diff(self._ends(rows), prepend=0)
+        matrices = assemble(pieces, len(sizes), len(rows), self.n_dates)
+        slots = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(rows))
+        return self._answers(rows, dict(zip(names, matrices)), dict(zip(names, slots)))
+
+    def _answers(self, rows: pa.Table, matrices: Mapping[str, np.ndarray], slots: Mapping[str, np.ndarray]) -> pa.Table:
+        numbers, ends = {name: rows[name].cast(pa.float64()).to_numpy() for name in self.reads}, self._ends(rows)
         places, answers = [np.empty(0, np.int64)], []
-        for group in self._groups(rows, supplied):
+        for group in (Group(slice(start, end), numbers, matrices, slots) for start, end in zip([0, *ends], ends)):
             for chosen, columns in self.kernel(group):
                 places.append(group.span.start + np.asarray(chosen))
                 answers.append(columns)
@@ -223,13 +272,5 @@ class _TileTask:
             result = result.append_column(field.name, column)
         return result
 
-    def _groups(self, rows: pa.Table, supplied: pa.Table) -> Iterable[Group]:
-        numbers = {name: rows[name].cast(pa.float64()).to_numpy() for name in self.reads}
-        matrices, slots = {}, {}
-        for kind, label in self.vector_labels.items():
-            table = supplied.filter(pc.equal(supplied["kind"], kind))
-            matrices[kind] = np.vstack([as_matrix(table["vector"], self.n_dates), np.zeros(self.n_dates)])
-            found = pc.index_in(rows[label].cast(pa.string()), table["label"].combine_chunks())
-            slots[kind] = found.fill_null(_NO_VECTOR).to_numpy()
-        ends = pc.run_end_encode(rows[self.group_label].combine_chunks()).run_ends.to_pylist()
-        return (Group(slice(start, end), numbers, matrices, slots) for start, end in zip([0, *ends], ends))
+    def _ends(self, rows: pa.Table) -> list[int]:
+        return pc.run_end_encode(rows[self.group_label].combine_chunks()).run_ends.to_pylist()
