@@ -66,6 +66,7 @@ def test_pnl_is_the_same_to_the_last_bit_without_a_copied_history(broadcast, sli
     "name",
     [
         "var_by_quarter",
+        "compare_var_after_trades",
     ],
 )
 def test_jobs_copy_no_history_to_portfolios_that_fit_a_tile(spark, awkward, no_broadcasts, n_copies, monkeypatch, name):
