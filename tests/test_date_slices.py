@@ -62,6 +62,11 @@ def test_pnl_is_the_same_to_the_last_bit_without_a_copied_history(broadcast, sli
     assert n_copies() == 0
 
 
+def test_the_facts_of_trade_commentary_need_no_copied_history(spark, awkward, no_broadcasts, n_copies):
+    assert trade_comparison(spark, awkward).where("var_change <> 0").count() > 0
+    assert n_copies() == 0
+
+
 @pytest.mark.parametrize(
     "name",
     [
