@@ -62,6 +62,13 @@ def test_pnl_is_the_same_to_the_last_bit_without_a_copied_history(broadcast, sli
     assert n_copies() == 0
 
 
+def test_portfolios_outlast_a_history_without_their_tickers(spark, no_broadcasts, n_copies):
+    positions = frame(spark, "cik string, ticker string, weight double", [("1", "A", 1.0)])
+    assert keyed(Scenarios.build(positions, bars(spark, B=[1, 2]), only_held=True).pnl(), "cik", "pnl") == {"1": [0, 0]}
+    assert var.value_at_risk(Scenarios.build(positions, bars(spark))).isEmpty()
+    assert n_copies() == 0
+
+
 def test_the_facts_of_trade_commentary_need_no_copied_history(spark, awkward, no_broadcasts, n_copies):
     assert trade_comparison(spark, awkward).where("var_change <> 0").count() > 0
     assert n_copies() == 0
