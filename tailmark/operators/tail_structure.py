@@ -11,6 +11,7 @@ from tailmark.functions.numbers import constant_array, finite, or_zero, ratio
 from tailmark.operators.factor_risk import by_factor, portfolio_exposures
 from tailmark.operators.prices import History
 from tailmark.operators.scenarios import Scenarios, contributions, portfolio_pnl
+from tailmark.operators.skew import JoinSide, lookup
 from tailmark.operators.tiles import Group
 from tailmark.operators.var import DEFAULT_LEVEL, tail_size, value_at_risk
 
@@ -19,6 +20,8 @@ RESIDUAL = "Residual"
 # A position that gains no more than this on the VaR date is not counted as a diversifier.
 LEAST_GAIN = 1e-12
 
+_STANDALONE = ("standalone_var", "standalone_es")
+
 
 def _total(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
@@ -72,25 +75,24 @@ def diversification(scenarios: Scenarios, level: float = DEFAULT_LEVEL) -> DataF
     """
     n_tail = tail_size(level, len(scenarios.calendar))
 
-    def risk(outcomes: np.ndarray) -> tuple[float, float]:
-        """The sums of the rows' VaR and of their expected shortfall."""
-        worst = np.sort(np.partition(outcomes, n_tail, axis=1)[:, : n_tail + 1], axis=1)
-        return worst[:, n_tail].sum(), worst[:, :n_tail].sum() / (n_tail or np.nan)
-
     def kernel(portfolio: Group):
         parts, weights = contributions(portfolio), portfolio.values("weight")
         pnl = portfolio_pnl(portfolio, parts)
-        n_gaining = np.count_nonzero(parts[:, np.argsort(pnl, kind="stable")[n_tail]] > LEAST_GAIN)
-        figures = [*risk(pnl[None]), *risk(parts), float(n_gaining), np.abs(weights).sum(), weights @ weights]
+        worst_first = np.argsort(pnl, kind="stable")
+        var, es = pnl[worst_first[n_tail]], pnl[worst_first[:n_tail]].sum() / (n_tail or np.nan)
+        n_gaining = np.count_nonzero(parts[:, worst_first[n_tail]] > LEAST_GAIN)
+        figures = [var, es, float(n_gaining), np.abs(weights).sum(), weights @ weights]
         yield [0], {name: [figure] for name, figure in zip(names, figures)}
 
-    names = ("var", "es", "standalone_var", "standalone_es", "n_diversifiers", "gross", "squares")
-    pieces = scenarios.map_portfolios(kernel, ", ".join(f"{name} double" for name in names), [])
-    sums = [finite((F.max if name in ("var", "es") else F.sum)(name)).alias(name) for name in names]
+    names = ("var", "es", "n_diversifiers", "gross", "squares")
+    pieces = scenarios.map_tails(kernel, ", ".join(f"{name} double" for name in names), [], n_tail)
+    pieces = pieces.unionByName(_standalone_risk(scenarios, n_tail), allowMissingColumns=True)
+    sums = [finite((F.max if name in ("var", "es") else F.sum)(name)).alias(name) for name in names + _STANDALONE]
     saved = F.col("es") - F.col("standalone_es")
     return pieces.groupBy(*scenarios.keys).agg(*sums).select(
         *scenarios.keys,
-        *names[:4],
+        *names[:2],
+        *_STANDALONE,
         F.expr("var - standalone_var AS var_benefit"),
         F.when(saved < 0, 0.0).otherwise(saved).alias("es_benefit"),
         F.col("n_diversifiers").cast("long"),
@@ -98,6 +100,24 @@ def diversification(scenarios: Scenarios, level: float = DEFAULT_LEVEL) -> DataF
     )
 
 
+def _standalone_risk(scenarios: Scenarios, n_tail: int) -> DataFrame:
+    """Each position's own VaR and expected shortfall: its weight times its ticker's, from the best dates if short."""
+    ordered = scenarios.returns.table.selectExpr("ticker", "sort_array(ret) AS low", "sort_array(ret, false) AS high")
+    per_unit = ordered.select(
+        "ticker",
+        *[F.get(end, n_tail).alias(f"{end}_var") for end in ("low", "high")],
+        *[_total(F.slice(end, 1, n_tail)).alias(f"{end}_tail") for end in ("low", "high")],
+    )
+
+    def own(figure: str) -> Column:
+        return F.expr(f"weight * coalesce(IF(weight < 0, high_{figure}, low_{figure}), 0)")
+
+    positions = scenarios.positions.rows.select(*scenarios.keys, "ticker", "weight")
+    held = lookup(positions, JoinSide.measured(per_unit), ["ticker"], spread_by=scenarios.keys[0])
+    figures = own("var"), F.try_divide(own("tail"), F.lit(n_tail))
+    return held.select(*scenarios.keys, *[figure.alias(name) for figure, name in zip(figures, _STANDALONE)])
+
+
 def index_hedges(scenarios: Scenarios, index: History, level: float = DEFAULT_LEVEL) -> DataFrame:
     """Each portfolio's ``hedge_ratio`` in an index, and its VaR and expected shortfall without and with that hedge.
 

@@ -74,6 +74,11 @@ def test_the_facts_of_trade_commentary_need_no_copied_history(spark, awkward, no
     assert n_copies() == 0
 
 
+def test_diversification_needs_no_copied_history(broadcast, sliced, n_copies):
+    assert_same_rows(tail_structure.diversification(sliced), tail_structure.diversification(broadcast))
+    assert n_copies() == 0
+
+
 @pytest.mark.parametrize(
     "name",
     [
