@@ -62,7 +62,7 @@ def attribute_lines(scenarios: Scenarios, levels: Sequence[float]) -> DataFrame:
             yield np.arange(n), figures
 
     keep = [name for name in scenarios.positions.rows.columns if name not in scenarios.keys]
-    return scenarios.map_portfolios(kernel, _FIGURES, keep)
+    return scenarios.map_tails(kernel, _FIGURES, keep, max(sizes.values(), default=0))
 
 
 def attribute(scenarios: Scenarios, levels: Sequence[float] = (DEFAULT_LEVEL,)) -> DataFrame:

@@ -69,6 +69,12 @@ def test_portfolios_outlast_a_history_without_their_tickers(spark, no_broadcasts
     assert n_copies() == 0
 
 
+def test_attribution_is_the_same_to_the_last_bit_from_the_dates_near_the_tail(broadcast, sliced, n_copies):
+    levels = [0.999, 0.95, 0.8]
+    assert rows_of(attribution.attribute(sliced, levels)) == rows_of(attribution.attribute(broadcast, levels))
+    assert n_copies() == 0
+
+
 def test_the_facts_of_trade_commentary_need_no_copied_history(spark, awkward, no_broadcasts, n_copies):
     assert trade_comparison(spark, awkward).where("var_change <> 0").count() > 0
     assert n_copies() == 0
@@ -84,6 +90,7 @@ def test_diversification_needs_no_copied_history(broadcast, sliced, n_copies):
     [
         "var_by_quarter",
         "compare_var_after_trades",
+        "var_profile",
     ],
 )
 def test_jobs_copy_no_history_to_portfolios_that_fit_a_tile(spark, awkward, no_broadcasts, n_copies, monkeypatch, name):
