@@ -95,6 +95,7 @@ def test_diversification_needs_no_copied_history(broadcast, sliced, n_copies):
         "historical_var",
         "var_by_regime",
         "currency_var",
+        "index_hedge",
     ],
 )
 def test_jobs_copy_no_history_to_portfolios_that_fit_a_tile(spark, awkward, no_broadcasts, n_copies, monkeypatch, name):
