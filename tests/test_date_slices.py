@@ -104,6 +104,7 @@ def test_diversification_needs_no_copied_history(broadcast, sliced, n_copies):
         "rank_risk_drivers",
         "trade_candidates",
         "portfolio_risk_run",
+        "var_attribution",
     ],
 )
 def test_jobs_copy_no_history_to_portfolios_that_fit_a_tile(spark, awkward, no_broadcasts, n_copies, monkeypatch, name):
