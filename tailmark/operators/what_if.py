@@ -4,13 +4,14 @@ from dataclasses import replace
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailmark.functions.numbers import finite, or_zero
 from tailmark.operators.attribution import var_without_each
+from tailmark.operators.date_slices import Block
 from tailmark.operators.scenarios import Scenarios, contributions, portfolio_pnl
-from tailmark.operators.skew import lookup
+from tailmark.operators.skew import JoinSide, lookup, top_rows
 from tailmark.operators.tiles import Group, GroupedRows, Kernel, Tiles, Vectors
 from tailmark.operators.var import DEFAULT_LEVEL, tail_size
 from tailmark.runtime import checkpoint, concurrently
@@ -18,7 +19,15 @@ from tailmark.runtime import checkpoint, concurrently
 # A removal must raise VaR by at least this much to be worth a trade.
 MIN_GAIN = 1e-12
 
+# A portfolio's likely removals are fewer than this many positions, which lose on their worst date at least this share
+# of what the last expected removal does. VaR is expected to pass its target by no more than this multiple of the
+# riskiest position's share. All three bear on the cost alone, never on the result.
+MAX_CANDIDATES = 5000
+CANDIDATE_SHARE = 0.05
+OVERSHOOT = 1.5
+
 _BEFORE_AND_AFTER = "baseline_var double, scenario_var double"
+_STEP = "step_no int, var_after double, reached boolean"
 _CHANGE = "scenario_var - baseline_var AS var_change"
 
 
@@ -94,9 +103,101 @@ def reduction_steps(
 ) -> DataFrame:
     """Remove each portfolio's riskiest position, again and again, until VaR has fallen by ``reduction``.
 
-    One row per removal: step_no, ticker, var_after and whether the target is ``reached``. A portfolio
-    that fits a tile takes all its steps in one task. A larger one takes a Spark job per step.
+    One row per removal: step_no, ticker, var_after and whether the target is ``reached``.
+
+    No removal raises VaR by more than the position's greatest loss. So among many tickers only the likely removals
+    get their returns at first, on the dates that could enter the tail. The steps stand if nothing that was left out
+    could have changed them. The other portfolios are done again with all their positions and dates.
     """
+    if not scenarios.returns.is_large:
+        return _steps_among_all(scenarios, reduction, max_trades, level)
+    keys = scenarios.keys
+    steps = checkpoint(_steps_among_candidates(scenarios, reduction, max_trades, level))
+    proven, unproven = steps.where("step_no > 0"), steps.where("step_no = 0").select(*keys)
+    positions = scenarios.positions.rows.select(*keys, "ticker", "weight")
+    rest = GroupedRows.of(scenarios.with_figures(positions, unproven, "left_semi"), keys)
+    if not rest.n_rows:
+        return proven
+    return proven.union(_steps_among_all(replace(scenarios, positions=rest), reduction, max_trades, level))
+
+
+def _limits(losing: DataFrame, keys: list[str], reduction: float, max_trades: int) -> DataFrame:
+    """Per portfolio: ``rest``, the greatest ``loss`` outside its likely removals, and the ``share`` of the greatest."""
+    portfolio, loss, place = Window.partitionBy(*keys), F.col("loss"), F.col("place")
+    earlier = F.sum(loss).over(portfolio.orderBy(place)) - loss
+    is_expected = (place <= max_trades) & (earlier <= reduction * F.sum(loss).over(portfolio))
+    floor = CANDIDATE_SHARE * F.min(F.when(is_expected, loss)).over(portfolio)
+    ranked = top_rows(losing, keys, [loss.desc()], MAX_CANDIDATES)
+    marked = ranked.withColumn("is_other", (place == MAX_CANDIDATES) | (loss < floor))
+    return marked.groupBy(*keys).agg(
+        F.expr("max(IF(is_other, loss, 0)) AS rest"), F.expr("max(loss) / sum(loss) AS share")
+    )
+
+
+def _below_ceiling(block: Block) -> np.ndarray:
+    """The likely removals' returns, on the dates on which removing any of them may leave a P&L up to ``ceiling``."""
+    is_candidate = -block.least > block.numbers["rest"]
+    lowest = block.sums - block.summed(np.maximum(block.terms, 0.0) * is_candidate)
+    return is_candidate & ~(lowest > block.numbers["ceiling"])
+
+
+def _proven_steps(reduction: float, max_trades: int, n_tail: int) -> Kernel:
+    """Gives a portfolio's steps, or a single step 0 if a position or date that was left out might change them."""
+
+    def steps_of(portfolio: Group) -> list | None:
+        if (pnl := portfolio.shared_vector("pnl")) is None or not np.isfinite(pnl).all():
+            return None
+        parts, var = contributions(portfolio), _var(pnl, n_tail)
+        places = np.union1d(np.flatnonzero(parts.any(axis=1)), [0])
+        parts, rest, ceiling = parts[places], portfolio.values("rest")[0], portfolio.values("ceiling")[0]
+        others, target, steps = pnl - parts.sum(axis=0), min((1 - reduction) * var, 0.0), []
+        while len(steps) < max_trades and var < target:
+            best, var_after = _best_removal(pnl, parts, n_tail)
+            if not (var_after <= ceiling and (rest == 0 or var_after > var + rest)):
+                return None
+            if var_after - var < MIN_GAIN:
+                break
+            steps.append((places[best], len(steps) + 1, var_after, var_after >= target))
+            parts[best] = 0.0
+            pnl, var = others + parts.sum(axis=0), var_after
+        return steps
+
+    def kernel(portfolio: Group):
+        steps = steps_of(portfolio)
+        for best, step_no, var_after, reached in [(0, 0, np.nan, False)] if steps is None else steps:
+            yield [best], {"step_no": [step_no], "var_after": [var_after], "reached": [reached]}
+
+    return kernel
+
+
+def _steps_among_candidates(scenarios: Scenarios, reduction: float, max_trades: int, level: float) -> DataFrame:
+    """Try each portfolio's likely removals. Those of a split portfolio are few enough to meet in one tile."""
+    keys, n_dates = scenarios.keys, len(scenarios.calendar)
+    n_tail = tail_size(level, n_dates)
+    extremes = scenarios.returns.table.selectExpr("ticker", "array_min(ret) AS low", "array_max(ret) AS high")
+    extremes = JoinSide.measured(extremes)
+
+    def losing(rows: DataFrame) -> DataFrame:
+        priced = lookup(rows.select(*keys, "ticker", "weight"), extremes, ["ticker"], spread_by=keys[0], how="inner")
+        return priced.withColumn("loss", F.expr("greatest(-weight * low, -weight * high)")).where("loss > 0")
+
+    limits = checkpoint(_limits(losing(scenarios.positions.rows), keys, reduction, max_trades))
+    ceiling = F.col("_cut_off") * (1 - reduction - OVERSHOOT * F.col("share"))
+    figures = scenarios.with_figures(limits, scenarios.cut_offs(n_tail)).select(*keys, "rest", ceiling.alias("ceiling"))
+    kernel = _proven_steps(reduction, max_trades, n_tail)
+    steps = scenarios.map_wanted(kernel, _STEP, ["ticker"], figures, _below_ceiling)
+    if split := scenarios.tiles.split:
+        greatest = top_rows(losing(split.rows), keys, [F.desc("loss"), "ticker"], MAX_CANDIDATES)
+        rest = F.expr(f"max(IF(place = {MAX_CANDIDATES}, loss, 0))").over(Window.partitionBy(*keys))
+        candidates = GroupedRows.of(greatest.withColumns({"rest": rest, "ceiling": F.lit(np.inf)}), keys)
+        tables = [scenarios.returns, Vectors.of(scenarios.split_pnl, keys, "pnl")]
+        tiles, _ = candidates.tile(n_dates, may_split=False)
+        steps = steps.union(tiles.map(kernel, tables, _STEP, ["ticker"], ["weight", "rest", "ceiling"]))
+    return steps.select(*keys, "step_no", "ticker", "var_after", "reached")
+
+
+def _steps_among_all(scenarios: Scenarios, reduction: float, max_trades: int, level: float) -> DataFrame:
+    """A portfolio that fits a tile takes all its steps in one task. A larger one takes a Spark job per step."""
     n_tail = tail_size(level, len(scenarios.calendar))
 
     def kernel(portfolio: Group):
@@ -115,7 +216,7 @@ def reduction_steps(
             pnl, var = portfolio_pnl(portfolio, parts), var_after
 
     whole, split = scenarios.tiles
-    steps = [whole.map(kernel, [scenarios.returns], "step_no int, var_after double, reached boolean", ["ticker"])]
+    steps = [whole.map(kernel, [scenarios.returns], _STEP, ["ticker"])]
     if split:
         steps += _steps_of_split_portfolios(scenarios, split, reduction, max_trades, n_tail)
     return reduce(DataFrame.unionByName, steps).select(*scenarios.keys, "step_no", "ticker", "var_after", "reached")

@@ -75,6 +75,20 @@ def test_attribution_is_the_same_to_the_last_bit_from_the_dates_near_the_tail(br
     assert n_copies() == 0
 
 
+def test_most_removals_need_no_copied_history(broadcast, sliced, n_copies):
+    assert_same_rows(what_if.reduction_steps(sliced), what_if.reduction_steps(broadcast))
+    assert n_copies() < sliced.positions.n_rows / 4
+
+
+@pytest.mark.parametrize(
+    "guess", [(what_if, "MAX_CANDIDATES", 3), (what_if, "OVERSHOOT", 0.1), (tiles, "TILE_CELLS", 39 * N_DATES)]
+)
+def test_removals_stay_right_with_poor_guesses_and_split_portfolios(broadcast, sliced, monkeypatch, guess):
+    expected = what_if.reduction_steps(broadcast, 0.5).toArrow()
+    monkeypatch.setattr(*guess)
+    assert_same_rows(what_if.reduction_steps(sliced, 0.5), expected)
+
+
 def test_the_facts_of_trade_commentary_need_no_copied_history(spark, awkward, no_broadcasts, n_copies):
     assert trade_comparison(spark, awkward).where("var_change <> 0").count() > 0
     assert n_copies() == 0
