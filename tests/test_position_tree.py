@@ -67,6 +67,15 @@ def test_a_line_may_omit_its_last_cells(spark, tmp_path):
     ]
 
 
+def test_only_the_latest_readable_quarter_gives_lines_but_all_are_judged(spark, tmp_path):
+    # The files with three cells in a line are damaged on purpose.
+    held = {("Q1", 1): "A,1,1", ("Q2", 1): "B,1", ("Q3", 1): "C,1", ("Q4", 1): "D,1,1", ("Q1", 2): "E,1", ("Q2", 2): ""}
+    files = {f"quarter={qtr}/cik={cik}/h.csv": f"ticker,weight\n{line}" for (qtr, cik), line in held.items()}
+    lines, skipped = load_position_tree(spark, write_files(tmp_path, files), current_only=True)
+    assert rows_of(lines.select("cik", "qtr", "ticker")) == [("1", "Q3", "C"), ("1", "Q3", None), ("2", "Q2", None)]
+    assert sorted(row.file.split("/")[-3] for row in skipped.collect()) == ["quarter=Q1", "quarter=Q4"]
+
+
 def test_a_position_file_gives_all_its_lines_or_none(spark, tmp_path, remote):
     packed = gzip.compress(b"ticker,weight,note\n" + b"".join(b"T%d,1,%090d\n" % (n, n) for n in range(60_000)))
     # The files from the third on are damaged on purpose.
