@@ -43,10 +43,6 @@ def _pnl_kernel(portfolio: Group):
     yield [0], {"pnl": [portfolio_pnl(portfolio, contributions(portfolio))]}
 
 
-def _summed_kernel(portfolio: Group):
-    yield [0], {"pnl": [portfolio.shared_vector("pnl")]}
-
-
 def _near_tail(block: Block) -> np.ndarray:
     """The dates that may be among the worst with or without the position.
 
@@ -108,7 +104,7 @@ class Scenarios:
 
     def _sum(self, tiles: Tiles) -> DataFrame:
         if self.returns.is_large:
-            return tiles.map_sums(_summed_kernel, self._slices, ("pnl", "ret"), "pnl array<double>")
+            return tiles.sums(self._slices, "pnl")
         return tiles.map(_pnl_kernel, [self.returns], "pnl array<double>")
 
     def pnl(self) -> DataFrame:

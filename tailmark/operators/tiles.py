@@ -10,7 +10,7 @@ Among many tickers a tile shares few vectors. ``Tiles.map_sums`` then sends it i
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -127,6 +127,17 @@ class Tiles:
         cogrouped = labelled.groupBy("_tile").cogroup(supplies.groupBy("tile"))
         return cogrouped.applyInArrow(lambda tile_rows, supplied: task.run(tile_rows, supplied), schema)
 
+    def sums(self, slices: DataFrame, name: str) -> DataFrame:
+        """Each group's keys and weighted sum. A tile is sent only its groups' keys, and not their rows again."""
+
+        def kernel(group: Group):
+            yield [0], {name: [group.shared_vector(name)]}
+
+        groups = self.rows.select("_tile", *self.keys).distinct()
+        groups = groups if "ticker" in self.keys else groups.withColumn("ticker", F.lit(""))
+        pieces, adds = self._pieces(slices, ["weight"], None), f"{name} array<double>"
+        return replace(self, rows=groups)._map_pieces(kernel, pieces, (name,), adds, (), ())
+
     def map_sums(
         self,
         kernel: Kernel,
@@ -138,10 +149,23 @@ class Tiles:
         wanted: Wanted | None = None,
     ) -> DataFrame:
         """As ``map``, with two vectors of the given ``names``: a group's weighted sum and a row's ``wanted`` values."""
-        carried, added = [*self.keys, *keep], StructType.fromDDL(adds)
+        return self._map_pieces(kernel, self._pieces(slices, reads, wanted), names, adds, keep, reads)
+
+    def _pieces(self, slices: DataFrame, reads: Sequence[str], wanted: Wanted | None) -> DataFrame:
         labelled = self.rows.withColumn("_group", _label(self.keys))
         bundles = bundles_of(labelled, self.n_tiles * self.capacity, self.n_tiles, reads)
-        pieces = pieces_of(bundles, slices, reads, wanted)
+        return pieces_of(bundles, slices, reads, wanted)
+
+    def _map_pieces(
+        self,
+        kernel: Kernel,
+        pieces: DataFrame,
+        names: Sequence[str],
+        adds: str,
+        keep: Sequence[str],
+        reads: Sequence[str],
+    ) -> DataFrame:
+        carried, added = [*self.keys, *keep], StructType.fromDDL(adds)
         rows = self.rows.select(*dict.fromkeys(["_tile", "ticker", *carried, *reads]))
         rows = rows.repartitionById(self.n_tiles, "_tile").withColumn("_group", _label(self.keys))
         task = _TileTask(kernel, "_group", {}, reads, carried, to_arrow_schema(added), self.n_dates)
@@ -251,7 +275,7 @@ class _TileTask:
             slots[kind] = found.fill_null(_NO_VECTOR).to_numpy()
         return self._answers(rows, matrices, slots)
 
-    def run_on_sums(self, rows: pa.Table, pieces: pa.Table, names: tuple[str, str]) -> pa.Table:
+    def run_on_sums(self, rows: pa.Table, pieces: pa.Table, names: Sequence[str]) -> pa.Table:
         rows = in_tile_order(rows, self.group_label)
         sizes = np.diff(self._ends(rows), prepend=0)
         matrices = assemble(pieces, len(sizes), len(rows), self.n_dates)

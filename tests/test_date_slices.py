@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from tailmark.operators import attribution, date_slices, tail_structure, tiles, var, what_if
 from tailmark.operators.scenarios import Scenarios
@@ -62,6 +63,18 @@ def test_pnl_is_the_same_to_the_last_bit_without_a_copied_history(broadcast, sli
     assert n_copies() == 0
 
 
+def test_summed_pnl_sends_a_tile_one_row_per_portfolio(broadcast, sliced, monkeypatch):
+    cogroup, sent = GroupedData.cogroup, []
+
+    def recorded(rows, pieces):
+        sent.append(rows.count().groupBy().sum("count").first()[0])
+        return cogroup(rows, pieces)
+
+    expected = keyed(broadcast.pnl(), "cik", "pnl")
+    monkeypatch.setattr(GroupedData, "cogroup", recorded)
+    assert keyed(sliced.pnl(), "cik", "pnl") == expected and sent == [len(expected)]
+
+
 def test_portfolios_outlast_a_history_without_their_tickers(spark, no_broadcasts, n_copies):
     positions = frame(spark, "cik string, ticker string, weight double", [("1", "A", 1.0)])
     assert keyed(Scenarios.build(positions, bars(spark, B=[1, 2]), only_held=True).pnl(), "cik", "pnl") == {"1": [0, 0]}
