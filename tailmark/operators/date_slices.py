@@ -3,6 +3,8 @@
 Among many tickers a tile shares few vectors, so those copies approach one per row. Here the vectors are stored once,
 cut into *slices* of a few dates, and the rows once, packed into *bundles* of tiles. A task reads one bundle and one
 slice, both of bounded size. Only what it finds for each tile, a *piece*, is shuffled.
+
+More tickers make more slices, so a slice holds values only. Tickers are named once, and a bundle looks its own up.
 """
 
 import math
@@ -16,14 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailmark.functions.arrays import as_matrix
-from tailmark.runtime import checkpoint, task_count
+from tailmark.runtime import checkpoint, concurrently, task_count
 
 # Tickers times dates in a slice, which makes 32 MB, and the most dates in one however few the tickers.
 SLICE_CELLS = 2**22
 SLICE_DATES = 64
 BUNDLE_ROWS = 2**20
 
-_SLICE = "first_date int, tickers array<string>, low binary, high binary, cells binary"
+_SLICE = "first_date int, width int, cells binary"
+_LEGEND = "tickers array<string>, low binary, high binary"
 _PIECE = "tile int, first_date int, sums binary, is_sent binary, cells binary"
 
 
@@ -49,31 +52,56 @@ class Block(NamedTuple):
 Wanted = Callable[[Block], np.ndarray]
 
 
-def slices_of(vectors: DataFrame, column: str, n_dates: int) -> DataFrame:
-    """A partition per slice, with every ticker's values on its dates and their ``low`` and ``high`` on all dates."""
+class Slices(NamedTuple):
+    """``cells`` has a partition per slice, with a column of values per ticker and then one of zeros.
+
+    ``legend`` is one row: the ``tickers`` in that order, and each column's ``low`` and ``high`` on all dates.
+    """
+
+    cells: DataFrame
+    legend: DataFrame
+
+
+def slices_of(vectors: DataFrame, column: str, n_dates: int) -> Slices:
+    """Cut vectors into slices. They must be checkpointed, so that every pass over them numbers them alike."""
     width = min(max(SLICE_CELLS // max(vectors.count(), 1), 1), SLICE_DATES)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = as_matrix(batch[column], n_dates)
-            extremes = matrix.min(axis=1, initial=0.0), matrix.max(axis=1, initial=0.0)
             for first in range(0, n_dates, width):
-                yield _slice(first, batch["ticker"], *extremes, matrix[:, first : first + width])
+                yield _slice(first, matrix[:, first : first + width].T).append_column("place", batch["place"][:1])
 
     def joined(parts: pa.Table) -> pa.Table:
-        tickers = pc.list_flatten(parts["tickers"]).combine_chunks()
-        low, high, cells = (np.concatenate([*map(_unpacked, parts[name])]) for name in ("low", "high", "cells"))
-        return pa.table(_slice(parts["first_date"][0].as_py(), tickers, low, high, cells.reshape(len(tickers), -1).T))
+        blocks = [_cells(part) for part in parts.sort_by("place").to_struct_array()]
+        return pa.table(_slice(parts["first_date"][0].as_py(), np.hstack([*blocks, np.zeros((len(blocks[0]), 1))])))
+
+    def listed(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("place")
+        extremes = {name: _packed(np.append(rows[name].to_numpy(), 0.0)) for name in ("low", "high")}
+        return pa.table({"tickers": _listed(rows["ticker"].combine_chunks()), **extremes})
 
-    named = vectors.where("ticker IS NOT NULL").select(F.col("ticker").cast("string"), column)
-    parts = named.mapInArrow(cut, _SLICE).withColumn("_slice", F.expr(f"int(first_date div {width})"))
+    named = vectors.where("ticker IS NOT NULL").withColumn("place", F.monotonically_increasing_id())
+    parts = named.select("place", column).mapInArrow(cut, f"{_SLICE}, place long")
+    parts = parts.withColumn("_slice", F.expr(f"int(first_date div {width})"))
     placed = parts.repartitionById(max(math.ceil(n_dates / width), 1), "_slice")
-    return checkpoint(placed.groupBy("_slice").applyInArrow(joined, _SLICE))
+    low, high = f"least(array_min({column}), 0) AS low", f"greatest(array_max({column}), 0) AS high"
+    tickers = named.selectExpr("place", "string(ticker)", low, high)
+    cells, legend = concurrently(
+        vectors.sparkSession,
+        lambda: checkpoint(placed.groupBy("_slice").applyInArrow(joined, _SLICE)),
+        lambda: checkpoint(tickers.groupBy().applyInArrow(listed, _LEGEND)),
+    )
+    return Slices(cells, legend)
 
 
-def _slice(first: int, tickers: pa.Array, low: np.ndarray, high: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
-    arrays = {"low": _packed(low), "high": _packed(high), "cells": _packed(cells)}
-    return pa.record_batch({"first_date": pa.array([first], pa.int32()), "tickers": _listed(tickers), **arrays})
+def _slice(first: int, cells: np.ndarray) -> pa.RecordBatch:
+    dates = {"first_date": pa.array([first], pa.int32()), "width": pa.array([len(cells)], pa.int32())}
+    return pa.record_batch({**dates, "cells": _packed(cells)})
+
+
+def _cells(part: pa.StructScalar) -> np.ndarray:
+    return _unpacked(part["cells"]).reshape(part["width"].as_py(), -1)
 
 
 def in_tile_order(rows: pa.Table, group: str) -> pa.Table:
@@ -97,10 +125,31 @@ def bundles_of(rows: DataFrame, n_rows: int, n_tiles: int, reads: Sequence[str])
     typed = rows.selectExpr("_tile", "_group", "string(ticker)", *[f"double({name})" for name in reads])
     placed = typed.withColumn("_bundle", F.col("_tile") % n_bundles).repartitionById(n_bundles, "_bundle")
     arrays = ", ".join(f"{name} binary" for name in ("codes", "tiles", "tile_ends", "ends", *reads))
-    return checkpoint(placed.groupBy("_bundle").applyInArrow(pack, f"held array<string>, {arrays}"))
+    return placed.groupBy("_bundle").applyInArrow(pack, f"held array<string>, {arrays}")
+
+
+def _located(bundles: DataFrame, legend: DataFrame, with_least: bool) -> DataFrame:
+    """Stored bundles whose ``codes`` are columns of the slices, with each row's ``least`` term if that is asked for."""
+    kept = bundles.drop("held", "codes")
+    names, schema = kept.columns, f"{kept.schema.toDDL()}, codes binary, least binary"
+
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, pair in enumerate(batch.to_struct_array()):
+                tickers, least = pair["tickers"].values, np.empty(0)
+                # A row without a vector points past the last ticker, at zeros.
+                slots = pc.index_in(pair["held"].values, tickers).fill_null(len(tickers)).to_numpy()
+                codes = slots[_unpacked(pair["codes"], np.int32)]
+                if with_least:
+                    low, high, weights = (_unpacked(pair[name]) for name in ("low", "high", "weight"))
+                    least = np.minimum(low[codes] * weights, high[codes] * weights)
+                own = {name: batch[name][row : row + 1] for name in names}
+                yield pa.record_batch({**own, "codes": _packed(codes), "least": _packed(least)})
+
+    return checkpoint(bundles.hint("shuffle_replicate_nl").crossJoin(legend).mapInArrow(locate, schema))
 
 
-def pieces_of(bundles: DataFrame, slices: DataFrame, reads: Sequence[str], wanted: Wanted | None) -> DataFrame:
+def pieces_of(bundles: DataFrame, slices: Slices, reads: Sequence[str], wanted: Wanted | None) -> DataFrame:
     """Per tile and slice: each group's sums of ``weight`` times value, and the values that are ``wanted``."""
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,26 +157,22 @@ def pieces_of(bundles: DataFrame, slices: DataFrame, reads: Sequence[str], wante
             for pair in batch.to_struct_array():
                 yield from _pieces(pair, reads, wanted)
 
-    return bundles.hint("shuffle_replicate_nl").crossJoin(slices).mapInArrow(multiply, _PIECE)
+    located = _located(bundles, slices.legend, with_least=wanted is not None)
+    return located.hint("shuffle_replicate_nl").crossJoin(slices.cells).mapInArrow(multiply, _PIECE)
 
 
 def _pieces(pair: pa.StructScalar, reads: Sequence[str], wanted: Wanted | None) -> Iterator[pa.RecordBatch]:
-    tickers = pair["tickers"].values
-    # A row without a vector points past the last ticker, at zeros.
-    slots = pc.index_in(pair["held"].values, tickers).fill_null(len(tickers)).to_numpy()
-    matrix = np.pad(_unpacked(pair["cells"]).reshape(-1, len(tickers)), [(0, 0), (0, 1)])
-    low, high = (np.append(_unpacked(pair[name]), 0.0) for name in ("low", "high"))
+    matrix, least = _cells(pair), _unpacked(pair["least"])
     codes, tiles, tile_ends, ends = (_unpacked(pair[key], np.int32) for key in ("codes", "tiles", "tile_ends", "ends"))
     groups = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
     for tile, span in zip(tiles, map(slice, [0, *tile_ends], tile_ends)):
         numbers = {name: _unpacked(pair[name])[span] for name in reads}
-        own, group, weights = slots[codes[span]], groups[span] - groups[span.start], numbers["weight"]
-        values = matrix.take(own, axis=1)
+        group, weights = groups[span] - groups[span.start], numbers["weight"]
+        values = matrix.take(codes[span], axis=1)
         sums = np.array([np.bincount(group, on_date * weights) for on_date in values])
         is_sent, cells = np.empty(0, bool), np.empty(0)
         if wanted:
-            least = np.minimum(low[own] * weights, high[own] * weights)
-            block = Block(values * weights, sums.take(group, axis=1), least, numbers, group)
+            block = Block(values * weights, sums.take(group, axis=1), least[span], numbers, group)
             is_sent = (wanted(block) & (values != 0)).T
             cells = values.T[is_sent]
         place = {"tile": pa.array([tile], pa.int32()), "first_date": pa.array([pair["first_date"]])}

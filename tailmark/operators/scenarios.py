@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailmark.operators.date_slices import Block, Wanted, slices_of
+from tailmark.operators.date_slices import Block, Slices, Wanted, slices_of
 from tailmark.operators.prices import Calendar, price_history, return_history
 from tailmark.operators.skew import JoinSide, lookup, number_rows
 from tailmark.operators.tiles import Group, GroupedRows, Kernel, Tiles, Tiling, Vectors, add_parts
@@ -99,7 +99,7 @@ class Scenarios:
         return checkpoint(add_parts(self._sum(self.tiles.split), self.keys, ["pnl"]))
 
     @cached_property
-    def _slices(self) -> DataFrame:
+    def _slices(self) -> Slices:
         return slices_of(self.returns.table, "ret", len(self.calendar))
 
     def _sum(self, tiles: Tiles) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tailmark.functions.arrays import as_lists, as_matrix
-from tailmark.operators.date_slices import Wanted, assemble, bundles_of, in_tile_order, pieces_of
+from tailmark.operators.date_slices import Slices, Wanted, assemble, bundles_of, in_tile_order, pieces_of
 from tailmark.operators.skew import JoinSide, lookup
 from tailmark.runtime import checkpoint, task_count
 
@@ -127,7 +127,7 @@ class Tiles:
         cogrouped = labelled.groupBy("_tile").cogroup(supplies.groupBy("tile"))
         return cogrouped.applyInArrow(lambda tile_rows, supplied: task.run(tile_rows, supplied), schema)
 
-    def sums(self, slices: DataFrame, name: str) -> DataFrame:
+    def sums(self, slices: Slices, name: str) -> DataFrame:
         """Each group's keys and weighted sum. A tile is sent only its groups' keys, and not their rows again."""
 
         def kernel(group: Group):
@@ -141,7 +141,7 @@ class Tiles:
     def map_sums(
         self,
         kernel: Kernel,
-        slices: DataFrame,
+        slices: Slices,
         names: tuple[str, str],
         adds: str,
         keep: Sequence[str] = (),
@@ -151,7 +151,7 @@ class Tiles:
         """As ``map``, with two vectors of the given ``names``: a group's weighted sum and a row's ``wanted`` values."""
         return self._map_pieces(kernel, self._pieces(slices, reads, wanted), names, adds, keep, reads)
 
-    def _pieces(self, slices: DataFrame, reads: Sequence[str], wanted: Wanted | None) -> DataFrame:
+    def _pieces(self, slices: Slices, reads: Sequence[str], wanted: Wanted | None) -> DataFrame:
         labelled = self.rows.withColumn("_group", _label(self.keys))
         bundles = bundles_of(labelled, self.n_tiles * self.capacity, self.n_tiles, reads)
         return pieces_of(bundles, slices, reads, wanted)

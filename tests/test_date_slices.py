@@ -50,6 +50,23 @@ def n_copies(monkeypatch):
     return lambda: sum(copies.where("kind = 'ret'").count() for copies in supplies)
 
 
+@pytest.fixture
+def stored_by(monkeypatch):
+    """Gives the list of the frames that a module checkpoints from then on."""
+
+    def watch(module) -> list:
+        checkpoint, frames = module.checkpoint, []
+
+        def recorded(rows):
+            frames.append(stored := checkpoint(rows))
+            return stored
+
+        monkeypatch.setattr(module, "checkpoint", recorded)
+        return frames
+
+    return watch
+
+
 @pytest.fixture
 def no_broadcasts(session_options):
     with session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -138,3 +155,13 @@ def test_jobs_copy_no_history_to_portfolios_that_fit_a_tile(spark, awkward, no_b
     monkeypatch.setattr(tiles, "MIN_TILE_ROWS", 1000)
     assert_same_rows(JOBS[name](spark, awkward), run_sql(sql_of(JOBS[name]), awkward))
     assert n_copies() == 0
+
+
+def test_more_slices_take_no_more_room(broadcast, sliced, stored_by, monkeypatch):
+    expected, sizes = keyed(broadcast.pnl(), "cik", "pnl"), []
+    for n_dates in (50, 8):
+        monkeypatch.setattr(date_slices, "SLICE_DATES", n_dates)
+        stored = stored_by(date_slices)
+        assert keyed(replace(sliced).pnl(), "cik", "pnl") == expected
+        sizes.append(sum(rows.toArrow().nbytes for rows in stored))
+    assert sizes[1] < 1.01 * sizes[0]
