@@ -12,10 +12,15 @@ from tailmark.sources.ledger import Ledger
 _CLOSES = "ticker string, trade_date date, close_price double, bar_id bigint, month date"
 
 
+def _in_place(rows: DataFrame) -> DataFrame:
+    """Each task writes a file for each of its months. Months are few, so gathering them is not worth a shuffle."""
+    return rows.sortWithinPartitions("month")
+
+
 def record_bars(bars: DataFrame, root: str) -> DataFrame:
     """Record bars under ``root/received``, and return the closes that now count in the months they touch."""
     received = bars.select("ticker", "trade_date", "close_price", "bar_id", month_start("trade_date").alias("month"))
-    touched = Ledger.open(bars.sparkSession, f"{root}/received", "month").record(received)
+    touched = Ledger.open(bars.sparkSession, f"{root}/received", "month").record(received, _in_place)
     return latest_closes(touched).withColumn("month", month_start("trade_date"))
 
 
@@ -28,7 +33,7 @@ class CloseStore:
 
     def upsert(self, bars: DataFrame) -> None:
         """Merge a batch of bars. The highest bar id wins whatever the order or repetition of batches."""
-        write_table(record_bars(bars, self.root), f"{self.root}/closes", partition_by=["month"])
+        write_table(record_bars(bars, self.root), f"{self.root}/closes", partition_by=["month"], arrange=_in_place)
 
     def read(self) -> DataFrame:
         return read_stored(self.spark, f"{self.root}/closes", _CLOSES).drop("month")

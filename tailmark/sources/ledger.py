@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +34,13 @@ class Ledger:
         stage.finish()
         return cls(path, partition, stage)
 
-    def record(self, rows: DataFrame) -> DataFrame:
-        """Append rows, and return all the recorded rows of the partitions that they fall in."""
+    def record(self, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Append rows, arranged as in ``write_table``, and return all the recorded rows of their partitions."""
         spark = rows.sparkSession
         touched, _ = concurrently(
             spark,
             lambda: distinct_values(rows, self.partition, MAX_PARTITIONS),
-            lambda: write_table(rows, self.path, partition_by=[self.partition], append=True),
+            lambda: write_table(rows, self.path, partition_by=[self.partition], append=True, arrange=arrange),
         )
 
         def read(partitions: list) -> DataFrame:

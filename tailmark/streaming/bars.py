@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tailmark.functions.numbers import ratio
 from tailmark.operators.holdings import current_positions
 from tailmark.operators.prices import Calendar
-from tailmark.operators.scenarios import Scenarios
+from tailmark.operators.scenarios import Scenarios, return_vectors
 from tailmark.operators.skew import lookup
+from tailmark.operators.tiles import GroupedRows
 from tailmark.operators.var import DEFAULT_LEVEL, value_at_risk
 from tailmark.runtime import checkpoint
 from tailmark.sources.close_store import CloseStore, record_bars
@@ -66,19 +67,23 @@ def stream_var_refresh(
     a restart. A batch that adds a date changes every portfolio's tail. Any other restates only the holders
     of its tickers.
     """
-    weights = checkpoint(current_positions(read_table(spark, data_dir, "holdings")).select("cik", "ticker", "weight"))
+    current = current_positions(read_table(spark, data_dir, "holdings"))
+    portfolios = GroupedRows.of(current.select("cik", "ticker", "weight"), ["cik"])
     prices, stored = CloseStore(spark, output), FilerBuckets(spark, f"{output}/risk", within=())
 
     def apply_batch(bars: DataFrame) -> None:
         prices.upsert(bars)
-        closes, positions = prices.read(), weights
+        closes, weights = prices.read(), portfolios.rows
         if not (dates := Calendar.of(closes).dates):
             return
         same_dates = stored.exists() and stored.read(_RISK).where(f"n_dates <> {len(dates)}").isEmpty()
         if same_dates:
             holders = lookup(weights, bars.select("ticker").distinct(), ["ticker"], spread_by="cik", how="left_semi")
             positions = lookup(weights, holders.select("cik").distinct(), ["cik"], spread_by="ticker", how="left_semi")
-        risk = value_at_risk(Scenarios.build(positions, closes, only_held=same_dates), [level])
+            scenarios = Scenarios.build(positions, closes, only_held=True)
+        else:
+            scenarios = Scenarios(portfolios, *return_vectors(closes))
+        risk = value_at_risk(scenarios, [level])
         history = [F.lit(dates[-1]).alias("as_of"), F.lit(len(dates)).alias("n_dates")]
         stored.replace(checkpoint(risk.select("cik", *history, "var", "es")))
 
