@@ -96,6 +96,7 @@ class Tiles:
     n_tiles: int
     n_dates: int
     capacity: int
+    n_rows: int
 
     def map(
         self,
@@ -153,7 +154,7 @@ class Tiles:
 
     def _pieces(self, slices: Slices, reads: Sequence[str], wanted: Wanted | None) -> DataFrame:
         labelled = self.rows.withColumn("_group", _label(self.keys))
-        bundles = bundles_of(labelled, self.n_tiles * self.capacity, self.n_tiles, reads)
+        bundles = bundles_of(labelled, self.n_rows, self.n_tiles, reads)
         return pieces_of(bundles, slices, reads, wanted)
 
     def _map_pieces(
@@ -223,17 +224,19 @@ class GroupedRows:
         capacity = min(max(fair_share, MIN_TILE_ROWS), TILE_CELLS // max(n_dates, 1))
         n_tiles = max(math.ceil(self.n_rows / capacity), 1)
 
-        def placed(rows: DataFrame, part: str) -> Tiles:
+        def placed(rows: DataFrame, part: str, n_rows: int) -> Tiles:
             tile = F.expr(f"int(pmod(bigint(hash({', '.join(self.keys)})) + {part}, {n_tiles}))")
-            return Tiles(rows.withColumn("_tile", tile), self.keys, n_tiles, n_dates, capacity)
+            return Tiles(rows.withColumn("_tile", tile), self.keys, n_tiles, n_dates, capacity, n_rows)
 
         if self.largest_group <= capacity or not may_split:
-            return Tiling(placed(self.rows, "0"))
-        large = self.rows.groupBy(*self.keys).count().where(f"count > {capacity}")
-        parts = large.selectExpr(*self.keys, f"ceil(count / {capacity}) AS _parts")
-        marked = checkpoint(lookup(self.rows, parts, self.keys, spread_by="struct(*)"))
-        split = placed(marked.where("_parts IS NOT NULL"), "pmod(xxhash64(*), _parts)")
-        return Tiling(placed(marked.where("_parts IS NULL"), "0"), split)
+            return Tiling(placed(self.rows, "0", self.n_rows))
+        large = checkpoint(self.rows.groupBy(*self.keys).count().where(f"count > {capacity}"))
+        [(n_split,)] = large.selectExpr("sum(count)").collect()
+        # There are fewer large groups than tiles, so they can always be broadcast.
+        parts = F.broadcast(large.selectExpr(*self.keys, f"ceil(count / {capacity}) AS _parts"))
+        marked = self.rows.join(parts, list(self.keys), "left")
+        split = placed(marked.where("_parts IS NOT NULL"), "pmod(xxhash64(*), _parts)", n_split)
+        return Tiling(placed(marked.where("_parts IS NULL"), "0", self.n_rows - n_split), split)
 
 
 def add_parts(parts: DataFrame, keys: Sequence[str], arrays: Sequence[str]) -> DataFrame:

@@ -165,3 +165,17 @@ def test_more_slices_take_no_more_room(broadcast, sliced, stored_by, monkeypatch
         assert keyed(replace(sliced).pnl(), "cik", "pnl") == expected
         sizes.append(sum(rows.toArrow().nbytes for rows in stored))
     assert sizes[1] < 1.01 * sizes[0]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "rolling_var_backtest",
+    ],
+)
+def test_a_split_portfolio_costs_jobs_no_copies(spark, awkward, no_broadcasts, n_copies, stored_by, monkeypatch, name):
+    monkeypatch.setattr(tiles, "MIN_TILE_ROWS", 20)
+    stored = stored_by(tiles)
+    assert_same_rows(JOBS[name](spark, awkward), run_sql(sql_of(JOBS[name]), awkward))
+    _, split = stored
+    assert split.count() == 1 and n_copies() == 0
