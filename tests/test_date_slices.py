@@ -175,6 +175,7 @@ def test_more_slices_take_no_more_room(broadcast, sliced, stored_by, monkeypatch
         "var_by_regime",
         "currency_var",
         "index_hedge",
+        "tail_scenarios",
     ],
 )
 def test_a_split_portfolio_costs_jobs_no_copies(spark, awkward, no_broadcasts, n_copies, stored_by, monkeypatch, name):
