@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailmark.functions.arrays import as_matrix
+from tailmark.functions.arrays import as_lists, as_matrix
 from tailmark.runtime import checkpoint, concurrently, task_count
 
 # Tickers times dates in a slice, which makes 32 MB, and the most dates in one however few the tickers.
@@ -110,8 +110,13 @@ def in_tile_order(rows: pa.Table, group: str) -> pa.Table:
     return rows.combine_chunks().sort_by([(name, "ascending") for name in order])
 
 
-def bundles_of(rows: DataFrame, n_rows: int, n_tiles: int, reads: Sequence[str]) -> DataFrame:
-    """A partition per bundle of rows that have ``_tile``, ``_group``, ``ticker`` and the numeric columns ``reads``."""
+def bundles_of(
+    rows: DataFrame, n_rows: int, n_tiles: int, reads: Sequence[str], wholes: DataFrame | None = None
+) -> DataFrame:
+    """A partition per bundle of rows that have ``_tile``, ``_group``, ``ticker`` and the numeric columns ``reads``.
+
+    If the groups span tiles, ``wholes`` can give each part, by ``tile`` and ``label``, the sums of its ``whole`` group.
+    """
     n_bundles = min(max(math.ceil(n_rows / BUNDLE_ROWS), math.isqrt(task_count(rows.sparkSession))), n_tiles)
 
     def pack(bundle: pa.Table) -> pa.Table:
@@ -122,10 +127,18 @@ def bundles_of(rows: DataFrame, n_rows: int, n_tiles: int, reads: Sequence[str])
         arrays |= {name: bundle[name] for name in reads}
         return pa.table({"held": _listed(held.dictionary)} | {k: _packed(v.to_numpy()) for k, v in arrays.items()})
 
+    def pack_parts(bundle: pa.Table, parts: pa.Table) -> pa.Table:
+        sums = as_matrix(parts.sort_by([("tile", "ascending"), ("label", "ascending")])["whole"])
+        return pack(bundle).append_column("wholes", _listed(as_lists(sums)))
+
     typed = rows.selectExpr("_tile", "_group", "string(ticker)", *[f"double({name})" for name in reads])
     placed = typed.withColumn("_bundle", F.col("_tile") % n_bundles).repartitionById(n_bundles, "_bundle")
     arrays = ", ".join(f"{name} binary" for name in ("codes", "tiles", "tile_ends", "ends", *reads))
-    return placed.groupBy("_bundle").applyInArrow(pack, f"held array<string>, {arrays}")
+    grouped, schema = placed.groupBy("_bundle"), f"held array<string>, {arrays}"
+    if wholes is None:
+        return grouped.applyInArrow(pack, schema)
+    beside = wholes.withColumn("bundle", F.col("tile") % n_bundles).repartitionById(n_bundles, "bundle")
+    return grouped.cogroup(beside.groupBy("bundle")).applyInArrow(pack_parts, f"{schema}, wholes array<array<double>>")
 
 
 def _located(bundles: DataFrame, legend: DataFrame, with_least: bool) -> DataFrame:
@@ -162,14 +175,18 @@ def pieces_of(bundles: DataFrame, slices: Slices, reads: Sequence[str], wanted:
 
 
 def _pieces(pair: pa.StructScalar, reads: Sequence[str], wanted: Wanted | None) -> Iterator[pa.RecordBatch]:
-    matrix, least = _cells(pair), _unpacked(pair["least"])
+    matrix, least, first = _cells(pair), _unpacked(pair["least"]), pair["first_date"].as_py()
+    wholes = as_matrix(pair["wholes"].values).T[first : first + len(matrix)] if "wholes" in pair else None
     codes, tiles, tile_ends, ends = (_unpacked(pair[key], np.int32) for key in ("codes", "tiles", "tile_ends", "ends"))
     groups = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
     for tile, span in zip(tiles, map(slice, [0, *tile_ends], tile_ends)):
         numbers = {name: _unpacked(pair[name])[span] for name in reads}
         group, weights = groups[span] - groups[span.start], numbers["weight"]
         values = matrix.take(codes[span], axis=1)
-        sums = np.array([np.bincount(group, on_date * weights) for on_date in values])
+        if wholes is None:
+            sums = np.array([np.bincount(group, on_date * weights) for on_date in values])
+        else:
+            sums, wholes = np.hsplit(wholes, [group[-1] + 1])
         is_sent, cells = np.empty(0, bool), np.empty(0)
         if wanted:
             block = Block(values * weights, sums.take(group, axis=1), least[span], numbers, group)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -123,7 +123,7 @@ class Scenarios:
 
     def map_portfolios(self, kernel: Kernel, adds: str, keep: Sequence[str]) -> DataFrame:
         """Run a kernel on each portfolio, or on each part of a split one beside the whole's P&L."""
-        return self._with_split(self.tiles.whole.map(kernel, [self.returns], adds, keep), kernel, adds, keep)
+        return reduce(DataFrame.union, self._map_apart(kernel, adds, keep))
 
     def map_tails(self, kernel: Kernel, adds: str, keep: Sequence[str], n_tail: int) -> DataFrame:
         """As ``map_portfolios``, for a kernel that looks only at the ``n_tail + 1`` worst outcomes.
@@ -131,22 +131,34 @@ class Scenarios:
         The P&L is exact on every date, and so are those outcomes, with all positions or without any one of them.
         On dates that cannot bear on them, a position's return may be given as 0.
         """
-        if not self.returns.is_large:
-            return self.map_portfolios(kernel, adds, keep)
-        result = self.map_wanted(kernel, adds, keep, self.cut_offs(n_tail), _near_tail)
-        return self._with_split(result, kernel, adds, keep)
+        return reduce(DataFrame.union, self.map_tails_apart(kernel, adds, keep, n_tail))
 
-    def cut_offs(self, n_tail: int) -> DataFrame:
-        """The ``_cut_off`` of each portfolio that fits a tile: the outcome after its ``n_tail`` worst."""
-        return self._sum(self.tiles.whole).selectExpr(*self.keys, f"get(sort_array(pnl), {n_tail}) AS _cut_off")
+    def map_tails_apart(self, kernel: Kernel, adds: str, keep: Sequence[str], n_tail: int) -> list[DataFrame]:
+        """The rows of ``map_tails`` for the portfolios that fit a tile, then for the split ones if there are any."""
+        if not self.returns.is_large:
+            return self._map_apart(kernel, adds, keep)
+        results = [self.map_wanted(kernel, adds, keep, self.cut_offs(n_tail), _near_tail)]
+        if self.tiles.split:
+            cut_offs = self.cut_offs(n_tail, of_split=True)
+            results.append(self.map_wanted(kernel, adds, keep, cut_offs, _near_tail, of_split=True))
+        return results
+
+    def cut_offs(self, n_tail: int, of_split: bool = False) -> DataFrame:
+        """The ``_cut_off`` of each portfolio that fits a tile, or is split: the outcome after its ``n_tail`` worst."""
+        pnl = self.split_pnl if of_split else self._sum(self.tiles.whole)
+        return pnl.selectExpr(*self.keys, f"get(sort_array(pnl), {n_tail}) AS _cut_off")
 
     def map_wanted(
-        self, kernel: Kernel, adds: str, keep: Sequence[str], figures: DataFrame, wanted: Wanted
+        self, kernel: Kernel, adds: str, keep: Sequence[str], figures: DataFrame, wanted: Wanted, of_split: bool = False
     ) -> DataFrame:
-        """Run a kernel on each portfolio that fits a tile, with its P&L, its ``figures`` and the wanted returns."""
-        whole, reads = self.tiles.whole, ["weight", *figures.drop(*self.keys).columns]
-        tiles = replace(whole, rows=self.with_figures(whole.rows, figures))
-        return tiles.map_sums(kernel, self._slices, ("pnl", "ret"), adds, keep, reads, wanted)
+        """Run a kernel on each portfolio that fits a tile, with its P&L, its ``figures`` and the wanted returns.
+
+        With ``of_split`` it runs on each part of a split portfolio instead, beside the whole's P&L.
+        """
+        tiles, wholes = (self.tiles.split, self.split_pnl) if of_split else (self.tiles.whole, None)
+        tiles = replace(tiles, rows=self.with_figures(tiles.rows, figures))
+        reads = ["weight", *figures.drop(*self.keys).columns]
+        return tiles.map_sums(kernel, self._slices, ("pnl", "ret"), adds, keep, reads, wanted, wholes)
 
     def with_figures(self, rows: DataFrame, figures: DataFrame, how: str = "left") -> DataFrame:
         """Join rows to a table with one row per portfolio. Keys are compared as a struct, so that nulls match."""
@@ -155,10 +167,12 @@ class Scenarios:
         table = table._replace(table=table.table.drop(*self.keys))
         return lookup(rows.select("*", portfolio), table, ["_portfolio"], "struct(*)", how).drop("_portfolio")
 
-    def _with_split(self, result: DataFrame, kernel: Kernel, adds: str, keep: Sequence[str]) -> DataFrame:
-        if (split := self.tiles.split) is None:
-            return result
-        return result.union(split.map(kernel, [self.returns, Vectors.of(self.split_pnl, self.keys, "pnl")], adds, keep))
+    def _map_apart(self, kernel: Kernel, adds: str, keep: Sequence[str]) -> list[DataFrame]:
+        whole, split = self.tiles
+        results = [whole.map(kernel, [self.returns], adds, keep)]
+        if split:
+            results.append(split.map(kernel, [self.returns, Vectors.of(self.split_pnl, self.keys, "pnl")], adds, keep))
+        return results
 
     def per_portfolio(self, *aggregates: str) -> DataFrame:
         """SQL aggregates over each portfolio's positions."""

@@ -148,13 +148,22 @@ class Tiles:
         keep: Sequence[str] = (),
         reads: Sequence[str] = ("weight",),
         wanted: Wanted | None = None,
+        wholes: DataFrame | None = None,
     ) -> DataFrame:
-        """As ``map``, with two vectors of the given ``names``: a group's weighted sum and a row's ``wanted`` values."""
-        return self._map_pieces(kernel, self._pieces(slices, reads, wanted), names, adds, keep, reads)
+        """As ``map``, with two vectors of the given ``names``: a group's weighted sum and a row's ``wanted`` values.
 
-    def _pieces(self, slices: Slices, reads: Sequence[str], wanted: Wanted | None) -> DataFrame:
+        With ``wholes``, which has the keys and the sum of each split group, a part gets that sum in place of its own.
+        """
+        if wholes is not None:
+            parts = self.rows.select("_tile", *self.keys).distinct().join(wholes, list(self.keys))
+            wholes = parts.select("_tile", _label(self.keys), names[0]).toDF("tile", "label", "whole")
+        return self._map_pieces(kernel, self._pieces(slices, reads, wanted, wholes), names, adds, keep, reads)
+
+    def _pieces(
+        self, slices: Slices, reads: Sequence[str], wanted: Wanted | None, wholes: DataFrame | None = None
+    ) -> DataFrame:
         labelled = self.rows.withColumn("_group", _label(self.keys))
-        bundles = bundles_of(labelled, self.n_rows, self.n_tiles, reads)
+        bundles = bundles_of(labelled, self.n_rows, self.n_tiles, reads, wholes)
         return pieces_of(bundles, slices, reads, wanted)
 
     def _map_pieces(

@@ -176,6 +176,7 @@ def test_more_slices_take_no_more_room(broadcast, sliced, stored_by, monkeypatch
         "currency_var",
         "index_hedge",
         "tail_scenarios",
+        "hedge_candidates",
     ],
 )
 def test_a_split_portfolio_costs_jobs_no_copies(spark, awkward, no_broadcasts, n_copies, stored_by, monkeypatch, name):
@@ -184,3 +185,11 @@ def test_a_split_portfolio_costs_jobs_no_copies(spark, awkward, no_broadcasts, n
     assert_same_rows(JOBS[name](spark, awkward), run_sql(sql_of(JOBS[name]), awkward))
     _, split = stored
     assert split.count() == 1 and n_copies() == 0
+
+
+def test_split_portfolios_are_attributed_from_the_dates_near_their_tails(broadcast, sliced, n_copies, monkeypatch):
+    levels = [0.999, 0.95, 0.8]
+    expected = attribution.attribute(broadcast, levels).toArrow()
+    monkeypatch.setattr(tiles, "TILE_CELLS", 19 * N_DATES)
+    assert_same_rows(attribution.attribute(sliced, levels), expected)
+    assert sliced.tiles.split and n_copies() == 0
