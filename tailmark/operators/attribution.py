@@ -11,6 +11,7 @@ With ``q`` the VaR that is left when a position is removed and the other weights
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -37,6 +38,10 @@ def var_without_each(pnl: np.ndarray, parts: np.ndarray, n_tail: int) -> np.ndar
 
 def attribute_lines(scenarios: Scenarios, levels: Sequence[float]) -> DataFrame:
     """As ``attribute``, but keeping the row that stands for a portfolio's lines without a ticker."""
+    return reduce(DataFrame.union, _lines_apart(scenarios, levels))
+
+
+def _lines_apart(scenarios: Scenarios, levels: Sequence[float]) -> list[DataFrame]:
     sizes = {float(level): tail_size(level, len(scenarios.calendar)) for level in levels}
 
     def kernel(portfolio: Group):
@@ -62,7 +67,7 @@ def attribute_lines(scenarios: Scenarios, levels: Sequence[float]) -> DataFrame:
             yield np.arange(n), figures
 
     keep = [name for name in scenarios.positions.rows.columns if name not in scenarios.keys]
-    return scenarios.map_tails(kernel, _FIGURES, keep, max(sizes.values(), default=0))
+    return scenarios.map_tails_apart(kernel, _FIGURES, keep, max(sizes.values(), default=0))
 
 
 def attribute(scenarios: Scenarios, levels: Sequence[float] = (DEFAULT_LEVEL,)) -> DataFrame:
@@ -83,7 +88,8 @@ def profile(scenarios: Scenarios, level: float = DEFAULT_LEVEL) -> DataFrame:
 
 def rank_by_contribution(scenarios: Scenarios, level: float = DEFAULT_LEVEL) -> DataFrame:
     """All positions by the size of their incremental VaR, with their percentage of the portfolio's VaR."""
-    ranked = scenarios.number_positions(attribute(scenarios, [level]), [F.abs("incremental_var").desc(), "ticker"])
+    positions = [lines.where("ticker IS NOT NULL") for lines in _lines_apart(scenarios, [level])]
+    ranked = scenarios.number_positions(positions, [F.abs("incremental_var").desc(), "ticker"])
     share = ratio(100 * F.col("incremental_var"), "var")
     return ranked.withColumns({"place": F.col("place").cast("int"), "pct_of_total_risk": share})
 

@@ -178,10 +178,14 @@ class Scenarios:
         """SQL aggregates over each portfolio's positions."""
         return self.positions.rows.groupBy(*self.keys).agg(*map(F.expr, aggregates))
 
-    def number_positions(self, rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
-        """Number per-position rows within their portfolio as ``place``, from 1."""
-        largest = None if self.tiles.split else self.positions.largest_group
-        return number_rows(rows, [*self.keys, *within], order, largest)
+    def number_positions(self, apart: Sequence[DataFrame], order: Sequence[Column | str]) -> DataFrame:
+        """Number per-position rows, as ``map_tails_apart`` gives them, within their portfolio as ``place``, from 1.
+
+        Only the rows of split portfolios are sorted into ranges, which takes several copies of them.
+        """
+        whole, *split = apart
+        numbered = number_rows(whole, self.keys, order, min(self.positions.largest_group, self.tiles.whole.capacity))
+        return reduce(DataFrame.union, [number_rows(rows, self.keys, order) for rows in split], numbered)
 
 
 def _value_kernel(portfolio: Group):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import GroupedData
 
-from tailmark.operators import attribution, date_slices, tail_structure, tiles, var, what_if
+from tailmark.operators import attribution, date_slices, skew, tail_structure, tiles, var, what_if
 from tailmark.operators.scenarios import Scenarios
 from tailmark.plans.what_if import trade_comparison
 from tests.comparison import assert_same_rows, run_sql
@@ -180,6 +180,7 @@ def test_more_slices_take_no_more_room(broadcast, sliced, stored_by, monkeypatch
         "rebalance_candidates",
         "tail_loss_by_factor",
         "top_risk_positions",
+        "rank_risk_drivers",
     ],
 )
 def test_a_split_portfolio_costs_jobs_no_copies(spark, awkward, no_broadcasts, n_copies, stored_by, monkeypatch, name):
@@ -196,3 +197,11 @@ def test_split_portfolios_are_attributed_from_the_dates_near_their_tails(broadca
     monkeypatch.setattr(tiles, "TILE_CELLS", 19 * N_DATES)
     assert_same_rows(attribution.attribute(sliced, levels), expected)
     assert sliced.tiles.split and n_copies() == 0
+
+
+def test_only_split_portfolios_are_ranked_through_stored_ranges(broadcast, sliced, stored_by, monkeypatch):
+    expected = attribution.rank_by_contribution(broadcast).toArrow()
+    monkeypatch.setattr(tiles, "TILE_CELLS", 39 * N_DATES)
+    stored = stored_by(skew)
+    assert_same_rows(attribution.rank_by_contribution(sliced), expected)
+    assert [rows.count() for rows in stored if "_range" in rows.columns] == [sliced.tiles.split.rows.count()]
