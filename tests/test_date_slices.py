@@ -182,6 +182,7 @@ def test_more_slices_take_no_more_room(broadcast, sliced, stored_by, monkeypatch
         "top_risk_positions",
         "rank_risk_drivers",
         "trade_candidates",
+        "portfolio_risk_run",
     ],
 )
 def test_a_split_portfolio_costs_jobs_no_copies(spark, awkward, no_broadcasts, n_copies, stored_by, monkeypatch, name):
@@ -206,3 +207,10 @@ def test_only_split_portfolios_are_ranked_through_stored_ranges(broadcast, slice
     stored = stored_by(skew)
     assert_same_rows(attribution.rank_by_contribution(sliced), expected)
     assert [rows.count() for rows in stored if "_range" in rows.columns] == [sliced.tiles.split.rows.count()]
+
+
+def test_a_risk_run_shuffles_no_positions_to_find_the_unpriced(spark, awkward, monkeypatch):
+    measured, job = tiles.Vectors.of, JOBS["portfolio_risk_run"]
+    monkeypatch.setattr(tiles.Vectors, "of", lambda *arguments: replace(measured(*arguments), is_broadcast=False))
+    monkeypatch.setattr(skew, "salted_join", lambda *_: pytest.fail("The tickers' names are few enough to broadcast."))
+    assert_same_rows(job(spark, awkward), run_sql(sql_of(job), awkward))
