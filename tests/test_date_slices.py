@@ -183,6 +183,7 @@ def test_more_slices_take_no_more_room(broadcast, sliced, stored_by, monkeypatch
         "rank_risk_drivers",
         "trade_candidates",
         "portfolio_risk_run",
+        "var_attribution",
     ],
 )
 def test_a_split_portfolio_costs_jobs_no_copies(spark, awkward, no_broadcasts, n_copies, stored_by, monkeypatch, name):
