@@ -36,12 +36,12 @@ def var_without_each(pnl: np.ndarray, parts: np.ndarray, n_tail: int) -> np.ndar
     return without[:, n_tail].copy()
 
 
-def attribute_lines(scenarios: Scenarios, levels: Sequence[float]) -> DataFrame:
+def attribute_lines(scenarios: Scenarios, levels: Sequence[float], keep: Sequence[str] | None = None) -> DataFrame:
     """As ``attribute``, but keeping the row that stands for a portfolio's lines without a ticker."""
-    return reduce(DataFrame.union, _lines_apart(scenarios, levels))
+    return reduce(DataFrame.union, _lines_apart(scenarios, levels, keep))
 
 
-def _lines_apart(scenarios: Scenarios, levels: Sequence[float]) -> list[DataFrame]:
+def _lines_apart(scenarios: Scenarios, levels: Sequence[float], keep: Sequence[str] | None = None) -> list[DataFrame]:
     sizes = {float(level): tail_size(level, len(scenarios.calendar)) for level in levels}
 
     def kernel(portfolio: Group):
@@ -66,13 +66,19 @@ def _lines_apart(scenarios: Scenarios, levels: Sequence[float]) -> list[DataFram
             }
             yield np.arange(n), figures
 
-    keep = [name for name in scenarios.positions.rows.columns if name not in scenarios.keys]
-    return scenarios.map_tails_apart(kernel, _FIGURES, keep, max(sizes.values(), default=0))
+    own = scenarios.positions.rows.columns if keep is None else dict.fromkeys(["ticker", *keep])
+    kept = [name for name in own if name not in scenarios.keys]
+    return scenarios.map_tails_apart(kernel, _FIGURES, kept, max(sizes.values(), default=0))
 
 
-def attribute(scenarios: Scenarios, levels: Sequence[float] = (DEFAULT_LEVEL,)) -> DataFrame:
-    """One row per position and level, with its own columns, its share of the risk and the portfolio's VaR."""
-    return attribute_lines(scenarios, levels).where("ticker IS NOT NULL")
+def attribute(
+    scenarios: Scenarios, levels: Sequence[float] = (DEFAULT_LEVEL,), keep: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per position and level, with its own columns, its share of the risk and the portfolio's VaR.
+
+    Spark cannot drop an unused column from the shuffle before a kernel, so ``keep`` can name the own columns to carry.
+    """
+    return attribute_lines(scenarios, levels, keep).where("ticker IS NOT NULL")
 
 
 def profile(scenarios: Scenarios, level: float = DEFAULT_LEVEL) -> DataFrame:

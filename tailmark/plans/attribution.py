@@ -17,14 +17,14 @@ from tailmark.sources.tables import read_table
 _RANKED = ("cik", "ranking", "place", "ticker", "marginal_var", "removal_var")
 
 
-def _attributed(spark: SparkSession, data_dir: str, level: float) -> DataFrame:
-    return attribution.attribute(current_scenarios(spark, data_dir), [level])
+def _attributed(spark: SparkSession, data_dir: str, level: float, *keep: str) -> DataFrame:
+    return attribution.attribute(current_scenarios(spark, data_dir), [level], keep)
 
 
 def var_attribution(spark: SparkSession, data_dir: str, level: float = DEFAULT_LEVEL) -> DataFrame:
     """Each position's part of its portfolio's VaR and expected shortfall, and the effect of removing it."""
     figures = ("weight", "incremental_var", "tail_contribution", "marginal_var", "removal_var")
-    return _attributed(spark, data_dir, level).select("cik", "ticker", *figures)
+    return _attributed(spark, data_dir, level, "weight").select("cik", "ticker", *figures)
 
 
 def equal_weight_var(spark: SparkSession, data_dir: str, level: float = DEFAULT_LEVEL) -> DataFrame:
@@ -75,7 +75,7 @@ def rebalance_candidates(
     spark: SparkSession, data_dir: str, level: float = DEFAULT_LEVEL, n: int = 20, reduction: float = 0.2
 ) -> DataFrame:
     """Each portfolio's largest long positions, with the value at risk to aim for and the gap to it."""
-    largest = attribution.largest_longs(_attributed(spark, data_dir, level), n, reduction)
+    largest = attribution.largest_longs(_attributed(spark, data_dir, level, "market_value"), n, reduction)
     targets = ("target_var", "var_gap", "literal_target_var")
     return largest.selectExpr("cik", "place", "ticker", "market_value AS current_size", "marginal_var", *targets)
 

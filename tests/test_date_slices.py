@@ -67,6 +67,19 @@ def stored_by(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def sent(monkeypatch) -> list:
+    """The rows and the pieces that have been shuffled to tiles, as pairs of frames."""
+    cogroup, pairs = GroupedData.cogroup, []
+
+    def recorded(rows, pieces):
+        pairs.append((rows._df, pieces._df))
+        return cogroup(rows, pieces)
+
+    monkeypatch.setattr(GroupedData, "cogroup", recorded)
+    return pairs
+
+
 @pytest.fixture
 def no_broadcasts(session_options):
     with session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -215,3 +228,13 @@ def test_a_risk_run_shuffles_no_positions_to_find_the_unpriced(spark, awkward, m
     monkeypatch.setattr(tiles.Vectors, "of", lambda *arguments: replace(measured(*arguments), is_broadcast=False))
     monkeypatch.setattr(skew, "salted_join", lambda *_: pytest.fail("The tickers' names are few enough to broadcast."))
     assert_same_rows(job(spark, awkward), run_sql(sql_of(job), awkward))
+
+
+def values_sent(spark, data_dir: str, name: str, sent: list) -> set[str]:
+    """Check a job against its SQL, and name the numbers that travel with a position to its tile."""
+    assert_same_rows(JOBS[name](spark, data_dir), run_sql(sql_of(JOBS[name]), data_dir))
+    return {column for rows, _ in sent for column, kind in rows.dtypes if kind == "double"}
+
+
+def test_rebalancing_shuffles_no_unused_column_of_the_positions(spark, awkward, sent):
+    assert values_sent(spark, awkward, "rebalance_candidates", sent) == {"weight", "market_value"}
