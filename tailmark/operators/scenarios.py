@@ -137,11 +137,10 @@ class Scenarios:
         """The rows of ``map_tails`` for the portfolios that fit a tile, then for the split ones if there are any."""
         if not self.returns.is_large:
             return self._map_apart(kernel, adds, keep)
-        results = [self.map_wanted(kernel, adds, keep, self.cut_offs(n_tail), _near_tail)]
-        if self.tiles.split:
-            cut_offs = self.cut_offs(n_tail, of_split=True)
-            results.append(self.map_wanted(kernel, adds, keep, cut_offs, _near_tail, of_split=True))
-        return results
+        return [
+            self.map_wanted(kernel, adds, keep, self.cut_offs(n_tail, of_split), _near_tail, of_split, tails_only=True)
+            for of_split in ([False, True] if self.tiles.split else [False])
+        ]
 
     def cut_offs(self, n_tail: int, of_split: bool = False) -> DataFrame:
         """The ``_cut_off`` of each portfolio that fits a tile, or is split: the outcome after its ``n_tail`` worst."""
@@ -149,16 +148,24 @@ class Scenarios:
         return pnl.selectExpr(*self.keys, f"get(sort_array(pnl), {n_tail}) AS _cut_off")
 
     def map_wanted(
-        self, kernel: Kernel, adds: str, keep: Sequence[str], figures: DataFrame, wanted: Wanted, of_split: bool = False
+        self,
+        kernel: Kernel,
+        adds: str,
+        keep: Sequence[str],
+        figures: DataFrame,
+        wanted: Wanted,
+        of_split: bool = False,
+        tails_only: bool = False,
     ) -> DataFrame:
         """Run a kernel on each portfolio that fits a tile, with its P&L, its ``figures`` and the wanted returns.
 
         With ``of_split`` it runs on each part of a split portfolio instead, beside the whole's P&L.
+        ``tails_only`` is as in ``Tiles.map_sums``.
         """
         tiles, wholes = (self.tiles.split, self.split_pnl) if of_split else (self.tiles.whole, None)
         tiles = replace(tiles, rows=self.with_figures(tiles.rows, figures))
         reads = ["weight", *figures.drop(*self.keys).columns]
-        return tiles.map_sums(kernel, self._slices, ("pnl", "ret"), adds, keep, reads, wanted, wholes)
+        return tiles.map_sums(kernel, self._slices, ("pnl", "ret"), adds, keep, reads, wanted, wholes, tails_only)
 
     def with_figures(self, rows: DataFrame, figures: DataFrame, how: str = "left") -> DataFrame:
         """Join rows to a table with one row per portfolio. Keys are compared as a struct, so that nulls match."""

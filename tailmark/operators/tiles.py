@@ -149,15 +149,18 @@ class Tiles:
         reads: Sequence[str] = ("weight",),
         wanted: Wanted | None = None,
         wholes: DataFrame | None = None,
+        tails_only: bool = False,
     ) -> DataFrame:
         """As ``map``, with two vectors of the given ``names``: a group's weighted sum and a row's ``wanted`` values.
 
         With ``wholes``, which has the keys and the sum of each split group, a part gets that sum in place of its own.
+        With ``tails_only``, the ``reads`` other than ``weight`` serve only to pick values, and do not reach the kernel.
         """
         if wholes is not None:
             parts = self.rows.select("_tile", *self.keys).distinct().join(wholes, list(self.keys))
             wholes = parts.select("_tile", _label(self.keys), names[0]).toDF("tile", "label", "whole")
-        return self._map_pieces(kernel, self._pieces(slices, reads, wanted, wholes), names, adds, keep, reads)
+        pieces = self._pieces(slices, reads, wanted, wholes)
+        return self._map_pieces(kernel, pieces, names, adds, keep, ["weight"] if tails_only else reads)
 
     def _pieces(
         self, slices: Slices, reads: Sequence[str], wanted: Wanted | None, wholes: DataFrame | None = None

@@ -238,3 +238,7 @@ def values_sent(spark, data_dir: str, name: str, sent: list) -> set[str]:
 
 def test_rebalancing_shuffles_no_unused_column_of_the_positions(spark, awkward, sent):
     assert values_sent(spark, awkward, "rebalance_candidates", sent) == {"weight", "market_value"}
+
+
+def test_top_positions_travel_to_their_tiles_with_only_their_weights(spark, awkward, no_broadcasts, sent):
+    assert values_sent(spark, awkward, "top_risk_positions", sent) == {"weight"}
