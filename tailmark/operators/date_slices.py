@@ -190,10 +190,10 @@ def _pieces(pair: pa.StructScalar, reads: Sequence[str], wanted: Wanted | None)
         is_sent, cells = np.empty(0, bool), np.empty(0)
         if wanted:
             block = Block(values * weights, sums.take(group, axis=1), least[span], numbers, group)
-            is_sent = (wanted(block) & (values != 0)).T
-            cells = values.T[is_sent]
+            is_sent = wanted(block) & (values != 0)
+            cells = values.T[is_sent.T]
         place = {"tile": pa.array([tile], pa.int32()), "first_date": pa.array([pair["first_date"]])}
-        found = {"sums": sums.T, "is_sent": np.packbits(is_sent), "cells": cells}
+        found = {"sums": sums.T, "is_sent": _compressed(is_sent), "cells": cells}
         yield pa.record_batch(place | {name: _packed(array) for name, array in found.items()})
 
 
@@ -205,11 +205,21 @@ def assemble(pieces: pa.Table, n_groups: int, n_rows: int, n_dates: int) -> tupl
         width = own.shape[1]
         sums[:, first : first + width] = own
         if len(cells := _unpacked(piece["cells"])):
-            is_sent = np.unpackbits(_unpacked(piece["is_sent"], np.uint8), count=n_rows * width).view(bool)
-            values[:, first : first + width][is_sent.reshape(n_rows, width)] = cells
+            values[:, first : first + width][_flags(piece["is_sent"], width, n_rows).T] = cells
     return sums, values
 
 
+def _compressed(flags: np.ndarray) -> np.ndarray:
+    """Flags by date and row. A group's rows mostly agree on a date, so only their changes are marked."""
+    changes = np.packbits(np.diff(flags.ravel(), prepend=False))
+    return np.frombuffer(pa.compress(changes, "zstd"), np.uint8)
+
+
+def _flags(cell: pa.BinaryScalar, n_dates: int, n_rows: int) -> np.ndarray:
+    changes = np.frombuffer(pa.decompress(cell.as_buffer(), math.ceil(n_dates * n_rows / 8), "zstd"), np.uint8)
+    return np.bitwise_xor.accumulate(np.unpackbits(changes, count=n_dates * n_rows)).view(bool).reshape(n_dates, n_rows)
+
+
 def _listed(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 

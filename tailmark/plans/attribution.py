@@ -66,7 +66,7 @@ def rank_risk_drivers(spark: SparkSession, data_dir: str, level: float = DEFAULT
 def trade_candidates(spark: SparkSession, data_dir: str, level: float = DEFAULT_LEVEL, n: int = 10) -> DataFrame:
     """The positions to consider for risk-reducing trades, with their size and whether they lose in the tail."""
     scenarios = current_scenarios(spark, data_dir)
-    listed = attribution.shortlist(attribution.attribute(scenarios, [level]), n)
+    listed = attribution.shortlist(attribution.attribute(scenarios, [level], ["market_value"]), n)
     sized = listed.join(scenarios.per_portfolio("sum(market_value) AS total_size"), "cik")
     return sized.selectExpr(*_RANKED, "in_tail", "market_value AS current_size", "total_size")
 

@@ -242,3 +242,14 @@ def test_rebalancing_shuffles_no_unused_column_of_the_positions(spark, awkward,
 
 def test_top_positions_travel_to_their_tiles_with_only_their_weights(spark, awkward, no_broadcasts, sent):
     assert values_sent(spark, awkward, "top_risk_positions", sent) == {"weight"}
+
+
+def test_trade_candidates_shuffle_no_unused_column_of_the_positions(spark, awkward, no_broadcasts, sent):
+    assert values_sent(spark, awkward, "trade_candidates", sent) == {"weight", "market_value"}
+
+
+def test_the_dates_near_the_tail_are_marked_in_less_than_a_bit_per_position_and_date(sliced, sent):
+    attribution.attribute(sliced)
+    _, pieces = sent[-1]
+    [(n_bytes,)] = pieces.selectExpr("sum(length(is_sent))").collect()
+    assert 8 * n_bytes < 0.75 * sliced.positions.n_rows * N_DATES
