@@ -162,19 +162,26 @@ def _located(bundles: DataFrame, legend: DataFrame, with_least: bool) -> DataFra
     return checkpoint(bundles.hint("shuffle_replicate_nl").crossJoin(legend).mapInArrow(locate, schema))
 
 
-def pieces_of(bundles: DataFrame, slices: Slices, reads: Sequence[str], wanted: Wanted | None) -> DataFrame:
-    """Per tile and slice: each group's sums of ``weight`` times value, and the values that are ``wanted``."""
+def pieces_of(
+    bundles: DataFrame, slices: Slices, reads: Sequence[str], wanted: Wanted | None, tails_only: bool = False
+) -> DataFrame:
+    """Per tile and slice: each group's sums of ``weight`` times value, and the values that are ``wanted``.
+
+    With ``tails_only``, a sum is infinite where none of its group's rows is wanted, which a shuffle compresses away.
+    """
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in batch.to_struct_array():
-                yield from _pieces(pair, reads, wanted)
+                yield from _pieces(pair, reads, wanted, tails_only)
 
     located = _located(bundles, slices.legend, with_least=wanted is not None)
     return located.hint("shuffle_replicate_nl").crossJoin(slices.cells).mapInArrow(multiply, _PIECE)
 
 
-def _pieces(pair: pa.StructScalar, reads: Sequence[str], wanted: Wanted | None) -> Iterator[pa.RecordBatch]:
+def _pieces(
+    pair: pa.StructScalar, reads: Sequence[str], wanted: Wanted | None, tails_only: bool
+) -> Iterator[pa.RecordBatch]:
     matrix, least, first = _cells(pair), _unpacked(pair["least"]), pair["first_date"].as_py()
     wholes = as_matrix(pair["wholes"].values).T[first : first + len(matrix)] if "wholes" in pair else None
     codes, tiles, tile_ends, ends = (_unpacked(pair[key], np.int32) for key in ("codes", "tiles", "tile_ends", "ends"))
@@ -190,8 +197,12 @@ def _pieces(pair: pa.StructScalar, reads: Sequence[str], wanted: Wanted | None)
         is_sent, cells = np.empty(0, bool), np.empty(0)
         if wanted:
             block = Block(values * weights, sums.take(group, axis=1), least[span], numbers, group)
-            is_sent = wanted(block) & (values != 0)
+            is_wanted = wanted(block)
+            is_sent = is_wanted & (values != 0)
             cells = values.T[is_sent.T]
+            if tails_only:
+                starts = np.flatnonzero(np.diff(group, prepend=-1))
+                sums = np.where(np.logical_or.reduceat(is_wanted, starts, axis=1), sums, np.inf)
         place = {"tile": pa.array([tile], pa.int32()), "first_date": pa.array([pair["first_date"]])}
         found = {"sums": sums.T, "is_sent": _compressed(is_sent), "cells": cells}
         yield pa.record_batch(place | {name: _packed(array) for name, array in found.items()})

@@ -128,8 +128,8 @@ class Scenarios:
     def map_tails(self, kernel: Kernel, adds: str, keep: Sequence[str], n_tail: int) -> DataFrame:
         """As ``map_portfolios``, for a kernel that looks only at the ``n_tail + 1`` worst outcomes.
 
-        The P&L is exact on every date, and so are those outcomes, with all positions or without any one of them.
-        On dates that cannot bear on them, a position's return may be given as 0.
+        Those outcomes are exact, with all positions or without any one of them. On dates that cannot bear on them,
+        a position's return may be given as 0 and the P&L as infinite.
         """
         return reduce(DataFrame.union, self.map_tails_apart(kernel, adds, keep, n_tail))
 

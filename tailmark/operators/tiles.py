@@ -155,19 +155,25 @@ class Tiles:
 
         With ``wholes``, which has the keys and the sum of each split group, a part gets that sum in place of its own.
         With ``tails_only``, the ``reads`` other than ``weight`` serve only to pick values, and do not reach the kernel.
+        A sum is then infinite on the dates for which none of the group's rows is wanted.
         """
         if wholes is not None:
             parts = self.rows.select("_tile", *self.keys).distinct().join(wholes, list(self.keys))
             wholes = parts.select("_tile", _label(self.keys), names[0]).toDF("tile", "label", "whole")
-        pieces = self._pieces(slices, reads, wanted, wholes)
+        pieces = self._pieces(slices, reads, wanted, wholes, tails_only)
         return self._map_pieces(kernel, pieces, names, adds, keep, ["weight"] if tails_only else reads)
 
     def _pieces(
-        self, slices: Slices, reads: Sequence[str], wanted: Wanted | None, wholes: DataFrame | None = None
+        self,
+        slices: Slices,
+        reads: Sequence[str],
+        wanted: Wanted | None,
+        wholes: DataFrame | None = None,
+        tails_only: bool = False,
     ) -> DataFrame:
         labelled = self.rows.withColumn("_group", _label(self.keys))
         bundles = bundles_of(labelled, self.n_rows, self.n_tiles, reads, wholes)
-        return pieces_of(bundles, slices, reads, wanted)
+        return pieces_of(bundles, slices, reads, wanted, tails_only)
 
     def _map_pieces(
         self,

@@ -253,3 +253,11 @@ def test_the_dates_near_the_tail_are_marked_in_less_than_a_bit_per_position_and_
     _, pieces = sent[-1]
     [(n_bytes,)] = pieces.selectExpr("sum(length(is_sent))").collect()
     assert 8 * n_bytes < 0.75 * sliced.positions.n_rows * N_DATES
+
+
+def test_attribution_does_not_shuffle_the_whole_pnl_a_second_time(broadcast, sliced, sent):
+    expected = rows_of(attribution.attribute(broadcast))
+    assert rows_of(attribution.attribute(sliced)) == expected
+    _, pieces = sent[-1]
+    sums = np.frombuffer(b"".join(piece.sums for piece in pieces.collect()))
+    assert np.isfinite(sums).mean() < 0.6
